@@ -93,6 +93,22 @@ def encode_log(route: str, transaction_index: int = 0, log_index: int = 0, **fie
     )
 
 
+def declaration(key: Row, transaction_index: int = 0, tick: int = 0) -> Row:
+    """The log that initializes a pool."""
+    return encode_log("pool_initializations", transaction_index, **key, config=config_of(key), tick=tick)
+
+
+def delivery(seq: int, block_number: int, *logs: Row, **columns) -> Row:
+    """A message from the chain's head. Blocks are ten minutes apart unless ``block_time`` is given."""
+    message = Row(seq=seq, msg_type="data", production="live", cursor_order_key=block_number, logs=list(logs))
+    message.update(block_number=block_number, block_hash=word(seq), block_time=600 * block_number)
+    return Row(message, **columns)
+
+
+def rollback(seq: int, cursor: int) -> Row:
+    return Row(seq=seq, msg_type="invalidate", cursor_order_key=cursor)
+
+
 def route_of(log: Row) -> str | None:
     first_topic = [topic and topic.lower() for topic in log.topics or []][:1]
     for route in ROUTES.values():

@@ -68,5 +68,5 @@ def fee_on(amount: Column, fee: Column) -> Column:
 def fee_withheld(net_amount: Column, fee: Column) -> Column:
     """The fee that was taken off to leave ``net_amount``: ``ceil(net * 2^64 / (2^64 - fee)) - net``."""
     kept = exact(FEE_SCALE) - fee
-    high, low = split_at(net_amount, kept)
-    return high * fee + ceil_div(low * fee, kept)
+    rest = net_amount % kept
+    return ((net_amount - rest) / kept).cast(AMOUNT) * fee + ceil_div(rest * fee, kept)
