@@ -246,4 +246,6 @@ def _declared_key(log: Row) -> Row:
 def _find_pool(log: Row, keys: dict[tuple[str, str], Row]) -> Row | None:
     if "pool_id" in log:
         return keys.get((CONTRACTS.core, log.pool_id))
-    return keys.get((CONTRACTS.core, pool_key(*sorted([log.sell_token, log.buy_token]), log.fee, 0, log.emitter).pool_id))
+    return keys.get(
+        (CONTRACTS.core, pool_key(*sorted([log.sell_token, log.buy_token]), log.fee, 0, log.emitter).pool_id)
+    )

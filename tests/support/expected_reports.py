@@ -32,7 +32,9 @@ def events(tables: RowTables, name: str) -> list[Row]:
     rows = []
     for row in sorted(tables[name], key=lambda row: row.event_id):
         time = times[row.block_number]
-        rows.append(Row({**keys.get(row.get("pool_key_hash"), {}), **row}, time=time, hour=time - time % HOUR, day=time // DAY))
+        rows.append(
+            Row({**keys.get(row.get("pool_key_hash"), {}), **row}, time=time, hour=time - time % HOUR, day=time // DAY)
+        )
     return rows
 
 
@@ -62,7 +64,11 @@ def _sides(tables: RowTables, name: str, stem: str) -> list[tuple[Row, int, int]
 
 
 def _donations(tables: RowTables) -> list[Row]:
-    return [_flow(event, side, fees=given) for event, side, given in _sides(tables, "fees_accumulated", "amount") if given > 0]
+    return [
+        _flow(event, side, fees=given)
+        for event, side, given in _sides(tables, "fees_accumulated", "amount")
+        if given > 0
+    ]
 
 
 def _revenues(tables: RowTables) -> list[Row]:
@@ -222,7 +228,9 @@ def pool_fee_apr(tables: RowTables) -> list[Row]:
             price = int(ratios[stats.pool_key_hash]) ** 2 / 2**256
             tvl, fees = stats.tvl0_total * price + stats.tvl1_total, stats.fees0_24h * price + stats.fees1_24h
             if tvl > 0:
-                rows.append(stats.only("pool_key_hash", price=price, tvl_value=tvl, fees_value=fees, apr=365 * fees / tvl))
+                rows.append(
+                    stats.only("pool_key_hash", price=price, tvl_value=tvl, fees_value=fees, apr=365 * fees / tvl)
+                )
     return rows
 
 
@@ -235,17 +243,26 @@ def _valued_positions(tables: RowTables) -> list[Row]:
     rows = []
     for position in stated("position_balances", tables):
         if (tick := ticks[position.pool_key_hash]) is not None:
-            bounds = sorted([position.lower_bound, min(max(tick, position.lower_bound), position.upper_bound), position.upper_bound])
+            bounds = sorted(
+                [position.lower_bound, min(max(tick, position.lower_bound), position.upper_bound), position.upper_bound]
+            )
             low, middle, high = (_power("1.000001", Fraction(bound, 2)) for bound in bounds)
             liquidity = max(position.liquidity, 0)
-            rows.append(Row(position, tick=tick, held0=liquidity * (1 / middle - 1 / high), held1=liquidity * (middle - low)))
+            rows.append(
+                Row(position, tick=tick, held0=liquidity * (1 / middle - 1 / high), held1=liquidity * (middle - low))
+            )
     return rows
 
 
 def wallet_portfolios(tables: RowTables) -> list[Row]:
     keys = {key.pool_key_hash: key for key in tables["pool_keys"]}
     holdings = [
-        each.only("holder", token=keys[each.pool_key_hash][f"token{side}"], position_count=1, amount=float(each[f"held{side}"]))
+        each.only(
+            "holder",
+            token=keys[each.pool_key_hash][f"token{side}"],
+            position_count=1,
+            amount=float(each[f"held{side}"]),
+        )
         for each in _valued_positions(tables)
         if each.liquidity > 0 and each.holder not in (None, ZERO_ADDRESS)
         for side in (0, 1)
@@ -301,7 +318,11 @@ def oracle_hourly_averages(tables: RowTables) -> list[Row]:
                 for column in ("snapshot_tick_cumulative", "snapshot_seconds_per_liquidity_cumulative")
             )
             liquidity = float(HOUR * 2**128 / growth) if growth > 0 else None
-            rows.append(snapshots[0].only("emitter", "token", hour=hour, mean_tick=float(ticks / HOUR), mean_liquidity=liquidity))
+            rows.append(
+                snapshots[0].only(
+                    "emitter", "token", hour=hour, mean_tick=float(ticks / HOUR), mean_liquidity=liquidity
+                )
+            )
     return rows
 
 
@@ -318,7 +339,9 @@ def token_prices_in_native(tables: RowTables) -> list[Row]:
         for token in links.keys() - found.keys():
             if options := [link for link in links[token] if link[1] in nearer]:
                 _, via, tick = min(options)
-                layer[token] = Row(token=token, hops=found[via].hops + 1, via=via, price_tick=found[via].price_tick + tick)
+                layer[token] = Row(
+                    token=token, hops=found[via].hops + 1, via=via, price_tick=found[via].price_tick + tick
+                )
     return list(found.values())
 
 

@@ -10,8 +10,7 @@ from tests.support import expected_reports as reports
 from tests.support.chain import LAYOUTS, Replay, config_of, is_delivery, pool_key, replay, split_config
 from tests.support.expected_reports import DAY, HOUR, stated
 from tests.support.rows import Row, RowTables, group
-from tidebook.config import DEFAULT_CONTRACTS as CONTRACTS
-from tidebook.config import ZERO_ADDRESS
+from tidebook.config import ZERO_ADDRESS, DEFAULT_CONTRACTS as CONTRACTS
 
 _ORDER_ROUTES = ("twamm_order_updates", "twamm_proceeds_withdrawals")
 _BOUNDS = ("lower_bound", "upper_bound")
@@ -70,7 +69,8 @@ def ingest_metrics(tables: RowTables) -> list[Row]:
         if is_delivery(message):
             row = message.only("seq", "block_number", is_head=is_head, full_analytical_refresh=is_head and not was_head)
             row.update(events_processed=routed[message.seq], blocks_deleted=deleted[message.seq])
-            row["refresh_operational"] = row.blocks_deleted > 0 or is_head and (row.events_processed > 0 or not was_head)
+            due_at_head = is_head and (row.events_processed > 0 or not was_head)
+            row["refresh_operational"] = row.blocks_deleted > 0 or due_at_head
             rows.append(Row(row, lag_ms=received and math.floor((received - message.block_time) * 1000)))
         was_head = is_head
     return rows
@@ -96,7 +96,11 @@ def pool_keys_upsert(tables: RowTables) -> list[Row]:
 def pool_key_hashes(tables: RowTables) -> list[Row]:
     stream = _streamed(tables)
     known = {key.pool_id for key in stream.tables["pool_keys"] if key.core_address == CONTRACTS.core}
-    named = {(*sorted([log.sell_token, log.buy_token]), log.fee, 0, log.emitter) for log in stream.logs if "sell_token" in log}
+    named = {
+        (*sorted([log.sell_token, log.buy_token]), log.fee, 0, log.emitter)
+        for log in stream.logs
+        if "sell_token" in log
+    }
     return [
         key.only("token0", "token1", "pool_id", "pool_key_hash", config=config_of(key), known=key.pool_id in known)
         for key in (pool_key(*parts) for parts in named)
@@ -116,7 +120,9 @@ def decode_pool_initializations(tables: RowTables) -> list[Row]:
 
 
 def decode_position_updates(tables: RowTables) -> list[Row]:
-    return _live(tables, "position_updates", "locker pool_id salt lower_bound upper_bound liquidity_delta delta0 delta1")
+    return _live(
+        tables, "position_updates", "locker pool_id salt lower_bound upper_bound liquidity_delta delta0 delta1"
+    )
 
 
 def decode_pool_fees(tables: RowTables) -> list[Row]:
@@ -196,7 +202,9 @@ def tick_table(tables: RowTables) -> list[Row]:
 
 
 def tick_liquidity_amendments(tables: RowTables) -> list[Row]:
-    updates = sorted(_streamed(tables).events("position_updates"), key=lambda event: (event.seq, event.transaction_index))
+    updates = sorted(
+        _streamed(tables).events("position_updates"), key=lambda event: (event.seq, event.transaction_index)
+    )
     changes = []
     for versions in group(updates, "transaction_hash", "log_index").values():
         for old, new in pairwise(versions):
@@ -217,7 +225,13 @@ def stream_hourly_volume(tables: RowTables) -> list[Row]:
 def stream_position_owners(tables: RowTables) -> list[Row]:
     transfers = sorted(_synced(tables)["position_transfers"], key=lambda transfer: transfer.event_id)
     return [
-        Row(emitter=emitter, token_id=token, holder=each[-1].to_address, last_event_id=each[-1].event_id, transfer_count=len(each))
+        Row(
+            emitter=emitter,
+            token_id=token,
+            holder=each[-1].to_address,
+            last_event_id=each[-1].event_id,
+            transfer_count=len(each),
+        )
         for (emitter, token), each in group(transfers, "emitter", "token_id").items()
         if each[-1].to_address != ZERO_ADDRESS
     ]
@@ -251,7 +265,13 @@ def resume_after_stop(tables: RowTables) -> list[Row]:
     stream = _streamed(tables)
     counts = Counter(event.block_number for event in stream.live_events())
     return [
-        block.only("block_number", "block_hash", "block_time", event_count=counts[block.block_number], final_cursor=stream.cursor)
+        block.only(
+            "block_number",
+            "block_hash",
+            "block_time",
+            event_count=counts[block.block_number],
+            final_cursor=stream.cursor,
+        )
         for block in stream.tables["blocks"]
     ]
 
@@ -300,7 +320,9 @@ def refresh_analytical_full(tables: RowTables) -> list[Row]:
     for pool, key in _by_pool(tables["pool_keys"]).items():
         row, pair = stats[pool].only("pool_key_hash", *_HEADLINE), (key.token0, key.token1)
         row.update({f"revenue{side}": sum(each.revenue for each in revenue[pool, pair[side]]) for side in (0, 1)})
-        rows.append(Row(row, price_hours=hours[pair], realized_volatility=volatility.get(pair), depth_levels=levels[pool]))
+        rows.append(
+            Row(row, price_hours=hours[pair], realized_volatility=volatility.get(pair), depth_levels=levels[pool])
+        )
     return rows
 
 

@@ -124,7 +124,9 @@ def assert_same(actual: DataFrame | list[Row], expected: DataFrame | list[Row],
 
     def ordered(rows: DataFrame | list[Row]) -> list[Row]:
         rows = rows_of(rows) if isinstance(rows, DataFrame) else rows
-        return sorted(rows, key=lambda row: [str(row[name]) for name in sorted(row) if not isinstance(row[name], float)])
+        return sorted(
+            rows, key=lambda row: [str(row[name]) for name in sorted(row) if not isinstance(row[name], float)]
+        )
 
     def agree(left, right) -> bool:
         if isinstance(left, float) and isinstance(right, float):

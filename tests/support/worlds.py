@@ -11,8 +11,7 @@ from random import Random
 
 from tests.support.chain import LAYOUTS, address, bits_of, config_of, encode_log, pool_key, word
 from tests.support.rows import Row, RowTables
-from tidebook.config import DEFAULT_CONTRACTS as CONTRACTS
-from tidebook.config import ZERO_ADDRESS
+from tidebook.config import ZERO_ADDRESS, DEFAULT_CONTRACTS as CONTRACTS
 
 START = 1_750_000_000 // 3600 * 3600
 
@@ -53,10 +52,14 @@ class World:
 
     def _position(self) -> Row:
         lower, upper = sorted(self.random.sample(_BOUNDS, 2))
-        return Row(locker=self.pick(_LOCKERS), salt=word(self.random.randrange(12)), lower_bound=lower, upper_bound=upper)
+        return Row(
+            locker=self.pick(_LOCKERS), salt=word(self.random.randrange(12)), lower_bound=lower, upper_bound=upper
+        )
 
     def _emit(self, table: str, **columns) -> None:
-        self.transaction, self.event = (self.transaction + 1, 0) if self.random.random() < 0.6 else (self.transaction, self.event + 1)
+        self.event += 1
+        if self.random.random() < 0.6:
+            self.transaction, self.event = self.transaction + 1, 0
         key = Row(
             event_id=self.block * 2**32 + self.transaction * 2**16 + self.event,
             block_number=self.block,
@@ -86,7 +89,9 @@ class World:
         self._emit("position_updates", **position, **deltas)
 
     def _collect(self, position: Row) -> None:
-        self._emit("position_fees_collected", **position, owner=position.locker, delta0=self._size(), delta1=self._size())
+        self._emit(
+            "position_fees_collected", **position, owner=position.locker, delta0=self._size(), delta1=self._size()
+        )
 
     def _activity(self, positions: list[Row]) -> None:
         pool, position = self._stored_pool(), self.pick(positions)
@@ -116,7 +121,9 @@ class World:
                 rates = [self._size() // 1000, self.pick([0, 2**32 + 1])]
                 for sign in self.pick([[1], [1], [1, -1], [-1], [1, 1]]):
                     deltas = {f"sale_rate_delta{side}": sign * rate for side, rate in enumerate(rates)}
-                    self._emit("twamm_order_updates", pool_key_hash=pool, owner=address(1), salt=word(1), **period, **deltas)
+                    self._emit(
+                        "twamm_order_updates", pool_key_hash=pool, owner=address(1), salt=word(1), **period, **deltas
+                    )
             case 12:
                 rates = dict(token0_sale_rate=self._size(), token1_sale_rate=self._size())
                 self._emit("twamm_virtual_order_executions", pool_key_hash=pool, **rates)
@@ -170,7 +177,9 @@ class World:
             fields.update(self._position(), token_id=self.random.randrange(12))
         if self.random.random() < 0.1:
             fields[self.pick(["delta0", "amount1", "liquidity_after", "end_time", "refund_amount"])] = 10**38
-        log = Row(encode_log(route, transaction, index, **fields), transaction_hash=word(0xABC00 + self.random.randrange(60)))
+        log = Row(
+            encode_log(route, transaction, index, **fields), transaction_hash=word(0xABC00 + self.random.randrange(60))
+        )
         if self.random.random() < 0.3:
             log.update({name: "0x" + log[name][2:].upper() for name in ("address", "data", "transaction_hash")})
             log.update(topics=["0x" + topic[2:].upper() for topic in log.topics] or None)
@@ -179,10 +188,15 @@ class World:
     @staticmethod
     def _damages(log: Row) -> list[dict]:
         topics = log.topics or []
-        texts = [None, "", log.data[:-2], log.data + "00", log.data[:-1] + "g", log.data[:-1] + "\n", "1x" + log.data[2:]]
+        texts = [
+            None, "", log.data[:-2], log.data + "00", log.data[:-1] + "g", log.data[:-1] + "\n", "1x" + log.data[2:]
+        ]
         return [
             *({"data": text} for text in (*texts, log.data[:-2] + "é")),
-            *({"topics": each} for each in (topics[:-1], [*topics, word(5)], [*topics[:-1], None], [*topics[:-1], "0x1"])),
+            *(
+                {"topics": each}
+                for each in (topics[:-1], [*topics, word(5)], [*topics[:-1], None], [*topics[:-1], "0x1"])
+            ),
             *({index: value} for index in ("transaction_index", "log_index") for value in (None, -1, 32768)),
             {"transaction_hash": None},
             {"address": None},
@@ -190,7 +204,7 @@ class World:
         ]
 
     def stream_messages(self, count: int) -> World:
-        """A stream that replaces the last stored blocks, with forks of any depth, copies, and messages without effect."""
+        """A stream that replaces the last stored blocks, with forks, copies, and messages without effect."""
         chain = [(block.block_number, block.block_time) for block in self.tables["blocks"][:-2]] or [(1000, START)]
         messages, seq = self.tables["stream_messages"], 0
         for place in range(count):
@@ -207,7 +221,9 @@ class World:
             else:
                 number, time = chain[-1][0] + self.pick([1, 1, 3, 5000]), chain[-1][1] + self.pick(_TIME_STEPS[:-1])
                 chain.append((number, time))
-                logs = [self._log(index // 2, self.pick([0, 32766]) + index % 2) for index in range(self.pick([0, 6, 16]))]
+                logs = [
+                    self._log(index // 2, self.pick([0, 32766]) + index % 2) for index in range(self.pick([0, 6, 16]))
+                ]
                 delivery = Row(
                     seq=seq,
                     msg_type="data",

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support.chain import address, declaration, delivery, encode_log, pool_key, rollback, word
 from tests.support.rows import Row, frames, rows_of
-from tidebook.config import DEFAULT_CONTRACTS as CONTRACTS
-from tidebook.config import ZERO_ADDRESS
+from tidebook.config import ZERO_ADDRESS, DEFAULT_CONTRACTS as CONTRACTS
 from tidebook.functions.keccak import hash_batch
 from tidebook.functions.pool_keys import pool_id, pool_key_hash, split_config
 from tidebook.ingest.backlog import Backlog

@@ -100,7 +100,9 @@ def test_locker_segments_explain_half_of_the_variance(backup, large_dataset):
     points = (features - np.mean(features, axis=0)) / np.std(features, axis=0)
     segments = np.array([row.segment for row in lockers])
     assert set(segments) <= set(range(5))
-    within = sum(((points[segments == each] - points[segments == each].mean(axis=0)) ** 2).sum() for each in set(segments))
+    within = sum(
+        ((points[segments == each] - points[segments == each].mean(axis=0)) ** 2).sum() for each in set(segments)
+    )
     assert within <= (points**2).sum() / 2
 
 

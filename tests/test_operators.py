@@ -26,7 +26,10 @@ def test_running_values_equal_a_plain_window(spark, by, descending):
     keys, values = ["hot"] * 8 + ["a", "b", None], [None, None, *range(-5, 6)]
     rows = frame(
         spark,
-        (Row(key=random.choice(keys), at=random.randrange(-200, 200), tie=n, value=random.choice(values)) for n in range(900)),
+        (
+            Row(key=random.choice(keys), at=random.randrange(-200, 200), tie=n, value=random.choice(values))
+            for n in range(900)
+        ),
     )
     result = running(
         rows,
@@ -62,17 +65,23 @@ def test_a_range_and_a_point_share_one_node_exactly_if_the_point_is_inside(spark
 
 
 @pytest.mark.parametrize("bounds_carry_values", [True, False])
-def test_sums_across_bounds_equal_the_sums_over_all_pairs(spark, bounds_carry_values):
+def test_sums_across_bounds_equal_the_sums_over_all_pairs(spark, bounds_carry_values, monkeypatch):
+    # Key "a" is then split into spans, and the others are not.
+    monkeypatch.setattr("tidebook.operators.ranges.SPLIT_ABOVE_ROWS", 200)
     random = Random(3)
     rows = [
         Row(key=random.choice("aaaabc"), tick=random.randrange(-40, 40) * 30_000, at=at, is_bound=random.random() < 0.4)
         for at in range(500)
     ]
-    rows += [Row(key="only points", tick=0, at=500, is_bound=False), Row(key="only bounds", tick=0, at=501, is_bound=True)]
+    rows += [
+        Row(key="only points", tick=0, at=500, is_bound=False), Row(key="only bounds", tick=0, at=501, is_bound=True)
+    ]
     for row in rows:
         row["value"] = random.randrange(1, 100) if row.is_bound == bounds_carry_values else None
     everything = frame(spark, rows)
-    parts = sums_across_bounds(everything.where("is_bound"), everything.where("NOT is_bound"), ["key"], Order("at", 5), ["value"])
+    parts = sums_across_bounds(
+        everything.where("is_bound"), everything.where("NOT is_bound"), ["key"], Order("at", 5), ["value"]
+    )
 
     def related(one: Row, other: Row) -> bool:
         bound, point = (one, other) if one.is_bound else (other, one)
@@ -101,7 +110,9 @@ def test_shortest_paths_prefer_fewer_hops_then_weight_then_the_lowest_node(spark
     links = [("r", "a", 1), ("r", "b", 1), ("a", "b", 99), ("a", "c", 2), ("b", "c", 3), ("a", "d", 4), ("b", "d", 4)]
     links += [("d", "d1", 1), *((f"d{step}", f"d{step + 1}", 1) for step in range(1, 12)), ("x", "y", 1)]
     edges = [Row(source=a, target=b, weight=w, length=w) for x, y, w in links for a, b in ((x, y), (y, x))]
-    tree = {row.node: (row.hops, row.via, row.distance) for row in shortest_path_tree(frame(spark, edges), "r").collect()}
+    tree = {
+        row.node: (row.hops, row.via, row.distance) for row in shortest_path_tree(frame(spark, edges), "r").collect()
+    }
     assert [tree[node] for node in "rbcd"] == [(0, None, 0), (1, "r", 1), (2, "b", 4), (2, "a", 5)]
     assert tree["d12"] == (14, "d11", 17)
     assert "x" not in tree

@@ -15,7 +15,7 @@ from tidebook.functions.times import HOUR, shifted
 from tidebook.operators.joins import lookup
 from tidebook.operators.ordered import BY_TICK, cumulative, running, total
 from tidebook.sources.schemas import PAIR, POOL
-from tidebook.sources.tables import Tables, with_pool, with_time
+from tidebook.sources.tables import Tables, describe_pools, join_by_pool, with_time
 
 # The 41 distances from the reference price, from 0.005% to about 10%.
 DEPTH_PERCENTS = tuple(0.00005 * 1.21**level for level in range(41))
@@ -31,12 +31,12 @@ def pair_median_tick(tables: Tables) -> DataFrame:
     """
     swaps = priced_swaps(tables)
     last_blocks = swaps.groupBy(POOL).agg(F.max("block_number").alias("block_number"))
-    pools = with_pool(with_time(last_blocks, tables), tables, *PAIR)
+    pools = describe_pools(with_time(last_blocks, tables), tables, *PAIR)
     last_times = pools.groupBy(*PAIR).agg(F.max("block_time").alias("last_swap_time"))
     in_last_hour = F.col("block_time") >= shifted("last_swap_time", -HOUR)
     recent_pools = lookup(pools, last_times, PAIR).where(in_last_hour).select(POOL, *PAIR, "last_swap_time")
     histogram = (
-        with_time(lookup(swaps, recent_pools, [POOL]), tables)
+        with_time(join_by_pool(swaps, recent_pools), tables)
         .where(in_last_hour)
         .groupBy(*PAIR, "last_swap_time", F.col("tick_after").alias("tick"))
         .agg(F.count("*").alias("swaps"))

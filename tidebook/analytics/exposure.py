@@ -18,7 +18,7 @@ from tidebook.operators.ordered import BY_EVENT, BY_SECOND, cumulative, latest,
 from tidebook.operators.ranges import sums_across_bounds
 from tidebook.session import materialize
 from tidebook.sources.schemas import AMOUNT, POOL, POSITION
-from tidebook.sources.tables import Tables, head_time, with_pool, with_time
+from tidebook.sources.tables import Tables, describe_pools, head_time, with_time
 
 # A swap's input per unit of liquidity is kept as an integer of 14 to 24 digits, in a band of
 # 10 orders of magnitude. Sums within a band are exact and have room for 10^14 swaps.
@@ -142,6 +142,6 @@ def fee_attribution(tables: Tables) -> DataFrame:
             *(F.expr(f"sum(IF(side = {side}, input_share, 0)) AS input{side}") for side in SIDES),
         )
     )
-    return with_pool(by_position, tables, "fee").selectExpr(
+    return describe_pools(by_position, tables, "fee").selectExpr(
         *POSITION, "swap_count", *(f"input{side} * double(fee) / {FEE_SCALE}D AS earned{side}" for side in SIDES)
     )

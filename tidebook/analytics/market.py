@@ -15,7 +15,7 @@ from tidebook.operators.joins import lookup, union_all
 from tidebook.operators.ranges import nodes_around, nodes_covering
 from tidebook.session import materialize
 from tidebook.sources.schemas import PAIR, POOL
-from tidebook.sources.tables import Tables, head_time, with_pool, with_time
+from tidebook.sources.tables import Tables, describe_pools, head_time, with_time
 
 VOLATILITY_WINDOW = 7 * DAY
 
@@ -72,7 +72,10 @@ def volatility_from_prices(prices: DataFrame, now: Column) -> DataFrame:
         )
         .where("place > 2")
         .groupBy(*PAIR)
-        .agg(F.expr("sqrt(sum(log_return * log_return)) AS realized_volatility"), F.expr("count(*) + 1 AS observation_count"))
+        .agg(
+            F.expr("sqrt(sum(log_return * log_return)) AS realized_volatility"),
+            F.expr("count(*) + 1 AS observation_count"),
+        )
         .withColumn("volatility_in_ticks", F.floor(F.col("realized_volatility") / LOG_TICK).cast("int"))
     )
 
@@ -102,8 +105,9 @@ def pool_fee_apr(tables: Tables) -> DataFrame:
 
 def top_pools_by_token(tables: Tables, places: int = 5) -> DataFrame:
     """The pools with the greatest turnover of each token, and their share of its turnover in all pools."""
-    by_pool = tables["swaps"].groupBy(POOL).agg(*(F.sum(magnitude(F.col(f"delta{side}"))).alias(f"turnover{side}") for side in SIDES))
-    turnovers = with_pool(by_pool, tables, *PAIR).select(POOL, each_side("token", "turnover")).where("turnover > 0")
+    sums = [F.sum(magnitude(F.col(f"delta{side}"))).alias(f"turnover{side}") for side in SIDES]
+    by_pool = describe_pools(tables["swaps"].groupBy(POOL).agg(*sums), tables, *PAIR)
+    turnovers = by_pool.select(POOL, each_side("token", "turnover")).where("turnover > 0")
     markets = turnovers.groupBy("token").agg(F.sum(F.col("turnover").cast("double")).alias("market"))
     # Spark applies the rank limit before the shuffle as well, so no task sees all pools of a token.
     ranking = Window.partitionBy("token").orderBy(F.desc("turnover"), POOL)
@@ -144,10 +148,14 @@ def cross_pool_spread(tables: Tables) -> DataFrame:
         .agg(F.max_by("tick_after", "event_id").cast("bigint").alias("tick"))
         .withColumn("next_hour", F.lead("hour").over(Window.partitionBy(POOL).orderBy("hour")))
     )
-    closes = materialize(with_pool(hourly, tables, *PAIR))
+    closes = materialize(describe_pools(hourly, tables, *PAIR))
     shared_pairs = (
         closes.groupBy(*PAIR)
-        .agg(F.min("hour").alias("first_hour"), (F.max("hour") + 1).alias("end_hour"), F.expr("count_if(next_hour IS NULL) AS pools"))
+        .agg(
+            F.min("hour").alias("first_hour"),
+            (F.max("hour") + 1).alias("end_hour"),
+            F.expr("count_if(next_hour IS NULL) AS pools"),
+        )
         .where("pools >= 2")
     )
     closes = lookup(closes, shared_pairs, PAIR)

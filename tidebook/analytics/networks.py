@@ -12,7 +12,7 @@ from tidebook.operators.graphs import connected_components, page_rank, shortest_
 from tidebook.operators.joins import lookup, union_all
 from tidebook.session import materialize
 from tidebook.sources.schemas import PAIR, POOL
-from tidebook.sources.tables import Tables, with_pool
+from tidebook.sources.tables import Tables, describe_pools
 
 DAMPING = 0.85
 
@@ -24,10 +24,12 @@ def token_prices_in_native(tables: Tables) -> DataFrame:
     unit of a token is worth ``1.000001^price_tick`` native units.
     """
     pools = priced_swaps(tables).groupBy(POOL).agg(
-        F.count("*").alias("swaps"), F.max("event_id").alias("event_id"), F.max_by("tick_after", "event_id").alias("tick")
+        F.count("*").alias("swaps"), F.max("event_id").alias("event_id"), F.max_by("tick_after", "event_id").alias(
+            "tick"
+        )
     )
     links = (
-        with_pool(pools, tables, *PAIR)
+        describe_pools(pools, tables, *PAIR)
         .groupBy(*PAIR)
         .agg(F.sum("swaps").alias("weight"), F.max_by("tick", "event_id").cast("bigint").alias("tick"))
         .selectExpr("stack(2, token1, token0, tick, token0, token1, -tick) AS (source, target, length)", "weight")
@@ -53,7 +55,7 @@ def token_centrality(tables: Tables) -> DataFrame:
     """Each token's PageRank in the graph in which every swap leads from the token paid in to the token taken out."""
     directions = tables["swaps"].where("delta0 != 0").groupBy(POOL, F.expr("delta0 > 0 AS sells0")).count()
     flows = materialize(
-        with_pool(directions, tables, *PAIR)
+        describe_pools(directions, tables, *PAIR)
         .groupBy(F.expr("IF(sells0, token0, token1) AS source"), F.expr("IF(sells0, token1, token0) AS target"))
         .agg(F.sum("count").alias("swaps"))
     )

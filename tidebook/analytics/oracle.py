@@ -41,7 +41,9 @@ def _intervals(tables: Tables) -> DataFrame:
         running(snapshots, series, _BY_SNAPSHOT_TIME, start=latest("second").before(), earlier=latest("sums").before())
         .where("start IS NOT NULL")
         .selectExpr(
-            *series, "start", "second AS end", *(f"sums.{part} - earlier.{part} AS {part}" for part in ("ticks", "high", "low"))
+            *series, "start", "second AS end", *(
+                f"sums.{part} - earlier.{part} AS {part}" for part in ("ticks", "high", "low")
+            )
         )
     )
 

@@ -23,7 +23,11 @@ def price_events(tables: Tables) -> DataFrame:
     key = (POOL, "event_id", "block_number")
     return union_all(
         tables["swaps"].selectExpr(
-            *key, "'swap' AS kind", "sqrt_ratio_after AS sqrt_ratio", "tick_after AS tick", "liquidity_after AS liquidity"
+            *key,
+            "'swap' AS kind",
+            "sqrt_ratio_after AS sqrt_ratio",
+            "tick_after AS tick",
+            "liquidity_after AS liquidity",
         ),
         tables["pool_initializations"].selectExpr(
             *key, "'initialization' AS kind", "sqrt_ratio", "tick", f"CAST(0 AS {AMOUNT}) AS liquidity"
@@ -96,8 +100,11 @@ def pool_states(tables: Tables) -> DataFrame:
 
 def last_event_ids(tables: Tables) -> DataFrame:
     """Only the ``last_event_id`` of :func:`pool_states`, which needs neither prices nor a join."""
-    last = {kind: F.max(F.when(F.col("kind") == kind, F.col("event_id"))) for kind in ("swap", "initialization", "position")}
-    last_event_id = F.greatest(F.coalesce(last["swap"], last["initialization"]), last["position"])
+
+    def last(kind: str) -> Column:
+        return F.max(F.when(F.col("kind") == kind, F.col("event_id")))
+
+    last_event_id = F.greatest(F.coalesce(last("swap"), last("initialization")), last("position"))
     return state_events(tables).groupBy(POOL).agg(last_event_id.alias("last_event_id"))
 
 

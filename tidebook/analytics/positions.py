@@ -18,7 +18,7 @@ from tidebook.functions.times import day_of
 from tidebook.operators.joins import lookup, union_all
 from tidebook.operators.ordered import BY_EVENT, latest, running
 from tidebook.sources.schemas import PAIR, POOL, POSITION, POSITION_TOKEN
-from tidebook.sources.tables import Tables, with_pool, with_time
+from tidebook.sources.tables import Tables, describe_pools, with_time
 
 _TOKEN_OF_POSITION = ("locker", "salt")
 
@@ -110,7 +110,7 @@ def wallet_portfolios(tables: Tables) -> DataFrame:
     )
     held = _with_holder(open_positions, tables).where(F.col("holder") != ZERO_ADDRESS)
     return (
-        with_pool(_with_holdings(held, tables), tables, *PAIR)
+        describe_pools(_with_holdings(held, tables), tables, *PAIR)
         .select("holder", each_side("token", "amount"))
         .groupBy("holder", "token")
         .agg(F.count("*").alias("position_count"), F.sum("amount").alias("amount"))
@@ -146,11 +146,13 @@ def fees_by_holder(tables: Tables) -> DataFrame:
         .withColumn("holder", F.coalesce(F.nullif("recipient", F.lit(ZERO_ADDRESS)), "locker"))
     )
     return (
-        with_pool(collections, tables, *PAIR)
+        describe_pools(collections, tables, *PAIR)
         .select("holder", POOL, each_side("token", "fees"))
         .where("fees > 0")
         .groupBy("holder", "token")
-        .agg(F.sum("fees").alias("fees"), F.count("*").alias("payment_count"), F.count_distinct(POOL).alias("pool_count"))
+        .agg(
+            F.sum("fees").alias("fees"), F.count("*").alias("payment_count"), F.count_distinct(POOL).alias("pool_count")
+        )
     )
 
 

@@ -15,7 +15,7 @@ from tidebook.functions.sides import SIDES, each_side
 from tidebook.functions.times import HOUR, day_of, hour_of
 from tidebook.operators.joins import union_all
 from tidebook.sources.schemas import PAIR, POOL
-from tidebook.sources.tables import Tables, head_time, with_pool, with_time
+from tidebook.sources.tables import Tables, describe_pools, head_time, with_pool, with_time
 
 
 def _with_hour(events: DataFrame, tables: Tables) -> DataFrame:
@@ -44,7 +44,7 @@ def hourly_revenue_by_token(tables: Tables) -> DataFrame:
 def hourly_tvl_delta_by_token(tables: Tables) -> DataFrame:
     """The change of both tokens locked in a pool, for each hour in which the pool had an event."""
     hourly = _with_hour(flows.holding_changes(tables), tables).groupBy(POOL, "hour").agg(*_sums("delta0", "delta1"))
-    return with_pool(hourly, tables, *PAIR).select(POOL, "hour", each_side("token", "delta"))
+    return describe_pools(hourly, tables, *PAIR).select(POOL, "hour", each_side("token", "delta"))
 
 
 def block_pair_deltas(tables: Tables) -> DataFrame:

@@ -55,7 +55,10 @@ def swap_markouts(tables: Tables) -> DataFrame:
             POOL,
             "tick_before",
             "bigint(tick) - tick_before AS impact_ticks",
-            *(f"IF(second + {h} <= now, bigint({name}) - tick, NULL) AS {name}" for name, h in MARKOUT_HORIZONS.items()),
+            *(
+                f"IF(second + {h} <= now, bigint({name}) - tick, NULL) AS {name}"
+                for name, h in MARKOUT_HORIZONS.items()
+            ),
         )
     )
 
@@ -99,8 +102,8 @@ def arbitrage_transactions(tables: Tables) -> DataFrame:
     """The profits of lockers whose swaps in one transaction gain some tokens and lose none."""
     trade = ["transaction_hash", "locker"]
     by_pool = (
-        tables["swaps"]
-        .groupBy(*trade, POOL)
+        with_pool(tables["swaps"], tables, *PAIR)
+        .groupBy(*trade, POOL, *PAIR)
         .agg(
             *(F.sum(f"delta{side}").alias(f"delta{side}") for side in SIDES),
             F.count("*").alias("swaps"),
@@ -109,9 +112,8 @@ def arbitrage_transactions(tables: Tables) -> DataFrame:
     )
     whole_trade = Window.partitionBy(*trade)
     return (
-        with_pool(by_pool, tables, *PAIR)
         # One shuffle serves both the sums by token and the window over the trade.
-        .repartition(*trade)
+        by_pool.repartition(*trade)
         .select(*trade, "swaps", "event_id", each_side("token", "delta"))
         .groupBy(*trade, "token")
         .agg(
@@ -145,7 +147,7 @@ def sandwich_attacks(tables: Tables) -> DataFrame:
             front.locker = back.locker AND front.locker != locker
             AND transaction_hash NOT IN (front.transaction_hash, back.transaction_hash)
             AND front.transaction_hash != back.transaction_hash
-            AND (delta0 > 0 AND front.delta0 > 0 AND back.delta0 < 0 OR delta0 < 0 AND front.delta0 < 0 AND back.delta0 > 0)
+            AND delta0 != 0 AND sign(front.delta0) = sign(delta0) AND sign(back.delta0) = -sign(delta0)
         """)
         .selectExpr(
             "event_id AS victim_event_id",

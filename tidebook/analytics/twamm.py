@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.analytics.pools import last_event_ids
-from tidebook.functions.amounts import exact, floor_div, or_zero, split_at
+from tidebook.functions.amounts import exact, floor_div, split_at
 from tidebook.functions.sides import SIDES
 from tidebook.operators.joins import lookup
 from tidebook.operators.ordered import Order, cumulative, running
@@ -81,7 +81,8 @@ def sale_rate_schedule(tables: Tables) -> DataFrame:
 def future_sale_rate_deltas(tables: Tables) -> DataFrame:
     """The sale rate changes that lie after a pool's last execution."""
     changes = _net_rate_changes(tables)
-    return lookup(changes, last_executions(tables), [POOL]).where("change_time > execution_time").select(*changes.columns)
+    upcoming = lookup(changes, last_executions(tables), [POOL]).where("change_time > execution_time")
+    return upcoming.select(*changes.columns)
 
 
 def _amount_sold(rate: Column, seconds: Column) -> Column:

@@ -53,12 +53,15 @@ class IndexerConfig:
         start_block: deliveries of lower blocks are skipped.
         refresh_period: chain time between two refreshes of the rollups and market statistics.
         routes: the fact tables to fill; ``None`` fills all sixteen.
+        usual_reorg_depth: in blocks. Deeper reorganisations are handled just as exactly, but cost a
+            pass over all history.
     """
 
     contracts: Contracts = DEFAULT_CONTRACTS
     start_block: int = 0
     refresh_period: timedelta = timedelta(hours=12)
     routes: tuple[str, ...] | None = None
+    usual_reorg_depth: int = 1000
 
     @property
     def refresh_seconds(self) -> int:

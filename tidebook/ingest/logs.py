@@ -67,7 +67,9 @@ def _payload(routes: list[Route]) -> str:
 
     def from_topics(route: Route) -> str:
         count = len(route.fields)
-        words = ", ".join(_bytes_of(f"get(topics, {place})", route.payload_size // count) for place in range(1, count + 1))
+        words = ", ".join(
+            _bytes_of(f"get(topics, {place})", route.payload_size // count) for place in range(1, count + 1)
+        )
         return f"IF(size(topics) = {count + 1} AND coalesce(data, '0x') IN ('0x', '0X'), concat({words}), NULL)"
 
     from_data = _bytes_of("data", by_route({route.name: str(route.payload_size) for route in routes}))

@@ -66,6 +66,11 @@ def resolve_reorgs(messages: DataFrame) -> DataFrame:
         cuts.where("is_delivery")
         .join(causes, "seq", "left")
         .selectExpr(
-            "seq", "cut AS block_number", "block_hash", "block_time", "orphaned_by_seq IS NULL AS live", "orphaned_by_seq"
+            "seq",
+            "cut AS block_number",
+            "block_hash",
+            "block_time",
+            "orphaned_by_seq IS NULL AS live",
+            "orphaned_by_seq",
         )
     )

@@ -12,7 +12,7 @@ from tidebook.operators.joins import lookup
 from tidebook.operators.ordered import BY_EVENT, latest, running
 from tidebook.session import materialize
 from tidebook.sources.schemas import PAIR, POOL
-from tidebook.sources.tables import Tables, with_pool, with_time
+from tidebook.sources.tables import Tables, describe_pools, with_time
 
 ANOMALY_THRESHOLD = 4.0
 
@@ -37,7 +37,8 @@ def _observations(tables: Tables) -> DataFrame:
         F.expr("liquidity_after = 0 AS drained_liquidity"),
     )
     closing_tick = F.max_by("tick_after", "event_id").over(Window.partitionBy(POOL, "block_number"))
-    updated = tables["position_updates"].where("liquidity_delta != 0").selectExpr(POOL, "block_number", "TRUE AS updated")
+    updates = tables["position_updates"].where("liquidity_delta != 0")
+    updated = updates.selectExpr(POOL, "block_number", "TRUE AS updated")
     return (
         running(swaps, [POOL], BY_EVENT, tick_before=latest("tick_after").before())
         .withColumn("move_ticks", F.expr("bigint(tick_after) - tick_before"))
@@ -81,7 +82,7 @@ def anomaly_scores(tables: Tables, threshold: float = ANOMALY_THRESHOLD) -> Data
     scored = _with_excess(_with_excess(swaps, swaps, [POOL, "side"], "size"), swaps, [POOL], "move")
     aggravation = " + ".join(f"IF({flag}, {weight}D, 0)" for flag, weight in _AGGRAVATION.items())
     return (
-        with_time(with_pool(scored, tables, *PAIR), tables)
+        with_time(describe_pools(scored, tables, *PAIR), tables)
         .selectExpr(
             "event_id",
             POOL,

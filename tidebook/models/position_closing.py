@@ -13,7 +13,7 @@ from tidebook.operators.joins import lookup
 from tidebook.operators.ordered import BY_EVENT, cumulative, running
 from tidebook.session import materialize
 from tidebook.sources.schemas import POOL, POSITION
-from tidebook.sources.tables import Tables, head_time, with_pool, with_time
+from tidebook.sources.tables import Tables, describe_pools, head_time, with_time
 
 # Ages in days. The day between training and scoring lets every training label be known beforehand.
 _TRAINING = f"age > {6 * DAY}"
@@ -39,7 +39,9 @@ _RECORDS = {"locker_record": "locker", "pool_record": POOL}
 
 def labelled_openings(tables: Tables) -> DataFrame:
     """Positions that begin with a deposit: that deposit, its ``age``, and whether a day saw them emptied."""
-    updates = running(with_time(tables["position_updates"], tables), POSITION, BY_EVENT, held=cumulative("liquidity_delta"))
+    updates = running(
+        with_time(tables["position_updates"], tables), POSITION, BY_EVENT, held=cumulative("liquidity_delta")
+    )
     openings = (
         updates.groupBy(*POSITION)
         .agg(
@@ -58,7 +60,7 @@ def labelled_openings(tables: Tables) -> DataFrame:
             "first.delta1",
         )
     )
-    return with_pool(openings, tables, "fee", "tick_spacing")
+    return describe_pools(openings, tables, "fee", "tick_spacing")
 
 
 def _with_features(openings: DataFrame, training: DataFrame, base_rate: float) -> DataFrame:
@@ -87,8 +89,11 @@ def closing_probabilities(tables: Tables) -> DataFrame:
     examples, closed = training.agg(F.count("*"), F.count_if("closed_in_24h")).first()
     base_rate = (closed + 1) / (examples + 2)
     if 0 < closed < examples:
-        learner = GeneralizedLinearRegression(family="binomial", regParam=2 / examples, tol=1e-3, predictionCol="probability")
-        labelled = _with_features(training, training, base_rate).selectExpr("features", "double(closed_in_24h) AS label")
+        learner = GeneralizedLinearRegression(
+            family="binomial", regParam=2 / examples, tol=1e-3, predictionCol="probability"
+        )
+        features = _with_features(training, training, base_rate)
+        labelled = features.selectExpr("features", "double(closed_in_24h) AS label")
         scored = learner.fit(materialize(labelled)).transform(_with_features(scored, training, base_rate))
     else:
         scored = scored.withColumn("probability", F.lit(base_rate))

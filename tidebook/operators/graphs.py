@@ -1,7 +1,7 @@
 """Iterative graph algorithms over edge tables with the columns ``source`` and ``target``.
 
 Every round is joins and map-side combining aggregations, so a hub's edges are never gathered in
-one task, and every round is checkpointed. Only counts and a few sums reach the calling process.
+one task, and its result is written to shared storage. Only a few sums reach the calling process.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.operators.joins import broadcast_if_few, lookup, union_all
-from tidebook.session import materialize
+from tidebook.operators.joins import lookup, union_all
+from tidebook.operators.stars import flatten_to_stars
+from tidebook.session import write_scratch
 
 _STEPS_PER_ROUND = 12
 # Extrapolation nearly always converges far sooner; plain iteration, which follows it, always does.
@@ -28,21 +29,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     even a long chain takes a logarithmic number of rounds. Nodes without an edge are left out.
     """
     merges: list[DataFrame] = []
+    edges = edges.select("source", "target")
     for seed in count():
-        edges = materialize(
-            edges.where("source != target")
-            .selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
-            .distinct()
-        )
-        if not (edge_count := edges.count()):
+        ranks = [f"xxhash64({seed}, {end}) AS {end}_rank" for end in ("source", "target")]
+        links = edges.where("source != target").distinct().selectExpr("*", *ranks)
+        edges = write_scratch(links.mapInArrow(flatten_to_stars, "source string, target string"))
+        if edges.isEmpty():
             break
-        lesser = f"IF(xxhash64({seed}, source) < xxhash64({seed}, target), source, target)"
-        merge = materialize(
-            edges.selectExpr("explode(array(source, target)) AS node", f"{lesser} AS lesser")
-            .groupBy("node")
-            .agg(F.expr(f"min_by(lesser, xxhash64({seed}, lesser)) AS component"))
-        )
-        merges.append(broadcast_if_few(merge, 2 * edge_count))
+        # A star's centre has an edge to itself, so every node is the source of an edge to its least neighbour.
+        least = F.expr(f"min_by(target, xxhash64({seed}, target)) AS component")
+        merges.append(write_scratch(edges.groupBy(F.col("source").alias("node")).agg(least)))
         for end in ("source", "target"):
             edges = lookup(edges, merges[-1].withColumnRenamed("node", end), [end])
             edges = edges.drop(end).withColumnRenamed("component", end)
@@ -63,24 +59,22 @@ def shortest_path_tree(edges: DataFrame, root: str) -> DataFrame:
     ``distance``: the sum of the edges' ``length`` on the way. Of several nodes that are one hop
     nearer, the one whose edge has the greatest ``weight`` is taken, and then the lowest.
     """
-    edges = materialize(edges)
-    frontier = edges.sparkSession.range(1, numPartitions=1).select(
-        F.lit(root).alias("node"), F.expr("0 AS hops"), F.expr("string(NULL) AS via"), F.expr("0L AS distance")
-    )
-    layers, sizes = [frontier], [1]
-    while sizes[-1]:
-        reached = broadcast_if_few(layers[-1].selectExpr("node AS source", "hops", "distance"), sizes[-1])
+    edges = write_scratch(edges)
+    start = edges.sparkSession.range(1, numPartitions=1).select(F.lit(root).alias("node"))
+    layers = [start.selectExpr("node", "0 AS hops", "string(NULL) AS via", "0L AS distance")]
+    while True:
+        reached = layers[-1].selectExpr("node AS source", "hops", "distance")
         # In an undirected graph, a neighbour that was seen before is in one of the last two layers.
-        seen = broadcast_if_few(union_all(*layers[-2:]).selectExpr("node AS target"), sum(sizes[-2:]))
-        layer = materialize(
+        seen = union_all(*layers[-2:]).selectExpr("node AS target")
+        layer = write_scratch(
             lookup(lookup(edges, reached, ["source"]), seen, ["target"], "left_anti")
             .groupBy("target")
             .agg(F.expr("min(struct(-weight, source, hops + 1 AS hops, distance + length AS distance)) AS best"))
             .selectExpr("target AS node", "best.hops", "best.source AS via", "best.distance")
         )
+        if layer.isEmpty():
+            return union_all(*layers)
         layers.append(layer)
-        sizes.append(layer.count())
-    return union_all(*layers)
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float = 1e-10) -> DataFrame:
@@ -92,10 +86,18 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
     estimates with the least residual is taken (reduced rank extrapolation), which needs about a
     third of the steps of plain iteration. The residual's norm bounds each score's relative error.
     """
+    # Numbered nodes keep the dozens of shuffles narrow.
+    numbers = write_scratch(nodes.select("node", F.monotonically_increasing_id().alias("number")))
+    for end in ("source", "target"):
+        edges = lookup(edges, numbers.withColumnRenamed("node", end), [end]).drop(end).withColumnRenamed("number", end)
     # A node's link to itself carries its earlier residuals, so a step refers to the state only once.
-    links = materialize(union_all(edges.select("source", "target", "share"), nodes.selectExpr("node AS source", "node AS target")))
-    state = links.where("share IS NULL").selectExpr("source", "0D AS estimate", "1D AS residual0")
-    links = broadcast_if_few(links, links.count())
+    links = write_scratch(
+        union_all(
+            edges.selectExpr("source", "target", f"{damping}D * share AS passes", "0D AS keeps"),
+            numbers.selectExpr("number AS source", "number AS target", "0D AS passes", "1D AS keeps"),
+        )
+    )
+    state = numbers.selectExpr("number AS source", "0D AS estimate", "1D AS residual0")
     residuals = [f"residual{step}" for step in range(_STEPS_PER_ROUND + 1)]
 
     for round_number in count():
@@ -105,11 +107,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
                 lookup(state, links, ["source"])
                 .groupBy(F.col("target").alias("source"))
                 .agg(
-                    *(F.expr(f"sum(IF(share IS NULL, {name}, 0)) AS {name}") for name in carried),
-                    F.expr(f"{damping}D * sum(coalesce(share, 0) * {residuals[step]}) AS {residuals[step + 1]}"),
+                    *(F.expr(f"sum(keeps * {name}) AS {name}") for name in carried),
+                    F.expr(f"sum(passes * {residuals[step]}) AS {residuals[step + 1]}"),
                 )
             )
-        state = materialize(state)
+        state = write_scratch(state)
         gram = _gram_matrix(state, residuals)
         weights = _least_residual_mix(gram) if round_number < _EXTRAPOLATED_ROUNDS else np.eye(len(residuals))[-1]
         # Estimate j is the first plus the residuals before j, so a residual counts with all later weights.
@@ -122,7 +124,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
         if weights @ gram @ weights + rounding <= tolerance**2:
             break
     whole = state.agg(F.sum("estimate")).scalar()
-    return state.select(F.col("source").alias("node"), (F.col("estimate") / whole).alias("score"))
+    scores = state.select(F.col("source").alias("number"), (F.col("estimate") / whole).alias("score"))
+    return numbers.join(scores, "number").drop("number")
 
 
 def _gram_matrix(rows: DataFrame, columns: list[str]) -> np.ndarray:

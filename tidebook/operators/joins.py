@@ -1,14 +1,20 @@
-"""Joins and unions."""
+"""Joins that stay balanced when one key holds much of the data, and unions."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-# About 25 MB for rows of two addresses and a number.
-MAX_BROADCAST_ROWS = 200_000
+# The busiest keys are looked for in this share of the rows. The sample only decides how rows are spread.
+_CENSUS_FRACTION = 0.02
+_MAX_HOT_KEYS = 32
+
+
+def _key_hash(on: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(on)})"
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -19,16 +25,47 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     not when a neighbouring aggregation on the same key shares them. Joining on the key's hash as
     well as the key gives the join its own. The key columns must have the same types on both sides.
     """
-    key_hash = f"xxhash64({', '.join(on)}) AS _key_hash"
+    key_hash = f"{_key_hash(on)} AS _key_hash"
     joined = rows.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), ["_key_hash", *on], how)
     return joined.drop("_key_hash")
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """:func:`lookup` for the largest inputs, which do not wait for a partition to become oversized.
+
+    Unless ``table`` is small enough to be broadcast, the keys that would fill more than half a
+    partition are found beforehand. Their rows are spread over as many salts as they need, by the
+    column ``spread_by``, and only their rows of ``table`` are repeated. Finding them reads the key
+    columns of ``rows`` once more, so ``rows`` should be a plain scan or materialized.
+    """
+    if _is_broadcastable(table):
+        return rows.join(table, list(on), how)
+    if not (salts := _salts_of_hot_keys(rows, on)):
+        return lookup(rows, table, on, how)
+    cases = " ".join(f"WHEN {key_hash}L THEN {count}" for key_hash, count in salts.items())
+    salt_count = f"CASE {_key_hash(on)} {cases} ELSE 1 END"
+    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {salt_count}) AS _salt")
+    repeated = table.selectExpr("*", f"explode(sequence(0, {salt_count} - 1)) AS _salt")
+    return lookup(salted, repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def _is_broadcastable(table: DataFrame) -> bool:
+    """Whether Spark's size estimate is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """By key hash, into how many pieces to cut a hot key so that each fills an eighth of a partition."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = rows.select(*on).sample(_CENSUS_FRACTION, seed=0)
+    sampled, busiest = sample.selectExpr("count(*)", f"approx_top_k({_key_hash(on)}, {_MAX_HOT_KEYS})").first()
+    filled = {key_hash: partitions * count / sampled for key_hash, count in busiest}
+    return {key_hash: math.ceil(8 * share) for key_hash, share in filled.items() if share > 0.5}
+
+
 def union_all(*parts: DataFrame) -> DataFrame:
     """Stack DataFrames by column name. A column that a part lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
-
-
-def broadcast_if_few(rows: DataFrame, counted: int) -> DataFrame:
-    """Mark narrow ``rows`` for broadcast if their count, which the caller has measured, is small enough."""
-    return rows.hint("broadcast") if counted <= MAX_BROADCAST_ROWS else rows

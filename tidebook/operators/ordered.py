@@ -61,7 +61,7 @@ class Measure:
     """What :func:`running` computes; made by :func:`cumulative`, :func:`lowest`, :func:`latest` or :func:`total`."""
 
     kind: Literal["sum", "min", "latest", "total"]
-    value: Column | str
+    value: Column
     includes_row: bool = True
 
     def before(self) -> Measure:
@@ -69,36 +69,42 @@ class Measure:
         return replace(self, includes_row=False)
 
 
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def cumulative(value: Column | str) -> Measure:
     """The sum up to and including the row; null while there is nothing to add."""
-    return Measure("sum", value)
+    return Measure("sum", _column(value))
 
 
 def lowest(value: Column | str) -> Measure:
     """The minimum up to and including the row."""
-    return Measure("min", value)
+    return Measure("min", _column(value))
 
 
 def latest(value: Column | str) -> Measure:
     """The last value that is not null, up to and including the row."""
-    return Measure("latest", value)
+    return Measure("latest", _column(value))
 
 
 def total(value: Column | str) -> Measure:
-    """The sum over all rows of the key."""
-    return Measure("total", value)
+    """The sum of an integer over all rows of the key."""
+    return Measure("total", F.coalesce(value, F.lit(0)))
 
 
-def _summarize(measure: Measure, order: Order) -> Column:
+def _summarize(measure: Measure, name: str, order: Order) -> Column:
     if measure.kind == "latest":
         place = F.struct(order.leading, *order.ties) if order.ties else F.col(order.leading)
         last_by = F.min_by if order.descending else F.max_by
-        return last_by(measure.value, F.when(F.isnotnull(measure.value), place))
-    return F.min(measure.value) if measure.kind == "min" else F.sum(measure.value)
+        return last_by(name, F.when(F.isnotnull(name), place))
+    return F.min(name) if measure.kind == "min" else F.sum(name)
 
 
-def _accumulate(measure: Measure, name: str, window: WindowSpec, includes_row: bool) -> Column:
-    frame = window.rowsBetween(Window.unboundedPreceding, 0 if includes_row else -1)
+def _accumulate(measure: Measure, name: str, window: WindowSpec) -> Column:
+    if measure.kind == "total":
+        return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    frame = window.rowsBetween(Window.unboundedPreceding, 0 if measure.includes_row else -1)
     if measure.kind == "sum":
         return F.sum(name).over(frame)
     if measure.kind == "min":
@@ -107,35 +113,41 @@ def _accumulate(measure: Measure, name: str, window: WindowSpec, includes_row: b
 
 
 def _inherit(measure: Measure, name: str, spans: WindowSpec) -> Column:
-    if measure.kind == "total":
-        return F.sum(name).over(spans.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return _accumulate(measure, name, spans, includes_row=False)
+    """What the key's other spans contribute to a span's rows; null if nothing."""
+    inherited = _accumulate(measure.before(), name, spans)
+    return F.when(inherited != F.col(name), inherited - F.col(name)) if measure.kind == "total" else inherited
 
 
-def running(rows: DataFrame, by: Sequence[str], order: Order, **measures: Measure) -> DataFrame:
+def running(
+    rows: DataFrame, by: Sequence[str], order: Order, *, split_if: Column | None = None, **measures: Measure
+) -> DataFrame:
     """Add a column for each measure, computed along ``order`` within each key ``by``.
 
-    ``rows`` is read twice, so materialize it first if it is expensive to compute.
+    ``rows`` is read twice, so materialize it first if it is expensive to compute. A caller that
+    knows how many rows each key has can spare small keys the splitting with ``split_if``, a
+    condition that is the same for all rows of a key.
     """
-    rows = rows.withColumn("_span", F.shiftright(order.leading, order.span_bits))
+    span_number = F.shiftright(order.leading, order.span_bits)
+    rows = rows.withColumns(
+        {
+            "_span": span_number if split_if is None else F.when(split_if, span_number).otherwise(0),
+            **{name: measure.value for name, measure in measures.items()},
+        }
+    )
 
     spans = Window.partitionBy(*by).orderBy(*order.sort_keys("_span"))
     seeds = (
-        rows.groupBy(*by, "_span")
-        .agg(*(_summarize(measure, order).alias(name) for name, measure in measures.items()))
-        .select(*by, "_span", *(_inherit(measure, name, spans).alias(name) for name, measure in measures.items()))
+        rows.groupBy("_span", *by)
+        .agg(*(_summarize(measure, name, order).alias(name) for name, measure in measures.items()))
+        .select("_span", *by, *(_inherit(measure, name, spans).alias(name) for name, measure in measures.items()))
+        .dropna(how="all", subset=list(measures))
     )
 
-    def own_value(measure: Measure) -> Column:
-        if measure.kind == "total":
-            return F.lit(None)
-        return F.col(measure.value) if isinstance(measure.value, str) else measure.value
-
     # A seed has no place in the order, so it sorts first and is easy to drop afterwards.
-    span = Window.partitionBy(*by, "_span").orderBy(*order.sort_keys(order.leading, *order.ties))
+    span = Window.partitionBy("_span", *by).orderBy(*order.sort_keys(order.leading, *order.ties))
     return (
-        union_all(rows.withColumns({name: own_value(measure) for name, measure in measures.items()}), seeds)
-        .withColumns({name: _accumulate(each, name, span, each.includes_row) for name, each in measures.items()})
+        union_all(rows, seeds)
+        .withColumns({name: _accumulate(measure, name, span) for name, measure in measures.items()})
         .where(F.isnotnull(order.leading))
         .drop("_span")
     )

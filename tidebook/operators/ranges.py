@@ -17,6 +17,9 @@ from tidebook.operators.joins import lookup, union_all
 from tidebook.operators.ordered import BY_TICK, Order, cumulative, running, total
 from tidebook.session import materialize
 
+# A key with up to this many rows is sorted whole, once for each of its nodes.
+SPLIT_ABOVE_ROWS = 5000
+
 
 def _levels(width: str) -> str:
     """SQL for the levels whose nodes, ``2^level`` wide, are no wider than ``width``."""
@@ -62,8 +65,8 @@ def sums_across_bounds(
     about ``log2(bounds of its key) / 2`` times, however wide the ranges are.
     """
     rows = union_all(bounds.withColumn("is_bound", F.lit(True)), points.withColumn("is_bound", F.lit(False)))
-    ticks = rows.groupBy(*by, "tick").agg(F.max(F.col("is_bound").cast("int")).alias("_bounds"))
-    ranks = running(ticks, by, BY_TICK, _rank=cumulative("_bounds"), _size=total("_bounds")).drop("_bounds")
+    ticks = rows.groupBy(*by, "tick").agg(F.expr("max(int(is_bound)) AS _rank"), F.count("*").alias("_rows"))
+    ranks = running(ticks, by, BY_TICK, _rank=cumulative("_rank"), _size=total("_rank"), _rows=total("_rows"))
     ranked = materialize(lookup(rows, ranks, [*by, "tick"]))
 
     # A point's nodes are the prefixes of its rank that end in a set bit; a bound's are those that
@@ -81,4 +84,6 @@ def sums_across_bounds(
         .where("_node <= _size")
         .drop("_rank", "_size", "_level")
     )
-    return running(at_nodes, [*by, "_node"], order, **{name: cumulative(name) for name in measures}).drop("_node")
+    sums = {name: cumulative(name) for name in measures}
+    is_large = F.col("_rows") > SPLIT_ABOVE_ROWS
+    return running(at_nodes, ["_node", *by], order, split_if=is_large, **sums).drop("_node", "_rows")

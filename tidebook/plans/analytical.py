@@ -41,11 +41,12 @@ def refresh_rollup(tx: Transaction, name: str, since: int | None = None, keep_va
     """Recompute a rollup for the whole hours from the one that holds ``since``, and return the recomputed rows.
 
     Args:
-        since: Unix seconds; ``None`` recomputes all hours. Older rows are neither read nor written.
+        since: Unix seconds; older rows are neither read nor written. With ``None``, or if the
+            rollup was never built, all hours are computed.
         keep_vanished: a recomputed row always replaces its key's row. With this, keys that are not
             recomputed, because all their events were orphaned, keep their old row instead of losing it.
     """
-    if since is None:
+    if since is None or name not in tx:
         tx.replace(name, ROLLUP_QUERIES[name](tx))
         return tx[name]
     first_hour = since - since % HOUR
@@ -59,13 +60,18 @@ def refresh_rollup(tx: Transaction, name: str, since: int | None = None, keep_va
     return recomputed.rows
 
 
-def refresh_analytical(tx: Transaction, since: int | None = None, as_of: int | None = None) -> None:
+def refresh_analytical(
+    tx: Transaction, since: int | None = None, as_of: int | None = None, ticks: DataFrame | None = None
+) -> None:
     """Refresh the four rollups from ``since`` on and replace the three snapshots, all in one transaction.
 
-    The 24-hour statistics end at ``as_of``, by default the time of the highest block. Both are Unix seconds.
+    Args:
+        since: Unix seconds; ``None`` recomputes all hours.
+        as_of: where the 24-hour statistics end, in Unix seconds; by default at the highest block.
+        ticks: a current table of tick liquidity, which spares summing all position updates again.
     """
     head = head_seconds(tx)
-    ticks = tx["tick_liquidity"] if "tick_liquidity" in tx else tick_liquidity(tx)
+    ticks = tick_liquidity(tx) if ticks is None else ticks
 
     def pool_stats() -> None:
         volume, tvl = "hourly_volume_by_token", "hourly_tvl_delta_by_token"

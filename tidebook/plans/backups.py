@@ -1,4 +1,4 @@
-"""Starting a store from a backup, and bringing it up to date in one batch run."""
+"""Backups: writing one, starting a store from one, and bringing that store up to date in one batch run."""
 
 from __future__ import annotations
 
@@ -14,25 +14,29 @@ from tidebook.operators.joins import union_all
 from tidebook.plans.ingestion import apply_messages, save_cursor
 from tidebook.plans.validation import require_sound_events
 from tidebook.session import concurrently
-from tidebook.sources.schemas import BACKUP_FACTS, FACTS
+from tidebook.sources.schemas import BACKUP_FACTS, CHAIN_TABLES, FACTS
 from tidebook.sources.store import Store
 from tidebook.sources.tables import Backup, Tables, all_events, with_time
 
-BACKUP_TABLES = ("blocks", "pool_keys", *BACKUP_FACTS)
+REQUIRED_TABLES = ("blocks", "pool_keys", *BACKUP_FACTS)
+EXPORTED_TABLES = (*CHAIN_TABLES, "pool_keys", "cursor")
 
 
 def restore(
-    store: Store, backup: Backup, tables: Sequence[str] = BACKUP_TABLES, cursor: int | None = None, copy: bool = False
+    store: Store, backup: Backup, tables: Sequence[str] | None = None, cursor: int | None = None, copy: bool = False
 ) -> Store:
     """Fill a new store from a backup. A store that already has a commit is left as it is.
 
     Args:
-        cursor: the last block that was complete when the backup was taken, if it is known.
+        tables: by default, the tables that every backup has and whichever others :func:`export` wrote.
+        cursor: the last block that was complete when the backup was taken, if it has no cursor table.
         copy: write the rows into the store. Otherwise the backup's files are read in place, which
             takes no time at any size, but they then have to stay. They are never changed.
     """
     if store.version:
         return store
+    if tables is None:
+        tables = [name for name in EXPORTED_TABLES if name in REQUIRED_TABLES or name in backup]
     with store.transaction() as tx:
         if copy:
             concurrently(store.spark, *(partial(tx.replace, name, backup[name]) for name in tables))
@@ -44,6 +48,18 @@ def restore(
     return store
 
 
+def export(store: Store, folder: str) -> Backup:
+    """Write one version of a store as a backup. Tables that the folder already has make this fail."""
+    backup, version = Backup(store.spark, folder), store.current
+
+    def write(name: str) -> None:
+        # Message numbers mean nothing without this store's journal.
+        version[name].drop("delivered_seq", "declared_seq").write.parquet(backup.path(name))
+
+    concurrently(store.spark, *(partial(write, name) for name in EXPORTED_TABLES))
+    return backup
+
+
 def sync(store: Store, backup: Backup, messages: DataFrame, config: IndexerConfig) -> None:
     """Copy a backup into a store and apply a backlog of messages. Running it again changes nothing."""
     restore(store, backup, copy=True)

@@ -9,7 +9,9 @@ journal from there on, so neither the order of arrival nor the batch size can ch
 from __future__ import annotations
 
 import logging
+import time
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -27,10 +29,13 @@ from tidebook.operators.joins import union_all
 from tidebook.session import concurrently
 from tidebook.sources.schemas import CHAIN_TABLES, POOL
 from tidebook.sources.store import Transaction, Version
+from tidebook.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
 JOURNAL = "stream_messages"
+# The store property that vouches for summaries of the blocks below it, until one of them is deleted.
+SETTLED_BELOW = "settled_below"
 _BEFORE_ALL_MESSAGES = -(2**63)
 
 
@@ -56,6 +61,11 @@ class Change:
     events_added: int
     logs_rejected: int
 
+    def __str__(self) -> str:
+        counts = f"{self.events_added} events added, {self.logs_rejected} logs rejected"
+        lag = timedelta(seconds=int(time.time()) - self.head_time) if self.head_time else None
+        return f"{counts}, {self.blocks_deleted} blocks deleted, at head: {self.at_head}, lag: {lag}"
+
     def added(self, table: str) -> DataFrame:
         return self.after.read(table, start=self.cut)
 
@@ -63,7 +73,7 @@ class Change:
         return self.before.read(table, start=self.cut)
 
 
-def load_cursor(tables: Version) -> int | None:
+def load_cursor(tables: Tables) -> int | None:
     """The block number up to which the store is known to be complete."""
     row = tables["cursor"].first()
     return row and row.order_key
@@ -78,6 +88,8 @@ def delete_blocks(tx: Transaction, start: int) -> None:
     """Delete the blocks numbered ``start`` or higher, with their events. Pool keys stay."""
     for table in CHAIN_TABLES:
         tx.truncate(table, start)
+    if start < tx.properties.get(SETTLED_BELOW, start):
+        del tx.properties[SETTLED_BELOW]
 
 
 def merge_pool_keys(tx: Transaction, messages: DataFrame, config: IndexerConfig, last_seq: int | None = None) -> None:
@@ -137,17 +149,14 @@ def replay(tx: Transaction, first_seq: int, config: IndexerConfig) -> Change:
         before=before,
         after=tx.frozen(),
         cut=batch.cut,
-        changed_since=min((time for time in (batch.first_time, deleted_since) if time is not None), default=None),
+        changed_since=min({batch.first_time, deleted_since} - {None}, default=None),
         head_time=batch.head_time,
         at_head=batch.at_head,
         blocks_deleted=blocks_deleted,
         events_added=sum(count for table, count in written.items() if table != "quarantine"),
         logs_rejected=written.get("quarantine", 0),
     )
-    logger.info(
-        "applied messages %d to %d: %d events added, %d logs rejected, %d blocks deleted, at head: %s",
-        *(first_seq, batch.last_seq, change.events_added, change.logs_rejected, blocks_deleted, batch.at_head),
-    )
+    logger.info("applied messages %d to %d: %s", first_seq, batch.last_seq, change)
     return change
 
 

@@ -1,20 +1,32 @@
-"""Publishing the four operational snapshots, which describe the exchange as it is right now."""
+"""Publishing the four operational snapshots, which describe the exchange as it is right now.
+
+They are refreshed with nearly every batch, which must not mean reading all of history each time.
+Few old events can still bear on them, so blocks that are unlikely to be reorganised are *settled*:
+reduced to those events. A refresh then reads the settled events and the blocks after them.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from tidebook.analytics.oracle import oracle_pool_states
 from tidebook.analytics.pools import pool_states
-from tidebook.analytics.twamm import future_sale_rate_deltas, twamm_pool_states
+from tidebook.analytics.twamm import future_sale_rate_deltas, last_executions, twamm_pool_states
+from tidebook.operators.joins import union_all
+from tidebook.plans.ingestion import SETTLED_BELOW
 from tidebook.plans.validation import require_unique_keys
 from tidebook.session import concurrently
-from tidebook.sources.schemas import OPERATIONAL_SNAPSHOTS
-from tidebook.sources.store import Transaction
-from tidebook.sources.tables import Tables
+from tidebook.sources.schemas import OPERATIONAL_SNAPSHOTS, POOL, SETTLED
+from tidebook.sources.store import Transaction, Version
+from tidebook.sources.tables import Tables, join_by_pool
 
 
-def refresh_operational(tx: Transaction, events: Tables | None = None) -> None:
-    """Replace the four snapshots by those of ``events``, which are the transaction's own tables by default."""
-    events = events or tx.frozen()
+def refresh_operational(tx: Transaction) -> None:
+    """Replace the four snapshots, all from the same version of the events."""
+    events = _relevant_events(tx.frozen())
 
     def pools_then_orders() -> None:
         tx.replace("pool_states", pool_states(events))
@@ -27,3 +39,54 @@ def refresh_operational(tx: Transaction, events: Tables | None = None) -> None:
         lambda: tx.replace("oracle_pool_states", oracle_pool_states(events)),
     )
     require_unique_keys(tx, OPERATIONAL_SNAPSHOTS)
+
+
+def settle(tx: Transaction, below: int) -> None:
+    """Reduce the blocks under ``below`` to the events that can matter, whatever later blocks bring.
+
+    If a reorganisation does reach that far back, the settled events are set aside, and refreshes
+    read the whole history until the next call.
+    """
+    relevant = _relevant_events(tx.frozen()) if below >= tx.properties.get(SETTLED_BELOW, below) else tx
+    old = {name: relevant[name].where(F.col("block_number") < below) for name in SETTLED}
+
+    def keep(name: str, rows: DataFrame) -> DataFrame:
+        tx.replace(SETTLED[name], rows)
+        return tx[SETTLED[name]]
+
+    def keep_newest(name: str, by: Sequence[str] = (POOL,), order: str = "event_id") -> DataFrame:
+        return keep(name, _newest(old[name], by, order))
+
+    def swaps_and_updates() -> None:
+        last_swaps = keep_newest("swaps").selectExpr(POOL, "event_id AS swap_id")
+        updates = join_by_pool(old["position_updates"], last_swaps, "left")
+        superseded = "(event_id < swap_id) IS TRUE"
+        last_superseded = _newest(updates.where(superseded), [POOL], "event_id")
+        keep("position_updates", union_all(last_superseded, updates.where(f"NOT {superseded}")))
+
+    def executions_and_orders() -> None:
+        executions = keep_newest("twamm_virtual_order_executions")
+        blocks = keep("blocks", old["blocks"].join(executions, "block_number", "left_semi"))
+        last = last_executions({"twamm_virtual_order_executions": executions, "blocks": blocks})
+        orders = join_by_pool(old["twamm_order_updates"], last, "left")
+        keep("twamm_order_updates", orders.where("(end_time <= execution_time) IS NOT TRUE"))
+
+    concurrently(
+        tx.spark,
+        swaps_and_updates,
+        executions_and_orders,
+        lambda: keep_newest("pool_initializations"),
+        lambda: keep_newest("oracle_snapshots", ("emitter", "token"), "snapshot_block_timestamp"),
+    )
+    tx.properties[SETTLED_BELOW] = below
+
+
+def _newest(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    return rows.groupBy(*by).agg(F.max_by(F.struct(*rows.columns), order).alias("row")).select("row.*")
+
+
+def _relevant_events(version: Version) -> Tables:
+    if (boundary := version.properties.get(SETTLED_BELOW)) is None:
+        return version
+    events = {name: union_all(version[table], version.read(name, start=boundary)) for name, table in SETTLED.items()}
+    return {**events, "pool_keys": version["pool_keys"]}

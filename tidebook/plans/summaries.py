@@ -12,7 +12,7 @@ from tidebook.functions.times import HOUR
 from tidebook.ingest.pools import POOL_OF_CORE
 from tidebook.operators.joins import lookup, union_all
 from tidebook.sources.schemas import FACTS, PAIR, POOL, TABLES
-from tidebook.sources.tables import Tables, all_events, with_pool, with_time
+from tidebook.sources.tables import Tables, all_events, describe_pools, with_time
 
 _HEADLINE_STATS = ("volume0_24h", "volume1_24h", "tvl0_total", "tvl1_total")
 
@@ -20,7 +20,7 @@ _HEADLINE_STATS = ("volume0_24h", "volume1_24h", "tvl0_total", "tvl1_total")
 def by_pool_id(rows: DataFrame, tables: Tables) -> DataFrame:
     """Name each row's pool as the chain does, by core contract and pool id, instead of by key hash."""
     others = [name for name in rows.columns if name != POOL]
-    return with_pool(rows, tables, *POOL_OF_CORE).select(*POOL_OF_CORE, *others)
+    return describe_pools(rows, tables, *POOL_OF_CORE).select(*POOL_OF_CORE, *others)
 
 
 def pool_overview(tables: Tables) -> DataFrame:
@@ -87,7 +87,9 @@ def recovery_overview(tables: Tables, discarded: Tables) -> DataFrame:
         tables["pool_states"]
         .join(deleted, POOL, "left")
         .join(ticks, POOL, "left")
-        .select(POOL, or_zero("deleted").alias("deleted_events"), "tick", "liquidity", or_zero("ticks").alias("tick_count"))
+        .select(
+            POOL, or_zero("deleted").alias("deleted_events"), "tick", "liquidity", or_zero("ticks").alias("tick_count")
+        )
     )
 
 
@@ -111,7 +113,7 @@ def operational_overview(tables: Tables) -> DataFrame:
 def analytical_overview(tables: Tables) -> DataFrame:
     """The main figures of the rollups and the analytical snapshots, one row for each pool."""
     revenue = (
-        with_pool(tables["hourly_revenue_by_token"], tables, *PAIR)
+        describe_pools(tables["hourly_revenue_by_token"], tables, *PAIR)
         .groupBy(POOL)
         .agg(*(F.expr(f"sum(IF(token = token{side}, revenue, 0)) AS revenue{side}") for side in SIDES))
     )

@@ -65,7 +65,7 @@ def startup_recovery(spark: SparkSession, folder: str) -> DataFrame:
     cursor = backup["stream_messages"].where(IS_DELIVERY).agg(F.min_by("block_number", "seq") - 1).first()[0]
     store = restore(Store.scratch(spark, "recovered"), backup, cursor=cursor)
     pending = BlockRange(store.current, start=BEYOND_ALL_BLOCKS if cursor is None else cursor + 1)
-    indexer = Indexer(store, views=[TickLiquidity(), OperationalSnapshots()])
+    indexer = Indexer(store, views=[TickLiquidity(), OperationalSnapshots(IndexerConfig())])
     indexer.recover()
     indexer.flush()
     return summaries.recovery_overview(store, discarded=pending)

@@ -1,4 +1,4 @@
-"""Reports and models over the stored event tables of a folder."""
+"""Reports and models over the stored event tables of a backup or a store."""
 
 from __future__ import annotations
 
@@ -24,269 +24,269 @@ from tidebook.models.anomalies import anomaly_scores
 from tidebook.models.locker_segments import segment_lockers
 from tidebook.models.position_closing import closing_probabilities
 from tidebook.models.volatility import forecast_volatility
-from tidebook.sources.tables import Backup
+from tidebook.sources.tables import open_tables
 
 
 def pool_states(spark: SparkSession, folder: str) -> DataFrame:
     """The current price, tick and active liquidity of every pool."""
-    return pools.pool_states(Backup(spark, folder))
+    return pools.pool_states(open_tables(spark, folder))
 
 
 def pool_state_history(spark: SparkSession, folder: str) -> DataFrame:
     """The state of a pool right after each of its events."""
-    return pools.pool_state_history(Backup(spark, folder))
+    return pools.pool_state_history(open_tables(spark, folder))
 
 
 def pool_config_pack(spark: SparkSession, folder: str) -> DataFrame:
     """Every pool's key in the packed form that contract calls take."""
-    return packed_pool_keys(Backup(spark, folder)["pool_keys"])
+    return packed_pool_keys(open_tables(spark, folder)["pool_keys"])
 
 
 def tick_liquidity(spark: SparkSession, folder: str) -> DataFrame:
     """Net and total liquidity at each tick where a pool's liquidity changes."""
-    return ticks.tick_liquidity(Backup(spark, folder))
+    return ticks.tick_liquidity(open_tables(spark, folder))
 
 
 def liquidity_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Each pool's liquidity curve."""
-    return ticks.liquidity_segments(ticks.tick_liquidity(Backup(spark, folder)))
+    return ticks.liquidity_segments(ticks.tick_liquidity(open_tables(spark, folder)))
 
 
 def twamm_pool_states(spark: SparkSession, folder: str) -> DataFrame:
     """The current sale rates of every pool with time-weighted orders."""
-    return twamm.twamm_pool_states(Backup(spark, folder))
+    return twamm.twamm_pool_states(open_tables(spark, folder))
 
 
 def twamm_sale_rate_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """Every past and planned change of a pool's sale rates."""
-    return twamm.sale_rate_schedule(Backup(spark, folder))
+    return twamm.sale_rate_schedule(open_tables(spark, folder))
 
 
 def twamm_future_sale_rate_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """The sale rate changes that each pool has still to execute."""
-    return twamm.future_sale_rate_deltas(Backup(spark, folder))
+    return twamm.future_sale_rate_deltas(open_tables(spark, folder))
 
 
 def twamm_order_progress(spark: SparkSession, folder: str) -> DataFrame:
     """How much each time-weighted order has sold and has still to sell."""
-    return twamm.order_progress(Backup(spark, folder))
+    return twamm.order_progress(open_tables(spark, folder))
 
 
 def oracle_pool_states(spark: SparkSession, folder: str) -> DataFrame:
     """The time of the newest snapshot of every oracle pool."""
-    return oracle.oracle_pool_states(Backup(spark, folder))
+    return oracle.oracle_pool_states(open_tables(spark, folder))
 
 
 def oracle_hourly_averages(spark: SparkSession, folder: str) -> DataFrame:
     """The oracle's time-weighted mean tick and liquidity by token and hour."""
-    return oracle.hourly_averages(Backup(spark, folder))
+    return oracle.hourly_averages(open_tables(spark, folder))
 
 
 def hourly_volume_by_token(spark: SparkSession, folder: str) -> DataFrame:
     """Swap volume and fees by pool, hour and input token."""
-    return rollups.hourly_volume_by_token(Backup(spark, folder))
+    return rollups.hourly_volume_by_token(open_tables(spark, folder))
 
 
 def hourly_revenue_by_token(spark: SparkSession, folder: str) -> DataFrame:
     """Protocol revenue by pool, hour and token."""
-    return rollups.hourly_revenue_by_token(Backup(spark, folder))
+    return rollups.hourly_revenue_by_token(open_tables(spark, folder))
 
 
 def hourly_price_data(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly volume-weighted price of every pair."""
-    return rollups.hourly_price_data(Backup(spark, folder))
+    return rollups.hourly_price_data(open_tables(spark, folder))
 
 
 def hourly_tvl_delta_by_token(spark: SparkSession, folder: str) -> DataFrame:
     """The hourly change of the tokens locked in each pool."""
-    return rollups.hourly_tvl_delta_by_token(Backup(spark, folder))
+    return rollups.hourly_tvl_delta_by_token(open_tables(spark, folder))
 
 
 def daily_pool_tvl(spark: SparkSession, folder: str) -> DataFrame:
     """The tokens locked in each pool at the end of every day."""
-    return rollups.daily_pool_tvl(Backup(spark, folder))
+    return rollups.daily_pool_tvl(open_tables(spark, folder))
 
 
 def token_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Exchange-wide volume, fees and revenue by token and day."""
-    return rollups.token_daily_stats(Backup(spark, folder))
+    return rollups.token_daily_stats(open_tables(spark, folder))
 
 
 def rolling_24h_volume(spark: SparkSession, folder: str) -> DataFrame:
     """The history of each pool's trailing 24-hour volume and fees."""
-    return rollups.rolling_24h_volume(Backup(spark, folder))
+    return rollups.rolling_24h_volume(open_tables(spark, folder))
 
 
 def last_24h_pool_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Each pool's last day of volume, fees and deposits, and its total locked value."""
-    return market.last_24h_pool_stats(Backup(spark, folder))
+    return market.last_24h_pool_stats(open_tables(spark, folder))
 
 
 def realized_volatility(spark: SparkSession, folder: str) -> DataFrame:
     """The seven-day realised volatility of every pair."""
-    return market.realized_volatility(Backup(spark, folder))
+    return market.realized_volatility(open_tables(spark, folder))
 
 
 def pool_fee_apr(spark: SparkSession, folder: str) -> DataFrame:
     """Each pool's yearly fee yield at the pace of the last day."""
-    return market.pool_fee_apr(Backup(spark, folder))
+    return market.pool_fee_apr(open_tables(spark, folder))
 
 
 def top_pools_by_token(spark: SparkSession, folder: str) -> DataFrame:
     """The five pools that trade most of each token."""
-    return market.top_pools_by_token(Backup(spark, folder))
+    return market.top_pools_by_token(open_tables(spark, folder))
 
 
 def hourly_candles(spark: SparkSession, folder: str) -> DataFrame:
     """Open, high, low and close by pool and hour."""
-    return market.hourly_candles(Backup(spark, folder))
+    return market.hourly_candles(open_tables(spark, folder))
 
 
 def cross_pool_spread(spark: SparkSession, folder: str) -> DataFrame:
     """How far apart the pools of a pair are priced at the end of each trading hour."""
-    return market.cross_pool_spread(Backup(spark, folder))
+    return market.cross_pool_spread(open_tables(spark, folder))
 
 
 def pair_median_tick(spark: SparkSession, folder: str) -> DataFrame:
     """Each pair's reference price: the median tick of its last hour of trading."""
-    return depth.pair_median_tick(Backup(spark, folder))
+    return depth.pair_median_tick(open_tables(spark, folder))
 
 
 def market_depth(spark: SparkSession, folder: str) -> DataFrame:
     """The tokens that each pool offers within 41 distances of the reference price."""
-    return depth.market_depth(Backup(spark, folder))
+    return depth.market_depth(open_tables(spark, folder))
 
 
 def swap_markouts(spark: SparkSession, folder: str) -> DataFrame:
     """Each swap's price impact, and the pool's price five minutes and one hour later."""
-    return trades.swap_markouts(Backup(spark, folder))
+    return trades.swap_markouts(open_tables(spark, folder))
 
 
 def swap_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Each transaction's route through the pools."""
-    return trades.swap_routes(Backup(spark, folder))
+    return trades.swap_routes(open_tables(spark, folder))
 
 
 def arbitrage_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions whose swaps only take tokens out of the pools, with their profit."""
-    return trades.arbitrage_transactions(Backup(spark, folder))
+    return trades.arbitrage_transactions(open_tables(spark, folder))
 
 
 def sandwich_attacks(spark: SparkSession, folder: str) -> DataFrame:
     """Swaps that another locker traded around, with that locker's gain."""
-    return trades.sandwich_attacks(Backup(spark, folder))
+    return trades.sandwich_attacks(open_tables(spark, folder))
 
 
 def jit_liquidity(spark: SparkSession, folder: str) -> DataFrame:
     """Liquidity that was added for a few swaps and removed in the same block."""
-    return trades.jit_liquidity(Backup(spark, folder))
+    return trades.jit_liquidity(open_tables(spark, folder))
 
 
 def position_balances(spark: SparkSession, folder: str) -> DataFrame:
     """Every position's liquidity, deposits, withdrawals, fees and holder."""
-    return positions.position_balances(Backup(spark, folder))
+    return positions.position_balances(open_tables(spark, folder))
 
 
 def position_ownership_history(spark: SparkSession, folder: str) -> DataFrame:
     """Who held each position token from when to when."""
-    return positions.ownership_history(Backup(spark, folder))
+    return positions.ownership_history(open_tables(spark, folder))
 
 
 def position_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Each position's worth, with fees, against holding what was deposited."""
-    return positions.position_returns(Backup(spark, folder))
+    return positions.position_returns(open_tables(spark, folder))
 
 
 def wallet_portfolios(spark: SparkSession, folder: str) -> DataFrame:
     """The tokens that each wallet holds through open positions."""
-    return positions.wallet_portfolios(Backup(spark, folder))
+    return positions.wallet_portfolios(open_tables(spark, folder))
 
 
 def fees_by_holder(spark: SparkSession, folder: str) -> DataFrame:
     """Collected fees by the wallet that held the position at that moment."""
-    return positions.fees_by_holder(Backup(spark, folder))
+    return positions.fees_by_holder(open_tables(spark, folder))
 
 
 def provider_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many liquidity providers come back, by the day on which they began."""
-    return positions.cohort_retention(Backup(spark, folder))
+    return positions.cohort_retention(open_tables(spark, folder))
 
 
 def position_time_in_range(spark: SparkSession, folder: str) -> DataFrame:
     """How long each position was open, and how long the price was inside its range."""
-    return exposure.time_in_range(Backup(spark, folder))
+    return exposure.time_in_range(open_tables(spark, folder))
 
 
 def position_fee_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Each position's estimated share of the swap fees."""
-    return exposure.fee_attribution(Backup(spark, folder))
+    return exposure.fee_attribution(open_tables(spark, folder))
 
 
 def event_keys(spark: SparkSession, folder: str) -> DataFrame:
     """One timeline of all stored events."""
-    return audits.event_timeline(Backup(spark, folder))
+    return audits.event_timeline(open_tables(spark, folder))
 
 
 def store_integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Seven checks of a backup's keys, order and completeness."""
-    return audits.integrity_audit(Backup(spark, folder))
+    return audits.integrity_audit(open_tables(spark, folder))
 
 
 def liquidity_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Where the liquidity that swaps report disagrees with the position history."""
-    return audits.liquidity_reconciliation(Backup(spark, folder))
+    return audits.liquidity_reconciliation(open_tables(spark, folder))
 
 
 def twamm_rate_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Where the sale rates that executions report disagree with the order history."""
-    return audits.sale_rate_reconciliation(Backup(spark, folder))
+    return audits.sale_rate_reconciliation(open_tables(spark, folder))
 
 
 def token_prices_in_native(spark: SparkSession, folder: str) -> DataFrame:
     """The price of every reachable token in the native token."""
-    return networks.token_prices_in_native(Backup(spark, folder))
+    return networks.token_prices_in_native(open_tables(spark, folder))
 
 
 def wallet_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of wallets that pass position tokens to one another."""
-    return networks.wallet_clusters(Backup(spark, folder))
+    return networks.wallet_clusters(open_tables(spark, folder))
 
 
 def token_centrality(spark: SparkSession, folder: str) -> DataFrame:
     """How central each token is to the flow of trades."""
-    return networks.token_centrality(Backup(spark, folder))
+    return networks.token_centrality(open_tables(spark, folder))
 
 
 def approx_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct transactions and lockers by pool and day."""
-    return sketches.daily_activity(Backup(spark, folder))
+    return sketches.daily_activity(open_tables(spark, folder))
 
 
 def approx_swap_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated median and tail of trade sizes by input token."""
-    return sketches.swap_size_quantiles(Backup(spark, folder))
+    return sketches.swap_size_quantiles(open_tables(spark, folder))
 
 
 def approx_heavy_traders(spark: SparkSession, folder: str) -> DataFrame:
     """The locker and pool combinations behind at least a thousandth of all swaps."""
-    return sketches.heavy_traders(Backup(spark, folder))
+    return sketches.heavy_traders(open_tables(spark, folder))
 
 
 def position_close_model(spark: SparkSession, folder: str) -> DataFrame:
     """The learned probability that each recent position is emptied within a day."""
-    return closing_probabilities(Backup(spark, folder))
+    return closing_probabilities(open_tables(spark, folder))
 
 
 def volatility_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Learned forecasts of each pair's daily volatility, beside what happened."""
-    return forecast_volatility(Backup(spark, folder))
+    return forecast_volatility(open_tables(spark, folder))
 
 
 def locker_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Lockers in up to five learned groups of trading behaviour."""
-    return segment_lockers(Backup(spark, folder))
+    return segment_lockers(open_tables(spark, folder))
 
 
 def swap_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much each swap departs from its pool's usual sizes and price moves."""
-    return anomaly_scores(Backup(spark, folder))
+    return anomaly_scores(open_tables(spark, folder))

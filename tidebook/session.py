@@ -61,6 +61,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_scratch(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, for the rounds of an iteration.
+
+    A checkpoint inherits its plan's size estimate, which multiplies with every round of joins until
+    planning itself stalls. A written table has its true size, by which Spark can also broadcast it.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "iteration")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:

@@ -24,9 +24,12 @@ class Folder:
     def _path(self, relative: str):
         return self._path_class(f"{self.root}/{relative}")
 
+    def has(self, relative: str) -> bool:
+        return self._system.exists(self._path(relative))
+
     def names_in(self, relative: str) -> list[str]:
-        path = self._path(relative)
-        return [status.getPath().getName() for status in self._system.listStatus(path)] if self._system.exists(path) else []
+        entries = self._system.listStatus(self._path(relative)) if self.has(relative) else []
+        return [entry.getPath().getName() for entry in entries]
 
     def read_text(self, relative: str) -> str:
         stream = self._system.open(self._path(relative))

@@ -260,7 +260,22 @@ LIVE_TABLES = {
     ),
 }
 
+# The inputs of the operational snapshots, and the tables that keep their still relevant old rows.
+SETTLED = {
+    name: f"settled_{name}"
+    for name in (
+        "blocks",
+        "swaps",
+        "pool_initializations",
+        "position_updates",
+        "twamm_virtual_order_executions",
+        "twamm_order_updates",
+        "oracle_snapshots",
+    )
+}
+
 TABLES = {**FACTS, **BOOKKEEPING, **ROLLUPS, **OPERATIONAL_SNAPSHOTS, **ANALYTICAL_SNAPSHOTS, **LIVE_TABLES}
+TABLES |= {table: TABLES[name] for name, table in SETTLED.items()}
 
 # The tables that lose rows when blocks are orphaned.
 CHAIN_TABLES = ("blocks", *FACTS)

@@ -9,8 +9,10 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.operators.joins import lookup, union_all
+from tidebook.operators.joins import lookup, salted_lookup, union_all
+from tidebook.sources.files import Folder
 from tidebook.sources.schemas import CHAIN_TABLES, EVENT_KEY, FACTS, POOL, TABLES
+from tidebook.sources.store import Store
 
 # Without a limit, a backlog of any size would be a single all-or-nothing batch.
 BYTES_PER_BATCH = 256 * 2**30
@@ -35,9 +37,12 @@ class Backup:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def __contains__(self, name: str) -> bool:
+        return Folder(self.spark, self.folder).has(f"{name}.parquet")
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(TABLES[name].ddl).parquet(self.path(name))
+            self._opened[name] = read_table(self.spark, name, self.path(name))
         return self._opened[name]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -46,10 +51,23 @@ class Backup:
         return read_stream(self.spark, name, f"{self.folder}/{{{name}.parquet}}", files_per_batch)
 
 
-def read_stream(spark: SparkSession, name: str, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow the Parquet files at ``path``, which have the schema of table ``name``."""
+def read_table(spark: SparkSession, name: str, path: str, file_format: str = "parquet") -> DataFrame:
+    """Read files that have the schema of table ``name``. A record that does not parse is an error."""
+    return spark.read.load(path, file_format, TABLES[name].ddl, mode="FAILFAST")
+
+
+def read_stream(
+    spark: SparkSession, name: str, path: str, files_per_batch: int | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """Like :func:`read_table`, but as a stream that also takes in files added later, however old they are."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    return spark.readStream.schema(TABLES[name].ddl).options(**limit).parquet(path)
+    return spark.readStream.load(path, file_format, TABLES[name].ddl, mode="FAILFAST", maxFileAge="36500d", **limit)
+
+
+def open_tables(spark: SparkSession, folder: str) -> Tables:
+    """The tables of a folder, which is a store or else a backup."""
+    store = Store(spark, folder)
+    return store.current if store.version else Backup(spark, folder)
 
 
 @dataclass(frozen=True)
@@ -78,8 +96,18 @@ def with_time(events: DataFrame, tables: Tables) -> DataFrame:
 
 
 def with_pool(events: DataFrame, tables: Tables, *columns: str) -> DataFrame:
-    """Add the named columns of each event's pool key."""
-    return lookup(events, tables["pool_keys"].select(POOL, *columns), [POOL])
+    """Add columns of their pool's key to rows of a fact table, of which one pool may have most."""
+    return join_by_pool(events, tables["pool_keys"].select(POOL, *columns))
+
+
+def join_by_pool(events: DataFrame, pools: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows of a fact table to a table that has one row for each pool."""
+    return salted_lookup(events, pools, [POOL], spread_by="event_id", how=how)
+
+
+def describe_pools(rows: DataFrame, tables: Tables, *columns: str) -> DataFrame:
+    """Add columns of their pool's key to rows that are already aggregated."""
+    return lookup(rows, tables["pool_keys"].select(POOL, *columns), [POOL])
 
 
 def head_time(tables: Tables) -> Column:

@@ -2,40 +2,58 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.config import IndexerConfig
 from tidebook.plans.ingestion import apply_messages, delete_blocks, load_cursor, replay
+from tidebook.session import concurrently
 from tidebook.sources.schemas import CHAIN_TABLES
 from tidebook.sources.store import Store, Transaction
 from tidebook.streaming import runner
 from tidebook.streaming.views import AnalyticalTables, OperationalSnapshots, TickLiquidity, View
 
 
-class Indexer:
-    """Indexes raw messages into a store. Each batch is committed with its cursor and its views, or not at all.
+def standard_views(config: IndexerConfig) -> list[View]:
+    """What a full node derives: tick liquidity, the operational snapshots and the analytical tables."""
+    return [TickLiquidity(), OperationalSnapshots(config), AnalyticalTables(config, with_tick_liquidity=True)]
+
 
-    ``views`` are by default the tick liquidity, the operational snapshots and the analytical tables.
-    """
+class Indexer:
+    """Indexes raw messages into a store. Each batch is committed with its cursor and its views, or not at all."""
 
     def __init__(self, store: Store, config: IndexerConfig | None = None, views: Sequence[View] | None = None) -> None:
         self.store = store
         self.config = config or IndexerConfig()
-        standard_views = (TickLiquidity(), OperationalSnapshots(), AnalyticalTables(self.config))
-        self.views = standard_views if views is None else views
+        self.views = standard_views(self.config) if views is None else views
+        self._last_delivery = time.monotonic()
 
-    def run(self, messages: DataFrame, interval: timedelta | None = None, until_seq: int | None = None) -> None:
+    def run(
+        self,
+        messages: DataFrame,
+        interval: timedelta | None = None,
+        until_seq: int | None = None,
+        idle_timeout: timedelta | None = None,
+    ) -> None:
         """Recover the store and index the stream ``messages``, going on where an earlier run stopped.
 
         Args:
             interval: how often to look for new messages. Without it, the run ends when the stream's
                 present content is indexed and all views are current.
             until_seq: stop after this message, leaving the store as it was at that point of the stream.
+            idle_timeout: raise ``TimeoutError`` if no block comes for this long, so that a supervisor
+                notices a stalled source. Heartbeats do not count.
         """
+
+        def check_for_stall() -> None:
+            if idle_timeout and time.monotonic() - self._last_delivery > idle_timeout.total_seconds():
+                raise TimeoutError(f"no block has been delivered for {idle_timeout}")
+
         self.recover()
         if interval:
             self.flush()
@@ -43,7 +61,8 @@ class Indexer:
         if until_seq is not None:
             # The stream's checkpoint must not count the messages that this run leaves out as read.
             messages, name = messages.where(F.col("seq") <= until_seq), f"messages-until-{until_seq}"
-        runner.run(messages, self.store, lambda tx, batch, _: self._apply(tx, batch), name, interval)
+        self._last_delivery = time.monotonic()
+        runner.run(messages, self.store, lambda tx, batch, _: self._apply(tx, batch), name, interval, check_for_stall)
         self.flush()
 
     def recover(self) -> None:
@@ -53,24 +72,24 @@ class Indexer:
                 tx.create(table)
             if (cursor := load_cursor(tx)) is not None:
                 self._discard_pending(tx, cursor)
-            for view in self.views:
-                view.rebuild(tx)
+            concurrently(tx.spark, *(partial(view.rebuild, tx) for view in self.views))
 
     def apply(self, messages: DataFrame) -> None:
-        """Index one batch of messages that did not come from a stream."""
+        """Index one batch of messages that did not come from a stream. :meth:`recover` must have been called."""
         with self.store.transaction() as tx:
             self._apply(tx, messages)
 
     def flush(self) -> None:
         """Bring the views up to date that wait for the chain's head or for their refresh period."""
         with self.store.transaction() as tx:
-            for view in self.views:
-                view.flush(tx)
+            concurrently(tx.spark, *(partial(view.flush, tx) for view in self.views))
 
     def _apply(self, tx: Transaction, messages: DataFrame) -> None:
         if change := apply_messages(tx, messages, self.config):
-            for view in self.views:
-                view.update(tx, change)
+            concurrently(tx.spark, *(partial(view.update, tx, change) for view in self.views))
+            concurrently(tx.spark, *(partial(view.flush, tx) for view in self.views if view.is_due(tx, change)))
+            if change.head_time is not None:
+                self._last_delivery = time.monotonic()
 
     def _discard_pending(self, tx: Transaction, cursor: int) -> None:
         pending, first_seq = tx.read("blocks", start=cursor + 1).agg(F.count("*"), F.min("delivered_seq")).first()

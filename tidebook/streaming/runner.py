@@ -6,16 +6,20 @@ from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from tidebook.sources.store import Store, Transaction
 
 BatchStep = Callable[[Transaction, DataFrame, int], None]
 
 
-def start(
-    stream: DataFrame, store: Store, step: BatchStep, name: str, interval: timedelta | None = None
-) -> StreamingQuery:
+def run(
+    stream: DataFrame,
+    store: Store,
+    step: BatchStep,
+    name: str,
+    interval: timedelta | None = None,
+    when_idle: Callable[[], None] | None = None,
+) -> None:
     """Apply ``step`` to each micro-batch exactly once.
 
     Spark repeats a batch if it stops between the store's commit and its own. The batch's id is
@@ -23,6 +27,7 @@ def start(
     The stream's checkpoint, ``name``, lies inside the store so that the two cannot drift apart.
 
     With an ``interval`` the query keeps looking for input; without, it ends after what is there now.
+    ``when_idle`` is called about once a second while there is no input, and may raise to end the run.
     """
     last_batch = f"last_batch/{name}"
 
@@ -34,13 +39,10 @@ def start(
 
     trigger = {"processingTime": f"{interval.total_seconds()} seconds"} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(commit).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{store.root}/checkpoints/{name}").start()
-
-
-def run(stream: DataFrame, store: Store, step: BatchStep, name: str, interval: timedelta | None = None) -> None:
-    """:func:`start` a query and wait for its end."""
-    query = start(stream, store, step, name, interval)
+    query = writer.option("checkpointLocation", f"{store.root}/checkpoints/{name}").start()
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(1):
+            if when_idle and not query.status["isDataAvailable"]:
+                when_idle()
     finally:
         query.stop()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,23 +13,30 @@ from tidebook.analytics.ticks import tick_sums
 from tidebook.config import ZERO_ADDRESS, IndexerConfig
 from tidebook.operators.joins import union_all
 from tidebook.plans.analytical import refresh_analytical
-from tidebook.plans.ingestion import Change
-from tidebook.plans.operational import refresh_operational
+from tidebook.plans.ingestion import SETTLED_BELOW, Change
+from tidebook.plans.operational import refresh_operational, settle
 from tidebook.session import concurrently
 from tidebook.sources.schemas import POSITION_TOKEN, TABLES
 from tidebook.sources.store import Transaction
 
 
-class View:
-    """Something derived from the chain. Its methods write within the transaction of the batch itself."""
+class View(ABC):
+    """Something derived from the chain. It is written within the transaction of the batch itself.
+
+    Views run side by side, so only :meth:`flush` may read what another view's :meth:`update` writes.
+    """
 
+    @abstractmethod
     def rebuild(self, tx: Transaction) -> None:
         """Called on start, when nothing about earlier runs can be assumed."""
-        raise NotImplementedError
 
+    @abstractmethod
     def update(self, tx: Transaction, change: Change) -> None:
         """Called after each batch that had an effect."""
-        raise NotImplementedError
+
+    def is_due(self, tx: Transaction, change: Change) -> bool:
+        """Whether to :meth:`flush` with this batch rather than at the end of the run."""
+        return False
 
     def flush(self, tx: Transaction) -> None:
         """Catch up on whatever :meth:`rebuild` and :meth:`update` have put off."""
@@ -68,11 +78,11 @@ class HourlyVolume(View):
         tx.replace("live_hourly_volume", hourly_volume_by_token(tx))
 
     def update(self, tx: Transaction, change: Change) -> None:
-        added, removed = (
-            hourly_volume_by_token({"pool_keys": tx["pool_keys"], **{name: rows(name) for name in ("blocks", *self.ROUTES)}})
-            for rows in (change.added, change.removed)
-        )
-        accumulate(tx, "live_hourly_volume", added, removed)
+        def volume_of(rows: Callable[[str], DataFrame]) -> DataFrame:
+            events = {name: rows(name) for name in ("blocks", *self.ROUTES)}
+            return hourly_volume_by_token({**events, "pool_keys": tx["pool_keys"]})
+
+        accumulate(tx, "live_hourly_volume", volume_of(change.added), volume_of(change.removed))
 
 
 class PositionOwners(View):
@@ -133,13 +143,22 @@ class OperationalSnapshots(View):
 
     STALE = "operational/stale"
 
+    def __init__(self, config: IndexerConfig) -> None:
+        self.margin = config.usual_reorg_depth
+
     def rebuild(self, tx: Transaction) -> None:
         tx.properties[self.STALE] = True
 
     def update(self, tx: Transaction, change: Change) -> None:
         tx.properties[self.STALE] = True
-        if change.at_head or change.blocks_deleted:
-            self.flush(tx)
+        # Settling only pays off for repeated refreshes, so it waits for the second.
+        if "pool_states" in tx and self.is_due(tx, change):
+            boundary, settled = change.cut - self.margin, tx.properties.get(SETTLED_BELOW)
+            if settled is None or boundary - settled >= self.margin:
+                settle(tx, boundary)
+
+    def is_due(self, tx: Transaction, change: Change) -> bool:
+        return bool(change.at_head or change.blocks_deleted)
 
     def flush(self, tx: Transaction) -> None:
         if tx.properties.pop(self.STALE, False):
@@ -157,8 +176,10 @@ class AnalyticalTables(View):
     STALE_SINCE = "analytical/stale_since"
     HEAD_TIME = "analytical/head_time"
 
-    def __init__(self, config: IndexerConfig) -> None:
+    def __init__(self, config: IndexerConfig, with_tick_liquidity: bool = False) -> None:
+        """``with_tick_liquidity`` says that :class:`TickLiquidity` runs too, so that market depth can use its table."""
         self.period = config.refresh_seconds
+        self.with_tick_liquidity = with_tick_liquidity
 
     def rebuild(self, tx: Transaction) -> None:
         tx.properties.pop(self.REFRESHED_AT, None)
@@ -168,14 +189,17 @@ class AnalyticalTables(View):
         now = state[self.HEAD_TIME] = change.head_time or state.get(self.HEAD_TIME, 0)
         recent = now - 2 * self.period
         state[self.STALE_SINCE] = min(state.get(self.STALE_SINCE, recent), change.changed_since or recent)
-        if change.at_head and (self.REFRESHED_AT not in state or now - state[self.REFRESHED_AT] >= self.period):
-            self.flush(tx)
+
+    def is_due(self, tx: Transaction, change: Change) -> bool:
+        refreshed_at = tx.properties.get(self.REFRESHED_AT)
+        return bool(change.at_head) and (refreshed_at is None or change.head_time - refreshed_at >= self.period)
 
     def flush(self, tx: Transaction) -> None:
         state = tx.properties
         since = state.pop(self.STALE_SINCE, None)
+        ticks = tx["tick_liquidity"] if self.with_tick_liquidity else None
         if self.REFRESHED_AT not in state:
-            refresh_analytical(tx)
+            refresh_analytical(tx, ticks=ticks)
         elif since is not None:
-            refresh_analytical(tx, since)
+            refresh_analytical(tx, since, ticks=ticks)
         state[self.REFRESHED_AT] = state.get(self.HEAD_TIME, 0)
