@@ -17,6 +17,8 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # Three quarters of an hour off UTC, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -13,7 +13,7 @@ import numpy as np
 
 from tests.support.chain import config_of
 from tests.support.rows import Row, RowTables, group, run_sql
-from tidebook.config import ZERO_ADDRESS
+from tidebook.config import DEFAULT_CONTRACTS, ZERO_ADDRESS
 from tidebook.plain_sql import plain_sql
 from tidebook.sources.schemas import POSITION
 
@@ -80,11 +80,14 @@ def _revenues(tables: RowTables) -> list[Row]:
 
 
 def _holding_changes(tables: RowTables) -> list[Row]:
-    changes = [*_sides(tables, "swaps", "delta"), *_sides(tables, "fees_accumulated", "amount")]
-    changes += [(event, side, -delta) for event, side, delta in _sides(tables, "position_fees_collected", "delta")]
+    changes = [(*each, "swaps") for each in _sides(tables, "swaps", "delta")]
+    changes += [(*each, "donations") for each in _sides(tables, "fees_accumulated", "amount")]
+    for collection, side, delta in _sides(tables, "position_fees_collected", "delta"):
+        changes.append((collection, side, -delta, "collections"))
     for update, side, delta in _sides(tables, "position_updates", "delta"):
-        changes.append((update, side, _gross(delta, update.fee) if update.liquidity_delta < 0 else delta))
-    return [_flow(event, side, delta=delta) for event, side, delta in changes]
+        change = (_gross(delta, update.fee), "withdrawals") if update.liquidity_delta < 0 else (delta, "deposits")
+        changes.append((update, side, *change))
+    return [Row(_flow(event, side, delta=delta), source=source) for event, side, delta, source in changes]
 
 
 def _summed(rows: list[Row], key: tuple[str, ...], *measures: str) -> list[Row]:
@@ -113,6 +116,25 @@ def hourly_tvl_delta_by_token(tables: RowTables) -> list[Row]:
     return _summed(_holding_changes(tables), _HOURLY, "delta")
 
 
+def hourly_tvl_flows(tables: RowTables) -> list[Row]:
+    key = ("pool_key_hash", "hour", "source")
+    return [
+        same[0].only(*key, **_by_side(same, "delta", "delta{}"), event_count=len(same) // 2)
+        for same in group(_holding_changes(tables), *key).values()
+    ]
+
+
+def sandwich_exposure(tables: RowTables) -> list[Row]:
+    victims, rows = {attack.victim_event_id for attack in stated("sandwich_attacks", tables)}, []
+    for extension, swaps in group(events(tables, "swaps"), "extension").items():
+        row = Row(extension=extension, mev_resist=extension == DEFAULT_CONTRACTS.mev_resist, swap_count=len(swaps))
+        row.update(
+            pool_count=len(group(swaps, "pool_key_hash")), victim_count=sum(s.event_id in victims for s in swaps)
+        )
+        rows.append(Row(row, victim_share=row.victim_count / len(swaps)))
+    return rows
+
+
 def hourly_price_data(tables: RowTables) -> list[Row]:
     key, blocks = ("token0", "token1", "hour"), []
     for swaps in group(events(tables, "swaps"), *key, "block_number").values():

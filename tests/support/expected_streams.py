@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 from tests.support import expected_reports as reports
-from tests.support.chain import LAYOUTS, Replay, config_of, is_delivery, pool_key, replay, split_config
+from tests.support.chain import LAYOUTS, Replay, config_of, cut_of, is_delivery, pool_key, replay, split_config
 from tests.support.expected_reports import DAY, HOUR, stated
 from tests.support.rows import Row, RowTables, group
 from tidebook.config import ZERO_ADDRESS, DEFAULT_CONTRACTS as CONTRACTS
@@ -87,6 +87,28 @@ def orphaned_transactions(tables: RowTables) -> list[Row]:
     return rows
 
 
+def reorg_depths(tables: RowTables) -> list[Row]:
+    stream, rows = _streamed(tables), []
+    orphans = group(stream.deliveries, "orphaned_by_seq")
+    for message in stream.messages:
+        if orphaned := orphans[message.seq]:
+            row = Row(seq=message.seq, announced=message.msg_type == "invalidate", cut=cut_of(message))
+            rows.append(Row(row, depth=orphaned[-1].block_number - row.cut + 1, blocks_orphaned=len(orphaned)))
+    return rows
+
+
+def stream_stalls(tables: RowTables) -> list[Row]:
+    rows, last, heartbeats = [], None, 0
+    for message in _streamed(tables).messages:
+        heartbeats += message.msg_type == "heartbeat"
+        if is_delivery(message) and (arrival := message.get("received_at")) is not None:
+            if last is not None and arrival - last > 600:
+                wait = Row(waited_from=last, waited_until=arrival, seconds=float(arrival - last))
+                rows.append(Row(wait, seq=message.seq, heartbeats=heartbeats))
+            last, heartbeats = arrival, 0
+    return rows
+
+
 def pool_keys_upsert(tables: RowTables) -> list[Row]:
     columns = ("core_address", "pool_id", "token0", "token1", "fee", "tick_spacing", "extension", "is_new")
     keys = _streamed(tables).tables["pool_keys"]

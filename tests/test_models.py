@@ -14,9 +14,8 @@ from tidebook.models.anomalies import anomaly_scores
 from tidebook.models.locker_segments import segment_lockers
 from tidebook.models.position_closing import closing_probabilities
 from tidebook.models.volatility import forecast_volatility
-from tidebook.plans.analytical import first_block_at
 from tidebook.sources.schemas import POSITION
-from tidebook.sources.tables import Backup, BlockRange
+from tidebook.sources.tables import Backup, BlockRange, first_block_at
 
 
 @pytest.fixture

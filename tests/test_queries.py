@@ -13,6 +13,7 @@ STATED_IN_SQL = {
     live.stream_locker_sessions: ("streaming", "locker_sessions"),
     live.stream_price_alerts: ("streaming", "price_alerts"),
     reports.arbitrage_transactions: ("analytics", "arbitrage_transactions"),
+    reports.block_pair_deltas: ("analytics", "block_pair_deltas"),
     reports.cross_pool_spread: ("analytics", "cross_pool_spread"),
     reports.event_keys: ("analytics", "event_timeline"),
     reports.fees_by_holder: ("analytics", "fees_by_holder"),
@@ -22,6 +23,7 @@ STATED_IN_SQL = {
     reports.liquidity_segments: ("analytics", "liquidity_segments"),
     reports.oracle_pool_states: ("analytics", "oracle_pool_states"),
     reports.pair_median_tick: ("analytics", "pair_median_tick"),
+    reports.pool_price_ages: ("analytics", "price_ages"),
     reports.pool_state_history: ("analytics", "pool_state_history"),
     reports.pool_states: ("analytics", "pool_states"),
     reports.position_balances: ("analytics", "position_balances"),

@@ -12,14 +12,14 @@ from tests.support.rows import Row, assert_same, frames, rows_of, write_folder
 from tests.support.worlds import random_world
 from tidebook.cli import main
 from tidebook.config import DEFAULT_CONTRACTS as CONTRACTS, IndexerConfig
-from tidebook.plans.analytical import head_seconds, refresh_analytical, refresh_rollup
+from tidebook.plans.analytical import refresh_analytical, refresh_rollup
 from tidebook.plans.backups import restore, sync
 from tidebook.plans.ingestion import SETTLED_BELOW, delete_blocks, load_cursor, merge_pool_keys
 from tidebook.plans.operational import refresh_operational, settle
 from tidebook.plans.validation import IntegrityError
 from tidebook.sources.schemas import OPERATIONAL_SNAPSHOTS, ROLLUPS, TABLES
 from tidebook.sources.store import Store
-from tidebook.sources.tables import Backup
+from tidebook.sources.tables import Backup, head_seconds
 from tidebook.streaming.indexer import Indexer
 from tidebook.streaming.views import AnalyticalTables, OperationalSnapshots, TickLiquidity
 
@@ -59,11 +59,18 @@ def test_starting_drops_the_backups_pending_blocks_and_starting_again_changes_no
     cursor = block_numbers(backup)[40]
     indexer = Indexer(restore(store, backup, cursor=cursor), views=[TickLiquidity()])
     indexer.recover()
-    first = store.current
-    assert block_numbers(first) == block_numbers(backup)[:41]
+    assert block_numbers(store) == block_numbers(backup)[:41]
+    version = store.version
     indexer.recover()
-    for name in ("blocks", "swaps", "tick_liquidity", "cursor"):
-        assert_same(store[name], first[name])
+    assert store.version == version
+
+
+def test_a_view_that_missed_a_batch_is_rebuilt_on_start(store, messages):
+    deposit = encode_log("position_updates", 1, pool_id=POOL.pool_id, upper_bound=10, liquidity_delta=4)
+    Indexer(store, views=[TickLiquidity()]).apply(messages(delivery(1, 10, declaration(POOL), deposit)))
+    Indexer(store, views=[]).apply(messages(delivery(2, 11, deposit)))
+    Indexer(store, views=[TickLiquidity()]).recover()
+    assert [row.total_liquidity_on_tick for row in store["tick_liquidity"].collect()] == [8, 8]
 
 
 def test_a_streamed_block_beyond_the_cursor_survives_a_restart(spark, store, messages):

@@ -51,7 +51,7 @@ def withdrawal_revenue(tables: Tables) -> DataFrame:
 
 
 def holding_changes(tables: Tables) -> DataFrame:
-    """How each event changed the tokens locked in its pool, as ``delta0`` and ``delta1``.
+    """How each event changed the tokens locked in its pool, as ``delta0`` and ``delta1``, and its ``source``.
 
     A withdrawal is recorded net of the fee, which leaves the pool too. Here that fee is rounded
     toward zero, while :func:`withdrawal_revenue` rounds it up.
@@ -60,12 +60,14 @@ def holding_changes(tables: Tables) -> DataFrame:
     is_withdrawal = F.col("liquidity_delta") < 0
     deltas = {f"delta{side}": F.col(f"delta{side}") for side in SIDES}
     updates = tables["position_updates"]
-    return union_all(
-        tables["swaps"].select(*key, *deltas),
-        updates.where(~is_withdrawal).select(*key, *deltas),
-        with_pool(updates.where(is_withdrawal), tables, "fee").select(
-            *key, *((delta + fee_withheld(delta, F.col("fee"))).alias(name) for name, delta in deltas.items())
+    withdrawn = ((delta + fee_withheld(delta, F.col("fee"))).alias(name) for name, delta in deltas.items())
+    sources = {
+        "swaps": tables["swaps"].select(*key, *deltas),
+        "deposits": updates.where(~is_withdrawal).select(*key, *deltas),
+        "withdrawals": with_pool(updates.where(is_withdrawal), tables, "fee").select(*key, *withdrawn),
+        "collections": tables["position_fees_collected"].selectExpr(
+            *key, *(f"0 - {name} AS {name}" for name in deltas)
         ),
-        tables["position_fees_collected"].selectExpr(*key, "0 - delta0 AS delta0", "0 - delta1 AS delta1"),
-        tables["fees_accumulated"].selectExpr(*key, "amount0 AS delta0", "amount1 AS delta1"),
-    )
+        "donations": tables["fees_accumulated"].selectExpr(*key, "amount0 AS delta0", "amount1 AS delta1"),
+    }
+    return union_all(*(changes.withColumn("source", F.lit(source)) for source, changes in sources.items()))

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.analytics.pools import bases, price_events
-from tidebook.analytics.rollups import hourly_price_data, hourly_tvl_delta_by_token, hourly_volume_by_token
+from tidebook.analytics.rollups import block_pair_deltas, hourly_volume_by_token, rounded_prices, tvl_delta_by_token
 from tidebook.functions.amounts import magnitude, or_zero
 from tidebook.functions.prices import LOG_TICK, price_at_sqrt_ratio
 from tidebook.functions.sides import SIDES, each_side
-from tidebook.functions.times import DAY, HOUR, hour_of, period_number, shifted
+from tidebook.functions.times import DAY, HOUR, hour_of, period_number, time_at
 from tidebook.operators.joins import lookup, union_all
 from tidebook.operators.ranges import nodes_around, nodes_covering
 from tidebook.session import materialize
 from tidebook.sources.schemas import PAIR, POOL
-from tidebook.sources.tables import Tables, describe_pools, head_time, with_time
+from tidebook.sources.tables import Tables, blocks_since, describe_pools, head_seconds, with_time
 
 VOLATILITY_WINDOW = 7 * DAY
 
@@ -25,12 +27,17 @@ def priced_swaps(tables: Tables) -> DataFrame:
     return tables["swaps"].where("liquidity_after != 0")
 
 
-def pool_stats_from_rollups(pool_keys: DataFrame, volume: DataFrame, tvl: DataFrame, now: Column) -> DataFrame:
+def _first_recent_hour(now: int) -> int:
+    return math.ceil((now - DAY) / HOUR) * HOUR
+
+
+def pool_stats_from_rollups(pool_keys: DataFrame, volume: DataFrame, tvl: DataFrame, now: int) -> DataFrame:
     """Each pool's volume, fees and change of locked value in the hours that began within a day of ``now``.
 
-    ``volume`` and ``tvl`` are the hourly rollups. The total locked value covers all hours.
+    ``volume`` and ``tvl`` are the hourly rollups, and ``now`` is in Unix seconds. The total locked
+    value covers all hours.
     """
-    is_recent = F.col("hour") >= shifted(now, -DAY)
+    is_recent = F.col("hour") >= time_at(_first_recent_hour(now))
     columns = {"volume": "volume{}_24h", "fees": "fees{}_24h", "delta": "tvl{}_total", "recent": "tvl{}_delta_24h"}
     by_token = (
         union_all(volume.where(is_recent), tvl.withColumn("recent", F.when(is_recent, F.col("delta"))))
@@ -52,11 +59,15 @@ def pool_stats_from_rollups(pool_keys: DataFrame, volume: DataFrame, tvl: DataFr
 
 def last_24h_pool_stats(tables: Tables) -> DataFrame:
     """:func:`pool_stats_from_rollups`, straight from the events and as of the highest block."""
-    rollups = hourly_volume_by_token(tables), hourly_tvl_delta_by_token(tables)
-    return pool_stats_from_rollups(tables["pool_keys"], *rollups, head_time(tables))
+    now = head_seconds(tables)
+    first_hour = _first_recent_hour(now)
+    volume = hourly_volume_by_token(blocks_since(tables, first_hour))
+    # All that matters about a change's hour is whether it is recent, so two rows for each pool will do.
+    tvl = tvl_delta_by_token(tables, F.when(F.col("block_time") >= time_at(first_hour), time_at(first_hour)))
+    return pool_stats_from_rollups(tables["pool_keys"], volume, tvl, now)
 
 
-def volatility_from_prices(prices: DataFrame, now: Column) -> DataFrame:
+def volatility_from_prices(prices: DataFrame, now: int) -> DataFrame:
     """The root of the summed squared log returns between a pair's priced hours in the week up to ``now``.
 
     By the published definition the week's first price is discarded, and ``observation_count``
@@ -64,7 +75,7 @@ def volatility_from_prices(prices: DataFrame, now: Column) -> DataFrame:
     """
     hours = Window.partitionBy(*PAIR).orderBy("hour")
     return (
-        prices.where(F.col("hour").between(shifted(now, -VOLATILITY_WINDOW), now))
+        prices.where(F.col("hour").between(time_at(now - VOLATILITY_WINDOW), time_at(now)))
         .select(
             *PAIR,
             F.row_number().over(hours).alias("place"),
@@ -82,7 +93,9 @@ def volatility_from_prices(prices: DataFrame, now: Column) -> DataFrame:
 
 def realized_volatility(tables: Tables) -> DataFrame:
     """:func:`volatility_from_prices`, straight from the events and as of the highest block."""
-    return volatility_from_prices(hourly_price_data(tables), head_time(tables))
+    now = head_seconds(tables)
+    week = block_pair_deltas(blocks_since(tables, now - VOLATILITY_WINDOW))
+    return volatility_from_prices(rounded_prices(week), now)
 
 
 def pool_fee_apr(tables: Tables) -> DataFrame:

@@ -15,7 +15,7 @@ from tidebook.operators.joins import lookup, union_all
 from tidebook.operators.ordered import BY_EVENT, cumulative, latest, running
 from tidebook.session import materialize
 from tidebook.sources.schemas import AMOUNT, POOL
-from tidebook.sources.tables import Tables
+from tidebook.sources.tables import Tables, head_time, join_by_pool, with_time
 
 
 def price_events(tables: Tables) -> DataFrame:
@@ -62,7 +62,7 @@ def fold_states(pools: DataFrame, events: DataFrame) -> DataFrame:
     counts = (F.col("event_id") > F.col("base_event_id")) & covers(F.col("tick"))
     # One blank row for each pool keeps those without updates, and spares a second pass over the swaps.
     return (
-        lookup(union_all(updates, pools.select(POOL, F.lit(True).alias("listed"))), base, [POOL], "left")
+        join_by_pool(union_all(updates, pools.select(POOL, F.lit(True).alias("listed"))), base, "left")
         .groupBy(*base.columns)
         .agg(
             F.sum(F.when(counts, F.col("liquidity"))).alias("added"),
@@ -98,6 +98,18 @@ def pool_states(tables: Tables) -> DataFrame:
     return fold_states(tables["pool_keys"], state_events(tables))
 
 
+def price_ages(tables: Tables) -> DataFrame:
+    """The event that each pool's current price comes from, and how many seconds before the highest block it was."""
+    return with_time(bases(price_events(tables), "kind", "event_id", "block_number", "tick"), tables).select(
+        POOL,
+        "kind",
+        "event_id",
+        "tick",
+        F.col("block_time").alias("priced_at"),
+        (F.unix_seconds(head_time(tables)) - F.unix_seconds("block_time")).alias("age_seconds"),
+    )
+
+
 def last_event_ids(tables: Tables) -> DataFrame:
     """Only the ``last_event_id`` of :func:`pool_states`, which needs neither prices nor a join."""
 

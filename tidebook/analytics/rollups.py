@@ -17,6 +17,8 @@ from tidebook.operators.joins import union_all
 from tidebook.sources.schemas import PAIR, POOL
 from tidebook.sources.tables import Tables, describe_pools, head_time, with_pool, with_time
 
+_HAS_PRICE = "delta0 != 0 AND delta1 != 0"
+
 
 def _with_hour(events: DataFrame, tables: Tables) -> DataFrame:
     return with_time(events, tables).withColumn("hour", hour_of("block_time"))
@@ -41,10 +43,22 @@ def hourly_revenue_by_token(tables: Tables) -> DataFrame:
     return _with_hour(flows.withdrawal_revenue(tables), tables).groupBy(POOL, "hour", "token").agg(*_sums("revenue"))
 
 
+def tvl_delta_by_token(tables: Tables, period: Column) -> DataFrame:
+    """The change of both tokens locked in a pool, by ``period``, an expression of ``block_time`` named ``hour``."""
+    changes = with_time(flows.holding_changes(tables), tables)
+    sums = changes.groupBy(POOL, period.alias("hour")).agg(*_sums("delta0", "delta1"))
+    return describe_pools(sums, tables, *PAIR).select(POOL, "hour", each_side("token", "delta"))
+
+
 def hourly_tvl_delta_by_token(tables: Tables) -> DataFrame:
     """The change of both tokens locked in a pool, for each hour in which the pool had an event."""
-    hourly = _with_hour(flows.holding_changes(tables), tables).groupBy(POOL, "hour").agg(*_sums("delta0", "delta1"))
-    return describe_pools(hourly, tables, *PAIR).select(POOL, "hour", each_side("token", "delta"))
+    return tvl_delta_by_token(tables, hour_of("block_time"))
+
+
+def hourly_tvl_flows(tables: Tables) -> DataFrame:
+    """Each pool's hourly change of locked tokens by source: swaps, deposits, withdrawals, collections or donations."""
+    changes = _with_hour(flows.holding_changes(tables), tables)
+    return changes.groupBy(POOL, "hour", "source").agg(*_sums("delta0", "delta1"), F.count("*").alias("event_count"))
 
 
 def block_pair_deltas(tables: Tables) -> DataFrame:
@@ -63,7 +77,7 @@ def prices_from_block_deltas(block_deltas: DataFrame) -> DataFrame:
     block cannot move it. ``k_volume`` (the weights) and ``total`` are exact, whatever their size.
     """
     sums = sum_products(
-        block_deltas.where("delta0 != 0 AND delta1 != 0"),
+        block_deltas.where(_HAS_PRICE),
         by=[*PAIR, "hour"],
         products={"k_volume": ("delta0", "delta1"), "total": ("delta1", "delta1")},
         plain_sums=["swap_count"],
@@ -71,6 +85,12 @@ def prices_from_block_deltas(block_deltas: DataFrame) -> DataFrame:
     return sums.withColumn("price", F.expr("double(total) / double(k_volume)"))
 
 
+def rounded_prices(block_deltas: DataFrame) -> DataFrame:
+    """Only the ``price`` of :func:`prices_from_block_deltas`. Its terms are all positive, so doubles will do."""
+    price = "sum(double(delta1) * double(delta1)) / sum(abs(double(delta0) * double(delta1))) AS price"
+    return block_deltas.where(_HAS_PRICE).groupBy(*PAIR, "hour").agg(F.expr(price))
+
+
 def hourly_price_data(tables: Tables) -> DataFrame:
     """The hourly volume-weighted price of every pair."""
     return prices_from_block_deltas(block_pair_deltas(tables))

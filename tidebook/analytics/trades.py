@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tidebook.analytics.pools import price_events
 from tidebook.analytics.positions import fee_collections
+from tidebook.config import DEFAULT_CONTRACTS, Contracts
 from tidebook.functions.amounts import magnitude, negate, or_zero
 from tidebook.functions.sides import SIDES, each_side, on_input_side, on_output_side
 from tidebook.operators.joins import union_all
 from tidebook.operators.ordered import BY_SECOND, latest, running
 from tidebook.sources.schemas import PAIR, POOL, POSITION
-from tidebook.sources.tables import Tables, head_time, with_pool, with_time
+from tidebook.sources.tables import Tables, describe_pools, head_time, with_pool, with_time
 
 MARKOUT_HORIZONS = {"markout_5m": 300, "markout_1h": 3600}
 
@@ -161,6 +162,25 @@ def sandwich_attacks(tables: Tables) -> DataFrame:
     )
 
 
+def sandwich_exposure(tables: Tables, contracts: Contracts = DEFAULT_CONTRACTS) -> DataFrame:
+    """The share of swaps that were sandwiched, by pool extension, to tell whether the MEV-resist one protects."""
+    counts = (
+        union_all(
+            tables["swaps"].selectExpr(POOL, "1 AS swaps"), sandwich_attacks(tables).selectExpr(POOL, "1 AS victims")
+        )
+        .groupBy(POOL)
+        .agg(F.count("swaps").alias("swaps"), F.count("victims").alias("victims"))
+    )
+    return (
+        describe_pools(counts, tables, "extension")
+        .groupBy("extension", (F.col("extension") == contracts.mev_resist).alias("mev_resist"))
+        .agg(
+            F.count("*").alias("pool_count"), F.sum("swaps").alias("swap_count"), F.sum("victims").alias("victim_count")
+        )
+        .withColumn("victim_share", F.col("victim_count") / F.col("swap_count"))
+    )
+
+
 def _round_trips(tables: Tables) -> DataFrame:
     """Deposits that the position's next update takes out again in the same block, with the fees collected between."""
     in_block = Window.partitionBy("block_number", *POSITION).orderBy("event_id")

@@ -34,7 +34,10 @@ def _index(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.backup:
         backups.restore(store, Backup(spark, options.backup), cursor=options.backup_cursor)
     messages = read_stream(spark, "stream_messages", options.messages, options.files_per_batch, options.format)
-    Indexer(store, _config(options)).run(messages, options.every, options.until_seq, options.idle_timeout)
+    indexer = Indexer(store, _config(options))
+    if options.rebuild:
+        indexer.recover(rebuild_all=True)
+    indexer.run(messages, options.every, options.until_seq, options.idle_timeout)
 
 
 def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -109,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     index.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep running, and look for input this often")
     index.add_argument("--idle-timeout", type=_seconds, metavar="SECONDS", help="fail if no block comes for this long")
     index.add_argument("--until-seq", type=int, metavar="SEQ", help="stop after this message")
+    index.add_argument("--rebuild", action="store_true", help="first derive all tables anew from the facts")
     index.add_argument("--files-per-batch", type=int, metavar="COUNT")
     refresh.add_argument("--since", type=_unix_time, metavar="TIME", help="the first hour to recompute (ISO 8601)")
     refresh.add_argument("--as-of", type=_unix_time, metavar="TIME", help="where the 24-hour statistics end")

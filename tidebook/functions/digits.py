@@ -1,7 +1,7 @@
 """Integers wider than 38 digits, computed in limbs and returned as strings of decimal digits.
 
-A limb is a fixed number of decimal digits held in a ``bigint``. The work is laid out as a few
-successive projections of built-in expressions, so it stays inside generated code.
+A limb is nine decimal digits held in a ``bigint``, least significant limb first. The work is laid
+out as a few successive projections of machine-integer arithmetic, so it stays inside generated code.
 """
 
 from __future__ import annotations
@@ -14,92 +14,90 @@ from pyspark.sql import functions as F
 from tidebook.functions.amounts import exact
 from tidebook.sources.schemas import AMOUNT
 
-# Seven hex digits times nine decimal digits leaves room in a bigint to add thirty such products.
-_HEX_WORD = 7
-_HEX_LIMB = 9
+_LIMB_DIGITS = 9
+_BASE = 10**_LIMB_DIGITS
+_AMOUNT_LIMBS = 5
 
-# Three limbs hold an amount. Their products leave room in a decimal to add 10^11 rows.
-_AMOUNT_LIMB = 13
-_AMOUNT_LIMBS = 3
+# Seven hex digits times a limb leaves room in a bigint to add thirty such products.
+_HEX_WORD = 7
 
 # Counters are split here to be subtracted; both halves can then be summed as decimals.
 _LOW_DIGITS = 25
 
 
-def _carry(limbs: Sequence[str], width: int) -> str:
-    """SQL for the digits of a number given as oversized limbs, least significant first."""
-    base = 10**width
-    carried, groups = "0", []
-    for limb in limbs:
-        carried = f"({limb} + {carried} div {base})"
-        groups.append(f"lpad(string({carried} % {base}), {width}, '0')")
-    return f"regexp_replace(concat({', '.join(reversed(groups))}), '^0+(?!$)', '')"
+def _named(expressions: Mapping[str, str]) -> list[str]:
+    return [f"{sql} AS {name}" for name, sql in expressions.items()]
+
+
+def _digits(limbs: Sequence[str]) -> str:
+    """SQL for the digits of a number whose limbs may still be oversized."""
+    carried = [limbs[0]]
+    for limb in limbs[1:]:
+        carried.append(f"({limb} + {carried[-1]} div {_BASE})")
+    # The last digit is kept apart, so that trimming leading zeros leaves one for the number zero.
+    groups = [f"lpad(string({limb} % {_BASE}), {_LIMB_DIGITS}, '0')" for limb in reversed(carried[1:-1])]
+    tens = f"lpad(string({limbs[0]} % {_BASE} div 10), {_LIMB_DIGITS - 1}, '0')"
+    leading = ", ".join([f"string({carried[-1]})", *groups, tens] if len(limbs) > 1 else [f"string({limbs[0]} div 10)"])
+    return f"concat(trim(LEADING '0' FROM concat({leading})), string({limbs[0]} % 10))"
 
 
 def hex_to_digits(rows: DataFrame, column: str, hex_length: int) -> DataFrame:
     """Replace a column of ``hex_length`` bare hex digits by the same unsigned number in decimal digits."""
-    base = 10**_HEX_LIMB
     words = {}
     for place, end in enumerate(range(hex_length, 0, -_HEX_WORD)):
         start = max(end - _HEX_WORD, 0)
         words[f"_word{place}"] = f"bigint(conv(substring({column}, {start + 1}, {end - start}), 16, 10))"
+    weights = {word: 16 ** (_HEX_WORD * place) for place, word in enumerate(words)}
     limbs = {}
-    for place in range(len(str(16**hex_length)) // _HEX_LIMB + 1):
-        weights = [16 ** (_HEX_WORD * index) // base**place % base for index in range(len(words))]
-        terms = [f"{word} * {weight}" for word, weight in zip(words, weights) if weight]
-        limbs[f"_limb{place}"] = " + ".join(terms) or "0L"
+    while any(weights.values()):
+        limbs[f"_limb{len(limbs)}"] = " + ".join(f"{word} * {left % _BASE}" for word, left in weights.items() if left)
+        weights = {word: left // _BASE for word, left in weights.items()}
     others = [name for name in rows.columns if name != column]
     return (
-        rows.selectExpr(*others, *(f"{sql} AS {name}" for name, sql in words.items()))
-        .selectExpr(*others, *(f"{sql} AS {name}" for name, sql in limbs.items()))
-        .selectExpr(*others, f"{_carry(list(limbs), _HEX_LIMB)} AS {column}")
+        rows.selectExpr(*others, *_named(words))
+        .selectExpr(*others, *_named(limbs))
+        .selectExpr(*others, f"{_digits(list(limbs))} AS {column}")
     )
 
 
-def _amount_limbs(column: str) -> list[str]:
-    """Projections that split an amount's magnitude into ``<column>_0``, ``<column>_1`` and ``<column>_2``."""
-    padded = f"lpad(trim(LEADING '-' FROM string({column})), {_AMOUNT_LIMB * _AMOUNT_LIMBS}, '0')"
-    return [
-        f"bigint(substring({padded}, {-_AMOUNT_LIMB * (place + 1)}, {_AMOUNT_LIMB})) AS {column}_{place}"
-        for place in range(_AMOUNT_LIMBS)
-    ]
-
-
-def _by_place(left_count: int, right_count: int) -> list[list[tuple[int, int]]]:
-    """For each place of a long multiplication, the pairs of places that add up to it."""
-    return [
-        [(left, place - left) for left in range(left_count) if 0 <= place - left < right_count]
-        for place in range(left_count + right_count - 1)
-    ]
-
-
 def sum_products(
     rows: DataFrame, by: Sequence[str], products: Mapping[str, tuple[str, str]], plain_sums: Sequence[str] = ()
 ) -> DataFrame:
     """Per group, the exact sum of ``|a * b|`` as digits for each named pair of amount columns.
 
-    Partial products are summed place by place, so the aggregation combines on the map side, and
-    carries are resolved once per group. ``plain_sums`` are summed in the ordinary way alongside.
+    The places of a long multiplication are summed separately, so the aggregation combines on the
+    map side, and carries are resolved once per group. A group may have up to a billion rows.
+    ``plain_sums`` are summed in the ordinary way alongside.
     """
     factors = sorted({factor for pair in products.values() for factor in pair})
-    places = _by_place(_AMOUNT_LIMBS, _AMOUNT_LIMBS)
-    partial_sums = {
-        f"{name}_{place}": " + ".join(f"CAST({a}_{i} AS decimal({_AMOUNT_LIMB},0)) * {b}_{j}" for i, j in pairs)
+    width, places = _AMOUNT_LIMBS * _LIMB_DIGITS, range(2 * _AMOUNT_LIMBS - 1)
+    texts = {factor: f"lpad(trim(LEADING '-' FROM string({factor})), {width}, '0')" for factor in factors}
+    limbs = {
+        f"{factor}_{i}": f"bigint(substring({factor}, {width - _LIMB_DIGITS * (i + 1) + 1}, {_LIMB_DIGITS}))"
+        for factor in factors
+        for i in range(_AMOUNT_LIMBS)
+    }
+    multiplied = {
+        f"{name}_{place}": " + ".join(
+            f"{a}_{i} * {b}_{place - i}" for i in range(_AMOUNT_LIMBS) if 0 <= place - i < _AMOUNT_LIMBS
+        )
         for name, (a, b) in products.items()
-        for place, pairs in enumerate(places)
+        for place in places
     }
-
-    def digits_of(name: str) -> str:
-        limbs = [" + ".join(f"{name}_{i}_{j}" for i, j in pairs) for pairs in _by_place(len(places), _AMOUNT_LIMBS)]
-        return f"{_carry(limbs, _AMOUNT_LIMB)} AS {name}"
-
-    sums = {**partial_sums, **{name: name for name in plain_sums}}
+    # Each place hands its upper digits to the next, which makes it small enough to be summed.
+    sums = {
+        f"{name}_{place}": f"sum({name}_{place} % {_BASE}{f' + {name}_{place - 1} div {_BASE}' if place else ''})"
+        for name in products
+        for place in places
+    }
+    totals = {name: _digits([f"{name}_{place}" for place in places]) for name in products}
     return (
-        rows.selectExpr(*by, *plain_sums, *(limb for factor in factors for limb in _amount_limbs(factor)))
+        rows.selectExpr(*by, *plain_sums, *_named(texts))
+        .selectExpr(*by, *plain_sums, *_named(limbs))
+        .selectExpr(*by, *plain_sums, *_named(multiplied))
         .groupBy(*by)
-        .agg(*(F.expr(f"sum({sql}) AS {name}") for name, sql in sums.items()))
-        .selectExpr(*by, *plain_sums, *(limb for name in partial_sums for limb in _amount_limbs(name)))
-        .selectExpr(*by, *map(digits_of, products), *plain_sums)
+        .agg(*map(F.expr, _named(sums)), *(F.sum(name).alias(name) for name in plain_sums))
+        .selectExpr(*by, *_named(totals), *plain_sums)
     )
 
 

@@ -9,6 +9,11 @@ HOUR = 3600
 DAY = 24 * HOUR
 
 
+def time_at(seconds: int) -> Column:
+    """A Unix time as a timestamp literal."""
+    return F.expr(f"timestamp_seconds({seconds})")
+
+
 def period_number(time: Column | str, seconds: int) -> Column:
     """How many whole periods of ``seconds`` lie between the epoch and ``time``."""
     return F.floor(F.unix_seconds(time) / seconds)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tidebook.config import DEFAULT_CONTRACTS, Contracts
 from tidebook.ingest.decode import decode
-from tidebook.ingest.logs import LOG_KEY, checked_logs
+from tidebook.ingest.logs import checked_logs, distinct_deliveries
 from tidebook.ingest.pools import all_pool_keys, find_pools
 from tidebook.ingest.reorgs import liveness
 from tidebook.ingest.routes import routes_named
@@ -31,7 +31,7 @@ class Backlog:
 
     def screened_logs(self, routes: Sequence[str] | None = None) -> DataFrame:
         """Each log of ``routes`` once, live or not, with its pool and the ``reason`` for rejecting it, if any."""
-        logs = checked_logs(self.messages, self.contracts, routes).dropDuplicates(LOG_KEY)
+        logs = checked_logs(distinct_deliveries(self.messages, self.contracts, routes), self.contracts, routes)
         # An initialization declares its own pool, so looking that up cannot fail.
         lookups = [route for route in routes_named(routes) if route.finds_pool_by]
         if all(route.name == "pool_initializations" for route in lookups):

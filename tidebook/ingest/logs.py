@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidebook.config import Contracts
 from tidebook.ingest.messages import IS_DELIVERY
@@ -22,12 +23,18 @@ def route_of(log: str, contracts: Contracts, routes: Sequence[str] | None = None
 
     The routes are a constant of the query, so routing needs no join.
     """
-    cases = " ".join(
-        f"WHEN '{getattr(contracts, route.contract)}{'/' + route.topic if route.topic else ''}' THEN '{route.name}'"
+    entries = ", ".join(
+        f"'{getattr(contracts, route.contract)}{'/' + route.topic if route.topic else ''}', '{route.name}'"
         for route in routes_named(routes)
     )
     signature = f"lower(concat({log}.address, IF(size({log}.topics) > 0, concat('/', {log}.topics[0]), '')))"
-    return f"CASE {signature} {cases} END"
+    return f"try_element_at(map({entries}), {signature})"
+
+
+def distinct_deliveries(messages: DataFrame, contracts: Contracts, routes: Sequence[str] | None = None) -> DataFrame:
+    """One copy of each delivery. Logs outside ``routes`` are blanked before the shuffle, keeping their places."""
+    wanted = F.expr(f"transform(logs, log -> IF({route_of('log', contracts, routes)} IS NULL, NULL, log))")
+    return messages.where(IS_DELIVERY).withColumn("logs", wanted).dropDuplicates(["seq"])
 
 
 def flatten_logs(messages: DataFrame, contracts: Contracts, routes: Sequence[str] | None = None) -> DataFrame:
@@ -105,10 +112,7 @@ def checked_logs(messages: DataFrame, contracts: Contracts, routes: Sequence[str
             WHEN {by_route({route.name: _out_of_range(route) for route in chosen})} THEN 'out_of_range'
         END
     """
-    return (
-        flatten_logs(messages, contracts, routes)
-        .where("route IS NOT NULL")
-        # A one-row generator keeps later filters from inlining the payload and parsing it per field.
-        .selectExpr("*", f"explode(array({_payload(chosen)})) AS payload")
-        .selectExpr("* EXCEPT (topics)", f"{reason} AS reason")
-    )
+    # Binding the payload in a lambda parses it once, and the one-row generator keeps later filters from
+    # undoing that. It also keeps all routes' checks out of one generated method too large to be compiled.
+    checked = f"inline(transform(array({_payload(chosen)}), payload -> struct(payload AS payload, {reason} AS reason)))"
+    return flatten_logs(messages, contracts, routes).where("route IS NOT NULL").selectExpr("* EXCEPT (topics)", checked)

@@ -1,7 +1,9 @@
-"""Reports on how a stream behaved: rejected logs, retractions, orphaned transactions and lag."""
+"""Reports on how a stream behaved: rejected logs, retractions, reorganisations, lag and stalls."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,3 +98,43 @@ def orphaned_transactions(backlog: Backlog) -> DataFrame:
         .where("orphaned_deliveries > 0")
         .withColumn("fate", F.expr(fate))
     )
+
+
+def reorg_depths(messages: DataFrame) -> DataFrame:
+    """For each message that orphaned delivered blocks: how many, how deep it reached, and whether it was a rollback.
+
+    ``depth`` spans the block numbers, gaps included, and is the guide to ``IndexerConfig.usual_reorg_depth``.
+    """
+    return (
+        resolve_reorgs(messages)
+        .where("NOT live")
+        .groupBy(F.col("orphaned_by_seq").alias("seq"))
+        .agg(F.count("*").alias("blocks_orphaned"), F.max("block_number").alias("old_head"))
+        .join(headers(messages), "seq")
+        .selectExpr("seq", "NOT is_delivery AS announced", "cut", "old_head - cut + 1 AS depth", "blocks_orphaned")
+    )
+
+
+def stalls(messages: DataFrame, longer_than: timedelta = timedelta(minutes=10)) -> DataFrame:
+    """The long waits between one delivery's arrival and the next, with the heartbeats that came in between.
+
+    A wait without heartbeats points to the connection, and one with them to the chain or the source.
+    """
+    received = F.expr("is_delivery AND received_at IS NOT NULL")
+    rows = headers(messages, "msg_type", "received_at").where(received | F.expr("msg_type = 'heartbeat'"))
+    previous = latest(F.when(received, F.struct("seq", "received_at"))).before()
+    return (
+        running(rows, [], BY_SEQ, previous=previous)
+        .groupBy("previous")
+        .agg(
+            F.max(F.when(received, F.struct("seq", "received_at"))).alias("next"), F.count_if(~received).alias("beats")
+        )
+        .selectExpr(
+            "next.seq",
+            "previous.received_at AS waited_from",
+            "next.received_at AS waited_until",
+            "(unix_micros(next.received_at) - unix_micros(previous.received_at)) / 1e6 AS seconds",
+            "beats AS heartbeats",
+        )
+        .where(F.col("seconds") > longer_than.total_seconds())
+    )

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.functions.sides import input_side, on_input_side
-from tidebook.operators.joins import lookup
+from tidebook.operators.joins import salted_lookup
 from tidebook.operators.ordered import BY_EVENT, latest, running
 from tidebook.session import materialize
 from tidebook.sources.schemas import PAIR, POOL
@@ -36,14 +34,14 @@ def _observations(tables: Tables) -> DataFrame:
         on_input_side("delta").alias("amount_in"),
         F.expr("liquidity_after = 0 AS drained_liquidity"),
     )
-    closing_tick = F.max_by("tick_after", "event_id").over(Window.partitionBy(POOL, "block_number"))
+    closing_tick = F.max_by("tick_after", "event_id").over(Window.partitionBy("block_number", POOL))
     updates = tables["position_updates"].where("liquidity_delta != 0")
-    updated = updates.selectExpr(POOL, "block_number", "TRUE AS updated")
+    updated = updates.selectExpr("block_number", POOL, "TRUE AS updated")
     return (
         running(swaps, [POOL], BY_EVENT, tick_before=latest("tick_after").before())
         .withColumn("move_ticks", F.expr("bigint(tick_after) - tick_before"))
         .withColumn("lasting_ticks", closing_tick.cast("bigint") - F.col("tick_before"))
-        .join(updated.distinct(), [POOL, "block_number"], "left")
+        .join(updated.distinct(), ["block_number", POOL], "left")
         .selectExpr(
             "* EXCEPT (tick_after, tick_before, lasting_ticks, updated)",
             "IF(amount_in > 0, log(double(amount_in)), NULL) AS size",
@@ -54,35 +52,33 @@ def _observations(tables: Tables) -> DataFrame:
     )
 
 
-def _with_excess(rows: DataFrame, sample: DataFrame, by: Sequence[str], measure: str) -> DataFrame:
-    """Add ``<measure>_score``: by how many robust standard deviations a row exceeds its group's median."""
-    norms = (
-        sample.groupBy(*by)
-        .agg(F.percentile_approx(measure, [0.25, 0.5, 0.75]).alias("quartiles"), F.count(measure).alias("seen"))
-        .selectExpr(
-            *by,
-            "quartiles[1] AS usual",
-            f"sqrt((seen * pow((quartiles[2] - quartiles[0]) / {_NORMAL_IQR}, 2) + {_PRIOR_SWAPS})"
-            f" / (seen + {_PRIOR_SWAPS})) AS spread",
-        )
-    )
-    return lookup(rows, norms, by).selectExpr(
-        "* EXCEPT (usual, spread)", f"greatest(({measure} - usual) / spread, 0) AS {measure}_score"
-    )
+def _norms(swaps: DataFrame) -> DataFrame:
+    """For each pool and input side, the median and a robust standard deviation of sizes and of moves."""
+
+    def norm(measure: str) -> list[Column]:
+        quartiles, seen = F.percentile_approx(measure, [0.25, 0.5, 0.75], accuracy=1000), F.count(measure)
+        variance = F.pow((quartiles[2] - quartiles[0]) / _NORMAL_IQR, 2)
+        spread = F.sqrt((seen * variance + _PRIOR_SWAPS) / (seen + _PRIOR_SWAPS))
+        return [quartiles[1].alias(f"usual_{measure}"), spread.alias(f"{measure}_spread")]
+
+    return swaps.groupBy(POOL, "side").agg(*norm("size"), *norm("move"))
 
 
 def anomaly_scores(tables: Tables, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Every swap with a ``score`` for how outsized its amount and price move are in its own pool.
 
-    The norms are medians and interquartile ranges, which the outliers themselves cannot shift. The
-    score rises if the move was undone within its block, exhausted the liquidity, or came with a
-    change of liquidity in that block. ``is_anomaly`` marks scores of ``threshold`` or more.
+    Scores count standard deviations, taken from medians and interquartile ranges, which the outliers
+    themselves cannot shift. The score rises if the move was undone within its block, exhausted the
+    liquidity, or came with a change of liquidity in that block. ``is_anomaly`` marks scores of
+    ``threshold`` or more.
     """
-    swaps = materialize(_observations(tables))
-    scored = _with_excess(_with_excess(swaps, swaps, [POOL, "side"], "size"), swaps, [POOL], "move")
+    swaps = materialize(with_time(_observations(tables), tables))
+    norms = describe_pools(_norms(swaps), tables, *PAIR)
+    excess = {f"{each}_score": f"greatest(({each} - usual_{each}) / {each}_spread, 0)" for each in ("size", "move")}
     aggravation = " + ".join(f"IF({flag}, {weight}D, 0)" for flag, weight in _AGGRAVATION.items())
     return (
-        with_time(describe_pools(scored, tables, *PAIR), tables)
+        salted_lookup(swaps, norms, [POOL, "side"], spread_by="event_id")
+        .withColumns({name: F.expr(sql) for name, sql in excess.items()})
         .selectExpr(
             "event_id",
             POOL,

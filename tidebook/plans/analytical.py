@@ -16,7 +16,7 @@ from tidebook.plans.validation import require_unique_keys
 from tidebook.session import concurrently
 from tidebook.sources.schemas import ANALYTICAL_SNAPSHOTS, TABLES
 from tidebook.sources.store import Transaction
-from tidebook.sources.tables import BEYOND_ALL_BLOCKS, BlockRange, Tables
+from tidebook.sources.tables import blocks_since, head_seconds
 
 ROLLUP_QUERIES = {
     "hourly_volume_by_token": rollups.hourly_volume_by_token,
@@ -26,17 +26,6 @@ ROLLUP_QUERIES = {
 }
 
 
-def head_seconds(tables: Tables) -> int:
-    """The time of the highest block in Unix seconds; 0 without blocks."""
-    return tables["blocks"].agg(F.unix_seconds(F.max_by("block_time", "block_number"))).first()[0] or 0
-
-
-def first_block_at(tables: Tables, seconds: int) -> int:
-    """The lowest block number from which all blocks are timed at ``seconds`` or later."""
-    later = tables["blocks"].where(F.col("block_time") >= F.timestamp_seconds(F.lit(seconds)))
-    return later.agg(F.coalesce(F.min("block_number"), F.lit(BEYOND_ALL_BLOCKS))).first()[0]
-
-
 def refresh_rollup(tx: Transaction, name: str, since: int | None = None, keep_vanished: bool = False) -> DataFrame:
     """Recompute a rollup for the whole hours from the one that holds ``since``, and return the recomputed rows.
 
@@ -50,7 +39,7 @@ def refresh_rollup(tx: Transaction, name: str, since: int | None = None, keep_va
         tx.replace(name, ROLLUP_QUERIES[name](tx))
         return tx[name]
     first_hour = since - since % HOUR
-    rows = ROLLUP_QUERIES[name](BlockRange(tx, start=first_block_at(tx, first_hour)))
+    rows = ROLLUP_QUERIES[name](blocks_since(tx, first_hour))
     recomputed = tx.stage(name, rows.where(F.unix_seconds("hour") >= first_hour))
     earlier = tx.read(name, start=first_hour)
     tx.truncate(name, first_hour)
@@ -76,13 +65,12 @@ def refresh_analytical(
     def pool_stats() -> None:
         volume, tvl = "hourly_volume_by_token", "hourly_tvl_delta_by_token"
         concurrently(tx.spark, *(partial(refresh_rollup, tx, name, since) for name in (volume, tvl)))
-        now = F.timestamp_seconds(F.lit(head if as_of is None else as_of))
+        now = head if as_of is None else as_of
         tx.replace("last_24h_pool_stats", pool_stats_from_rollups(tx["pool_keys"], tx[volume], tx[tvl], now))
 
     def volatility() -> None:
         refresh_rollup(tx, "hourly_price_data", since)
-        now = F.timestamp_seconds(F.lit(head))
-        tx.replace("realized_volatility", volatility_from_prices(tx["hourly_price_data"], now))
+        tx.replace("realized_volatility", volatility_from_prices(tx["hourly_price_data"], head))
 
     concurrently(
         tx.spark,

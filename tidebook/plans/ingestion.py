@@ -36,6 +36,8 @@ logger = logging.getLogger(__name__)
 JOURNAL = "stream_messages"
 # The store property that vouches for summaries of the blocks below it, until one of them is deleted.
 SETTLED_BELOW = "settled_below"
+# The store property that counts changes of the chain, by which a derived table can tell if it has missed one.
+CHAIN_REVISION = "chain_revision"
 _BEFORE_ALL_MESSAGES = -(2**63)
 
 
@@ -90,6 +92,7 @@ def delete_blocks(tx: Transaction, start: int) -> None:
         tx.truncate(table, start)
     if start < tx.properties.get(SETTLED_BELOW, start):
         del tx.properties[SETTLED_BELOW]
+    tx.properties[CHAIN_REVISION] = tx.properties.get(CHAIN_REVISION, 0) + 1
 
 
 def merge_pool_keys(tx: Transaction, messages: DataFrame, config: IndexerConfig, last_seq: int | None = None) -> None:
@@ -210,7 +213,7 @@ def _write_events(tx: Transaction, messages: DataFrame, batch: Row, config: Inde
             "IF(reason IS NULL, route, 'quarantine') AS destination",
         )
     )
-    filed = tx.stage("screened_logs", screened, partition_by="destination").rows
+    filed = tx.write("screened_logs", screened, partition_by="destination").rows
     counts = dict(filed.groupBy("destination").count().collect())
 
     def write(table: str) -> None:

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tidebook.config import IndexerConfig
 from tidebook.ingest.messages import IS_DELIVERY
 from tidebook.plans import summaries
-from tidebook.plans.analytical import ROLLUP_QUERIES, first_block_at, head_seconds, refresh_analytical, refresh_rollup
+from tidebook.plans.analytical import ROLLUP_QUERIES, refresh_analytical, refresh_rollup
 from tidebook.plans.backups import inventory, restore, sync
 from tidebook.plans.ingestion import apply_messages, merge_pool_keys
 from tidebook.plans.operational import refresh_operational
 from tidebook.session import concurrently
 from tidebook.sources.store import Store
-from tidebook.sources.tables import BEYOND_ALL_BLOCKS, Backup, BlockRange
+from tidebook.sources.tables import BEYOND_ALL_BLOCKS, Backup, BlockRange, first_block_at, head_seconds
 from tidebook.streaming.indexer import Indexer
 from tidebook.streaming.views import OperationalSnapshots, TickLiquidity
 

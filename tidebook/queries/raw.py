@@ -119,3 +119,13 @@ def twamm_order_accounts(spark: SparkSession, folder: str) -> DataFrame:
 def tick_liquidity_amendments(spark: SparkSession, folder: str) -> DataFrame:
     """How tick liquidity changed because reorganisations re-executed position updates with other values."""
     return ticks.amendments(_backlog(spark, folder).events("position_updates"))
+
+
+def reorg_depths(spark: SparkSession, folder: str) -> DataFrame:
+    """How deep each reorganisation went, and whether the stream announced it."""
+    return monitoring.reorg_depths(Backup(spark, folder)["stream_messages"])
+
+
+def stream_stalls(spark: SparkSession, folder: str) -> DataFrame:
+    """The waits of over ten minutes for a block, with the heartbeats during each."""
+    return monitoring.stalls(Backup(spark, folder)["stream_messages"])

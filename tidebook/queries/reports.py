@@ -290,3 +290,23 @@ def locker_segments(spark: SparkSession, folder: str) -> DataFrame:
 def swap_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much each swap departs from its pool's usual sizes and price moves."""
     return anomaly_scores(open_tables(spark, folder))
+
+
+def pool_price_ages(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest swap, or else initialization, of each pool, and how stale its price is."""
+    return pools.price_ages(open_tables(spark, folder))
+
+
+def block_pair_deltas(spark: SparkSession, folder: str) -> DataFrame:
+    """The net amounts that each block traded of each pair, from which hourly prices are made."""
+    return rollups.block_pair_deltas(open_tables(spark, folder))
+
+
+def hourly_tvl_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """What kind of events changed each pool's locked tokens, hour by hour."""
+    return rollups.hourly_tvl_flows(open_tables(spark, folder))
+
+
+def sandwich_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """How often swaps are sandwiched in MEV-resist pools and in pools with other extensions."""
+    return trades.sandwich_exposure(open_tables(spark, folder))

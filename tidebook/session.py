@@ -17,16 +17,21 @@ SESSION_SETTINGS = {
     # Adaptive execution broadcasts by measured size and splits the join partitions of busy pools.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Events need no sorting to be joined if every partition of the pools or blocks is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy encoding this one has statistics, so filters on an hour skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # One batch of the indexer generates more classes than the default cache holds.
+    # One batch of the indexer generates more classes than the default cache holds. Without isolation,
+    # the sessions that streaming queries clone share them instead of compiling their own.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Only hex is ever lower-cased, which needs no Unicode case tables.
     "spark.sql.icu.caseMappings.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

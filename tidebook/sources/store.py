@@ -22,6 +22,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidebook.functions.times import time_at
 from tidebook.operators.joins import union_all
 from tidebook.session import scratch_folder
 from tidebook.sources.files import Folder, qualified
@@ -104,12 +105,12 @@ class Version:
 def _bound(name: str, value: int) -> Column:
     """A value of a table's ``grows_by`` column. Times are given in Unix seconds."""
     spec = TABLES[name]
-    return F.timestamp_seconds(F.lit(value)) if spec.columns[spec.grows_by] == "timestamp" else F.lit(value)
+    return time_at(value) if spec.columns[spec.grows_by] == "timestamp" else F.lit(value)
 
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that a transaction has written. They belong to no table unless they are appended to one."""
+    """Rows that a transaction has written. They are removed at its end unless they have become part of a table."""
 
     path: str
     rows: DataFrame
@@ -126,11 +127,13 @@ class Transaction(Version):
         """The tables as they are now, unaffected by later writes of this transaction."""
         return Version(self.spark, self.root, dict(self.parts), dict(self.properties))
 
-    def stage(self, label: str, rows: DataFrame, partition_by: str | None = None) -> Staged:
-        """Write rows to a new folder. If ``label`` is a table's name, they are given that table's schema."""
-        return self._write(label, _conform(label, rows) if label in TABLES else rows, partition_by)
+    def stage(self, name: str, rows: DataFrame) -> Staged:
+        """Write rows with a table's schema, in the order by which reads of its newest rows can skip the others."""
+        rows, grows_by = _conform(name, rows), TABLES[name].grows_by
+        return self.write(name, rows.sortWithinPartitions(grows_by) if grows_by else rows)
 
-    def _write(self, label: str, rows: DataFrame, partition_by: str | None = None) -> Staged:
+    def write(self, label: str, rows: DataFrame, partition_by: str | None = None) -> Staged:
+        """Write any rows to a new folder."""
         path = f"data/{label}/{uuid.uuid4().hex}"
         self.written.append(path)
         rows.write.parquet(f"{self.root}/{path}", partitionBy=partition_by)
@@ -177,7 +180,7 @@ class Transaction(Version):
         patch = _conform(name, rows).withColumn("_present", F.lit(True))
         if replacing is not None:
             patch = union_all(patch, replacing.select(*TABLES[name].key, F.lit(False).alias("_present")))
-        staged = self._write(name, patch.withColumn("_revision", F.lit(len(parts))))
+        staged = self.write(name, patch.withColumn("_revision", F.lit(len(parts))))
         self.parts[name] = [*parts, Part(staged.path, is_patch=True)]
         if len(parts) >= MERGE_AT:
             self.replace(name, self.read(name))

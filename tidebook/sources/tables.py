@@ -9,6 +9,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidebook.functions.times import time_at
 from tidebook.operators.joins import lookup, salted_lookup, union_all
 from tidebook.sources.files import Folder
 from tidebook.sources.schemas import CHAIN_TABLES, EVENT_KEY, FACTS, POOL, TABLES
@@ -92,7 +93,7 @@ class BlockRange:
 
 def with_time(events: DataFrame, tables: Tables) -> DataFrame:
     """Add ``block_time`` to events."""
-    return lookup(events, tables["blocks"].select("block_number", "block_time"), ["block_number"])
+    return events.join(tables["blocks"].select("block_number", "block_time"), "block_number")
 
 
 def with_pool(events: DataFrame, tables: Tables, *columns: str) -> DataFrame:
@@ -115,6 +116,22 @@ def head_time(tables: Tables) -> Column:
     return tables["blocks"].agg(F.max_by("block_time", "block_number")).scalar()
 
 
+def head_seconds(tables: Tables) -> int:
+    """The time of the highest block in Unix seconds; 0 without blocks."""
+    return tables["blocks"].agg(F.unix_seconds(F.max_by("block_time", "block_number"))).first()[0] or 0
+
+
+def first_block_at(tables: Tables, seconds: int) -> int:
+    """The lowest block number from which all blocks are timed at ``seconds`` or later."""
+    later = tables["blocks"].where(F.col("block_time") >= time_at(seconds))
+    return later.agg(F.coalesce(F.min("block_number"), F.lit(BEYOND_ALL_BLOCKS))).first()[0]
+
+
+def blocks_since(tables: Tables, seconds: int) -> Tables:
+    """The chain from a Unix time on."""
+    return BlockRange(tables, start=first_block_at(tables, seconds))
+
+
 def all_events(tables: Tables, names: Iterable[str]) -> DataFrame:
     """The event keys of the named fact tables, with ``table_name`` and, where there is one, the pool."""
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.config import IndexerConfig
-from tidebook.plans.ingestion import apply_messages, delete_blocks, load_cursor, replay
+from tidebook.plans.ingestion import CHAIN_REVISION, JOURNAL, Change, apply_messages, delete_blocks, load_cursor, replay
 from tidebook.session import concurrently
 from tidebook.sources.schemas import CHAIN_TABLES
 from tidebook.sources.store import Store, Transaction
@@ -65,36 +65,68 @@ class Indexer:
         runner.run(messages, self.store, lambda tx, batch, _: self._apply(tx, batch), name, interval, check_for_stall)
         self.flush()
 
-    def recover(self) -> None:
-        """Create missing tables, discard pending blocks beyond the cursor, and rebuild the views."""
+    def recover(self, rebuild_all: bool = False) -> None:
+        """Create missing tables, discard pending blocks beyond the cursor, and rebuild the views.
+
+        A view that was committed with the chain's every change is sound, and at full size rebuilding
+        it is costly, so it is left alone unless ``rebuild_all`` is set.
+        """
         with self.store.transaction() as tx:
             for table in (*CHAIN_TABLES, "pool_keys", "quarantine", "cursor"):
                 tx.create(table)
-            if (cursor := load_cursor(tx)) is not None:
-                self._discard_pending(tx, cursor)
-            concurrently(tx.spark, *(partial(view.rebuild, tx) for view in self.views))
+            pending_seq = _discard_pending(tx)
+            self._rebuild(tx, self.views if rebuild_all else self._out_of_step(tx))
+            if pending_seq is not None:
+                self._propagate(tx, replay(tx, pending_seq, self.config))
 
     def apply(self, messages: DataFrame) -> None:
-        """Index one batch of messages that did not come from a stream. :meth:`recover` must have been called."""
+        """Index one batch of messages that did not come from a stream."""
         with self.store.transaction() as tx:
             self._apply(tx, messages)
 
     def flush(self) -> None:
         """Bring the views up to date that wait for the chain's head or for their refresh period."""
         with self.store.transaction() as tx:
+            self._rebuild(tx, self._out_of_step(tx))
             concurrently(tx.spark, *(partial(view.flush, tx) for view in self.views))
 
     def _apply(self, tx: Transaction, messages: DataFrame) -> None:
+        self._rebuild(tx, self._out_of_step(tx))
         if change := apply_messages(tx, messages, self.config):
-            concurrently(tx.spark, *(partial(view.update, tx, change) for view in self.views))
-            concurrently(tx.spark, *(partial(view.flush, tx) for view in self.views if view.is_due(tx, change)))
+            self._propagate(tx, change)
             if change.head_time is not None:
                 self._last_delivery = time.monotonic()
 
-    def _discard_pending(self, tx: Transaction, cursor: int) -> None:
-        pending, first_seq = tx.read("blocks", start=cursor + 1).agg(F.count("*"), F.min("delivered_seq")).first()
-        if first_seq is not None:
-            # The stream will not send these messages a second time, so the journal does.
-            replay(tx, first_seq, self.config)
-        elif pending:
-            delete_blocks(tx, cursor + 1)
+    def _propagate(self, tx: Transaction, change: Change) -> None:
+        concurrently(tx.spark, *(partial(view.update, tx, change) for view in self.views))
+        concurrently(tx.spark, *(partial(view.flush, tx) for view in self.views if view.is_due(tx, change)))
+        self._mark_in_step(tx)
+
+    def _rebuild(self, tx: Transaction, views: Sequence[View]) -> None:
+        concurrently(tx.spark, *(partial(view.rebuild, tx) for view in views))
+        self._mark_in_step(tx)
+
+    def _out_of_step(self, tx: Transaction) -> list[View]:
+        revision = tx.properties.get(CHAIN_REVISION, 0)
+        return [view for view in self.views if tx.properties.get(_revision_seen_by(view)) != revision]
+
+    def _mark_in_step(self, tx: Transaction) -> None:
+        for view in self.views:
+            tx.properties[_revision_seen_by(view)] = tx.properties.get(CHAIN_REVISION, 0)
+
+
+def _revision_seen_by(view: View) -> str:
+    return f"{CHAIN_REVISION}/{type(view).__name__}"
+
+
+def _discard_pending(tx: Transaction) -> int | None:
+    """Delete a backup's blocks beyond the cursor, or return the seq of the first such block that was streamed.
+
+    The stream will not send streamed blocks a second time, so they are replaced from the journal instead.
+    """
+    if (cursor := load_cursor(tx)) is None:
+        return None
+    pending, first_seq = tx.read("blocks", start=cursor + 1).agg(F.count("*"), F.min("delivered_seq")).first()
+    if pending and JOURNAL not in tx:
+        delete_blocks(tx, cursor + 1)
+    return first_seq

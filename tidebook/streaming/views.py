@@ -28,7 +28,7 @@ class View(ABC):
 
     @abstractmethod
     def rebuild(self, tx: Transaction) -> None:
-        """Called on start, when nothing about earlier runs can be assumed."""
+        """Called on the first start, and whenever the chain has changed without this view."""
 
     @abstractmethod
     def update(self, tx: Transaction, change: Change) -> None:
