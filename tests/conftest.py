@@ -12,13 +12,24 @@ from tests.support.worlds import random_world
 from tidebook.session import build_session
 
 
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption("--thorough", action="store_true", help="also repeat the slow tests on further inputs")
+
+
+def pytest_collection_modifyitems(config: pytest.Config, items: list[pytest.Item]) -> None:
+    if not config.getoption("--thorough"):
+        repeats = [item for item in items if item.get_closest_marker("thorough")]
+        config.hook.pytest_deselected(items=repeats)
+        items[:] = [item for item in items if item not in repeats]
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Thousands of tiny jobs never repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Thousands of tiny jobs generate more code than the default code cache holds.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # Three quarters of an hour off UTC, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -46,7 +57,10 @@ class Dataset:
         return self.folder
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd rows", "empty"])
+FURTHER_DATASETS = [pytest.param(name, marks=pytest.mark.thorough) for name in ("empty", "sf0.001")]
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd rows", *FURTHER_DATASETS])
 def dataset(request: pytest.FixtureRequest, data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> Dataset:
     """In turn: the sample tables, a small exchange full of odd rows, and tables without any rows."""
     if request.param.startswith("sf"):

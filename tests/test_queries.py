@@ -1,9 +1,12 @@
 """Every query with an exact result agrees with its plain SQL statement or its row-by-row version."""
 
+import math
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import expected_reports, expected_streams
-from tests.support.rows import assert_same, run_sql
+from tests.support.rows import assert_same, rows_of, run_sql
 from tidebook.plain_sql import plain_sql
 from tidebook.queries import catalog, live, raw, reports
 
@@ -61,21 +64,33 @@ def name_of(query) -> str:
     return query.__name__
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, dataset):
+    """Gives a query's rows. The selected queries run several at a time, as each leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    results = {
+        query: pool.submit(lambda run: rows_of(run(spark, dataset.folder)), query)
+        for query in dict.fromkeys(case["query"] for case in cases)
+    }
+    yield lambda query: results[query].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=name_of)
-def test_agrees_with_plain_sql(spark, dataset, query):
-    assert_same(query(spark, dataset.folder), run_sql(plain_sql(*STATED_IN_SQL[query]), dataset.tables))
+def test_agrees_with_plain_sql(result_of, dataset, query):
+    assert_same(result_of(query), run_sql(plain_sql(*STATED_IN_SQL[query]), dataset.tables))
 
 
 @pytest.mark.parametrize("query", ROW_BY_ROW, ids=name_of)
-def test_agrees_with_row_by_row_version(spark, dataset, query):
+def test_agrees_with_row_by_row_version(result_of, dataset, query):
     expected = getattr(expected_reports, name_of(query), None) or getattr(expected_streams, name_of(query))
     # Depths are rounded down to whole units from floating-point sums.
-    assert_same(query(spark, dataset.folder), expected(dataset.tables), absolute=float(query is reports.market_depth))
+    assert_same(result_of(query), expected(dataset.tables), absolute=float(query is reports.market_depth))
 
 
 @pytest.mark.parametrize("query", sorted(ESTIMATES, key=name_of), ids=name_of)
-def test_estimates_are_numbers_on_any_input(spark, dataset, query):
-    result = query(spark, dataset.folder)
-    doubles = [name for name, kind in result.dtypes if kind == "double"]
-    for row in result.collect():
-        assert all(abs(row[name]) < float("inf") for name in doubles)
+def test_estimates_are_numbers_on_any_input(result_of, query):
+    values = [value for row in result_of(query) for value in row.values()]
+    assert None not in values
+    assert all(math.isfinite(value) for value in values if isinstance(value, float))

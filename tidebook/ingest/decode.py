@@ -83,4 +83,4 @@ def fact_rows(logs: DataFrame, table: str) -> DataFrame:
     events = decode(logs, [table])
     if table in _SIDED_VALUES:
         events = events.selectExpr("*", *on_sell_side(*_SIDED_VALUES[table]))
-    return events.select(*FACTS[table].columns)
+    return events.selectExpr(*FACTS[table].columns)

@@ -23,7 +23,7 @@ def require_unique_keys(tables: Tables, names: Iterable[str]) -> None:
         .groupBy(*TABLES[name].key)
         .count()
         .where("count > 1")
-        .select(F.lit(name).alias("table"), F.struct(*TABLES[name].key).cast("string").alias("key"))
+        .selectExpr(f"'{name}' AS table", f"string(struct({', '.join(TABLES[name].key)})) AS key")
         for name in names
     )
     if example := union_all(*repeats).agg(F.min(F.struct("table", "key"))).first()[0]:

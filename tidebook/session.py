@@ -80,6 +80,8 @@ def write_scratch(rows: DataFrame) -> DataFrame:
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that small ones do not leave the cluster idle."""
-    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+    if len(jobs) <= 1:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

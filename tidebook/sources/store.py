@@ -19,14 +19,13 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.functions.times import time_at
 from tidebook.operators.joins import union_all
 from tidebook.session import scratch_folder
 from tidebook.sources.files import Folder, qualified
-from tidebook.sources.schemas import TABLES
+from tidebook.sources.schemas import TABLES, TableSpec
 
 # This many parts of one tier, or this many patches, are rewritten as one part.
 MERGE_AT = 16
@@ -76,15 +75,8 @@ class Version:
         parts = [part for part in self.parts.get(name, []) if start is None or part.high is None or part.high >= start]
         rows = self._scan(name, [part for part in parts if not part.is_patch], spec.ddl)
         if patches := [part for part in parts if part.is_patch]:
-            values = [column for column in spec.columns if column not in spec.key]
-            changes = self._scan(name, patches, f"{spec.ddl}, _revision int, _present boolean")
-            newest = changes.groupBy(*spec.key).agg(F.max(F.struct("_revision", "_present", *values)).alias("row"))
-            rows = rows.join(changes, list(spec.key), "left_anti").unionByName(
-                newest.where("row._present").select(*spec.key, *(f"row.{column}" for column in values))
-            )
-        if start is not None:
-            rows = rows.where(F.col(spec.grows_by) >= _bound(name, start))
-        return rows.select(*spec.columns)
+            rows = _patched(rows, self._scan(name, patches, f"{spec.ddl}, _revision int, _present boolean"), spec)
+        return rows if start is None else rows.where(f"{spec.grows_by} >= {_bound(spec, start)}")
 
     def _location(self, part: Part) -> str:
         return part.path if ":" in part.path else f"{self.root}/{part.path}"
@@ -92,20 +84,26 @@ class Version:
     def _scan(self, name: str, parts: list[Part], ddl: str) -> DataFrame:
         if not parts:
             return self.spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{ddl}>) AS row) WHERE FALSE")
-        scans = []
+        spec, reader, scans = TABLES[name], self.spark.read.schema(ddl), []
         for end in dict.fromkeys(part.end for part in parts):
-            scan = self.spark.read.schema(ddl).parquet(*(self._location(part) for part in parts if part.end == end))
+            scan = reader.parquet(*(self._location(part) for part in parts if part.end == end))
             if end is not None:
-                position = F.col(TABLES[name].grows_by)
-                scan = scan.where(position.isNull() | (position < _bound(name, end)))
+                scan = scan.where(f"{spec.grows_by} IS NULL OR {spec.grows_by} < {_bound(spec, end)}")
             scans.append(scan)
         return union_all(*scans)
 
 
-def _bound(name: str, value: int) -> Column:
-    """A value of a table's ``grows_by`` column. Times are given in Unix seconds."""
-    spec = TABLES[name]
-    return time_at(value) if spec.columns[spec.grows_by] == "timestamp" else F.lit(value)
+def _bound(spec: TableSpec, value: int) -> str:
+    """SQL for a value of a table's ``grows_by`` column. Times are given in Unix seconds."""
+    return f"timestamp_seconds({value})" if spec.columns[spec.grows_by] == "timestamp" else str(value)
+
+
+def _patched(rows: DataFrame, patches: DataFrame, spec: TableSpec) -> DataFrame:
+    """Let each key's newest patch row replace or delete its row. Within one patch, a row outlasts a deletion."""
+    values = ", ".join(column for column in spec.columns if column not in spec.key)
+    newest = patches.groupBy(*spec.key).agg(F.expr(f"max(struct(_revision, _present, {values})) AS row"))
+    unchanged = rows.join(patches, list(spec.key), "left_anti")
+    return union_all(unchanged, newest.where("row._present").selectExpr(*spec.key, "row.*")).selectExpr(*spec.columns)
 
 
 @dataclass(frozen=True)
