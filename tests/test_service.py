@@ -103,6 +103,15 @@ def test_a_failing_view_takes_its_whole_batch_back(store, messages, monkeypatch)
     assert (load_cursor(store), block_numbers(store), store["pool_keys"].count()) == (10, [10], 0)
 
 
+def test_a_failing_analytical_refresh_does_not_stop_indexing(store, messages, monkeypatch, caplog):
+    monkeypatch.setattr("tidebook.streaming.views.refresh_analytical", lambda *_, **__: 1 / 0)
+    indexer = Indexer(store, SWAPS_ONLY, [AnalyticalTables(SWAPS_ONLY)])
+    indexer.apply(messages(delivery(1, 10)))
+    assert block_numbers(store) == [10] and "a refresh failed" in caplog.text
+    with pytest.raises(ZeroDivisionError):
+        indexer.flush()
+
+
 def test_refreshes_wait_for_the_head_and_for_their_period(store, messages, monkeypatch):
     refreshes = set()
     monkeypatch.setattr("tidebook.streaming.views.refresh_operational", lambda tx: refreshes.add("operational"))
@@ -213,7 +222,7 @@ def test_a_node_that_starts_from_an_export_ends_like_one_that_saw_everything(spa
     run("sync", "--store", first, "--backup", backup.folder, "--messages", early, "--contracts", contracts)
     run("export", "--store", first, "--output", exported)
     run("index", "--store", second, "--backup", exported, "--messages", late, "--format", "json")
-    run("table", "twamm_order_updates", "--store", second, "--output", tmp_path / "orders")
+    run("sql", "SELECT * FROM twamm_order_updates", "--store", second, "--output", tmp_path / "orders")
     run("query", "pool_states", "--tables", second, "--output", tmp_path / "states")
 
     final = replay(world, world["stream_messages"]).tables

@@ -100,6 +100,7 @@ def test_only_the_stores_own_superseded_parts_are_removed(spark, store, tmp_path
     assert len(list((tmp_path / "store/data/blocks").iterdir())) == 1 + 2
     assert numbers_in(store) == [1, 2]
     assert numbers_in(Store(spark, store.root)) == [8]
+    assert later_run.leftovers() == [f"{store.root}/{store.current.parts['blocks'][1].path}"]
 
 
 def test_a_store_can_be_moved(spark, store, tmp_path):

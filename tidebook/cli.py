@@ -17,9 +17,8 @@ from tidebook.plans.analytical import refresh_analytical
 from tidebook.plans.operational import refresh_operational
 from tidebook.queries import catalog
 from tidebook.session import build_session
-from tidebook.sources.schemas import TABLES
 from tidebook.sources.store import Store
-from tidebook.sources.tables import Backup, read_stream, read_table
+from tidebook.sources.tables import Backup, read_stream, read_table, register_views
 from tidebook.streaming.indexer import Indexer
 
 
@@ -58,9 +57,16 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     backups.export(Store(spark, options.store), options.output)
 
 
-def _table(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Show or write out one table of a store."""
-    _emit(Store(spark, options.store)[options.name], options)
+def _leftovers(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders of a stopped store that are no longer needed. Nothing is removed."""
+    for folder in Store(spark, options.store).leftovers():
+        print(folder)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show or write out the result of a Spark SQL statement over a store's tables."""
+    register_views(Store(spark, options.store).current)
+    _emit(spark.sql(options.statement), options)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -95,12 +101,12 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     listing = "\n".join(f"{name}: {query.__doc__}" for name, query in sorted(catalog().items()))
-    index, sync, refresh, export, table = map(command, (_index, _sync, _refresh, _export, _table))
+    index, sync, refresh, export, leftovers, sql = map(command, (_index, _sync, _refresh, _export, _leftovers, _sql))
     query = command(_query, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
 
-    for each in (index, sync, refresh, export, table):
+    for each in (index, sync, refresh, export, leftovers, sql):
         each.add_argument("--store", required=True, help="the store's folder")
-    for each in (index, sync, table, query):
+    for each in (index, sync, sql, query):
         each.add_argument("--format", default="parquet", choices=("parquet", "json", "orc"))
     for each in (index, sync):
         each.add_argument("--messages", required=True, help="the folder of stream messages")
@@ -116,10 +122,10 @@ def _parser() -> argparse.ArgumentParser:
     index.add_argument("--files-per-batch", type=int, metavar="COUNT")
     refresh.add_argument("--since", type=_unix_time, metavar="TIME", help="the first hour to recompute (ISO 8601)")
     refresh.add_argument("--as-of", type=_unix_time, metavar="TIME", help="where the 24-hour statistics end")
-    table.add_argument("name", choices=TABLES, metavar="name")
+    sql.add_argument("statement")
     query.add_argument("name", choices=catalog(), metavar="name")
     query.add_argument("--tables", required=True, help="a backup folder or, for reports, a store")
-    for each in (export, table, query):
+    for each in (export, sql, query):
         each.add_argument("--output", required=each is export, help="a folder to write to, which must be new")
     return parser
 

@@ -78,6 +78,9 @@ class Version:
             rows = _patched(rows, self._scan(name, patches, f"{spec.ddl}, _revision int, _present boolean"), spec)
         return rows if start is None else rows.where(f"{spec.grows_by} >= {_bound(spec, start)}")
 
+    def paths(self) -> set[str]:
+        return {part.path for parts in self.parts.values() for part in parts}
+
     def _location(self, part: Part) -> str:
         return part.path if ":" in part.path else f"{self.root}/{part.path}"
 
@@ -195,9 +198,8 @@ class Store:
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.root
-        names = self._folder.names_in("versions")
-        self.version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
-        self.current = self._load()
+        self.version = max(self._version_numbers(), default=0)
+        self.current = self._load(self.version)
         # What this object has written itself, and the last version to need each. Nothing else is ever removed.
         self._own_files: dict[str, int] = {}
 
@@ -209,10 +211,21 @@ class Store:
     def __getitem__(self, name: str) -> DataFrame:
         return self.current[name]
 
-    def _load(self) -> Version:
-        if not self.version:
+    def leftovers(self) -> list[str]:
+        """The folders that earlier runs have left and no recent version needs. Ask only while nothing is writing."""
+        recent = (self._load(number) for number in self._version_numbers() if number > self.version - VERSIONS_KEPT)
+        needed = set().union(*(version.paths() for version in recent))
+        tables = (f"data/{table}" for table in self._folder.names_in("data"))
+        present = {f"{table}/{part}" for table in tables for part in self._folder.names_in(table)}
+        return [f"{self.root}/{path}" for path in sorted(present - needed)]
+
+    def _version_numbers(self) -> list[int]:
+        return [int(name.removesuffix(".json")) for name in self._folder.names_in("versions") if name.endswith(".json")]
+
+    def _load(self, number: int) -> Version:
+        if not number:
             return Version(self.spark, self.root, {}, {})
-        manifest = json.loads(self._folder.read_text(_manifest_path(self.version)))
+        manifest = json.loads(self._folder.read_text(_manifest_path(number)))
         parts = {name: [Part(**part) for part in listed] for name, listed in manifest["tables"].items()}
         return Version(self.spark, self.root, parts, manifest["properties"])
 
@@ -241,7 +254,7 @@ class Store:
         self._own_files[manifest] = self.version
 
     def _tidy(self, written: list[str]) -> None:
-        in_use = {part.path for parts in self.current.parts.values() for part in parts}
+        in_use = self.current.paths()
         self._own_files.update({path: self.version for path in in_use.intersection([*self._own_files, *written])})
         expired = [path for path, last_used in self._own_files.items() if last_used <= self.version - VERSIONS_KEPT]
         self._remove([*expired, *(path for path in written if path not in in_use)])

@@ -13,7 +13,7 @@ from tidebook.functions.times import time_at
 from tidebook.operators.joins import lookup, salted_lookup, union_all
 from tidebook.sources.files import Folder
 from tidebook.sources.schemas import CHAIN_TABLES, EVENT_KEY, FACTS, POOL, TABLES
-from tidebook.sources.store import Store
+from tidebook.sources.store import Store, Version
 
 # Without a limit, a backlog of any size would be a single all-or-nothing batch.
 BYTES_PER_BATCH = 256 * 2**30
@@ -140,3 +140,13 @@ def all_events(tables: Tables, names: Iterable[str]) -> DataFrame:
         return tables[name].selectExpr(f"'{name}' AS table_name", *EVENT_KEY, pool)
 
     return union_all(*map(keys_of, names))
+
+
+def register_views(version: Version) -> None:
+    """Make a store's tables, and ``event_keys`` over all its facts, temporary views for Spark SQL.
+
+    The views stay at this version, so a statement that joins several of them sees one state of the chain.
+    """
+    for name in TABLES:
+        version[name].createOrReplaceTempView(name)
+    all_events(version, FACTS).createOrReplaceTempView("event_keys")

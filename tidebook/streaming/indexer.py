@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Sequence
 from datetime import timedelta
@@ -18,6 +19,8 @@ from tidebook.sources.store import Store, Transaction
 from tidebook.streaming import runner
 from tidebook.streaming.views import AnalyticalTables, OperationalSnapshots, TickLiquidity, View
 
+logger = logging.getLogger(__name__)
+
 
 def standard_views(config: IndexerConfig) -> list[View]:
     """What a full node derives: tick liquidity, the operational snapshots and the analytical tables."""
@@ -25,13 +28,14 @@ def standard_views(config: IndexerConfig) -> list[View]:
 
 
 class Indexer:
-    """Indexes raw messages into a store. Each batch is committed with its cursor and its views, or not at all."""
+    """Indexes raw messages into a store. Each batch is committed together with its cursor, or not at all."""
 
     def __init__(self, store: Store, config: IndexerConfig | None = None, views: Sequence[View] | None = None) -> None:
         self.store = store
         self.config = config or IndexerConfig()
         self.views = standard_views(self.config) if views is None else views
         self._last_delivery = time.monotonic()
+        self._due_after_commit: list[View] = []
 
     def run(
         self,
@@ -54,15 +58,25 @@ class Indexer:
             if idle_timeout and time.monotonic() - self._last_delivery > idle_timeout.total_seconds():
                 raise TimeoutError(f"no block has been delivered for {idle_timeout}")
 
+        if interval and until_seq is not None:
+            raise ValueError("a run either keeps looking for messages or stops at one")
         self.recover()
         if interval:
-            self.flush()
+            self.flush([view for view in self.views if not view.may_lag])
         name = "messages"
         if until_seq is not None:
             # The stream's checkpoint must not count the messages that this run leaves out as read.
             messages, name = messages.where(F.col("seq") <= until_seq), f"messages-until-{until_seq}"
         self._last_delivery = time.monotonic()
-        runner.run(messages, self.store, lambda tx, batch, _: self._apply(tx, batch), name, interval, check_for_stall)
+        runner.run(
+            messages,
+            self.store,
+            lambda tx, batch, _: self._apply(tx, batch),
+            name,
+            interval,
+            after_commit=self._flush_lagging,
+            when_idle=check_for_stall,
+        )
         self.flush()
 
     def recover(self, rebuild_all: bool = False) -> None:
@@ -83,12 +97,20 @@ class Indexer:
         """Index one batch of messages that did not come from a stream."""
         with self.store.transaction() as tx:
             self._apply(tx, messages)
+        self._flush_lagging()
 
-    def flush(self) -> None:
-        """Bring the views up to date that wait for the chain's head or for their refresh period."""
+    def flush(self, views: Sequence[View] | None = None) -> None:
+        """Bring views, by default all, up to date without waiting for the chain's head or their refresh period."""
         with self.store.transaction() as tx:
             self._rebuild(tx, self._out_of_step(tx))
-            concurrently(tx.spark, *(partial(view.flush, tx) for view in self.views))
+            concurrently(tx.spark, *(partial(view.flush, tx) for view in (self.views if views is None else views)))
+
+    def _flush_lagging(self) -> None:
+        due, self._due_after_commit = self._due_after_commit, []
+        try:
+            self.flush(due)
+        except Exception:
+            logger.exception("a refresh failed; its earlier tables stay, and it is tried again with the next batch")
 
     def _apply(self, tx: Transaction, messages: DataFrame) -> None:
         self._rebuild(tx, self._out_of_step(tx))
@@ -99,7 +121,9 @@ class Indexer:
 
     def _propagate(self, tx: Transaction, change: Change) -> None:
         concurrently(tx.spark, *(partial(view.update, tx, change) for view in self.views))
-        concurrently(tx.spark, *(partial(view.flush, tx) for view in self.views if view.is_due(tx, change)))
+        due = [view for view in self.views if view.is_due(tx, change)]
+        concurrently(tx.spark, *(partial(view.flush, tx) for view in due if not view.may_lag))
+        self._due_after_commit = [view for view in due if view.may_lag]
         self._mark_in_step(tx)
 
     def _rebuild(self, tx: Transaction, views: Sequence[View]) -> None:

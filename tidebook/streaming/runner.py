@@ -18,7 +18,8 @@ def run(
     step: BatchStep,
     name: str,
     interval: timedelta | None = None,
-    when_idle: Callable[[], None] | None = None,
+    after_commit: Callable[[], None] = lambda: None,
+    when_idle: Callable[[], None] = lambda: None,
 ) -> None:
     """Apply ``step`` to each micro-batch exactly once.
 
@@ -26,8 +27,10 @@ def run(
     therefore committed along with its writes, and a batch whose id is there already is skipped.
     The stream's checkpoint, ``name``, lies inside the store so that the two cannot drift apart.
 
-    With an ``interval`` the query keeps looking for input; without, it ends after what is there now.
-    ``when_idle`` is called about once a second while there is no input, and may raise to end the run.
+    Args:
+        interval: how often to look for input. Without it, the run ends after what is there now.
+        after_commit: called between batches, when the store is free for other transactions.
+        when_idle: called about once a second while there is no input; it may raise to end the run.
     """
     last_batch = f"last_batch/{name}"
 
@@ -36,13 +39,14 @@ def run(
             with store.transaction() as tx:
                 step(tx, batch, batch_id)
                 tx.properties[last_batch] = batch_id
+            after_commit()
 
     trigger = {"processingTime": f"{interval.total_seconds()} seconds"} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(commit).trigger(**trigger)
     query = writer.option("checkpointLocation", f"{store.root}/checkpoints/{name}").start()
     try:
         while not query.awaitTermination(1):
-            if when_idle and not query.status["isDataAvailable"]:
+            if not query.status["isDataAvailable"]:
                 when_idle()
     finally:
         query.stop()

@@ -26,6 +26,9 @@ class View(ABC):
     Views run side by side, so only :meth:`flush` may read what another view's :meth:`update` writes.
     """
 
+    # Such a view is flushed after the batch, in a transaction of its own, and its failure does not stop indexing.
+    may_lag = False
+
     @abstractmethod
     def rebuild(self, tx: Transaction) -> None:
         """Called on the first start, and whenever the chain has changed without this view."""
@@ -172,6 +175,8 @@ class AnalyticalTables(View):
     periods. A refresh reaches further back whenever older blocks have changed since the one before.
     """
 
+    may_lag = True
+
     REFRESHED_AT = "analytical/refreshed_at"
     STALE_SINCE = "analytical/stale_since"
     HEAD_TIME = "analytical/head_time"
