@@ -88,8 +88,7 @@ def checked(spark, *logs):
 
 
 def reasons(spark, route, *messages, stored=()):
-    tables = frames(spark, stream_messages=messages, pool_keys=stored)
-    logs = Backlog(tables["stream_messages"], tables["pool_keys"]).screened_logs([route])
+    logs = Backlog(frames(spark, stream_messages=messages, pool_keys=stored)).screened_logs([route])
     return [log.reason for log in logs.orderBy("seq", "log_position").collect()]
 
 

@@ -1,4 +1,4 @@
-"""The models are judged on rows that they were not trained on, and must not see the future."""
+"""The models are measured on rows that they were not trained on, and must not see the future."""
 
 import math
 from itertools import accumulate, pairwise

@@ -53,7 +53,7 @@ def test_a_running_sum_spreads_a_hot_key_over_all_tasks(lopsided):
 
 def test_a_salted_lookup_spreads_a_hot_key_and_keeps_every_row(large_cluster, lopsided):
     table = large_cluster.range(-1, 900).selectExpr("string(id) AS key", "id AS value")
-    joined = salted_lookup(lopsided, table, ["key"], spread_by="block_number", how="left")
+    joined = salted_lookup(lopsided, table, ["key"], spread_by=["block_number"], how="left")
     assert fullest_partition(joined) < 0.07
     assert_same(
         joined.groupBy("key", "value").count(), lopsided.join(table, "key", "left").groupBy("key", "value").count()

@@ -76,6 +76,18 @@ def test_appending_and_truncating_keep_few_parts_and_the_right_rows(spark, store
     assert len(store.current.parts["blocks"]) == 5
 
 
+def test_large_parts_are_not_rewritten(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_AT", 3)
+    monkeypatch.setattr(store_module, "LARGE_PART_BYTES", 20_000)
+    with store.transaction() as tx:
+        tx.append("blocks", blocks(spark, *range(10_000)))
+        (large,) = tx.paths()
+        for number in (10_000, 10_001):
+            tx.append("blocks", blocks(spark, number))
+    assert large in store.current.paths() and len(store.current.paths()) == 2
+    assert numbers_in(store) == list(range(10_002))
+
+
 def test_upserts_replace_and_delete_by_key(spark, store):
     random, table, name = Random(6), {}, "oracle_pool_states"
     for step in range(MERGE_AT + 3):

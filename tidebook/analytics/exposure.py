@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from tidebook.analytics.pools import price_events
 from tidebook.functions.amounts import FEE_SCALE, or_zero
 from tidebook.functions.sides import SIDES, input_side, on_input_side
-from tidebook.operators.joins import lookup, union_all
+from tidebook.operators.joins import union_all
 from tidebook.operators.ordered import BY_EVENT, BY_SECOND, cumulative, latest, running
 from tidebook.operators.ranges import sums_across_bounds
 from tidebook.session import materialize
 from tidebook.sources.schemas import AMOUNT, POOL, POSITION
-from tidebook.sources.tables import Tables, describe_pools, head_time, with_time
+from tidebook.sources.tables import Tables, head_time, join_positions_by_pool, with_time
 
 # A swap's input per unit of liquidity is kept as an integer of 14 to 24 digits, in a band of
 # 10 orders of magnitude. Sums within a band are exact and have room for 10^14 swaps.
@@ -122,7 +122,7 @@ def fee_attribution(tables: Tables) -> DataFrame:
     lane = [POOL, "side", "band"]
     swaps = _inputs_per_liquidity(tables)
     # A pool has at most two sides times eight bands.
-    bounds = lookup(_spell_ends(tables), swaps.select(*lane).distinct(), [POOL])
+    bounds = join_positions_by_pool(_spell_ends(tables), swaps.select(*lane).distinct(), tables)
     spells = (
         sums_across_bounds(
             materialize(bounds).select("*", _both_bounds()), swaps, lane, BY_EVENT.reversed(), ["units", "swap_count"]
@@ -142,6 +142,6 @@ def fee_attribution(tables: Tables) -> DataFrame:
             *(F.expr(f"sum(IF(side = {side}, input_share, 0)) AS input{side}") for side in SIDES),
         )
     )
-    return describe_pools(by_position, tables, "fee").selectExpr(
+    return join_positions_by_pool(by_position, tables["pool_keys"].select(POOL, "fee"), tables).selectExpr(
         *POSITION, "swap_count", *(f"input{side} * double(fee) / {FEE_SCALE}D AS earned{side}" for side in SIDES)
     )

@@ -15,10 +15,10 @@ from tidebook.functions.amounts import or_zero
 from tidebook.functions.prices import price_at_tick, token0_per_liquidity, token1_per_liquidity
 from tidebook.functions.sides import SIDES, each_side
 from tidebook.functions.times import day_of
-from tidebook.operators.joins import lookup, union_all
+from tidebook.operators.joins import lookup, salted_lookup, union_all
 from tidebook.operators.ordered import BY_EVENT, latest, running
 from tidebook.sources.schemas import PAIR, POOL, POSITION, POSITION_TOKEN
-from tidebook.sources.tables import Tables, describe_pools, with_time
+from tidebook.sources.tables import Tables, describe_pools, join_positions_by_pool, with_time
 
 _TOKEN_OF_POSITION = ("locker", "salt")
 
@@ -59,12 +59,12 @@ def _ledgers(tables: Tables) -> DataFrame:
     )
 
 
-def _with_holdings(positions: DataFrame, tables: Tables) -> DataFrame:
-    """Add the pool's ``tick``, and the ``amount0`` and ``amount1`` that a position's liquidity is at that tick."""
+def _with_holdings(positions: DataFrame, pools: DataFrame, tables: Tables) -> DataFrame:
+    """Join ``pools``, and add the ``amount0`` and ``amount1`` that a position's liquidity is at their ``tick``."""
     lower, upper = F.col("lower_bound"), F.col("upper_bound")
     clamped = F.greatest(lower, F.least("tick", upper))
     liquidity = F.greatest(F.col("liquidity").cast("double"), F.lit(0.0))
-    return lookup(positions, bases(price_events(tables), "tick"), [POOL]).withColumns(
+    return join_positions_by_pool(positions, pools, tables).withColumns(
         {
             "amount0": liquidity * token0_per_liquidity(clamped, upper),
             "amount1": liquidity * token1_per_liquidity(lower, clamped),
@@ -87,7 +87,7 @@ def position_returns(tables: Tables) -> DataFrame:
         return F.col(f"{stem}0").cast("double") * price_at_tick(F.col("tick")) + F.col(f"{stem}1").cast("double")
 
     return (
-        _with_holdings(_ledgers(tables), tables)
+        _with_holdings(_ledgers(tables), bases(price_events(tables), "tick"), tables)
         .select(
             *POSITION,
             worth("deposited").alias("hold_value"),
@@ -109,8 +109,9 @@ def wallet_portfolios(tables: Tables) -> DataFrame:
         .where("liquidity > 0")
     )
     held = _with_holder(open_positions, tables).where(F.col("holder") != ZERO_ADDRESS)
+    pools = describe_pools(bases(price_events(tables), "tick"), tables, *PAIR)
     return (
-        describe_pools(_with_holdings(held, tables), tables, *PAIR)
+        _with_holdings(held, pools, tables)
         .select("holder", each_side("token", "amount"))
         .groupBy("holder", "token")
         .agg(F.count("*").alias("position_count"), F.sum("amount").alias("amount"))
@@ -146,7 +147,7 @@ def fees_by_holder(tables: Tables) -> DataFrame:
         .withColumn("holder", F.coalesce(F.nullif("recipient", F.lit(ZERO_ADDRESS)), "locker"))
     )
     return (
-        describe_pools(collections, tables, *PAIR)
+        salted_lookup(collections, tables["pool_keys"], [POOL], ["event_id"], census=tables["position_fees_collected"])
         .select("holder", POOL, each_side("token", "fees"))
         .where("fees > 0")
         .groupBy("holder", "token")

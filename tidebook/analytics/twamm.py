@@ -15,7 +15,7 @@ from tidebook.functions.sides import SIDES
 from tidebook.operators.joins import lookup
 from tidebook.operators.ordered import Order, cumulative, running
 from tidebook.sources.schemas import POOL
-from tidebook.sources.tables import Tables, head_time, with_time
+from tidebook.sources.tables import Tables, head_time, join_by_pool, with_time
 
 RATE_SCALE = 2**32
 
@@ -40,7 +40,7 @@ def twamm_pool_states(tables: Tables, pool_states: DataFrame | None = None) -> D
     """
     executions = last_executions(tables)
     active_updates = (
-        lookup(tables["twamm_order_updates"], executions, [POOL])
+        join_by_pool(tables["twamm_order_updates"], executions)
         .where("event_id > execution_id AND start_time <= execution_time AND execution_time < end_time")
         .groupBy(POOL)
         .agg(

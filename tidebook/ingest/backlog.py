@@ -14,16 +14,20 @@ from tidebook.ingest.logs import checked_logs, distinct_deliveries
 from tidebook.ingest.pools import all_pool_keys, find_pools
 from tidebook.ingest.reorgs import liveness
 from tidebook.ingest.routes import routes_named
+from tidebook.sources.tables import Tables
 
 
 @dataclass
 class Backlog:
-    """Raw ``messages``, in any order and with copies, and the pool keys that were stored before them."""
+    """The table ``stream_messages``, in any order and with copies, and the ``pool_keys`` stored before them."""
 
-    messages: DataFrame
-    stored_pool_keys: DataFrame
+    tables: Tables
     contracts: Contracts = DEFAULT_CONTRACTS
 
+    @property
+    def messages(self) -> DataFrame:
+        return self.tables["stream_messages"]
+
     @cached_property
     def orphaned(self) -> DataFrame:
         """The ``seq`` of every orphaned delivery. They are few, so Spark can usually broadcast them."""
@@ -38,7 +42,7 @@ class Backlog:
             return logs
         through_extension = any(route.contract == "twamm" for route in lookups)
         registrations = self.live_events("extension_registrations") if through_extension else None
-        keys = all_pool_keys(self.messages, self.stored_pool_keys, self.contracts)
+        keys = all_pool_keys(self.messages, self.tables["pool_keys"], self.contracts)
         return find_pools(logs, keys, registrations, self.contracts, routes)
 
     def events(self, *routes: str) -> DataFrame:

@@ -77,7 +77,7 @@ def anomaly_scores(tables: Tables, threshold: float = ANOMALY_THRESHOLD) -> Data
     excess = {f"{each}_score": f"greatest(({each} - usual_{each}) / {each}_spread, 0)" for each in ("size", "move")}
     aggravation = " + ".join(f"IF({flag}, {weight}D, 0)" for flag, weight in _AGGRAVATION.items())
     return (
-        salted_lookup(swaps, norms, [POOL, "side"], spread_by="event_id")
+        salted_lookup(swaps, norms, [POOL, "side"], spread_by=["event_id"])
         .withColumns({name: F.expr(sql) for name, sql in excess.items()})
         .selectExpr(
             "event_id",

@@ -13,7 +13,7 @@ from tidebook.operators.joins import lookup
 from tidebook.operators.ordered import BY_EVENT, cumulative, running
 from tidebook.session import materialize
 from tidebook.sources.schemas import POOL, POSITION
-from tidebook.sources.tables import Tables, describe_pools, head_time, with_time
+from tidebook.sources.tables import Tables, head_time, join_positions_by_pool, with_time
 
 # Ages in days. The day between training and scoring lets every training label be known beforehand.
 _TRAINING = f"age > {6 * DAY}"
@@ -60,7 +60,7 @@ def labelled_openings(tables: Tables) -> DataFrame:
             "first.delta1",
         )
     )
-    return describe_pools(openings, tables, "fee", "tick_spacing")
+    return join_positions_by_pool(openings, tables["pool_keys"].select(POOL, "fee", "tick_spacing"), tables)
 
 
 def _with_features(openings: DataFrame, training: DataFrame, base_rate: float) -> DataFrame:

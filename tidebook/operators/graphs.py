@@ -1,6 +1,6 @@
 """Iterative graph algorithms over edge tables with the columns ``source`` and ``target``.
 
-Every round is joins and map-side combining aggregations, so a hub's edges are never gathered in
+Every pass is joins and map-side combining aggregations, so a hub's edges are never gathered in
 one task, and its result is written to shared storage. Only a few sums reach the calling process.
 """
 
@@ -16,17 +16,17 @@ from tidebook.operators.joins import lookup, union_all
 from tidebook.operators.stars import flatten_to_stars
 from tidebook.session import write_scratch
 
-_STEPS_PER_ROUND = 12
+_STEPS_PER_PASS = 12
 # Extrapolation nearly always converges far sooner; plain iteration, which follows it, always does.
-_EXTRAPOLATED_ROUNDS = 10
+_EXTRAPOLATED_PASSES = 10
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of an undirected graph with its ``component``, which is named after one of its nodes.
 
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020). In each round every node
+    This is randomised contraction (Boegeholz, Brand and Todor, 2020). In each pass every node
     merges into the neighbour with the least hash, which removes a constant share of the nodes, so
-    even a long chain takes a logarithmic number of rounds. Nodes without an edge are left out.
+    even a long chain takes a logarithmic number of passes. Nodes without an edge are left out.
     """
     merges: list[DataFrame] = []
     edges = edges.select("source", "target")
@@ -82,7 +82,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
 
     The scores are proportional to the solution of ``x = 1 + damping * M x``, which also accounts
     for nodes without outgoing edges. Every node keeps an estimate and a residual, and a step passes
-    the residuals along the edges. After each round of steps, the combination of that round's
+    the residuals along the edges. After each pass of steps, the combination of that pass's
     estimates with the least residual is taken (reduced rank extrapolation), which needs about a
     third of the steps of plain iteration. The residual's norm bounds each score's relative error.
     """
@@ -93,27 +93,27 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
     # A node's link to itself carries its earlier residuals, so a step refers to the state only once.
     links = write_scratch(
         union_all(
-            edges.selectExpr("source", "target", f"{damping}D * share AS passes", "0D AS keeps"),
-            numbers.selectExpr("number AS source", "number AS target", "0D AS passes", "1D AS keeps"),
+            edges.selectExpr("source", "target", f"{damping}D * share AS sends", "0D AS keeps"),
+            numbers.selectExpr("number AS source", "number AS target", "0D AS sends", "1D AS keeps"),
         )
     )
     state = numbers.selectExpr("number AS source", "0D AS estimate", "1D AS residual0")
-    residuals = [f"residual{step}" for step in range(_STEPS_PER_ROUND + 1)]
+    residuals = [f"residual{step}" for step in range(_STEPS_PER_PASS + 1)]
 
-    for round_number in count():
-        for step in range(_STEPS_PER_ROUND):
+    for pass_number in count():
+        for step in range(_STEPS_PER_PASS):
             carried = ["estimate", *residuals[: step + 1]]
             state = (
                 lookup(state, links, ["source"])
                 .groupBy(F.col("target").alias("source"))
                 .agg(
                     *(F.expr(f"sum(keeps * {name}) AS {name}") for name in carried),
-                    F.expr(f"sum(passes * {residuals[step]}) AS {residuals[step + 1]}"),
+                    F.expr(f"sum(sends * {residuals[step]}) AS {residuals[step + 1]}"),
                 )
             )
         state = write_scratch(state)
         gram = _gram_matrix(state, residuals)
-        weights = _least_residual_mix(gram) if round_number < _EXTRAPOLATED_ROUNDS else np.eye(len(residuals))[-1]
+        weights = _least_residual_mix(gram) if pass_number < _EXTRAPOLATED_PASSES else np.eye(len(residuals))[-1]
         # Estimate j is the first plus the residuals before j, so a residual counts with all later weights.
         state = state.selectExpr(
             "source",

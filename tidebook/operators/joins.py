@@ -31,22 +31,27 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`lookup` for the largest inputs, which do not wait for a partition to become oversized.
 
     Unless ``table`` is small enough to be broadcast, the keys that would fill more than half a
     partition are found beforehand. Their rows are spread over as many salts as they need, by the
-    column ``spread_by``, and only their rows of ``table`` are repeated. Finding them reads the key
-    columns of ``rows`` once more, so ``rows`` should be a plain scan or materialized.
+    columns ``spread_by``, and only their rows of ``table`` are repeated. Finding them reads the key
+    columns of ``rows`` once more; if that is costly, pass the table that they come from as ``census``.
     """
     if _is_broadcastable(table):
         return rows.join(table, list(on), how)
-    if not (salts := _salts_of_hot_keys(rows, on)):
+    if not (salts := _salts_of_hot_keys(rows if census is None else census, on)):
         return lookup(rows, table, on, how)
     cases = " ".join(f"WHEN {key_hash}L THEN {count}" for key_hash, count in salts.items())
     salt_count = f"CASE {_key_hash(on)} {cases} ELSE 1 END"
-    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {salt_count}) AS _salt")
+    salted = rows.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {salt_count}) AS _salt")
     repeated = table.selectExpr("*", f"explode(sequence(0, {salt_count} - 1)) AS _salt")
     return lookup(salted, repeated, [*on, "_salt"], how).drop("_salt")
 

@@ -12,11 +12,6 @@ from tidebook.sources.store import Store
 from tidebook.sources.tables import Backup
 
 
-def _backlog(spark: SparkSession, folder: str) -> Backlog:
-    backup = Backup(spark, folder)
-    return Backlog(backup["stream_messages"], backup["pool_keys"])
-
-
 def message_route(spark: SparkSession, folder: str) -> DataFrame:
     """What each message does, and the cursor that it leaves behind."""
     return messages.classify_messages(Backup(spark, folder)["stream_messages"])
@@ -31,7 +26,7 @@ def log_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Write the logs that cannot be decoded or tied to a pool to a quarantine table, and return it."""
     store = Store.scratch(spark, "quarantine")
     with store.transaction() as tx:
-        tx.replace("quarantine", monitoring.rejected_logs(_backlog(spark, folder).screened_logs()))
+        tx.replace("quarantine", monitoring.rejected_logs(Backlog(Backup(spark, folder)).screened_logs()))
     return store["quarantine"]
 
 
@@ -48,77 +43,77 @@ def pool_key_hashes(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_changelog(spark: SparkSession, folder: str) -> DataFrame:
     """The stream as a feed of inserted and retracted events."""
-    return monitoring.changelog(_backlog(spark, folder))
+    return monitoring.changelog(Backlog(Backup(spark, folder)))
 
 
 def ingest_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """For each delivery: logs routed, blocks deleted, lag, and the refreshes that it calls for."""
-    return monitoring.delivery_metrics(_backlog(spark, folder))
+    return monitoring.delivery_metrics(Backlog(Backup(spark, folder)))
 
 
 def orphaned_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each transaction of an orphaned block was dropped, moved, or included at the same height."""
-    return monitoring.orphaned_transactions(_backlog(spark, folder))
+    return monitoring.orphaned_transactions(Backlog(Backup(spark, folder)))
 
 
 def decode_swaps(spark: SparkSession, folder: str) -> DataFrame:
     """Live swaps with their pool's tokens, exact amounts and exact price."""
-    return event_views.swaps(_backlog(spark, folder))
+    return event_views.swaps(Backlog(Backup(spark, folder)))
 
 
 def decode_pool_initializations(spark: SparkSession, folder: str) -> DataFrame:
     """Live pool creations with their configuration and starting price."""
-    return event_views.pool_initializations(_backlog(spark, folder))
+    return event_views.pool_initializations(Backlog(Backup(spark, folder)))
 
 
 def decode_position_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Live deposits and withdrawals of liquidity."""
-    return event_views.position_updates(_backlog(spark, folder))
+    return event_views.position_updates(Backlog(Backup(spark, folder)))
 
 
 def decode_pool_fees(spark: SparkSession, folder: str) -> DataFrame:
     """Live fee collections and fee donations."""
-    return event_views.pool_fees(_backlog(spark, folder))
+    return event_views.pool_fees(Backlog(Backup(spark, folder)))
 
 
 def decode_twamm_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Live updates of time-weighted orders and withdrawals of their proceeds, with their pool."""
-    return event_views.twamm_orders(_backlog(spark, folder))
+    return event_views.twamm_orders(Backlog(Backup(spark, folder)))
 
 
 def decode_twamm_executions(spark: SparkSession, folder: str) -> DataFrame:
     """Live executions of time-weighted orders, with their pool."""
-    return event_views.twamm_executions(_backlog(spark, folder))
+    return event_views.twamm_executions(Backlog(Backup(spark, folder)))
 
 
 def decode_oracle_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Live oracle snapshots, with the 160-bit counter exact."""
-    return event_views.oracle_snapshots(_backlog(spark, folder))
+    return event_views.oracle_snapshots(Backlog(Backup(spark, folder)))
 
 
 def decode_token_transfers(spark: SparkSession, folder: str) -> DataFrame:
     """Live mints, transfers and burns of position tokens and order tokens."""
-    return event_views.token_transfers(_backlog(spark, folder))
+    return event_views.token_transfers(Backlog(Backup(spark, folder)))
 
 
 def decode_incentives(spark: SparkSession, folder: str) -> DataFrame:
     """Live fundings and refunds of incentive drops, with running totals."""
-    return event_views.incentives(_backlog(spark, folder))
+    return event_views.incentives(Backlog(Backup(spark, folder)))
 
 
 def decode_admin_events(spark: SparkSession, folder: str) -> DataFrame:
     """Live protocol fee withdrawals, extension registrations and token wrapper deployments."""
-    return event_views.admin_events(_backlog(spark, folder))
+    return event_views.admin_events(Backlog(Backup(spark, folder)))
 
 
 def twamm_order_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """A statement for each streamed order: sale rate, proceeds and holder."""
-    return event_views.order_accounts(_backlog(spark, folder))
+    return event_views.order_accounts(Backlog(Backup(spark, folder)))
 
 
 def tick_liquidity_amendments(spark: SparkSession, folder: str) -> DataFrame:
     """How tick liquidity changed because reorganisations re-executed position updates with other values."""
-    return ticks.amendments(_backlog(spark, folder).events("position_updates"))
+    return ticks.amendments(Backlog(Backup(spark, folder)).events("position_updates"))
 
 
 def reorg_depths(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,9 +70,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def write_scratch(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but as Parquet, for the rounds of an iteration.
+    """Like :func:`materialize`, but as Parquet, for the passes of an iteration.
 
-    A checkpoint inherits its plan's size estimate, which multiplies with every round of joins until
+    A checkpoint inherits its plan's size estimate, which multiplies with every pass of joins until
     planning itself stalls. A written table has its true size, by which Spark can also broadcast it.
     """
     spark = rows.sparkSession

@@ -24,6 +24,10 @@ class Folder:
     def _path(self, relative: str):
         return self._path_class(f"{self.root}/{relative}")
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._system.getContentSummary(self._path_class(self.root)).getLength()
+
     def has(self, relative: str) -> bool:
         return self._system.exists(self._path(relative))
 

@@ -29,6 +29,8 @@ from tidebook.sources.schemas import TABLES, TableSpec
 
 # This many parts of one tier, or this many patches, are rewritten as one part.
 MERGE_AT = 16
+# Merging is against small files, so appended parts of this size are never rewritten.
+LARGE_PART_BYTES = 2**30
 # Readers of an older version have this many commits of time before its parts may be removed.
 VERSIONS_KEPT = 64
 
@@ -154,13 +156,20 @@ class Transaction(Version):
     def append(self, name: str, rows: DataFrame | Staged, high: int | None = None) -> None:
         """Add rows. Passing their greatest ``grows_by`` value lets later reads and deletions skip them."""
         staged = rows if isinstance(rows, Staged) else self.stage(name, rows)
-        parts = [*self.parts.get(name, []), Part(staged.path, high)]
-        while [part.tier for part in parts[-MERGE_AT:]] == [parts[-1].tier] * MERGE_AT:
-            parts, tail = parts[:-MERGE_AT], parts[-MERGE_AT:]
-            merged = self.stage(name, self._scan(name, tail, TABLES[name].ddl))
-            highs = [part.high for part in tail]
-            parts.append(Part(merged.path, None if None in highs else max(highs), tier=tail[0].tier + 1))
+        self.parts[name] = [*self.parts.get(name, []), Part(staged.path, high)]
+        self._merge_small_parts(name, tier=0)
+
+    def _merge_small_parts(self, name: str, tier: int) -> None:
+        peers = [part for part in self.parts[name] if part.tier == tier]
+        if len(peers) < MERGE_AT:
+            return
+        small = [part for part in peers if Folder(self.spark, self._location(part)).size() < LARGE_PART_BYTES]
+        parts = [replace(part, tier=None) if part in peers else part for part in self.parts[name] if part not in small]
+        if small:
+            merged, highs = self.stage(name, self._scan(name, small, TABLES[name].ddl)), [part.high for part in small]
+            parts.append(Part(merged.path, None if None in highs else max(highs), tier=tier + 1))
         self.parts[name] = parts
+        self._merge_small_parts(name, tier + 1)
 
     def truncate(self, name: str, start: int) -> None:
         """Delete the rows whose ``grows_by`` column is ``start`` or more, without rewriting a file."""
@@ -182,7 +191,7 @@ class Transaction(Version):
         if replacing is not None:
             patch = union_all(patch, replacing.select(*TABLES[name].key, F.lit(False).alias("_present")))
         staged = self.write(name, patch.withColumn("_revision", F.lit(len(parts))))
-        self.parts[name] = [*parts, Part(staged.path, is_patch=True)]
+        self.parts[name] = [*parts, Part(staged.path, tier=None, is_patch=True)]
         if len(parts) >= MERGE_AT:
             self.replace(name, self.read(name))
 

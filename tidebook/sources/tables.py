@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidebook.functions.times import time_at
 from tidebook.operators.joins import lookup, salted_lookup, union_all
 from tidebook.sources.files import Folder
-from tidebook.sources.schemas import CHAIN_TABLES, EVENT_KEY, FACTS, POOL, TABLES
+from tidebook.sources.schemas import CHAIN_TABLES, EVENT_KEY, FACTS, POOL, POSITION, TABLES
 from tidebook.sources.store import Store, Version
 
 # Without a limit, a backlog of any size would be a single all-or-nothing batch.
@@ -103,7 +103,12 @@ def with_pool(events: DataFrame, tables: Tables, *columns: str) -> DataFrame:
 
 def join_by_pool(events: DataFrame, pools: DataFrame, how: str = "inner") -> DataFrame:
     """Join rows of a fact table to a table that has one row for each pool."""
-    return salted_lookup(events, pools, [POOL], spread_by="event_id", how=how)
+    return salted_lookup(events, pools, [POOL], spread_by=["event_id"], how=how)
+
+
+def join_positions_by_pool(positions: DataFrame, pools: DataFrame, tables: Tables) -> DataFrame:
+    """Join rows that were derived from the position updates to a table that has a few rows for each pool."""
+    return salted_lookup(positions, pools, [POOL], spread_by=POSITION, census=tables["position_updates"])
 
 
 def describe_pools(rows: DataFrame, tables: Tables, *columns: str) -> DataFrame:

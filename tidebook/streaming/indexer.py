@@ -107,10 +107,13 @@ class Indexer:
 
     def _flush_lagging(self) -> None:
         due, self._due_after_commit = self._due_after_commit, []
+        started = time.monotonic()
         try:
             self.flush(due)
         except Exception:
             logger.exception("a refresh failed; its earlier tables stay, and it is tried again with the next batch")
+        # Time spent refreshing is not time spent waiting for blocks.
+        self._last_delivery += time.monotonic() - started
 
     def _apply(self, tx: Transaction, messages: DataFrame) -> None:
         self._rebuild(tx, self._out_of_step(tx))
