@@ -5,13 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.rows import assert_same
+from tests.support.rows import Row, assert_same
 from tidebook.analytics.rollups import hourly_volume_by_token
 from tidebook.operators.joins import lookup, salted_lookup
 from tidebook.operators.ordered import BY_BLOCK, cumulative, running
 from tidebook.queries import raw, reports
 from tidebook.session import shared_folder
-from tidebook.sources.tables import Backup, BlockRange
+from tidebook.sources.tables import Backup, BlockRange, with_hour
 
 ROWS = 120_000
 
@@ -87,6 +87,18 @@ def test_the_core_queries_stay_in_the_jvm_and_join_on_keys(spark, sample, query)
     assert not re.search("Python|Arrow|CartesianProduct|NestedLoop", plan_of(query(spark, sample)))
 
 
+@pytest.mark.parametrize("broadcast_limit", [1000, 0])
+def test_hours_from_packed_blocks_are_exact_and_need_no_shuffle(large_cluster, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("tidebook.sources.tables.MAX_BROADCAST_RUNS", broadcast_limit)
+    events = large_cluster.range(1000).selectExpr("id AS block_number")
+    blocks = events.where("block_number % 7 != 0").withColumn(
+        "block_time", F.expr("timestamp_seconds(100 * block_number)")
+    )
+    timed = with_hour(events, {"blocks": blocks})
+    assert ("Exchange hashpartitioning" in plan_of(timed)) == (broadcast_limit == 0)
+    assert_same(timed, [Row(block_number=number, hour=number // 36 * 3600) for number in range(1000) if number % 7])
+
+
 def test_a_periodic_refresh_reads_only_recent_blocks_and_needed_columns(large_cluster, sample):
     large_cluster.conf.set("spark.sql.maxMetadataStringLength", "1000")
     plan = plan_of(hourly_volume_by_token(BlockRange(Backup(large_cluster, sample), start=319_000_000)))

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.support import expected_reports, expected_streams
-from tests.support.rows import assert_same, rows_of, run_sql
+from tests.support.rows import assert_same, group, rows_of, run_sql
 from tidebook.plain_sql import plain_sql
 from tidebook.queries import catalog, live, raw, reports
 
@@ -91,6 +91,9 @@ def test_agrees_with_row_by_row_version(result_of, dataset, query):
 
 @pytest.mark.parametrize("query", sorted(ESTIMATES, key=name_of), ids=name_of)
 def test_estimates_are_numbers_on_any_input(result_of, query):
-    values = [value for row in result_of(query) for value in row.values()]
-    assert None not in values
+    rows = result_of(query)
+    values = [value for row in rows for value in row.values()]
+    # The only thing that cannot be known is how far a pool's first swap moved its price.
+    unknown_moves = len(group(rows, "pool_key_hash")) if query is reports.swap_anomaly_scores else 0
+    assert [name for row in rows for name in row if row[name] is None] == ["move_ticks"] * unknown_moves
     assert all(math.isfinite(value) for value in values if isinstance(value, float))

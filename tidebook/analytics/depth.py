@@ -11,7 +11,7 @@ from tidebook.analytics.market import priced_swaps
 from tidebook.analytics.ticks import liquidity_segments, tick_liquidity
 from tidebook.functions.amounts import FEE_SCALE
 from tidebook.functions.prices import LOG_TICK, token0_per_liquidity, token1_per_liquidity
-from tidebook.functions.times import HOUR, shifted
+from tidebook.functions.times import HOUR, hour_of, shifted
 from tidebook.operators.joins import lookup
 from tidebook.operators.ordered import BY_TICK, cumulative, running, total
 from tidebook.sources.schemas import PAIR, POOL
@@ -33,10 +33,18 @@ def pair_median_tick(tables: Tables) -> DataFrame:
     last_blocks = swaps.groupBy(POOL).agg(F.max("block_number").alias("block_number"))
     pools = describe_pools(with_time(last_blocks, tables), tables, *PAIR)
     last_times = pools.groupBy(*PAIR).agg(F.max("block_time").alias("last_swap_time"))
+    # The first block of each hour or the one before it rules out most swaps before their time is looked up.
+    first_blocks = (
+        tables["blocks"]
+        .withColumn("hour", F.explode(F.array(hour_of("block_time"), shifted(hour_of("block_time"), HOUR))))
+        .groupBy("hour")
+        .agg(F.min("block_number").alias("first_block"))
+    )
+    pairs = lookup(last_times.withColumn("hour", hour_of("last_swap_time")), first_blocks, ["hour"])
     in_last_hour = F.col("block_time") >= shifted("last_swap_time", -HOUR)
-    recent_pools = lookup(pools, last_times, PAIR).where(in_last_hour).select(POOL, *PAIR, "last_swap_time")
+    recent_pools = lookup(pools, pairs, PAIR).where(in_last_hour).select(POOL, *PAIR, "last_swap_time", "first_block")
     histogram = (
-        with_time(join_by_pool(swaps, recent_pools), tables)
+        with_time(join_by_pool(swaps, recent_pools).where("block_number >= first_block"), tables)
         .where(in_last_hour)
         .groupBy(*PAIR, "last_swap_time", F.col("tick_after").alias("tick"))
         .agg(F.count("*").alias("swaps"))

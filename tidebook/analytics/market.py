@@ -12,12 +12,12 @@ from tidebook.analytics.rollups import block_pair_deltas, hourly_volume_by_token
 from tidebook.functions.amounts import magnitude, or_zero
 from tidebook.functions.prices import LOG_TICK, price_at_sqrt_ratio
 from tidebook.functions.sides import SIDES, each_side
-from tidebook.functions.times import DAY, HOUR, hour_of, period_number, time_at
+from tidebook.functions.times import DAY, HOUR, period_number, time_at
 from tidebook.operators.joins import lookup, union_all
 from tidebook.operators.ranges import nodes_around, nodes_covering
 from tidebook.session import materialize
 from tidebook.sources.schemas import PAIR, POOL
-from tidebook.sources.tables import Tables, blocks_since, describe_pools, head_seconds, with_time
+from tidebook.sources.tables import Tables, blocks_since, describe_pools, head_seconds, with_hour
 
 VOLATILITY_WINDOW = 7 * DAY
 
@@ -63,7 +63,7 @@ def last_24h_pool_stats(tables: Tables) -> DataFrame:
     first_hour = _first_recent_hour(now)
     volume = hourly_volume_by_token(blocks_since(tables, first_hour))
     # All that matters about a change's hour is whether it is recent, so two rows for each pool will do.
-    tvl = tvl_delta_by_token(tables, F.when(F.col("block_time") >= time_at(first_hour), time_at(first_hour)))
+    tvl = tvl_delta_by_token(tables, F.when(F.col("hour") >= time_at(first_hour), time_at(first_hour)))
     return pool_stats_from_rollups(tables["pool_keys"], volume, tvl, now)
 
 
@@ -135,8 +135,8 @@ def top_pools_by_token(tables: Tables, places: int = 5) -> DataFrame:
 def hourly_candles(tables: Tables) -> DataFrame:
     """Open, high, low and close of each pool for every hour in which it traded."""
     return (
-        with_time(priced_swaps(tables), tables)
-        .groupBy(POOL, hour_of("block_time").alias("hour"))
+        with_hour(priced_swaps(tables), tables)
+        .groupBy(POOL, "hour")
         .agg(
             F.min_by("tick_after", "event_id").alias("open_tick"),
             F.max("tick_after").alias("high_tick"),
@@ -156,8 +156,8 @@ def cross_pool_spread(tables: Tables) -> DataFrame:
     for: they are aggregated at the nodes of a tree over the hours, where each trading hour finds them.
     """
     hourly = (
-        with_time(priced_swaps(tables), tables)
-        .groupBy(POOL, period_number("block_time", HOUR).alias("hour"))
+        with_hour(priced_swaps(tables), tables)
+        .groupBy(POOL, period_number("hour", HOUR).alias("hour"))
         .agg(F.max_by("tick_after", "event_id").cast("bigint").alias("tick"))
         .withColumn("next_hour", F.lead("hour").over(Window.partitionBy(POOL).orderBy("hour")))
     )

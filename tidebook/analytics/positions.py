@@ -14,11 +14,10 @@ from tidebook.config import ZERO_ADDRESS
 from tidebook.functions.amounts import or_zero
 from tidebook.functions.prices import price_at_tick, token0_per_liquidity, token1_per_liquidity
 from tidebook.functions.sides import SIDES, each_side
-from tidebook.functions.times import day_of
 from tidebook.operators.joins import lookup, salted_lookup, union_all
 from tidebook.operators.ordered import BY_EVENT, latest, running
 from tidebook.sources.schemas import PAIR, POOL, POSITION, POSITION_TOKEN
-from tidebook.sources.tables import Tables, describe_pools, join_positions_by_pool, with_time
+from tidebook.sources.tables import Tables, describe_pools, join_positions_by_pool, with_day, with_time
 
 _TOKEN_OF_POSITION = ("locker", "salt")
 
@@ -164,8 +163,8 @@ def cohort_retention(tables: Tables) -> DataFrame:
     )
     # Both windows run over one row for each day. All wallets of a cohort are active on its first day.
     return (
-        with_time(mints, tables)
-        .groupBy("to_address", day_of("block_time").alias("day"))
+        with_day(mints, tables)
+        .groupBy("to_address", "day")
         .agg(F.count("*").alias("mints"))
         .withColumn("cohort_day", F.min("day").over(Window.partitionBy("to_address")))
         .groupBy("cohort_day", F.datediff("day", "cohort_day").alias("day_offset"))

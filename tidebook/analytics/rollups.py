@@ -12,59 +12,51 @@ from tidebook.analytics import flows
 from tidebook.functions.amounts import or_zero
 from tidebook.functions.digits import sum_products
 from tidebook.functions.sides import SIDES, each_side
-from tidebook.functions.times import HOUR, day_of, hour_of
+from tidebook.functions.times import HOUR, day_of
 from tidebook.operators.joins import union_all
 from tidebook.sources.schemas import PAIR, POOL
-from tidebook.sources.tables import Tables, describe_pools, head_time, with_pool, with_time
+from tidebook.sources.tables import Tables, describe_pools, head_time, with_day, with_hour, with_pool
 
 _HAS_PRICE = "delta0 != 0 AND delta1 != 0"
 
 
-def _with_hour(events: DataFrame, tables: Tables) -> DataFrame:
-    return with_time(events, tables).withColumn("hour", hour_of("block_time"))
-
-
-def _with_day(events: DataFrame, tables: Tables) -> DataFrame:
-    return with_time(events, tables).withColumn("day", day_of("block_time"))
-
-
 def _sums(*names: str) -> list[Column]:
     return [or_zero(F.sum(name)).alias(name) for name in names]
 
 
 def hourly_volume_by_token(tables: Tables) -> DataFrame:
     """Swap volume, fees and swap count by pool, hour and input token. Donated fees count as fees."""
-    contributions = _with_hour(union_all(flows.swap_inputs(tables), flows.donated_fees(tables)), tables)
+    contributions = with_hour(union_all(flows.swap_inputs(tables), flows.donated_fees(tables)), tables)
     return contributions.groupBy(POOL, "hour", "token").agg(*_sums("volume", "fees", "swap_count"))
 
 
 def hourly_revenue_by_token(tables: Tables) -> DataFrame:
     """Protocol revenue from liquidity withdrawals by pool, hour and token."""
-    return _with_hour(flows.withdrawal_revenue(tables), tables).groupBy(POOL, "hour", "token").agg(*_sums("revenue"))
+    return with_hour(flows.withdrawal_revenue(tables), tables).groupBy(POOL, "hour", "token").agg(*_sums("revenue"))
 
 
 def tvl_delta_by_token(tables: Tables, period: Column) -> DataFrame:
-    """The change of both tokens locked in a pool, by ``period``, an expression of ``block_time`` named ``hour``."""
-    changes = with_time(flows.holding_changes(tables), tables)
+    """The change of both tokens locked in a pool, by ``period``: an expression of ``hour`` that takes its name."""
+    changes = with_hour(flows.holding_changes(tables), tables)
     sums = changes.groupBy(POOL, period.alias("hour")).agg(*_sums("delta0", "delta1"))
     return describe_pools(sums, tables, *PAIR).select(POOL, "hour", each_side("token", "delta"))
 
 
 def hourly_tvl_delta_by_token(tables: Tables) -> DataFrame:
     """The change of both tokens locked in a pool, for each hour in which the pool had an event."""
-    return tvl_delta_by_token(tables, hour_of("block_time"))
+    return tvl_delta_by_token(tables, F.col("hour"))
 
 
 def hourly_tvl_flows(tables: Tables) -> DataFrame:
     """Each pool's hourly change of locked tokens by source: swaps, deposits, withdrawals, collections or donations."""
-    changes = _with_hour(flows.holding_changes(tables), tables)
+    changes = with_hour(flows.holding_changes(tables), tables)
     return changes.groupBy(POOL, "hour", "source").agg(*_sums("delta0", "delta1"), F.count("*").alias("event_count"))
 
 
 def block_pair_deltas(tables: Tables) -> DataFrame:
     """The net amounts that each block's swaps moved in all pools of a pair."""
     return (
-        _with_hour(with_pool(tables["swaps"], tables, *PAIR), tables)
+        with_hour(with_pool(tables["swaps"], tables, *PAIR), tables)
         .groupBy(*PAIR, "hour", "block_number")
         .agg(*_sums("delta0", "delta1"), F.count("*").alias("swap_count"))
     )
@@ -101,7 +93,7 @@ def daily_pool_tvl(tables: Tables) -> DataFrame:
     days = Window.partitionBy(POOL).orderBy("active_day")
     last_quiet_day = F.coalesce(F.date_sub(F.lead("active_day").over(days), 1), day_of(head_time(tables)))
     return (
-        _with_day(flows.holding_changes(tables), tables)
+        with_day(flows.holding_changes(tables), tables)
         .groupBy(POOL, F.col("day").alias("active_day"))
         .agg(*_sums("delta0", "delta1"))
         .withColumns({"until": last_quiet_day, **{f"tvl{side}": F.sum(f"delta{side}").over(days) for side in SIDES}})
@@ -121,7 +113,7 @@ def token_daily_stats(tables: Tables) -> DataFrame:
     measures = ("volume", "fees", "revenue", "swap_count")
     contributions = union_all(flows.swap_inputs(tables), flows.donated_fees(tables), flows.withdrawal_revenue(tables))
     return (
-        _with_day(contributions, tables)
+        with_day(contributions, tables)
         .groupBy("token", "day", POOL)
         .agg(*_sums(*measures))
         .groupBy("token", "day")
@@ -139,7 +131,7 @@ def rolling_24h_volume(tables: Tables) -> DataFrame:
     measures = (*by_side, "swap_count")
     trailing = Window.partitionBy(POOL).orderBy(F.unix_seconds("hour")).rangeBetween(-23 * HOUR, 0)
     return (
-        _with_hour(flows.swap_inputs(tables), tables)
+        with_hour(flows.swap_inputs(tables), tables)
         .withColumns(by_side)
         .groupBy(POOL, "hour")
         .agg(*_sums(*measures))

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.functions.sides import on_input_side
-from tidebook.functions.times import day_of
 from tidebook.operators.joins import union_all
 from tidebook.sources.schemas import PAIR, POOL
-from tidebook.sources.tables import Tables, with_pool, with_time
+from tidebook.sources.tables import Tables, with_day, with_pool
 
 # 2^13 registers: a standard error of about 1.2%, and near-exact counts up to several hundred.
 _HLL_LOG_REGISTERS = 13
@@ -25,8 +24,8 @@ def daily_activity(tables: Tables) -> DataFrame:
     """
     sketches = {"transactions": "transaction_hash", "lockers": "locker"}
     by_pool = (
-        with_time(tables["swaps"], tables)
-        .groupBy(F.col(POOL).alias("scope"), day_of("block_time").alias("day"))
+        with_day(tables["swaps"], tables)
+        .groupBy(F.col(POOL).alias("scope"), "day")
         .agg(
             F.count("*").alias("swap_count"),
             *(F.hll_sketch_agg(column, _HLL_LOG_REGISTERS).alias(name) for name, column in sketches.items()),

@@ -70,7 +70,7 @@ def anomaly_scores(tables: Tables, threshold: float = ANOMALY_THRESHOLD) -> Data
     Scores count standard deviations, taken from medians and interquartile ranges, which the outliers
     themselves cannot shift. The score rises if the move was undone within its block, exhausted the
     liquidity, or came with a change of liquidity in that block. ``is_anomaly`` marks scores of
-    ``threshold`` or more.
+    ``threshold`` or more. A pool's first swap has no ``move_ticks`` and is scored by its size alone.
     """
     swaps = materialize(with_time(_observations(tables), tables))
     norms = describe_pools(_norms(swaps), tables, *PAIR)

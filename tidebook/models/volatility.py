@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.analytics.market import priced_swaps
-from tidebook.functions.times import day_of, hour_of
+from tidebook.functions.times import day_of
 from tidebook.session import materialize
-from tidebook.sources.schemas import PAIR
-from tidebook.sources.tables import Tables, head_time, with_pool, with_time
+from tidebook.sources.schemas import PAIR, POOL
+from tidebook.sources.tables import Tables, describe_pools, head_time, with_hour
 
 TEST_DAYS = 3
 _FEATURES = ["surprise", "recent_surprise", "level", "thin_level", "thinness", "activity_surprise", "activity"]
@@ -25,10 +25,15 @@ def daily_volatility(tables: Tables) -> DataFrame:
     Days with fewer than three closes are not observed.
     """
     hours = Window.partitionBy(*PAIR, "day").orderBy("hour")
+    pool_closes = (
+        with_hour(priced_swaps(tables), tables)
+        .groupBy(POOL, "hour")
+        .agg(F.max_by("tick_after", "event_id").alias("close"), F.max("event_id").alias("event_id"))
+    )
     return (
-        with_time(with_pool(priced_swaps(tables), tables, *PAIR), tables)
-        .groupBy(*PAIR, hour_of("block_time").alias("hour"))
-        .agg(F.max_by("tick_after", "event_id").cast("double").alias("close"))
+        describe_pools(pool_closes, tables, *PAIR)
+        .groupBy(*PAIR, "hour")
+        .agg(F.max_by("close", "event_id").cast("double").alias("close"))
         .withColumn("day", day_of("hour"))
         .repartition(*PAIR)
         .withColumn("move", F.col("close") - F.lag("close").over(hours))

@@ -45,7 +45,7 @@ def salted_lookup(
     columns ``spread_by``, and only their rows of ``table`` are repeated. Finding them reads the key
     columns of ``rows`` once more; if that is costly, pass the table that they come from as ``census``.
     """
-    if _is_broadcastable(table):
+    if is_broadcastable(table):
         return rows.join(table, list(on), how)
     if not (salts := _salts_of_hot_keys(rows if census is None else census, on)):
         return lookup(rows, table, on, how)
@@ -56,7 +56,7 @@ def salted_lookup(
     return lookup(salted, repeated, [*on, "_salt"], how).drop("_salt")
 
 
-def _is_broadcastable(table: DataFrame) -> bool:
+def is_broadcastable(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

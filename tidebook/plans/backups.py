@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.config import IndexerConfig
-from tidebook.functions.times import day_of
 from tidebook.operators.joins import union_all
 from tidebook.plans.ingestion import apply_messages, save_cursor
 from tidebook.plans.validation import require_sound_events
 from tidebook.session import concurrently
 from tidebook.sources.schemas import BACKUP_FACTS, CHAIN_TABLES, FACTS
 from tidebook.sources.store import Store
-from tidebook.sources.tables import Backup, Tables, all_events, with_time
+from tidebook.sources.tables import Backup, Tables, all_events, with_day
 
 REQUIRED_TABLES = ("blocks", "pool_keys", *BACKUP_FACTS)
 EXPORTED_TABLES = (*CHAIN_TABLES, "pool_keys", "cursor")
@@ -75,7 +74,7 @@ def inventory(tables: Tables) -> DataFrame:
         tables["blocks"].selectExpr("'blocks' AS table_name", "block_number", "block_number AS id"),
     )
     return (
-        with_time(ids, tables)
-        .groupBy("table_name", day_of("block_time").alias("day"))
+        with_day(ids, tables)
+        .groupBy("table_name", "day")
         .agg(F.count("*").alias("row_count"), F.min("id").alias("first_id"), F.max("id").alias("last_id"))
     )

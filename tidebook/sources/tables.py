@@ -9,8 +9,9 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.functions.times import time_at
-from tidebook.operators.joins import lookup, salted_lookup, union_all
+from tidebook.functions.times import day_of, hour_of, time_at
+from tidebook.operators.joins import is_broadcastable, lookup, salted_lookup, union_all
+from tidebook.session import materialize
 from tidebook.sources.files import Folder
 from tidebook.sources.schemas import CHAIN_TABLES, EVENT_KEY, FACTS, POOL, POSITION, TABLES
 from tidebook.sources.store import Store, Version
@@ -20,6 +21,9 @@ BYTES_PER_BATCH = 256 * 2**30
 
 BEYOND_ALL_BLOCKS = 2**62
 
+# Rows of three bigints: about 100 MB, and enough for 128 million successive blocks.
+MAX_BROADCAST_RUNS = 2_000_000
+
 
 class Tables(Protocol):
     """Anything that gives a DataFrame for a table's name: a backup, a store, or a plain dictionary."""
@@ -96,6 +100,29 @@ def with_time(events: DataFrame, tables: Tables) -> DataFrame:
     return events.join(tables["blocks"].select("block_number", "block_time"), "block_number")
 
 
+def with_hour(events: DataFrame, tables: Tables) -> DataFrame:
+    """Add the UTC ``hour`` of their block to events, usually without shuffling them.
+
+    Blocks are too many to broadcast, but neighbours share their hour. So each run of 64 block
+    numbers becomes one row for each of its hours, with a bit for every block that exists. The packed
+    table is broadcast if it is counted to be small enough, and joined like any other if not.
+    """
+    hours = tables["blocks"].select("block_number", hour_of("block_time").alias("hour"))
+    if is_broadcastable(hours):
+        return events.join(hours, "block_number")
+    run, bit = F.expr("shiftright(block_number, 6) AS _run"), F.expr("shiftleft(1L, int(block_number & 63))")
+    packed = materialize(hours.groupBy(run, "hour").agg(F.bit_or(bit).alias("_present")))
+    if packed.count() <= MAX_BROADCAST_RUNS:
+        packed = F.broadcast(packed)
+    joined = events.select("*", run).join(packed, "_run")
+    return joined.where(bit.bitwiseAND(F.col("_present")) != 0).drop("_run", "_present")
+
+
+def with_day(events: DataFrame, tables: Tables) -> DataFrame:
+    """Add the UTC ``day`` of their block to events, and its ``hour``."""
+    return with_hour(events, tables).withColumn("day", day_of("hour"))
+
+
 def with_pool(events: DataFrame, tables: Tables, *columns: str) -> DataFrame:
     """Add columns of their pool's key to rows of a fact table, of which one pool may have most."""
     return join_by_pool(events, tables["pool_keys"].select(POOL, *columns))
