@@ -207,6 +207,12 @@ def test_syncing_refuses_a_backup_with_dangling_or_repeated_events(spark, store,
         sync(store, damaged, messages(), IndexerConfig())
 
 
+@pytest.mark.parametrize("command", [["sql", "SELECT 1"], ["refresh"], ["leftovers"]], ids=lambda words: words[0])
+def test_commands_refuse_a_folder_that_is_no_store(spark, tmp_path, command):
+    with pytest.raises(FileNotFoundError, match="no store"):
+        main([*command, "--store", str(tmp_path)], spark)
+
+
 def test_a_node_that_starts_from_an_export_ends_like_one_that_saw_everything(spark, tmp_path, backup, world, messages):
     def run(*arguments) -> None:
         main([str(argument) for argument in arguments], spark)

@@ -47,25 +47,25 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish a store's snapshots and rollups, for stores that no indexer is running on."""
-    with Store(spark, options.store).transaction() as tx:
+    with Store.existing(spark, options.store).transaction() as tx:
         refresh_operational(tx)
         refresh_analytical(tx, options.since, options.as_of)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a store's blocks, pool keys, facts and cursor as a backup that another node can start from."""
-    backups.export(Store(spark, options.store), options.output)
+    backups.export(Store.existing(spark, options.store), options.output)
 
 
 def _leftovers(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders of a stopped store that are no longer needed. Nothing is removed."""
-    for folder in Store(spark, options.store).leftovers():
+    for folder in Store.existing(spark, options.store).leftovers():
         print(folder)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show or write out the result of a Spark SQL statement over a store's tables."""
-    register_views(Store(spark, options.store).current)
+    register_views(Store.existing(spark, options.store).current)
     _emit(spark.sql(options.statement), options)
 
 

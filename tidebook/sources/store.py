@@ -212,6 +212,14 @@ class Store:
         # What this object has written itself, and the last version to need each. Nothing else is ever removed.
         self._own_files: dict[str, int] = {}
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> Store:
+        """Open a store that has been written to, so that a mistyped path does not pass for an empty one."""
+        store = cls(spark, root)
+        if not store.version:
+            raise FileNotFoundError(f"there is no store at {store.root}")
+        return store
+
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> Store:
         """A new, empty store in the cluster's shared scratch space."""
