@@ -89,6 +89,18 @@ def test_a_late_declaration_frees_logs_from_quarantine(store, messages):
     assert (store["quarantine"].count(), store["swaps"].count()) == (0, 1)
 
 
+def test_orphaning_a_registration_quarantines_the_orders_that_relied_on_it(store, messages):
+    pool = pool_key(address(1), address(2), 0, 0, CONTRACTS.twamm)
+    registration = encode_log("extension_registrations", 1, extension=CONTRACTS.twamm)
+    order = encode_log("twamm_order_updates", sell_token=pool.token0, buy_token=pool.token1, value=3)
+    indexer = Indexer(store, IndexerConfig(routes=("twamm_order_updates",)), views=[])
+    indexer.apply(messages(delivery(1, 10, declaration(pool), registration), delivery(2, 11, order)))
+    assert (store["quarantine"].count(), store["twamm_order_updates"].count()) == (0, 1)
+    indexer.apply(messages(rollback(3, cursor=9)))
+    assert (store["quarantine"].count(), store["twamm_order_updates"].count()) == (1, 0)
+    assert store["pool_keys"].count() == 1
+
+
 def test_blocks_below_the_start_block_are_skipped(store, messages):
     Indexer(store, IndexerConfig(start_block=11), views=[]).apply(messages(delivery(1, 10), delivery(2, 11)))
     assert block_numbers(store) == [11]

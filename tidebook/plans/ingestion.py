@@ -130,6 +130,10 @@ def replay(tx: Transaction, first_seq: int, config: IndexerConfig) -> Change:
     before = tx.frozen()
     messages = tx.read(JOURNAL, start=first_seq)
     batch = _summarize(messages)
+    # Orders that relied on a registration that is now deleted turn into rejected logs, so they are replayed too.
+    registered_seq = _deleted_registration(before, batch.cut, config)
+    if registered_seq is not None and registered_seq < first_seq:
+        return replay(tx, registered_seq, config)
 
     # The cuts undo the messages' own blocks. Their keys and rejected logs are about to be derived anew.
     delete_blocks(tx, batch.cut)
@@ -176,6 +180,12 @@ def _summarize(messages: DataFrame) -> Row:
     ).first()
 
 
+def _deleted_registration(version: Version, cut: int, config: IndexerConfig) -> int | None:
+    """The seq of the first streamed registration of the order extension that ``cut`` deletes, if any."""
+    deleted = version.read("extension_registrations", start=cut).where(F.col("extension") == config.contracts.twamm)
+    return deleted.join(version.read("blocks", start=cut), "block_number").agg(F.min("delivered_seq")).first()[0]
+
+
 def _live_blocks(messages: DataFrame) -> DataFrame:
     blocks = liveness(messages, "block_number", block_hash(), "block_time").where("live")
     return blocks.withColumns({"inserted_at": F.current_timestamp(), "delivered_seq": F.col("seq")})
