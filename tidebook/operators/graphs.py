@@ -30,10 +30,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges: list[DataFrame] = []
     edges = edges.select("source", "target")
+    schema = ", ".join(f"{name} {kind}" for name, kind in edges.dtypes)
     for seed in count():
         ranks = [f"xxhash64({seed}, {end}) AS {end}_rank" for end in ("source", "target")]
         links = edges.where("source != target").distinct().selectExpr("*", *ranks)
-        edges = write_scratch(links.mapInArrow(flatten_to_stars, "source string, target string"))
+        edges = write_scratch(links.mapInArrow(flatten_to_stars, schema))
         if edges.isEmpty():
             break
         # A star's centre has an edge to itself, so every node is the source of an edge to its least neighbour.

@@ -6,11 +6,14 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidebook.session import shuffle_partitions
 
 # The busiest keys are looked for in this share of the rows. The sample only decides how rows are spread.
 _CENSUS_FRACTION = 0.02
-_MAX_HOT_KEYS = 32
+MAX_BROADCAST_BYTES = 16 * 2**20
 
 
 def _key_hash(on: Sequence[str]) -> str:
@@ -56,19 +59,43 @@ def salted_lookup(
     return lookup(salted, repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def measured_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`lookup` for rows so wide that sparing them a shuffle is worth a pass over ``table``.
+
+    The table is broadcast if its rows are measured to take at most ``MAX_BROADCAST_BYTES`` and the
+    session allows broadcasts. It is read twice, so it should be a written one.
+    """
+    if allows_broadcasts(rows.sparkSession) and _estimated_bytes(table) <= MAX_BROADCAST_BYTES:
+        measured = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+        if measured <= MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(table), list(on), how)
+    return lookup(rows, table, on, how)
+
+
+def allows_broadcasts(spark: SparkSession) -> bool:
+    return spark._jconf.autoBroadcastJoinThreshold() >= 0
+
+
 def is_broadcastable(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """By key hash, into how many pieces to cut a hot key so that each fills an eighth of a partition."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """By key hash, into how many pieces to cut a hot key so that each fills an eighth of a partition.
+
+    A hot key fills over half a partition, so there are fewer than two for each partition.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
     sample = rows.select(*on).sample(_CENSUS_FRACTION, seed=0)
-    sampled, busiest = sample.selectExpr("count(*)", f"approx_top_k({_key_hash(on)}, {_MAX_HOT_KEYS})").first()
-    filled = {key_hash: partitions * count / sampled for key_hash, count in busiest}
-    return {key_hash: math.ceil(8 * share) for key_hash, share in filled.items() if share > 0.5}
+    counts = sample.groupBy(F.expr(f"{_key_hash(on)} AS key_hash")).count()
+    filled = partitions * F.col("count") / counts.agg(F.sum("count")).scalar()
+    hot = counts.select("key_hash", filled.alias("filled")).where("filled > 0.5")
+    return {key_hash: math.ceil(8 * share) for key_hash, share in hot.collect()}
 
 
 def union_all(*parts: DataFrame) -> DataFrame:
