@@ -1,11 +1,13 @@
 """The models are measured on rows that they were not trained on, and must not see the future."""
 
 import math
+import re
 from itertools import accumulate, pairwise
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegression
 
 from tests.support.chain import address
 from tests.support.expected_reports import DAY, events, now
@@ -85,6 +87,20 @@ def test_volatility_forecast_ignores_its_own_day(backup, large_dataset):
     assert_same(changed.where(that_day).drop("actual"), forecast_volatility(backup).where(that_day).drop("actual"))
 
 
+def test_volatility_is_learned_from_few_examples_too(spark, data_root, monkeypatch):
+    fitted, fit = [], LinearRegression.fit
+    monkeypatch.setattr(LinearRegression, "fit", lambda model, rows: fitted.append(rows.count()) or fit(model, rows))
+    forecasts = forecast_volatility(Backup(spark, data_root / "sf0.001")).collect()
+    assert 0 < fitted[0] < 10 and forecasts and all(math.isfinite(row.forecast) for row in forecasts)
+
+
+def test_locker_segments_report_a_bound_that_they_miss(spark, data_root, monkeypatch, caplog):
+    monkeypatch.setattr("tidebook.models.locker_segments.MAX_UNEXPLAINED", 0.001)
+    monkeypatch.setattr("tidebook.models.locker_segments._ATTEMPTS", 2)
+    assert segment_lockers(Backup(spark, data_root / "sf0.01")).count() > 0
+    assert re.search(r"leave 0\.\d+ of the variance unexplained", caplog.text)
+
+
 def test_locker_segments_explain_half_of_the_variance(backup, large_dataset):
     lockers, features = rows_of(segment_lockers(backup)), []
     by_locker = group(large_dataset.tables["swaps"], "locker")

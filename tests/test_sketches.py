@@ -53,7 +53,7 @@ def test_heavy_traders(spark, large_dataset):
     assert_heavy_traders(reports.approx_heavy_traders(spark, large_dataset.folder), counts)
 
 
-def test_heavy_traders_among_far_more_combinations_than_the_sketch_holds(spark):
+def test_heavy_traders_among_very_many_light_ones(spark):
     locker = "string(IF(id % 2 = 0, -id, floor(sqrt(pmod(hash(id), 400000))))) AS locker"
     swaps = spark.range(1_000_000, numPartitions=4).selectExpr(locker, "'pool' AS pool_key_hash")
     counts = Counter((locker, "pool") for locker in swaps.toArrow()["locker"].to_pylist())

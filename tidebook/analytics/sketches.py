@@ -63,19 +63,13 @@ def swap_size_quantiles(tables: Tables) -> DataFrame:
 def heavy_traders(tables: Tables, one_in: int = 1000) -> DataFrame:
     """The locker and pool combinations that make at least one in ``one_in`` of all swaps.
 
-    Each task keeps a frequent-items sketch of about ``20 * one_in`` entries, and only the sketches
-    are merged. Estimates are never too low, and too high by less than a fifth of the threshold.
+    Counts are combined in each task and summed by key, so no task sees all the others, and the
+    estimates are in fact exact. The total comes from the files' row counts.
     """
-    leaders = f"approx_top_k(concat(locker, '/', {POOL}), {2 * one_in}, {20 * one_in}) AS leaders"
+    swaps = tables["swaps"]
     return (
-        tables["swaps"]
-        .selectExpr(leaders, "count(*) AS total_swaps")
-        .selectExpr("inline(leaders)", "total_swaps")
-        .where(f"count * {one_in} >= total_swaps")
-        .selectExpr(
-            "split_part(item, '/', 1) AS locker",
-            f"split_part(item, '/', 2) AS {POOL}",
-            "count AS estimated_swaps",
-            "total_swaps",
-        )
+        swaps.groupBy("locker", POOL)
+        .agg(F.count("*").alias("estimated_swaps"))
+        .withColumn("total_swaps", swaps.agg(F.count("*")).scalar())
+        .where(f"estimated_swaps * {one_in} >= total_swaps")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -11,6 +13,8 @@ from tidebook.session import materialize
 from tidebook.sources.schemas import POOL
 from tidebook.sources.tables import Tables
 
+logger = logging.getLogger(__name__)
+
 SEGMENTS = 5
 _FEATURES = {
     "log_swaps": "log(swap_count)",
@@ -18,8 +22,9 @@ _FEATURES = {
     "swaps_per_transaction": "swap_count / transaction_count",
     "token0_share": "token0_swaps / swap_count",
 }
-# K-means can settle badly. It is started anew, this often at most, until it explains half the variance.
+# K-means can settle badly. It is started anew, this often at most, until it leaves little variance.
 _ATTEMPTS = 8
+MAX_UNEXPLAINED = 0.5
 
 
 def locker_profiles(tables: Tables) -> DataFrame:
@@ -38,17 +43,24 @@ def locker_profiles(tables: Tables) -> DataFrame:
 
 
 def _best_fit(points: DataFrame, total_variance: float) -> KMeansModel:
+    # Unlike the block solver, this one copes with fewer distinct points than segments.
+    k_means = KMeans(k=SEGMENTS, tol=0, maxIter=300, solver="row", predictionCol="segment")
     fits = []
     for seed in range(_ATTEMPTS):
-        # Unlike the block solver, this one copes with fewer distinct points than segments.
-        fits.append(KMeans(k=SEGMENTS, seed=seed, tol=0.01, solver="row", predictionCol="segment").fit(points))
-        if fits[-1].summary.trainingCost <= total_variance / 2:
-            break
-    return min(fits, key=lambda fit: fit.summary.trainingCost)
+        fits.append(k_means.setSeed(seed).fit(points))
+        if fits[-1].summary.trainingCost <= MAX_UNEXPLAINED * total_variance:
+            return fits[-1]
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    unexplained = best.summary.trainingCost / total_variance
+    logger.warning("the best segments leave %.3f of the variance unexplained, over %s", unexplained, MAX_UNEXPLAINED)
+    return best
 
 
 def segment_lockers(tables: Tables) -> DataFrame:
-    """Every locker with its segment, by k-means over its standardised features."""
+    """Every locker with its segment, by k-means over its standardised features.
+
+    If no fit explains half of the variance, the best one is used and a warning gives its share.
+    """
     profiles = materialize(locker_profiles(tables))
     lockers, *spreads = profiles.selectExpr(
         "count(*)", *(f"struct(avg({name}), stddev_pop({name}), min({name}) < max({name}))" for name in _FEATURES)

@@ -15,8 +15,8 @@ from tidebook.sources.tables import Tables, describe_pools, head_time, with_hour
 
 TEST_DAYS = 3
 _FEATURES = ["surprise", "recent_surprise", "level", "thin_level", "thinness", "activity_surprise", "activity"]
-# With fewer examples for each coefficient, a pair's own mean is the safer forecast.
-_EXAMPLES_PER_FEATURE = 10
+# The ridge weighs as much as this many examples, so the fewer there are, the nearer a forecast is to the pair's mean.
+_RIDGE_EXAMPLES = 20
 
 
 def daily_volatility(tables: Tables) -> DataFrame:
@@ -80,8 +80,8 @@ def forecast_volatility(tables: Tables) -> DataFrame:
     days = _with_history(daily_volatility(tables)).withColumn("age", F.datediff(day_of(head_time(tables)), "day"))
     days = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(materialize(days))
     training, tested = days.where(F.col("age") > TEST_DAYS), days.where(F.col("age").between(1, TEST_DAYS))
-    if training.count() >= _EXAMPLES_PER_FEATURE * len(_FEATURES):
-        tested = LinearRegression(regParam=0.01, solver="normal").fit(training).transform(tested)
+    if examples := training.count():
+        tested = LinearRegression(regParam=_RIDGE_EXAMPLES / examples, solver="normal").fit(training).transform(tested)
     else:
         tested = tested.withColumn("prediction", F.lit(0.0))
     return tested.selectExpr(*PAIR, "day", "actual", "previous", "greatest(level + prediction, 0) AS forecast")
