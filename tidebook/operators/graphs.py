@@ -9,12 +9,12 @@ from __future__ import annotations
 from itertools import combinations_with_replacement, count
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidebook.operators.joins import lookup, union_all
 from tidebook.operators.stars import flatten_to_stars
-from tidebook.session import write_scratch
+from tidebook.session import scratch_folder, write_scratch
 
 _STEPS_PER_PASS = 12
 # Extrapolation nearly always converges far sooner; plain iteration, which follows it, always does.
@@ -59,23 +59,39 @@ def shortest_path_tree(edges: DataFrame, root: str) -> DataFrame:
     Returns each reachable ``node`` with its ``hops``, the node that it is reached ``via``, and the
     ``distance``: the sum of the edges' ``length`` on the way. Of several nodes that are one hop
     nearer, the one whose edge has the greatest ``weight`` is taken, and then the lowest.
+
+    A hop is one join and one aggregation. Whenever the reached nodes have doubled, the edges that lead to
+    them are dropped. All layers are written to one folder, which is read back in a single scan.
     """
-    edges = write_scratch(edges)
-    start = edges.sparkSession.range(1, numPartitions=1).select(F.lit(root).alias("node"))
-    layers = [start.selectExpr("node", "0 AS hops", "string(NULL) AS via", "0L AS distance")]
-    while True:
-        reached = layers[-1].selectExpr("node AS source", "hops", "distance")
-        # In an undirected graph, a neighbour that was seen before is in one of the last two layers.
-        seen = union_all(*layers[-2:]).selectExpr("node AS target")
-        layer = write_scratch(
-            lookup(lookup(edges, reached, ["source"]), seen, ["target"], "left_anti")
-            .groupBy("target")
-            .agg(F.expr("min(struct(-weight, source, hops + 1 AS hops, distance + length AS distance)) AS best"))
-            .selectExpr("target AS node", "best.hops", "best.source AS via", "best.distance")
+    spark, edges = edges.sparkSession, write_scratch(edges)
+    folder = scratch_folder(spark, "layers")
+    start = spark.range(1, numPartitions=1).select(F.lit(root).alias("node"))
+    layer = start.selectExpr("node", "0 AS hops", "string(NULL) AS via", "0L AS distance")
+    reader = spark.read.schema(layer.schema).option("recursiveFileLookup", True)
+    reached, reached_when_pruned = 0, 1
+    for hops in count():
+        written = Observation()
+        layer.observe(written, F.count("*").alias("nodes")).write.parquet(f"{folder}/{hops}")
+        if not written.get["nodes"]:
+            return reader.parquet(folder)
+        reached += written.get["nodes"]
+        if reached >= 2 * reached_when_pruned:
+            settled = reader.parquet(folder).selectExpr("node AS target")
+            edges, reached_when_pruned = write_scratch(lookup(edges, settled, ["target"], "left_anti")), reached
+
+        frontier = reader.parquet(f"{folder}/{hops}").selectExpr("node AS source", "distance")
+        offers = lookup(edges, frontier, ["source"]).selectExpr(
+            "target AS node", f"{hops + 1} AS hops", "source AS via", "distance + length AS distance", "weight"
+        )
+        # In an undirected graph, a neighbour that was seen before is in one of the last two layers, and wins there.
+        seen = reader.parquet(*{f"{folder}/{hops}", f"{folder}/{max(hops - 1, 0)}"})
+        layer = (
+            union_all(offers, seen)
+            .groupBy("node")
+            .agg(F.expr("min(struct(hops, -weight, via, distance)) AS best"))
+            .where(F.col("best.hops") > hops)
+            .select("node", "best.hops", "best.via", "best.distance")
         )
-        if layer.isEmpty():
-            return union_all(*layers)
-        layers.append(layer)
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float = 1e-10) -> DataFrame:
