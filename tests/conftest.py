@@ -39,8 +39,18 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def without_broadcasts(spark: SparkSession) -> SparkSession:
+    """A session whose joins all take the path that they take on large tables."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -53,6 +63,9 @@ class Dataset:
     def at(cls, folder: Path) -> Dataset:
         return cls(str(folder), read_folder(folder))
 
+    def is_sample(self) -> bool:
+        return Path(self.folder).name.startswith("sf")
+
     def __repr__(self) -> str:
         return self.folder
 

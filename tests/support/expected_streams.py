@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import pairwise
 
 from tests.support import expected_reports as reports
@@ -11,6 +12,7 @@ from tests.support.chain import LAYOUTS, Replay, config_of, cut_of, is_delivery,
 from tests.support.expected_reports import DAY, HOUR, stated
 from tests.support.rows import Row, RowTables, group
 from tidebook.config import ZERO_ADDRESS, DEFAULT_CONTRACTS as CONTRACTS
+from tidebook.sources.schemas import MERGED_FACTS
 
 _ORDER_ROUTES = ("twamm_order_updates", "twamm_proceeds_withdrawals")
 _BOUNDS = ("lower_bound", "upper_bound")
@@ -375,3 +377,94 @@ def rollup_upsert_after_reorg(tables: RowTables) -> list[Row]:
         if row.hour >= first_hour:
             table[where] = Row(row, state="replaced" if where in table else "inserted")
     return _by_pool_id(list(table.values()), final)
+
+
+def whole_dump(tables: RowTables) -> RowTables:
+    """The stored tables and the other seven fact tables, without the blocks beyond the backup's cursor."""
+    others = {name: [row for row in tables["backup_other_events"] if row.route == name] for name in MERGED_FACTS}
+    renamed = {name: tables[f"backup_{name}"] for name in ("protocol_fees_withdrawn", "twamm_proceeds_withdrawals")}
+    return _up_to(tables | others | renamed, max((row.order_key for row in tables["backup_cursor"]), default=None))
+
+
+def _up_to(tables: RowTables, cursor: int | None) -> RowTables:
+    last = math.inf if cursor is None else cursor
+    return tables | {name: [row for row in tables[name] if row.block_number <= last] for name in ("blocks", *LAYOUTS)}
+
+
+def _exported(tables: RowTables, messages: list[Row]) -> tuple[RowTables, int | None, str | None]:
+    """The tables and the cursor that a node exports after these messages."""
+    stream = replay(whole_dump(tables), messages)
+    cursors = [(None, None), *sorted((row.order_key, row.unique_key) for row in tables["backup_cursor"])]
+    for message in stream.messages:
+        if cut_of(message) is not None and message.get("cursor_order_key") is not None:
+            cursors.append((message.cursor_order_key, message.get("cursor_unique_key")))
+    return _up_to(stream.tables, cursors[-1][0]), *cursors[-1]
+
+
+def _ids(tables: RowTables, name: str) -> list[int]:
+    return [row.block_number if name == "blocks" else row.event_id for row in tables[name] if "keys" not in name]
+
+
+def export_backup(tables: RowTables) -> list[Row]:
+    exported, order_key, unique_key = _exported(tables, tables["stream_messages"])
+    exported["mev_resist_pool_keys"] = [key for key in exported["pool_keys"] if key.extension == CONTRACTS.mev_resist]
+    cursor, rows = Row(cursor_order_key=order_key, cursor_unique_key=unique_key and unique_key.lower()), []
+    for name, held in exported.items():
+        ids = _ids(exported, name)
+        extent = dict(first_id=min(ids, default=None), last_id=max(ids, default=None), id_sum=sum(ids) if ids else None)
+        rows.append(Row(cursor, table_name=name, row_count=len(held), **extent))
+    return rows
+
+
+def _through_first_head(tables: RowTables, counts=lambda message: True) -> list[Row]:
+    heads = [message for message in _streamed(tables).deliveries if message.production == "live" and counts(message)]
+    return [message for message in tables["stream_messages"] if heads and message.seq <= heads[0].seq]
+
+
+def start_from_export(tables: RowTables) -> list[Row]:
+    early = _through_first_head(tables, lambda message: message.cursor_order_key == message.block_number)
+    exported, start_cursor, _ = _exported(tables, early)
+    cursors = Row(start_cursor=start_cursor, final_cursor=_exported(tables, tables["stream_messages"])[1])
+    later = [message for message in tables["stream_messages"] if message.seq not in {each.seq for each in early}]
+    cut = min({*map(cut_of, later), math.inf} - {None})
+    final = _synced(whole_dump(tables))
+    return [
+        Row(
+            cursors,
+            table_name=name,
+            restored=len(exported[name]),
+            dropped=sum(row.block_number >= cut for row in exported[name]),
+            added=sum(row.block_number >= cut for row in final[name]),
+            id_sum=sum(_ids(final, name)) if final[name] else None,
+        )
+        for name in ("blocks", *LAYOUTS)
+    ]
+
+
+def refresh_while_indexing(tables: RowTables) -> list[Row]:
+    early, rows = _through_first_head(tables), []
+    for refresh, messages in ({"final": tables["stream_messages"]} | ({"head": early} if early else {})).items():
+        seen = replay(tables, messages).tables
+        rollups = reports.hourly_volume_by_token(seen) + reports.hourly_revenue_by_token(seen)
+        rollups += [Row(row, tvl=row.delta) for row in reports.hourly_tvl_delta_by_token(seen)]
+        as_of_block = max((block.block_number for block in seen["blocks"]), default=None)
+        for token, same in group(rollups, "token").items():
+            measures = ("tvl", "volume", "fees", "swap_count", "revenue")
+            sums = {name: sum(row.get(name, 0) for row in same) for name in measures}
+            rows.append(Row(sums, refresh=refresh, token=token, as_of_block=as_of_block))
+    return rows
+
+
+def protocol_fee_balances(tables: RowTables) -> list[Row]:
+    final = _synced(tables | {"protocol_fees_withdrawn": tables["backup_protocol_fees_withdrawn"]})
+    accrued, withdrawals = Counter(), group(final["protocol_fees_withdrawn"], "token")
+    for update in reports.events(final, "position_updates"):
+        for token, net in ((update.token0, -update.delta0), (update.token1, -update.delta1)):
+            if net > 0 and update.fee:
+                accrued[token] += math.ceil(Fraction(net * 2**64, 2**64 - update.fee)) - net
+    rows = []
+    for token in {*accrued, *withdrawals}:
+        withdrawn = sum(int(row.amount) for row in withdrawals[token])
+        sums = dict(accrued=str(accrued[token]), withdrawn=str(withdrawn), balance=str(accrued[token] - withdrawn))
+        rows.append(Row(sums, token=token, withdrawal_count=len(withdrawals[token])))
+    return rows

@@ -15,9 +15,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tidebook.sources.schemas import AMOUNT, BACKUP_FACTS, FEE, LOGS, TABLES
+from tidebook.sources.schemas import AMOUNT, BACKUP_FACTS, DUMP_TABLES, FEE, LOGS, TABLES
 
-INPUT_TABLES = ("blocks", "pool_keys", *BACKUP_FACTS, "stream_messages")
+INPUT_TABLES = ("blocks", "pool_keys", *BACKUP_FACTS, "stream_messages", *DUMP_TABLES)
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _LOG = pa.struct(
@@ -79,7 +79,7 @@ def rows_of(table: DataFrame | pa.Table) -> list[Row]:
 def to_arrow(name: str, rows: Iterable[dict]) -> pa.Table:
     """Rows as a table of the declared schema. Columns that they lack are null."""
     rows, columns = list(rows), {}
-    for column, kind in TABLES[name].columns.items():
+    for column, kind in (TABLES | DUMP_TABLES)[name].columns.items():
         values = [row.get(column) for row in rows]
         if kind == "timestamp":
             values = [None if value is None else int(value * 10**6) for value in values]

@@ -12,6 +12,7 @@ from random import Random
 from tests.support.chain import LAYOUTS, address, bits_of, config_of, encode_log, pool_key, word
 from tests.support.rows import Row, RowTables
 from tidebook.config import ZERO_ADDRESS, DEFAULT_CONTRACTS as CONTRACTS
+from tidebook.sources.schemas import MERGED_FACTS
 
 START = 1_750_000_000 // 3600 * 3600
 
@@ -238,10 +239,29 @@ class World:
                 messages += [delivery] * self.pick([1, 1, 1, 3])
         return self
 
+    def dump_the_rest(self) -> World:
+        """The cursor, which leaves three blocks pending, and the events of the other seven routes."""
+        blocks = sorted(self.tables["blocks"], key=lambda block: block.block_number)
+        self.tables["backup_cursor"] = [
+            Row(order_key=block.block_number, unique_key=block.block_hash, last_updated=self.pick([START, self.time]))
+            for block in blocks[-6:-3]
+        ]
+        for block in blocks:
+            self.block, self.transaction = block.block_number, 500
+            amount = str(self.pick([0, self._size(), 2**256 - 1]))
+            token = self.pick([*_TOKENS[:3], address(0xFF)])
+            self._emit("backup_protocol_fees_withdrawn", recipient=address(1), token=token, amount=amount)
+            route = self.pick([*MERGED_FACTS, "swaps", "Order_Transfers"])
+            self._emit("backup_other_events", route=route, extension=self.pick([address(3), None]), unlock_time="5")
+            for order in self.random.sample(self.tables["twamm_order_updates"], 1):
+                key = order.only("pool_key_hash", "owner", "salt", "start_time", "end_time")
+                self._emit("backup_twamm_proceeds_withdrawals", **key, amount0=self._size(), amount1=self._size())
+        return self
+
 
 def random_world(seed: int, blocks: int = 120, messages: int = 90) -> RowTables:
     """The tables of a backup and its stream, with rows in no particular order."""
     world = World(seed).store_blocks(blocks).stream_messages(messages)
     for rows in world.tables.values():
         world.random.shuffle(rows)
-    return dict(world.tables)
+    return dict(world.dump_the_rest().tables)

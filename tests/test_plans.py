@@ -5,12 +5,20 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.rows import Row, assert_same
+from tests.support.chain import address, delivery, encode_log, pool_key
+from tests.support.rows import Row, assert_same, frames
 from tidebook.analytics.rollups import hourly_volume_by_token
-from tidebook.operators.joins import lookup, salted_lookup
+from tidebook.config import DEFAULT_CONTRACTS
+from tidebook.ingest import backlog
+from tidebook.ingest.logs import checked_logs
+from tidebook.ingest.pools import find_pools
+from tidebook.operators.joins import hot_key_salts, lookup, salted_lookup
 from tidebook.operators.ordered import BY_BLOCK, cumulative, running
+from tidebook.plans.analytical import refresh_analytical
+from tidebook.plans.backups import restore
 from tidebook.queries import raw, reports
-from tidebook.session import shared_folder
+from tidebook.session import materialize, shared_folder
+from tidebook.sources.store import Store
 from tidebook.sources.tables import Backup, BlockRange, with_hour
 
 ROWS = 120_000
@@ -60,6 +68,42 @@ def test_a_salted_lookup_spreads_a_hot_key_and_keeps_every_row(large_cluster, lo
     )
 
 
+def test_as_many_keys_are_salted_as_the_partitions_call_for(large_cluster):
+    large_cluster.conf.set("spark.sql.shuffle.partitions", "100")
+    assert len(hot_key_salts(large_cluster.range(ROWS).selectExpr("id % 50 AS key"), ["key"])) == 50
+
+
+def test_neither_a_busy_pool_nor_logs_without_one_fill_a_partition(large_cluster):
+    keys = [pool_key(address(1), address(2), fee, 1, address(0)) for fee in range(300)]
+    logs = [encode_log("swaps", pool_id=key.pool_id) for key in keys + keys[:1] * 300]
+    logs += [encode_log("position_transfers")] * 300
+    tables = frames(large_cluster, pool_keys=keys, stream_messages=[delivery(1, 1, *logs)])
+    messages = tables["stream_messages"].withColumn("seq", F.explode(F.sequence(F.lit(1), F.lit(32)))).repartition(32)
+    routes = ["swaps", "position_transfers"]
+    checked = checked_logs(messages, DEFAULT_CONTRACTS, routes)
+    found = find_pools(checked, tables["pool_keys"], None, DEFAULT_CONTRACTS, routes).where("reason IS NULL")
+    sizes = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 32 * len(logs) and max(sizes) < 0.06 * sum(sizes)
+
+
+@pytest.mark.parametrize("query", [raw.decode_twamm_orders, raw.twamm_order_accounts], ids=lambda query: query.__name__)
+def test_the_wide_logs_are_scanned_once(spark, sample, query, monkeypatch):
+    plans = []
+    monkeypatch.setattr(backlog, "write_scratch", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    plans.append(plan_of(query(spark, sample)))
+    assert len(re.findall(r"FileScan parquet \[[^]]*logs#", "".join(plans))) == 1
+
+
+def test_a_refresh_takes_one_census_of_each_table_and_packs_the_hours_once(without_broadcasts, sample, monkeypatch):
+    found = []
+    monkeypatch.setattr("tidebook.sources.tables.hot_key_salts", lambda rows, on: found.append(rows.columns[-1]) or {})
+    monkeypatch.setattr("tidebook.sources.tables.materialize", lambda rows: found.append("hours") or rows)
+    store = restore(Store.scratch(without_broadcasts, "refreshed"), Backup(without_broadcasts, sample))
+    with store.transaction() as tx:
+        refresh_analytical(tx)
+    assert sorted(found) == ["amount1", "delta1", "hours", "liquidity_after"]
+
+
 def test_spark_can_split_a_lookup_between_two_aggregations_on_its_key(large_cluster, lopsided):
     large_cluster.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     large_cluster.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
@@ -87,15 +131,16 @@ def test_the_core_queries_stay_in_the_jvm_and_join_on_keys(spark, sample, query)
     assert not re.search("Python|Arrow|CartesianProduct|NestedLoop", plan_of(query(spark, sample)))
 
 
-@pytest.mark.parametrize("broadcast_limit", [1000, 0])
-def test_hours_from_packed_blocks_are_exact_and_need_no_shuffle(large_cluster, monkeypatch, broadcast_limit):
-    monkeypatch.setattr("tidebook.sources.tables.MAX_BROADCAST_RUNS", broadcast_limit)
+@pytest.mark.parametrize(("runs", "threshold", "shuffles"), [(1000, "1", False), (0, "1", True), (1000, "-1", True)])
+def test_hours_from_packed_blocks_are_exact_and_need_no_shuffle(large_cluster, monkeypatch, runs, threshold, shuffles):
+    large_cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    monkeypatch.setattr("tidebook.sources.tables.MAX_BROADCAST_RUNS", runs)
     events = large_cluster.range(1000).selectExpr("id AS block_number")
     blocks = events.where("block_number % 7 != 0").withColumn(
         "block_time", F.expr("timestamp_seconds(100 * block_number)")
     )
     timed = with_hour(events, {"blocks": blocks})
-    assert ("Exchange hashpartitioning" in plan_of(timed)) == (broadcast_limit == 0)
+    assert ("Exchange hashpartitioning" in plan_of(timed)) == shuffles
     assert_same(timed, [Row(block_number=number, hour=number // 36 * 3600) for number in range(1000) if number % 7])
 
 

@@ -1,27 +1,31 @@
 """Running a node: recovery, refresh policy, repeated jobs, backups and the command line."""
 
 import json
+import re
+import threading
 from dataclasses import asdict, replace
 from datetime import timedelta
 
 import pytest
 
-from tests.support import expected_reports
+from tests.support import expected_reports, expected_streams
 from tests.support.chain import address, declaration, delivery, encode_log, pool_key, replay, rollback
 from tests.support.rows import Row, assert_same, frames, rows_of, write_folder
 from tests.support.worlds import random_world
+from tidebook.analytics.depth import pair_median_tick
 from tidebook.cli import main
 from tidebook.config import DEFAULT_CONTRACTS as CONTRACTS, IndexerConfig
 from tidebook.plans.analytical import refresh_analytical, refresh_rollup
-from tidebook.plans.backups import restore, sync
-from tidebook.plans.ingestion import SETTLED_BELOW, delete_blocks, load_cursor, merge_pool_keys
+from tidebook.plans.backups import export, restore, sync
+from tidebook.plans.ingestion import JOURNAL, SETTLED_BELOW, delete_blocks, load_cursor, merge_pool_keys
 from tidebook.plans.operational import refresh_operational, settle
 from tidebook.plans.validation import IntegrityError
-from tidebook.sources.schemas import OPERATIONAL_SNAPSHOTS, ROLLUPS, TABLES
-from tidebook.sources.store import Store
+from tidebook.queries import reports
+from tidebook.sources.schemas import FACTS, OPERATIONAL_SNAPSHOTS, ROLLUPS, TABLES
+from tidebook.sources.store import Store, Transaction
 from tidebook.sources.tables import Backup, head_seconds
 from tidebook.streaming.indexer import Indexer
-from tidebook.streaming.views import AnalyticalTables, OperationalSnapshots, TickLiquidity
+from tidebook.streaming.views import AnalyticalTables, HourlyVolume, OperationalSnapshots, TickLiquidity
 
 POOL = pool_key(address(1), address(2), 2**62, 10, CONTRACTS.mev_resist)
 SWAPS_ONLY = IndexerConfig(routes=("swaps",))
@@ -51,6 +55,19 @@ def backup(spark, tmp_path, world):
     return Backup(spark, write_folder(tmp_path, world))
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """The label and the rows of everything that transactions write."""
+    written, write = [], Transaction.write
+
+    def recording(tx, label, rows, **options):
+        written.append((label, rows))
+        return write(tx, label, rows, **options)
+
+    monkeypatch.setattr(Transaction, "write", recording)
+    return written
+
+
 def block_numbers(tables) -> list[int]:
     return sorted(block.block_number for block in tables["blocks"].collect())
 
@@ -73,6 +90,14 @@ def test_a_view_that_missed_a_batch_is_rebuilt_on_start(store, messages):
     assert [row.total_liquidity_on_tick for row in store["tick_liquidity"].collect()] == [8, 8]
 
 
+def test_a_restart_repairs_damaged_tick_liquidity(store, backup, world):
+    Indexer(restore(store, backup), views=[TickLiquidity()]).recover()
+    with store.transaction() as tx:
+        tx.replace("tick_liquidity", tx["tick_liquidity"].where("tick > 0"))
+    Indexer(store, views=[TickLiquidity()]).recover()
+    assert_same(store["tick_liquidity"], expected_streams.tick_table(world))
+
+
 def test_a_streamed_block_beyond_the_cursor_survives_a_restart(spark, store, messages):
     indexer = Indexer(store, SWAPS_ONLY, views=[])
     indexer.apply(messages(delivery(1, 10, declaration(POOL)), delivery(2, 11, swap(8), cursor_order_key=None)))
@@ -106,6 +131,48 @@ def test_blocks_below_the_start_block_are_skipped(store, messages):
     assert block_numbers(store) == [11]
 
 
+@pytest.mark.parametrize("batch_size", [3, 1])
+def test_a_fork_below_the_start_block_orphans_what_was_indexed_but_not_the_backup(spark, store, messages, batch_size):
+    with store.transaction() as tx:
+        tx.replace("blocks", frames(spark, blocks=[delivery(0, 9), delivery(0, 10)])["blocks"])
+    sent = [delivery(1, 11), delivery(2, 10), delivery(3, 12)]
+    for first in range(0, 3, batch_size):
+        Indexer(store, IndexerConfig(start_block=11), views=[]).apply(messages(*sent[first : first + batch_size]))
+    assert block_numbers(store) == [9, 10, 12]
+
+
+def test_only_unseen_messages_and_routed_logs_are_journalled(store, messages, writes):
+    indexer, foreign = Indexer(store, SWAPS_ONLY, views=[]), Row(swap(1), address=address(0xF0))
+    known = [delivery(1, 10, declaration(POOL)), delivery(3, 12)]
+    indexer.apply(messages(*known))
+    writes.clear()
+    indexer.apply(messages(*known, delivery(2, 11, foreign, swap(8)), delivery(4, 13)))
+    (journalled,) = (rows_of(rows) for label, rows in writes if label == JOURNAL)
+    assert {message.seq: message.logs for message in journalled} == {2: [None, swap(8)], 4: []}
+    assert (block_numbers(store), store["swaps"].count()) == ([10, 11, 12, 13], 1)
+
+
+def test_a_batch_writes_only_what_it_changes(store, messages, writes):
+    other = pool_key(address(3), address(4), 0, 10, CONTRACTS.oracle)
+    indexer = Indexer(store, views=[TickLiquidity(), HourlyVolume(), OperationalSnapshots(IndexerConfig())])
+    indexer.apply(messages(delivery(1, 10, declaration(POOL), swap(5), declaration(other, 2))))
+    alive_at = store["cursor"].first().last_updated
+
+    writes.clear()
+    indexer.apply(messages(delivery(2, 11)))
+    assert {label for label, _ in writes} == {JOURNAL, "blocks", "cursor"}
+    assert store["cursor"].first().last_updated > alive_at
+
+    indexer.apply(messages(delivery(3, 60, swap(7))))
+    assert "oracle_pool_states" not in dict(writes) and "tick_liquidity" not in dict(writes)
+    for name in ("pool_states", "live_hourly_volume"):
+        newest = store.spark.read.parquet(f"{store.root}/{store.current.parts[name][-1].path}")
+        assert (newest.count(), store[name].count()) == (1, 2)
+    plan = dict(writes)["live_hourly_volume"]._jdf.queryExecution().executedPlan().toString()
+    scans = re.findall(r"FileScan parquet \[[^]]*,volume#.*", plan)
+    assert scans and all("GreaterThanOrEqual(hour," in scan for scan in scans)
+
+
 def test_a_failing_view_takes_its_whole_batch_back(store, messages, monkeypatch):
     indexer = Indexer(store, views=[TickLiquidity()])
     indexer.apply(messages(delivery(1, 10)))
@@ -119,6 +186,7 @@ def test_a_failing_analytical_refresh_does_not_stop_indexing(store, messages, mo
     monkeypatch.setattr("tidebook.streaming.views.refresh_analytical", lambda *_, **__: 1 / 0)
     indexer = Indexer(store, SWAPS_ONLY, [AnalyticalTables(SWAPS_ONLY)])
     indexer.apply(messages(delivery(1, 10)))
+    indexer.wait_for_refresh()
     assert block_numbers(store) == [10] and "a refresh failed" in caplog.text
     with pytest.raises(ZeroDivisionError):
         indexer.flush()
@@ -126,9 +194,9 @@ def test_a_failing_analytical_refresh_does_not_stop_indexing(store, messages, mo
 
 def test_refreshes_wait_for_the_head_and_for_their_period(store, messages, monkeypatch):
     refreshes = set()
-    monkeypatch.setattr("tidebook.streaming.views.refresh_operational", lambda tx: refreshes.add("operational"))
+    monkeypatch.setattr("tidebook.streaming.views.refresh_operational", lambda *_: refreshes.add("operational"))
     monkeypatch.setattr(
-        "tidebook.streaming.views.refresh_analytical", lambda tx, since="all", **_: refreshes.add(since)
+        "tidebook.streaming.views.refresh_analytical", lambda tx, since, **_: refreshes.add(since or "all")
     )
     config = replace(SWAPS_ONLY, refresh_period=timedelta(hours=1))
     indexer = Indexer(store, config, [OperationalSnapshots(config), AnalyticalTables(config)])
@@ -137,15 +205,50 @@ def test_refreshes_wait_for_the_head_and_for_their_period(store, messages, monke
     def caused_by(message: Row) -> set:
         refreshes.clear()
         indexer.apply(messages(message))
+        indexer.wait_for_refresh()
         return refreshes
 
     assert caused_by(delivery(1, 100, production="backfill")) == set()
     assert caused_by(delivery(2, 100, production="backfill")) == {"operational"}
-    assert caused_by(delivery(3, 200)) == {"operational", "all"}
-    assert caused_by(delivery(4, 206)) == {"operational", 600 * 206 - 7200}
-    assert caused_by(delivery(5, 207)) == {"operational"}
+    assert caused_by(delivery(3, 200, declaration(POOL))) == {"operational", "all"}
+    assert caused_by(delivery(4, 210, swap(1))) == {"operational", 600 * 210 - 7200}
+    assert caused_by(delivery(5, 211)) == set()
     assert caused_by(rollback(6, cursor=99)) == {"operational"}
-    assert caused_by(delivery(7, 212)) == {"operational", 600 * 100}
+    assert caused_by(delivery(7, 216, swap(1))) == {"operational", 600 * 96}
+    assert caused_by(delivery(8, 217, swap(1), production="backfill")) == set()
+    assert caused_by(delivery(9, 218)) == {"operational", "all"}
+
+
+def test_indexing_goes_on_while_a_refresh_works_on_its_own_version(store, messages, monkeypatch):
+    may_finish, name = threading.Event(), "hourly_volume_by_token"
+    monkeypatch.setattr(
+        "tidebook.streaming.views.refresh_analytical",
+        lambda tx, since, **_: may_finish.wait(300) and refresh_rollup(tx, name, since),
+    )
+    indexer = Indexer(store, SWAPS_ONLY, [AnalyticalTables(SWAPS_ONLY)])
+    indexer.apply(messages(delivery(1, 10, declaration(POOL), swap(5))))
+    indexer.apply(messages(delivery(2, 10, swap(7))))
+    assert store["swaps"].first().delta0 == 7 and name not in store
+    may_finish.set()
+    indexer.wait_for_refresh()
+    assert (store["swaps"].first().delta0, store[name].first().volume) == (7, 5)
+    indexer.flush()
+    assert [row.volume for row in store[name].collect()] == [7]
+
+
+def test_a_periodic_refresh_bounds_every_scan_of_swaps_even_if_a_pairs_last_swap_is_orphaned(store, messages, writes):
+    indexer = Indexer(store, SWAPS_ONLY, views=[])
+    history = [delivery(block, block, declaration(POOL), swap(block)) for block in (6, 59, 61, 600)]
+    for batch, since in ((history, None), ([delivery(601, 600)], 600 * 600)):
+        indexer.apply(messages(*batch))
+        writes.clear()
+        with store.transaction() as tx:
+            refresh_analytical(tx, since)
+            plans = [rows._jdf.queryExecution().optimizedPlan().toString() for _, rows in writes]
+    scans = re.findall(r"(.*)\n.*Relation \[.*sqrt_ratio_after", "\n".join(plans))
+    assert {re.search(r"block_number#\d+L >= (\d+)", scan)[1] for scan in scans} == {"59", "600"}
+    assert_same(store["pair_reference_ticks"], pair_median_tick(store).drop("swap_count", "median_tick"))
+    assert store["pair_reference_ticks"].first().reference_tick == 60
 
 
 def test_a_stream_of_heartbeats_counts_as_stalled(spark, store, tmp_path):
@@ -225,25 +328,45 @@ def test_commands_refuse_a_folder_that_is_no_store(spark, tmp_path, command):
         main([*command, "--store", str(tmp_path)], spark)
 
 
+def test_the_timeline_and_the_audit_of_a_store_cover_all_its_fact_tables(spark, store, backup):
+    sync(store, backup, backup["stream_messages"], IndexerConfig())
+    events = sum(store[name].count() for name in FACTS)
+    timeline = reports.event_keys(spark, store.root)
+    assert timeline.count() == events and store["order_transfers"].count() > 0
+    assert timeline._jdf.queryExecution().executedPlan().toString().count("Window [") <= 2
+    audit = reports.store_integrity_audit(spark, store.root)
+    assert audit.where("check_name = 'missing_block'").first().checked == events
+
+
+def test_an_unfinished_export_is_neither_opened_nor_written_over(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr("tidebook.plans.backups.concurrently", lambda *_: 1 / 0)
+    for failure in (ZeroDivisionError, FileExistsError):
+        with pytest.raises(failure):
+            export(store, tmp_path / "export")
+    with pytest.raises(FileNotFoundError, match="unfinished"):
+        Backup(spark, tmp_path / "export")
+
+
 def test_a_node_that_starts_from_an_export_ends_like_one_that_saw_everything(spark, tmp_path, backup, world, messages):
     def run(*arguments) -> None:
         main([str(argument) for argument in arguments], spark)
 
     in_order = sorted(world["stream_messages"], key=lambda message: message.seq)
     last = next(message.seq for message in in_order[20:] if message.get("cursor_order_key") and message.get("logs"))
-    first, second, exported, early, late = (tmp_path / name for name in ("first", "second", "export", "early", "late"))
+    first, second, exported, early, every = (tmp_path / name for name in ("first", "second", "export", "early", "all"))
     messages(*in_order).where(f"seq <= {last}").write.parquet(str(early))
-    messages(*in_order).where(f"seq > {last}").write.json(str(late))
+    messages(*in_order).write.json(str(every))
     contracts = tmp_path / "contracts.json"
     contracts.write_text(json.dumps(asdict(CONTRACTS)))
 
     run("sync", "--store", first, "--backup", backup.folder, "--messages", early, "--contracts", contracts)
     run("export", "--store", first, "--output", exported)
-    run("index", "--store", second, "--backup", exported, "--messages", late, "--format", "json")
+    run("index", "--store", second, "--backup", exported, "--messages", every, "--format", "json")
     run("sql", "SELECT * FROM twamm_order_updates", "--store", second, "--output", tmp_path / "orders")
     run("query", "pool_states", "--tables", second, "--output", tmp_path / "states")
 
-    final = replay(world, world["stream_messages"]).tables
+    assert min(message.seq for message in Store(spark, second)[JOURNAL].collect()) > last
+    final = replay(expected_streams.whole_dump(world), world["stream_messages"]).tables
     orders = [row.only(*TABLES["twamm_order_updates"].columns) for row in final["twamm_order_updates"]]
     assert_same(spark.read.parquet(str(tmp_path / "orders")), orders)
     assert_same(spark.read.parquet(str(tmp_path / "states")), expected_reports.stated("pool_states", final))

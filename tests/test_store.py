@@ -1,5 +1,6 @@
 """The store's commits are atomic, its deletions and upserts exact, and its housekeeping harmless."""
 
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 
@@ -8,7 +9,7 @@ import pytest
 from tests.support.rows import Row, frames, rows_of, write_folder
 from tidebook.plans.validation import IntegrityError, require_unique_keys
 from tidebook.sources import store as store_module
-from tidebook.sources.store import MERGE_AT, Store
+from tidebook.sources.store import MERGE_AT, Store, buckets_of
 
 
 def blocks(spark, *numbers):
@@ -99,22 +100,71 @@ def test_upserts_replace_and_delete_by_key(spark, store):
     assert len(store.current.parts[name]) == 3
 
 
-def test_only_the_stores_own_superseded_parts_are_removed(spark, store, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "VERSIONS_KEPT", 2)
+def test_only_the_stores_own_superseded_parts_are_removed(spark, store, tmp_path):
     backup = write_folder(tmp_path, {"blocks": [Row(block_number=1)]}) / "blocks.parquet"
     with store.transaction() as tx:
         tx.attach("blocks", str(backup))
         tx.append("blocks", blocks(spark, 2))
-    later_run = Store(spark, store.root)
+    later_run = Store(spark, store.root, retention=timedelta(0))
     for number in range(3, 9):
         with later_run.transaction() as tx:
             tx.replace("blocks", blocks(spark, number))
-    assert len(list((tmp_path / "store/data/blocks").iterdir())) == 1 + 2
+    assert len(list((tmp_path / "store/data/blocks").iterdir())) == 1 + 1
     assert numbers_in(store) == [1, 2]
     assert numbers_in(Store(spark, store.root)) == [8]
     assert later_run.leftovers() == [f"{store.root}/{store.current.parts['blocks'][1].path}"]
 
 
+def test_a_reader_outlives_any_number_of_commits_within_the_retention(spark, store):
+    with store.transaction() as tx:
+        tx.append("blocks", blocks(spark, 1))
+    reader = Store(spark, store.root)
+    with store.transaction() as tx:
+        tx.replace("blocks", blocks(spark, 2))
+    for number in range(100):
+        with store.transaction() as tx:
+            tx.properties["commit"] = number
+    assert numbers_in(reader) == [1] and store.leftovers() == []
+
+    store.retention = timedelta(0)
+    assert store.leftovers() == [f"{store.root}/{path}" for path in reader.current.paths()]
+    with store.transaction():
+        pass
+    assert store.leftovers() == [] and numbers_in(Store(spark, store.root)) == [2]
+
+
+def test_overlapping_transactions_must_change_different_things(spark, store):
+    with store.transaction() as slow:
+        slow.replace("oracle_pool_states", oracle_states(spark, {"a": 1}))
+        with store.transaction() as quick:
+            quick.append("blocks", blocks(spark, 1))
+        assert numbers_in(slow) == []
+    with pytest.raises(RuntimeError, match="has changed blocks"), store.transaction() as slow:
+        slow.truncate("blocks", 0)
+        with store.transaction() as quick:
+            quick.append("blocks", blocks(spark, 2))
+    reopened = Store(spark, store.root)
+    assert (numbers_in(reopened), reopened["oracle_pool_states"].count()) == ([1, 2], 1)
+
+
+def test_small_upserts_neither_read_nor_rewrite_a_large_table(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_AT", 3)
+    name, sums = "tick_liquidity", ("1 AS net_liquidity_delta_diff", "1 AS total_liquidity_on_tick")
+    ticks = spark.range(100_000).selectExpr("'pool' AS pool_key_hash", "int(id) AS tick", *sums)
+    with store.transaction() as tx:
+        tx.replace(name, ticks)
+        (large,) = tx.paths()
+        for tick in range(4):
+            doubled = ticks.where(f"tick = {tick}").replace(1, 2, "total_liquidity_on_tick")
+            tx.upsert(name, doubled, replacing=ticks.where(f"tick = {10 + tick}"))
+    assert large in store.current.paths() and len(store.current.paths()) == 3
+    assert tuple(store[name].selectExpr("count(*)", "sum(total_liquidity_on_tick)").first()) == (99_996, 100_000)
+
+    nearby = store.current.read(name, buckets=buckets_of(name, ticks.where("tick IN (0, 5, 10)")))
+    assert "In(_bucket" in nearby._jdf.queryExecution().executedPlan().toString() and nearby.count() < 150
+    assert {row.tick: row.total_liquidity_on_tick for row in nearby.where("tick < 20").collect()} == {0: 2, 5: 1}
+
+
 def test_a_store_can_be_moved(spark, store, tmp_path):
     with store.transaction() as tx:
         tx.append("blocks", blocks(spark, 1))

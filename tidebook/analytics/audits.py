@@ -2,31 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.config import ZERO_ADDRESS
 from tidebook.functions.amounts import magnitude, or_zero
 from tidebook.functions.sides import SIDES
 from tidebook.operators.joins import union_all
-from tidebook.operators.ordered import BY_BLOCK, BY_EVENT, BY_SECOND, cumulative, latest, running, total
+from tidebook.operators.ordered import BY_BLOCK, BY_EVENT, BY_SECOND, cumulative, latest, running
 from tidebook.operators.ranges import sums_across_bounds
-from tidebook.sources.schemas import BACKUP_FACTS, POOL, POSITION, POSITION_TOKEN
-from tidebook.sources.tables import Tables, all_events, with_time
-
-
-def event_timeline(tables: Tables, facts: Iterable[str] = BACKUP_FACTS) -> DataFrame:
-    """The events of all fact tables with their time, and their place among their transaction's events."""
-    placed = running(
-        all_events(tables, facts),
-        ["transaction_hash"],
-        BY_EVENT,
-        transaction_events=total(F.lit(1)),
-        place_in_transaction=cumulative(F.lit(1)),
-    )
-    return with_time(placed, tables).select(
+from tidebook.sources.schemas import POOL, POSITION, POSITION_TOKEN
+from tidebook.sources.tables import Tables, all_events, fact_tables, with_time
+
+
+def event_timeline(tables: Tables) -> DataFrame:
+    """The events of every fact table at hand with their time, and their place among their transaction's events."""
+    transaction = Window.partitionBy("transaction_hash")
+    return with_time(all_events(tables, fact_tables(tables)), tables).select(
         "event_id",
         "table_name",
         "block_number",
@@ -35,8 +27,8 @@ def event_timeline(tables: Tables, facts: Iterable[str] = BACKUP_FACTS) -> DataF
         "event_index",
         "transaction_hash",
         "emitter",
-        "transaction_events",
-        "place_in_transaction",
+        F.count("*").over(transaction).alias("transaction_events"),
+        F.row_number().over(transaction.orderBy("event_id")).cast("bigint").alias("place_in_transaction"),
     )
 
 
@@ -50,9 +42,9 @@ def _verdict(name: str, things: DataFrame, fails: Column | str, weight: str = "1
     )
 
 
-def key_checks(tables: Tables, facts: Iterable[str] = BACKUP_FACTS) -> DataFrame:
+def key_checks(tables: Tables) -> DataFrame:
     """The checks that a sound store never fails: unique event ids, and a block and a pool for every event."""
-    events = all_events(tables, facts)
+    events = all_events(tables, fact_tables(tables))
 
     def dangling(name: str, key: str, table: str) -> DataFrame:
         referenced = events.where(F.isnotnull(key)).groupBy(key).count()

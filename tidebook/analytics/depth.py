@@ -12,10 +12,11 @@ from tidebook.analytics.ticks import liquidity_segments, tick_liquidity
 from tidebook.functions.amounts import FEE_SCALE
 from tidebook.functions.prices import LOG_TICK, token0_per_liquidity, token1_per_liquidity
 from tidebook.functions.times import HOUR, hour_of, shifted
-from tidebook.operators.joins import lookup
+from tidebook.operators.joins import allows_broadcasts, is_broadcastable, lookup
 from tidebook.operators.ordered import BY_TICK, cumulative, running, total
+from tidebook.session import write_scratch
 from tidebook.sources.schemas import PAIR, POOL
-from tidebook.sources.tables import Tables, describe_pools, join_by_pool, with_time
+from tidebook.sources.tables import Tables, describe_pools, with_time
 
 # The 41 distances from the reference price, from 0.005% to about 10%.
 DEPTH_PERCENTS = tuple(0.00005 * 1.21**level for level in range(41))
@@ -23,14 +24,19 @@ DEPTH_PERCENTS = tuple(0.00005 * 1.21**level for level in range(41))
 # Depth is defined with the sqrt price step 1.0000005, which is not quite the root of a tick's 1.000001.
 _LOG_SQRT_STEP = math.log1p(5e-7)
 
+# At most this many rows of two integers are broadcast to rule out old swaps.
+_POOL_SLOTS = 2**20
 
-def pair_median_tick(tables: Tables) -> DataFrame:
+
+def pair_median_tick(tables: Tables, priced_blocks: DataFrame | None = None) -> DataFrame:
     """The exact median tick of each pair's last hour of trading; ``reference_tick`` rounds halves to even.
 
-    The median is read off a histogram of ticks, so no task holds a pair's swaps.
+    The median is read off a histogram of ticks, so no task holds a pair's swaps. ``priced_blocks``, the
+    blocks in which each pool has a priced swap, spares the first of two passes over the swaps.
     """
     swaps = priced_swaps(tables)
-    last_blocks = swaps.groupBy(POOL).agg(F.max("block_number").alias("block_number"))
+    priced_blocks = swaps if priced_blocks is None else priced_blocks
+    last_blocks = priced_blocks.groupBy(POOL).agg(F.max("block_number").alias("block_number"))
     pools = describe_pools(with_time(last_blocks, tables), tables, *PAIR)
     last_times = pools.groupBy(*PAIR).agg(F.max("block_time").alias("last_swap_time"))
     # The first block of each hour or the one before it rules out most swaps before their time is looked up.
@@ -44,7 +50,7 @@ def pair_median_tick(tables: Tables) -> DataFrame:
     in_last_hour = F.col("block_time") >= shifted("last_swap_time", -HOUR)
     recent_pools = lookup(pools, pairs, PAIR).where(in_last_hour).select(POOL, *PAIR, "last_swap_time", "first_block")
     histogram = (
-        with_time(join_by_pool(swaps, recent_pools).where("block_number >= first_block"), tables)
+        with_time(_from_first_block(swaps, write_scratch(recent_pools)), tables)
         .where(in_last_hour)
         .groupBy(*PAIR, "last_swap_time", F.col("tick_after").alias("tick"))
         .agg(F.count("*").alias("swaps"))
@@ -58,6 +64,19 @@ def pair_median_tick(tables: Tables) -> DataFrame:
     )
 
 
+def _from_first_block(swaps: DataFrame, pools: DataFrame) -> DataFrame:
+    """Join the swaps from each pool's ``first_block`` on to that pool, without shuffling the older ones.
+
+    Pools that are too many to broadcast are first hashed into a fixed number of slots, each with the
+    lowest bound of its pools.
+    """
+    if allows_broadcasts(swaps.sparkSession) and not is_broadcastable(pools):
+        slot = F.pmod(F.hash(POOL), F.lit(_POOL_SLOTS)).alias("slot")
+        bounds = F.broadcast(pools.groupBy(slot).agg(F.min("first_block").alias("bound")))
+        swaps = swaps.select("*", slot).join(bounds, "slot").where("block_number >= bound")
+    return lookup(swaps, pools, [POOL]).where("block_number >= first_block")
+
+
 def _levels() -> Column:
     """A generator of the depth levels, with each one's ``reach`` in ticks."""
     rows = (

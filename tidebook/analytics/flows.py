@@ -12,15 +12,14 @@ from tidebook.functions.amounts import fee_on, fee_withheld
 from tidebook.functions.sides import SIDES, each_side, input_side, on_input_side
 from tidebook.operators.joins import union_all
 from tidebook.sources.schemas import PAIR, POOL
-from tidebook.sources.tables import Tables, with_pool
+from tidebook.sources.tables import Tables, facts_with_pool
 
 
 def swap_inputs(tables: Tables) -> DataFrame:
     """Each swap's input ``side`` and ``token``, the ``volume`` paid in, and the ``fees`` taken from it."""
     volume = on_input_side("delta")
-    return with_pool(tables["swaps"], tables, *PAIR, "fee").select(
-        POOL,
-        "block_number",
+    return facts_with_pool(tables, "swaps", *PAIR, "fee").select(
+        *(POOL, *PAIR, "block_number", "delta0", "delta1", "liquidity_after"),
         input_side().alias("side"),
         on_input_side("token").alias("token"),
         volume.alias("volume"),
@@ -29,10 +28,17 @@ def swap_inputs(tables: Tables) -> DataFrame:
     )
 
 
+def swap_totals(tables: Tables) -> DataFrame:
+    """All that the rollups need to know of the swaps, summed by pool, block and input token."""
+    sums = (F.sum(name).alias(name) for name in ("volume", "fees", "swap_count", "delta0", "delta1"))
+    is_priced = F.expr("any(liquidity_after != 0) AS is_priced")
+    return swap_inputs(tables).groupBy(POOL, *PAIR, "block_number", "token").agg(*sums, is_priced)
+
+
 def donated_fees(tables: Tables) -> DataFrame:
     """The ``fees`` that were donated to pools, by ``token``; sides without a positive amount are left out."""
     return (
-        with_pool(tables["fees_accumulated"], tables, *PAIR)
+        facts_with_pool(tables, "fees_accumulated", *PAIR)
         .select(POOL, "block_number", each_side("token", "amount"))
         .where("amount > 0")
         .withColumnRenamed("amount", "fees")
@@ -41,30 +47,30 @@ def donated_fees(tables: Tables) -> DataFrame:
 
 def withdrawal_revenue(tables: Tables) -> DataFrame:
     """The protocol's ``revenue`` by ``token``: the pool's fee on what is withdrawn, rounded up."""
-    withdrawals = tables["position_updates"].where("delta0 < 0 OR delta1 < 0")
     return (
-        with_pool(withdrawals, tables, *PAIR, "fee")
+        facts_with_pool(tables, "position_updates", *PAIR, "fee")
+        .where("delta0 < 0 OR delta1 < 0")
         .select(POOL, "block_number", "fee", each_side("token", "delta"))
         .where("delta < 0 AND fee != 0")
         .select(POOL, "block_number", "token", fee_withheld(0 - F.col("delta"), F.col("fee")).alias("revenue"))
     )
 
 
-def holding_changes(tables: Tables) -> DataFrame:
+def holding_changes(tables: Tables, swaps: DataFrame | None = None) -> DataFrame:
     """How each event changed the tokens locked in its pool, as ``delta0`` and ``delta1``, and its ``source``.
 
     A withdrawal is recorded net of the fee, which leaves the pool too. Here that fee is rounded
-    toward zero, while :func:`withdrawal_revenue` rounds it up.
+    toward zero, while :func:`withdrawal_revenue` rounds it up. ``swaps`` may be their :func:`swap_totals`.
     """
     key = (POOL, "block_number")
     is_withdrawal = F.col("liquidity_delta") < 0
     deltas = {f"delta{side}": F.col(f"delta{side}") for side in SIDES}
-    updates = tables["position_updates"]
+    withdrawals = facts_with_pool(tables, "position_updates", "fee").where(is_withdrawal)
     withdrawn = ((delta + fee_withheld(delta, F.col("fee"))).alias(name) for name, delta in deltas.items())
     sources = {
-        "swaps": tables["swaps"].select(*key, *deltas),
-        "deposits": updates.where(~is_withdrawal).select(*key, *deltas),
-        "withdrawals": with_pool(updates.where(is_withdrawal), tables, "fee").select(*key, *withdrawn),
+        "swaps": (tables["swaps"] if swaps is None else swaps).select(*key, *deltas),
+        "deposits": tables["position_updates"].where(~is_withdrawal).select(*key, *deltas),
+        "withdrawals": withdrawals.select(*key, *withdrawn),
         "collections": tables["position_fees_collected"].selectExpr(
             *key, *(f"0 - {name} AS {name}" for name in deltas)
         ),

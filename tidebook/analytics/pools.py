@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.amounts import or_zero
 from tidebook.functions.prices import covers
-from tidebook.operators.joins import lookup, union_all
+from tidebook.operators.joins import union_all
 from tidebook.operators.ordered import BY_EVENT, cumulative, latest, running
 from tidebook.session import materialize
 from tidebook.sources.schemas import AMOUNT, POOL
@@ -89,7 +89,7 @@ def still_relevant(events: DataFrame) -> DataFrame:
     """
     base = bases(events.where("kind != 'position'"), "event_id", "kind", "sqrt_ratio", "tick", "liquidity")
     last_swaps = events.where("kind = 'swap'").groupBy(POOL).agg(F.max("event_id").alias("last_swap_id"))
-    updates = lookup(events.where("kind = 'position'"), last_swaps, [POOL], "left")
+    updates = join_by_pool(events.where("kind = 'position'"), last_swaps, "left")
     return union_all(base, updates.where("(event_id < last_swap_id) IS NOT TRUE").drop("last_swap_id"))
 
 

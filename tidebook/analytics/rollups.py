@@ -1,6 +1,7 @@
 """The four hourly rollups, and the daily and trailing series that follow from the same flows.
 
 Windows in this module run over one row for each hour or day of a key, so the calendar bounds them.
+A rollup that is given ``totals``, the result of ``flows.swap_totals``, does not read the swaps itself.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from tidebook.functions.sides import SIDES, each_side
 from tidebook.functions.times import HOUR, day_of
 from tidebook.operators.joins import union_all
 from tidebook.sources.schemas import PAIR, POOL
-from tidebook.sources.tables import Tables, describe_pools, head_time, with_day, with_hour, with_pool
+from tidebook.sources.tables import Tables, describe_pools, facts_with_pool, head_time, with_day, with_hour
 
 _HAS_PRICE = "delta0 != 0 AND delta1 != 0"
 
@@ -24,9 +25,10 @@ def _sums(*names: str) -> list[Column]:
     return [or_zero(F.sum(name)).alias(name) for name in names]
 
 
-def hourly_volume_by_token(tables: Tables) -> DataFrame:
+def hourly_volume_by_token(tables: Tables, totals: DataFrame | None = None) -> DataFrame:
     """Swap volume, fees and swap count by pool, hour and input token. Donated fees count as fees."""
-    contributions = with_hour(union_all(flows.swap_inputs(tables), flows.donated_fees(tables)), tables)
+    swaps = flows.swap_inputs(tables) if totals is None else totals
+    contributions = with_hour(union_all(swaps, flows.donated_fees(tables)), tables)
     return contributions.groupBy(POOL, "hour", "token").agg(*_sums("volume", "fees", "swap_count"))
 
 
@@ -35,16 +37,16 @@ def hourly_revenue_by_token(tables: Tables) -> DataFrame:
     return with_hour(flows.withdrawal_revenue(tables), tables).groupBy(POOL, "hour", "token").agg(*_sums("revenue"))
 
 
-def tvl_delta_by_token(tables: Tables, period: Column) -> DataFrame:
+def tvl_delta_by_token(tables: Tables, period: Column, totals: DataFrame | None = None) -> DataFrame:
     """The change of both tokens locked in a pool, by ``period``: an expression of ``hour`` that takes its name."""
-    changes = with_hour(flows.holding_changes(tables), tables)
+    changes = with_hour(flows.holding_changes(tables, totals), tables)
     sums = changes.groupBy(POOL, period.alias("hour")).agg(*_sums("delta0", "delta1"))
     return describe_pools(sums, tables, *PAIR).select(POOL, "hour", each_side("token", "delta"))
 
 
-def hourly_tvl_delta_by_token(tables: Tables) -> DataFrame:
+def hourly_tvl_delta_by_token(tables: Tables, totals: DataFrame | None = None) -> DataFrame:
     """The change of both tokens locked in a pool, for each hour in which the pool had an event."""
-    return tvl_delta_by_token(tables, F.col("hour"))
+    return tvl_delta_by_token(tables, F.col("hour"), totals)
 
 
 def hourly_tvl_flows(tables: Tables) -> DataFrame:
@@ -53,13 +55,12 @@ def hourly_tvl_flows(tables: Tables) -> DataFrame:
     return changes.groupBy(POOL, "hour", "source").agg(*_sums("delta0", "delta1"), F.count("*").alias("event_count"))
 
 
-def block_pair_deltas(tables: Tables) -> DataFrame:
+def block_pair_deltas(tables: Tables, totals: DataFrame | None = None) -> DataFrame:
     """The net amounts that each block's swaps moved in all pools of a pair."""
-    return (
-        with_hour(with_pool(tables["swaps"], tables, *PAIR), tables)
-        .groupBy(*PAIR, "hour", "block_number")
-        .agg(*_sums("delta0", "delta1"), F.count("*").alias("swap_count"))
-    )
+    if totals is None:
+        totals = facts_with_pool(tables, "swaps", *PAIR).withColumn("swap_count", F.lit(1))
+    by_block = with_hour(totals, tables).groupBy(*PAIR, "hour", "block_number")
+    return by_block.agg(*_sums("delta0", "delta1", "swap_count"))
 
 
 def prices_from_block_deltas(block_deltas: DataFrame) -> DataFrame:
@@ -83,9 +84,9 @@ def rounded_prices(block_deltas: DataFrame) -> DataFrame:
     return block_deltas.where(_HAS_PRICE).groupBy(*PAIR, "hour").agg(F.expr(price))
 
 
-def hourly_price_data(tables: Tables) -> DataFrame:
+def hourly_price_data(tables: Tables, totals: DataFrame | None = None) -> DataFrame:
     """The hourly volume-weighted price of every pair."""
-    return prices_from_block_deltas(block_pair_deltas(tables))
+    return prices_from_block_deltas(block_pair_deltas(tables, totals))
 
 
 def daily_pool_tvl(tables: Tables) -> DataFrame:

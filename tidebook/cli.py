@@ -17,21 +17,24 @@ from tidebook.plans.analytical import refresh_analytical
 from tidebook.plans.operational import refresh_operational
 from tidebook.queries import catalog
 from tidebook.session import build_session
-from tidebook.sources.store import Store
-from tidebook.sources.tables import Backup, read_stream, read_table, register_views
+from tidebook.sources.store import DEFAULT_RETENTION, Store
+from tidebook.sources.tables import open_backup, read_stream, read_table, register_views
 from tidebook.streaming.indexer import Indexer
 
 
+def _contracts(options: argparse.Namespace) -> Contracts:
+    return Contracts(**json.loads(options.contracts.read_text())) if options.contracts else DEFAULT_CONTRACTS
+
+
 def _config(options: argparse.Namespace) -> IndexerConfig:
-    contracts = Contracts(**json.loads(options.contracts.read_text())) if options.contracts else DEFAULT_CONTRACTS
-    return IndexerConfig(contracts, options.start_block, options.refresh_period)
+    return IndexerConfig(_contracts(options), options.start_block, options.refresh_period)
 
 
 def _index(spark: SparkSession, options: argparse.Namespace) -> None:
     """Follow a folder of stream messages, and keep a store's facts, snapshots and rollups current."""
-    store = Store(spark, options.store)
+    store = Store(spark, options.store, options.retention)
     if options.backup:
-        backups.restore(store, Backup(spark, options.backup), cursor=options.backup_cursor)
+        backups.restore(store, open_backup(spark, options.backup), cursor=options.backup_cursor)
     messages = read_stream(spark, "stream_messages", options.messages, options.files_per_batch, options.format)
     indexer = Indexer(store, _config(options))
     if options.rebuild:
@@ -42,7 +45,7 @@ def _index(spark: SparkSession, options: argparse.Namespace) -> None:
 def _sync(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy a backup into a new store, and apply a backlog of messages in one batch."""
     messages = read_table(spark, "stream_messages", options.messages, options.format)
-    backups.sync(Store(spark, options.store), Backup(spark, options.backup), messages, _config(options))
+    backups.sync(Store(spark, options.store), open_backup(spark, options.backup), messages, _config(options))
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -54,12 +57,12 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a store's blocks, pool keys, facts and cursor as a backup that another node can start from."""
-    backups.export(Store.existing(spark, options.store), options.output)
+    backups.export(Store.existing(spark, options.store), options.output, _contracts(options))
 
 
 def _leftovers(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders of a stopped store that are no longer needed. Nothing is removed."""
-    for folder in Store.existing(spark, options.store).leftovers():
+    for folder in Store.existing(spark, options.store, options.retention).leftovers():
         print(folder)
 
 
@@ -108,10 +111,14 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--store", required=True, help="the store's folder")
     for each in (index, sync, sql, query):
         each.add_argument("--format", default="parquet", choices=("parquet", "json", "orc"))
+    for each in (index, sync, export):
+        each.add_argument("--contracts", type=Path, help="a JSON file with the eight contract addresses")
+    for each in (index, leftovers):
+        about = "how long a superseded version stays readable"
+        each.add_argument("--retention", type=_seconds, default=DEFAULT_RETENTION, metavar="SECONDS", help=about)
     for each in (index, sync):
         each.add_argument("--messages", required=True, help="the folder of stream messages")
         each.add_argument("--backup", required=each is sync, help="the backup that a new store starts from")
-        each.add_argument("--contracts", type=Path, help="a JSON file with the eight contract addresses")
         each.add_argument("--start-block", type=int, default=IndexerConfig.start_block)
         each.add_argument("--refresh-period", type=_seconds, default=IndexerConfig.refresh_period, metavar="SECONDS")
     index.add_argument("--backup-cursor", type=int, metavar="BLOCK", help="the backup's last complete block")

@@ -50,7 +50,7 @@ class IndexerConfig:
 
     Attributes:
         contracts: whose logs are indexed.
-        start_block: deliveries of lower blocks are skipped.
+        start_block: lower blocks are neither indexed nor deleted. A fork below it orphans all indexed blocks.
         refresh_period: chain time between two refreshes of the rollups and market statistics.
         routes: the fact tables to fill; ``None`` fills all sixteen.
         usual_reorg_depth: in blocks. Deeper reorganisations are handled just as exactly, but cost a

@@ -7,15 +7,21 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidebook.config import DEFAULT_CONTRACTS, Contracts
 from tidebook.ingest.decode import decode
 from tidebook.ingest.logs import checked_logs, distinct_deliveries
-from tidebook.ingest.pools import all_pool_keys, find_pools
+from tidebook.ingest.messages import CUT
+from tidebook.ingest.pools import declared_in, find_pools
 from tidebook.ingest.reorgs import liveness
 from tidebook.ingest.routes import routes_named
+from tidebook.operators.joins import union_all
+from tidebook.session import write_scratch
 from tidebook.sources.tables import Tables
 
+_REGISTRATIONS = "extension_registrations"
+
 
 @dataclass
 class Backlog:
@@ -33,17 +39,26 @@ class Backlog:
         """The ``seq`` of every orphaned delivery. They are few, so Spark can usually broadcast them."""
         return liveness(self.messages).where("NOT live").select("seq")
 
+    def lowest_cut(self) -> int | None:
+        """The first stored block that the messages delete."""
+        return self.messages.selectExpr(f"min({CUT})").first()[0]
+
     def screened_logs(self, routes: Sequence[str] | None = None) -> DataFrame:
         """Each log of ``routes`` once, live or not, with its pool and the ``reason`` for rejecting it, if any."""
-        logs = checked_logs(distinct_deliveries(self.messages, self.contracts, routes), self.contracts, routes)
+        wanted = [route.name for route in routes_named(routes)]
         # An initialization declares its own pool, so looking that up cannot fail.
         lookups = [route for route in routes_named(routes) if route.finds_pool_by]
         if all(route.name == "pool_initializations" for route in lookups):
-            return logs
+            return self._checked_logs(wanted)
+
+        # One pass over the wide messages also takes out the logs by which pools are found.
         through_extension = any(route.contract == "twamm" for route in lookups)
-        registrations = self.live_events("extension_registrations") if through_extension else None
-        keys = all_pool_keys(self.messages, self.tables["pool_keys"], self.contracts)
-        return find_pools(logs, keys, registrations, self.contracts, routes)
+        helpers = ["pool_initializations", *([_REGISTRATIONS] if through_extension else [])]
+        logs = write_scratch(self._checked_logs(list(dict.fromkeys(wanted + helpers))))
+        stored = self.tables["pool_keys"]
+        keys = union_all(stored, declared_in(logs, stored))
+        registrations = self._live(logs, [_REGISTRATIONS]) if through_extension else None
+        return find_pools(logs.where(F.col("route").isin(wanted)), keys, registrations, self.contracts, routes)
 
     def events(self, *routes: str) -> DataFrame:
         """The decoded events of ``routes``, orphaned ones included."""
@@ -51,5 +66,11 @@ class Backlog:
 
     def live_events(self, *routes: str) -> DataFrame:
         """The decoded events of ``routes`` that are on the final chain."""
-        accepted = self.screened_logs(routes).where("reason IS NULL")
+        return self._live(self.screened_logs(routes), routes)
+
+    def _checked_logs(self, routes: Sequence[str]) -> DataFrame:
+        return checked_logs(distinct_deliveries(self.messages, self.contracts, routes), self.contracts, routes)
+
+    def _live(self, logs: DataFrame, routes: Sequence[str]) -> DataFrame:
+        accepted = logs.where(F.col("route").isin(*routes) & F.isnull("reason"))
         return decode(accepted.join(self.orphaned, "seq", "left_anti"), routes)

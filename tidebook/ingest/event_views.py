@@ -127,8 +127,9 @@ def admin_events(backlog: Backlog) -> DataFrame:
 def order_accounts(backlog: Backlog) -> DataFrame:
     """A statement for each order: its sale rate, the proceeds withdrawn, and who holds it now."""
     order = ["owner", "salt", "sell_token", "buy_token", "fee", "start_time", "end_time"]
+    events = backlog.live_events(*ORDER_ROUTES, "order_transfers")
     accounts = (
-        backlog.live_events(*ORDER_ROUTES)
+        events.where("route != 'order_transfers'")
         .groupBy(*order)
         .agg(
             or_zero(F.sum("sale_rate_delta")).alias("sale_rate"),
@@ -137,7 +138,7 @@ def order_accounts(backlog: Backlog) -> DataFrame:
         )
     )
     holders = (
-        backlog.live_events("order_transfers")
+        events.where("route = 'order_transfers'")
         .groupBy(F.col("emitter").alias("owner"), F.col("token_id").alias("salt"))
         .agg(F.max_by("to_address", "event_id").alias("holder"))
     )

@@ -31,10 +31,15 @@ def route_of(log: str, contracts: Contracts, routes: Sequence[str] | None = None
     return f"try_element_at(map({entries}), {signature})"
 
 
-def distinct_deliveries(messages: DataFrame, contracts: Contracts, routes: Sequence[str] | None = None) -> DataFrame:
-    """One copy of each delivery. Logs outside ``routes`` are blanked before the shuffle, keeping their places."""
+def without_other_logs(messages: DataFrame, contracts: Contracts, routes: Sequence[str] | None = None) -> DataFrame:
+    """Replace the logs outside ``routes`` by nulls, so that the others keep their places."""
     wanted = F.expr(f"transform(logs, log -> IF({route_of('log', contracts, routes)} IS NULL, NULL, log))")
-    return messages.where(IS_DELIVERY).withColumn("logs", wanted).dropDuplicates(["seq"])
+    return messages.withColumn("logs", wanted)
+
+
+def distinct_deliveries(messages: DataFrame, contracts: Contracts, routes: Sequence[str] | None = None) -> DataFrame:
+    """One copy of each delivery. Logs outside ``routes`` are blanked before the shuffle."""
+    return without_other_logs(messages.where(IS_DELIVERY), contracts, routes).dropDuplicates(["seq"])
 
 
 def flatten_logs(messages: DataFrame, contracts: Contracts, routes: Sequence[str] | None = None) -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tidebook.config import Contracts
 from tidebook.functions.pool_keys import pack_config, pool_id, pool_key_hash, split_config
 from tidebook.ingest.decode import read_field
-from tidebook.ingest.logs import checked_logs
+from tidebook.ingest.logs import LOG_KEY, checked_logs
 from tidebook.ingest.routes import ORDER_ROUTES, ROUTES, Route, by_route, routes_named
-from tidebook.operators.joins import lookup, union_all
+from tidebook.operators.joins import is_broadcastable, salted_lookup, union_all
 from tidebook.sources.schemas import PAIR, POOL
 
 POOL_OF_CORE = ["core_address", "pool_id"]
@@ -24,11 +24,15 @@ POOL_OF_CORE = ["core_address", "pool_id"]
 
 def new_pool_keys(messages: DataFrame, known: DataFrame, contracts: Contracts) -> DataFrame:
     """The pools that ``messages`` declare and ``known`` lacks, each from its first declaration, without key hash."""
+    return declared_in(checked_logs(messages, contracts, ["pool_initializations"]), known)
+
+
+def declared_in(logs: DataFrame, known: DataFrame) -> DataFrame:
+    """:func:`new_pool_keys` from logs that are already checked."""
     route = ROUTES["pool_initializations"]
     fields = (f"{read_field(route, name)} AS {name}" for name in ("pool_id", *PAIR, "config"))
     return (
-        checked_logs(messages, contracts, [route.name])
-        .where("reason IS NULL")
+        logs.where(f"route = '{route.name}' AND reason IS NULL")
         .selectExpr("emitter AS core_address", "seq AS declared_seq", *fields)
         .groupBy(*POOL_OF_CORE)
         .agg(F.min(F.struct("declared_seq", *PAIR, "config")).alias("first"))
@@ -72,7 +76,7 @@ def _pool_names(keys: DataFrame, contracts: Contracts, for_orders: bool) -> Data
     takes_orders = f"tick_spacing = 0 AND extension = '{contracts.twamm}'"
     both_names = f"array(pool_id, IF({takes_orders}, concat_ws('/', token0, token1, fee, extension), NULL))"
     name = f"explode({both_names})" if for_orders else "pool_id"
-    names = keys.selectExpr(*POOL_OF_CORE, POOL, *PAIR, "declared_seq", f"{name} AS pool_name")
+    names = keys.selectExpr(*POOL_OF_CORE, POOL, *PAIR, "fee", "declared_seq", f"{name} AS pool_name")
     return names.where("pool_name IS NOT NULL")
 
 
@@ -106,7 +110,8 @@ def find_pools(
     """Add the pool of each checked log, and give those whose pool is not yet known the reason ``unknown_pool``.
 
     ``registrations`` are the live extension registrations (``seq``, ``emitter``, ``extension``).
-    Only the routes of the order extension need them.
+    Only the routes of the order extension need them. If the keys are too many to broadcast, the
+    logs of the busiest pools are salted, and logs that name no pool are not shuffled at all.
     """
     chosen = routes_named(routes)
 
@@ -122,8 +127,14 @@ def find_pools(
     name = by_route({route.name: pool_name(route) for route in chosen if route.finds_pool_by})
     named = logs.selectExpr("*", f"string(IF(reason IS NULL, {name}, NULL)) AS pool_name")
     names = _pool_names(keys, contracts, for_orders=any(route.finds_pool_by == "order_key" for route in chosen))
+    on = ["core_address", "pool_name"]
+    if is_broadcastable(names):
+        found = named.join(names, on, "left")
+    else:
+        looked_up = salted_lookup(named.where("pool_name IS NOT NULL"), names, on, spread_by=LOG_KEY, how="left")
+        found = union_all(looked_up, named.where("pool_name IS NULL"))
     unknown = "pool_name IS NOT NULL AND (pool_id IS NULL OR declared_seq > seq)"
-    return lookup(named, names, ["core_address", "pool_name"], "left").selectExpr(
+    return found.selectExpr(
         "* EXCEPT (reason, pool_name, declared_seq)", f"IF({unknown}, 'unknown_pool', reason) AS reason"
     )
 

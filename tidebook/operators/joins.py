@@ -50,7 +50,19 @@ def salted_lookup(
     """
     if is_broadcastable(table):
         return rows.join(table, list(on), how)
-    if not (salts := _salts_of_hot_keys(rows if census is None else census, on)):
+    return spread_lookup(rows, table, on, spread_by, hot_key_salts(rows if census is None else census, on), how)
+
+
+def spread_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    salts: dict[int, int],
+    how: str = "inner",
+) -> DataFrame:
+    """The join of :func:`salted_lookup`, for ``salts`` that are known from :func:`hot_key_salts`."""
+    if not salts:
         return lookup(rows, table, on, how)
     cases = " ".join(f"WHEN {key_hash}L THEN {count}" for key_hash, count in salts.items())
     salt_count = f"CASE {_key_hash(on)} {cases} ELSE 1 END"
@@ -85,7 +97,7 @@ def _estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _salts_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+def hot_key_salts(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """By key hash, into how many pieces to cut a hot key so that each fills an eighth of a partition.
 
     A hot key fills over half a partition, so there are fewer than two for each partition.

@@ -7,16 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.analytics import rollups
+from tidebook.analytics import flows, rollups
 from tidebook.analytics.depth import depth_from_ticks, pair_median_tick
 from tidebook.analytics.market import pool_stats_from_rollups, volatility_from_prices
 from tidebook.analytics.ticks import tick_liquidity
-from tidebook.functions.times import HOUR
+from tidebook.functions.times import HOUR, time_at
+from tidebook.operators.joins import lookup, union_all
 from tidebook.plans.validation import require_unique_keys
 from tidebook.session import concurrently
-from tidebook.sources.schemas import ANALYTICAL_SNAPSHOTS, TABLES
+from tidebook.sources.schemas import ANALYTICAL_SNAPSHOTS, PAIR, REFERENCE_PRICES, TABLES
 from tidebook.sources.store import Transaction
-from tidebook.sources.tables import blocks_since, head_seconds
+from tidebook.sources.tables import SharedTables, Tables, blocks_since, head_seconds, with_hour
 
 ROLLUP_QUERIES = {
     "hourly_volume_by_token": rollups.hourly_volume_by_token,
@@ -35,18 +36,12 @@ def refresh_rollup(tx: Transaction, name: str, since: int | None = None, keep_va
         keep_vanished: a recomputed row always replaces its key's row. With this, keys that are not
             recomputed, because all their events were orphaned, keep their old row instead of losing it.
     """
-    if since is None or name not in tx:
-        tx.replace(name, ROLLUP_QUERIES[name](tx))
-        return tx[name]
-    first_hour = since - since % HOUR
-    rows = ROLLUP_QUERIES[name](blocks_since(tx, first_hour))
-    recomputed = tx.stage(name, rows.where(F.unix_seconds("hour") >= first_hour))
+    first_hour = _first_hour(tx, since, name)
     earlier = tx.read(name, start=first_hour)
-    tx.truncate(name, first_hour)
-    tx.append(name, recomputed)
-    if keep_vanished:
-        tx.append(name, earlier.join(recomputed.rows, list(TABLES[name].key), "left_anti"))
-    return recomputed.rows
+    recomputed = _replace_hours(tx, name, ROLLUP_QUERIES[name](_chain_from(tx, first_hour)), first_hour)
+    if keep_vanished and first_hour is not None:
+        tx.append(name, earlier.join(recomputed, list(TABLES[name].key), "left_anti"))
+    return recomputed
 
 
 def refresh_analytical(
@@ -59,26 +54,70 @@ def refresh_analytical(
         as_of: where the 24-hour statistics end, in Unix seconds; by default at the highest block.
         ticks: a current table of tick liquidity, which spares summing all position updates again.
     """
-    head = head_seconds(tx)
+    first_hour = _first_hour(tx, since, *ROLLUP_QUERIES, *REFERENCE_PRICES)
+    chain = SharedTables(_chain_from(tx, first_hour))
     ticks = tick_liquidity(tx) if ticks is None else ticks
+    head, totals = concurrently(
+        tx.spark, partial(head_seconds, tx), lambda: tx.write("swap_totals", flows.swap_totals(chain)).rows
+    )
+
+    def refresh(name: str, *inputs: DataFrame) -> None:
+        _replace_hours(tx, name, ROLLUP_QUERIES[name](chain, *inputs), first_hour)
 
     def pool_stats() -> None:
         volume, tvl = "hourly_volume_by_token", "hourly_tvl_delta_by_token"
-        concurrently(tx.spark, *(partial(refresh_rollup, tx, name, since) for name in (volume, tvl)))
+        concurrently(tx.spark, *(partial(refresh, name, totals) for name in (volume, tvl)))
         now = head if as_of is None else as_of
         tx.replace("last_24h_pool_stats", pool_stats_from_rollups(tx["pool_keys"], tx[volume], tx[tvl], now))
 
     def volatility() -> None:
-        refresh_rollup(tx, "hourly_price_data", since)
+        refresh("hourly_price_data", totals)
         tx.replace("realized_volatility", volatility_from_prices(tx["hourly_price_data"], head))
 
-    concurrently(
-        tx.spark,
-        pool_stats,
-        volatility,
-        partial(refresh_rollup, tx, "hourly_revenue_by_token", since),
-        lambda: tx.replace("market_depth", depth_from_ticks(tx, ticks, pair_median_tick(tx))),
-    )
-    rewritten = {name: tx.read(name, start=since and since - since % HOUR) for name in ROLLUP_QUERIES}
+    def depth() -> None:
+        _refresh_reference_ticks(tx, with_hour(totals.where("is_priced"), chain), first_hour)
+        tx.replace("market_depth", depth_from_ticks(tx, ticks, tx["pair_reference_ticks"]))
+
+    concurrently(tx.spark, depth, pool_stats, volatility, partial(refresh, "hourly_revenue_by_token"))
+    rewritten = {name: tx.read(name, start=first_hour) for name in ROLLUP_QUERIES}
     rewritten.update({name: tx[name] for name in ANALYTICAL_SNAPSHOTS})
     require_unique_keys(rewritten, rewritten)
+
+
+def _first_hour(tx: Transaction, since: int | None, *tables: str) -> int | None:
+    """The start of the hour that holds ``since``; ``None``, for all hours, if one of the tables was never built."""
+    return since - since % HOUR if since is not None and all(name in tx for name in tables) else None
+
+
+def _chain_from(tx: Transaction, first_hour: int | None) -> Tables:
+    return tx if first_hour is None else blocks_since(tx, first_hour)
+
+
+def _replace_hours(tx: Transaction, name: str, rows: DataFrame, first_hour: int | None) -> DataFrame:
+    if first_hour is None:
+        tx.replace(name, rows)
+        return tx[name]
+    recomputed = tx.stage(name, rows.where(F.col("hour") >= time_at(first_hour)))
+    tx.replace_from(name, first_hour, recomputed)
+    return recomputed.rows
+
+
+def _refresh_reference_ticks(tx: Transaction, priced: DataFrame, first_hour: int | None) -> None:
+    """Recompute the reference ticks of the pairs that have, or had, a priced swap from ``first_hour`` on.
+
+    Swaps are read from the hour before the earliest of these pairs' last hours of trading. That lies
+    before ``first_hour`` only if a reorganisation has taken all recent swaps from some pair.
+    """
+    hours, ticks = REFERENCE_PRICES
+    refresh_hours = partial(_replace_hours, tx, hours, priced.select(*PAIR, "hour").distinct(), first_hour)
+    if first_hour is None:
+        concurrently(tx.spark, refresh_hours, lambda: tx.replace(ticks, pair_median_tick(tx, priced)))
+        return
+    outdated = tx[ticks].where(F.col("last_swap_time") >= time_at(first_hour))
+    affected = union_all(refresh_hours(), outdated).select(*PAIR).distinct()
+    last_hours = tx[hours].groupBy(*PAIR).agg(F.max("hour").alias("hour")).join(affected, list(PAIR))
+    earliest = last_hours.agg(F.coalesce(F.unix_seconds(F.min("hour")), F.lit(first_hour))).first()[0]
+    recent = blocks_since(tx, earliest - HOUR)
+    pools = lookup(tx["pool_keys"], affected, PAIR, "left_semi")
+    medians = pair_median_tick({"blocks": recent["blocks"], "swaps": recent["swaps"], "pool_keys": pools})
+    tx.upsert(ticks, medians, replacing=outdated)

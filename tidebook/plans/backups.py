@@ -8,17 +8,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.config import IndexerConfig
+from tidebook.config import DEFAULT_CONTRACTS, Contracts, IndexerConfig
+from tidebook.ingest.pools import mev_resist_pools
 from tidebook.operators.joins import union_all
-from tidebook.plans.ingestion import apply_messages, save_cursor
+from tidebook.plans.ingestion import RESTORED_SEQ, apply_messages, discard_pending, load_cursor, save_cursor
 from tidebook.plans.validation import require_sound_events
 from tidebook.session import concurrently
-from tidebook.sources.schemas import BACKUP_FACTS, CHAIN_TABLES, FACTS
+from tidebook.sources.files import Folder
+from tidebook.sources.schemas import BACKUP_FACTS, CHAIN_TABLES, FACTS, POOL
 from tidebook.sources.store import Store
-from tidebook.sources.tables import Backup, Tables, all_events, with_day
+from tidebook.sources.tables import EXPORT_FINISHED, EXPORT_STARTED, Backup, BlockRange, Tables, all_events, with_day
 
 REQUIRED_TABLES = ("blocks", "pool_keys", *BACKUP_FACTS)
-EXPORTED_TABLES = (*CHAIN_TABLES, "pool_keys", "cursor")
+EXPORTED_TABLES = (*CHAIN_TABLES, "pool_keys", "mev_resist_pool_keys", "cursor")
 
 
 def restore(
@@ -26,9 +28,11 @@ def restore(
 ) -> Store:
     """Fill a new store from a backup. A store that already has a commit is left as it is.
 
+    An export's cursor names the message that set it. The store then takes only later messages of that stream.
+
     Args:
         tables: by default, the tables that every backup has and whichever others :func:`export` wrote.
-        cursor: the last block that was complete when the backup was taken, if it has no cursor table.
+        cursor: the last block that was complete when the backup was taken, in place of its own cursor.
         copy: write the rows into the store. Otherwise the backup's files are read in place, which
             takes no time at any size, but they then have to stay. They are never changed.
     """
@@ -37,32 +41,45 @@ def restore(
     if tables is None:
         tables = [name for name in EXPORTED_TABLES if name in REQUIRED_TABLES or name in backup]
     with store.transaction() as tx:
-        if copy:
-            concurrently(store.spark, *(partial(tx.replace, name, backup[name]) for name in tables))
-        else:
-            for name in tables:
-                tx.attach(name, backup.path(name))
+        in_place = [] if copy else [name for name in tables if backup.has_files_of(name)]
+        for name in in_place:
+            tx.attach(name, backup.path(name))
+        concurrently(store.spark, *(partial(tx.replace, name, backup[name]) for name in tables if name not in in_place))
         if cursor is not None:
             save_cursor(tx, cursor)
+        elif "cursor" in tx and (position := tx["cursor"].agg(F.max("seq")).first()[0]) is not None:
+            tx.properties[RESTORED_SEQ] = position
     return store
 
 
-def export(store: Store, folder: str) -> Backup:
-    """Write one version of a store as a backup. Tables that the folder already has make this fail."""
-    backup, version = Backup(store.spark, folder), store.current
+def export(store: Store, folder: str, contracts: Contracts = DEFAULT_CONTRACTS) -> Backup:
+    """Write one version of a store, up to its cursor, to a new folder as a backup that needs nothing else.
+
+    Until the last table is written, the folder cannot be opened as a backup.
+    """
+    version, files = store.current, Folder(store.spark, folder)
+    cursor = load_cursor(version)
+    complete = BlockRange(version, end=None if cursor is None else cursor + 1)
+    tables = {name: complete[name] for name in EXPORTED_TABLES}
+    tables["mev_resist_pool_keys"] = mev_resist_pools(version["pool_keys"], contracts).select(POOL)
 
     def write(name: str) -> None:
-        # Message numbers mean nothing without this store's journal.
-        version[name].drop("delivered_seq", "declared_seq").write.parquet(backup.path(name))
+        # These message numbers mean nothing without this store's journal.
+        tables[name].drop("delivered_seq", "declared_seq").write.parquet(f"{files.root}/{name}.parquet")
 
-    concurrently(store.spark, *(partial(write, name) for name in EXPORTED_TABLES))
-    return backup
+    if files.names_in(""):
+        raise FileExistsError(f"{files.root} is not empty")
+    files.publish_text(EXPORT_STARTED, "")
+    concurrently(store.spark, *(partial(write, name) for name in tables))
+    files.publish_text(EXPORT_FINISHED, "")
+    return Backup(store.spark, folder)
 
 
 def sync(store: Store, backup: Backup, messages: DataFrame, config: IndexerConfig) -> None:
-    """Copy a backup into a store and apply a backlog of messages. Running it again changes nothing."""
+    """Copy a backup, less its pending blocks, and apply a backlog of messages. Running it again changes nothing."""
     restore(store, backup, copy=True)
     with store.transaction() as tx:
+        discard_pending(tx)
         apply_messages(tx, messages, config)
         require_sound_events(tx)
 

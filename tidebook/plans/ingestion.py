@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from tidebook.config import IndexerConfig
 from tidebook.ingest.decode import decode, fact_rows
-from tidebook.ingest.logs import checked_logs
+from tidebook.ingest.logs import checked_logs, without_other_logs
 from tidebook.ingest.messages import CUT, IS_DELIVERY, IS_HEAD, block_hash
 from tidebook.ingest.monitoring import rejected_logs
 from tidebook.ingest.pools import find_pools, mev_resist_pools, new_pool_keys, with_key_hash
 from tidebook.ingest.reorgs import liveness
-from tidebook.ingest.routes import routes_named
+from tidebook.ingest.routes import ROUTES, routes_named
 from tidebook.operators.joins import union_all
 from tidebook.session import concurrently
 from tidebook.sources.schemas import CHAIN_TABLES, POOL
@@ -38,6 +38,10 @@ JOURNAL = "stream_messages"
 SETTLED_BELOW = "settled_below"
 # The store property that counts changes of the chain, by which a derived table can tell if it has missed one.
 CHAIN_REVISION = "chain_revision"
+# The store property that holds the seq of the last message that the store's backup already reflects.
+RESTORED_SEQ = "restored_seq"
+_LAST_SEQ = "last_seq"
+_WAS_HEAD = "was_head"
 _BEFORE_ALL_MESSAGES = -(2**63)
 
 
@@ -51,6 +55,8 @@ class Change:
         changed_since: the earliest time, in Unix seconds, of a block that was delivered or deleted.
         head_time: the time of the last delivered block, in Unix seconds.
         at_head: whether that block came from the chain's head; ``None`` if nothing was delivered.
+        reached_head: whether a block from the head followed one that was not, or was the first of all.
+        tables: the tables that may have gained or lost rows. All others are certainly as they were.
     """
 
     before: Version
@@ -59,6 +65,8 @@ class Change:
     changed_since: int | None
     head_time: int | None
     at_head: bool | None
+    reached_head: bool
+    tables: frozenset[str]
     blocks_deleted: int
     events_added: int
     logs_rejected: int
@@ -81,9 +89,11 @@ def load_cursor(tables: Tables) -> int | None:
     return row and row.order_key
 
 
-def save_cursor(tx: Transaction, order_key: int, unique_key: str | None = None) -> None:
+def save_cursor(tx: Transaction, order_key: int, unique_key: str | None = None, seq: int | None = None) -> None:
+    """Replace the cursor. Its ``last_updated`` is the time of writing, which shows that the node is alive."""
+    values = {"order_key": order_key, "unique_key": unique_key, "last_updated": F.current_timestamp(), "seq": seq}
     one_row = tx.spark.range(1, numPartitions=1)
-    tx.replace("cursor", one_row.select(F.lit(order_key).alias("order_key"), F.lit(unique_key).alias("unique_key")))
+    tx.replace("cursor", one_row.select(*(F.lit(value).alias(name) for name, value in values.items())))
 
 
 def delete_blocks(tx: Transaction, start: int) -> None:
@@ -95,6 +105,19 @@ def delete_blocks(tx: Transaction, start: int) -> None:
     tx.properties[CHAIN_REVISION] = tx.properties.get(CHAIN_REVISION, 0) + 1
 
 
+def discard_pending(tx: Transaction) -> int | None:
+    """Delete a backup's blocks beyond the cursor, or return the seq of the first such block that was streamed.
+
+    The stream will not send streamed blocks a second time, so they are replaced from the journal instead.
+    """
+    if (cursor := load_cursor(tx)) is None:
+        return None
+    pending, first_seq = tx.read("blocks", start=cursor + 1).agg(F.count("*"), F.min("delivered_seq")).first()
+    if pending and JOURNAL not in tx:
+        delete_blocks(tx, cursor + 1)
+    return first_seq
+
+
 def merge_pool_keys(tx: Transaction, messages: DataFrame, config: IndexerConfig, last_seq: int | None = None) -> None:
     """Add the pools that ``messages`` declare to the pool keys and, if they are such, to the MEV-resist pools."""
     if "mev_resist_pool_keys" not in tx:
@@ -104,6 +127,12 @@ def merge_pool_keys(tx: Transaction, messages: DataFrame, config: IndexerConfig,
     tx.append("mev_resist_pool_keys", mev_resist_pools(declared.rows, config.contracts), high=last_seq)
 
 
+def after_backup(messages: DataFrame, version: Version) -> DataFrame:
+    """Leave out the messages that the export from which the store was started already reflects."""
+    position = version.properties.get(RESTORED_SEQ)
+    return messages if position is None else messages.where(F.col("seq") > position)
+
+
 def apply_messages(tx: Transaction, messages: DataFrame, config: IndexerConfig) -> Change | None:
     """Apply raw messages, in any order and with copies. Returns ``None`` if none of them is new."""
     first_seq = _journal(tx, messages, config)
@@ -111,20 +140,33 @@ def apply_messages(tx: Transaction, messages: DataFrame, config: IndexerConfig)
 
 
 def _journal(tx: Transaction, messages: DataFrame, config: IndexerConfig) -> int | None:
-    """Record the messages that have an effect and have not been seen, and return the lowest seq among them."""
-    effective = messages.where(f"{CUT} IS NOT NULL AND NOT ({IS_DELIVERY} AND block_number < {config.start_block})")
-    fresh = tx.stage(JOURNAL, effective.dropDuplicates(["seq"]))
-    first, last = fresh.rows.agg(F.min("seq"), F.max("seq")).first()
-    last_seen = tx.properties.get("last_seq", _BEFORE_ALL_MESSAGES)
+    """Record the messages that have an effect and have not been seen, and return the lowest seq among them.
+
+    Which are new is settled on their numbers alone, so known messages and foreign logs are never written.
+    """
+    fresh = after_backup(messages, tx).where(f"{CUT} IS NOT NULL")
+    first, last = fresh.agg(F.min("seq"), F.max("seq")).first()
+    last_seen = tx.properties.get(_LAST_SEQ, _BEFORE_ALL_MESSAGES)
     if first is not None and first <= last_seen:
-        fresh = tx.stage(JOURNAL, fresh.rows.join(tx.read(JOURNAL, start=first), "seq", "left_anti"))
-        first, last = fresh.rows.agg(F.min("seq"), F.max("seq")).first()
+        fresh = fresh.join(tx.read(JOURNAL, start=first).select("seq"), "seq", "left_anti")
+        first, last = fresh.agg(F.min("seq"), F.max("seq")).first()
     if first is not None:
-        tx.append(JOURNAL, fresh, high=last)
-        tx.properties["last_seq"] = max(last, last_seen)
+        fresh = _within_start_block(fresh.where(F.col("seq") >= first), config.start_block)
+        tx.append(JOURNAL, without_other_logs(fresh, config.contracts).dropDuplicates(["seq"]), high=last)
+        tx.properties[_LAST_SEQ] = max(last, last_seen)
     return first
 
 
+def _within_start_block(messages: DataFrame, start_block: int) -> DataFrame:
+    """Turn each message that reaches below the start block into a rollback to just before it.
+
+    Such a message orphans every indexed block, but it must leave the lower ones, which nothing would add again.
+    """
+    rollback = {"msg_type": "'invalidate'", "cursor_order_key": start_block - 1, "cursor_unique_key": "NULL"}
+    values = {**rollback, "logs": "NULL"}.items()
+    return messages.withColumns({name: F.expr(f"IF({CUT} < {start_block}, {value}, {name})") for name, value in values})
+
+
 def replay(tx: Transaction, first_seq: int, config: IndexerConfig) -> Change:
     """Apply the journal from ``first_seq`` on, in place of whatever those messages did before."""
     before = tx.frozen()
@@ -141,17 +183,20 @@ def replay(tx: Transaction, first_seq: int, config: IndexerConfig) -> Change:
         if table in tx:
             tx.truncate(table, first_seq)
 
-    deleted_blocks = before.read("blocks", start=batch.cut).agg(F.count("*"), F.min(F.unix_seconds("block_time")))
     jobs = [
-        deleted_blocks.first,
-        partial(tx.append, "blocks", _live_blocks(messages), batch.high_block),
-        partial(merge_pool_keys, tx, messages, config, batch.last_seq),
+        partial(_deleted_blocks, before, batch.cut),
+        lambda: tx.append("blocks", _live_blocks(messages), batch.high_block),
     ]
+    if batch.has_declarations or "mev_resist_pool_keys" not in tx:
+        jobs.append(partial(merge_pool_keys, tx, messages, config, batch.last_seq))
     if batch.cursor:
         jobs.append(partial(save_cursor, tx, *batch.cursor))
     (blocks_deleted, deleted_since), *_ = concurrently(tx.spark, *jobs)
-    written = _write_events(tx, messages, batch, config)
+    written = _write_events(tx, messages, batch, config) if batch.has_logs else {}
 
+    was_head = tx.properties.get(_WAS_HEAD, False)
+    tx.properties[_WAS_HEAD] = was_head if batch.at_head is None else batch.at_head
+    shortened = (table for table in CHAIN_TABLES if before.may_hold(table, batch.cut))
     change = Change(
         before=before,
         after=tx.frozen(),
@@ -159,6 +204,8 @@ def replay(tx: Transaction, first_seq: int, config: IndexerConfig) -> Change:
         changed_since=min({batch.first_time, deleted_since} - {None}, default=None),
         head_time=batch.head_time,
         at_head=batch.at_head,
+        reached_head=bool(batch.returns_to_head if was_head else batch.touches_head),
+        tables=frozenset({"blocks", *written, *shortened, *(["pool_keys"] if batch.has_declarations else [])}),
         blocks_deleted=blocks_deleted,
         events_added=sum(count for table, count in written.items() if table != "quarantine"),
         logs_rejected=written.get("quarantine", 0),
@@ -169,6 +216,8 @@ def replay(tx: Transaction, first_seq: int, config: IndexerConfig) -> Change:
 
 def _summarize(messages: DataFrame) -> Row:
     delivery_seq = f"IF({IS_DELIVERY}, seq, NULL)"
+    cursor = "struct(cursor_order_key, lower(cursor_unique_key), seq)"
+    declares = f"topics -> lower(get(topics, 0)) = '{ROUTES['pool_initializations'].topic}'"
     return messages.selectExpr(
         "max(seq) AS last_seq",
         f"min({CUT}) AS cut",
@@ -176,12 +225,25 @@ def _summarize(messages: DataFrame) -> Row:
         f"unix_seconds(min(IF({IS_DELIVERY}, block_time, NULL))) AS first_time",
         f"unix_seconds(max_by(block_time, {delivery_seq})) AS head_time",
         f"max_by({IS_HEAD}, {delivery_seq}) AS at_head",
-        "max_by(struct(cursor_order_key, lower(cursor_unique_key)), nvl2(cursor_order_key, seq, NULL)) AS cursor",
+        f"any({IS_DELIVERY} AND {IS_HEAD}) AS touches_head",
+        f"max(IF({IS_HEAD}, {delivery_seq}, NULL)) > min(IF({IS_HEAD}, NULL, {delivery_seq})) AS returns_to_head",
+        f"max_by({cursor}, nvl2(cursor_order_key, seq, NULL)) AS cursor",
+        "any(exists(logs.address, address -> address IS NOT NULL)) AS has_logs",
+        f"any(exists(logs.topics, {declares})) AS has_declarations",
     ).first()
 
 
+def _deleted_blocks(version: Version, cut: int) -> tuple[int, int | None]:
+    """How many blocks ``cut`` deletes, and the time of the first in Unix seconds."""
+    if not version.may_hold("blocks", cut):
+        return 0, None
+    return version.read("blocks", start=cut).agg(F.count("*"), F.min(F.unix_seconds("block_time"))).first()
+
+
 def _deleted_registration(version: Version, cut: int, config: IndexerConfig) -> int | None:
     """The seq of the first streamed registration of the order extension that ``cut`` deletes, if any."""
+    if not version.may_hold("extension_registrations", cut):
+        return None
     deleted = version.read("extension_registrations", start=cut).where(F.col("extension") == config.contracts.twamm)
     return deleted.join(version.read("blocks", start=cut), "block_number").agg(F.min("delivered_seq")).first()[0]
 

@@ -7,7 +7,8 @@ reduced to those events. A refresh then reads the settled events and the blocks
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tidebook.analytics.oracle import oracle_pool_states
 from tidebook.analytics.pools import pool_states
 from tidebook.analytics.twamm import future_sale_rate_deltas, last_executions, twamm_pool_states
-from tidebook.operators.joins import union_all
+from tidebook.operators.joins import lookup, union_all
 from tidebook.plans.ingestion import SETTLED_BELOW
 from tidebook.plans.validation import require_unique_keys
 from tidebook.session import concurrently
@@ -23,22 +24,59 @@ from tidebook.sources.schemas import OPERATIONAL_SNAPSHOTS, POOL, SETTLED
 from tidebook.sources.store import Transaction, Version
 from tidebook.sources.tables import Tables, join_by_pool
 
+_STATE_EVENTS = ("swaps", "pool_initializations", "position_updates")
+_ORDER_EVENTS = ("twamm_order_updates", "twamm_virtual_order_executions")
+# The tables that each snapshot is derived from.
+INPUTS = {
+    "pool_states": {"pool_keys", *_STATE_EVENTS},
+    "twamm_pool_states": {*_STATE_EVENTS, *_ORDER_EVENTS},
+    "twamm_future_sale_rate_deltas": {*_ORDER_EVENTS},
+    "oracle_pool_states": {"pool_keys", "oracle_snapshots"},
+}
+ALL_INPUTS = frozenset().union(*INPUTS.values())
 
-def refresh_operational(tx: Transaction) -> None:
-    """Replace the four snapshots, all from the same version of the events."""
+
+def refresh_operational(tx: Transaction, changed: Collection[str] = ALL_INPUTS, cut: int | None = None) -> None:
+    """Bring the four snapshots up to date, all from the same version of the events.
+
+    Args:
+        changed: the tables that differ from those of the last refresh. Snapshots of others are left alone.
+        cut: no block below this has changed. Only the states of pools with events from there on are written.
+    """
     events = _relevant_events(tx.frozen())
+    due = [name for name in OPERATIONAL_SNAPSHOTS if INPUTS[name].intersection(changed)]
 
-    def pools_then_orders() -> None:
-        tx.replace("pool_states", pool_states(events))
-        tx.replace("twamm_pool_states", twamm_pool_states(events, tx["pool_states"]))
+    def replace(name: str, query: Callable[[Tables], DataFrame]) -> None:
+        if name in due:
+            tx.replace(name, query(events))
 
-    concurrently(
-        tx.spark,
-        pools_then_orders,
-        lambda: tx.replace("twamm_future_sale_rate_deltas", future_sale_rate_deltas(events)),
-        lambda: tx.replace("oracle_pool_states", oracle_pool_states(events)),
+    def pools_then_orders() -> None:
+        if cut is not None and "pool_states" in due:
+            _update_pool_states(tx, events, cut)
+        else:
+            replace("pool_states", pool_states)
+        replace("twamm_pool_states", partial(twamm_pool_states, pool_states=tx["pool_states"]))
+
+    if due:
+        concurrently(
+            tx.spark,
+            pools_then_orders,
+            partial(replace, "twamm_future_sale_rate_deltas", future_sale_rate_deltas),
+            partial(replace, "oracle_pool_states", oracle_pool_states),
+        )
+        require_unique_keys(tx, due)
+
+
+def _update_pool_states(tx: Transaction, events: Tables, cut: int) -> None:
+    """Upsert the pools that are new, have events from ``cut`` on, or had some there that are now deleted."""
+    affected = (
+        tx["pool_keys"].join(tx["pool_states"], POOL, "left_anti"),
+        *(tx.read(name, start=cut) for name in _STATE_EVENTS),
+        tx["pool_states"].where(F.shiftright("last_event_id", 32) >= cut),
     )
-    require_unique_keys(tx, OPERATIONAL_SNAPSHOTS)
+    pools = tx.write("affected_pools", union_all(*(rows.select(POOL) for rows in affected)).distinct()).rows
+    theirs = {name: lookup(events[name], pools, [POOL], "left_semi") for name in INPUTS["pool_states"]}
+    tx.upsert("pool_states", pool_states(theirs))
 
 
 def settle(tx: Transaction, below: int) -> None:

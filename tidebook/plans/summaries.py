@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.analytics.ticks import NET
@@ -11,7 +13,7 @@ from tidebook.functions.sides import SIDES
 from tidebook.functions.times import HOUR
 from tidebook.ingest.pools import POOL_OF_CORE
 from tidebook.operators.joins import lookup, union_all
-from tidebook.sources.schemas import FACTS, PAIR, POOL, TABLES
+from tidebook.sources.schemas import AMOUNT, CHAIN_TABLES, FACTS, PAIR, POOL, TABLES
 from tidebook.sources.tables import Tables, all_events, describe_pools, with_time
 
 _HEADLINE_STATS = ("volume0_24h", "volume1_24h", "tvl0_total", "tvl1_total")
@@ -63,6 +65,70 @@ def indexed_events(tables: Tables) -> DataFrame:
     )
 
 
+def _cursor(tables: Tables, column: str = "order_key") -> Column:
+    return tables["cursor"].select(column).scalar()
+
+
+def _ids(tables: Tables, names: Sequence[str]) -> DataFrame:
+    """The ``table_name``, ``id`` and block of every row, and for each table one row more that ``is_row`` is not."""
+
+    def ids_of(name: str) -> DataFrame:
+        key = [f"{TABLES[name].key[0]} AS id", "block_number"] if name in CHAIN_TABLES else []
+        return tables[name].selectExpr(f"'{name}' AS table_name", "TRUE AS is_row", *key)
+
+    spark = tables["blocks"].sparkSession
+    blanks = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias("table_name"))
+    return union_all(blanks, *map(ids_of, names))
+
+
+def export_overview(exported: Tables) -> DataFrame:
+    """For each table of an export, its rows and the range and sum of their ids, by which a copy can be checked."""
+    return (
+        _ids(exported, (*CHAIN_TABLES, "pool_keys", "mev_resist_pool_keys"))
+        .groupBy("table_name")
+        .agg(
+            F.count("is_row").alias("row_count"),
+            F.min("id").alias("first_id"),
+            F.max("id").alias("last_id"),
+            F.sum(F.col("id").cast(AMOUNT)).alias("id_sum"),
+        )
+        .withColumn("cursor_order_key", _cursor(exported))
+        .withColumn("cursor_unique_key", F.lower(_cursor(exported, "unique_key")))
+    )
+
+
+def handover_overview(exported: Tables, node: Tables) -> DataFrame:
+    """For each table of the chain, how many rows a node has restored from an export, dropped again, and added."""
+    own_blocks = node["blocks"].where("delivered_seq IS NOT NULL")
+    held = _ids(node, CHAIN_TABLES).withColumn("first_own_block", own_blocks.agg(F.min("block_number")).scalar())
+    restored = _ids(exported, CHAIN_TABLES).selectExpr("table_name", "is_row AS was_restored")
+    added = F.count_if(F.col("block_number") >= F.col("first_own_block"))
+    return (
+        union_all(held, restored)
+        .groupBy("table_name")
+        .agg(
+            F.count("was_restored").alias("restored"),
+            (F.count("was_restored") + added - F.count("is_row")).alias("dropped"),
+            added.alias("added"),
+            F.sum(F.col("id").cast(AMOUNT)).alias("id_sum"),
+        )
+        .withColumns({"start_cursor": _cursor(exported), "final_cursor": _cursor(node)})
+    )
+
+
+def token_totals(tables: Tables) -> DataFrame:
+    """The rollups summed by token over all pools and hours, and the highest block that they reflect."""
+    tvl = tables["hourly_tvl_delta_by_token"].withColumnRenamed("delta", "tvl")
+    measures = ("tvl", "volume", "fees", "swap_count", "revenue")
+    as_of_block = tables["blocks"].agg(F.max("block_number")).scalar()
+    return (
+        union_all(tvl, tables["hourly_volume_by_token"], tables["hourly_revenue_by_token"])
+        .groupBy("token")
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in measures))
+        .select("token", as_of_block.alias("as_of_block"), *measures)
+    )
+
+
 def indexed_blocks(tables: Tables) -> DataFrame:
     """Every block with the number of its events, and the store's cursor."""
     counts = all_events(tables, FACTS).groupBy("block_number").count()
@@ -74,7 +140,7 @@ def indexed_blocks(tables: Tables) -> DataFrame:
             "block_hash",
             "block_time",
             or_zero("count").alias("event_count"),
-            tables["cursor"].select("order_key").scalar().alias("final_cursor"),
+            _cursor(tables).alias("final_cursor"),
         )
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidebook.analytics.audits import key_checks
 from tidebook.operators.joins import union_all
-from tidebook.sources.schemas import FACTS, TABLES
+from tidebook.sources.schemas import TABLES
 from tidebook.sources.tables import Tables
 
 
@@ -32,5 +32,5 @@ def require_unique_keys(tables: Tables, names: Iterable[str]) -> None:
 
 def require_sound_events(tables: Tables) -> None:
     """Fail unless event ids are unique over all fact tables and every event has its block and its pool."""
-    if failed := key_checks(tables, FACTS).where("violations > 0").collect():
+    if failed := key_checks(tables).where("violations > 0").collect():
         raise IntegrityError(", ".join(f"{check.check_name}: {check.violations} events" for check in failed))

@@ -8,21 +8,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.config import IndexerConfig
-from tidebook.ingest.messages import IS_DELIVERY
+from tidebook.ingest.messages import IS_DELIVERY, IS_HEAD
+from tidebook.operators.joins import union_all
 from tidebook.plans import summaries
 from tidebook.plans.analytical import ROLLUP_QUERIES, refresh_analytical, refresh_rollup
-from tidebook.plans.backups import inventory, restore, sync
+from tidebook.plans.backups import export, inventory, restore, sync
 from tidebook.plans.ingestion import apply_messages, merge_pool_keys
 from tidebook.plans.operational import refresh_operational
-from tidebook.session import concurrently
+from tidebook.session import concurrently, scratch_folder
 from tidebook.sources.store import Store
-from tidebook.sources.tables import BEYOND_ALL_BLOCKS, Backup, BlockRange, first_block_at, head_seconds
+from tidebook.sources.tables import BEYOND_ALL_BLOCKS, Backup, BlockRange, first_block_at, head_seconds, open_backup
 from tidebook.streaming.indexer import Indexer
 from tidebook.streaming.views import OperationalSnapshots, TickLiquidity
 
 _END_OF_TIME = 2**40
 
 
+def _operational_node(store: Store) -> Indexer:
+    return Indexer(store, views=[TickLiquidity(), OperationalSnapshots(IndexerConfig())])
+
+
+def _first_head_seq(messages: DataFrame) -> int | None:
+    return messages.where(f"{IS_DELIVERY} AND {IS_HEAD}").agg(F.min("seq")).first()[0]
+
+
+def _indexed_and_exported(backup: Backup, messages: DataFrame) -> Backup:
+    node = Indexer(restore(Store.scratch(backup.spark, "exporting"), backup), views=[])
+    node.recover()
+    node.apply(messages)
+    return export(node.store, scratch_folder(backup.spark, "export"))
+
+
 def run_indexer(spark: SparkSession, folder: str, config: IndexerConfig | None = None) -> DataFrame:
     """Start on the backup, follow the stream to its end, and return every pool's state and statistics."""
     backup = Backup(spark, folder)
@@ -31,6 +47,42 @@ def run_indexer(spark: SparkSession, folder: str, config: IndexerConfig | None =
     return summaries.pool_overview(store)
 
 
+def refresh_while_indexing(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the analytics on reaching the head while indexing goes on, and at the end; return both by token."""
+    backup = Backup(spark, folder)
+    indexer = Indexer(restore(Store.scratch(spark, "refreshing"), backup))
+    indexer.recover()
+    at_head = None
+    if (head_seq := _first_head_seq(backup["stream_messages"])) is not None:
+        indexer.follow(backup.stream("stream_messages"), until_seq=head_seq)
+        at_head = indexer.refresh_in_background()
+    indexer.follow(backup.stream("stream_messages"))
+    indexer.flush()
+    refreshes = {"final": indexer.store.current} | ({"head": at_head.result()} if at_head else {})
+    totals = (summaries.token_totals(seen).selectExpr(f"'{name}' AS refresh", "*") for name, seen in refreshes.items())
+    return union_all(*totals)
+
+
+def export_backup(spark: SparkSession, folder: str) -> DataFrame:
+    """Index the stream on top of the backup, export the store, and return what the export holds."""
+    backup = open_backup(spark, folder)
+    return summaries.export_overview(_indexed_and_exported(backup, backup["stream_messages"]))
+
+
+def start_from_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export a node when it reaches the head, let a second one go on from that, and return what it did."""
+    backup = open_backup(spark, folder)
+    messages = backup["stream_messages"]
+    handover = _first_head_seq(messages.where("cursor_order_key = block_number"))
+    exported = _indexed_and_exported(backup, messages.where(F.col("seq") <= F.lit(handover)))
+
+    second = _operational_node(restore(Store.scratch(spark, "second-node"), exported))
+    second.start()
+    second.follow(backup.stream("stream_messages"))
+    second.flush()
+    return summaries.handover_overview(exported, second.store)
+
+
 def index_log_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Index the stream into a store that has only the pool keys, and return the events of its fact tables."""
     backup = Backup(spark, folder)
@@ -65,9 +117,7 @@ def startup_recovery(spark: SparkSession, folder: str) -> DataFrame:
     cursor = backup["stream_messages"].where(IS_DELIVERY).agg(F.min_by("block_number", "seq") - 1).first()[0]
     store = restore(Store.scratch(spark, "recovered"), backup, cursor=cursor)
     pending = BlockRange(store.current, start=BEYOND_ALL_BLOCKS if cursor is None else cursor + 1)
-    indexer = Indexer(store, views=[TickLiquidity(), OperationalSnapshots(IndexerConfig())])
-    indexer.recover()
-    indexer.flush()
+    _operational_node(store).start()
     return summaries.recovery_overview(store, discarded=pending)
 
 

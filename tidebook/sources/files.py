@@ -31,6 +31,10 @@ class Folder:
     def has(self, relative: str) -> bool:
         return self._system.exists(self._path(relative))
 
+    def modified_at(self, relative: str) -> float:
+        """When a file was last written, in Unix seconds."""
+        return self._system.getFileStatus(self._path(relative)).getModificationTime() / 1000
+
     def names_in(self, relative: str) -> list[str]:
         entries = self._system.listStatus(self._path(relative)) if self.has(relative) else []
         return [entry.getPath().getName() for entry in entries]

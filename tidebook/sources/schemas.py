@@ -25,19 +25,25 @@ POSITION_TOKEN = ("emitter", "token_id")
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns, its unique key, and the column along which it grows and can be cut back."""
+    """A table's columns, its unique key, and how a part of it is found.
+
+    That is either by the column along which it grows and can be cut back, or by a hash of some of its key.
+    """
 
     columns: dict[str, str]
     key: tuple[str, ...]
     grows_by: str | None = None
+    bucketed_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
 
-def _table(key: dict[str, str], grows_by: str | None = None, **columns: str) -> TableSpec:
-    return TableSpec({**key, **columns}, tuple(key), grows_by)
+def _table(
+    key: dict[str, str], grows_by: str | None = None, bucketed_by: tuple[str, ...] = (), **columns: str
+) -> TableSpec:
+    return TableSpec({**key, **columns}, tuple(key), grows_by, bucketed_by)
 
 
 EVENT_KEY = {
@@ -98,6 +104,7 @@ FACTS = {
 }
 
 # In `blocks` and `pool_keys`, the message's seq is null for rows that came from a backup.
+# The cursor's seq is that of the message that set it, if it is known.
 BOOKKEEPING = {
     "stream_messages": _table(
         {"seq": "bigint"},
@@ -140,7 +147,7 @@ BOOKKEEPING = {
         reason="string",
         data="string",
     ),
-    "cursor": _table({"order_key": "bigint"}, unique_key=HEX),
+    "cursor": _table({"order_key": "bigint"}, unique_key=HEX, last_updated="timestamp", seq="bigint"),
 }
 
 ROLLUPS = {
@@ -205,18 +212,32 @@ ANALYTICAL_SNAPSHOTS = {
     ),
 }
 
+# What lets a periodic refresh bring the reference prices up to date without reading old swaps.
+REFERENCE_PRICES = {
+    "priced_pair_hours": _table({**_PAIR, "hour": "timestamp"}, grows_by="hour"),
+    "pair_reference_ticks": _table(_PAIR, last_swap_time="timestamp", reference_tick="int"),
+}
+
+_OWNERS = _table(
+    {"emitter": HEX, "token_id": HEX},
+    bucketed_by=POSITION_TOKEN,
+    holder=HEX,
+    last_event_id="bigint",
+    transfer_count="bigint",
+)
+
 # Results and working state of the streaming jobs.
 LIVE_TABLES = {
     "tick_liquidity": _table(
-        {POOL: HEX, "tick": "int"}, net_liquidity_delta_diff=AMOUNT, total_liquidity_on_tick=AMOUNT
-    ),
-    "live_hourly_volume": _table(_POOL_HOUR_TOKEN, volume=AMOUNT, fees=AMOUNT, swap_count="bigint"),
-    "position_owners": _table(
-        {"emitter": HEX, "token_id": HEX}, holder=HEX, last_event_id="bigint", transfer_count="bigint"
-    ),
-    "burned_positions": _table(
-        {"emitter": HEX, "token_id": HEX}, holder=HEX, last_event_id="bigint", transfer_count="bigint"
+        {POOL: HEX, "tick": "int"},
+        bucketed_by=(POOL, "tick"),
+        net_liquidity_delta_diff=AMOUNT,
+        total_liquidity_on_tick=AMOUNT,
     ),
+    "live_hourly_volume": ROLLUPS["hourly_volume_by_token"],
+    "position_owners": _OWNERS,
+    "burned_positions": _OWNERS,
+    **{f"swaps_waiting_for_{job}": FACTS["swaps"] for job in ("hourly_prices", "price_alerts", "locker_sessions")},
     "block_pair_deltas": _table(
         {**_PAIR, "block_number": "bigint", "batch_id": "bigint"},
         grows_by="hour",
@@ -228,6 +249,7 @@ LIVE_TABLES = {
     "live_pool_states": _table({POOL: HEX}, sqrt_ratio=DIGITS, tick="int", liquidity=AMOUNT, last_event_id="bigint"),
     "pool_state_events": _table(
         {POOL: HEX, "event_id": "bigint"},
+        bucketed_by=(POOL,),
         kind="string",
         sqrt_ratio=DIGITS,
         tick="int",
@@ -253,10 +275,17 @@ LIVE_TABLES = {
         swap_count="bigint",
     ),
     "locker_session_pools": _table(
-        {"locker": HEX, "session_start": "timestamp", POOL: HEX}, session_end="timestamp", swap_count="bigint"
+        {"locker": HEX, "session_start": "timestamp", POOL: HEX},
+        grows_by="session_end",
+        session_end="timestamp",
+        swap_count="bigint",
     ),
     "locker_sessions": _table(
-        {"locker": HEX, "session_start": "timestamp"}, session_end="timestamp", swap_count="bigint", pool_count="bigint"
+        {"locker": HEX, "session_start": "timestamp"},
+        grows_by="session_end",
+        session_end="timestamp",
+        swap_count="bigint",
+        pool_count="bigint",
     ),
 }
 
@@ -275,11 +304,28 @@ SETTLED = {
 }
 
 TABLES = {**FACTS, **BOOKKEEPING, **ROLLUPS, **OPERATIONAL_SNAPSHOTS, **ANALYTICAL_SNAPSHOTS, **LIVE_TABLES}
-TABLES |= {table: TABLES[name] for name, table in SETTLED.items()}
+TABLES |= REFERENCE_PRICES | {table: TABLES[name] for name, table in SETTLED.items()}
 
 # The tables that lose rows when blocks are orphaned.
 CHAIN_TABLES = ("blocks", *FACTS)
 
+# A database dump has these files besides: a log of the cursor, two fact tables, and five more of them in one.
+MERGED_FACTS = (
+    "extension_registrations",
+    "order_transfers",
+    "incentives_funded",
+    "incentives_refunded",
+    "token_wrapper_deployed",
+)
+DUMP_TABLES = {
+    "backup_cursor": TABLES["cursor"],
+    "backup_protocol_fees_withdrawn": FACTS["protocol_fees_withdrawn"],
+    "backup_twamm_proceeds_withdrawals": FACTS["twamm_proceeds_withdrawals"],
+    "backup_other_events": _fact(
+        route="string", **{column: kind for name in MERGED_FACTS for column, kind in FACTS[name].columns.items()}
+    ),
+}
+
 # The fact tables that every backup holds.
 BACKUP_FACTS = (
     "swaps",

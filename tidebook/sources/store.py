@@ -7,16 +7,19 @@ newest rows of tables that are far too large to rewrite. Plain Parquet offers ne
 * a numbered JSON manifest lists each table's parts, and publishing the next manifest is the commit;
 * deleting the end of a table records a bound in the manifest, which readers apply as a filter.
 
-A store has one writer at a time and any number of readers.
+A store has one writing process at a time and any number of readers.
 """
 
 from __future__ import annotations
 
 import json
+import threading
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +34,9 @@ from tidebook.sources.schemas import TABLES, TableSpec
 MERGE_AT = 16
 # Merging is against small files, so appended parts of this size are never rewritten.
 LARGE_PART_BYTES = 2**30
-# Readers of an older version have this many commits of time before its parts may be removed.
-VERSIONS_KEPT = 64
+# The files of a bucketed table are sorted by a hash of this many values, so that readers can skip to some keys.
+BUCKETS = 4096
+DEFAULT_RETENTION = timedelta(days=1)
 
 
 @dataclass(frozen=True)
@@ -71,24 +75,38 @@ class Version:
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
 
-    def read(self, name: str, start: int | None = None) -> DataFrame:
-        """A table, or its rows from ``start`` on. A table that was never written is empty."""
-        spec = TABLES[name]
-        parts = [part for part in self.parts.get(name, []) if start is None or part.high is None or part.high >= start]
-        rows = self._scan(name, [part for part in parts if not part.is_patch], spec.ddl)
+    def read(self, name: str, start: int | None = None, buckets: Sequence[int] | None = None) -> DataFrame:
+        """A table, or its rows from ``start`` on or in some buckets. A table that was never written is empty."""
+        spec, parts = TABLES[name], self._parts_from(name, start)
+        rows = self._scan(name, [part for part in parts if not part.is_patch], spec.ddl, buckets)
         if patches := [part for part in parts if part.is_patch]:
-            rows = _patched(rows, self._scan(name, patches, f"{spec.ddl}, _revision int, _present boolean"), spec)
+            newest = self._newest_patch_rows(name, patches, buckets)
+            rows = union_all(rows.join(newest, list(spec.key), "left_anti"), newest.where("_present"))
+            rows = rows.select(*spec.columns)
         return rows if start is None else rows.where(f"{spec.grows_by} >= {_bound(spec, start)}")
 
+    def may_hold(self, name: str, start: int) -> bool:
+        """False if the manifest alone shows that a table has no rows from ``start`` on."""
+        return bool(self._parts_from(name, start))
+
     def paths(self) -> set[str]:
         return {part.path for parts in self.parts.values() for part in parts}
 
     def _location(self, part: Part) -> str:
         return part.path if ":" in part.path else f"{self.root}/{part.path}"
 
-    def _scan(self, name: str, parts: list[Part], ddl: str) -> DataFrame:
+    def _bytes_in(self, parts: list[Part]) -> int:
+        return sum(Folder(self.spark, self._location(part)).size() for part in parts)
+
+    def _parts_from(self, name: str, start: int | None) -> list[Part]:
+        return [part for part in self.parts.get(name, []) if start is None or part.high is None or part.high >= start]
+
+    def _scan(self, name: str, parts: list[Part], ddl: str, buckets: Sequence[int] | None = None) -> DataFrame:
         if not parts:
             return self.spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{ddl}>) AS row) WHERE FALSE")
+        if buckets is not None:
+            wanted = f"_bucket IS NULL OR _bucket IN ({', '.join(map(str, buckets)) or 'NULL'})"
+            return self._scan(name, parts, f"{ddl}, _bucket int").where(wanted).drop("_bucket")
         spec, reader, scans = TABLES[name], self.spark.read.schema(ddl), []
         for end in dict.fromkeys(part.end for part in parts):
             scan = reader.parquet(*(self._location(part) for part in parts if part.end == end))
@@ -97,20 +115,33 @@ class Version:
             scans.append(scan)
         return union_all(*scans)
 
+    def _newest_patch_rows(self, name: str, patches: list[Part], buckets: Sequence[int] | None = None) -> DataFrame:
+        """For each key, its last row or deletion. Within one patch, a row outlasts a deletion."""
+        spec = TABLES[name]
+        values = ", ".join(column for column in spec.columns if column not in spec.key)
+        return (
+            self._scan(name, patches, f"{spec.ddl}, _revision int, _present boolean", buckets)
+            .groupBy(*spec.key)
+            .agg(F.expr(f"max(struct(_revision, _present, {values})) AS row"))
+            .selectExpr(*spec.key, "row.*")
+        )
+
+
+def buckets_of(name: str, keys: DataFrame) -> list[int] | None:
+    """The buckets of a table that hold ``keys``; ``None`` if they are so many that it is best read whole."""
+    buckets = [row[0] for row in keys.selectExpr(_bucket(TABLES[name])).distinct().collect()]
+    return buckets if len(buckets) <= BUCKETS // 4 else None
+
+
+def _bucket(spec: TableSpec) -> str:
+    return f"pmod(hash({', '.join(spec.bucketed_by)}), {BUCKETS}) AS _bucket"
+
 
 def _bound(spec: TableSpec, value: int) -> str:
     """SQL for a value of a table's ``grows_by`` column. Times are given in Unix seconds."""
     return f"timestamp_seconds({value})" if spec.columns[spec.grows_by] == "timestamp" else str(value)
 
 
-def _patched(rows: DataFrame, patches: DataFrame, spec: TableSpec) -> DataFrame:
-    """Let each key's newest patch row replace or delete its row. Within one patch, a row outlasts a deletion."""
-    values = ", ".join(column for column in spec.columns if column not in spec.key)
-    newest = patches.groupBy(*spec.key).agg(F.expr(f"max(struct(_revision, _present, {values})) AS row"))
-    unchanged = rows.join(patches, list(spec.key), "left_anti")
-    return union_all(unchanged, newest.where("row._present").selectExpr(*spec.key, "row.*")).selectExpr(*spec.columns)
-
-
 @dataclass(frozen=True)
 class Staged:
     """Rows that a transaction has written. They are removed at its end unless they have become part of a table."""
@@ -131,9 +162,9 @@ class Transaction(Version):
         return Version(self.spark, self.root, dict(self.parts), dict(self.properties))
 
     def stage(self, name: str, rows: DataFrame) -> Staged:
-        """Write rows with a table's schema, in the order by which reads of its newest rows can skip the others."""
-        rows, grows_by = _conform(name, rows), TABLES[name].grows_by
-        return self.write(name, rows.sortWithinPartitions(grows_by) if grows_by else rows)
+        """Write rows with a table's schema."""
+        staged = self.write(name, _arranged(name, _conform(name, rows)))
+        return replace(staged, rows=staged.rows.drop("_bucket"))
 
     def write(self, label: str, rows: DataFrame, partition_by: str | None = None) -> Staged:
         """Write any rows to a new folder."""
@@ -163,7 +194,7 @@ class Transaction(Version):
         peers = [part for part in self.parts[name] if part.tier == tier]
         if len(peers) < MERGE_AT:
             return
-        small = [part for part in peers if Folder(self.spark, self._location(part)).size() < LARGE_PART_BYTES]
+        small = [part for part in peers if self._bytes_in([part]) < LARGE_PART_BYTES]
         parts = [replace(part, tier=None) if part in peers else part for part in self.parts[name] if part not in small]
         if small:
             merged, highs = self.stage(name, self._scan(name, small, TABLES[name].ddl)), [part.high for part in small]
@@ -178,22 +209,45 @@ class Transaction(Version):
             for part in self.parts.get(name, [])
         ]
 
+    def replace_from(self, name: str, start: int, rows: DataFrame | Staged) -> None:
+        """Replace the rows whose ``grows_by`` column is ``start`` or more; earlier ones are left untouched."""
+        self.truncate(name, start)
+        self.append(name, rows)
+
     def upsert(self, name: str, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Delete the keys found in ``replacing``, then insert ``rows`` or let them replace their key's row.
 
-        Only the change is written; it is folded into the table once enough patches have gathered.
+        Only the change is written. Patches that gather are merged with each other, and into the table
+        only once they amount to a quarter of it, so all rewriting is in proportion to the changes.
         """
-        parts = self.parts.get(name)
-        if not parts:
+        if not self.parts.get(name):
             self.replace(name, rows)
             return
         patch = _conform(name, rows).withColumn("_present", F.lit(True))
         if replacing is not None:
             patch = union_all(patch, replacing.select(*TABLES[name].key, F.lit(False).alias("_present")))
-        staged = self.write(name, patch.withColumn("_revision", F.lit(len(parts))))
-        self.parts[name] = [*parts, Part(staged.path, tier=None, is_patch=True)]
-        if len(parts) >= MERGE_AT:
+        self._add_patch(name, patch)
+        patches = [part for part in self.parts[name] if part.is_patch]
+        if len(patches) < MERGE_AT:
+            return
+        base = [part for part in self.parts[name] if not part.is_patch]
+        if 4 * self._bytes_in(patches) >= self._bytes_in(base):
             self.replace(name, self.read(name))
+        else:
+            self.parts[name] = base
+            self._add_patch(name, self._newest_patch_rows(name, patches))
+
+    def _add_patch(self, name: str, patch: DataFrame) -> None:
+        staged = self.write(name, _arranged(name, patch.withColumn("_revision", F.lit(len(self.parts[name])))))
+        self.parts[name] = [*self.parts[name], Part(staged.path, tier=None, is_patch=True)]
+
+
+def _arranged(name: str, rows: DataFrame) -> DataFrame:
+    """Rows in the order by which a reader of the newest ones, or of some buckets, can skip the others."""
+    spec = TABLES[name]
+    if spec.bucketed_by:
+        return rows.selectExpr("*", _bucket(spec)).sortWithinPartitions("_bucket")
+    return rows.sortWithinPartitions(spec.grows_by) if spec.grows_by else rows
 
 
 def _conform(name: str, rows: DataFrame) -> DataFrame:
@@ -201,21 +255,26 @@ def _conform(name: str, rows: DataFrame) -> DataFrame:
 
 
 class Store:
-    """A folder of versioned tables. ``current`` is the version that was newest on opening or last committed."""
+    """A folder of versioned tables. ``current`` is the version that was newest on opening or last committed.
+
+    A version stays readable for ``retention`` after it has been superseded, however many commits follow.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, retention: timedelta = DEFAULT_RETENTION) -> None:
         self.spark = spark
+        self.retention = retention
         self._folder = Folder(spark, root)
         self.root = self._folder.root
         self.version = max(self._version_numbers(), default=0)
         self.current = self._load(self.version)
-        # What this object has written itself, and the last version to need each. Nothing else is ever removed.
-        self._own_files: dict[str, int] = {}
+        # What this object has written itself, and when each was superseded. Nothing else is ever removed.
+        self._own_files: dict[str, float | None] = {}
+        self._committing = threading.Lock()
 
     @classmethod
-    def existing(cls, spark: SparkSession, root: str) -> Store:
+    def existing(cls, spark: SparkSession, root: str, retention: timedelta = DEFAULT_RETENTION) -> Store:
         """Open a store that has been written to, so that a mistyped path does not pass for an empty one."""
-        store = cls(spark, root)
+        store = cls(spark, root, retention)
         if not store.version:
             raise FileNotFoundError(f"there is no store at {store.root}")
         return store
@@ -225,13 +284,19 @@ class Store:
         """A new, empty store in the cluster's shared scratch space."""
         return cls(spark, scratch_folder(spark, purpose))
 
+    def __contains__(self, name: str) -> bool:
+        return name in self.current
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.current[name]
 
     def leftovers(self) -> list[str]:
         """The folders that earlier runs have left and no recent version needs. Ask only while nothing is writing."""
-        recent = (self._load(number) for number in self._version_numbers() if number > self.version - VERSIONS_KEPT)
-        needed = set().union(*(version.paths() for version in recent))
+        needed: set[str] = set()
+        for number in sorted(self._version_numbers(), reverse=True):
+            needed |= self._load(number).paths()
+            if self._has_expired(self._folder.modified_at(_manifest_path(number))):
+                break
         tables = (f"data/{table}" for table in self._folder.names_in("data"))
         present = {f"{table}/{part}" for table in tables for part in self._folder.names_in(table)}
         return [f"{self.root}/{path}" for path in sorted(present - needed)]
@@ -247,17 +312,25 @@ class Store:
         return Version(self.spark, self.root, parts, manifest["properties"])
 
     @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
-        """Collect writes and publish them together. If the body raises, readers never see any of them."""
-        pending = Transaction(self.current)
+    def transaction(self, base: Version | None = None) -> Iterator[Transaction]:
+        """Collect writes and publish them together. If the body raises, readers never see any of them.
+
+        The transaction reads ``base``, by default the current version. Transactions may overlap in time as
+        long as they change different tables and properties; otherwise the later one fails.
+        """
+        base = base or self.current
+        pending = Transaction(base)
         try:
             yield pending
         except Exception:
             self._remove(pending.written)
             raise
-        if pending.parts != self.current.parts or pending.properties != self.current.properties:
-            self._commit(pending.frozen())
-        self._tidy(pending.written)
+        with self._committing:
+            if pending.parts != base.parts or pending.properties != base.properties:
+                parts = _rebased(base.parts, pending.parts, self.current.parts)
+                properties = _rebased(base.properties, pending.properties, self.current.properties)
+                self._commit(Version(self.spark, self.root, parts, properties))
+            self._tidy(pending.written)
 
     def _commit(self, version: Version) -> None:
         tables = {name: [asdict(part) for part in parts] for name, parts in version.parts.items()}
@@ -268,18 +341,34 @@ class Store:
             raise RuntimeError(f"another writer has committed to {self.root}") from conflict
         self.version += 1
         self.current = version
-        self._own_files[manifest] = self.version
+        self._own_files[manifest] = None
 
     def _tidy(self, written: list[str]) -> None:
-        in_use = self.current.paths()
-        self._own_files.update({path: self.version for path in in_use.intersection([*self._own_files, *written])})
-        expired = [path for path, last_used in self._own_files.items() if last_used <= self.version - VERSIONS_KEPT]
-        self._remove([*expired, *(path for path in written if path not in in_use)])
+        in_use = {*self.current.paths(), _manifest_path(self.version)}
+        self._remove([path for path in written if path not in in_use])
+        self._own_files.update(dict.fromkeys(in_use.intersection(written)))
+        superseded = {path: since or time.time() for path, since in self._own_files.items() if path not in in_use}
+        self._own_files.update(superseded)
+        for path, since in superseded.items():
+            if self._has_expired(since):
+                self._remove([path])
+                del self._own_files[path]
+
+    def _has_expired(self, since: float) -> bool:
+        return time.time() - since >= self.retention.total_seconds()
 
     def _remove(self, own_paths: list[str]) -> None:
         for path in own_paths:
             self._folder.remove(path)
-            self._own_files.pop(path, None)
+
+
+def _rebased(base: dict[str, Any], changed: dict[str, Any], current: dict[str, Any]) -> dict[str, Any]:
+    """``current`` with the changes that lead from ``base`` to ``changed``."""
+    names = {name for name in {*base, *changed} if base.get(name) != changed.get(name)}
+    if contested := sorted(name for name in names if base.get(name) != current.get(name)):
+        raise RuntimeError(f"another transaction has changed {', '.join(contested)}")
+    untouched = {name: value for name, value in current.items() if name not in names}
+    return untouched | {name: value for name, value in changed.items() if name in names}
 
 
 def _manifest_path(version: int) -> str:

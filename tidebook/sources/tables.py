@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import threading
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Any, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.times import day_of, hour_of, time_at
-from tidebook.operators.joins import is_broadcastable, lookup, salted_lookup, union_all
+from tidebook.operators.joins import (
+    allows_broadcasts,
+    hot_key_salts,
+    is_broadcastable,
+    lookup,
+    salted_lookup,
+    spread_lookup,
+    union_all,
+)
 from tidebook.session import materialize
 from tidebook.sources.files import Folder
-from tidebook.sources.schemas import CHAIN_TABLES, EVENT_KEY, FACTS, POOL, POSITION, TABLES
+from tidebook.sources.schemas import CHAIN_TABLES, DUMP_TABLES, EVENT_KEY, FACTS, MERGED_FACTS, POOL, POSITION, TABLES
 from tidebook.sources.store import Store, Version
 
 # Without a limit, a backlog of any size would be a single all-or-nothing batch.
@@ -24,6 +33,9 @@ BEYOND_ALL_BLOCKS = 2**62
 # Rows of three bigints: about 100 MB, and enough for 128 million successive blocks.
 MAX_BROADCAST_RUNS = 2_000_000
 
+# An export writes the first of these empty files before its tables, and the second after them.
+EXPORT_STARTED, EXPORT_FINISHED = "_EXPORT_STARTED", "_EXPORT_FINISHED"
+
 
 class Tables(Protocol):
     """Anything that gives a DataFrame for a table's name: a backup, a store, or a plain dictionary."""
@@ -37,13 +49,20 @@ class Backup:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._files = Folder(spark, self.folder)
         self._opened: dict[str, DataFrame] = {}
+        if self._files.has(EXPORT_STARTED) and not self._files.has(EXPORT_FINISHED):
+            raise FileNotFoundError(f"the export at {self.folder} is unfinished")
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def has_files_of(self, name: str) -> bool:
+        """Whether :meth:`path` holds exactly this table, which can then be read in place."""
+        return self._files.has(self.path(name).rpartition("/")[2])
+
     def __contains__(self, name: str) -> bool:
-        return Folder(self.spark, self.folder).has(f"{name}.parquet")
+        return self.has_files_of(name)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -56,9 +75,34 @@ class Backup:
         return read_stream(self.spark, name, f"{self.folder}/{{{name}.parquet}}", files_per_batch)
 
 
+class Dump(Backup):
+    """A backup of a whole database. Its ``backup_`` files add the cursor and the other seven fact tables."""
+
+    _RENAMED = ("protocol_fees_withdrawn", "twamm_proceeds_withdrawals")
+
+    def path(self, name: str) -> str:
+        return super().path(f"backup_{name}" if name in self._RENAMED else name)
+
+    def __contains__(self, name: str) -> bool:
+        return name in ("cursor", *MERGED_FACTS) or super().__contains__(name)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name == "cursor":
+            return self["backup_cursor"].orderBy(F.desc("order_key")).limit(1)
+        if name in MERGED_FACTS:
+            return self["backup_other_events"].where(F.col("route") == name).select(*FACTS[name].columns)
+        return super().__getitem__(name)
+
+
+def open_backup(spark: SparkSession, folder: str) -> Backup:
+    """All that a folder holds for starting a node."""
+    backup = Backup(spark, folder)
+    return Dump(spark, folder) if "backup_cursor" in backup else backup
+
+
 def read_table(spark: SparkSession, name: str, path: str, file_format: str = "parquet") -> DataFrame:
     """Read files that have the schema of table ``name``. A record that does not parse is an error."""
-    return spark.read.load(path, file_format, TABLES[name].ddl, mode="FAILFAST")
+    return spark.read.load(path, file_format, (TABLES | DUMP_TABLES)[name].ddl, mode="FAILFAST")
 
 
 def read_stream(
@@ -69,10 +113,39 @@ def read_stream(
     return spark.readStream.load(path, file_format, TABLES[name].ddl, mode="FAILFAST", maxFileAge="36500d", **limit)
 
 
-def open_tables(spark: SparkSession, folder: str) -> Tables:
-    """The tables of a folder, which is a store or else a backup."""
+def open_tables(spark: SparkSession, folder: str, whole_dump: bool = False) -> Tables:
+    """The tables of a folder, which is a store or else a backup. ``whole_dump`` includes those of a :class:`Dump`."""
     store = Store(spark, folder)
-    return store.current if store.version else Backup(spark, folder)
+    return store.current if store.version else (open_backup if whole_dump else Backup)(spark, folder)
+
+
+def reopened(tables: Tables) -> Tables:
+    """The tables as they are now. A backup or store otherwise keeps to the files that it first saw."""
+    if isinstance(tables, Backup):
+        return type(tables)(tables.spark, tables.folder)
+    return Store(tables.spark, tables.root).current if isinstance(tables, Store) else tables
+
+
+class SharedTables:
+    """Tables for several queries, which share what joins find out: the hours of blocks, and the busiest pools."""
+
+    def __init__(self, tables: Tables) -> None:
+        self._tables = tables
+        self._findings: dict[str, Any] = {}
+        self._finding = threading.Lock()
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._tables[name]
+
+    def once(self, subject: str, find: Callable[[], Any]) -> Any:
+        with self._finding:
+            if subject not in self._findings:
+                self._findings[subject] = find()
+            return self._findings[subject]
+
+
+def _once(tables: Tables, subject: str, find: Callable[[], Any]) -> Any:
+    return tables.once(subject, find) if isinstance(tables, SharedTables) else find()
 
 
 @dataclass(frozen=True)
@@ -111,10 +184,13 @@ def with_hour(events: DataFrame, tables: Tables) -> DataFrame:
     if is_broadcastable(hours):
         return events.join(hours, "block_number")
     run, bit = F.expr("shiftright(block_number, 6) AS _run"), F.expr("shiftleft(1L, int(block_number & 63))")
-    packed = materialize(hours.groupBy(run, "hour").agg(F.bit_or(bit).alias("_present")))
-    if packed.count() <= MAX_BROADCAST_RUNS:
-        packed = F.broadcast(packed)
-    joined = events.select("*", run).join(packed, "_run")
+
+    def pack() -> DataFrame:
+        packed = materialize(hours.groupBy(run, "hour").agg(F.bit_or(bit).alias("_present")))
+        is_small = allows_broadcasts(hours.sparkSession) and packed.count() <= MAX_BROADCAST_RUNS
+        return F.broadcast(packed) if is_small else packed
+
+    joined = events.select("*", run).join(_once(tables, "blocks", pack), "_run")
     return joined.where(bit.bitwiseAND(F.col("_present")) != 0).drop("_run", "_present")
 
 
@@ -128,6 +204,15 @@ def with_pool(events: DataFrame, tables: Tables, *columns: str) -> DataFrame:
     return join_by_pool(events, tables["pool_keys"].select(POOL, *columns))
 
 
+def facts_with_pool(tables: Tables, name: str, *columns: str) -> DataFrame:
+    """:func:`with_pool` for a whole fact table, whose busiest pools :class:`SharedTables` tables look for only once."""
+    events, pools = tables[name], tables["pool_keys"].select(POOL, *columns)
+    if is_broadcastable(pools):
+        return events.join(pools, POOL)
+    salts = _once(tables, name, lambda: hot_key_salts(events, [POOL]))
+    return spread_lookup(events, pools, [POOL], ["event_id"], salts)
+
+
 def join_by_pool(events: DataFrame, pools: DataFrame, how: str = "inner") -> DataFrame:
     """Join rows of a fact table to a table that has one row for each pool."""
     return salted_lookup(events, pools, [POOL], spread_by=["event_id"], how=how)
@@ -164,6 +249,11 @@ def blocks_since(tables: Tables, seconds: int) -> Tables:
     return BlockRange(tables, start=first_block_at(tables, seconds))
 
 
+def fact_tables(tables: Tables) -> list[str]:
+    """The names of the fact tables that a backup, store or dictionary has."""
+    return [name for name in FACTS if name in tables]
+
+
 def all_events(tables: Tables, names: Iterable[str]) -> DataFrame:
     """The event keys of the named fact tables, with ``table_name`` and, where there is one, the pool."""
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Sequence
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from datetime import timedelta
 from functools import partial
 
@@ -12,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.config import IndexerConfig
-from tidebook.plans.ingestion import CHAIN_REVISION, JOURNAL, Change, apply_messages, delete_blocks, load_cursor, replay
+from tidebook.plans.ingestion import CHAIN_REVISION, Change, after_backup, apply_messages, discard_pending, replay
 from tidebook.session import concurrently
 from tidebook.sources.schemas import CHAIN_TABLES
-from tidebook.sources.store import Store, Transaction
+from tidebook.sources.store import Store, Transaction, Version
 from tidebook.streaming import runner
 from tidebook.streaming.views import AnalyticalTables, OperationalSnapshots, TickLiquidity, View
 
@@ -28,14 +29,20 @@ def standard_views(config: IndexerConfig) -> list[View]:
 
 
 class Indexer:
-    """Indexes raw messages into a store. Each batch is committed together with its cursor, or not at all."""
+    """Indexes raw messages into a store. Each batch is committed together with its cursor, or not at all.
+
+    Views that may lag are refreshed in the background, from one committed version, while indexing goes on.
+    """
 
     def __init__(self, store: Store, config: IndexerConfig | None = None, views: Sequence[View] | None = None) -> None:
         self.store = store
         self.config = config or IndexerConfig()
         self.views = standard_views(self.config) if views is None else views
         self._last_delivery = time.monotonic()
-        self._due_after_commit: list[View] = []
+        self._last_change: Change | None = None
+        self._refresher = ThreadPoolExecutor(max_workers=1, thread_name_prefix="refresh")
+        self._refresh: Future[Version] | None = None
+        self._refreshed_revision: int | None = None
 
     def run(
         self,
@@ -53,6 +60,24 @@ class Indexer:
             idle_timeout: raise ``TimeoutError`` if no block comes for this long, so that a supervisor
                 notices a stalled source. Heartbeats do not count.
         """
+        if interval:
+            self.start()
+        else:
+            self.recover()
+        try:
+            self.follow(messages, interval, until_seq, idle_timeout)
+        finally:
+            self.wait_for_refresh()
+        self.flush()
+
+    def follow(
+        self,
+        messages: DataFrame,
+        interval: timedelta | None = None,
+        until_seq: int | None = None,
+        idle_timeout: timedelta | None = None,
+    ) -> None:
+        """The middle of :meth:`run`: only index the stream. A refresh may still be under way at the end."""
 
         def check_for_stall() -> None:
             if idle_timeout and time.monotonic() - self._last_delivery > idle_timeout.total_seconds():
@@ -60,36 +85,40 @@ class Indexer:
 
         if interval and until_seq is not None:
             raise ValueError("a run either keeps looking for messages or stops at one")
-        self.recover()
-        if interval:
-            self.flush([view for view in self.views if not view.may_lag])
         name = "messages"
         if until_seq is not None:
             # The stream's checkpoint must not count the messages that this run leaves out as read.
             messages, name = messages.where(F.col("seq") <= until_seq), f"messages-until-{until_seq}"
         self._last_delivery = time.monotonic()
         runner.run(
-            messages,
+            after_backup(messages, self.store.current),
             self.store,
             lambda tx, batch, _: self._apply(tx, batch),
             name,
             interval,
-            after_commit=self._flush_lagging,
+            after_commit=self._refresh_if_due,
             when_idle=check_for_stall,
         )
-        self.flush()
+
+    def start(self) -> None:
+        """:meth:`recover`, and publish the views that must not lag at once."""
+        self.recover()
+        self.flush([view for view in self.views if not view.may_lag])
 
     def recover(self, rebuild_all: bool = False) -> None:
-        """Create missing tables, discard pending blocks beyond the cursor, and rebuild the views.
+        """Create missing tables, discard pending blocks beyond the cursor, and rebuild or repair the views.
 
-        A view that was committed with the chain's every change is sound, and at full size rebuilding
-        it is costly, so it is left alone unless ``rebuild_all`` is set.
+        A view is rebuilt if it has missed a change of the chain, or if ``rebuild_all`` is set. Tick
+        liquidity is derived anew in any case. A store that needs none of this gets no new version.
         """
+        self.wait_for_refresh()
         with self.store.transaction() as tx:
             for table in (*CHAIN_TABLES, "pool_keys", "quarantine", "cursor"):
                 tx.create(table)
-            pending_seq = _discard_pending(tx)
-            self._rebuild(tx, self.views if rebuild_all else self._out_of_step(tx))
+            pending_seq = discard_pending(tx)
+            outdated = self.views if rebuild_all else self._out_of_step(tx)
+            concurrently(tx.spark, *(partial(view.repair, tx) for view in self.views if view not in outdated))
+            self._rebuild(tx, outdated)
             if pending_seq is not None:
                 self._propagate(tx, replay(tx, pending_seq, self.config))
 
@@ -97,36 +126,62 @@ class Indexer:
         """Index one batch of messages that did not come from a stream."""
         with self.store.transaction() as tx:
             self._apply(tx, messages)
-        self._flush_lagging()
+        self._refresh_if_due()
 
     def flush(self, views: Sequence[View] | None = None) -> None:
         """Bring views, by default all, up to date without waiting for the chain's head or their refresh period."""
+        self.wait_for_refresh()
         with self.store.transaction() as tx:
             self._rebuild(tx, self._out_of_step(tx))
             concurrently(tx.spark, *(partial(view.flush, tx) for view in (self.views if views is None else views)))
 
-    def _flush_lagging(self) -> None:
-        due, self._due_after_commit = self._due_after_commit, []
-        started = time.monotonic()
+    def refresh_in_background(self) -> Future[Version]:
+        """Have the views that may lag refreshed for the chain as it is now, unless that is already under way.
+
+        The future gives that chain together with what the refresh has published.
+        """
+        revision = self.store.current.properties.get(CHAIN_REVISION)
+        if not self._is_refreshing() or revision != self._refreshed_revision:
+            self.wait_for_refresh()
+            self._refreshed_revision = revision
+            self._refresh = self._refresher.submit(self._flush_lagging, self.store.current)
+        return self._refresh
+
+    def wait_for_refresh(self) -> None:
+        """Block until no refresh is under way. One that failed has been logged and is not raised here."""
+        wait([self._refresh] if self._refresh else [])
+
+    def _is_refreshing(self) -> bool:
+        return self._refresh is not None and not self._refresh.done()
+
+    def _refresh_if_due(self) -> None:
+        change, self._last_change = self._last_change, None
+        if not change or self._is_refreshing():
+            return
+        if any(view.may_lag and view.is_due(self.store.current, change) for view in self.views):
+            self.refresh_in_background()
+
+    def _flush_lagging(self, version: Version) -> Version:
         try:
-            self.flush(due)
+            with self.store.transaction(version) as tx:
+                concurrently(tx.spark, *(partial(view.flush, tx) for view in self.views if view.may_lag))
         except Exception:
             logger.exception("a refresh failed; its earlier tables stay, and it is tried again with the next batch")
-        # Time spent refreshing is not time spent waiting for blocks.
-        self._last_delivery += time.monotonic() - started
+            raise
+        return tx.frozen()
 
     def _apply(self, tx: Transaction, messages: DataFrame) -> None:
         self._rebuild(tx, self._out_of_step(tx))
         if change := apply_messages(tx, messages, self.config):
             self._propagate(tx, change)
+            self._last_change = change
             if change.head_time is not None:
                 self._last_delivery = time.monotonic()
 
     def _propagate(self, tx: Transaction, change: Change) -> None:
         concurrently(tx.spark, *(partial(view.update, tx, change) for view in self.views))
-        due = [view for view in self.views if view.is_due(tx, change)]
-        concurrently(tx.spark, *(partial(view.flush, tx) for view in due if not view.may_lag))
-        self._due_after_commit = [view for view in due if view.may_lag]
+        due = [view for view in self.views if not view.may_lag and view.is_due(tx, change)]
+        concurrently(tx.spark, *(partial(view.flush, tx) for view in due))
         self._mark_in_step(tx)
 
     def _rebuild(self, tx: Transaction, views: Sequence[View]) -> None:
@@ -144,16 +199,3 @@ class Indexer:
 
 def _revision_seen_by(view: View) -> str:
     return f"{CHAIN_REVISION}/{type(view).__name__}"
-
-
-def _discard_pending(tx: Transaction) -> int | None:
-    """Delete a backup's blocks beyond the cursor, or return the seq of the first such block that was streamed.
-
-    The stream will not send streamed blocks a second time, so they are replaced from the journal instead.
-    """
-    if (cursor := load_cursor(tx)) is None:
-        return None
-    pending, first_seq = tx.read("blocks", start=cursor + 1).agg(F.count("*"), F.min("delivered_seq")).first()
-    if pending and JOURNAL not in tx:
-        delete_blocks(tx, cursor + 1)
-    return first_seq

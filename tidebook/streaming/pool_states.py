@@ -10,14 +10,16 @@ from tidebook.analytics.pools import fold_states, still_relevant
 from tidebook.operators.joins import union_all
 from tidebook.session import concurrently
 from tidebook.sources.schemas import POOL
-from tidebook.sources.store import Store, Transaction
+from tidebook.sources.store import Store, Transaction, buckets_of
+from tidebook.sources.tables import join_by_pool
 from tidebook.streaming import runner
 
 
 def _step(tx: Transaction, batch: DataFrame, batch_id: int) -> None:
     arrived = tx.stage("pool_state_events", batch).rows
     touched = arrived.select(POOL).distinct()
-    remembered = tx["pool_state_events"].join(touched, POOL, "left_semi")
+    nearby = tx.read("pool_state_events", buckets=buckets_of("pool_state_events", touched))
+    remembered = join_by_pool(nearby, touched, "left_semi")
     relevant = tx.stage("pool_state_events", still_relevant(union_all(remembered, arrived))).rows
     concurrently(
         tx.spark,

@@ -18,7 +18,7 @@ from tidebook.functions.times import HOUR, period_start
 from tidebook.sources.schemas import PAIR, POOL, TABLES
 from tidebook.sources.store import Store, Transaction
 from tidebook.sources.tables import Tables, with_time
-from tidebook.streaming import runner
+from tidebook.streaming.swaps import follow_swaps
 
 QUARTER_HOUR = HOUR // 4
 # About two percent.
@@ -38,13 +38,12 @@ def _append_partials(
     return staged.rows, tx.read(name, start=first - reach)
 
 
-def track_hourly_prices(swaps: DataFrame, static: Tables, store: Store, interval: timedelta | None = None) -> None:
-    """Keep ``hourly_price_data`` current, even if a block's swaps arrive apart. ``static`` has pools and blocks."""
+def track_hourly_prices(swaps: DataFrame, chain: Tables, store: Store, interval: timedelta | None = None) -> None:
+    """Keep ``hourly_price_data`` current, even if a block's swaps arrive apart. ``chain`` has pools and blocks."""
     key = [*PAIR, "hour"]
 
-    def step(tx: Transaction, batch: DataFrame, batch_id: int) -> None:
-        deltas = block_pair_deltas({"swaps": batch, "pool_keys": static["pool_keys"], "blocks": static["blocks"]})
-        fresh, recent = _append_partials(tx, "block_pair_deltas", deltas, batch_id)
+    def step(tx: Transaction, batch: Tables) -> None:
+        fresh, recent = _append_partials(tx, "block_pair_deltas", block_pair_deltas(batch), store.version)
         touched = fresh.select(*key).distinct()
         whole_blocks = (
             recent.join(touched, key, "left_semi")
@@ -54,7 +53,7 @@ def track_hourly_prices(swaps: DataFrame, static: Tables, store: Store, interval
         # A late swap can net its block to zero and so take away an hour's only price.
         tx.upsert("hourly_price_data", prices_from_block_deltas(whole_blocks), replacing=touched)
 
-    runner.run(swaps, store, step, "hourly_prices", interval)
+    follow_swaps(swaps, chain, store, "hourly_prices", step, interval, needs=("blocks", "pool_keys"))
 
 
 def _merged_tick_range() -> list[Column]:
@@ -74,14 +73,14 @@ def _by_sliding_hour(quarters: DataFrame) -> DataFrame:
 
 
 def track_price_alerts(
-    swaps: DataFrame, static: Tables, store: Store, interval: timedelta | None = None, ticks: int = ALERT_TICKS
+    swaps: DataFrame, chain: Tables, store: Store, interval: timedelta | None = None, ticks: int = ALERT_TICKS
 ) -> None:
     """Keep ``price_alerts`` current: the sliding hours in which a pool's tick ranges over ``ticks`` or more."""
     key = [POOL, "period_start"]
 
-    def step(tx: Transaction, batch: DataFrame, batch_id: int) -> None:
+    def step(tx: Transaction, batch: Tables) -> None:
         quarters = (
-            with_time(priced_swaps({"swaps": batch}), static)
+            with_time(priced_swaps(batch), batch)
             .select(
                 POOL,
                 period_start("block_time", QUARTER_HOUR).alias("quarter"),
@@ -92,7 +91,7 @@ def track_price_alerts(
             .groupBy(POOL, "quarter")
             .agg(*_merged_tick_range())
         )
-        fresh, recent = _append_partials(tx, "quarter_hour_ticks", quarters, batch_id, reach=HOUR - QUARTER_HOUR)
+        fresh, recent = _append_partials(tx, "quarter_hour_ticks", quarters, store.version, reach=HOUR - QUARTER_HOUR)
         # A range only ever widens, so an alert is never taken back.
         alerts = (
             _by_sliding_hour(recent)
@@ -104,4 +103,4 @@ def track_price_alerts(
         )
         tx.upsert("price_alerts", alerts)
 
-    runner.run(swaps, store, step, "price_alerts", interval)
+    follow_swaps(swaps, chain, store, "price_alerts", step, interval)

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.times import period_number, shifted
 from tidebook.operators.joins import lookup, union_all
-from tidebook.session import concurrently
 from tidebook.sources.schemas import POOL
 from tidebook.sources.store import Store, Transaction
 from tidebook.sources.tables import Tables, with_time
-from tidebook.streaming import runner
+from tidebook.streaming.swaps import follow_swaps
 
 SESSION_GAP = 600
 
@@ -46,15 +45,18 @@ def merge_sessions(pieces: DataFrame, gap: int) -> DataFrame:
 
 
 def track_locker_sessions(
-    swaps: DataFrame, static: Tables, store: Store, interval: timedelta | None = None, gap: int = SESSION_GAP
+    swaps: DataFrame, chain: Tables, store: Store, interval: timedelta | None = None, gap: int = SESSION_GAP
 ) -> None:
-    """Keep ``locker_sessions`` current. A pause of more than ``gap`` seconds ends a session."""
+    """Keep ``locker_sessions`` current. A pause of more than ``gap`` seconds ends a session.
+
+    A batch reads and writes only the sessions that end within reach of its earliest swap, or later.
+    """
     state = "locker_session_pools"
 
-    def step(tx: Transaction, batch: DataFrame, batch_id: int) -> None:
+    def step(tx: Transaction, batch: Tables) -> None:
         arrived = tx.stage(
             state,
-            with_time(batch, static)
+            with_time(batch["swaps"], batch)
             .groupBy("locker", POOL, period_number("block_time", gap))
             .agg(
                 F.min("block_time").alias("session_start"),
@@ -62,22 +64,13 @@ def track_locker_sessions(
                 F.count("*").alias("swap_count"),
             ),
         ).rows
-        within_reach = arrived.groupBy("locker").agg(
-            shifted(F.min("session_start"), -gap).alias("earliest"), shifted(F.max("session_end"), gap).alias("latest")
-        )
-        reopened = (
-            lookup(tx[state], within_reach, ["locker"])
-            .where("session_end >= earliest AND session_start <= latest")
-            .select(*arrived.columns)
-        )
-        merged = tx.stage(state, merge_sessions(union_all(reopened, arrived), gap)).rows
-        sessions = merged.groupBy("locker", "session_start", "session_end").agg(
+        if (earliest := arrived.agg(F.unix_seconds(F.min("session_start")) - gap).first()[0]) is None:
+            return
+        merged = tx.stage(state, merge_sessions(union_all(tx.read(state, start=earliest), arrived), gap))
+        sessions = merged.rows.groupBy("locker", "session_start", "session_end").agg(
             F.sum("swap_count").alias("swap_count"), F.count("*").alias("pool_count")
         )
-        concurrently(
-            tx.spark,
-            lambda: tx.upsert(state, merged, replacing=reopened),
-            lambda: tx.upsert("locker_sessions", sessions, replacing=reopened),
-        )
+        tx.replace_from(state, earliest, merged)
+        tx.replace_from("locker_sessions", earliest, sessions)
 
-    runner.run(swaps, store, step, "locker_sessions", interval)
+    follow_swaps(swaps, chain, store, "locker_sessions", step, interval)

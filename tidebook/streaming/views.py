@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 
@@ -11,13 +12,16 @@ from pyspark.sql import functions as F
 from tidebook.analytics.rollups import hourly_volume_by_token
 from tidebook.analytics.ticks import tick_sums
 from tidebook.config import ZERO_ADDRESS, IndexerConfig
+from tidebook.functions.times import HOUR
 from tidebook.operators.joins import union_all
 from tidebook.plans.analytical import refresh_analytical
 from tidebook.plans.ingestion import SETTLED_BELOW, Change
-from tidebook.plans.operational import refresh_operational, settle
+from tidebook.plans.operational import ALL_INPUTS, refresh_operational, settle
 from tidebook.session import concurrently
 from tidebook.sources.schemas import POSITION_TOKEN, TABLES
-from tidebook.sources.store import Transaction
+from tidebook.sources.store import Transaction, Version, buckets_of
+
+logger = logging.getLogger(__name__)
 
 
 class View(ABC):
@@ -26,7 +30,8 @@ class View(ABC):
     Views run side by side, so only :meth:`flush` may read what another view's :meth:`update` writes.
     """
 
-    # Such a view is flushed after the batch, in a transaction of its own, and its failure does not stop indexing.
+    # Such a view is flushed beside the following batches, in a transaction of its own, and its failure does not
+    # stop indexing. Its flush and its update must not write the same table or property.
     may_lag = False
 
     @abstractmethod
@@ -37,7 +42,10 @@ class View(ABC):
     def update(self, tx: Transaction, change: Change) -> None:
         """Called after each batch that had an effect."""
 
-    def is_due(self, tx: Transaction, change: Change) -> bool:
+    def repair(self, tx: Transaction) -> None:
+        """Called in place of :meth:`rebuild` on every other start. It should write nothing if all is well."""
+
+    def is_due(self, version: Version, change: Change) -> bool:
         """Whether to :meth:`flush` with this batch rather than at the end of the run."""
         return False
 
@@ -45,54 +53,72 @@ class View(ABC):
         """Catch up on whatever :meth:`rebuild` and :meth:`update` have put off."""
 
 
-def accumulate(tx: Transaction, name: str, added: DataFrame, removed: DataFrame) -> None:
-    """Add to and subtract from a table of sums, writing only the keys involved. All-zero rows are deleted."""
-    key = list(TABLES[name].key)
+def _balance(name: str, terms: DataFrame) -> DataFrame:
+    """Add up rows of a table of sums by its key. Keys whose sums are all zero are left out."""
+    key = TABLES[name].key
     sums = [column for column in TABLES[name].columns if column not in key]
-    retractions = removed.selectExpr(*key, *(f"0 - {column} AS {column}" for column in sums))
-    deltas = tx.stage(name, union_all(added, retractions)).rows
-    merged = (
-        union_all(deltas, tx[name].join(deltas, key, "left_semi"))
-        .groupBy(*key)
-        .agg(*(F.sum(column).alias(column) for column in sums))
-    )
-    tx.upsert(name, merged.where(" OR ".join(f"{column} != 0" for column in sums)), replacing=deltas)
+    totals = terms.groupBy(*key).agg(*(F.sum(column).alias(column) for column in sums))
+    return totals.where(" OR ".join(f"{column} != 0" for column in sums))
 
 
 class TickLiquidity(View):
-    """``tick_liquidity``: net and total liquidity by pool and tick. A tick stays while either is not zero."""
+    """``tick_liquidity``: net and total liquidity by pool and tick. A tick stays while either is not zero.
+
+    A batch reads the buckets of the ticks that it changes, and writes only those ticks.
+    """
 
+    TABLE = "tick_liquidity"
     ROUTES = ("position_updates",)
 
     def rebuild(self, tx: Transaction) -> None:
-        tx.replace("tick_liquidity", tick_sums(tx["position_updates"]))
+        tx.replace(self.TABLE, tick_sums(tx["position_updates"]))
+
+    def repair(self, tx: Transaction) -> None:
+        rebuilt, stored = tx.stage(self.TABLE, tick_sums(tx["position_updates"])).rows, tx[self.TABLE]
+        if not rebuilt.exceptAll(stored).union(stored.exceptAll(rebuilt)).isEmpty():
+            logger.warning("%s did not match the position updates and has been replaced", self.TABLE)
+            tx.replace(self.TABLE, rebuilt)
 
     def update(self, tx: Transaction, change: Change) -> None:
-        added, removed = change.added("position_updates"), change.removed("position_updates")
-        accumulate(tx, "tick_liquidity", tick_sums(added), tick_sums(removed))
+        if change.tables.isdisjoint(self.ROUTES):
+            return
+        undone = change.removed("position_updates").withColumn("liquidity_delta", F.expr("0 - liquidity_delta"))
+        deltas = tx.stage(self.TABLE, tick_sums(union_all(change.added("position_updates"), undone))).rows
+        nearby = tx.read(self.TABLE, buckets=buckets_of(self.TABLE, deltas))
+        stored = nearby.join(deltas, list(TABLES[self.TABLE].key), "left_semi")
+        tx.upsert(self.TABLE, _balance(self.TABLE, union_all(stored, deltas)), replacing=deltas)
 
 
 class HourlyVolume(View):
-    """``live_hourly_volume``: the volume rollup, current after every batch instead of every refresh period."""
+    """``live_hourly_volume``: the volume rollup, current after every batch instead of every refresh period.
+
+    A batch reads and writes only the hours from the first block that it changes on.
+    """
 
+    TABLE = "live_hourly_volume"
     ROUTES = ("swaps", "fees_accumulated")
 
     def rebuild(self, tx: Transaction) -> None:
-        tx.replace("live_hourly_volume", hourly_volume_by_token(tx))
+        tx.replace(self.TABLE, hourly_volume_by_token(tx))
 
     def update(self, tx: Transaction, change: Change) -> None:
         def volume_of(rows: Callable[[str], DataFrame]) -> DataFrame:
             events = {name: rows(name) for name in ("blocks", *self.ROUTES)}
             return hourly_volume_by_token({**events, "pool_keys": tx["pool_keys"]})
 
-        accumulate(tx, "live_hourly_volume", volume_of(change.added), volume_of(change.removed))
+        if change.tables.isdisjoint(self.ROUTES) or change.changed_since is None:
+            return
+        first_hour = change.changed_since - change.changed_since % HOUR
+        negated = {name: 0 - F.col(name) for name in ("volume", "fees", "swap_count")}
+        terms = tx.read(self.TABLE, first_hour), volume_of(change.added), volume_of(change.removed).withColumns(negated)
+        tx.replace_from(self.TABLE, first_hour, _balance(self.TABLE, union_all(*terms)))
 
 
 class PositionOwners(View):
     """``position_owners``: the holder of every position token.
 
-    Burned tokens move to ``burned_positions``, since their id can be minted again. The history of
-    transfers is read only when one was orphaned, to find out who held that token before.
+    Burned tokens move to ``burned_positions``, since their id can be minted again. A batch reads the
+    buckets of its own tokens, and the history of transfers only to find who held a token before an orphaned one.
     """
 
     ROUTES = ("position_transfers",)
@@ -107,15 +133,19 @@ class PositionOwners(View):
         )
 
     def update(self, tx: Transaction, change: Change) -> None:
+        if change.tables.isdisjoint(self.ROUTES):
+            return
         token = list(POSITION_TOKEN)
         added, removed = change.added("position_transfers"), change.removed("position_transfers")
-        known = union_all(tx["position_owners"], tx["burned_positions"])
+        touched = union_all(added, removed)
+        buckets = buckets_of("position_owners", touched)
+        known = union_all(*(tx.read(name, buckets=buckets) for name in ("position_owners", "burned_positions")))
         sources = [self._as_owners(added), known.join(added, token, "left_semi").join(removed, token, "left_anti")]
         if not removed.isEmpty():
             surviving = tx["position_transfers"].where(F.col("block_number") < change.cut)
             sources.append(self._as_owners(surviving.join(removed, token, "left_semi")))
         tokens = tx.stage("position_owners", self._combine(*sources)).rows
-        burned, touched = F.col("holder") == ZERO_ADDRESS, union_all(added, removed)
+        burned = F.col("holder") == ZERO_ADDRESS
         concurrently(
             tx.spark,
             lambda: tx.upsert("position_owners", tokens.where(~burned), replacing=touched),
@@ -142,44 +172,56 @@ class PositionOwners(View):
 
 
 class OperationalSnapshots(View):
-    """The four operational snapshots. They are refreshed at the head and after deletions, but not during a backfill."""
+    """The four operational snapshots. They are refreshed at the head and after deletions, but not during a backfill.
+
+    A batch that changes none of their inputs, such as an empty block, rewrites nothing.
+    """
 
-    STALE = "operational/stale"
+    # The inputs that have changed since the last refresh, and the lowest block at which; null for all blocks.
+    STALE = "operational/changes"
 
     def __init__(self, config: IndexerConfig) -> None:
         self.margin = config.usual_reorg_depth
 
     def rebuild(self, tx: Transaction) -> None:
-        tx.properties[self.STALE] = True
+        tx.properties[self.STALE] = [sorted(ALL_INPUTS), None]
 
     def update(self, tx: Transaction, change: Change) -> None:
-        tx.properties[self.STALE] = True
+        if change.tables.isdisjoint(ALL_INPUTS):
+            return
+        changed, cut = tx.properties.get(self.STALE, [[], change.cut])
+        tx.properties[self.STALE] = [sorted(ALL_INPUTS & change.tables.union(changed)), cut and min(cut, change.cut)]
         # Settling only pays off for repeated refreshes, so it waits for the second.
         if "pool_states" in tx and self.is_due(tx, change):
             boundary, settled = change.cut - self.margin, tx.properties.get(SETTLED_BELOW)
             if settled is None or boundary - settled >= self.margin:
                 settle(tx, boundary)
 
-    def is_due(self, tx: Transaction, change: Change) -> bool:
-        return bool(change.at_head or change.blocks_deleted)
+    def is_due(self, version: Version, change: Change) -> bool:
+        return bool(change.at_head or change.reached_head or change.blocks_deleted)
 
     def flush(self, tx: Transaction) -> None:
-        if tx.properties.pop(self.STALE, False):
-            refresh_operational(tx)
+        if stale := tx.properties.pop(self.STALE, None):
+            refresh_operational(tx, *stale)
 
 
 class AnalyticalTables(View):
     """The four rollups and three analytical snapshots.
 
-    They are refreshed in full on first reaching the head, and then once a period for the last two
-    periods. A refresh reaches further back whenever older blocks have changed since the one before.
+    They are refreshed in full whenever the indexer reaches the head, and then once a period for the last
+    two periods. A refresh reaches further back whenever older blocks have changed since the one before.
+
+    Batches and refreshes run side by side, so each keeps a property of its own. Batches number their requests
+    to recompute from some hour on, and a refresh records the last number that it has seen.
     """
 
     may_lag = True
 
-    REFRESHED_AT = "analytical/refreshed_at"
-    STALE_SINCE = "analytical/stale_since"
+    REQUESTS = "analytical/requests"
     HEAD_TIME = "analytical/head_time"
+    SERVED = "analytical/served"
+    REFRESHED_AT = "analytical/refreshed_at"
+    _ALL_HOURS = -(2**62)
 
     def __init__(self, config: IndexerConfig, with_tick_liquidity: bool = False) -> None:
         """``with_tick_liquidity`` says that :class:`TickLiquidity` runs too, so that market depth can use its table."""
@@ -187,24 +229,32 @@ class AnalyticalTables(View):
         self.with_tick_liquidity = with_tick_liquidity
 
     def rebuild(self, tx: Transaction) -> None:
-        tx.properties.pop(self.REFRESHED_AT, None)
+        self._request(tx, self._ALL_HOURS)
 
     def update(self, tx: Transaction, change: Change) -> None:
-        state = tx.properties
-        now = state[self.HEAD_TIME] = change.head_time or state.get(self.HEAD_TIME, 0)
-        recent = now - 2 * self.period
-        state[self.STALE_SINCE] = min(state.get(self.STALE_SINCE, recent), change.changed_since or recent)
+        now = tx.properties[self.HEAD_TIME] = change.head_time or tx.properties.get(self.HEAD_TIME, 0)
+        since = min({now - 2 * self.period, change.changed_since} - {None})
+        self._request(tx, self._ALL_HOURS if change.reached_head else since - since % HOUR)
 
-    def is_due(self, tx: Transaction, change: Change) -> bool:
-        refreshed_at = tx.properties.get(self.REFRESHED_AT)
-        return bool(change.at_head) and (refreshed_at is None or change.head_time - refreshed_at >= self.period)
+    def is_due(self, version: Version, change: Change) -> bool:
+        if not change.at_head:
+            return change.reached_head
+        waited = change.head_time - version.properties.get(self.REFRESHED_AT, 0)
+        return waited >= self.period or any(hour == self._ALL_HOURS for _, hour in self._open_requests(version))
 
     def flush(self, tx: Transaction) -> None:
-        state = tx.properties
-        since = state.pop(self.STALE_SINCE, None)
-        ticks = tx["tick_liquidity"] if self.with_tick_liquidity else None
-        if self.REFRESHED_AT not in state:
-            refresh_analytical(tx, ticks=ticks)
-        elif since is not None:
-            refresh_analytical(tx, since, ticks=ticks)
-        state[self.REFRESHED_AT] = state.get(self.HEAD_TIME, 0)
+        if requests := self._open_requests(tx):
+            since, ticks = requests[0][1], tx["tick_liquidity"] if self.with_tick_liquidity else None
+            refresh_analytical(tx, None if since == self._ALL_HOURS else since, ticks=ticks)
+            tx.properties[self.SERVED] = requests[-1][0]
+            tx.properties[self.REFRESHED_AT] = tx.properties.get(self.HEAD_TIME, 0)
+
+    def _open_requests(self, version: Version) -> list[list[int]]:
+        """Pairs of a number and a first hour, both rising."""
+        served = version.properties.get(self.SERVED, 0)
+        return [request for request in version.properties.get(self.REQUESTS, []) if request[0] > served]
+
+    def _request(self, tx: Transaction, first_hour: int) -> None:
+        number = 1 + max((number for number, _ in tx.properties.get(self.REQUESTS, [])), default=0)
+        further_back = [request for request in self._open_requests(tx) if request[1] < first_hour]
+        tx.properties[self.REQUESTS] = [*further_back, [number, first_hour]]
