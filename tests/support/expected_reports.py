@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from decimal import Decimal, localcontext
 from fractions import Fraction
@@ -392,3 +393,83 @@ def token_centrality(tables: RowTables) -> list[Row]:
         Row(token=token, out_swaps=leaving[token], in_swaps=entering[token], score=float(score))
         for token, score in zip(tokens, scores)
     ]
+
+
+def _pool_curve(pool: Row, updates: list[Row], direction: int) -> list[tuple[Decimal, Decimal, int, Decimal]]:
+    """The stretches ahead of a pool: the sqrt prices at both ends, the liquidity, and the input that the fee leaves."""
+    bounds, stretches = sorted({update[end] for update in updates for end in ("lower_bound", "upper_bound")}), []
+    for lower, upper in pairwise(bounds):
+        liquidity = sum(row.liquidity_delta for row in updates if row.lower_bound <= lower < row.upper_bound)
+        near, far = sorted(max(direction * tick, direction * pool.tick) for tick in (lower, upper))
+        if liquidity > 0 and near < far:
+            step = Decimal("1.000001").sqrt()
+            stretches.append((step**near, step**far, liquidity, 1 - Decimal(pool.fee) / ONE))
+    return stretches
+
+
+def _best_return(stretches: list[tuple[Decimal, Decimal, int, Decimal]], amount: Decimal) -> float:
+    """Search for the marginal price at which all pools together have taken the amount."""
+    curves = [(*stretch, stretch[-1].sqrt()) for stretch in stretches]
+
+    def traded(level: Decimal) -> tuple[Decimal, Decimal]:
+        paid = returned = Decimal(0)
+        for near, far, liquidity, kept, scale in curves:
+            if (stop := min(level * scale, far)) > near:
+                paid, returned = paid + liquidity * (stop - near) / kept, returned + liquidity * (1 / near - 1 / stop)
+        return paid, returned
+
+    levels = [Decimal(0), *sorted(end / curve[-1] for curve in curves for end in curve[:2])]
+    beyond = bisect_left(levels, amount, key=lambda level: traded(level)[0])
+    if beyond == len(levels):
+        return float(traded(levels[-1])[1])
+    # Between two neighbouring levels, the input grows in proportion to the level.
+    low, high = levels[beyond - 1 : beyond + 1]
+    return float(traded(low + (high - low) * (amount - traded(low)[0]) / (traded(high)[0] - traded(low)[0]))[1])
+
+
+def swap_quotes(tables: RowTables) -> list[Row]:
+    ticks = {state.pool_key_hash: state.tick for state in stated("pool_states", tables)}
+    priced = [Row(key, tick=ticks[key.pool_key_hash]) for key in tables["pool_keys"]]
+    pools = group((pool for pool in priced if pool.tick is not None), "token0", "token1")
+    updates, rows = group(tables["position_updates"], "pool_key_hash"), []
+    with localcontext() as context:
+        context.prec = 120
+        for pair, swaps in group(events(tables, "swaps"), "token0", "token1").items():
+            for side, token_in in enumerate(pair):
+                largest = max(swap[f"delta{side}"] for swap in swaps)
+                curves = [_pool_curve(pool, updates[pool.pool_key_hash], 2 * side - 1) for pool in pools[pair]]
+                for percent in (1, 10, 100) if largest > 0 else ():
+                    amount = Decimal(largest * percent) / 100
+                    quote = Row(token_in=token_in, size_percent=percent, amount_in=float(amount))
+                    quote["single_out"] = max((_best_return(curve, amount) for curve in curves), default=0.0)
+                    quote["split_out"] = _best_return(sum(curves, []), amount)
+                    rows.append(swaps[0].only("token0", "token1", **quote))
+    return rows
+
+
+def _mean_tick(prices: list[Row], start: int, end: int) -> Fraction | None:
+    holds = zip(prices, [*(later.time for later in prices[1:]), end])
+    weighted = [(price.tick, max(min(until, end) - max(price.time, start), 0)) for price, until in holds]
+    seconds = sum(weight for _, weight in weighted)
+    return Fraction(sum(tick * weight for tick, weight in weighted), seconds) if seconds else None
+
+
+def twamm_execution_quality(tables: RowTables) -> list[Row]:
+    order = ("pool_key_hash", "owner", "salt", "start_time", "end_time")
+    moves = [Row(swap, tick=swap.tick_after) for swap in events(tables, "swaps")]
+    moves += events(tables, "pool_initializations")
+    prices = group(sorted(moves, key=lambda move: move.event_id), "pool_key_hash")
+    updates, rows = group(events(tables, "twamm_order_updates"), *order), []
+    for side in (0, 1):
+        paid = [row for row in events(tables, "backup_twamm_proceeds_withdrawals") if row[f"amount{side}"]]
+        for key, withdrawals in group(paid, *order).items():
+            last, proceeds = withdrawals[-1], sum(row[f"amount{side}"] for row in withdrawals)
+            until = min(last.end_time, last.time)
+            rates = [(max(row.start_time, row.time), row[f"sale_rate_delta{side}"]) for row in updates[key]]
+            sold = sum(rate * max(until - since, 0) for since, rate in rates) // 2**32
+            if proceeds > 0 and sold > 0:
+                mean = _mean_tick(prices[last.pool_key_hash], min(since for since, rate in rates if rate), until)
+                market = None if mean is None else float(_power("1.000001", -mean if side else mean))
+                ratios = dict(price=proceeds / sold, market_price=market, quality=market and proceeds / sold / market)
+                rows.append(last.only(*order, side=side, sold=sold, proceeds=proceeds, **ratios))
+    return rows

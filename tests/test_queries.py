@@ -2,6 +2,8 @@
 
 import math
 from concurrent.futures import ThreadPoolExecutor
+from configparser import ConfigParser
+from pathlib import Path
 
 import pytest
 
@@ -59,18 +61,33 @@ ESTIMATES = {
 
 ROW_BY_ROW = [query for query in catalog().values() if query not in STATED_IN_SQL and query not in ESTIMATES]
 
+SCHEMAS = ConfigParser()
+SCHEMAS.read(Path(__file__).parent / "support" / "result_schemas.ini")
+
+
+class Result(list):
+    """A query's rows, and its columns with their types."""
+
+    def __init__(self, rows) -> None:
+        super().__init__(rows_of(rows))
+        self.columns = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+
 
 def name_of(query) -> str:
     return query.__name__
 
 
 @pytest.fixture(scope="module")
-def result_of(request, spark, dataset):
-    """Gives a query's rows. The selected queries run several at a time, as each leaves most cores idle."""
+def result_of(request, spark, without_broadcasts, dataset):
+    """Gives a query's rows. The selected queries run several at a time, as each leaves most cores idle.
+
+    Generated tables are queried without broadcasts, so that every query is tested on both kinds of plan.
+    """
+    session = spark if dataset.is_sample() else without_broadcasts
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=4)
     results = {
-        query: pool.submit(lambda run: rows_of(run(spark, dataset.folder)), query)
+        query: pool.submit(lambda run: Result(run(session, dataset.folder)), query)
         for query in dict.fromkeys(case["query"] for case in cases)
     }
     yield lambda query: results[query].result()
@@ -89,6 +106,13 @@ def test_agrees_with_row_by_row_version(result_of, dataset, query):
     assert_same(result_of(query), expected(dataset.tables), absolute=float(query is reports.market_depth))
 
 
+@pytest.mark.parametrize("query", [catalog()[name] for name in SCHEMAS.sections()], ids=name_of)
+def test_has_its_declared_columns_and_key(result_of, query):
+    rows, declared = result_of(query), SCHEMAS[name_of(query)]
+    assert rows.columns == declared["columns"].replace("\n", " ")
+    assert len(group(rows, *declared["key"].split(", "))) == len(rows)
+
+
 @pytest.mark.parametrize("query", sorted(ESTIMATES, key=name_of), ids=name_of)
 def test_estimates_are_numbers_on_any_input(result_of, query):
     rows = result_of(query)

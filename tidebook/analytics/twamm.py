@@ -9,18 +9,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.analytics.pools import last_event_ids
+from tidebook.analytics.pools import last_event_ids, price_events
 from tidebook.functions.amounts import exact, floor_div, split_at
+from tidebook.functions.prices import price_at_tick
 from tidebook.functions.sides import SIDES
-from tidebook.operators.joins import lookup
-from tidebook.operators.ordered import Order, cumulative, running
-from tidebook.sources.schemas import POOL
+from tidebook.operators.joins import lookup, union_all
+from tidebook.operators.ordered import Order, cumulative, latest, lowest, running
+from tidebook.session import write_scratch
+from tidebook.sources.schemas import AMOUNT, POOL
 from tidebook.sources.tables import Tables, head_time, join_by_pool, with_time
 
 RATE_SCALE = 2**32
 
 # For rows that are unique per pool and time: about three days to a span.
 _BY_CHANGE_TIME = Order("microsecond", 38)
+# For a pool's ticks, of which there is one a second at most, and the ends of its orders: about an hour to a span.
+_BY_TICK_TIME = Order("second", 12)
+
+_ORDER = [POOL, "owner", "salt", "start_time", "end_time"]
 
 
 def last_executions(tables: Tables) -> DataFrame:
@@ -92,15 +98,14 @@ def _amount_sold(rate: Column, seconds: Column) -> Column:
     return F.sum(high * seconds) + floor_div(F.sum(low * seconds), scale)
 
 
-def order_progress(tables: Tables) -> DataFrame:
-    """How much each order has sold by the time of the highest block, how much it has left, and its status."""
-    order = [POOL, "owner", "salt", "start_time", "end_time"]
+def _seconds_between(start: str, end: str) -> Column:
+    return F.expr(f"greatest(unix_seconds({end}) - unix_seconds({start}), 0)")
 
-    def seconds_between(start: str, end: str) -> Column:
-        return F.expr(f"greatest(unix_seconds({end}) - unix_seconds({start}), 0)")
 
-    acted = seconds_between("greatest(start_time, block_time)", "least(end_time, now)")
-    left = seconds_between("greatest(start_time, now)", "end_time")
+def order_progress(tables: Tables) -> DataFrame:
+    """How much each order has sold by the time of the highest block, how much it has left, and its status."""
+    acted = _seconds_between("greatest(start_time, block_time)", "least(end_time, now)")
+    left = _seconds_between("greatest(start_time, now)", "end_time")
     rates = [F.col(f"sale_rate_delta{side}") for side in SIDES]
     status = """
         CASE
@@ -113,7 +118,7 @@ def order_progress(tables: Tables) -> DataFrame:
     return (
         with_time(tables["twamm_order_updates"], tables)
         .withColumn("now", head_time(tables))
-        .groupBy(*order, "now")
+        .groupBy(*_ORDER, "now")
         .agg(
             *(F.sum(rates[side]).alias(f"sale_rate{side}") for side in SIDES),
             *(_amount_sold(rates[side], acted).alias(f"sold{side}") for side in SIDES),
@@ -122,3 +127,68 @@ def order_progress(tables: Tables) -> DataFrame:
         .withColumn("status", F.expr(status))
         .drop("now")
     )
+
+
+def execution_quality(tables: Tables) -> DataFrame:
+    """The price that each order got up to its last withdrawal, against its pool's mean price while it was selling.
+
+    An order that sells both tokens counts once for each ``side``. The mean is that of the pool's tick over
+    the seconds that have one.
+    """
+    order = [*_ORDER, "side"]
+
+    def by_side(table: str, stem: str) -> DataFrame:
+        sides = tables[table].selectExpr("*", f"stack(2, 0, {stem}0, 1, {stem}1) AS (side, value)")
+        return with_time(sides.where("value != 0"), tables)
+
+    paid = (
+        by_side("twamm_proceeds_withdrawals", "amount")
+        .groupBy(*order)
+        .agg(F.sum("value").alias("proceeds"), F.least("end_time", F.max("block_time")).alias("until"))
+        .where("proceeds > 0")
+    )
+    sold = _amount_sold(F.col("value"), _seconds_between("since", "until"))
+    orders = write_scratch(
+        lookup(by_side("twamm_order_updates", "sale_rate_delta"), paid, order)
+        .withColumn("since", F.greatest("start_time", "block_time"))
+        .groupBy(*order, "proceeds", "until")
+        .agg(sold.cast(AMOUNT).alias("sold"), F.min("since").alias("since"))
+        .where("sold > 0")
+    )
+    ends = orders.selectExpr("*", "stack(2, unix_seconds(since), -1, unix_seconds(until), 1) AS (second, sign)")
+    mean_tick = F.expr("try_divide(double(sum(sign * tick_seconds)), sum(sign * priced_seconds))")
+    return (
+        _with_tick_integrals(ends, tables)
+        .groupBy(*order, "sold", "proceeds")
+        .agg(
+            F.expr("double(proceeds) / double(sold) AS price"),
+            price_at_tick(mean_tick * (1 - 2 * F.col("side"))).alias("market_price"),
+        )
+        .withColumn("quality", F.col("price") / F.col("market_price"))
+    )
+
+
+def _with_tick_integrals(moments: DataFrame, tables: Tables) -> DataFrame:
+    """Add, for each row's pool, how many seconds before its ``second`` had a tick, and the sum of these ticks.
+
+    Both are running sums over the changes of the tick, so orders are never paired with their pool's swaps.
+    """
+    prices = price_events(tables).groupBy(POOL, "block_number").agg(F.max_by("tick", "event_id").alias("tick"))
+    ticks = write_scratch(
+        with_time(lookup(prices, moments.select(POOL).distinct(), [POOL]), tables)
+        .groupBy(POOL, F.unix_seconds("block_time").alias("second"))
+        .agg(F.max_by("tick", "block_number").cast(AMOUNT).alias("tick"))
+    )
+    changes = running(ticks, [POOL], _BY_TICK_TIME, previous=latest("tick").before())
+    changes = changes.selectExpr(POOL, "second", "tick - coalesce(previous, 0) AS change")
+    sums = {
+        "tick": cumulative("change"),
+        "offset": cumulative(F.col("change") * F.col("second")),
+        "first_second": lowest(F.when(F.isnotnull("change"), F.col("second"))),
+    }
+    # A change adds nothing at its own second, so it does not matter whether it sorts before such a row.
+    return (
+        running(union_all(changes, moments), [POOL], _BY_TICK_TIME, **sums)
+        .where("change IS NULL")
+        .selectExpr("*", "tick * second - offset AS tick_seconds", "second - first_second AS priced_seconds")
+    )

@@ -67,6 +67,12 @@ def fee_on(amount: Column, fee: Column) -> Column:
 
 def fee_withheld(net_amount: Column, fee: Column) -> Column:
     """The fee that was taken off to leave ``net_amount``: ``ceil(net * 2^64 / (2^64 - fee)) - net``."""
+    multiple, rest = fee_withheld_parts(net_amount, fee)
+    return multiple * fee + rest
+
+
+def fee_withheld_parts(net_amount: Column, fee: Column) -> tuple[Column, Column]:
+    """``(multiple, rest)`` such that :func:`fee_withheld` is ``multiple * fee + rest``, at any width."""
     kept = exact(FEE_SCALE) - fee
-    rest = net_amount % kept
-    return ((net_amount - rest) / kept).cast(AMOUNT) * fee + ceil_div(rest * fee, kept)
+    remainder = net_amount % kept
+    return ((net_amount - remainder) / kept).cast(AMOUNT), ceil_div(remainder * fee, kept)

@@ -17,6 +17,8 @@ from tidebook.sources.schemas import AMOUNT
 _LIMB_DIGITS = 9
 _BASE = 10**_LIMB_DIGITS
 _AMOUNT_LIMBS = 5
+# Enough for 256 bits.
+_WIDE_LIMBS = 9
 
 # Seven hex digits times a limb leaves room in a bigint to add thirty such products.
 _HEX_WORD = 7
@@ -101,6 +103,34 @@ def sum_products(
     )
 
 
+def sum_digits(rows: DataFrame, by: Sequence[str], columns: Sequence[str], plain_sums: Sequence[str] = ()) -> DataFrame:
+    """Per group, the exact sums of columns of up to 81 digits, which may have a minus. Null counts as zero."""
+    places = range(_WIDE_LIMBS)
+
+    def limb(name: str, place: int) -> str:
+        padded = f"lpad(trim(LEADING '-' FROM {name}), {_WIDE_LIMBS * _LIMB_DIGITS}, '0')"
+        size = f"bigint(substring({padded}, {-_LIMB_DIGITS * (place + 1)}, {_LIMB_DIGITS}))"
+        return f"coalesce(sum(IF(startswith({name}, '-'), -1, 1) * {size}), 0)"
+
+    def carried(name: str, sign: int) -> str:
+        """The digits of ``sign`` times the sum; the ``carry`` that is left over is -1 if that is negative."""
+        total = f"(so_far.carry + {sign} * limb)"
+        return f"""aggregate(concat({name}, array(0L, 0L)), struct(0L AS carry, '' AS digits), (so_far, limb) -> struct(
+            ({total} - pmod({total}, {_BASE})) div {_BASE} AS carry,
+            concat(lpad(string(pmod({total}, {_BASE})), {_LIMB_DIGITS}, '0'), so_far.digits) AS digits))"""
+
+    def signed(name: str) -> str:
+        padded = f"IF({carried(name, 1)}.carry < 0, '-' || {carried(name, -1)}.digits, {carried(name, 1)}.digits)"
+        return f"regexp_replace({padded}, '^(-?)0+(?=.)', '$1')"
+
+    limbs = {name: f"array({', '.join(limb(name, place) for place in places)})" for name in columns}
+    return (
+        rows.groupBy(*by)
+        .agg(*map(F.expr, _named(limbs)), *(F.sum(name).alias(name) for name in plain_sums))
+        .selectExpr(*by, *_named({name: signed(name) for name in columns}), *plain_sums)
+    )
+
+
 def split_digits(digits: Column) -> tuple[Column, Column]:
     """A counter of up to 50 digits as two decimals, ``(high, low)``, that can be subtracted and summed exactly."""
     high = F.left(digits, F.length(digits) - _LOW_DIGITS)

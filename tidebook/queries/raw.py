@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidebook.analytics import ticks
+from tidebook.analytics import ticks, treasury
 from tidebook.config import DEFAULT_CONTRACTS
 from tidebook.ingest import event_views, logs, messages, monitoring, pools, reorgs
 from tidebook.ingest.backlog import Backlog
+from tidebook.operators.joins import union_all
+from tidebook.sources.schemas import PAIR
 from tidebook.sources.store import Store
-from tidebook.sources.tables import Backup
+from tidebook.sources.tables import Backup, BlockRange, facts_with_pool, open_backup
 
 
 def message_route(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,3 +126,15 @@ def reorg_depths(spark: SparkSession, folder: str) -> DataFrame:
 def stream_stalls(spark: SparkSession, folder: str) -> DataFrame:
     """The waits of over ten minutes for a block, with the heartbeats during each."""
     return monitoring.stalls(Backup(spark, folder)["stream_messages"])
+
+
+def protocol_fee_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Protocol revenue accrued and protocol fees withdrawn by token, over the backup and the stream after it."""
+    backlog = Backlog(open_backup(spark, folder))
+    surviving = BlockRange(backlog.tables, end=backlog.lowest_cut())
+    streamed = backlog.live_events("position_updates", "protocol_fees_withdrawn")
+    stored_updates = facts_with_pool(surviving, "position_updates", *PAIR, "fee")
+    return treasury.fee_balances(
+        union_all(stored_updates, streamed.where("route = 'position_updates'")),
+        union_all(surviving["protocol_fees_withdrawn"], streamed.where("route = 'protocol_fees_withdrawn'")),
+    )

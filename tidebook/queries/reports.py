@@ -13,6 +13,7 @@ from tidebook.analytics import (
     oracle,
     pools,
     positions,
+    quotes,
     rollups,
     sketches,
     ticks,
@@ -310,3 +311,13 @@ def hourly_tvl_flows(spark: SparkSession, folder: str) -> DataFrame:
 def sandwich_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """How often swaps are sandwiched in MEV-resist pools and in pools with other extensions."""
     return trades.sandwich_exposure(open_tables(spark, folder))
+
+
+def swap_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """What trades of three sizes would return through each pair's best pool, and when split across its pools."""
+    return quotes.swap_quotes(open_tables(spark, folder))
+
+
+def twamm_execution_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The price that each time-weighted order got, against its pool's mean price while it was selling."""
+    return twamm.execution_quality(open_tables(spark, folder, whole_dump=True))
