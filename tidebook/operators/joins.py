@@ -20,6 +20,11 @@ def _key_hash(on: Sequence[str]) -> str:
     return f"xxhash64({', '.join(on)})"
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that clashes with none of the caller's."""
+    return unused_name(rows, f"_{stem}") if stem in map(str.lower, rows.columns) else stem
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one key may dominate, to a ``table`` that has few rows for each key.
 
@@ -28,9 +33,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     not when a neighbouring aggregation on the same key shares them. Joining on the key's hash as
     well as the key gives the join its own. The key columns must have the same types on both sides.
     """
-    key_hash = f"{_key_hash(on)} AS _key_hash"
-    joined = rows.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), ["_key_hash", *on], how)
-    return joined.drop("_key_hash")
+    name = unused_name(rows, "_key_hash")
+    key_hash = f"{_key_hash(on)} AS {name}"
+    return rows.selectExpr("*", key_hash).join(table.selectExpr("*", key_hash), [name, *on], how).drop(name)
 
 
 def salted_lookup(

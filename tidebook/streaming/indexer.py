@@ -179,9 +179,12 @@ class Indexer:
                 self._last_delivery = time.monotonic()
 
     def _propagate(self, tx: Transaction, change: Change) -> None:
-        concurrently(tx.spark, *(partial(view.update, tx, change) for view in self.views))
-        due = [view for view in self.views if not view.may_lag and view.is_due(tx, change)]
-        concurrently(tx.spark, *(partial(view.flush, tx) for view in due))
+        def keep_up(view: View) -> None:
+            view.update(tx, change)
+            if not view.may_lag and view.is_due(tx, change):
+                view.flush(tx)
+
+        concurrently(tx.spark, *(partial(keep_up, view) for view in self.views))
         self._mark_in_step(tx)
 
     def _rebuild(self, tx: Transaction, views: Sequence[View]) -> None:

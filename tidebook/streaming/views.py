@@ -27,7 +27,7 @@ logger = logging.getLogger(__name__)
 class View(ABC):
     """Something derived from the chain. It is written within the transaction of the batch itself.
 
-    Views run side by side, so only :meth:`flush` may read what another view's :meth:`update` writes.
+    Views run side by side, so only one that may lag can read, in :meth:`flush`, what another one writes.
     """
 
     # Such a view is flushed beside the following batches, in a transaction of its own, and its failure does not
