@@ -25,7 +25,7 @@ SCHEMAS = {
 CLASHING_NAMES = """
     score _score _fields _digest _row_key _place _spans start n_tokens token_ids decoded set size set_id row_key n_words
     text_digest places spans mentions kind KEPT failed_rules label draw host group groups parsed lines payload sha1
-    original offset item words""".split()
+    original offset item words _key_hash""".split()
 
 
 def prose(seed: int, n_words: int, vocabulary: int = 5000) -> str:

@@ -51,7 +51,7 @@ def test_the_sample_agrees_with_brute_force_and_gains_nothing_from_chance_contex
     assert bag(queries.personal_data_spans(spark, sample)) == bag(brute_force(sample_documents))
 
 
-LONG_RUNS = [(10, "1 " * 50_000), (11, "a@b" + ".c" * 50_000), (12, "é 1.2.3.4 x@y.z " * 5_000)]
+LONG_RUNS = [(10, "1 " * 50_000 + "1x"), (11, "a@b" + ".c" * 50_000), (12, "é 1.2.3.4 x@y.z " * 5_000)]
 
 
 @pytest.mark.parametrize("documents", [odd_documents() + jumbles() + LONG_RUNS, []], ids=["odd rows", "no rows"])
@@ -79,7 +79,7 @@ def test_patterns_discover_instances_and_these_further_patterns(spark):
         "Call v2_final.txt. Order 555-7777. In the 1914-1918 war.",
     ]
     at_once = {("phone", number) for number in local_numbers} | {("email", "jo [at] example [dot] org")}
-    assert discovered(spark, texts, rounds=1) == at_once
+    assert discovered(spark, texts, iterations=1) == at_once
     assert discovered(spark, texts) == at_once | {("phone", "(030) 555 0199")}
 
 

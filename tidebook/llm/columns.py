@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.llm.arrays import text_slices
+from tidebook.operators.joins import unused_name
 
 
 def or_empty(text: Column | str) -> Column:
@@ -44,11 +45,6 @@ def map_texts(text: Column | str, start: Callable[[], Callable[[pa.Array], pa.Ar
     return over_slices(text)
 
 
-def unused_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that clashes with none of the caller's."""
-    return unused_name(rows, f"_{stem}") if stem in map(str.lower, rows.columns) else stem
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns of the same names."""
     holder = unused_name(rows, "_fields")

@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.llm import arrays
-from tidebook.llm.columns import digest_of, map_texts, unused_name
+from tidebook.llm.columns import digest_of, map_texts
 from tidebook.llm.words import AT_PUNCTUATION, Words, shingle, split_words
-from tidebook.operators.joins import lookup, measured_lookup
+from tidebook.operators.joins import lookup, measured_lookup, unused_name
 from tidebook.session import write_scratch
 
 _SHINGLE_WORDS = 4
@@ -114,7 +114,7 @@ def _prefixes(windows: DataFrame, documents: DataFrame, widths: Sequence[int]) -
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in arrays.text_slices(batch["text"]):
-                hashes, _ = _probe(split_words(batch["text"][part], AT_PUNCTUATION), cells.value, widths)
+                hashes, *_ = _probe(split_words(batch["text"][part], AT_PUNCTUATION), cells.value, widths)
                 yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["shingle", "uses"])
 
     counted = documents.select("text").mapInArrow(count, "shingle long, uses long")
@@ -132,11 +132,13 @@ def _scan(documents: DataFrame, cells: Broadcast, widths: Sequence[int], window_
 
     def scan(texts: pa.Array) -> pa.Array:
         words = split_words(texts, AT_PUNCTUATION)
-        hashes, at = _probe(words, cells.value, widths)
+        hashes, at, width = _probe(words, cells.value, widths)
         rows = np.searchsorted(words.offsets, at, "right") - 1
         position = at - words.offsets[rows]
-        lead = np.minimum(position, max(window_words - _SHINGLE_WORDS, 0))
-        context = _spell(words, at - lead, lead + np.minimum(words.offsets[rows + 1] - at, window_words))
+        # A shorter shingle can only be a whole window.
+        reach = np.where(width < _SHINGLE_WORDS, 0, window_words - width)
+        lead = np.minimum(position, reach)
+        context = _spell(words, at - lead, lead + np.minimum(words.offsets[rows + 1] - at, width + reach))
         fields = hashes, position.astype(np.int32), lead.astype(np.int32), context
         places = pa.StructArray.from_arrays(fields, ["shingle", "position", "lead", "context"])
         by_row = arrays.pack_lists(places, np.searchsorted(at, words.offsets))
@@ -163,10 +165,10 @@ def _filter_of(shingles: DataFrame) -> Broadcast:
     return shingles.sparkSession.sparkContext.broadcast(cells.view(np.uint64))
 
 
-def _probe(words: Words, cells: np.ndarray, widths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles that pass the filter, and the index of each one's first word among all ``words``, in that order."""
+def _probe(words: Words, cells: np.ndarray, widths: Sequence[int]) -> np.ndarray:
+    """The shingles that pass the filter, in order, as three rows: hash, index of the first word, and width."""
     word_hashes = words.hashes()
-    passed, places = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    passed = np.empty((3, 0), np.int64)
     for width in widths:
         hashes, offsets = shingle(word_hashes, words.offsets, width)
         stored = cells[(hashes >> np.uint64(64 - _CELL_BITS)).view(np.int64)]
@@ -175,7 +177,6 @@ def _probe(words: Words, cells: np.ndarray, widths: Sequence[int]) -> tuple[np.n
             bit = np.uint64(1) << (hashes[found] >> np.uint64(shift) & np.uint64(63))
             found = found[stored[found] & bit != 0]
         rows = np.searchsorted(offsets, found, "right") - 1
-        passed.append(hashes[found].view(np.int64))
-        places.append(found - offsets[rows] + words.offsets[rows])
-    order = np.argsort(np.concatenate(places))
-    return np.concatenate(passed)[order], np.concatenate(places)[order]
+        first_words = found - offsets[rows] + words.offsets[rows]
+        passed = np.hstack([passed, [hashes[found].view(np.int64), first_words, np.full_like(found, width)]])
+    return passed.take(np.argsort(passed[1]), axis=1)

@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.llm import arrays
-from tidebook.llm.columns import digest_of, or_empty, unused_name
+from tidebook.llm.columns import digest_of, or_empty
 from tidebook.llm.shingle_sets import identify_set, linkable_sets
 from tidebook.operators.graphs import connected_components
-from tidebook.operators.joins import lookup
+from tidebook.operators.joins import lookup, unused_name
 from tidebook.session import write_scratch
 
 # Shuffling a set's entry in a list costs about as much as scanning this many entries.

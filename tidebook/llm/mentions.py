@@ -50,11 +50,11 @@ KINDS = tuple(_DETECTORS)
 
 _AT = r"(?:@| ?[\[(]at[\])] ?)"
 _DOT = r"(?:\.| ?[\[(]dot[\])] ?)"
-# An address, however it is disguised; a number with any separators; or a code with a digit or an underscore.
+# An address, however it is disguised; a code with a digit or an underscore; or a number with any separators.
 _CANDIDATE = _Detector(
     rf"(?<![\w.%+:-])(?:[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)*+"
-    r"|[+(]?[0-9](?:(?:[ ./-]| ?\(|\) ?)?[0-9])++(?![\w:])"
-    r"|(?=[A-Za-z.:-]*+[0-9_])\w++(?:(?:[.-]|::?)\w++)*+)",
+    r"|(?=[A-Za-z.:-]*+[0-9_])(?=[0-9.-]*+[A-Za-z_:])\w++(?:(?:[.-]|::?)\w++)*+"
+    r"|[+(]?[0-9](?:(?:[ ./-]| ?\(|\) ?)?[0-9])++)",
     lambda value: F.length(value) >= 7,
 )
 # Nothing above matches in a text without one of these characters.

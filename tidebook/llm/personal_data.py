@@ -4,7 +4,7 @@ Well-formed e-mail addresses, IP addresses, card numbers and phone numbers are t
 them are *patterns*, such as ``call _``. Patterns and the values that they surround, the *instances*, form a
 graph over the whole corpus. A pattern is trusted if most of its instances are of one kind, and it then vouches
 for its other instances of the same form: local phone numbers, disguised addresses, mistyped cards. In the next
-round these lend their confidence to the other patterns in which they occur.
+iteration these lend their confidence to the other patterns in which they occur.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.llm.columns import digest_of, or_empty, unused_name
+from tidebook.llm.columns import digest_of, or_empty
 from tidebook.llm.mentions import form_of, instance_of, mentions
 from tidebook.llm.spans import replace_spans
-from tidebook.operators.joins import lookup, measured_lookup, union_all
+from tidebook.operators.joins import lookup, measured_lookup, union_all, unused_name
 from tidebook.session import write_scratch
 
 _INSTANCE = ["instance", "form"]
@@ -29,7 +29,7 @@ def find_personal_data(
     documents: DataFrame,
     *,
     seeds: DataFrame | None = None,
-    rounds: int = 3,
+    iterations: int = 3,
     min_support: int = 4,
     min_confidence: float = 0.6,
 ) -> DataFrame:
@@ -41,8 +41,8 @@ def find_personal_data(
 
     ``seeds`` adds known values (``kind``, ``value``), also of kinds of one's own. A pattern is trusted if it
     surrounds ``min_support`` known instances of a kind, and these make up ``min_confidence`` of its instances.
-    Instances count once, so repeated rows prove nothing. ``rounds`` is the longest chain of inference. Kinds
-    that tie go by their name, the last winning. Null and empty texts have no spans.
+    Instances count once, so repeated rows prove nothing. ``iterations`` is the longest chain of inference.
+    Kinds that tie go by their name, the last winning. Null and empty texts have no spans.
     """
     text_digest, found = digest_of("text").alias("text_digest"), mentions(or_empty("text")).alias("mentions")
     scanned = write_scratch(documents.select("doc_id", text_digest, found))
@@ -54,7 +54,7 @@ def find_personal_data(
         given = seeds.dropna(subset=["kind", "value"])
         known = known.union(given.select(instance_of(F.col("value")), form_of(F.col("value")), "kind"))
     edges = flat.select(*_INSTANCE, F.explode("patterns").alias("pattern")).distinct()
-    beliefs = _bootstrap(edges, known, rounds, min_support, min_confidence)
+    beliefs = _bootstrap(edges, known, iterations, min_support, min_confidence)
 
     span = "struct(start, rank, end, coalesce(kind, believed) AS kind, kind IS NOT NULL AS is_certain, confidence)"
     spans = (
@@ -66,17 +66,26 @@ def find_personal_data(
     return lookup(scanned.drop("mentions"), spans, ["text_digest"], "left").select("doc_id", "text_digest", tidy)
 
 
-def redact_personal_data(documents: DataFrame, **options: Any) -> DataFrame:
-    """Replace what :func:`find_personal_data` finds by its kind, such as ``[EMAIL]``. All else stays, nulls too."""
+def redact_personal_data(documents: DataFrame, length_column: str | None = None, **options: Any) -> DataFrame:
+    """Replace what :func:`find_personal_data` finds by its kind, such as ``[EMAIL]``. All else stays, nulls too.
+
+    In the rows that change, ``length_column`` is set to the new number of code points.
+    """
     key, spans = unused_name(documents, "_digest"), unused_name(documents, "_spans")
     found = find_personal_data(documents, **options).where("size(spans) > 0")
     edits = write_scratch(found.select(F.col("text_digest").alias(key), F.col("spans").alias(spans)).distinct())
     redacted = replace_spans(F.col("text"), F.col(spans), lambda span: F.format_string("[%s]", F.upper(span["kind"])))
     joined = measured_lookup(documents.withColumn(key, digest_of("text")), edits, [key], "left")
-    return joined.withColumn("text", redacted).drop(key, spans)
+    edited = joined.withColumn("text", redacted)
+    if length_column:
+        length = F.when(F.isnotnull(spans), F.length("text")).otherwise(F.col(length_column))
+        edited = edited.withColumn(length_column, length)
+    return edited.drop(key, spans)
 
 
-def _bootstrap(edges: DataFrame, seeds: DataFrame, rounds: int, min_support: int, min_confidence: float) -> DataFrame:
+def _bootstrap(
+    edges: DataFrame, seeds: DataFrame, iterations: int, min_support: int, min_confidence: float
+) -> DataFrame:
     """The ``kind`` and ``confidence`` of every instance that is a seed or is discovered."""
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("n_instances")).where(F.col("n_instances") >= min_support)
     edges = write_scratch(lookup(edges, sizes, ["pattern"]))
@@ -84,7 +93,7 @@ def _bootstrap(edges: DataFrame, seeds: DataFrame, rounds: int, min_support: int
     n_believed = beliefs.count()
     # Decimals add up alike in any order, so a pattern on the threshold is judged alike in every run.
     trust = F.expr("sum(CAST(confidence AS decimal(7, 6))) / (n_instances + 1D) AS trust")
-    for _ in range(rounds):
+    for _ in range(iterations):
         trusted = (
             lookup(edges, beliefs, _INSTANCE)
             .groupBy("pattern", "form", "kind", "n_instances")

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from tidebook.llm import arrays
 from tidebook.llm.calibration import fit_logistic, sigmoid, smoothed
-from tidebook.llm.columns import map_texts, unused_name
+from tidebook.llm.columns import map_texts
 from tidebook.llm.training import MAX_TRAINING_BYTES, MAX_TRAINING_ROWS, labelled_sample
 from tidebook.llm.words import PUNCTUATION_AS_WORDS, Words, hash_each, scramble, shingle, split_words
+from tidebook.operators.joins import unused_name
 
 _FEATURE_BITS = 21
 _TOKEN_WIDTHS = (1, 2)
