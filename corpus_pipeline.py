@@ -8,7 +8,6 @@ an empty one, of identical rows one stays, and no documents give no rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidebook.llm.byte_bpe import round_trip
 from tidebook.llm.decontamination import drop_contaminated
@@ -37,8 +36,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind, and bring ``n_chars`` up to date."""
-    redacted = redact_personal_data(docs)
-    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
+    return redact_personal_data(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
