@@ -31,22 +31,28 @@ def test_the_sample_gives_exactly_its_articles(spark, sample):
 
 
 def unmarked_page(number):
-    """A page whose markup tells nothing, so that only repetition can expose its template and its rotating advert."""
-    article = [prose(number, 4), prose(1000 + number, 60), "Yes.", prose(2000 + number % 10, 55)]
+    """A page whose markup means nothing, so that only its neighbours can tell where the article is.
+
+    Every tenth article quotes the same passage, and a few are shorter than a comment.
+    """
+    title, paragraphs = prose(number, 4), [prose(1000 + number, 60), "Yes.", prose(2000 + number % 10, 55)]
+    paragraphs = paragraphs[: 1 + 2 * (number % 2)] if number % 20 else [prose(1000 + number, 3)]
     menu = "".join(f"<div>{item}</div>" for item in ("Home", "News", "Sport", "About"))
-    body = "".join(f"<p>{block}</p>" for block in article)
     advert, terms = prose(1 + number % 3, 12), prose(9, 90)
-    return f"{menu}<div>{advert}</div><div>{body}</div><div>{terms}</div>", "\n".join(article)
+    body = "<p>Advertisement</p>" * bool(number % 20) + "".join(f"<p>{block}</p>" for block in paragraphs)
+    comments = "".join(f"<div class=x7><p>{prose(3000 * (1 + place) + number, 25)}</div>" for place in range(4))
+    page = f"{menu}<div>{advert}</div><div><h1>{title}</h1><div>{body}</div>{comments}</div><div>{terms}</div>"
+    return page, "\n".join([title, *paragraphs])
 
 
 @pytest.mark.parametrize("group_pages", [256, 40])
 def test_repetition_within_a_host_exposes_unmarked_boilerplate(spark, group_pages):
     pages, articles = zip(*map(unmarked_page, range(100, 220)))
     urls = [f"https://user@HOT.example:{port}/x" for port in range(120)]
-    strangers = [("http://other.example/", pages[0]), (None, pages[1]), (None, pages[2])]
+    strangers = [("http://other.example/", pages[0]), (None, pages[2]), (None, pages[4])]
     texts = texts_of(spark, [*zip(urls, pages), *strangers], group_pages=group_pages)
     assert tuple(texts[:120]) == articles
-    assert all(text.startswith("Home\nNews") for text in texts[120:])
+    assert all(prose(9, 90) in text for text in texts[120:])
 
 
 def test_an_article_loses_only_what_the_whole_host_repeats(spark):

@@ -1,8 +1,8 @@
 """The main text of web pages, from what a page does not share with the others of its host.
 
-Each page becomes a stream of words, with a token for the markup before each block. A suffix array over a host's
+Each page becomes a stream of words, with tokens for the markup before each block. A suffix array over a host's
 streams tells on how many distinct pages each passage stands. Blocks that such repeats cover are boilerplate, and
-the unique runs are kept.
+the unique run around the division in which the host's pages differ most is kept.
 
 Repetition alone cannot judge everything: a host may have one page, comments and adverts can be unique, and
 articles quote each other. So what the markup declares to be furniture goes as well, and within the body of the
@@ -11,9 +11,10 @@ article only what most of the host's pages repeat is removed.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ from tidebook.operators.joins import measured_lookup
 from tidebook.session import write_scratch
 
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
+# The markup around a block counts as this many tokens, so that even a block of one word can be a long repeat.
+_MARKUP_TOKENS = 3
 # A block belongs to the host's template if this share of the pages repeat it, and at least this many.
 _TEMPLATE_SHARE, _TEMPLATE_PAGES = 0.7, 5
 # Markup is believed about where the article is if it encloses this share of the page's own text.
@@ -87,11 +90,18 @@ def _blocks_of(lines: str, layout: bytes) -> list[Block]:
 
 def _extract(group: pa.RecordBatch, min_repeat_tokens: int) -> pa.RecordBatch:
     rows = list(zip(group["lines"].to_pylist(), group["layout"].to_pylist()))
+    blocks = {row: _blocks_of(*row) for row in sorted(set(rows))}
     # Pages that read alike are one stream, even if their markup differs.
-    streams = {lines: _blocks_of(lines, layout) for lines, layout in sorted(set(rows))}
+    streams = {lines: page for (lines, _), page in blocks.items()}
     sharing = dict(zip(streams, _sharing_pages(list(streams.values()), min_repeat_tokens)))
+    pages = {row: _Page(page, sharing[row[0]]) for row, page in blocks.items()}
+
+    own_text_by_slot: Counter[int] = Counter()
+    for page in pages.values():
+        # Of a page's divisions with the same slot, such as comments, only the heaviest counts.
+        own_text_by_slot.update({division.slot: division.weight for division in sorted(page.divisions)})
     template_pages = max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * len(streams))
-    texts = {row: _main_text(_blocks_of(*row), sharing[row[0]], template_pages) for row in set(rows)}
+    texts = {row: page.main_text(own_text_by_slot, template_pages) for row, page in pages.items()}
     return pa.record_batch(
         {
             "page_id": group["page_id"],
@@ -104,49 +114,81 @@ def _extract(group: pa.RecordBatch, min_repeat_tokens: int) -> pa.RecordBatch:
 
 
 def _sharing_pages(pages: list[list[Block]], min_repeat_tokens: int) -> list[list[int]]:
-    """For each block of each page, the number of pages that share more than half of its tokens."""
+    """For each block of each page, the number of pages that share more than half of its words."""
     blocks = [block for page in pages for block in page]
     words = split_words(pa.array([block.text for block in blocks], pa.large_string()), AT_WHITE_SPACE)
     slots = np.array([block.slot for block in blocks], np.int64) + len(words.vocabulary)
-    tokens = np.insert(words.codes.astype(np.int64), words.offsets[:-1], slots)
-    block_offsets, first_blocks = offsets_of(words.counts + 1), offsets_of([len(page) for page in pages])
+    markup = np.repeat(words.offsets[:-1], _MARKUP_TOKENS), np.repeat(slots, _MARKUP_TOKENS)
+    tokens, first_blocks = np.insert(words.codes.astype(np.int64), *markup), offsets_of([len(page) for page in pages])
+    counts = sharing_streams(tokens, offsets_of(words.counts + _MARKUP_TOKENS)[first_blocks], min_repeat_tokens)
 
-    counts = sharing_streams(tokens, block_offsets[first_blocks], min_repeat_tokens)
-    by_block = np.sort(row_numbers(block_offsets) * (len(pages) + 1) + counts)
-    medians = (by_block[block_offsets[:-1] + words.counts // 2] % (len(pages) + 1)).tolist()
+    by_block = np.sort(row_numbers(words.offsets) * (len(pages) + 1) + counts[tokens < len(words.vocabulary)])
+    medians = (by_block[words.offsets[:-1] + (words.counts - 1) // 2] % (len(pages) + 1)).tolist()
     return [medians[start:stop] for start, stop in pairwise(first_blocks)]
 
 
-def _main_text(blocks: list[Block], sharing: list[int], template_pages: float) -> str:
-    # A page's own text: links do not count, and what several pages share counts for each in part.
-    own = [(len(block.text) - block.link_chars) / count for block, count in zip(blocks, sharing)]
-    region, body = _locate_article(blocks, own)
-    template = {at for at in body if sharing[at] >= template_pages}
-    # If most of the article is on most pages, these are versions of one article.
-    if 2 * sum(len(blocks[at].text) for at in template) >= sum(len(blocks[at].text) for at in body):
-        template = set()
-
-    def is_kept(at: int) -> bool:
-        is_unique, is_prose = sharing[at] == 1, 2 * blocks[at].link_chars < len(blocks[at].text)
-        return at not in template and (is_unique or is_prose) if at in body else is_unique and is_prose
-
-    return "\n".join(blocks[at].text for at in region if is_kept(at))
-
-
-def _locate_article(blocks: list[Block], own: list[float]) -> tuple[list[int], set[int]]:
-    """The blocks that may be main text, and among them the article's body.
-
-    Without an article element, the body is the division that has most of the page's own text.
-    """
-    enough = _MIN_ZONE_SHARE * sum(weight for block, weight in zip(blocks, own) if block.zone >= UNMARKED)
-    for zone in (ARTICLE, MAIN, UNMARKED, ENCLOSED):
-        region = [at for at, block in enumerate(blocks) if block.zone >= zone]
-        if region and sum(own[at] for at in region) >= enough:
-            break
-    if zone in (ARTICLE, ENCLOSED):
-        return region, set(region)
-    weights: Counter[int] = Counter()
-    for at in region:
-        weights[blocks[at].container] += own[at]
-    [(heaviest, _)] = weights.most_common(1)
-    return region, {at for at in region if blocks[at].container == heaviest and own[at]}
+class _Division(NamedTuple):
+    """The blocks of one container, the page's own text in them, and the slot of the heaviest."""
+
+    weight: float
+    slot: int
+    members: list[int]
+
+
+class _Page:
+    """A page's blocks, each with the number of pages that share it. Blocks are referred to by their place."""
+
+    def __init__(self, blocks: list[Block], sharing: list[int]) -> None:
+        self._blocks, self._sharing = blocks, sharing
+        # A page's own text: links do not count, and what several pages share counts for each in part.
+        self._own = [(len(block.text) - block.link_chars) / count for block, count in zip(blocks, sharing)]
+        self._zone, self._region = self._likeliest_zone()
+        containers = defaultdict(list)
+        for at in self._region:
+            if self._own[at]:
+                containers[blocks[at].container].append(at)
+        self.divisions = [
+            _Division(self._weight(members), blocks[max(members, key=self._own.__getitem__)].slot, members)
+            for members in containers.values()
+        ]
+
+    def main_text(self, own_text_by_slot: Counter[int], template_pages: float) -> str:
+        run = body = self._region
+        if self._zone not in (ARTICLE, ENCLOSED) and self.divisions:
+            body = max(self.divisions, key=lambda division: (own_text_by_slot[division.slot], division)).members
+            run = self._run_around(body)
+        template = {at for at in body if self._sharing[at] >= template_pages}
+        # If most of the article is on most pages, these are versions of one article.
+        if 2 * self._length(template) >= self._length(body):
+            template = set()
+        spared = {at for at in body if at not in template and (self._sharing[at] == 1 or self._is_prose(at))}
+        return "\n".join(self._blocks[at].text for at in run if at in spared or self._is_unique_prose(at))
+
+    def _likeliest_zone(self) -> tuple[int, list[int]]:
+        """The narrowest zone that the markup credibly claims for the article, and the blocks within it."""
+        zones = (ARTICLE, MAIN, UNMARKED, ENCLOSED)
+        regions = {zone: [at for at, block in enumerate(self._blocks) if block.zone >= zone] for zone in zones}
+        enough = _MIN_ZONE_SHARE * self._weight(regions[UNMARKED])
+        credible = ((zone, region) for zone, region in regions.items() if region and self._weight(region) >= enough)
+        return next(credible, (UNMARKED, []))
+
+    def _run_around(self, body: list[int]) -> list[int]:
+        """From the unique blocks that lead up to the body, such as its headline, to the last one marked up like it."""
+        slots = {self._blocks[at].slot for at in body}
+        alike = body + [at for at in self._region if self._blocks[at].slot in slots and self._is_unique_prose(at)]
+        first, last = min(alike), max(alike)
+        while first and self._blocks[first - 1].zone >= self._zone and self._is_unique_prose(first - 1):
+            first -= 1
+        return [at for at in self._region if first <= at <= last]
+
+    def _is_prose(self, at: int) -> bool:
+        return 2 * self._blocks[at].link_chars < len(self._blocks[at].text)
+
+    def _is_unique_prose(self, at: int) -> bool:
+        return self._sharing[at] == 1 and self._is_prose(at)
+
+    def _weight(self, places: Iterable[int]) -> float:
+        return sum(self._own[at] for at in places)
+
+    def _length(self, places: Iterable[int]) -> int:
+        return sum(len(self._blocks[at].text) for at in places)
