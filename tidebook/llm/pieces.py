@@ -6,21 +6,29 @@ match is certain to end, and the ids of its pieces, end to end, are the ids of t
 
 from __future__ import annotations
 
+import gc
 import os
 from array import array
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from tidebook.llm.arrays import pack_bytes, unpack_bytes
+from tidebook.llm.words import hash_each
+
+Encoder = TypeVar("Encoder")
 
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MAX_REMEMBERED_PIECES = 400_000
-_MAX_REMEMBERED_BYTES = 48
+# An encoder starts afresh once its pieces and their ids take this much, which is over a million words.
+_MEMORY_BYTES = 56 * 2**20
+_SLOTS = 2**22
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -28,6 +36,23 @@ def vocabulary_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
 
 
+def per_worker(spark: SparkSession, vocabulary: Any, build: Callable[[Any], Encoder]) -> Callable[[], Encoder]:
+    """Broadcast a vocabulary. In tasks, the returned function gives their Python worker's one encoder for it.
+
+    A worker keeps a broadcast for as long as its tasks use it, and with it all that the encoder remembers.
+    """
+    shared = spark.sparkContext.broadcast({"vocabulary": vocabulary})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            # Encoders refer to themselves, so that of an earlier job is not freed without this.
+            gc.collect()
+            shared.value["encoder"] = build(shared.value["vocabulary"])
+        return shared.value["encoder"]
+
+    return encoder
+
+
 def certain_cuts(data: np.ndarray) -> np.ndarray:
     """A mask of the bytes at which a match of ``SPLIT_PATTERN`` begins, whatever stands further away.
 
@@ -48,7 +73,7 @@ class PieceEncoder:
 
     def __init__(self, encode_pieces: Callable[[list[bytes]], Iterable[Sequence[int]]]) -> None:
         self._encode_pieces = encode_pieces
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
 
     def encode(self, texts: pa.Array, uncut: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids and offsets of the texts. Those that the mask ``uncut`` marks are passed on as one piece."""
@@ -59,17 +84,24 @@ class PieceEncoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = pack_bytes(data, cuts).dictionary_encode()
-        packed_ids = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, offsets = unpack_bytes(pa.array(packed_ids, pa.large_binary()).take(pieces.indices))
+        entries = self._look_up(pieces.dictionary)
+        ids, offsets = unpack_bytes(self._ids.take(entries).take(pieces.indices))
         return ids.view(np.int32), offsets[np.searchsorted(cuts, bounds)] // 4
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._known) > _MAX_REMEMBERED_PIECES:
-            self._known.clear()
-        found = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._encode_pieces([pieces[place] for place in missing])):
-            found[place] = array("i", ids).tobytes()
-            if len(pieces[place]) <= _MAX_REMEMBERED_BYTES:
-                self._known[pieces[place]] = found[place]
-        return found
+    def _look_up(self, pieces: pa.Array) -> np.ndarray:
+        """The entry of each piece. A hash slot points to the latest entry that fell into it, which may be another's."""
+        if self._pieces.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+            self._forget()
+        slots = hash_each(pieces) % np.uint64(_SLOTS)
+        entries = self._slots[slots]
+        missing = np.flatnonzero(pc.not_equal(self._pieces.take(entries), pieces))
+        unknown = pieces.take(missing)
+        encoded = self._encode_pieces(unknown.to_numpy(zero_copy_only=False).tolist())
+        packed = pa.array([array("i", ids).tobytes() for ids in encoded], pa.large_binary())
+        entries[missing] = self._slots[slots[missing]] = len(self._pieces) + np.arange(len(missing))
+        self._pieces, self._ids = pa.concat_arrays([self._pieces, unknown]), pa.concat_arrays([self._ids, packed])
+        return entries
+
+    def _forget(self) -> None:
+        self._slots = np.zeros(_SLOTS, np.int32)
+        self._pieces = self._ids = pa.array([b""], pa.large_binary())

@@ -7,6 +7,7 @@ with their place in the whole sequence of ids. The manifest is written last and
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -20,7 +21,7 @@ from tokenizers import Tokenizer
 
 from tidebook.llm.arrays import SLICE_BYTES, pack_bytes, slices, text_slices
 from tidebook.llm.columns import or_empty
-from tidebook.llm.pieces import PieceEncoder
+from tidebook.llm.pieces import PieceEncoder, per_worker
 from tidebook.llm.plane_files import Layout, PlaneReader, PlaneWriter
 from tidebook.llm.task_files import create_file, new_file_name, open_file
 from tidebook.session import shuffle_partitions
@@ -52,17 +53,16 @@ def write_token_shards(
     folder, definition = qualified(spark, folder), Path(tokenizer_file).read_text(encoding="utf-8")
     highest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     layout = Layout(block_ids, max(1, -(-highest_id.bit_length() // 8)), plane_bits)
-    shared_definition = spark.sparkContext.broadcast(definition)
+    encoder = per_worker(spark, definition, _LibraryEncoder)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _LibraryEncoder(shared_definition.value)
         parts = (batch[part] for batch in batches for part in text_slices(batch["text"]))
         for number, first in enumerate(parts):
             name = new_file_name(number, "planes")
             with create_file(f"{folder}/shards/{name}") as sink:
                 writer = PlaneWriter(sink, layout)
                 for rows in chain([first], parts):
-                    ids, offsets = encoder.encode(rows["text"])
+                    ids, offsets = encoder().encode(rows["text"])
                     writer.append(rows["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1)
                     if writer.n_tokens >= shard_ids:
                         break
@@ -102,6 +102,8 @@ class _LibraryEncoder:
     """A tokenizer of the ``tokenizers`` library. It is given pieces of a text only where that changes no id."""
 
     def __init__(self, definition: str) -> None:
+        # Spark gives each task one core, so the library's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
