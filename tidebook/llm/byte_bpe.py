@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 
 from tidebook.llm.arrays import offsets_of, pack_bytes, pack_lists, slices, unpack_bytes
 from tidebook.llm.columns import map_texts, with_fields
-from tidebook.llm.pieces import SPLIT_PATTERN, PieceEncoder
+from tidebook.llm.pieces import SPLIT_PATTERN, PieceEncoder, per_worker
 
 Tokens = tuple[int, ...]
 
 _MAX_REMEMBERED = 2**17
 _MAX_REMEMBERED_BYTES = 32
+_RUN_BYTES = 64
 
 
 def encode(documents: DataFrame, ranks_file: Path | str) -> DataFrame:
@@ -55,14 +56,13 @@ def round_trip(documents: DataFrame, ranks_file: Path | str) -> DataFrame:
 
 def decode(encoded: DataFrame, ranks_file: Path | str) -> DataFrame:
     """Add ``decoded``, the bytes of ``token_ids``. Null stands for no bytes, and an unknown id is an error."""
-    ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
+    codec = per_worker(encoded.sparkSession, read_ranks(ranks_file), TreeCodec)
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = TreeCodec(ranks.value)
         for ids in batches:
             for part in slices(pc.list_value_length(ids).fill_null(0).to_numpy()):
-                yield codec.decode(ids[part])
+                yield codec().decode(ids[part])
 
     return encoded.withColumn("decoded", decoded("token_ids"))
 
@@ -75,8 +75,8 @@ def read_ranks(ranks_file: Path | str) -> dict[bytes, int]:
 def _over_texts(
     documents: DataFrame, ranks_file: Path | str, work: Callable[[TreeCodec, pa.Array], pa.Array], result_type: str
 ) -> Column:
-    ranks = documents.sparkSession.sparkContext.broadcast(read_ranks(ranks_file))
-    return map_texts("text", lambda: partial(work, TreeCodec(ranks.value)), result_type)
+    codec = per_worker(documents.sparkSession, read_ranks(ranks_file), TreeCodec)
+    return map_texts("text", lambda: partial(work, codec()), result_type)
 
 
 class TreeCodec:
@@ -111,7 +111,8 @@ class TreeCodec:
         if len(data) <= self._leaf_bytes:
             return self._merge(data)
         half = self._subtree if len(data) <= _MAX_REMEMBERED_BYTES else self.reduce
-        middle = len(data) // 2
+        # A long run of one character is cut where its tokens end, or every join would shift a whole half.
+        middle = len(data) // (2 * _RUN_BYTES) * _RUN_BYTES or len(data) // 2
         return self.join(half(data[:middle]), half(data[middle:]))
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
