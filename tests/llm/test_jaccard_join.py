@@ -9,6 +9,7 @@ import pytest
 from tests.llm.corpora import bag, frame, odd_documents, prose, setting, write_tables
 from tidebook.llm import queries
 from tidebook.llm.jaccard_join import cheapest_boundary, drop_near_copies, similarity_classes
+from tidebook.llm.shingle_sets import identify_set, linkable_sets
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "n_links")
 
@@ -73,6 +74,13 @@ def test_one_row_of_a_chain_stays_and_the_threshold_is_inclusive(spark):
     assert bag(kept.select("doc_id", "text")) == bag(expected)
 
 
+def test_a_shingle_that_is_common_in_one_slice_only_is_listed_once(spark):
+    versions = [(number, f"{prose(1, 24)} {number}") for number in range(40)]
+    texts = frame(spark, versions).coalesce(1).union(frame(spark, versions[:5])).select("text")
+    sets = texts.select(identify_set("text", 5).alias("set")).selectExpr("set.*", "1L AS copies").distinct()
+    assert bag(linkable_sets(texts, sets, 5, 75).selectExpr("size", "size(shingles)", "prefix")) == {(21, 20, 5): 40}
+
+
 def test_long_lists_move_the_boundary_up(spark):
     def boundary(list_length):
         sets = [(size, size // 4 + 1, (size // 4 + 1) * list_length) for size in range(1, 400)]

@@ -98,8 +98,8 @@ class _Sets:
 def _post(sets: _Sets, buckets: int) -> pa.RecordBatch:
     """Address the postings of a slice to the bucket of their shingle.
 
-    A shingle that is common within the slice needs no counting. Its own bucket only gets word of that,
-    and its postings go to a bucket chosen by the slice, so a shingle of every document overloads no task.
+    A shingle that is common within the slice needs no counting. Its own bucket only gets word of that. Its
+    postings go, with the same word, to the buckets of their sets, so a shingle of every document overloads no task.
     """
     is_first_copy = np.zeros(len(sets.ids), bool)
     is_first_copy[np.unique(sets.ids, return_index=True)[1]] = True
@@ -110,11 +110,11 @@ def _post(sets: _Sets, buckets: int) -> pa.RecordBatch:
     later = ordered[_COMMON - 1 :]
     common = arrays.distinct(later[later == ordered[: len(later)]])
     is_common = pc.is_in(shingles, pa.array(common)).to_numpy(zero_copy_only=False)
-    spare = sets.ids.sum() % buckets
+    addresses = np.where(is_common, owners, shingles)
     return _pack(
-        np.concatenate([np.where(is_common, spare, shingles % buckets), common % buckets, np.full_like(common, spare)]),
-        shingles=np.concatenate([shingles, common, common]),
-        owners=np.concatenate([owners, np.full(2 * len(common), _MANY_SETS)]),
+        np.concatenate([addresses, addresses[is_common], common]) % buckets,
+        shingles=np.concatenate([shingles, shingles[is_common], common]),
+        owners=np.concatenate([owners, np.full(is_common.sum() + len(common), _MANY_SETS)]),
     )
 
 
@@ -158,14 +158,17 @@ def _tally(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def _assemble(shared: pa.Table, sets: pa.Table, min_percent: int) -> pa.Table:
     rows = np.searchsorted(sets["set_id"].to_numpy(), _unpack(shared["owners"].combine_chunks()))
-    n_shared = np.bincount(rows, minlength=len(sets))
     least_overlap = -(-sets["size"].to_numpy() * min_percent // 100)
-    is_linkable = n_shared >= least_overlap
-
-    wanted = is_linkable[rows]
-    shingles = _unpack(shared["shingles"].combine_chunks())[wanted]
+    # Copies in different slices may have sent a posting both ways, so this first count can be too high.
+    wanted = (np.bincount(rows, minlength=len(sets)) >= least_overlap)[rows]
+    rows, shingles = rows[wanted], _unpack(shared["shingles"].combine_chunks())[wanted]
     holders = _unpack(shared["holders"].combine_chunks(), np.uint8)[wanted]
-    order = np.lexsort((shingles, holders, rows[wanted]))
+    order = np.lexsort((shingles, holders, rows))
+    order = order[arrays.run_heads(rows[order], shingles[order])]
+
+    n_shared = np.bincount(rows[order], minlength=len(sets))
+    is_linkable = n_shared >= least_overlap
+    order = order[is_linkable[rows[order]]]
     offsets, prefix = arrays.offsets_of(n_shared[is_linkable]), (n_shared - least_overlap + 1)[is_linkable]
     entries = arrays.offsets_of(holders[order])
     linkable = sets.select(["set_id", "size", "copies"]).filter(pa.array(is_linkable))
