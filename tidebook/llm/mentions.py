@@ -94,8 +94,9 @@ def mentions(text: Column) -> Column:
 
 
 def instance_of(value: Column) -> Column:
-    """A hash that is the same however the value is spaced, punctuated or capitalised."""
-    return F.xxhash64(F.regexp_replace(F.lower(value), r"[\[(](?:at|dot)[\])]|[\s@.()/+-]", ""))
+    """A hash that is the same however the value is grouped, capitalised or disguised."""
+    plain = F.regexp_replace(F.regexp_replace(F.lower(value), _AT, "@"), _DOT, ".")
+    return F.xxhash64(F.translate(plain, " ()/+-", ""))
 
 
 def form_of(value: Column) -> Column:
