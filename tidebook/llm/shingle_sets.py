@@ -65,11 +65,12 @@ def linkable_sets(texts: DataFrame, sets: DataFrame, width: int, min_percent: in
     # Where a posting goes depends on its slice. Sorting gives a repeated task the same slices.
     shared = (
         texts.sortWithinPartitions(F.xxhash64("text"))
-        .mapInArrow(post, "bucket long, shingles binary, owners binary")
+        .mapInArrow(post, "bucket int, shingles binary, owners binary")
+        .repartitionById(buckets, "bucket")
         .groupBy("bucket")
-        .applyInArrow(count_holders, "bucket long, shingles binary, owners binary, holders binary")
+        .applyInArrow(count_holders, "bucket int, shingles binary, owners binary, holders binary")
     )
-    owners = sets.select("set_id", "size", "copies", F.pmod("set_id", F.lit(buckets)).alias("owner_bucket"))
+    owners = sets.select("set_id", "size", "copies", F.pmod("set_id", F.lit(buckets)).cast("int").alias("owner_bucket"))
     schema = "set_id long, size long, copies long, shingles array<long>, prefix int, list_entries long"
     return shared.groupBy("bucket").cogroup(owners.groupBy("owner_bucket")).applyInArrow(assemble, schema)
 
@@ -184,7 +185,7 @@ def _pack(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     offsets = arrays.run_offsets(buckets[order])
     packed = {name: arrays.pack_bytes(values[order], offsets).cast(pa.binary()) for name, values in columns.items()}
-    return pa.record_batch({"bucket": buckets[order[offsets[:-1]]], **packed})
+    return pa.record_batch({"bucket": buckets[order[offsets[:-1]]].astype(np.int32), **packed})
 
 
 def _unpack(column: pa.Array, dtype: type = np.int64) -> np.ndarray:
