@@ -64,7 +64,7 @@ def similarity_classes(
 
     linkable = write_scratch(linkable_sets(documents.select("text"), sets, shingle_words, min_percent))
     entries = _list_entries(linkable, boundary or cheapest_boundary(linkable, min_percent), min_percent)
-    links = _scan_tiles(_tiles(linkable, entries, block_sets), min_percent)
+    links = _scan_tiles(_tiles(linkable, entries, block_sets, min_percent), min_percent)
     return lookup(members, _classes(sets, links), ["set_id"], "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
@@ -115,6 +115,7 @@ def _list_entries(linkable: DataFrame, boundary: int, min_percent: int) -> DataF
     signatures = f"concat(if(size < {boundary}, {subsets}, array()), slice(shingles, 1, if({by_shingle}, prefix, 0)))"
     return linkable.selectExpr(
         "set_id",
+        "size",
         "size(shingles) AS volume",
         # The set with the longest prefix is in most of the lists of its near copies, so it should lead them.
         "shiftleft(bigint(least(prefix, 32767)), 48) | shiftrightunsigned(set_id, 16) AS standing",
@@ -122,14 +123,16 @@ def _list_entries(linkable: DataFrame, boundary: int, min_percent: int) -> DataF
     )
 
 
-def _tiles(linkable: DataFrame, entries: DataFrame, block_sets: int) -> DataFrame:
+def _tiles(linkable: DataFrame, entries: DataFrame, block_sets: int, min_percent: int) -> DataFrame:
     """One row for each set and tile. A tile is named by its group's ``leader`` and its ``low`` and ``high`` block."""
     lists = entries.groupBy("signature").agg(F.max("standing").alias("leader"), F.count("*").alias("length"))
     led = lookup(entries, lists.where("length > 1"), ["signature"])
-    seats = write_scratch(led.select("set_id", "volume", "leader").distinct())
+    seats = write_scratch(led.select("set_id", "size", "volume", "leader").distinct())
     blocks = F.expr(f"int(ceil(greatest(count(*) / {block_sets}, sum(volume) / {_BLOCK_SHINGLES}))) AS blocks")
+    # A set leaves a group if all that it shares would not be enough even for the group's smallest set.
     groups = (
-        lookup(seats, seats.groupBy("leader").agg(blocks), ["leader"])
+        lookup(seats, seats.groupBy("leader").agg(blocks, F.min("size").alias("least_size")), ["leader"])
+        .where(f"{100 + min_percent}L * volume >= {min_percent} * (size + least_size)")
         .groupBy("set_id")
         .agg(F.collect_list(F.struct("leader", "blocks")).alias("groups"))
     )
