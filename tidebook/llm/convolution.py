@@ -54,6 +54,11 @@ class Sequences(NamedTuple):
         codes = np.insert(words.codes, np.repeat(words.offsets[1:], _SPAN), -1)
         return cls(probes, codes, arrays.offsets_of(words.counts + _SPAN))
 
+    def followed_by(self, others: Sequences) -> Sequences:
+        codes = np.where(others.codes < 0, -1, others.codes + len(self.probes))
+        offsets = others.offsets[1:] + self.offsets[-1]
+        return Sequences(*map(np.concatenate, zip(self, (others.probes, codes, offsets))))
+
     def take(self, texts: np.ndarray) -> Sequences:
         """The chosen texts, with only the words that they use."""
         lengths = np.diff(self.offsets)[texts]

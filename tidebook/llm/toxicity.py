@@ -8,12 +8,14 @@ size of 16 MB.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tidebook.llm.arrays import text_slices
 from tidebook.llm.calibration import fit_logistic, sigmoid
 from tidebook.llm.columns import map_texts
 from tidebook.llm.convolution import Network, Sequences, fit_network
@@ -66,12 +68,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, score: str = "sco
 
 def fit_toxicity_model(texts: pa.Array, labels: np.ndarray, steps: int) -> ToxicityModel:
     """Fit to all examples, and calibrate on the logits that each gets from a network that has not seen it."""
-    words = split_words(texts, AT_PUNCTUATION)
-    sequences, examples, logits = Sequences.of(words), np.arange(len(labels)), np.zeros(len(labels))
+    parts = [split_words(texts[part], AT_PUNCTUATION) for part in (slice(0), *text_slices(texts))]
+    sequences = reduce(Sequences.followed_by, map(Sequences.of, parts))
+    examples, logits = np.arange(len(labels)), np.zeros(len(labels))
     for fold in range(_FOLDS):
         partial = fit_network(sequences, labels, examples[examples % _FOLDS != fold], steps)
         logits[fold::_FOLDS] = partial.logits(sequences.take(examples[fold::_FOLDS]))
-    thresholds = calibrate(logits, labels, guess_languages(words))
+    thresholds = calibrate(logits, labels, np.concatenate([guess_languages(words) for words in parts]))
     return ToxicityModel(fit_network(sequences, labels, examples, steps), thresholds)
 
 
