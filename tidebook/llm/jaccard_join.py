@@ -14,9 +14,12 @@ products over tiles of a bounded size, spread over all tasks.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidebook.llm import arrays
@@ -32,6 +35,7 @@ _ENTRY_COST = 8
 _HIGHEST_BOUNDARY = 1024
 _BLOCK_SHINGLES = 2**19
 _MATRIX_CELLS = 2**22
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def similarity_classes(
@@ -62,7 +66,8 @@ def similarity_classes(
     first_row = F.min(F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "row_key")).alias("first")
     sets = write_scratch(members.where("size > 0").groupBy("set_id", "size").agg(copies, first_row))
 
-    linkable = write_scratch(linkable_sets(documents.select("text"), sets, shingle_words, min_percent))
+    with _discarding_shuffles(documents.sparkSession):
+        linkable = write_scratch(linkable_sets(documents.select("text"), sets, shingle_words, min_percent))
     entries = _list_entries(linkable, boundary or cheapest_boundary(linkable, min_percent), min_percent)
     links = _scan_tiles(_tiles(linkable, entries, block_sets, min_percent), min_percent)
     return lookup(members, _classes(sets, links), ["set_id"], "left").select(
@@ -101,6 +106,17 @@ def cheapest_boundary(linkable: DataFrame, min_percent: int) -> int:
     return min(range(1, _HIGHEST_BOUNDARY + 1), key=cost)
 
 
+@contextmanager
+def _discarding_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files as it ends, and not whenever their garbage happens to be collected."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _row_key() -> Column:
     return digest_of(F.concat(or_empty(F.col("doc_id").cast("string")), F.lit(":"), or_empty("text")))
 
