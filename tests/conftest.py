@@ -70,13 +70,15 @@ class Dataset:
         return self.folder
 
 
-FURTHER_DATASETS = [pytest.param(name, marks=pytest.mark.thorough) for name in ("empty", "sf0.001")]
+FURTHER_DATASETS = [pytest.param(name, marks=pytest.mark.thorough) for name in ("empty", "sf0.001", "odd")]
 
 
 @pytest.fixture(scope="session", params=["sf0.01", "odd rows", *FURTHER_DATASETS])
 def dataset(request: pytest.FixtureRequest, data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> Dataset:
     """In turn: the sample tables, a small exchange full of odd rows, and tables without any rows."""
-    if request.param.startswith("sf"):
+    if request.param == "odd" and not (data_root / "odd").exists():
+        pytest.skip("there is no sample with nulls and repeated rows")
+    if request.param not in ("odd rows", "empty"):
         return Dataset.at(data_root / request.param)
     tables = random_world(seed=1) if request.param == "odd rows" else {}
     return Dataset.at(write_folder(tmp_path_factory.mktemp("tables"), tables))
