@@ -29,11 +29,11 @@ _SPAN = max(FILTER_WIDTHS)
 _IN_USE = np.arange(_SPAN * DIMENSIONS) < DIMENSIONS * np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)[:, None]
 _POSITIONS_AT_ONCE = 2**13
 _BATCH_TEXTS = 32
-_RATE = 0.01
-_TABLE_RATE = 0.02
+_FIRST_RATE = 0.06
+_TABLE_RATE = 0.002
 _USES_THAT_COUNT = 3
 _FREQUENT_USES = 30
-_DEVIATIONS = 4
+_DEVIATIONS = 3
 
 
 class Sequences(NamedTuple):
@@ -127,16 +127,18 @@ def fit_network(texts: Sequences, labels: np.ndarray, examples: np.ndarray, step
     network = _initial_network(texts, labels, examples)
     if not len(examples):
         return network
-    chances = 1 / np.bincount(labels[examples])[labels[examples]]
+    # The rarer class is drawn more often, but not so often that its mislabelled texts are learned by heart.
+    chances = 1 / np.sqrt(np.bincount(labels[examples])[labels[examples]])
     means, squares = ([np.zeros_like(layer) for layer in network[1:]] for _ in range(2))
     for step in range(1, steps + 1):
         batch = random.choice(examples, _BATCH_TEXTS, p=chances / chances.sum())
         rows, gradients = network.gradients(texts.take(batch), labels[batch])
         np.subtract.at(network.table, rows, (_TABLE_RATE * gradients.table).astype(np.float32))
+        rate = _FIRST_RATE * (1 - step / steps)
         for layer, gradient, mean, square in zip(network[1:], gradients[1:], means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
-            layer -= _RATE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+            layer -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
     return network
 
 
