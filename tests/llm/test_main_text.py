@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import html
 import re
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -13,7 +15,9 @@ from tests.llm.corpora import bag, frame, prose, write_tables
 from tidebook.llm import queries
 from tidebook.llm.arrays import offsets_of
 from tidebook.llm.main_text import extract_main_text
+from tidebook.llm.passages import cut_passages
 from tidebook.llm.suffix_array import sharing_streams
+from tidebook.llm.words import AT_WHITE_SPACE, split_words
 
 
 def texts_of(spark, pages, **options):
@@ -55,6 +59,33 @@ def test_repetition_within_a_host_exposes_unmarked_boilerplate(spark, group_page
     assert all(prose(9, 90) in text for text in texts[120:])
 
 
+@pytest.mark.parametrize(("session", "group_pages"), [("spark", 256), ("spark", 2), ("without_broadcasts", 2)])
+def test_a_repeat_on_two_pages_is_found_however_the_host_is_divided(request, session, group_pages):
+    def notice(number):
+        """Two pages have the same notice. Half of the notices are long, and end differently on each page."""
+        return prose(number // 2, 9) if number < 20 else f"{prose(number // 2, 250)} {prose(500 + number, 5)}"
+
+    articles = [prose(100 + number, 300) for number in range(40)]
+    pages = [f"<div class=x1>{notice(number)}</div><div><p>{text}</div>" for number, text in enumerate(articles)]
+    lead = prose(900, 20)
+    copies = [f"<div class=x1>{lead}</div><div><p>{prose(901, 300)}</div>"] * 6
+    rows = [("//a.example", page) for page in (*pages, *copies, None, "")] + [("//b.example", f"<p>{lead}")] * 3
+    expected = [*articles, *[f"{lead}\n{prose(901, 300)}"] * 6, "", "", *[lead] * 3]
+    assert texts_of(request.getfixturevalue(session), rows, group_pages=group_pages) == expected
+
+
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.text("abcdefgh", min_size=1, max_size=120), max_size=4), st.integers(1, 7))
+def test_passages_tile_their_blocks_and_are_named_by_their_words(blocks, min_words):
+    blocks = blocks * 2
+    words = split_words(pa.array(map(" ".join, blocks), pa.string()), AT_WHITE_SPACE)
+    fingerprints, offsets = cut_passages(words, np.zeros(len(blocks), int), min_words)
+    passages = ["".join(blocks)[start:stop] for start, stop in pairwise(offsets)]
+    assert set(words.offsets) <= set(offsets) and passages == passages[: len(passages) // 2] * 2
+    assert all(len(passage) >= min_words or passage in blocks for passage in passages)
+    assert len(set(passages)) == len(set(fingerprints)) == len(set(zip(passages, fingerprints)))
+
+
 def test_an_article_loses_only_what_the_whole_host_repeats(spark):
     plea, quote = f"<p>{prose(1, 12)}</p>", prose(2, 60)
     articles = [f"{prose(10 + number, 50)}\n{quote}" if number < 3 else prose(10 + number, 50) for number in range(9)]

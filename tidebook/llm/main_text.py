@@ -2,7 +2,8 @@
 
 Each page becomes a stream of words, with tokens for the markup before each block. A suffix array over a host's
 streams tells on how many distinct pages each passage stands. Blocks that such repeats cover are boilerplate, and
-the unique run around the division in which the host's pages differ most is kept.
+the unique run around the division in which the host's pages differ most is kept. A host that is too large for one
+task has a suffix array for each group of its pages, and the groups learn of each other's repeats (``passages``).
 
 Repetition alone cannot judge everything: a host may have one page, comments and adverts can be unique, and
 articles quote each other. So what the markup declares to be furniture goes as well, and within the body of the
@@ -13,19 +14,22 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.llm.arrays import offsets_of, row_numbers
+from tidebook.llm.arrays import offsets_of, pack_lists, row_numbers
 from tidebook.llm.columns import map_texts, or_empty
 from tidebook.llm.html_blocks import ARTICLE, ENCLOSED, MAIN, UNMARKED, Block, parse_blocks
+from tidebook.llm.passages import cut_passages, shared_passages
 from tidebook.llm.suffix_array import sharing_streams
-from tidebook.llm.words import AT_WHITE_SPACE, split_words
+from tidebook.llm.words import AT_WHITE_SPACE, Words, hash_each, split_words
 from tidebook.operators.joins import measured_lookup
 from tidebook.session import write_scratch
 
@@ -46,7 +50,8 @@ def extract_main_text(
 
     Blocks are joined by line feeds. A repeat has at least ``min_repeat_tokens``. A large host is dealt by hash
     into groups of about ``group_pages`` pages or ``group_bytes`` of markup, in each of which its template
-    shows just as well. Only the visible text is shuffled, once.
+    shows just as well; rarer repeats are looked for over the whole host. The visible text is shuffled once,
+    and so are fingerprints of the large hosts' passages.
 
     Null, empty and textless pages give an empty text. Copies of a page count as one, so they keep their text.
     A page without a host is compared with no other. Broken markup is read as far as it goes.
@@ -63,22 +68,58 @@ def extract_main_text(
         for batch in batches:
             yield _extract(batch, min_repeat_tokens)
 
+    def in_groups(rows: DataFrame, how: str) -> DataFrame:
+        group = F.expr("pmod(page_hash, coalesce(groups, 1))")
+        return measured_lookup(rows, large_hosts, ["host"], how).withColumn("group", group).drop("groups")
+
+    keys = host, page_hash.alias("page_hash")
+    outline = map_texts("html", lambda: partial(_outline, min_repeat_tokens), "stream long, passages array<long>")
+    outlines = pages.select(*keys, outline.alias("outline")).select("host", "page_hash", "outline.*")
+    shared = shared_passages(write_scratch(in_groups(outlines, "inner")))
+
     parsed = map_texts("html", lambda: _parse, "lines string, layout binary").alias("parsed")
-    blocks = pages.select("page_id", "url", host, page_hash.alias("page_hash"), parsed)
+    blocks = pages.select("page_id", "url", *keys, parsed)
+    # The join and the grouping have the same keys, and so share one shuffle.
     return (
-        measured_lookup(blocks, large_hosts, ["host"], "left")
-        .selectExpr("page_id", "url", "parsed.*", "host", "pmod(page_hash, coalesce(groups, 1)) AS group")
+        in_groups(blocks, "left")
+        .join(shared, ["host", "group"], "left")
+        .selectExpr("page_id", "url", "parsed.*", "host", "group", "shared[page_hash] AS shared")
         .groupBy("host", "group")
         .applyInArrow(extract, f"{blocks.select('page_id', 'url').schema.toDDL()}, {_RESULTS}")
     )
 
 
+def _read_blocks(pages: pa.Array) -> Iterator[list[Block]]:
+    for page in pages.cast(pa.large_binary()).fill_null(b"").to_pylist():
+        yield parse_blocks(page.decode("utf-8-sig", "replace"))
+
+
+def _words_and_slots(pages: list[list[Block]]) -> tuple[Words, np.ndarray]:
+    blocks = [block for page in pages for block in page]
+    words = split_words(pa.array([block.text for block in blocks], pa.large_string()), AT_WHITE_SPACE)
+    return words, np.array([block.slot for block in blocks], np.int64)
+
+
+def _lines(blocks: list[Block]) -> str:
+    return "\n".join(block.text for block in blocks)
+
+
+def _outline(min_repeat_tokens: int, markup: pa.Array) -> pa.Array:
+    """For each page, a hash of its ``stream`` of words and the fingerprints of its ``passages``."""
+    pages = list(_read_blocks(markup))
+    words, slots = _words_and_slots(pages)
+    passages = cut_passages(words, slots, min_repeat_tokens)
+    first_words = words.offsets[offsets_of([len(page) for page in pages])]
+    by_page = pack_lists(passages.fingerprints, np.searchsorted(passages.offsets, first_words))
+    streams = hash_each(pa.array(map(_lines, pages), pa.large_binary())).view(np.int64)
+    return pa.StructArray.from_arrays([streams, by_page], ["stream", "passages"])
+
+
 def _parse(pages: pa.Array) -> pa.Array:
     """Each page's blocks in a compact form: their texts as ``lines``, and their other fields as a matrix."""
     lines, layouts = [], []
-    for page in pages.cast(pa.large_binary()).fill_null(b"").to_pylist():
-        blocks = parse_blocks(page.decode("utf-8-sig", "replace"))
-        lines.append("\n".join(block.text for block in blocks))
+    for blocks in _read_blocks(pages):
+        lines.append(_lines(blocks))
         layouts.append(np.array([block[1:] for block in blocks], np.uint32).tobytes())
     return pa.StructArray.from_arrays([pa.array(lines), pa.array(layouts)], ["lines", "layout"])
 
@@ -93,7 +134,8 @@ def _extract(group: pa.RecordBatch, min_repeat_tokens: int) -> pa.RecordBatch:
     blocks = {row: _blocks_of(*row) for row in sorted(set(rows))}
     # Pages that read alike are one stream, even if their markup differs.
     streams = {lines: page for (lines, _), page in blocks.items()}
-    sharing = dict(zip(streams, _sharing_pages(list(streams.values()), min_repeat_tokens)))
+    shared = pc.list_flatten(group["shared"])
+    sharing = dict(zip(streams, _sharing_pages(list(streams.values()), shared, min_repeat_tokens)))
     pages = {row: _Page(page, sharing[row[0]]) for row, page in blocks.items()}
 
     own_text_by_slot: Counter[int] = Counter()
@@ -113,17 +155,24 @@ def _extract(group: pa.RecordBatch, min_repeat_tokens: int) -> pa.RecordBatch:
     )
 
 
-def _sharing_pages(pages: list[list[Block]], min_repeat_tokens: int) -> list[list[int]]:
-    """For each block of each page, the number of pages that share more than half of its words."""
-    blocks = [block for page in pages for block in page]
-    words = split_words(pa.array([block.text for block in blocks], pa.large_string()), AT_WHITE_SPACE)
-    slots = np.array([block.slot for block in blocks], np.int64) + len(words.vocabulary)
-    markup = np.repeat(words.offsets[:-1], _MARKUP_TOKENS), np.repeat(slots, _MARKUP_TOKENS)
+def _sharing_pages(pages: list[list[Block]], shared: pa.Array, min_repeat_tokens: int) -> list[list[int]]:
+    """For each block of each page, the number of pages that share more than half of its words.
+
+    The passages in ``shared`` are known to stand on two pages at least, though perhaps on only one of these.
+    """
+    words, slots = _words_and_slots(pages)
+    markup = np.repeat(words.offsets[:-1], _MARKUP_TOKENS), np.repeat(slots + len(words.vocabulary), _MARKUP_TOKENS)
     tokens, first_blocks = np.insert(words.codes.astype(np.int64), *markup), offsets_of([len(page) for page in pages])
     counts = sharing_streams(tokens, offsets_of(words.counts + _MARKUP_TOKENS)[first_blocks], min_repeat_tokens)
-
-    by_block = np.sort(row_numbers(words.offsets) * (len(pages) + 1) + counts[tokens < len(words.vocabulary)])
-    medians = (by_block[words.offsets[:-1] + (words.counts - 1) // 2] % (len(pages) + 1)).tolist()
+    counts = counts[tokens < len(words.vocabulary)]
+    if len(shared):
+        passages = cut_passages(words, slots, min_repeat_tokens)
+        is_shared = np.isin(passages.fingerprints, shared.to_numpy())
+        counts = np.maximum(counts, np.repeat(1 + is_shared, np.diff(passages.offsets)))
+
+    above_all = counts.max(initial=0) + 1
+    by_block = np.sort(row_numbers(words.offsets) * above_all + counts)
+    medians = (by_block[words.offsets[:-1] + (words.counts - 1) // 2] % above_all).tolist()
     return [medians[start:stop] for start, stop in pairwise(first_blocks)]
 
 
