@@ -6,6 +6,8 @@ import html
 import re
 import zlib
 from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 # Zones, from the least to the most likely to be the main text. An article inside furniture is ENCLOSED.
@@ -66,16 +68,35 @@ class _Element(NamedTuple):
     is_hidden: bool = False
 
 
-def parse_blocks(page: str) -> list[Block]:
-    """The blocks of a page in order, with character references decoded and white space collapsed."""
+class _Traits(NamedTuple):
+    """What a start tag says, wherever it stands. ``claim`` is the zone that it declares, unless it is furniture."""
+
+    tag: str
+    has_content: bool
+    furniture_names: frozenset[str]
+    claim: int
+    slot_name: bytes
+    is_link: bool
+    is_hidden: bool
+
+
+def parse_pages(pages: Iterable[str]) -> Iterator[list[Block]]:
+    """The blocks of each page in order, with character references decoded and white space collapsed."""
+    # Templates repeat their start tags, so each is read once for all these pages.
+    traits_of = cache(_traits_of)
+    return (_parse_page(page, traits_of) for page in pages)
+
+
+def _parse_page(page: str, traits_of: Callable[[str, str], _Traits]) -> list[Block]:
     reader, position = _Reader(), 0
     for markup in _MARKUP.finditer(page):
         reader.add_text(page[position : markup.start()])
         position = markup.end()
-        if markup["closes"]:
-            reader.close(markup["tag"].lower())
-        elif markup["tag"]:
-            reader.open(markup["tag"].lower(), markup["attributes"], position)
+        closes, tag, attributes = markup.group("closes", "tag", "attributes")
+        if closes:
+            reader.close(tag.lower())
+        elif tag:
+            reader.open(traits_of(tag.lower(), attributes), position)
     reader.add_text(page[position:])
     reader.end_block()
     return reader.blocks
@@ -100,14 +121,14 @@ class _Reader:
             self.blocks.append(Block(text, around.zone, around.slot, around.container, link_chars))
         self._pieces, self._link_chars = [], 0
 
-    def open(self, tag: str, attributes: str, position: int) -> None:
-        if tag in _BLOCKS:
+    def open(self, traits: _Traits, position: int) -> None:
+        if (tag := traits.tag) in _BLOCKS:
             self.end_block()
             current = self._stack[-1].block_tag
             if (current == "p" and tag != "br") or current in _ENDS_SIBLINGS.get(tag, ()):
                 self.close(current)
-        if tag not in _VOID and not (tag in _INVISIBLE and attributes.endswith("/")):
-            self._stack.append(_child_of(self._stack[-1], tag, attributes, position))
+        if traits.has_content:
+            self._stack.append(_child_of(self._stack[-1], traits, position))
             self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -121,30 +142,37 @@ class _Reader:
             self._open_tags[self._stack.pop().tag] -= 1
 
 
-def _child_of(parent: _Element, tag: str, attributes: str, position: int) -> _Element:
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)} if attributes else {}
-    zone = _zone_of(parent.zone, tag, values)
-    is_hidden = parent.is_hidden or tag in _INVISIBLE or "hidden" in values
-    is_hidden = is_hidden or ("style" in values and bool(_HIDING_STYLE.search(values["style"])))
+def _child_of(parent: _Element, traits: _Traits, position: int) -> _Element:
+    tag = traits.tag
+    zone = parent.zone if tag in ("html", "body") else _zone_of(parent.zone, traits)
+    is_link, is_hidden = parent.is_link or traits.is_link, parent.is_hidden or traits.is_hidden
     if tag not in _BLOCKS:
         # Furniture within a line has no block of its own that could be judged later.
-        is_hidden = is_hidden or zone == FURNITURE != parent.zone
-        return _Element(tag, *parent[1:5], parent.is_link or "href" in values, is_hidden)
-    slot = zlib.crc32(f"{tag}.{values.get('class', '')}".encode(), parent.slot)
+        return _Element(tag, *parent[1:5], is_link, is_hidden or zone == FURNITURE != parent.zone)
     container = parent.container if tag in _TEXT_BLOCKS else position
-    return _Element(tag, tag, zone, slot, container, parent.is_link, is_hidden)
-
-
-def _zone_of(outer: int, tag: str, values: dict[str, str]) -> int:
-    if tag in ("html", "body"):
-        return outer
-    labels = " ".join(values[name] for name in ("class", "id", "role") if name in values) if values else ""
-    marks = _FURNITURE_NAMES.intersection(map(str.lower, _NAME_PART.findall(labels))) | (_FURNITURE & {tag})
+    return _Element(tag, tag, zone, zlib.crc32(traits.slot_name, parent.slot), container, parent.is_link, is_hidden)
+
+
+def _traits_of(tag: str, attributes: str) -> _Traits:
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    labels = " ".join(values[name] for name in ("class", "id", "role") if name in values)
+    roles = tag, values.get("role")
+    is_article = "article" in roles or values.get("itemprop") == "articleBody"
+    return _Traits(
+        tag=tag,
+        has_content=tag not in _VOID and not (tag in _INVISIBLE and attributes.endswith("/")),
+        furniture_names=_FURNITURE_NAMES.intersection(map(str.lower, _NAME_PART.findall(labels))) | _FURNITURE & {tag},
+        claim=ARTICLE if is_article else MAIN if "main" in roles else UNMARKED,
+        slot_name=f"{tag}.{values.get('class', '')}".encode(),
+        is_link="href" in values,
+        is_hidden=tag in _INVISIBLE or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", ""))),
+    )
+
+
+def _zone_of(outer: int, traits: _Traits) -> int:
     # An article's own header holds its headline.
-    if marks and not (outer == ARTICLE and marks == {"header"}):
+    if traits.furniture_names and not (outer == ARTICLE and traits.furniture_names == {"header"}):
         return FURNITURE
-    if tag == "article" or values.get("role") == "article" or values.get("itemprop") == "articleBody":
+    if traits.claim == ARTICLE:
         return ARTICLE if outer >= UNMARKED else ENCLOSED
-    if tag == "main" or values.get("role") == "main":
-        return max(outer, MAIN)
-    return outer
+    return max(outer, MAIN) if traits.claim == MAIN else outer

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tidebook.llm.arrays import offsets_of, pack_lists, row_numbers
 from tidebook.llm.columns import map_texts, or_empty
-from tidebook.llm.html_blocks import ARTICLE, ENCLOSED, MAIN, UNMARKED, Block, parse_blocks
+from tidebook.llm.html_blocks import ARTICLE, ENCLOSED, MAIN, UNMARKED, Block, parse_pages
 from tidebook.llm.passages import cut_passages, shared_passages
 from tidebook.llm.suffix_array import sharing_streams
 from tidebook.llm.words import AT_WHITE_SPACE, Words, hash_each, split_words
@@ -90,8 +90,8 @@ def extract_main_text(
 
 
 def _read_blocks(pages: pa.Array) -> Iterator[list[Block]]:
-    for page in pages.cast(pa.large_binary()).fill_null(b"").to_pylist():
-        yield parse_blocks(page.decode("utf-8-sig", "replace"))
+    encoded = pages.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return parse_pages(page.decode("utf-8-sig", "replace") for page in encoded)
 
 
 def _words_and_slots(pages: list[list[Block]]) -> tuple[Words, np.ndarray]:
