@@ -21,6 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,7 +78,7 @@ def extract_main_text(
     outlines = pages.select(*keys, outline.alias("outline")).select("host", "page_hash", "outline.*")
     shared = shared_passages(write_scratch(in_groups(outlines, "inner")))
 
-    parsed = map_texts("html", lambda: _parse, "lines string, layout binary").alias("parsed")
+    parsed = map_texts("html", lambda: _parse, "lines binary, layout binary").alias("parsed")
     blocks = pages.select("page_id", "url", *keys, parsed)
     # The join and the grouping have the same keys, and so share one shuffle.
     return (
@@ -100,8 +101,8 @@ def _words_and_slots(pages: list[list[Block]]) -> tuple[Words, np.ndarray]:
     return words, np.array([block.slot for block in blocks], np.int64)
 
 
-def _lines(blocks: list[Block]) -> str:
-    return "\n".join(block.text for block in blocks)
+def _lines(blocks: list[Block]) -> bytes:
+    return "\n".join(block.text for block in blocks).encode()
 
 
 def _outline(min_repeat_tokens: int, markup: pa.Array) -> pa.Array:
@@ -116,17 +117,17 @@ def _outline(min_repeat_tokens: int, markup: pa.Array) -> pa.Array:
 
 
 def _parse(pages: pa.Array) -> pa.Array:
-    """Each page's blocks in a compact form: their texts as ``lines``, and their other fields as a matrix."""
-    lines, layouts = [], []
+    """Each page's blocks in a compact form: their texts as compressed ``lines``, their other fields as a matrix."""
+    lines, layouts, compressor = [], [], zstandard.ZstdCompressor(level=1)
     for blocks in _read_blocks(pages):
-        lines.append(_lines(blocks))
+        lines.append(compressor.compress(_lines(blocks)))
         layouts.append(np.array([block[1:] for block in blocks], np.uint32).tobytes())
     return pa.StructArray.from_arrays([pa.array(lines), pa.array(layouts)], ["lines", "layout"])
 
 
-def _blocks_of(lines: str, layout: bytes) -> list[Block]:
+def _blocks_of(lines: bytes, layout: bytes) -> list[Block]:
     fields = np.frombuffer(layout, np.uint32).reshape(-1, len(Block._fields) - 1).tolist()
-    return [Block(text, *rest) for text, rest in zip(lines.split("\n"), fields)]
+    return [Block(text, *rest) for text, rest in zip(zstandard.decompress(lines).decode().split("\n"), fields)]
 
 
 def _extract(group: pa.RecordBatch, min_repeat_tokens: int) -> pa.RecordBatch:
