@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+import sys
+import unicodedata
 from functools import cache
 from hashlib import sha256
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -66,6 +69,20 @@ def test_cutting_texts_into_pieces_changes_no_id(vocabulary, texts):
     assert codec.encode(pa.array(texts, pa.string())).to_pylist() == list(map(library.encode_ordinary, texts))
 
 
+def test_the_newest_letters_and_numbers_are_split_as_by_tiktoken():
+    unassigned = "".join(each for each in map(chr, range(sys.maxunicode)) if unicodedata.category(each) == "Cn")
+    # After a letter or number, 's is a token. After a symbol, the apostrophe goes with that symbol.
+    texts = [f"{character}'s" for character in regex.findall(r"[\p{L}\p{N}]", unassigned)]
+    codec, library = codec_and_library()
+    assert codec.encode(pa.array(texts, pa.string())).to_pylist() == list(map(library.encode_ordinary, texts))
+
+
+def test_bytes_that_are_not_utf8_come_back_unchanged():
+    # These texts are corrupted on purpose.
+    codec, broken = codec_and_library()[0], [b"caf\xe9 \xff\xfe's", b"\xf0\x9f\x98", b"\xed\xa0\x80\xc3\xa9"]
+    assert codec.decode(codec.encode(pa.array(broken))).to_pylist() == broken
+
+
 @many_examples
 @given(
     merged=st.lists(st.text("ab", min_size=2, max_size=6), unique=True, max_size=30),

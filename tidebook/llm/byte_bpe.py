@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
 from tidebook.llm.arrays import offsets_of, pack_bytes, pack_lists, slices, unpack_bytes
 from tidebook.llm.columns import map_texts, with_fields
@@ -38,7 +39,7 @@ def encode(documents: DataFrame, ranks_file: Path | str) -> DataFrame:
     """Add ``token_ids``, the encoding of ``text`` by a ``.tiktoken`` file of ranks, without special tokens.
 
     A null or empty text has no ids. Of two equal merges the left one goes first. What counts as a letter
-    or number follows the Unicode version of the ``regex`` package. Nothing is shuffled.
+    or number follows the Unicode version of the ``tokenizers`` library. Nothing is shuffled.
     """
     return documents.withColumn("token_ids", _over_texts(documents, ranks_file, TreeCodec.encode, "array<int>"))
 
@@ -88,7 +89,8 @@ class TreeCodec:
         for token, rank in ranks.items():
             self._bytes[rank] = token
         self._leaves = pa.array(self._bytes, pa.large_binary())
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._pattern = regex.compile(SPLIT_PATTERN)
+        self._mask_unassigned = normalizers.Replace(Regex(r"\p{Cn}"), "?").normalize_str
         self._pieces = PieceEncoder(partial(map, self._encode_piece))
         self._subtree = lru_cache(_MAX_REMEMBERED)(self.reduce)
         self._short_window = lru_cache(_MAX_REMEMBERED)(self._reencode)
@@ -135,6 +137,13 @@ class TreeCodec:
     def _reencode(self, tokens: Tokens) -> Tokens:
         return self._merge(b"".join([self._bytes[token] for token in tokens]))
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii():
+            return self._pattern.findall(text)
+        # The regex package knows newer letters than tokenizer libraries do, which take them for symbols.
+        masked = self._mask_unassigned(text.encode(errors="replace").decode())
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
     def _encode_piece(self, piece: bytes) -> list[int]:
         ids: list[int] = []
         for match in self._split(piece.decode("utf-8", "surrogateescape")):
