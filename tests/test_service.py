@@ -17,7 +17,14 @@ from tidebook.cli import main
 from tidebook.config import DEFAULT_CONTRACTS as CONTRACTS, IndexerConfig
 from tidebook.plans.analytical import refresh_analytical, refresh_rollup
 from tidebook.plans.backups import export, restore, sync
-from tidebook.plans.ingestion import JOURNAL, SETTLED_BELOW, delete_blocks, load_cursor, merge_pool_keys
+from tidebook.plans.ingestion import (
+    JOURNAL,
+    SETTLED_BELOW,
+    JournalPrunedError,
+    delete_blocks,
+    load_cursor,
+    merge_pool_keys,
+)
 from tidebook.plans.operational import refresh_operational, settle
 from tidebook.plans.validation import IntegrityError
 from tidebook.queries import reports
@@ -152,6 +159,28 @@ def test_only_unseen_messages_and_routed_logs_are_journalled(store, messages, wr
     assert (block_numbers(store), store["swaps"].count()) == ([10, 11, 12, 13], 1)
 
 
+def test_a_pruned_journal_knows_old_copies_and_refuses_what_it_cannot_replay(store, messages):
+    indexer = Indexer(store, replace(SWAPS_ONLY, journal_depth=3), views=[])
+    old = [delivery(1, 10, declaration(POOL)), delivery(3, 11, swap(5))]
+    indexer.apply(messages(*old))
+    indexer.apply(messages(delivery(9, 13)))
+    assert [message.seq for message in store[JOURNAL].collect()] == [9]
+
+    indexer.apply(messages(*old, delivery(8, 12, swap(8))))
+    with pytest.raises(JournalPrunedError):
+        indexer.apply(messages(delivery(2, 11), delivery(10, 14)))
+    assert (block_numbers(store), store["swaps"].count()) == ([10, 11, 12, 13], 2)
+
+
+def test_pruning_keeps_the_messages_that_a_restart_replays(store, messages):
+    indexer = Indexer(store, replace(SWAPS_ONLY, journal_depth=0), views=[])
+    for message in (delivery(1, 10), delivery(2, 11, cursor_order_key=None), delivery(3, 12, cursor_order_key=None)):
+        indexer.apply(messages(message))
+    indexer.recover()
+    assert sorted(message.seq for message in store[JOURNAL].collect()) == [2, 3]
+    assert block_numbers(store) == [10, 11, 12]
+
+
 def test_a_batch_writes_only_what_it_changes(store, messages, writes):
     other = pool_key(address(3), address(4), 0, 10, CONTRACTS.oracle)
     indexer = Indexer(store, views=[TickLiquidity(), HourlyVolume(), OperationalSnapshots(IndexerConfig())])

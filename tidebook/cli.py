@@ -27,7 +27,8 @@ def _contracts(options: argparse.Namespace) -> Contracts:
 
 
 def _config(options: argparse.Namespace) -> IndexerConfig:
-    return IndexerConfig(_contracts(options), options.start_block, options.refresh_period)
+    contracts = _contracts(options)
+    return IndexerConfig(contracts, options.start_block, options.refresh_period, journal_depth=options.journal_depth)
 
 
 def _index(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -121,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--backup", required=each is sync, help="the backup that a new store starts from")
         each.add_argument("--start-block", type=int, default=IndexerConfig.start_block)
         each.add_argument("--refresh-period", type=_seconds, default=IndexerConfig.refresh_period, metavar="SECONDS")
+        each.add_argument("--journal-depth", type=int, metavar="COUNT", help="prune messages that lie further back")
     index.add_argument("--backup-cursor", type=int, metavar="BLOCK", help="the backup's last complete block")
     index.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep running, and look for input this often")
     index.add_argument("--idle-timeout", type=_seconds, metavar="SECONDS", help="fail if no block comes for this long")

@@ -55,6 +55,8 @@ class IndexerConfig:
         routes: the fact tables to fill; ``None`` fills all sixteen.
         usual_reorg_depth: in blocks. Deeper reorganisations are handled just as exactly, but cost a
             pass over all history.
+        journal_depth: how many message numbers back the journal is kept at least; ``None`` keeps all of it.
+            Older copies are still recognised, but a batch that needs pruned messages replayed is an error.
     """
 
     contracts: Contracts = DEFAULT_CONTRACTS
@@ -62,6 +64,7 @@ class IndexerConfig:
     refresh_period: timedelta = timedelta(hours=12)
     routes: tuple[str, ...] | None = None
     usual_reorg_depth: int = 1000
+    journal_depth: int | None = None
 
     @property
     def refresh_seconds(self) -> int:

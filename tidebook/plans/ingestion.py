@@ -4,6 +4,7 @@ Whatever its messages, a batch comes down to two steps: delete all blocks from i
 then append the blocks that are still live at its end. New messages are first added to the
 store's journal. If one of them is late, the batch simply starts at that message and takes in the
 journal from there on, so neither the order of arrival nor the batch size can change the outcome.
+If the journal has been pruned beyond that message, the batch fails instead.
 """
 
 from __future__ import annotations
@@ -41,10 +42,15 @@ CHAIN_REVISION = "chain_revision"
 # The store property that holds the seq of the last message that the store's backup already reflects.
 RESTORED_SEQ = "restored_seq"
 _LAST_SEQ = "last_seq"
+_PRUNED_SEQ = "pruned_seq"
 _WAS_HEAD = "was_head"
 _BEFORE_ALL_MESSAGES = -(2**63)
 
 
+class JournalPrunedError(RuntimeError):
+    """A batch needs messages that the journal no longer holds."""
+
+
 @dataclass(frozen=True)
 class Change:
     """What one batch did to the chain, for the tables that are derived from it.
@@ -136,7 +142,25 @@ def after_backup(messages: DataFrame, version: Version) -> DataFrame:
 def apply_messages(tx: Transaction, messages: DataFrame, config: IndexerConfig) -> Change | None:
     """Apply raw messages, in any order and with copies. Returns ``None`` if none of them is new."""
     first_seq = _journal(tx, messages, config)
-    return None if first_seq is None else replay(tx, first_seq, config)
+    if first_seq is None:
+        return None
+    change = replay(tx, first_seq, config)
+    if config.journal_depth is not None:
+        _prune_journal(tx, tx.properties[_LAST_SEQ] - config.journal_depth)
+    return change
+
+
+def _prune_journal(tx: Transaction, horizon: int) -> None:
+    """Drop the journal's parts that lie wholly below ``horizon``, and keep only the numbers of their messages.
+
+    Messages from the first pending block on stay, because a restart replays them.
+    """
+    if tx.parts_before(JOURNAL, horizon) and (pending_seq := discard_pending(tx)) is not None:
+        horizon = min(horizon, pending_seq)
+    if old := tx.parts_before(JOURNAL, horizon):
+        last = max(part.high for part in old)
+        tx.append("pruned_messages", tx.drop_parts(JOURNAL, old), high=last)
+        tx.properties[_PRUNED_SEQ] = max(last, tx.properties.get(_PRUNED_SEQ, last))
 
 
 def _journal(tx: Transaction, messages: DataFrame, config: IndexerConfig) -> int | None:
@@ -148,7 +172,8 @@ def _journal(tx: Transaction, messages: DataFrame, config: IndexerConfig) -> int
     first, last = fresh.agg(F.min("seq"), F.max("seq")).first()
     last_seen = tx.properties.get(_LAST_SEQ, _BEFORE_ALL_MESSAGES)
     if first is not None and first <= last_seen:
-        fresh = fresh.join(tx.read(JOURNAL, start=first).select("seq"), "seq", "left_anti")
+        seen = union_all(*(tx.read(table, start=first).select("seq") for table in (JOURNAL, "pruned_messages")))
+        fresh = fresh.join(seen, "seq", "left_anti")
         first, last = fresh.agg(F.min("seq"), F.max("seq")).first()
     if first is not None:
         fresh = _within_start_block(fresh.where(F.col("seq") >= first), config.start_block)
@@ -169,6 +194,8 @@ def _within_start_block(messages: DataFrame, start_block: int) -> DataFrame:
 
 def replay(tx: Transaction, first_seq: int, config: IndexerConfig) -> Change:
     """Apply the journal from ``first_seq`` on, in place of whatever those messages did before."""
+    if (pruned := tx.properties.get(_PRUNED_SEQ)) is not None and first_seq <= pruned:
+        raise JournalPrunedError(f"messages from {first_seq} on must be replayed, but those up to {pruned} are pruned")
     before = tx.frozen()
     messages = tx.read(JOURNAL, start=first_seq)
     batch = _summarize(messages)

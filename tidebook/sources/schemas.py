@@ -119,6 +119,7 @@ BOOKKEEPING = {
         logs=LOGS,
         received_at="timestamp",
     ),
+    "pruned_messages": _table({"seq": "bigint"}, grows_by="seq"),
     "blocks": _table(
         {"block_number": "bigint"},
         grows_by="block_number",

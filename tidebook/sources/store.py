@@ -89,6 +89,10 @@ class Version:
         """False if the manifest alone shows that a table has no rows from ``start`` on."""
         return bool(self._parts_from(name, start))
 
+    def parts_before(self, name: str, start: int) -> list[Part]:
+        """The parts of a table whose rows are all known to lie below ``start``."""
+        return [part for part in self.parts.get(name, []) if part.high is not None and part.high < start]
+
     def paths(self) -> set[str]:
         return {part.path for parts in self.parts.values() for part in parts}
 
@@ -209,6 +213,11 @@ class Transaction(Version):
             for part in self.parts.get(name, [])
         ]
 
+    def drop_parts(self, name: str, parts: list[Part]) -> DataFrame:
+        """Take parts out of a table without rewriting a file, and return their rows."""
+        self.parts[name] = [part for part in self.parts[name] if part not in parts]
+        return self._scan(name, parts, TABLES[name].ddl)
+
     def replace_from(self, name: str, start: int, rows: DataFrame | Staged) -> None:
         """Replace the rows whose ``grows_by`` column is ``start`` or more; earlier ones are left untouched."""
         self.truncate(name, start)
