@@ -15,7 +15,7 @@ from tests.llm.corpora import bag, frame, prose, write_tables
 from tidebook.llm import queries
 from tidebook.llm.arrays import offsets_of
 from tidebook.llm.main_text import extract_main_text
-from tidebook.llm.passages import cut_passages
+from tidebook.llm.passages import list_passages
 from tidebook.llm.suffix_array import sharing_streams
 from tidebook.llm.words import AT_WHITE_SPACE, split_words
 
@@ -76,16 +76,24 @@ def test_a_repeat_on_two_pages_is_found_however_the_host_is_divided(request, ses
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text("abcdefgh", min_size=1, max_size=120), max_size=4), st.integers(1, 7))
-def test_passages_tile_their_blocks_and_are_named_by_their_words(blocks, min_words):
-    blocks = blocks * 2
-    words = split_words(pa.array(map(" ".join, blocks), pa.string()), AT_WHITE_SPACE)
-    fingerprints, offsets = cut_passages(words, np.zeros(len(blocks), int), min_words)
-    passages = ["".join(blocks)[start:stop] for start, stop in pairwise(offsets)]
-    assert set(words.offsets) <= set(offsets) and passages == passages[: len(passages) // 2] * 2
-    assert all(len(passage) >= min_words or passage in blocks for passage in passages)
+def test_passages_start_at_every_token_and_are_named_by_their_words(streams, width):
+    streams = streams * 2
+    words = split_words(pa.array(map(" ".join, streams), pa.string()), AT_WHITE_SPACE)
+    fingerprints, starts, offsets = list_passages(words.hashes(), words.offsets, width)
+    passages = ["".join(streams)[start : start + width] for start in starts]
+    expected = [[stream[at : at + width] for at in range(len(stream) - width + 1)] for stream in streams]
+    assert [passages[start:stop] for start, stop in pairwise(offsets)] == expected
     assert len(set(passages)) == len(set(fingerprints)) == len(set(zip(passages, fingerprints)))
 
 
+@pytest.mark.parametrize(("n_pages", "group_pages"), [(40, 2), (40, 256), (300, 256)])
+def test_a_notice_between_differing_ends_goes_at_every_host_size(spark, n_pages, group_pages):
+    articles = [prose(1000 + number, 300) for number in range(n_pages)]
+    notices = [f"{prose(2000 + at, 8)} {prose(at // 2, 60)} {prose(3000 + at, 8)}" for at in range(n_pages)]
+    pages = [f"<div class=x1>{notice}</div><div><p>{text}</div>" for notice, text in zip(notices, articles)]
+    assert texts_of(spark, [("//a.example", page) for page in pages], group_pages=group_pages) == articles
+
+
 def test_an_article_loses_only_what_the_whole_host_repeats(spark):
     plea, quote = f"<p>{prose(1, 12)}</p>", prose(2, 60)
     articles = [f"{prose(10 + number, 50)}\n{quote}" if number < 3 else prose(10 + number, 50) for number in range(9)]

@@ -14,24 +14,22 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.llm.arrays import offsets_of, pack_lists, row_numbers
+from tidebook.llm.arrays import offsets_of, row_numbers, text_slices
 from tidebook.llm.columns import map_texts, or_empty
 from tidebook.llm.html_blocks import ARTICLE, ENCLOSED, MAIN, UNMARKED, Block, parse_pages
-from tidebook.llm.passages import cut_passages, shared_passages
+from tidebook.llm.passages import Passages, list_passages, shared_passages, sharing_between_groups
 from tidebook.llm.suffix_array import sharing_streams
-from tidebook.llm.words import AT_WHITE_SPACE, Words, hash_each, split_words
-from tidebook.operators.joins import measured_lookup
+from tidebook.llm.words import AT_WHITE_SPACE, hash_each, scramble, split_words
+from tidebook.operators.joins import lookup, measured_lookup
 from tidebook.session import write_scratch
 
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
@@ -42,6 +40,7 @@ _TEMPLATE_SHARE, _TEMPLATE_PAGES = 0.7, 5
 # Markup is believed about where the article is if it encloses this share of the page's own text.
 _MIN_ZONE_SHARE = 0.2
 _RESULTS = "text string, n_blocks long, n_repeated_blocks long"
+_COMPARED = "host long, stream long, variant long, sharing array<long>"
 
 
 def extract_main_text(
@@ -50,9 +49,8 @@ def extract_main_text(
     """For each row, ``page_id``, ``url``, the main ``text``, and the page's ``n_blocks`` and ``n_repeated_blocks``.
 
     Blocks are joined by line feeds. A repeat has at least ``min_repeat_tokens``. A large host is dealt by hash
-    into groups of about ``group_pages`` pages or ``group_bytes`` of markup, in each of which its template
-    shows just as well; rarer repeats are looked for over the whole host. The visible text is shuffled once,
-    and so are fingerprints of the large hosts' passages.
+    into groups of about ``group_pages`` pages or ``group_bytes`` of markup, but its repeats are counted over
+    all of them. The visible text is shuffled, and so are fingerprints of the large hosts' passages.
 
     Null, empty and textless pages give an empty text. Copies of a page count as one, so they keep their text.
     A page without a host is compared with no other. Broken markup is read as far as it goes.
@@ -64,30 +62,52 @@ def extract_main_text(
     hosts = pages.select(host, "html").groupBy("host").agg(pieces.alias("groups"))
     large_hosts = write_scratch(hosts.where("groups > 1"))
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A group is one batch, unless it holds thousands of identical rows, which no hash could part.
-        for batch in batches:
-            yield _extract(batch, min_repeat_tokens)
+    def extract(group: pa.Table) -> pa.Table:
+        return _extract(group, min_repeat_tokens)
 
-    def in_groups(rows: DataFrame, how: str) -> DataFrame:
-        group = F.expr("pmod(page_hash, coalesce(groups, 1))")
-        return measured_lookup(rows, large_hosts, ["host"], how).withColumn("group", group).drop("groups")
+    rows = pages.select("page_id", "url", "html", host)
+    small, large = (measured_lookup(rows, large_hosts, ["host"], how) for how in ("left_anti", "inner"))
+    evidence = write_scratch(_host_wide_evidence(large, min_repeat_tokens))
+    informed = measured_lookup(_parsed(large).withColumn("variant", _variant()), evidence, ["host", "variant"], "left")
+    results = f"{rows.select('page_id', 'url').schema.toDDL()}, {_RESULTS}"
+    of_small_hosts = _parsed(small).groupBy("host").applyInArrow(extract, results)
+    group = F.expr("pmod(xxhash64(page_id, url, variant), groups)")
+    dealt = measured_lookup(informed, large_hosts, ["host"]).withColumn("group", group)
+    return of_small_hosts.union(dealt.groupBy("host", "group").applyInArrow(_extract_by_evidence, results))
 
-    keys = host, page_hash.alias("page_hash")
-    outline = map_texts("html", lambda: partial(_outline, min_repeat_tokens), "stream long, passages array<long>")
-    outlines = pages.select(*keys, outline.alias("outline")).select("host", "page_hash", "outline.*")
-    shared = shared_passages(write_scratch(in_groups(outlines, "inner")))
 
+def _parsed(pages: DataFrame) -> DataFrame:
     parsed = map_texts("html", lambda: _parse, "lines binary, layout binary").alias("parsed")
-    blocks = pages.select("page_id", "url", *keys, parsed)
-    # The join and the grouping have the same keys, and so share one shuffle.
-    return (
-        in_groups(blocks, "left")
-        .join(shared, ["host", "group"], "left")
-        .selectExpr("page_id", "url", "parsed.*", "host", "group", "shared[page_hash] AS shared")
+    return pages.select("page_id", "url", "host", parsed).select("page_id", "url", "host", "parsed.*")
+
+
+def _variant() -> Column:
+    """A hash that is the same for pages that read alike and are marked up alike."""
+    return F.xxhash64("lines", "layout")
+
+
+def _host_wide_evidence(pages: DataFrame, min_repeat_tokens: int) -> DataFrame:
+    """For each ``host`` and ``variant``, the pages ``sharing`` each block, of the host's ``n_streams``."""
+
+    def passages_of(group: pa.Table) -> Passages:
+        streams = _Streams(_variants_in(group))
+        return list_passages(streams.hashes(), streams.offsets, min_repeat_tokens)
+
+    def compare(group: pa.Table, shared: pa.Table) -> pa.Table:
+        return _compare(group, shared, min_repeat_tokens)
+
+    # Pages that read alike meet in one group, so the groups' counts add up. All passes read this one shuffle.
+    groups = (
+        pages.select("host", "groups", "html")
+        .mapInArrow(_parse_without_copies, "host long, groups long, lines binary, layout binary")
+        .withColumns({"stream": F.xxhash64("lines"), "variant": _variant()})
+        .withColumn("group", F.pmod("stream", "groups"))
+        .repartition("host", "group")
         .groupBy("host", "group")
-        .applyInArrow(extract, f"{blocks.select('page_id', 'url').schema.toDDL()}, {_RESULTS}")
     )
+    compared = write_scratch(groups.cogroup(shared_passages(groups, passages_of)).applyInArrow(compare, _COMPARED))
+    sizes = compared.groupBy("host").agg(F.count_distinct("stream").alias("n_streams"))
+    return lookup(compared, sizes, ["host"])
 
 
 def _read_blocks(pages: pa.Array) -> Iterator[list[Block]]:
@@ -95,27 +115,10 @@ def _read_blocks(pages: pa.Array) -> Iterator[list[Block]]:
     return parse_pages(page.decode("utf-8-sig", "replace") for page in encoded)
 
 
-def _words_and_slots(pages: list[list[Block]]) -> tuple[Words, np.ndarray]:
-    blocks = [block for page in pages for block in page]
-    words = split_words(pa.array([block.text for block in blocks], pa.large_string()), AT_WHITE_SPACE)
-    return words, np.array([block.slot for block in blocks], np.int64)
-
-
 def _lines(blocks: list[Block]) -> bytes:
     return "\n".join(block.text for block in blocks).encode()
 
 
-def _outline(min_repeat_tokens: int, markup: pa.Array) -> pa.Array:
-    """For each page, a hash of its ``stream`` of words and the fingerprints of its ``passages``."""
-    pages = list(_read_blocks(markup))
-    words, slots = _words_and_slots(pages)
-    passages = cut_passages(words, slots, min_repeat_tokens)
-    first_words = words.offsets[offsets_of([len(page) for page in pages])]
-    by_page = pack_lists(passages.fingerprints, np.searchsorted(passages.offsets, first_words))
-    streams = hash_each(pa.array(map(_lines, pages), pa.large_binary())).view(np.int64)
-    return pa.StructArray.from_arrays([streams, by_page], ["stream", "passages"])
-
-
 def _parse(pages: pa.Array) -> pa.Array:
     """Each page's blocks in a compact form: their texts as compressed ``lines``, their other fields as a matrix."""
     lines, layouts, compressor = [], [], zstandard.ZstdCompressor(level=1)
@@ -125,56 +128,110 @@ def _parse(pages: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(lines), pa.array(layouts)], ["lines", "layout"])
 
 
+def _parse_without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The copies within a slice become one row, so that a much copied page does not swamp its group."""
+    for batch in batches:
+        for part in text_slices(batch["html"]):
+            rows = batch[part]
+            lines, layout = _parse(rows["html"]).flatten()
+            parsed = pa.table({"host": rows["host"], "groups": rows["groups"], "lines": lines, "layout": layout})
+            yield from _distinct_rows(parsed).to_batches()
+
+
+def _distinct_rows(rows: pa.Table) -> pa.Table:
+    return rows.group_by(rows.column_names, use_threads=False).aggregate([])
+
+
 def _blocks_of(lines: bytes, layout: bytes) -> list[Block]:
     fields = np.frombuffer(layout, np.uint32).reshape(-1, len(Block._fields) - 1).tolist()
     return [Block(text, *rest) for text, rest in zip(zstandard.decompress(lines).decode().split("\n"), fields)]
 
 
-def _extract(group: pa.RecordBatch, min_repeat_tokens: int) -> pa.RecordBatch:
-    rows = list(zip(group["lines"].to_pylist(), group["layout"].to_pylist()))
-    blocks = {row: _blocks_of(*row) for row in sorted(set(rows))}
-    # Pages that read alike are one stream, even if their markup differs.
-    streams = {lines: page for (lines, _), page in blocks.items()}
-    shared = pc.list_flatten(group["shared"])
-    sharing = dict(zip(streams, _sharing_pages(list(streams.values()), shared, min_repeat_tokens)))
-    pages = {row: _Page(page, sharing[row[0]]) for row, page in blocks.items()}
+def _rows_of(pages: pa.Table | pa.RecordBatch) -> list[tuple[bytes, bytes]]:
+    return list(zip(pages["lines"].to_pylist(), pages["layout"].to_pylist()))
 
-    own_text_by_slot: Counter[int] = Counter()
-    for page in pages.values():
-        # Of a page's divisions with the same slot, such as comments, only the heaviest counts.
-        own_text_by_slot.update({division.slot: division.weight for division in sorted(page.divisions)})
-    template_pages = max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * len(streams))
-    texts = {row: page.main_text(own_text_by_slot, template_pages) for row, page in pages.items()}
-    return pa.record_batch(
-        {
-            "page_id": group["page_id"],
-            "url": group["url"],
-            "text": [texts[row] for row in rows],
-            "n_blocks": [len(sharing[lines]) for lines, _ in rows],
-            "n_repeated_blocks": [sum(count > 1 for count in sharing[lines]) for lines, _ in rows],
-        }
-    )
 
+def _variants_in(group: pa.Table) -> dict[tuple[bytes, bytes], list[Block]]:
+    return {row: _blocks_of(*row) for row in sorted(set(_rows_of(group)))}
 
-def _sharing_pages(pages: list[list[Block]], shared: pa.Array, min_repeat_tokens: int) -> list[list[int]]:
-    """For each block of each page, the number of pages that share more than half of its words.
 
-    The passages in ``shared`` are known to stand on two pages at least, though perhaps on only one of these.
-    """
-    words, slots = _words_and_slots(pages)
-    markup = np.repeat(words.offsets[:-1], _MARKUP_TOKENS), np.repeat(slots + len(words.vocabulary), _MARKUP_TOKENS)
-    tokens, first_blocks = np.insert(words.codes.astype(np.int64), *markup), offsets_of([len(page) for page in pages])
-    counts = sharing_streams(tokens, offsets_of(words.counts + _MARKUP_TOKENS)[first_blocks], min_repeat_tokens)
-    counts = counts[tokens < len(words.vocabulary)]
-    if len(shared):
-        passages = cut_passages(words, slots, min_repeat_tokens)
-        is_shared = np.isin(passages.fingerprints, shared.to_numpy())
-        counts = np.maximum(counts, np.repeat(1 + is_shared, np.diff(passages.offsets)))
-
-    above_all = counts.max(initial=0) + 1
-    by_block = np.sort(row_numbers(words.offsets) * above_all + counts)
-    medians = (by_block[words.offsets[:-1] + (words.counts - 1) // 2] % above_all).tolist()
-    return [medians[start:stop] for start, stop in pairwise(first_blocks)]
+def _compare(group: pa.Table, shared: pa.Table, min_repeat_tokens: int) -> pa.Table:
+    """Compare each variant in a group with the rest of its host."""
+    group = _distinct_rows(group)
+    blocks, rows = _variants_in(group), _rows_of(group)
+    sharing = _Streams(blocks).sharing_pages(min_repeat_tokens, shared)
+    found = {"sharing": pa.array([sharing[lines] for lines, _ in rows], pa.list_(pa.int64()))}
+    return pa.table({name: group[name] for name in ("host", "stream", "variant")} | found)
+
+
+def _extract(host: pa.Table, min_repeat_tokens: int) -> pa.Table:
+    """The results for all pages of a small host."""
+    blocks, rows = _variants_in(host), _rows_of(host)
+    sharing = _Streams(blocks).sharing_pages(min_repeat_tokens)
+    pages = {row: _Page(page, sharing[row[0]]) for row, page in blocks.items()}
+    own_text_by_slot: Counter[int] = Counter()
+    for page in pages.values():
+        own_text_by_slot.update(page.own_text_by_slot())
+    texts = {row: page.main_text(own_text_by_slot, len(sharing)) for row, page in pages.items()}
+    return pa.table(_results(host, [texts[row] for row in rows], [sharing[lines] for lines, _ in rows]))
+
+
+def _extract_by_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The results for pages of large hosts, each of which comes with what is known of its host."""
+    for rows in batches:
+        sharing = rows["sharing"].to_pylist()
+        pages = [_Page(_blocks_of(*row), counts) for row, counts in zip(_rows_of(rows), sharing)]
+        own_text_by_slot: Counter[int] = Counter()
+        for page in dict(zip(_rows_of(rows), pages)).values():
+            own_text_by_slot.update(page.own_text_by_slot())
+        texts = [page.main_text(own_text_by_slot, rows["n_streams"][0].as_py()) for page in pages]
+        yield pa.record_batch(_results(rows, texts, sharing))
+
+
+def _results(pages: pa.Table | pa.RecordBatch, texts: list[str], sharing: list[list[int]]) -> dict[str, Iterable]:
+    return {
+        "page_id": pages["page_id"],
+        "url": pages["url"],
+        "text": texts,
+        "n_blocks": list(map(len, sharing)),
+        "n_repeated_blocks": [sum(count > 1 for count in counts) for counts in sharing],
+    }
+
+
+class _Streams:
+    """The tokens of pages, end to end. Pages that read alike are one stream, even if their markup differs."""
+
+    def __init__(self, variants: dict[tuple[bytes, bytes], list[Block]]) -> None:
+        self._pages = {lines: page for (lines, _), page in variants.items()}
+        blocks = [block for page in self._pages.values() for block in page]
+        self._words = split_words(pa.array([block.text for block in blocks], pa.large_string()), AT_WHITE_SPACE)
+        self._slots = np.array([block.slot for block in blocks], np.int64)
+        self._first_blocks = offsets_of([len(page) for page in self._pages.values()])
+        self.offsets = offsets_of(self._words.counts + _MARKUP_TOKENS)[self._first_blocks]
+
+    def hashes(self) -> np.ndarray:
+        """A hash of each token, which is the same in every group."""
+        return self._with_markup(self._words.hashes(), scramble(self._slots.astype(np.uint64)))
+
+    def sharing_pages(self, min_repeat_tokens: int, shared: pa.Table | None = None) -> dict[bytes, list[int]]:
+        """By a page's lines and for each of its blocks, the number of pages that share more than half of its words.
+
+        If these are not all pages of the host, ``shared`` has the counts of the passages that others have too.
+        """
+        words = self._words
+        tokens = self._with_markup(words.codes.astype(np.int64), self._slots + len(words.vocabulary))
+        counts = sharing_streams(tokens, self.offsets, min_repeat_tokens)
+        if shared is not None:
+            counts = np.maximum(counts, sharing_between_groups(self.hashes(), self.offsets, min_repeat_tokens, shared))
+        counts = counts[tokens < len(words.vocabulary)]
+
+        above_all = counts.max(initial=0) + 1
+        by_block = np.sort(row_numbers(words.offsets) * above_all + counts)
+        medians = (by_block[words.offsets[:-1] + (words.counts - 1) // 2] % above_all).tolist()
+        return {lines: medians[start:stop] for lines, (start, stop) in zip(self._pages, pairwise(self._first_blocks))}
+
+    def _with_markup(self, words: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        return np.insert(words, np.repeat(self._words.offsets[:-1], _MARKUP_TOKENS), np.repeat(slots, _MARKUP_TOKENS))
 
 
 class _Division(NamedTuple):
@@ -202,7 +259,12 @@ class _Page:
             for members in containers.values()
         ]
 
-    def main_text(self, own_text_by_slot: Counter[int], template_pages: float) -> str:
+    def own_text_by_slot(self) -> dict[int, float]:
+        """Of the divisions with the same slot, such as comments, only the heaviest counts."""
+        return {division.slot: division.weight for division in sorted(self.divisions)}
+
+    def main_text(self, own_text_by_slot: Counter[int], n_streams: int) -> str:
+        template_pages = max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * n_streams)
         run = body = self._region
         if self._zone not in (ARTICLE, ENCLOSED) and self.divisions:
             body = max(self.divisions, key=lambda division: (own_text_by_slot[division.slot], division)).members

@@ -1,65 +1,143 @@
-"""Passages that several pages of a host share, found without bringing those pages together.
+"""On how many pages of a host each passage stands, found without bringing those pages together.
 
-Blocks are cut into passages at places that the words there choose, so a repeated text is cut alike wherever it
-stands. Only a 64-bit fingerprint of each passage is shuffled. A block that is repeated whole shares all of its
-passages; any other repeat shares all that lie between its first and its last cut.
+A passage is a window of a fixed number of tokens, and one starts at every token, so a repeat is covered to both
+of its ends. The groups of a host first exchange the leading bits of their passages' fingerprints, which take about
+two bytes each. Only where those agree can a passage be in two groups, and only there are all 64 bits exchanged.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame, GroupedData
 
-from tidebook.llm.arrays import distinct, row_numbers, row_sums
-from tidebook.llm.words import Words, scramble
-from tidebook.operators.joins import measured_lookup
-from tidebook.session import write_scratch
+from tidebook.llm.arrays import distinct, ranges, row_sums, run_offsets
+from tidebook.llm.words import shingle
 
-_WORDS_PER_CUT = 16
+# Leading bits for one group. Each doubling of the groups adds one, so that chance agreements stay as rare.
+_PREFIX_BITS = 22
+# One task adds up about as many fingerprints as this many groups have.
+_GROUPS_PER_BUCKET = 4
+_TALLIES = "host long, group long, bucket long, keys binary, counts binary"
+_TALLY_SCHEMA = pa.schema(
+    {"host": pa.int64(), "group": pa.int64(), "bucket": pa.int64(), "keys": pa.binary(), "counts": pa.binary()}
+)
 
 
 class Passages(NamedTuple):
-    """Passage ``i`` has the words from ``offsets[i]`` up to ``offsets[i + 1]``."""
+    """Passage ``i`` begins at token ``starts[i]``. Those of stream ``s`` are from ``offsets[s]`` on."""
 
     fingerprints: np.ndarray
+    starts: np.ndarray
     offsets: np.ndarray
 
 
-def cut_passages(blocks: Words, slots: np.ndarray, min_words: int) -> Passages:
-    """Cut blocks into passages of ``min_words`` or more. A shorter block is one passage, together with its slot."""
-    hashes = blocks.hashes()
-    pairs = scramble(scramble(np.roll(hashes, 1)) + hashes)
-    candidates = distinct(np.concatenate([blocks.offsets, np.flatnonzero(pairs % np.uint64(_WORDS_PER_CUT) == 0)]))
-    is_long = np.diff(candidates) >= min_words
-    offsets = distinct(np.concatenate([blocks.offsets, candidates[1:-1][is_long[:-1] & is_long[1:]]]))
+def list_passages(hashes: np.ndarray, offsets: np.ndarray, width: int) -> Passages:
+    """Every run of ``width`` tokens within a stream."""
+    fingerprints, firsts = shingle(hashes, offsets, width)
+    counts = np.maximum(np.diff(offsets) - width + 1, 0)
+    starts = ranges(offsets[:-1], counts)
+    return Passages(fingerprints[ranges(firsts[:-1], counts)], starts, np.searchsorted(starts, offsets))
 
-    places = np.arange(len(hashes)) - offsets[row_numbers(offsets)]
-    markup = np.repeat(np.where(blocks.counts < min_words, scramble(slots.astype(np.uint64)), 0), blocks.counts)
-    fingerprints = row_sums(scramble(hashes + markup + places.astype(np.uint64)), offsets)
-    return Passages(fingerprints.view(np.int64), offsets)
 
+def shared_passages(groups: GroupedData, passages_of: Callable[[pa.Table], Passages]) -> GroupedData:
+    """For each group, its passages that another group has too, with the number of the host's streams that have them.
 
-def shared_passages(pages: DataFrame) -> DataFrame:
-    """For each ``host`` and ``group``, ``shared``: by ``page_hash``, the passages that another page of the host has.
-
-    ``pages`` has these three keys, the fingerprints of its ``passages``, and ``stream``, which is the same for
-    pages that read alike; those do not count for each other. It is read twice. A passage of every page is
-    reduced to one row in each task before it is shuffled.
+    ``groups`` are by ``host`` and ``group``, and their rows have the host's number of ``groups``. No stream may be
+    in two groups. The result is for :func:`sharing_between_groups`.
     """
-    held = pages.selectExpr("host", "group", "page_hash", "stream", "explode(passages) AS passage")
-    repeated = (
-        held.groupBy("host", "passage")
-        .agg(F.expr("min(stream) < max(stream) AS is_repeated"))
-        .where("is_repeated")
-        .select("host", "passage")
-    )
-    return (
-        measured_lookup(held, write_scratch(repeated), ["host", "passage"])
-        .groupBy("host", "group", "page_hash")
-        .agg(F.collect_set("passage").alias("passages"))
-        .groupBy("host", "group")
-        .agg(F.expr("map_from_entries(collect_list(struct(page_hash, passages))) AS shared"))
-    )
+
+    def prefixes(group: pa.Table) -> pa.Table:
+        bits = _prefix_bits(group)
+        keys = distinct(passages_of(group).fingerprints >> np.uint64(64 - bits))
+        return _in_buckets(group, keys, np.zeros_like(keys), bits)
+
+    def candidates(group: pa.Table, agreeing: pa.Table) -> pa.Table:
+        fingerprints, _, offsets = passages_of(group)
+        once_a_stream = np.concatenate([distinct(fingerprints[start:stop]) for start, stop in pairwise(offsets)])
+        keys, counts = np.unique(once_a_stream, return_counts=True)
+        found, _ = _find(keys >> np.uint64(64 - _prefix_bits(group)), agreeing)
+        return _in_buckets(group, keys[found], counts[found], 64)
+
+    agreeing = _exchange(groups.applyInArrow(prefixes, _TALLIES))
+    return _exchange(groups.cogroup(agreeing).applyInArrow(candidates, _TALLIES))
+
+
+def sharing_between_groups(hashes: np.ndarray, offsets: np.ndarray, width: int, shared: pa.Table) -> np.ndarray:
+    """For each token of a group, the most streams that have one of the ``shared`` passages around it, or 1."""
+    passages, covering = list_passages(hashes, offsets, width), np.ones(len(hashes), np.int64)
+    found, counts = _find(passages.fingerprints, shared)
+    for distance in range(width):
+        places = passages.starts[found] + distance
+        covering[places] = np.maximum(covering[places], counts)
+    return covering
+
+
+def _prefix_bits(group: pa.Table) -> int:
+    return _PREFIX_BITS + group["groups"][0].as_py().bit_length()
+
+
+def _in_buckets(group: pa.Table, keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.Table:
+    """A group's sorted keys of so many bits and their counts, as one row for each range of keys."""
+    host, number, n_groups = (group[name][0].as_py() for name in ("host", "group", "groups"))
+    leading = (keys >> np.uint64(bits - _PREFIX_BITS)).astype(np.int64)
+    buckets = leading * -(-n_groups // _GROUPS_PER_BUCKET) >> _PREFIX_BITS
+    rows = [
+        {"host": host, "group": number, "bucket": buckets[start], **_pack(keys[start:stop], counts[start:stop])}
+        for start, stop in pairwise(run_offsets(buckets))
+    ]
+    return pa.Table.from_pylist(rows, _TALLY_SCHEMA)
+
+
+def _exchange(tallies: DataFrame) -> GroupedData:
+    return tallies.groupBy("host", "bucket").applyInArrow(_add_up, _TALLIES).groupBy("host", "group")
+
+
+def _add_up(bucket: pa.Table) -> pa.Table:
+    """Each group's row with only the keys that another has too, and with the sums of their counts."""
+    keys, counts, senders = _unpack(bucket)
+    runs = run_offsets(keys)
+    sizes = np.diff(runs)
+    totals, kept = np.repeat(row_sums(counts, runs), sizes), np.flatnonzero(np.repeat(sizes > 1, sizes))
+    kept = kept[np.argsort(senders[kept], kind="stable")]
+    addresses = bucket.select(["host", "group", "bucket"]).to_pylist()
+    answers = (kept[start:stop] for start, stop in pairwise(run_offsets(senders[kept])))
+    rows = [addresses[senders[places[0]]] | _pack(keys[places], totals[places]) for places in answers]
+    return pa.Table.from_pylist(rows, _TALLY_SCHEMA)
+
+
+def _find(keys: np.ndarray, tallies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the keys that the tallies hold, and their counts there."""
+    if not len(tallies):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    known, counts, _ = _unpack(tallies)
+    nearest = np.searchsorted(known[:-1], keys)
+    found = np.flatnonzero(known[nearest] == keys)
+    return found, counts[nearest[found]]
+
+
+def _pack(keys: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
+    return {"keys": _compress(np.diff(keys, prepend=np.uint64(0))), "counts": _compress(counts)}
+
+
+def _unpack(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All keys in order, their counts, and the rows that they come from."""
+    by_row = [np.cumsum(_decompress(gaps)) for gaps in tallies["keys"].to_pylist()]
+    counts = np.concatenate(list(map(_decompress, tallies["counts"].to_pylist()))).astype(np.int64)
+    keys, rows = np.concatenate(by_row), np.repeat(np.arange(len(by_row)), list(map(len, by_row)))
+    order = np.argsort(keys)
+    return keys[order], counts[order], rows[order]
+
+
+def _compress(numbers: np.ndarray) -> bytes:
+    """Byte plane by byte plane, so that the zeros that lead small numbers take no room."""
+    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def _decompress(planes: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(planes), np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
