@@ -104,6 +104,27 @@ def test_an_article_loses_only_what_the_whole_host_repeats(spark):
     assert texts_of(spark, pages) == articles + versions
 
 
+def test_heavy_scripts_do_not_hide_the_template(spark):
+    script, plea = f"<script>{'x' * 2**20}</script>", f"<p>{prose(1, 12)}</p>"
+    articles = [prose(10 + number, 50) for number in range(9)]
+    pages = [("//a.example", f"{script}<article>{text}{plea}</article>") for text in articles]
+    assert texts_of(spark, pages) == articles
+
+
+@pytest.mark.parametrize("group_pages", [2, 256])
+def test_the_template_and_the_place_of_the_article_are_judged_over_the_whole_host(spark, group_pages):
+    cases, plea = [], prose(1, 12)
+    for n_pages, n_pleas, stays in [(20, 14, False), (20, 13, True), (5, 5, False), (4, 4, True)]:
+        for number in [*range(n_pages), *[0] * 10]:
+            blocks = [prose(10 + number, 50), plea][: 1 + (number < n_pleas)]
+            page = f"<article>{'<p>'.join(blocks)}</article><!-- {len(cases)} -->"
+            cases.append((f"//{n_pleas}.example", page, "\n".join(blocks[: 1 + stays])))
+    for number in range(20):
+        article, comment = prose(100 + number, 10 if number % 4 else 400), prose(200 + number, 40)
+        cases.append(("//b.example", f"<div class=x1><p>{article}</div><div class=x2><p>{comment}</div>", article))
+    assert texts_of(spark, [case[:2] for case in cases], group_pages=group_pages) == [case[2] for case in cases]
+
+
 LONE_PAGES = {
     None: "",
     "": "",

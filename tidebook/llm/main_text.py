@@ -39,8 +39,10 @@ _MARKUP_TOKENS = 3
 _TEMPLATE_SHARE, _TEMPLATE_PAGES = 0.7, 5
 # Markup is believed about where the article is if it encloses this share of the page's own text.
 _MIN_ZONE_SHARE = 0.2
+# Weights are summed over a host in whole fractions of a character, which add up alike in any order.
+_UNITS_PER_CHAR = 2**16
 _RESULTS = "text string, n_blocks long, n_repeated_blocks long"
-_COMPARED = "host long, stream long, variant long, sharing array<long>"
+_COMPARED = "host long, stream long, variant long, sharing array<long>, own_text map<long, long>"
 
 
 def extract_main_text(
@@ -49,8 +51,9 @@ def extract_main_text(
     """For each row, ``page_id``, ``url``, the main ``text``, and the page's ``n_blocks`` and ``n_repeated_blocks``.
 
     Blocks are joined by line feeds. A repeat has at least ``min_repeat_tokens``. A large host is dealt by hash
-    into groups of about ``group_pages`` pages or ``group_bytes`` of markup, but its repeats are counted over
-    all of them. The visible text is shuffled, and so are fingerprints of the large hosts' passages.
+    into groups of about ``group_pages`` pages or ``group_bytes`` of markup. These only divide the work: repeats,
+    pages and own text are counted over the whole host. The visible text is shuffled, that of large hosts twice
+    unless their counts are small enough to broadcast, and so are fingerprints of the large hosts' passages.
 
     Null, empty and textless pages give an empty text. Copies of a page count as one, so they keep their text.
     A page without a host is compared with no other. Broken markup is read as far as it goes.
@@ -71,9 +74,7 @@ def extract_main_text(
     informed = measured_lookup(_parsed(large).withColumn("variant", _variant()), evidence, ["host", "variant"], "left")
     results = f"{rows.select('page_id', 'url').schema.toDDL()}, {_RESULTS}"
     of_small_hosts = _parsed(small).groupBy("host").applyInArrow(extract, results)
-    group = F.expr("pmod(xxhash64(page_id, url, variant), groups)")
-    dealt = measured_lookup(informed, large_hosts, ["host"]).withColumn("group", group)
-    return of_small_hosts.union(dealt.groupBy("host", "group").applyInArrow(_extract_by_evidence, results))
+    return of_small_hosts.union(informed.mapInArrow(_extract_by_evidence, results))
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
@@ -87,7 +88,10 @@ def _variant() -> Column:
 
 
 def _host_wide_evidence(pages: DataFrame, min_repeat_tokens: int) -> DataFrame:
-    """For each ``host`` and ``variant``, the pages ``sharing`` each block, of the host's ``n_streams``."""
+    """For each ``host`` and ``variant``, the pages ``sharing`` each block, of the host's ``n_streams``.
+
+    ``own_text`` has the own text of all the host's pages in each slot in which the variant has some.
+    """
 
     def passages_of(group: pa.Table) -> Passages:
         streams = _Streams(_variants_in(group))
@@ -107,7 +111,14 @@ def _host_wide_evidence(pages: DataFrame, min_repeat_tokens: int) -> DataFrame:
     )
     compared = write_scratch(groups.cogroup(shared_passages(groups, passages_of)).applyInArrow(compare, _COMPARED))
     sizes = compared.groupBy("host").agg(F.count_distinct("stream").alias("n_streams"))
-    return lookup(compared, sizes, ["host"])
+    slots = compared.selectExpr("host", "variant", "explode(own_text) AS (slot, weight)")
+    totals = slots.groupBy("host", "slot").agg(F.sum("weight").alias("total"))
+    own_text = (
+        lookup(slots, totals, ["host", "slot"])
+        .groupBy("host", "variant")
+        .agg(F.expr("map_from_entries(collect_set(struct(slot, total))) AS own_text"))
+    )
+    return lookup(compared.drop("stream", "own_text"), sizes, ["host"]).join(own_text, ["host", "variant"], "left")
 
 
 def _read_blocks(pages: pa.Array) -> Iterator[list[Block]]:
@@ -160,7 +171,11 @@ def _compare(group: pa.Table, shared: pa.Table, min_repeat_tokens: int) -> pa.Ta
     group = _distinct_rows(group)
     blocks, rows = _variants_in(group), _rows_of(group)
     sharing = _Streams(blocks).sharing_pages(min_repeat_tokens, shared)
-    found = {"sharing": pa.array([sharing[lines] for lines, _ in rows], pa.list_(pa.int64()))}
+    own_text = [list(_Page(blocks[row], sharing[row[0]]).own_text_by_slot().items()) for row in rows]
+    found = {
+        "sharing": pa.array([sharing[lines] for lines, _ in rows], pa.list_(pa.int64())),
+        "own_text": pa.array(own_text, pa.map_(pa.int64(), pa.int64())),
+    }
     return pa.table({name: group[name] for name in ("host", "stream", "variant")} | found)
 
 
@@ -178,14 +193,15 @@ def _extract(host: pa.Table, min_repeat_tokens: int) -> pa.Table:
 
 def _extract_by_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The results for pages of large hosts, each of which comes with what is known of its host."""
-    for rows in batches:
-        sharing = rows["sharing"].to_pylist()
-        pages = [_Page(_blocks_of(*row), counts) for row, counts in zip(_rows_of(rows), sharing)]
-        own_text_by_slot: Counter[int] = Counter()
-        for page in dict(zip(_rows_of(rows), pages)).values():
-            own_text_by_slot.update(page.own_text_by_slot())
-        texts = [page.main_text(own_text_by_slot, rows["n_streams"][0].as_py()) for page in pages]
-        yield pa.record_batch(_results(rows, texts, sharing))
+    for batch in batches:
+        for part in text_slices(batch["lines"]):
+            rows = batch[part]
+            sharing, own_text, n_streams = (rows[name].to_pylist() for name in ("sharing", "own_text", "n_streams"))
+            texts = [
+                _Page(_blocks_of(*row), counts).main_text(dict(weights or ()), size)
+                for row, counts, weights, size in zip(_rows_of(rows), sharing, own_text, n_streams)
+            ]
+            yield pa.record_batch(_results(rows, texts, sharing))
 
 
 def _results(pages: pa.Table | pa.RecordBatch, texts: list[str], sharing: list[list[int]]) -> dict[str, Iterable]:
@@ -259,11 +275,11 @@ class _Page:
             for members in containers.values()
         ]
 
-    def own_text_by_slot(self) -> dict[int, float]:
+    def own_text_by_slot(self) -> dict[int, int]:
         """Of the divisions with the same slot, such as comments, only the heaviest counts."""
-        return {division.slot: division.weight for division in sorted(self.divisions)}
+        return {division.slot: round(division.weight * _UNITS_PER_CHAR) for division in sorted(self.divisions)}
 
-    def main_text(self, own_text_by_slot: Counter[int], n_streams: int) -> str:
+    def main_text(self, own_text_by_slot: dict[int, int], n_streams: int) -> str:
         template_pages = max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * n_streams)
         run = body = self._region
         if self._zone not in (ARTICLE, ENCLOSED) and self.divisions:

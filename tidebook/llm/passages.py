@@ -136,7 +136,11 @@ def _unpack(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _compress(numbers: np.ndarray) -> bytes:
     """Byte plane by byte plane, so that the zeros that lead small numbers take no room."""
-    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
+    # In a block of its own, each plane gets the code that suits its bytes.
+    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([*blocks, stream.flush()])
 
 
 def _decompress(planes: bytes) -> np.ndarray:
