@@ -10,8 +10,8 @@ from tests.llm.corpora import bag, frame, odd_documents, prose, write_tables
 from tidebook.llm import queries
 from tidebook.llm.convolution import Sequences, fit_network
 from tidebook.llm.languages import LANGUAGES, guess_languages
-from tidebook.llm.quality_classifier import fit_quality_model
-from tidebook.llm.toxicity import calibrate, fit_toxicity_model
+from tidebook.llm.quality_classifier import fit_quality_model, train_quality_model
+from tidebook.llm.toxicity import calibrate, fit_toxicity_model, train_toxicity_model
 from tidebook.llm.training import labelled_sample
 from tidebook.llm.words import AT_PUNCTUATION, split_words
 
@@ -77,6 +77,15 @@ def test_the_sample_keeps_to_its_bounds_and_cuts_no_text(spark):
     assert 1500 < sum(map(len, texts)) <= 2000 and set(texts) <= {text for _, text in documents}
 
 
+@pytest.mark.parametrize("train", [train_quality_model, train_toxicity_model])
+@pytest.mark.parametrize("bound", [{"max_rows": 200}, {"max_bytes": 100_000}], ids=["rows", "bytes"])
+def test_scores_keep_the_class_shares_of_all_labels_in_a_bounded_sample(spark, train, bound):
+    # The texts differ in white space only, so the share of a class is all that there is to learn.
+    documents = frame(spark, [(at, "alike" + " " * at) for at in range(1000)])
+    labels = frame(spark, [(at, int(at % 10 == 0), int(at % 10 == 0)) for at in range(1000)], "labels")
+    assert train(documents, labels, **bound).scores(pa.array(["alike"]))[0].as_py() == pytest.approx(0.1, abs=0.03)
+
+
 def test_an_insult_counts_anywhere_in_a_long_text_and_never_for_its_neighbours():
     documents, labels = labelled_texts()
     model = fit_toxicity_model(pa.array([text for _, text in documents]), np.array(labels)[:, 2], steps=200)

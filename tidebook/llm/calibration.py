@@ -15,13 +15,18 @@ def smoothed(labels: np.ndarray) -> np.ndarray:
     return np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
 
 
-def fit_logistic(inputs: np.ndarray, targets: np.ndarray, base: np.ndarray, ridge: float) -> np.ndarray:
-    """The weights by which ``sigmoid(base + inputs @ weights)`` fits the targets best, shrunk toward zero."""
+def fit_logistic(
+    inputs: np.ndarray, targets: np.ndarray, base: np.ndarray, ridge: float, counts: np.ndarray | float = 1.0
+) -> np.ndarray:
+    """The weights by which ``sigmoid(base + inputs @ weights)`` fits the targets best, shrunk toward zero.
+
+    ``counts`` says for how many examples each row stands.
+    """
     weights = np.zeros(inputs.shape[1])
     for _ in range(100):
         predicted = sigmoid(base + inputs @ weights)
-        gradient = inputs.T @ (predicted - targets) + ridge * weights
-        curvature = (inputs.T * predicted * (1 - predicted)) @ inputs + ridge * np.eye(len(weights))
+        gradient = inputs.T @ (counts * (predicted - targets)) + ridge * weights
+        curvature = (inputs.T * counts * predicted * (1 - predicted)) @ inputs + ridge * np.eye(len(weights))
         step = np.linalg.solve(curvature, gradient)
         # Newton's method overshoots where the sigmoid is flat, so long steps are shortened.
         weights -= step / (1 + np.abs(step).max())

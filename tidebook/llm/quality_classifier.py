@@ -62,7 +62,8 @@ def train_quality_model(
     odd rows. ``cost`` weighs the hinge loss against the norm of the weights. With one class only, every text
     scores about as that class does; without labels, one half.
     """
-    return fit_quality_model(*labelled_sample(documents, labels, label, max_rows, max_bytes), cost)
+    texts, classes, weights = labelled_sample(documents, labels, label, max_rows, max_bytes)
+    return fit_quality_model(texts, classes, cost, weights)
 
 
 def score_quality(documents: DataFrame, model: QualityModel, score: str = "score") -> DataFrame:
@@ -77,8 +78,13 @@ def drop_low_quality(documents: DataFrame, model: QualityModel, min_score: float
     return score_quality(documents, model, score).where(F.col(score) >= min_score).drop(score)
 
 
-def fit_quality_model(texts: pa.Array, labels: np.ndarray, cost: float) -> QualityModel:
-    """Fit to all examples, and calibrate on the margins that each gets from a model that has not seen it."""
+def fit_quality_model(
+    texts: pa.Array, labels: np.ndarray, cost: float, weights: np.ndarray | float = 1.0
+) -> QualityModel:
+    """Fit to all examples, and calibrate on the margins that each gets from a model that has not seen it.
+
+    In the calibration, examples count by their ``weights``.
+    """
     features = [row for part in arrays.text_slices(texts) for row in _features(texts[part])]
     margins, folds = np.zeros(len(labels)), np.arange(len(labels)) % _FOLDS
     for fold in range(_FOLDS):
@@ -86,7 +92,7 @@ def fit_quality_model(texts: pa.Array, labels: np.ndarray, cost: float) -> Quali
         partial = _fit([features[row] for row in seen], labels[seen], cost)
         margins[fold::_FOLDS] = partial.margins(features[fold::_FOLDS])
     inputs = np.column_stack([margins, np.ones(len(labels))])
-    slope, shift = fit_logistic(inputs, smoothed(labels), base=margins, ridge=0.1)
+    slope, shift = fit_logistic(inputs, smoothed(labels), base=margins, ridge=0.1, counts=weights)
     return _fit(features, labels, cost)._replace(slope=max(1 + slope, 0.0), shift=shift)
 
 

@@ -52,7 +52,8 @@ def train_toxicity_model(
     ``labels`` has ``doc_id`` and the column ``label``, which is 1 for toxic texts; see ``labelled_sample`` for
     odd rows. With one class only, every text scores about as that class does; without labels, one half.
     """
-    return fit_toxicity_model(*labelled_sample(documents, labels, label, max_rows, max_bytes), steps)
+    texts, classes, weights = labelled_sample(documents, labels, label, max_rows, max_bytes)
+    return fit_toxicity_model(texts, classes, steps, weights)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, score: str = "score") -> DataFrame:
@@ -66,22 +67,29 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, score: str = "sco
     return documents.withColumn(score, scores)
 
 
-def fit_toxicity_model(texts: pa.Array, labels: np.ndarray, steps: int) -> ToxicityModel:
-    """Fit to all examples, and calibrate on the logits that each gets from a network that has not seen it."""
+def fit_toxicity_model(
+    texts: pa.Array, labels: np.ndarray, steps: int, weights: np.ndarray | float = 1.0
+) -> ToxicityModel:
+    """Fit to all examples, and calibrate on the logits that each gets from a network that has not seen it.
+
+    In the calibration, examples count by their ``weights``.
+    """
     parts = [split_words(texts[part], AT_PUNCTUATION) for part in (slice(0), *text_slices(texts))]
     sequences = reduce(Sequences.followed_by, map(Sequences.of, parts))
     examples, logits = np.arange(len(labels)), np.zeros(len(labels))
     for fold in range(_FOLDS):
         partial = fit_network(sequences, labels, examples[examples % _FOLDS != fold], steps)
         logits[fold::_FOLDS] = partial.logits(sequences.take(examples[fold::_FOLDS]))
-    thresholds = calibrate(logits, labels, np.concatenate([guess_languages(words) for words in parts]))
+    thresholds = calibrate(logits, labels, np.concatenate([guess_languages(words) for words in parts]), weights)
     return ToxicityModel(fit_network(sequences, labels, examples, steps), thresholds)
 
 
-def calibrate(logits: np.ndarray, labels: np.ndarray, languages: np.ndarray) -> np.ndarray:
+def calibrate(
+    logits: np.ndarray, labels: np.ndarray, languages: np.ndarray, weights: np.ndarray | float = 1.0
+) -> np.ndarray:
     """The logit at which a text of each language is as likely toxic as not.
 
     It is a common part plus one of the language's own, so a language with few examples stays near the others.
     """
     parts = np.column_stack([np.ones(len(LANGUAGES)), np.eye(len(LANGUAGES))])
-    return -parts @ fit_logistic(parts[languages], labels, base=logits, ridge=1.0)
+    return -parts @ fit_logistic(parts[languages], labels, base=logits, ridge=1.0, counts=weights)

@@ -22,13 +22,16 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
 
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, label: str, max_rows: int, max_bytes: int
-) -> tuple[pa.Array, np.ndarray]:
-    """Distinct whole texts and their labels, 0 or 1. Each class gets half of ``max_rows`` and of ``max_bytes``.
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Distinct whole texts, their labels, 0 or 1, and their weights.
+
+    Each class gets half of ``max_rows`` and of ``max_bytes``, so the two may be sampled at different rates. The
+    weights, of which the least is 1, give the classes back the shares that they have among all labelled documents.
 
     Rows are taken in the order of a hash of their id, so the sample does not depend on partitioning. Ids
     that are null, or whose labels are null or disagree, are left out. Of an id's texts the least is taken.
     """
-    agreed = (
+    agreed = write_scratch(
         labels.select("doc_id", F.col(label).cast("int").alias("label"))
         .groupBy("doc_id")
         .agg(F.expr("if(min(label) = max(label), min(label), NULL) AS label"))
@@ -43,13 +46,16 @@ def labelled_sample(
         .agg(F.min("text").alias("text"))
     )
 
-    room, left_out = [max_bytes // 2] * 2, []
+    room, taken, left_out = [max_bytes // 2] * 2, [0, 0], []
     for draw, value, size in sorted(sample.select("draw", "label", F.octet_length("text")).collect()):
         if size <= room[value]:
             room[value] -= size
+            taken[value] += 1
         else:
             left_out.append(draw)
     rows = sample.where(~F.col("draw").isin(left_out)).toArrow()
     # Copies would pass for independent evidence, and would leak between the folds of a calibration.
     rows = rows.group_by(["text", "label"], use_threads=False).aggregate([("draw", "min")]).sort_by("draw_min")
-    return rows["text"].combine_chunks(), rows["label"].to_numpy()
+    totals = dict(agreed.groupBy("label").count().collect())
+    weights = np.array([totals[value] / taken[value] for value in rows["label"].to_pylist()])
+    return rows["text"].combine_chunks(), rows["label"].to_numpy(), weights / weights.min(initial=np.inf)
