@@ -83,6 +83,24 @@ def test_patterns_discover_instances_and_these_further_patterns(spark):
     assert discovered(spark, texts) == at_once | {("phone", "(030) 555 0199")}
 
 
+def introduced_by(word, n_seeds, local_numbers):
+    seeds = [f"+1 202 555 01{number:02}" for number in range(n_seeds)]
+    return [f"{word} {number}." for number in (*seeds, *local_numbers)]
+
+
+def test_a_long_chain_is_followed_to_its_end(spark):
+    words = ["Call", "Hotline", "Ring", "Dial", "Fax", "Mobile", "Pager"]
+    numbers = [f"555-020{step}" for step in range(len(words))]
+    texts = [text for at, word in enumerate(words) for text in introduced_by(word, 4, numbers[: at + 1][-2:])]
+    assert discovered(spark, texts) == {("phone", number) for number in numbers}
+
+
+def test_a_pass_that_only_raises_a_confidence_is_not_the_last(spark):
+    numbers = ["555-0200", "555-0201", "555-0202"]
+    texts = introduced_by("Call", 14, numbers[:1]) + introduced_by("Hotline", 4, numbers)
+    assert discovered(spark, texts) == {("phone", number) for number in numbers}
+
+
 def test_seeds_of_ones_own_count_but_copies_and_stop_words_do_not(spark):
     texts = [f"Patient no. PX-1000{number}" for number in range(7)]
     texts += ["Ring +1 202 555 0100."] * 50 + ["Ring 555-0123."]

@@ -9,6 +9,7 @@ iteration these lend their confidence to the other patterns in which they occur.
 
 from __future__ import annotations
 
+from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -23,13 +24,15 @@ from tidebook.session import write_scratch
 _INSTANCE = ["instance", "form"]
 # What is discovered counts for less than what it was discovered from, so chains of inference fade out.
 _DAMPING = 0.9
+# Decimals add up alike in any order, so a pattern on the threshold is judged alike in every run.
+_TOTAL_CONFIDENCE = "sum(CAST(confidence AS decimal(7, 6)))"
 
 
 def find_personal_data(
     documents: DataFrame,
     *,
     seeds: DataFrame | None = None,
-    iterations: int = 3,
+    iterations: int | None = None,
     min_support: int = 4,
     min_confidence: float = 0.6,
 ) -> DataFrame:
@@ -41,7 +44,8 @@ def find_personal_data(
 
     ``seeds`` adds known values (``kind``, ``value``), also of kinds of one's own. A pattern is trusted if it
     surrounds ``min_support`` known instances of a kind, and these make up ``min_confidence`` of its instances.
-    Instances count once, so repeated rows prove nothing. ``iterations`` is the longest chain of inference.
+    Instances count once, so repeated rows prove nothing. Inference goes on until no belief changes, unless
+    ``iterations`` is given as the longest chain to follow.
     Kinds that tie go by their name, the last winning. Null and empty texts have no spans.
     """
     text_digest, found = digest_of("text").alias("text_digest"), mentions(or_empty("text")).alias("mentions")
@@ -84,16 +88,15 @@ def redact_personal_data(documents: DataFrame, length_column: str | None = None,
 
 
 def _bootstrap(
-    edges: DataFrame, seeds: DataFrame, iterations: int, min_support: int, min_confidence: float
+    edges: DataFrame, seeds: DataFrame, iterations: int | None, min_support: int, min_confidence: float
 ) -> DataFrame:
     """The ``kind`` and ``confidence`` of every instance that is a seed or is discovered."""
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("n_instances")).where(F.col("n_instances") >= min_support)
     edges = write_scratch(lookup(edges, sizes, ["pattern"]))
     beliefs = write_scratch(_strongest(seeds.withColumn("confidence", F.lit(1.0))))
-    n_believed = beliefs.count()
-    # Decimals add up alike in any order, so a pattern on the threshold is judged alike in every run.
-    trust = F.expr("sum(CAST(confidence AS decimal(7, 6))) / (n_instances + 1D) AS trust")
-    for _ in range(iterations):
+    tally = _tally(beliefs)
+    trust = F.expr(f"{_TOTAL_CONFIDENCE} / (n_instances + 1D) AS trust")
+    for _ in count() if iterations is None else range(iterations):
         trusted = (
             lookup(edges, beliefs, _INSTANCE)
             .groupBy("pattern", "form", "kind", "n_instances")
@@ -103,12 +106,18 @@ def _bootstrap(
         vouched = lookup(edges, trusted.select("pattern", "form", "kind", "trust"), ["pattern", "form"])
         discovered = vouched.select(*_INSTANCE, "kind", (_DAMPING * F.col("trust")).alias("confidence"))
         beliefs = write_scratch(_strongest(union_all(beliefs, discovered)))
-        n_before, n_believed = n_believed, beliefs.count()
-        if n_believed == n_before:
+        # A pass that only raises confidences may still tip a pattern. They never fall and have six digits, so it ends.
+        before, tally = tally, _tally(beliefs)
+        if tally == before:
             break
     return beliefs
 
 
+def _tally(beliefs: DataFrame) -> set[tuple]:
+    """For each kind, its number of instances and their total confidence."""
+    return set(beliefs.groupBy("kind").agg(F.count("*"), F.expr(_TOTAL_CONFIDENCE)).collect())
+
+
 def _strongest(claims: DataFrame) -> DataFrame:
     best = claims.groupBy(*_INSTANCE).agg(F.max(F.struct("confidence", "kind")).alias("best"))
     return best.select(*_INSTANCE, "best.kind", "best.confidence")
