@@ -12,6 +12,8 @@ from urllib.parse import urlparse
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tidebook.sources.files import Folder
+
 SESSION_SETTINGS = {
     # An amount that does not fit its type must stop the job, not turn into null.
     "spark.sql.ansi.enabled": "true",
@@ -79,10 +81,46 @@ def write_scratch(rows: DataFrame) -> DataFrame:
     A checkpoint inherits its plan's size estimate, which multiplies with every pass of joins until
     planning itself stalls. A written table has its true size, by which Spark can also broadcast it.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "iteration")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return Scratch().write(rows)
+
+
+class Scratch:
+    """The intermediate tables of a job. Those that are left are removed at the end of its ``with`` block."""
+
+    def __init__(self) -> None:
+        self._names: dict[DataFrame, tuple[Folder, str]] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.discard(*self._names)
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        folder, name = Folder(spark, shared_folder(spark)), f"iteration-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{folder.root}/{name}")
+        table = spark.read.schema(rows.schema).parquet(f"{folder.root}/{name}")
+        self._names[table] = folder, name
+        return table
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove tables that nothing will read again. Those that this object has not written are left alone."""
+        for table in tables:
+            if table in self._names:
+                folder, name = self._names.pop(table)
+                folder.remove(name)
+
+    def advance(self, table: DataFrame, successor: DataFrame) -> DataFrame:
+        """Write the next pass of an iteration, and remove the one before."""
+        written = self.write(successor)
+        self.discard(table)
+        return written
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table outlive the ``with`` block."""
+        self._names.pop(table, None)
+        return table
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
