@@ -20,12 +20,14 @@ SCHEMAS = {
     "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
     "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}),
     "pages": pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}),
+    "conversations": pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}),
 }
 # Names that operators give to their results or use while they work.
 CLASHING_NAMES = """
     score _score _fields _digest _row_key _place _spans start n_tokens token_ids decoded set size set_id row_key n_words
     text_digest places spans mentions kind KEPT failed_rules label draw host group groups parsed lines payload sha1
-    original offset item words _key_hash""".split()
+    original offset item words _key_hash tree tile key node serial tree_id message_id depth head body end query term
+    rank weight""".split()
 
 
 def prose(seed: int, n_words: int, vocabulary: int = 5000) -> str:
@@ -58,11 +60,15 @@ def as_table(name: str, rows: Iterable[tuple]) -> pa.Table:
 
 def frame(spark: SparkSession, rows: Iterable[tuple], name: str = "documents") -> DataFrame:
     """The rows, with extra columns of clashing names."""
-    return spark.createDataFrame(as_table(name, rows)).withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("extra")))
+    return with_clashes(spark.createDataFrame(as_table(name, rows)))
+
+
+def with_clashes(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.lit("extra") for name in CLASHING_NAMES if name not in rows.columns})
 
 
 def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
-    """Write all four tables, with extra columns of clashing names. Those that are not given are empty."""
+    """Write all the tables, with extra columns of clashing names. Those that are not given are empty."""
     for name in SCHEMAS:
         table = as_table(name, tables.get(name, []))
         for extra in CLASHING_NAMES:

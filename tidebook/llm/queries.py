@@ -10,14 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.llm.byte_bpe import round_trip
+from tidebook.llm.chat_templates import DEFAULT_TEMPLATE, ChatTemplate
 from tidebook.llm.decontamination import find_contamination
 from tidebook.llm.jaccard_join import similarity_classes
+from tidebook.llm.lexical_search import search, write_search_index
 from tidebook.llm.main_text import extract_main_text
 from tidebook.llm.mentions import KINDS
+from tidebook.llm.merkle_manifest import verify_documents, write_manifest
 from tidebook.llm.personal_data import find_personal_data
 from tidebook.llm.pieces import vocabulary_file
 from tidebook.llm.quality_classifier import score_quality, train_quality_model
 from tidebook.llm.quality_rules import BASE_RULES, apply_quality_rules
+from tidebook.llm.reply_trees import format_conversations
 from tidebook.llm.token_shards import read_token_shards, write_token_shards
 from tidebook.llm.toxicity import score_toxicity, train_toxicity_model
 from tidebook.llm.training import is_held_out
@@ -124,6 +128,39 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _predictions(score_quality(documents, model), MIN_QUALITY)
 
 
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Index all documents, and rank the twenty that match each benchmark item best."""
+    documents, items = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return search(write_search_index(documents, scratch_folder(spark, "search-index"), vocabulary=items), items)
+
+
+def chat_read_back(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
+    """Format conversations, and give counts and digests of the turns and trained texts that the output holds."""
+    read = format_conversations(turns, template).select(
+        "conv_id",
+        template.parse("text").alias("turns"),
+        F.array_join(template.trained_texts("text", "loss_spans"), "").alias("trained"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )
+    transcript = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(transcript, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def manifest_verdicts(original: DataFrame, presented: DataFrame) -> DataFrame:
+    """Write the manifest of the original documents, and check the presented ones against it."""
+    manifest = write_manifest(original, scratch_folder(original.sparkSession, "manifest"))
+    return verify_documents(presented, manifest).selectExpr(
+        "doc_id", "leaf", "subroot", "root", "sha2(proof, 256) AS proof_sha256", "folded_root", "verified"
+    )
+
+
 def round_trip_digests() -> list[Column]:
     """``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of a row that has been encoded and decoded."""
     return [

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from tidebook.llm.arrays import offsets_of, pack_bytes, ranges, unpack_bytes
+from tidebook.llm.arrays import offsets_of, pack_bytes, ranges, run_heads, unpack_bytes
 
 _WHITE_SPACE = string.whitespace.encode()
 _WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(128, 256))
@@ -58,6 +58,15 @@ def split_words(texts: pa.Array, classes: bytes, lower_case: bool = True) -> Wor
     return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(starts, bounds))
 
 
+def count_words(texts: pa.Array, classes: bytes) -> np.ndarray:
+    """How many words :func:`split_words` would find in each text."""
+    data, bounds = unpack_bytes(texts)
+    kinds = np.frombuffer(data.tobytes().translate(classes), np.uint8)
+    is_edge = run_heads(kinds)
+    is_edge[bounds[bounds < len(kinds)]] = True
+    return np.diff(np.searchsorted(np.flatnonzero(is_edge & (kinds > 0)), bounds))
+
+
 def hash_each(binaries: pa.Array) -> np.ndarray:
     values = binaries.to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
