@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidebook.operators.joins import lookup, union_all
 from tidebook.operators.stars import flatten_to_stars
-from tidebook.session import scratch_folder, write_scratch
+from tidebook.session import Scratch, scratch_folder, write_scratch
 
 _STEPS_PER_PASS = 12
 # Extrapolation nearly always converges far sooner; plain iteration, which follows it, always does.
@@ -31,20 +31,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     edges = edges.select("source", "target")
     schema = ", ".join(f"{name} {kind}" for name, kind in edges.dtypes)
-    for seed in count():
-        ranks = [f"xxhash64({seed}, {end}) AS {end}_rank" for end in ("source", "target")]
-        links = edges.where("source != target").distinct().selectExpr("*", *ranks)
-        edges = write_scratch(links.mapInArrow(flatten_to_stars, schema))
-        if edges.isEmpty():
-            break
-        # A star's centre has an edge to itself, so every node is the source of an edge to its least neighbour.
-        least = F.expr(f"min_by(target, xxhash64({seed}, target)) AS component")
-        merges.append(write_scratch(edges.groupBy(F.col("source").alias("node")).agg(least)))
-        for end in ("source", "target"):
-            edges = lookup(edges, merges[-1].withColumnRenamed("node", end), [end])
-            edges = edges.drop(end).withColumnRenamed("component", end)
-
-    components = edges.selectExpr("source AS node", "target AS component")
+    components = edges.selectExpr("source AS node", "target AS component").limit(0)
+    stars = edges
+    with Scratch() as scratch:
+        for seed in count():
+            ranks = [f"xxhash64({seed}, {end}) AS {end}_rank" for end in ("source", "target")]
+            links = edges.where("source != target").distinct().selectExpr("*", *ranks)
+            edges = stars = scratch.advance(stars, links.mapInArrow(flatten_to_stars, schema))
+            if edges.isEmpty():
+                break
+            # A star's centre has an edge to itself, so every node is the source of an edge to its least neighbour.
+            least = F.expr(f"min_by(target, xxhash64({seed}, target)) AS component")
+            merges.append(write_scratch(edges.groupBy(F.col("source").alias("node")).agg(least)))
+            for end in ("source", "target"):
+                edges = lookup(edges, merges[-1].withColumnRenamed("node", end), [end])
+                edges = edges.drop(end).withColumnRenamed("component", end)
+
     for merge in reversed(merges):
         later = components.selectExpr("node AS component", "component AS final")
         components = lookup(merge, later, ["component"], "left").selectExpr(
@@ -63,7 +65,8 @@ def shortest_path_tree(edges: DataFrame, root: str) -> DataFrame:
     A hop is one join and one aggregation. Whenever the reached nodes have doubled, the edges that lead to
     them are dropped. All layers are written to one folder, which is read back in a single scan.
     """
-    spark, edges = edges.sparkSession, write_scratch(edges)
+    spark, scratch = edges.sparkSession, Scratch()
+    edges = scratch.write(edges)
     folder = scratch_folder(spark, "layers")
     start = spark.range(1, numPartitions=1).select(F.lit(root).alias("node"))
     layer = start.selectExpr("node", "0 AS hops", "string(NULL) AS via", "0L AS distance")
@@ -73,11 +76,13 @@ def shortest_path_tree(edges: DataFrame, root: str) -> DataFrame:
         written = Observation()
         layer.observe(written, F.count("*").alias("nodes")).write.parquet(f"{folder}/{hops}")
         if not written.get["nodes"]:
+            scratch.discard(edges)
             return reader.parquet(folder)
         reached += written.get["nodes"]
         if reached >= 2 * reached_when_pruned:
             settled = reader.parquet(folder).selectExpr("node AS target")
-            edges, reached_when_pruned = write_scratch(lookup(edges, settled, ["target"], "left_anti")), reached
+            edges = scratch.advance(edges, lookup(edges, settled, ["target"], "left_anti"))
+            reached_when_pruned = reached
 
         frontier = reader.parquet(f"{folder}/{hops}").selectExpr("node AS source", "distance")
         offers = lookup(edges, frontier, ["source"]).selectExpr(
@@ -117,6 +122,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
     state = numbers.selectExpr("number AS source", "0D AS estimate", "1D AS residual0")
     residuals = [f"residual{step}" for step in range(_STEPS_PER_PASS + 1)]
 
+    scratch, last_pass = Scratch(), state
     for pass_number in count():
         for step in range(_STEPS_PER_PASS):
             carried = ["estimate", *residuals[: step + 1]]
@@ -128,7 +134,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: flo
                     F.expr(f"sum(sends * {residuals[step]}) AS {residuals[step + 1]}"),
                 )
             )
-        state = write_scratch(state)
+        state = last_pass = scratch.advance(last_pass, state)
         gram = _gram_matrix(state, residuals)
         weights = _least_residual_mix(gram) if pass_number < _EXTRAPOLATED_PASSES else np.eye(len(residuals))[-1]
         # Estimate j is the first plus the residuals before j, so a residual counts with all later weights.

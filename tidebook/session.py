@@ -123,6 +123,24 @@ class Scratch:
         return table
 
 
+def copy_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session that is configured like ``spark`` but for ``settings``, which no other query then sees."""
+    copy = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    return copy
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows, to be computed by another session of their application."""
+    view = f"handover_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that small ones do not leave the cluster idle."""
     if len(jobs) <= 1:
