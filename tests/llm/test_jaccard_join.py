@@ -8,8 +8,9 @@ import pytest
 
 from tests.llm.corpora import bag, frame, odd_documents, prose, setting, write_tables
 from tidebook.llm import queries
-from tidebook.llm.jaccard_join import cheapest_boundary, drop_near_copies, similarity_classes
+from tidebook.llm.jaccard_join import candidate_tiles, cheapest_boundary, drop_near_copies, similarity_classes
 from tidebook.llm.shingle_sets import identify_set, linkable_sets
+from tidebook.session import Scratch
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "n_links")
 
@@ -74,11 +75,24 @@ def test_one_row_of_a_chain_stays_and_the_threshold_is_inclusive(spark):
     assert bag(kept.select("doc_id", "text")) == bag(expected)
 
 
-def test_a_shingle_that_is_common_in_one_slice_only_is_listed_once(spark):
-    versions = [(number, f"{prose(1, 24)} {number}") for number in range(40)]
-    texts = frame(spark, versions).coalesce(1).union(frame(spark, versions[:5])).select("text")
-    sets = texts.select(identify_set("text", 5).alias("set")).selectExpr("set.*", "1L AS copies").distinct()
-    assert bag(linkable_sets(texts, sets, 5, 75).selectExpr("size", "size(shingles)", "prefix")) == {(21, 20, 5): 40}
+def linkable_in(documents):
+    sets = documents.select(identify_set("text", 5).alias("set")).selectExpr("set.*", "1L AS copies").distinct()
+    return linkable_sets(documents.select("text"), sets, 5, 75, Scratch())
+
+
+def test_a_shingle_that_is_common_in_one_slice_only_is_listed_and_counted_once(spark):
+    versions = [(number, f"{prose(1, 24)} {number}") for number in range(500)]
+    linkable = linkable_in(frame(spark, versions).coalesce(1).union(frame(spark, versions[:5])))
+    assert bag(linkable.selectExpr("size", "size(shingles)", "prefix", "list_entries")) == {(21, 20, 5, 5 * 500): 500}
+
+
+@pytest.mark.parametrize("n_families", [100, 200])
+def test_a_footer_of_all_documents_brings_no_two_families_together(spark, n_families):
+    bodies, footer = [prose(family, 150) for family in range(n_families)], prose(-1000, 30)
+    documents = [(number, f"v{number} {bodies[number % n_families]} {footer}") for number in range(40 * n_families)]
+    linkable = linkable_in(frame(spark, documents).repartition(5))
+    tiles = candidate_tiles(linkable, cheapest_boundary(linkable, 75), 512, 75, Scratch())
+    assert bag(tiles.groupBy("leader", "low", "high").count().select("count")) == {(40,): n_families}
 
 
 def test_long_lists_move_the_boundary_up(spark):

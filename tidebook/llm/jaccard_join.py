@@ -14,20 +14,17 @@ products over tiles of a bounded size, spread over all tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.llm import arrays
 from tidebook.llm.columns import digest_of, or_empty
 from tidebook.llm.shingle_sets import identify_set, linkable_sets
 from tidebook.operators.graphs import connected_components
-from tidebook.operators.joins import lookup, unused_name
-from tidebook.session import write_scratch
+from tidebook.operators.joins import lookup, measured_lookup, unused_name
+from tidebook.session import Scratch, write_scratch
 
 # Shuffling a set's entry in a list costs about as much as scanning this many entries.
 _ENTRY_COST = 8
@@ -35,7 +32,6 @@ _ENTRY_COST = 8
 _HIGHEST_BOUNDARY = 1024
 _BLOCK_SHINGLES = 2**19
 _MATRIX_CELLS = 2**22
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def similarity_classes(
@@ -64,13 +60,13 @@ def similarity_classes(
     members = write_scratch(documents.select("doc_id", *identities).select("doc_id", "row_key", "set.*"))
     copies = F.count("*").alias("copies")
     first_row = F.min(F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "row_key")).alias("first")
-    sets = write_scratch(members.where("size > 0").groupBy("set_id", "size").agg(copies, first_row))
-
-    with _discarding_shuffles(documents.sparkSession):
-        linkable = write_scratch(linkable_sets(documents.select("text"), sets, shingle_words, min_percent))
-    entries = _list_entries(linkable, boundary or cheapest_boundary(linkable, min_percent), min_percent)
-    links = _scan_tiles(_tiles(linkable, entries, block_sets, min_percent), min_percent)
-    return lookup(members, _classes(sets, links), ["set_id"], "left").select(
+    with Scratch() as scratch:
+        sets = scratch.write(members.where("size > 0").groupBy("set_id", "size").agg(copies, first_row))
+        linkable = linkable_sets(documents.select("text"), sets, shingle_words, min_percent, scratch)
+        boundary = boundary or cheapest_boundary(linkable, min_percent)
+        tiles = candidate_tiles(linkable, boundary, block_sets, min_percent, scratch)
+        classes = _classes(sets, scratch.write(_scan_tiles(tiles, min_percent)))
+    return lookup(members, classes, ["set_id"], "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("first.doc_id", "doc_id").alias("component_id"),
@@ -83,11 +79,17 @@ def similarity_classes(
 def drop_near_copies(documents: DataFrame, **options: int) -> DataFrame:
     """Keep the first row of each component of :func:`similarity_classes`. Of identical rows, one stays."""
     key, place = unused_name(documents, "_row_key"), unused_name(documents, "_place")
-    firsts = similarity_classes(documents, **options).where("is_first").select(F.col("row_key").alias(key)).distinct()
-    # Spark applies this limit before the shuffle too, so a row that is repeated very often overloads no task.
+    classes = similarity_classes(documents, **options)
+    rows = classes.groupBy(F.col("row_key").alias(key), "is_first").count()
+    unwanted = write_scratch(rows.where("NOT is_first OR count > 1"))
     keyed = documents.withColumn(key, _row_key())
-    unique = keyed.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(key))).where(F.col(place) == 1)
-    return unique.join(firsts, key, "left_semi").drop(key, place)
+    kept = measured_lookup(keyed, unwanted.select(key), [key], "left_anti")
+    if not (repeated := unwanted.where("is_first").select(key)).isEmpty():
+        # Spark applies this limit before the shuffle too, so a row that is repeated very often overloads no task.
+        number = F.row_number().over(Window.partitionBy(key).orderBy(key))
+        twins = measured_lookup(keyed, repeated, [key], "left_semi").withColumn(place, number)
+        kept = kept.unionByName(twins.where(F.col(place) == 1).drop(place))
+    return kept.drop(key)
 
 
 def cheapest_boundary(linkable: DataFrame, min_percent: int) -> int:
@@ -106,17 +108,6 @@ def cheapest_boundary(linkable: DataFrame, min_percent: int) -> int:
     return min(range(1, _HIGHEST_BOUNDARY + 1), key=cost)
 
 
-@contextmanager
-def _discarding_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files as it ends, and not whenever their garbage happens to be collected."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def _row_key() -> Column:
     return digest_of(F.concat(or_empty(F.col("doc_id").cast("string")), F.lit(":"), or_empty("text")))
 
@@ -139,11 +130,14 @@ def _list_entries(linkable: DataFrame, boundary: int, min_percent: int) -> DataF
     )
 
 
-def _tiles(linkable: DataFrame, entries: DataFrame, block_sets: int, min_percent: int) -> DataFrame:
+def candidate_tiles(
+    linkable: DataFrame, boundary: int, block_sets: int, min_percent: int, scratch: Scratch
+) -> DataFrame:
     """One row for each set and tile. A tile is named by its group's ``leader`` and its ``low`` and ``high`` block."""
+    entries = _list_entries(linkable, boundary, min_percent)
     lists = entries.groupBy("signature").agg(F.max("standing").alias("leader"), F.count("*").alias("length"))
     led = lookup(entries, lists.where("length > 1"), ["signature"])
-    seats = write_scratch(led.select("set_id", "size", "volume", "leader").distinct())
+    seats = scratch.write(led.select("set_id", "size", "volume", "leader").distinct())
     blocks = F.expr(f"int(ceil(greatest(count(*) / {block_sets}, sum(volume) / {_BLOCK_SHINGLES}))) AS blocks")
     # A set leaves a group if all that it shares would not be enough even for the group's smallest set.
     groups = (
@@ -178,7 +172,7 @@ def _scan_tiles(tiles: DataFrame, min_percent: int) -> DataFrame:
 
     scanned = tiles.groupBy("leader", "low", "high").applyInArrow(scan, "set_id long, root long, rows long")
     totals = F.collect_set("root").alias("roots"), F.sum("rows").alias("partner_rows")
-    return write_scratch(scanned.groupBy("set_id").agg(*totals))
+    return scanned.groupBy("set_id").agg(*totals)
 
 
 def _overlaps(sets: pa.ChunkedArray) -> np.ndarray:

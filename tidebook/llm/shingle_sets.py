@@ -3,6 +3,9 @@
 Shingles and sets are identified by 64-bit hashes. A set is named after its content, so all copies of a
 text are one set from the start, and no text is ever shuffled. A *posting* says that a set holds a
 shingle. Postings travel packed, in one row for each slice of texts and bucket.
+
+The holders of a shingle are counted in two ways. Those of a rare one meet in the shingle's bucket. Those of a
+*common* one, which could be all sets, never meet: they are counted by an aggregation that adds up partial counts.
 """
 
 from __future__ import annotations
@@ -19,15 +22,19 @@ from pyspark.sql import functions as F
 from tidebook.llm import arrays
 from tidebook.llm.columns import map_texts
 from tidebook.llm.words import AT_WHITE_SPACE, shingle, split_words
-from tidebook.session import shuffle_partitions
+from tidebook.llm.workers import tidily
+from tidebook.operators.joins import lookup, union_all
+from tidebook.session import Scratch, copy_session, in_session, shuffle_partitions
 
 EMPTY_SET = 0
 
-# Holders of a shingle are counted up to this number, at which it is simply common.
+# A shingle with this many holders is common.
 _COMMON = 32
 # The empty set holds nothing, so in a posting its id is free to mean: this shingle is common.
 _MANY_SETS = EMPTY_SET
 _POSTINGS_PER_BUCKET = 2_000_000
+# Spark then frees a query's shuffle files as it ends, and not whenever their garbage happens to be collected.
+_DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def identify_set(text: Column | str, width: int) -> Column:
@@ -40,15 +47,15 @@ def identify_set(text: Column | str, width: int) -> Column:
     return map_texts(text, lambda: identify, "set_id long, size long")
 
 
-def linkable_sets(texts: DataFrame, sets: DataFrame, width: int, min_percent: int) -> DataFrame:
+def linkable_sets(texts: DataFrame, sets: DataFrame, width: int, min_percent: int, scratch: Scratch) -> DataFrame:
     """Those of the distinct ``sets`` (``set_id``, ``size``, ``copies``) of the texts that could have a partner.
 
     They share at least ``min_percent`` of their shingles with other sets. Added are ``shingles``, the shared
     ones, rarest first in one global order; ``prefix``, how many of these must include one of any partner's;
     and ``list_entries``, the length of that prefix's inverted lists.
     """
-    postings = sets.agg(F.sum("size")).first()[0] or 0
-    buckets = max(shuffle_partitions(sets.sparkSession), -(-postings // _POSTINGS_PER_BUCKET))
+    spark, postings = sets.sparkSession, sets.agg(F.sum("size")).first()[0] or 0
+    buckets = max(shuffle_partitions(spark), -(-postings // _POSTINGS_PER_BUCKET))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,14 +72,34 @@ def linkable_sets(texts: DataFrame, sets: DataFrame, width: int, min_percent: in
     # Where a posting goes depends on its slice. Sorting gives a repeated task the same slices.
     shared = (
         texts.sortWithinPartitions(F.xxhash64("text"))
-        .mapInArrow(post, "bucket int, shingles binary, owners binary")
+        .mapInArrow(tidily(post), "bucket int, shingles binary, owners binary")
         .repartitionById(buckets, "bucket")
         .groupBy("bucket")
         .applyInArrow(count_holders, "bucket int, shingles binary, owners binary, holders binary")
     )
     owners = sets.select("set_id", "size", "copies", F.pmod("set_id", F.lit(buckets)).cast("int").alias("owner_bucket"))
-    schema = "set_id long, size long, copies long, shingles array<long>, prefix int, list_entries long"
-    return shared.groupBy("bucket").cogroup(owners.groupBy("owner_bucket")).applyInArrow(assemble, schema)
+    schema = "set_id long, size long, copies long, shingles array<long>, prefix int, list_entries long, n_rare int"
+    assembled = shared.groupBy("bucket").cogroup(owners.groupBy("owner_bucket")).applyInArrow(assemble, schema)
+    linkable = in_session(spark, scratch.write(in_session(copy_session(spark, _DISCARD_SHUFFLES), assembled)))
+
+    # Signatures are taken from the prefix and one shingle more. Beyond those, the order does not matter.
+    needs_order = F.expr("n_rare <= prefix AND n_rare < size(shingles)")
+    ordered = scratch.write(_order_common_shingles(linkable.where(needs_order), linkable))
+    return union_all(linkable.where(~needs_order), ordered).drop("n_rare")
+
+
+def _order_common_shingles(sets: DataFrame, linkable: DataFrame) -> DataFrame:
+    """Sort the common shingles of ``sets``, which follow their rare ones, by how many linkable sets hold them."""
+    common = "explode(slice(shingles, n_rare + 1, size(shingles))) AS shingle"
+    holders = linkable.selectExpr(common).groupBy("shingle").agg(F.count("*").alias("holders"))
+    counted = lookup(sets.selectExpr("set_id", common), holders, ["shingle"])
+    ranked = counted.groupBy("set_id").agg(F.expr("sort_array(collect_list(struct(holders, shingle))) AS common"))
+    in_prefix = "slice(common.holders, 1, prefix - n_rare)"
+    return sets.join(ranked, "set_id").selectExpr(
+        *("set_id", "size", "copies", "prefix"),
+        "concat(slice(shingles, 1, n_rare), common.shingle) AS shingles",
+        f"aggregate({in_prefix}, list_entries, (total, holders) -> total + holders) AS list_entries",
+    )
 
 
 @dataclass(frozen=True)
@@ -171,12 +198,14 @@ def _assemble(shared: pa.Table, sets: pa.Table, min_percent: int) -> pa.Table:
     is_linkable = n_shared >= least_overlap
     order = order[is_linkable[rows[order]]]
     offsets, prefix = arrays.offsets_of(n_shared[is_linkable]), (n_shared - least_overlap + 1)[is_linkable]
-    entries = arrays.offsets_of(holders[order])
+    is_rare = holders[order] < _COMMON
+    entries = arrays.offsets_of(holders[order] * is_rare)
     linkable = sets.select(["set_id", "size", "copies"]).filter(pa.array(is_linkable))
     return (
         linkable.append_column("shingles", arrays.pack_lists(shingles[order], offsets))
         .append_column("prefix", pa.array(prefix, pa.int32()))
         .append_column("list_entries", pa.array(entries[offsets[:-1] + prefix] - entries[offsets[:-1]]))
+        .append_column("n_rare", pa.array(np.diff(arrays.offsets_of(is_rare)[offsets]), pa.int32()))
     )
 
 
