@@ -69,10 +69,20 @@ def test_a_file_is_a_plain_archive_that_reads_without_the_index(spark, tmp_path)
     responses = {record["WARC-Record-ID"]: record for record in records if record["WARC-Type"] == "response"}
     revisits = [record for record in records if record["WARC-Type"] == "revisit"]
     assert (records[0]["WARC-Type"], len(records), len(revisits)) == ("warcinfo", 1 + len(ODD_PAGES), 3)
+    assert len({record["WARC-Record-ID"] for record in records}) == len(records)
     for revisit in revisits:
         assert responses[revisit["WARC-Refers-To"]]["WARC-Payload-Digest"] == revisit["WARC-Payload-Digest"]
 
 
+def test_the_copies_of_a_common_payload_are_spread_over_the_tasks(without_broadcasts, tmp_path):
+    pages = [(number, None, "same" * 500 if number % 10 else str(number)) for number in range(20_000)]
+    with setting(without_broadcasts, "spark.sql.adaptive.enabled", "false"):
+        write_archive(frame(without_broadcasts, pages, "pages"), str(tmp_path))
+    index = read_index(without_broadcasts, str(tmp_path))
+    assert bag(index.select("record_type")) == {("response",): 2001, ("revisit",): 17_999}
+    assert max(bag(index.select("file")).values()) < len(pages) / 4
+
+
 def test_near_ranges_are_read_together():
     entries = [{"offset": offset, "length": 10} for offset in (0, 10, 25, 41, 41, 100)]
     runs = coalesce_ranges(entries, max_gap=5)

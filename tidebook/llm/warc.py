@@ -34,6 +34,9 @@ _RECORDS = pa.schema(_PAGE | {"refers_to": pa.int64(), "payload_bytes": pa.int64
 # One read covers the chosen records that begin within one such stretch of a file, and skips no larger gap.
 _STRETCH_BYTES = 8 * 2**20
 _MAX_GAP_BYTES = 64 * 2**10
+# A row counts as its payload and this much more.
+_ROW_BYTES = 2**10
+_SALT_BYTES = 2**20
 
 
 def write_archive(
@@ -123,19 +126,37 @@ def coalesce_ranges(entries: list[Entry], max_gap: int = _MAX_GAP_BYTES) -> list
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Add the ``original`` that a page revisits. Copies are found among digests, without moving any payload."""
+    """Add the ``original`` that a page revisits, and whether it ``is_cited`` as the one original of others.
+
+    Copies are found among digests. If there are too many of those to broadcast, the payloads are shuffled once,
+    and the copies of a common one are spread over as many salts as their bytes call for.
+    """
     payloads = pages.select(F.col("page_id").cast("long"), "url", or_empty("html").cast("binary").alias("payload"))
-    payloads = payloads.withColumn("sha1", F.sha1("payload"))
+    payloads, most = payloads.withColumn("sha1", F.sha1("payload")), 8 * shuffle_partitions(pages.sparkSession)
     repeated = write_scratch(
         payloads.where(F.octet_length("payload") >= min_revisit_bytes)
+        .groupBy("sha1", "page_id", "url")
+        .agg(F.count("*").alias("rows"), F.sum(F.octet_length("payload") + _ROW_BYTES).alias("bytes"))
         .groupBy("sha1")
-        .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
+        .agg(
+            F.expr("max(struct(page_id, url, rows = 1 AS is_unique)) AS original"),
+            F.sum("rows").alias("copies"),
+            F.least(F.ceil(F.sum("bytes") / _SALT_BYTES), F.lit(most)).alias("salts"),
+        )
         .where("copies > 1")
-        .drop("copies")
     )
+    # Whatever lies beyond the largest few of these fills less than an eighth of a partition.
+    largest = repeated.where("salts > 1").orderBy(F.desc("salts"), "sha1").select("sha1", "salts")
+    hot = F.broadcast(largest.limit(most))
+    salt = F.coalesce(F.pmod(F.xxhash64("page_id", "url"), "salts"), F.lit(0)).alias("salt")
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("salts", F.lit(1)) - 1)).alias("salt")
+    salted = payloads.join(hot, "sha1", "left").select(*payloads.columns, salt)
+    originals = repeated.drop("salts").join(hot, "sha1", "left").select("sha1", "original", every_salt)
+
     is_original = F.col("page_id").eqNullSafe(F.col("original.page_id"))
-    joined = measured_lookup(payloads, repeated, ["sha1"], "left")
-    return joined.withColumn("original", F.when(~is_original, F.col("original")))
+    is_cited = is_original & F.col("url").eqNullSafe(F.col("original.url")) & F.col("original.is_unique")
+    joined = measured_lookup(salted, originals, ["sha1", "salt"], "left").drop("salt")
+    return joined.withColumns({"original": F.when(~is_original, F.col("original")), "is_cited": is_cited})
 
 
 def _index_entry(page: Entry) -> Entry:
@@ -159,12 +180,12 @@ def _fetch(source: pa.NativeFile, entries: list[Entry]) -> Iterator[Entry]:
 
 
 def _batched(rows: Iterable[Entry], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Rows as batches of a few megabytes; a row counts as its payload and a kilobyte."""
+    """Rows as batches of a few megabytes."""
     held: list[Entry] = []
     size = 0
     for row in rows:
         held.append(row)
-        size += 2**10 + len(row.get("payload") or b"")
+        size += _ROW_BYTES + len(row.get("payload") or b"")
         if size >= SLICE_BYTES:
             yield pa.RecordBatch.from_pylist(held, schema)
             held, size = [], 0

@@ -32,11 +32,15 @@ def info_record(file_name: str, date: str, level: int) -> bytes:
 
 
 def page_record(page: dict[str, Any], date: str, level: int) -> bytes:
-    """A response with the page's ``payload`` or, if it names an ``original``, a revisit with the HTTP head alone."""
+    """A response with the page's ``payload`` or, if it names an ``original``, a revisit with the HTTP head alone.
+
+    The id of a page that ``is_cited`` follows from the page, so that revisits can name it. Others are random.
+    """
     original, payload = page["original"], page["payload"]
+    identity = (page["page_id"], page["url"], page["sha1"]) if page.get("is_cited") else (uuid.uuid4(),)
     fields = {
         "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": _record_id(page["page_id"], page["url"], page["sha1"]),
+        "WARC-Record-ID": _record_id(*identity),
         "WARC-Date": date,
         "WARC-Target-URI": _target(page["url"]),
         "WARC-Payload-Digest": f"sha1:{base32(page['sha1'])}",
@@ -44,9 +48,10 @@ def page_record(page: dict[str, Any], date: str, level: int) -> bytes:
         "Content-Type": "application/http; msgtype=response",
     }
     if original:
+        cited = _record_id(original["page_id"], original["url"], page["sha1"])
         fields |= {
             "WARC-Profile": _REVISIT_PROFILE,
-            "WARC-Refers-To": _record_id(original["page_id"], original["url"], page["sha1"]),
+            "WARC-Refers-To": cited if original["is_unique"] else None,
             "WARC-Refers-To-Target-URI": _target(original["url"]),
             "WARC-Refers-To-Date": date,
             "Refers-To-Page-ID": original["page_id"],
