@@ -38,7 +38,7 @@ def brute_force(documents):
         ]
         spans = sorted((span for spans in found for span in spans), key=lambda span: span[1])
         listed = ",".join(":".join(map(str, span)) for span in spans)
-        yield doc_id, *map(len, found), sha256(listed.encode()).hexdigest(), listed
+        yield doc_id, *map(len, found), sha256(listed.encode()).hexdigest(), listed, len(spans)
 
 
 def jumbles():
@@ -57,9 +57,9 @@ LONG_RUNS = [(10, "1 " * 50_000 + "1x"), (11, "a@b" + ".c" * 50_000), (12, "é 1
 @pytest.mark.parametrize("documents", [odd_documents() + jumbles() + LONG_RUNS, []], ids=["odd rows", "no rows"])
 def test_odd_and_empty_tables(spark, tmp_path, documents):
     rows = queries.personal_data_spans(spark, write_tables(tmp_path, documents=documents)).collect()
-    certain = {row[:-1]: row[-1] for row in brute_force(documents)}
-    assert bag(row[:-1] for row in rows) == bag(row[:-1] for row in brute_force(documents))
-    assert all(set(certain[row[:-1]].split(",")) - {""} <= set(row.spans.split(",")) for row in rows)
+    certain = {row[:-2]: row[-2] for row in brute_force(documents)}
+    assert bag(row[:-2] for row in rows) == bag(row[:-2] for row in brute_force(documents))
+    assert all(set(certain[row[:-2]].split(",")) - {""} <= set(row.spans.split(",")) for row in rows)
 
 
 def discovered(spark, texts, **options):
@@ -101,6 +101,26 @@ def test_a_pass_that_only_raises_a_confidence_is_not_the_last(spark):
     assert discovered(spark, texts) == {("phone", number) for number in numbers}
 
 
+def test_confidences_agree_with_a_plain_loop_over_the_graph(spark):
+    generator, words = random.Random(4), ["Call", "Hotline", "Ring", "Dial", "Fax", "Order"]
+    seeds, others = ([f"{stem}{number:02}" for number in range(30)] for stem in ("+1 202 555 01", "555-02"))
+    shares = [(14, 0, 3), (9, 2, 6), (5, 3, 8), (3, 6, 9), (6, 8, 20), (0, 18, 30)]
+    graph = {word: generator.sample(seeds, n) + others[start:stop] for word, (n, start, stop) in zip(words, shares)}
+    beliefs, before = dict.fromkeys(seeds, 1.0), None
+    while beliefs != before:
+        before = dict(beliefs)
+        for values in graph.values():
+            known = [before[value] for value in values if value in before]
+            if len(known) >= 4 and (trust := sum(known) / (len(values) + 1)) >= 0.6:
+                beliefs |= {value: max(beliefs.get(value, 0), round(0.9 * trust, 6)) for value in values}
+
+    texts = [f"{word} {value}." for word, values in graph.items() for value in values]
+    rows = find_personal_data(frame(spark, enumerate(texts))).collect()
+    found = {texts[row.doc_id][span.start : span.end]: span.confidence for row in rows for span in row.spans}
+    assert 5 < len(found.keys() - seeds) < len(others)
+    assert dict.fromkeys(seeds, 1.0) | found == pytest.approx(beliefs, abs=1e-5)
+
+
 def test_seeds_of_ones_own_count_but_copies_and_stop_words_do_not(spark):
     texts = [f"Patient no. PX-1000{number}" for number in range(7)]
     texts += ["Ring +1 202 555 0100."] * 50 + ["Ring 555-0123."]

@@ -19,7 +19,7 @@ from tidebook.llm.columns import digest_of, or_empty
 from tidebook.llm.mentions import form_of, instance_of, mentions
 from tidebook.llm.spans import replace_spans
 from tidebook.operators.joins import lookup, measured_lookup, union_all, unused_name
-from tidebook.session import write_scratch
+from tidebook.session import Scratch, write_scratch
 
 _INSTANCE = ["instance", "form"]
 # What is discovered counts for less than what it was discovered from, so chains of inference fade out.
@@ -58,7 +58,8 @@ def find_personal_data(
         given = seeds.dropna(subset=["kind", "value"])
         known = known.union(given.select(instance_of(F.col("value")), form_of(F.col("value")), "kind"))
     edges = flat.select(*_INSTANCE, F.explode("patterns").alias("pattern")).distinct()
-    beliefs = _bootstrap(edges, known, iterations, min_support, min_confidence)
+    with Scratch() as scratch:
+        beliefs = scratch.keep(_bootstrap(edges, known, iterations, min_support, min_confidence, scratch))
 
     span = "struct(start, rank, end, coalesce(kind, believed) AS kind, kind IS NOT NULL AS is_certain, confidence)"
     spans = (
@@ -88,12 +89,17 @@ def redact_personal_data(documents: DataFrame, length_column: str | None = None,
 
 
 def _bootstrap(
-    edges: DataFrame, seeds: DataFrame, iterations: int | None, min_support: int, min_confidence: float
+    edges: DataFrame,
+    seeds: DataFrame,
+    iterations: int | None,
+    min_support: int,
+    min_confidence: float,
+    scratch: Scratch,
 ) -> DataFrame:
     """The ``kind`` and ``confidence`` of every instance that is a seed or is discovered."""
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("n_instances")).where(F.col("n_instances") >= min_support)
-    edges = write_scratch(lookup(edges, sizes, ["pattern"]))
-    beliefs = write_scratch(_strongest(seeds.withColumn("confidence", F.lit(1.0))))
+    edges = scratch.write(lookup(edges, sizes, ["pattern"]))
+    beliefs = scratch.write(_strongest(seeds.withColumn("confidence", F.lit(1.0))))
     tally = _tally(beliefs)
     trust = F.expr(f"{_TOTAL_CONFIDENCE} / (n_instances + 1D) AS trust")
     for _ in count() if iterations is None else range(iterations):
@@ -105,7 +111,7 @@ def _bootstrap(
         )
         vouched = lookup(edges, trusted.select("pattern", "form", "kind", "trust"), ["pattern", "form"])
         discovered = vouched.select(*_INSTANCE, "kind", (_DAMPING * F.col("trust")).alias("confidence"))
-        beliefs = write_scratch(_strongest(union_all(beliefs, discovered)))
+        beliefs = scratch.advance(beliefs, _strongest(union_all(beliefs, discovered)))
         # A pass that only raises confidences may still tip a pattern. They never fall and have six digits, so it ends.
         before, tally = tally, _tally(beliefs)
         if tally == before:

@@ -109,6 +109,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         *(F.expr(f"bigint(size(filter(certain, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in KINDS),
         F.sha2(listed("certain"), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 
