@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before has kept, and the folder with the tables
 ``labels`` and ``benchmark``. All but the last return the columns that they were given. A null text passes as
-an empty one, of identical rows one stays, and no documents give no rows.
+an empty one, a long one is processed whole, of identical rows one stays, and no documents give no rows. Further
+columns pass through untouched, even if the operators use their names.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from tidebook.llm.personal_data import redact_personal_data
 from tidebook.llm.pieces import vocabulary_file
 from tidebook.llm.quality_classifier import drop_low_quality, train_quality_model
 from tidebook.llm.queries import MIN_QUALITY, RANKS, read_corpus_table, round_trip_digests, training_labels
-from tidebook.session import write_scratch
+from tidebook.session import Scratch
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +55,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet to the shared scratch space."""
+    """Apply all stages to the folder's documents. Each result is Parquet in the shared scratch space."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = write_scratch(stage(spark, docs, sf_dir))
-    return docs
+    with Scratch() as scratch:
+        for _, stage in STAGES:
+            docs = scratch.advance(docs, stage(spark, docs, sf_dir))
+        return scratch.keep(docs)
