@@ -25,13 +25,63 @@ def texts_of(spark, pages, **options):
     return [row.text for row in extract_main_text(frame(spark, rows, "pages"), **options).orderBy("page_id").collect()]
 
 
-def test_the_sample_gives_exactly_its_articles(spark, sample):
-    expected = []
-    for page in pq.read_table(f"{sample}/pages.parquet").to_pylist():
-        blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
-        text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
-        expected.append((page["page_id"], page["url"], text, len(text)))
-    assert bag(queries.page_main_texts(spark, sample).select("page_id", "url", "text", "n_chars")) == bag(expected)
+def article_of(page):
+    blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
+    return "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_the_sample_gives_exactly_its_articles(spark, data_root, scale):
+    pages = pq.read_table(data_root / scale / "pages.parquet").to_pylist()
+    expected = [(page["page_id"], page["url"], text, len(text)) for page, text in zip(pages, map(article_of, pages))]
+    result = queries.page_main_texts(spark, str(data_root / scale))
+    assert bag(result.select("page_id", "url", "text", "n_chars")) == bag(expected)
+
+
+@pytest.mark.parametrize("group_pages", [256, 4])
+def test_the_sample_gives_its_articles_when_tags_and_classes_mean_nothing(spark, sample, group_pages):
+    def meaningless(page):
+        return re.sub(r"<(/?)(nav|article|footer|div)\b[^>]*>", r"<\1div>", page).replace("h1>", "p>")
+
+    pages = pq.read_table(f"{sample}/pages.parquet").to_pylist()
+    texts = texts_of(spark, [(page["url"], meaningless(page["html"])) for page in pages], group_pages=group_pages)
+    assert texts == list(map(article_of, pages))
+
+
+WHOLE_ARTICLES = [
+    '<article class="post category-social-media"><p>{}<p>{}</article>',
+    '<article class="post comments-open"><p>{}<p>{}</article>',
+    '<article class="sponsored"><p>{}<p>{}</article>',
+    '<article><p>{}<section id="related-work"><p>{}</section></article>',
+    '<article><p>{}<section id="discussion"><p>{}</section><div class=related><a href=/>{}</a></div></article>',
+    '<main><div class="intro">{}</div><div class="conclusion">{}</div><div class=sidebar>{}</div></main>',
+    "<main><p>{}</p><table><tr><td>{}</table></main>",
+    '<div class="widget"><article><p>{}<p>{}</article></div>',
+    '<div class="layout has-sidebar"><p>{}</p><table><tr><td>{}</table></div>',
+    '<div class="intro">{}</div><div class="conclusion">{}</div><div class="comment-list">{}</div>',
+]
+
+
+def test_neither_a_name_nor_a_division_takes_unique_prose_from_an_article(spark):
+    pages, articles = [], []
+    for host, layout in enumerate(WHOLE_ARTICLES):
+        for number in range(12):
+            parts = [prose(100 * part + number, length) for part, length in enumerate([60, 40, 30], 1)]
+            pages.append((f"//{host}.example", f"<div>{prose(1, 9)}</div>{layout.format(*parts)}<div>{prose(2, 30)}"))
+            articles.append("\n".join(parts[:2]))
+    assert texts_of(spark, pages) == articles
+
+
+def test_each_page_is_parsed_and_shuffled_once(spark, sample):
+    result = extract_main_text(queries.read_corpus_table(spark, sample, "pages"), group_pages=4)
+    result.collect()
+    plans, parsers = [result._jdf.queryExecution().executedPlan().executedPlan()], set()
+    while plans:
+        plan = plans.pop()
+        children = plan.children()
+        plans += [plan.plan()] if plan.nodeName().endswith("Stage") else map(children.apply, range(children.size()))
+        parsers |= {plan.id()} if plan.nodeName() == "MapInArrow" else set()
+    assert len(parsers) == 1
 
 
 def unmarked_page(number):
@@ -114,7 +164,8 @@ def test_heavy_scripts_do_not_hide_the_template(spark):
 @pytest.mark.parametrize("group_pages", [2, 256])
 def test_the_template_and_the_place_of_the_article_are_judged_over_the_whole_host(spark, group_pages):
     cases, plea = [], prose(1, 12)
-    for n_pages, n_pleas, stays in [(20, 14, False), (20, 13, True), (5, 5, False), (4, 4, True)]:
+    hosts = [(20, 14, False), (20, 13, True), (5, 5, False), (4, 4, False), (3, 3, True), (1, 1, True)]
+    for n_pages, n_pleas, stays in hosts:
         for number in [*range(n_pages), *[0] * 10]:
             blocks = [prose(10 + number, 50), plea][: 1 + (number < n_pleas)]
             page = f"<article>{'<p>'.join(blocks)}</article><!-- {len(cases)} -->"

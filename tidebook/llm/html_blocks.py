@@ -12,6 +12,8 @@ from typing import NamedTuple
 
 # Zones, from the least to the most likely to be the main text. An article inside furniture is ENCLOSED.
 FURNITURE, ENCLOSED, UNMARKED, MAIN, ARTICLE = range(5)
+# A block's marks: it is a top heading; it repeats the page's title; the name of an element around it raises a doubt.
+HEADING, TITLE, DOUBTFUL = 1, 2, 4
 
 # Groups of HTML elements.
 _NOT_TEXT = "script|style|title|textarea|noscript|iframe|noframes|noembed"
@@ -23,13 +25,27 @@ _CONTAINERS = frozenset("html body main article section div center address detai
 _BLOCKS = _TEXT_BLOCKS | _CONTAINERS | _FURNITURE | {"table", "tr", "td", "th", "br", "hr"}
 _ENDS_SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
-# Words in a class, id or role that sites commonly give to what is not the article.
-_FURNITURE_NAMES = frozenset(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar header masthead banner footer
-    contentinfo sidebar aside complementary widget related recommended ad ads advert adverts advertisement advertising
-    sponsor sponsored promo cookie cookies consent gdpr notice alert popup modal newsletter subscribe signup login
-    search share sharing social comment comments reply replies discussion disqus byline copyright""".split()
+# Words of a class, id or role. Adverts and comments differ from page to page, so no repeat can expose them.
+_FOREIGN_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo comment comments replies disqus".split()
 )
+# These name the frame around an article. Within one they only raise a doubt, which repeats settle.
+_FRAME_NAMES = frozenset(
+    """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar masthead footer contentinfo
+    sidebar aside complementary cookie cookies consent gdpr popup modal""".split()
+)
+# These could also be what a section is about, so they only raise a doubt anywhere in the main part of a page.
+_EXTRA_NAMES = frozenset(
+    """header banner widget related recommended notice alert newsletter subscribe signup login search share sharing
+    social reply discussion byline copyright""".split()
+)
+# A name counts only if its other words are among these, as in "cookie-bar" but not in "related-work".
+_FILLER_NAMES = frozenset(
+    """area articles bar block body bottom box button buttons container content form global inline inner item left
+    links list main outer page panel post posts primary reader right secondary section site slot stories text thread
+    top unit user wrap wrapper x""".split()
+)
+_KNOWN_NAMES = _FOREIGN_NAMES | _FRAME_NAMES | _EXTRA_NAMES | _FILLER_NAMES
 
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)
@@ -38,6 +54,7 @@ _MARKUP = re.compile(
     | <[!?/][^>]*>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+_TITLE = re.compile(r"<title[^>]*>([^<]*)", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -48,13 +65,17 @@ _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 class Block(NamedTuple):
     """``slot`` is a hash of the elements around the text, alike on all pages of a template.
 
-    ``container`` numbers the nearest enclosing division within the page.
+    ``container`` numbers the nearest enclosing division within the page. ``depth`` divisions enclose the block,
+    and ``shared_depth`` of them also enclose the block before.
     """
 
     text: str
     zone: int
     slot: int
     container: int
+    depth: int
+    shared_depth: int
+    marks: int
     link_chars: int
 
 
@@ -64,6 +85,8 @@ class _Element(NamedTuple):
     zone: int = UNMARKED
     slot: int = 0
     container: int = 0
+    depth: int = 0
+    marks: int = 0
     is_link: bool = False
     is_hidden: bool = False
 
@@ -73,7 +96,7 @@ class _Traits(NamedTuple):
 
     tag: str
     has_content: bool
-    furniture_names: frozenset[str]
+    names: frozenset[str]
     claim: int
     slot_name: bytes
     is_link: bool
@@ -93,42 +116,56 @@ def _parse_page(page: str, traits_of: Callable[[str, str], _Traits]) -> list[Blo
         reader.add_text(page[position : markup.start()])
         position = markup.end()
         closes, tag, attributes = markup.group("closes", "tag", "attributes")
-        if closes:
+        if not (tag or reader.title) and (title := _TITLE.match(markup[0])):
+            reader.title = " ".join(_decoded(title[1]).split())
+        elif closes:
             reader.close(tag.lower())
         elif tag:
-            reader.open(traits_of(tag.lower(), attributes), position)
+            reader.open(traits_of(tag.lower(), attributes))
     reader.add_text(page[position:])
     reader.end_block()
     return reader.blocks
 
 
+def _decoded(text: str) -> str:
+    return html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 class _Reader:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
+        self.title = ""
         self._stack = [_Element()]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._link_chars = 0
+        self._link_chars = self._shared_depth = self._opened = 0
 
     def add_text(self, text: str) -> None:
         if text and not self._stack[-1].is_hidden:
-            self._pieces.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+            self._pieces.append(_decoded(text))
             self._link_chars += len(self._pieces[-1]) * self._stack[-1].is_link
 
     def end_block(self) -> None:
-        if self._pieces and (text := " ".join("".join(self._pieces).split())):
+        if not self._pieces:
+            return
+        if text := " ".join("".join(self._pieces).split()):
             around, link_chars = self._stack[-1], min(self._link_chars, len(text))
-            self.blocks.append(Block(text, around.zone, around.slot, around.container, link_chars))
+            # A title often goes on with the name of the site.
+            is_title = not link_chars and 2 * len(text) > len(self.title) and self.title.startswith(text)
+            place = around.zone, around.slot, around.container, around.depth, self._shared_depth
+            self.blocks.append(Block(text, *place, around.marks | TITLE * is_title, link_chars))
+            self._shared_depth = around.depth
         self._pieces, self._link_chars = [], 0
 
-    def open(self, traits: _Traits, position: int) -> None:
+    def open(self, traits: _Traits) -> None:
         if (tag := traits.tag) in _BLOCKS:
             self.end_block()
             current = self._stack[-1].block_tag
             if (current == "p" and tag != "br") or current in _ENDS_SIBLINGS.get(tag, ()):
                 self.close(current)
         if traits.has_content:
-            self._stack.append(_child_of(self._stack[-1], traits, position))
+            self._opened += 1
+            self._stack.append(_child_of(self._stack[-1], traits, self._opened))
             self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -140,28 +177,34 @@ class _Reader:
             if self._stack[-1].tag in _BLOCKS:
                 self.end_block()
             self._open_tags[self._stack.pop().tag] -= 1
+        self._shared_depth = min(self._shared_depth, self._stack[-1].depth)
 
 
-def _child_of(parent: _Element, traits: _Traits, position: int) -> _Element:
-    tag = traits.tag
-    zone = parent.zone if tag in ("html", "body") else _zone_of(parent.zone, traits)
+def _child_of(parent: _Element, traits: _Traits, number: int) -> _Element:
+    tag, is_whole_page = traits.tag, traits.tag in ("html", "body")
+    zone = parent.zone if is_whole_page else _zone_of(parent.zone, traits)
     is_link, is_hidden = parent.is_link or traits.is_link, parent.is_hidden or traits.is_hidden
     if tag not in _BLOCKS:
         # Furniture within a line has no block of its own that could be judged later.
-        return _Element(tag, *parent[1:5], is_link, is_hidden or zone == FURNITURE != parent.zone)
-    container = parent.container if tag in _TEXT_BLOCKS else position
-    return _Element(tag, tag, zone, zlib.crc32(traits.slot_name, parent.slot), container, parent.is_link, is_hidden)
+        return _Element(tag, *parent[1:-2], is_link, is_hidden or zone == FURNITURE != parent.zone)
+    division = (parent.container, parent.depth) if tag in _TEXT_BLOCKS else (number, parent.depth + 1)
+    marks = parent.marks | HEADING * (tag == "h1") | DOUBTFUL * bool(traits.names)
+    if is_whole_page or traits.claim != UNMARKED:
+        marks = 0
+    slot = zlib.crc32(traits.slot_name, parent.slot)
+    return _Element(tag, tag, zone, slot, *division, marks, parent.is_link, is_hidden)
 
 
 def _traits_of(tag: str, attributes: str) -> _Traits:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    labels = " ".join(values[name] for name in ("class", "id", "role") if name in values)
+    labels = " ".join(values[name] for name in ("class", "id", "role") if name in values).split()
+    parts = (set(map(str.lower, _NAME_PART.findall(label))) for label in labels)
     roles = tag, values.get("role")
     is_article = "article" in roles or values.get("itemprop") == "articleBody"
     return _Traits(
         tag=tag,
         has_content=tag not in _VOID and not (tag in _INVISIBLE and attributes.endswith("/")),
-        furniture_names=_FURNITURE_NAMES.intersection(map(str.lower, _NAME_PART.findall(labels))) | _FURNITURE & {tag},
+        names=frozenset().union(*(words for words in parts if words <= _KNOWN_NAMES)) - _FILLER_NAMES,
         claim=ARTICLE if is_article else MAIN if "main" in roles else UNMARKED,
         slot_name=f"{tag}.{values.get('class', '')}".encode(),
         is_link="href" in values,
@@ -170,9 +213,12 @@ def _traits_of(tag: str, attributes: str) -> _Traits:
 
 
 def _zone_of(outer: int, traits: _Traits) -> int:
-    # An article's own header holds its headline.
-    if traits.furniture_names and not (outer == ARTICLE and traits.furniture_names == {"header"}):
-        return FURNITURE
+    is_foreign = not traits.names.isdisjoint(_FOREIGN_NAMES)
     if traits.claim == ARTICLE:
-        return ARTICLE if outer >= UNMARKED else ENCLOSED
-    return max(outer, MAIN) if traits.claim == MAIN else outer
+        return ARTICLE if outer >= UNMARKED and not is_foreign else ENCLOSED
+    if traits.claim == MAIN:
+        return max(outer, MAIN)
+    # An article's own header holds its headline.
+    is_by_tag = traits.tag in _FURNITURE and not (outer >= MAIN and traits.tag == "header")
+    is_by_name = traits.names and (outer < MAIN or (outer < ARTICLE and traits.names & _FRAME_NAMES))
+    return FURNITURE if is_foreign or is_by_tag or is_by_name else outer

@@ -2,47 +2,60 @@
 
 Each page becomes a stream of words, with tokens for the markup before each block. A suffix array over a host's
 streams tells on how many distinct pages each passage stands. Blocks that such repeats cover are boilerplate, and
-the unique run around the division in which the host's pages differ most is kept. A host that is too large for one
-task has a suffix array for each group of its pages, and the groups learn of each other's repeats (``passages``).
+the unique runs where the host's pages differ most are kept. A host that is too large for one task has a suffix
+array for each group of its pages, and the groups learn of each other's repeats (``passages``).
 
-Repetition alone cannot judge everything: a host may have one page, comments and adverts can be unique, and
-articles quote each other. So what the markup declares to be furniture goes as well, and within the body of the
-article only what most of the host's pages repeat is removed.
+None of that needs meaningful markup. But repetition cannot judge everything: a host may have one page, comments
+and adverts can be unique, and articles quote each other. So elements such as ``<nav>`` and names such as
+``comments`` are heeded, and within the body of the article only what most of the host's pages repeat is removed.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidebook.llm import tallies
 from tidebook.llm.arrays import offsets_of, row_numbers, text_slices
 from tidebook.llm.columns import map_texts, or_empty
-from tidebook.llm.html_blocks import ARTICLE, ENCLOSED, MAIN, UNMARKED, Block, parse_pages
+from tidebook.llm.html_blocks import ARTICLE, DOUBTFUL, ENCLOSED, HEADING, MAIN, TITLE, UNMARKED, Block, parse_pages
 from tidebook.llm.passages import Passages, list_passages, shared_passages, sharing_between_groups
 from tidebook.llm.suffix_array import sharing_streams
 from tidebook.llm.words import AT_WHITE_SPACE, hash_each, scramble, split_words
-from tidebook.operators.joins import lookup, measured_lookup
+from tidebook.llm.workers import tidily
+from tidebook.operators.joins import lookup, measured_lookup, union_all
 from tidebook.session import write_scratch
 
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 # The markup around a block counts as this many tokens, so that even a block of one word can be a long repeat.
 _MARKUP_TOKENS = 3
-# A block belongs to the host's template if this share of the pages repeat it, and at least this many.
-_TEMPLATE_SHARE, _TEMPLATE_PAGES = 0.7, 5
+# A repeat within the article's body belongs to the template if it is on over this share of the host's pages. Two
+# unseen pages count as lacking it, because a few articles may well all quote the same paragraph.
+_TEMPLATE_PERCENT, _UNSEEN_PAGES = 60, 2
 # Markup is believed about where the article is if it encloses this share of the page's own text.
 _MIN_ZONE_SHARE = 0.2
+# Without such markup, a division is part of the article if it has this share of the own text of the heaviest.
+_MIN_PEER_SHARE = 0.5
 # Weights are summed over a host in whole fractions of a character, which add up alike in any order.
 _UNITS_PER_CHAR = 2**16
+# Slots have 32 bits. Under this key beside them, the groups of a host count their distinct pages.
+_STREAMS_KEY = 2**32
+_PARSED = "lines binary, layout binary"
 _RESULTS = "text string, n_blocks long, n_repeated_blocks long"
-_COMPARED = "host long, stream long, variant long, sharing array<long>, own_text map<long, long>"
+# A row of a large host is a page, the model of several pages that are alike, or just the id of one of those.
+_PAGE, _MODEL, _COPY = range(3)
+
+# A page's compressed ``lines`` and ``layout``.
+Variant = tuple[bytes, bytes]
 
 
 def extract_main_text(
@@ -52,8 +65,8 @@ def extract_main_text(
 
     Blocks are joined by line feeds. A repeat has at least ``min_repeat_tokens``. A large host is dealt by hash
     into groups of about ``group_pages`` pages or ``group_bytes`` of markup. These only divide the work: repeats,
-    pages and own text are counted over the whole host. The visible text is shuffled, that of large hosts twice
-    unless their counts are small enough to broadcast, and so are fingerprints of the large hosts' passages.
+    pages and own text are counted over the whole host. Each page is parsed once and its visible text is shuffled
+    once, and so are fingerprints of the large hosts' passages.
 
     Null, empty and textless pages give an empty text. Copies of a page count as one, so they keep their text.
     A page without a host is compared with no other. Broken markup is read as far as it goes.
@@ -65,33 +78,27 @@ def extract_main_text(
     hosts = pages.select(host, "html").groupBy("host").agg(pieces.alias("groups"))
     large_hosts = write_scratch(hosts.where("groups > 1"))
 
-    def extract(group: pa.Table) -> pa.Table:
-        return _extract(group, min_repeat_tokens)
-
-    rows = pages.select("page_id", "url", "html", host)
+    rows = pages.select(F.struct("page_id", "url").alias("page"), "html", host)
     small, large = (measured_lookup(rows, large_hosts, ["host"], how) for how in ("left_anti", "inner"))
-    evidence = write_scratch(_host_wide_evidence(large, min_repeat_tokens))
-    informed = measured_lookup(_parsed(large).withColumn("variant", _variant()), evidence, ["host", "variant"], "left")
-    results = f"{rows.select('page_id', 'url').schema.toDDL()}, {_RESULTS}"
-    of_small_hosts = _parsed(small).groupBy("host").applyInArrow(extract, results)
-    return of_small_hosts.union(informed.mapInArrow(_extract_by_evidence, results))
-
+    page = f"page {rows.schema['page'].dataType.simpleString()}"
+    texts = union_all(_of_small_hosts(small, page, min_repeat_tokens), _of_large_hosts(large, page, min_repeat_tokens))
+    return texts.select("page.*", "text", "n_blocks", "n_repeated_blocks")
 
-def _parsed(pages: DataFrame) -> DataFrame:
-    parsed = map_texts("html", lambda: _parse, "lines binary, layout binary").alias("parsed")
-    return pages.select("page_id", "url", "host", parsed).select("page_id", "url", "host", "parsed.*")
 
+def _of_small_hosts(pages: DataFrame, page: str, min_repeat_tokens: int) -> DataFrame:
+    def extract(host: pa.Table) -> pa.Table:
+        variants = _variants_in(host)
+        sharing = _Streams(variants).sharing_pages(min_repeat_tokens)
+        read = _read_pages(variants, sharing)
+        return pa.table({"page": host["page"]} | _results(host, read, _own_text_by_slot(read), len(sharing)))
 
-def _variant() -> Column:
-    """A hash that is the same for pages that read alike and are marked up alike."""
-    return F.xxhash64("lines", "layout")
+    parsed = map_texts("html", lambda: _parse, _PARSED).alias("parsed")
+    by_host = pages.select("page", "host", parsed).select("page", "host", "parsed.*").groupBy("host")
+    return by_host.applyInArrow(extract, f"{page}, {_RESULTS}")
 
 
-def _host_wide_evidence(pages: DataFrame, min_repeat_tokens: int) -> DataFrame:
-    """For each ``host`` and ``variant``, the pages ``sharing`` each block, of the host's ``n_streams``.
-
-    ``own_text`` has the own text of all the host's pages in each slot in which the variant has some.
-    """
+def _of_large_hosts(pages: DataFrame, page: str, min_repeat_tokens: int) -> DataFrame:
+    """The groups are read several times from one shuffle. In between, they exchange only counts."""
 
     def passages_of(group: pa.Table) -> Passages:
         streams = _Streams(_variants_in(group))
@@ -100,124 +107,127 @@ def _host_wide_evidence(pages: DataFrame, min_repeat_tokens: int) -> DataFrame:
     def compare(group: pa.Table, shared: pa.Table) -> pa.Table:
         return _compare(group, shared, min_repeat_tokens)
 
-    # Pages that read alike meet in one group, so the groups' counts add up. All passes read this one shuffle.
+    def extracted(kind: int) -> DataFrame:
+        def extract(group: pa.Table, totals: pa.Table) -> pa.Table:
+            return _extract(group, totals, kind)
+
+        return informed.applyInArrow(extract, f"{identity}, {_RESULTS}")
+
+    def list_copies(group: pa.Table) -> pa.Table:
+        return group.filter(pc.equal(group["kind"], _COPY)).select(["page", "host", "variant"])
+
+    # Pages that read alike meet in one group, so the groups' counts add up. What a row becomes depends on its
+    # slice, and sorting gives a repeated task the same slices.
+    identity = f"{page}, host long, variant long"
     groups = (
-        pages.select("host", "groups", "html")
-        .mapInArrow(_parse_without_copies, "host long, groups long, lines binary, layout binary")
-        .withColumns({"stream": F.xxhash64("lines"), "variant": _variant()})
-        .withColumn("group", F.pmod("stream", "groups"))
+        pages.select("page", "host", "groups", "html")
+        .sortWithinPartitions(F.xxhash64("html"), "page")
+        .mapInArrow(tidily(_parse_apart_from_copies), f"{identity}, groups long, {_PARSED}, kind byte")
+        .withColumn("group", F.expr(f"pmod(if(kind = {_COPY}, xxhash64(page), xxhash64(lines)), groups)"))
         .repartition("host", "group")
         .groupBy("host", "group")
     )
-    compared = write_scratch(groups.cogroup(shared_passages(groups, passages_of)).applyInArrow(compare, _COMPARED))
-    sizes = compared.groupBy("host").agg(F.count_distinct("stream").alias("n_streams"))
-    slots = compared.selectExpr("host", "variant", "explode(own_text) AS (slot, weight)")
-    totals = slots.groupBy("host", "slot").agg(F.sum("weight").alias("total"))
-    own_text = (
-        lookup(slots, totals, ["host", "slot"])
-        .groupBy("host", "variant")
-        .agg(F.expr("map_from_entries(collect_set(struct(slot, total))) AS own_text"))
-    )
-    return lookup(compared.drop("stream", "own_text"), sizes, ["host"]).join(own_text, ["host", "variant"], "left")
-
-
-def _read_blocks(pages: pa.Array) -> Iterator[list[Block]]:
-    encoded = pages.cast(pa.large_binary()).fill_null(b"").to_pylist()
-    return parse_pages(page.decode("utf-8-sig", "replace") for page in encoded)
-
-
-def _lines(blocks: list[Block]) -> bytes:
-    return "\n".join(block.text for block in blocks).encode()
+    compared = groups.cogroup(shared_passages(groups, passages_of)).applyInArrow(compare, tallies.TALLIES)
+    informed = groups.cogroup(tallies.exchange(compared, min_groups=1))
+    copies = lookup(groups.applyInArrow(list_copies, identity), extracted(_MODEL).drop("page"), ["host", "variant"])
+    return union_all(extracted(_PAGE), copies)
 
 
 def _parse(pages: pa.Array) -> pa.Array:
-    """Each page's blocks in a compact form: their texts as compressed ``lines``, their other fields as a matrix."""
-    lines, layouts, compressor = [], [], zstandard.ZstdCompressor(level=1)
-    for blocks in _read_blocks(pages):
-        lines.append(compressor.compress(_lines(blocks)))
-        layouts.append(np.array([block[1:] for block in blocks], np.uint32).tobytes())
+    """Each page's blocks in a compact form: their texts as ``lines``, and their other fields as a matrix."""
+    lines, layouts, compressor = [], [], zstandard.ZstdCompressor(level=3)
+    encoded = pages.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    for blocks in parse_pages(page.decode("utf-8-sig", "replace") for page in encoded):
+        lines.append(compressor.compress("\n".join(block.text for block in blocks).encode()))
+        layouts.append(compressor.compress(np.array([block[1:] for block in blocks], np.uint32).tobytes()))
     return pa.StructArray.from_arrays([pa.array(lines), pa.array(layouts)], ["lines", "layout"])
 
 
-def _parse_without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The copies within a slice become one row, so that a much copied page does not swamp its group."""
+def _parse_apart_from_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The copies within a slice send one model to their group, so that a much copied page does not swamp it."""
     for batch in batches:
         for part in text_slices(batch["html"]):
-            rows = batch[part]
-            lines, layout = _parse(rows["html"]).flatten()
-            parsed = pa.table({"host": rows["host"], "groups": rows["groups"], "lines": lines, "layout": layout})
-            yield from _distinct_rows(parsed).to_batches()
-
-
-def _distinct_rows(rows: pa.Table) -> pa.Table:
-    return rows.group_by(rows.column_names, use_threads=False).aggregate([])
+            page, host, groups, html = batch[part].columns
+            lines, layout = _parse(html).flatten()
+            variant = (scramble(hash_each(lines)) + hash_each(layout)).view(np.int64) ^ host.to_numpy()
+            _, firsts, kinds, copies = np.unique(variant, return_index=True, return_inverse=True, return_counts=True)
+            known = {"page": page, "host": host, "variant": pa.array(variant), "groups": groups}
+            known |= {"lines": lines, "layout": layout}
+            for kind, rows, left_out in (
+                (_PAGE, firsts[copies == 1], ["variant"]),
+                (_MODEL, firsts[copies > 1], ["page"]),
+                (_COPY, np.flatnonzero(copies[kinds] > 1), ["lines", "layout"]),
+            ):
+                columns = {name: values.take(rows) for name, values in known.items()}
+                blanks = {name: pa.nulls(len(rows), known[name].type) for name in left_out}
+                yield pa.record_batch(columns | blanks | {"kind": np.full(len(rows), kind, np.int8)})
 
 
 def _blocks_of(lines: bytes, layout: bytes) -> list[Block]:
-    fields = np.frombuffer(layout, np.uint32).reshape(-1, len(Block._fields) - 1).tolist()
-    return [Block(text, *rest) for text, rest in zip(zstandard.decompress(lines).decode().split("\n"), fields)]
+    fields = np.frombuffer(zstandard.decompress(layout), np.uint32).reshape(-1, len(Block._fields) - 1)
+    return list(map(Block, zstandard.decompress(lines).decode().split("\n"), *fields.T.tolist()))
 
 
-def _rows_of(pages: pa.Table | pa.RecordBatch) -> list[tuple[bytes, bytes]]:
-    return list(zip(pages["lines"].to_pylist(), pages["layout"].to_pylist()))
+def _rows_of(pages: pa.Table) -> list[Variant]:
+    return list(zip(pages["lines"].drop_null().to_pylist(), pages["layout"].drop_null().to_pylist()))
 
 
-def _variants_in(group: pa.Table) -> dict[tuple[bytes, bytes], list[Block]]:
+def _variants_in(group: pa.Table) -> dict[Variant, list[Block]]:
     return {row: _blocks_of(*row) for row in sorted(set(_rows_of(group)))}
 
 
-def _compare(group: pa.Table, shared: pa.Table, min_repeat_tokens: int) -> pa.Table:
-    """Compare each variant in a group with the rest of its host."""
-    group = _distinct_rows(group)
-    blocks, rows = _variants_in(group), _rows_of(group)
-    sharing = _Streams(blocks).sharing_pages(min_repeat_tokens, shared)
-    own_text = [list(_Page(blocks[row], sharing[row[0]]).own_text_by_slot().items()) for row in rows]
-    found = {
-        "sharing": pa.array([sharing[lines] for lines, _ in rows], pa.list_(pa.int64())),
-        "own_text": pa.array(own_text, pa.map_(pa.int64(), pa.int64())),
-    }
-    return pa.table({name: group[name] for name in ("host", "stream", "variant")} | found)
+def _read_pages(variants: dict[Variant, list[Block]], sharing: dict[bytes, list[int]]) -> dict[Variant, _Page]:
+    return {(lines, layout): _Page(blocks, sharing[lines]) for (lines, layout), blocks in variants.items()}
 
 
-def _extract(host: pa.Table, min_repeat_tokens: int) -> pa.Table:
-    """The results for all pages of a small host."""
-    blocks, rows = _variants_in(host), _rows_of(host)
-    sharing = _Streams(blocks).sharing_pages(min_repeat_tokens)
-    pages = {row: _Page(page, sharing[row[0]]) for row, page in blocks.items()}
-    own_text_by_slot: Counter[int] = Counter()
+def _own_text_by_slot(pages: dict[Variant, _Page]) -> Counter[int]:
+    totals: Counter[int] = Counter()
     for page in pages.values():
-        own_text_by_slot.update(page.own_text_by_slot())
-    texts = {row: page.main_text(own_text_by_slot, len(sharing)) for row, page in pages.items()}
-    return pa.table(_results(host, [texts[row] for row in rows], [sharing[lines] for lines, _ in rows]))
-
-
-def _extract_by_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The results for pages of large hosts, each of which comes with what is known of its host."""
-    for batch in batches:
-        for part in text_slices(batch["lines"]):
-            rows = batch[part]
-            sharing, own_text, n_streams = (rows[name].to_pylist() for name in ("sharing", "own_text", "n_streams"))
-            texts = [
-                _Page(_blocks_of(*row), counts).main_text(dict(weights or ()), size)
-                for row, counts, weights, size in zip(_rows_of(rows), sharing, own_text, n_streams)
-            ]
-            yield pa.record_batch(_results(rows, texts, sharing))
+        totals.update(page.own_text_by_slot())
+    return totals
 
 
-def _results(pages: pa.Table | pa.RecordBatch, texts: list[str], sharing: list[list[int]]) -> dict[str, Iterable]:
+def _compare(group: pa.Table, shared: pa.Table, min_repeat_tokens: int) -> pa.Table:
+    """A group's part of the host's totals, and a note of how many of the host's pages share each of its blocks."""
+    variants = _variants_in(group)
+    sharing = _Streams(variants).sharing_pages(min_repeat_tokens, shared)
+    totals = {**_own_text_by_slot(_read_pages(variants, sharing)), _STREAMS_KEY: len(sharing)}
+    keys, counts = np.array(sorted(totals.items()), np.uint64).T
+    note = tallies.note_to_self(group, np.fromiter(chain.from_iterable(sharing.values()), np.int64))
+    return pa.concat_tables([tallies.in_buckets(group, keys, counts, _STREAMS_KEY.bit_length()), note])
+
+
+def _extract(group: pa.Table, answers: pa.Table, kind: int) -> pa.Table:
+    """The results for a group's rows of one kind, from what has become of the tallies of :func:`_compare`."""
+    rows, is_note = group.filter(pc.equal(group["kind"], kind)), pc.less(answers["bucket"], 0)
+    if kind == _MODEL:
+        rows = rows.take(np.unique(rows["variant"], return_index=True)[1])
+    keys, counts, _ = tallies.unpack(answers.filter(pc.invert(is_note)))
+    totals, note = dict(zip(keys.tolist(), counts.tolist())), iter(tallies.unpack(answers.filter(is_note))[1].tolist())
+    variants = _variants_in(group) if len(rows) else {}
+    sizes = {lines: len(blocks) for (lines, _), blocks in variants.items()}
+    read = _read_pages(variants, {lines: list(islice(note, size)) for lines, size in sizes.items()})
+    identity = {name: rows[name] for name in ("page", "host", "variant")}
+    return pa.table(identity | _results(rows, read, totals, totals[_STREAMS_KEY]))
+
+
+def _results(
+    rows: pa.Table, pages: dict[Variant, _Page], own_text_by_slot: dict[int, int], n_streams: int
+) -> dict[str, pa.Array]:
+    variants = _rows_of(rows)
+    texts = {variant: pages[variant].main_text(own_text_by_slot, n_streams) for variant in set(variants)}
+    sharing = [pages[variant].sharing for variant in variants]
     return {
-        "page_id": pages["page_id"],
-        "url": pages["url"],
-        "text": texts,
-        "n_blocks": list(map(len, sharing)),
-        "n_repeated_blocks": [sum(count > 1 for count in counts) for counts in sharing],
+        "text": pa.array([texts[variant] for variant in variants], pa.string()),
+        "n_blocks": pa.array(map(len, sharing), pa.int64()),
+        "n_repeated_blocks": pa.array([sum(count > 1 for count in counts) for counts in sharing], pa.int64()),
     }
 
 
 class _Streams:
     """The tokens of pages, end to end. Pages that read alike are one stream, even if their markup differs."""
 
-    def __init__(self, variants: dict[tuple[bytes, bytes], list[Block]]) -> None:
+    def __init__(self, variants: dict[Variant, list[Block]]) -> None:
         self._pages = {lines: page for (lines, _), page in variants.items()}
         blocks = [block for page in self._pages.values() for block in page]
         self._words = split_words(pa.array([block.text for block in blocks], pa.large_string()), AT_WHITE_SPACE)
@@ -262,58 +272,76 @@ class _Page:
     """A page's blocks, each with the number of pages that share it. Blocks are referred to by their place."""
 
     def __init__(self, blocks: list[Block], sharing: list[int]) -> None:
-        self._blocks, self._sharing = blocks, sharing
+        self._blocks, self.sharing = blocks, sharing
         # A page's own text: links do not count, and what several pages share counts for each in part.
         self._own = [(len(block.text) - block.link_chars) / count for block, count in zip(blocks, sharing)]
-        self._zone, self._region = self._likeliest_zone()
-        containers = defaultdict(list)
-        for at in self._region:
-            if self._own[at]:
-                containers[blocks[at].container].append(at)
-        self.divisions = [
-            _Division(self._weight(members), blocks[max(members, key=self._own.__getitem__)].slot, members)
-            for members in containers.values()
-        ]
+        zone, self._region = self._likeliest_zone()
+        self._divisions = self._list_divisions() if zone == UNMARKED else []
 
     def own_text_by_slot(self) -> dict[int, int]:
         """Of the divisions with the same slot, such as comments, only the heaviest counts."""
-        return {division.slot: round(division.weight * _UNITS_PER_CHAR) for division in sorted(self.divisions)}
+        return {division.slot: round(division.weight * _UNITS_PER_CHAR) for division in sorted(self._divisions)}
 
     def main_text(self, own_text_by_slot: dict[int, int], n_streams: int) -> str:
-        template_pages = max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * n_streams)
         run = body = self._region
-        if self._zone not in (ARTICLE, ENCLOSED) and self.divisions:
-            body = max(self.divisions, key=lambda division: (own_text_by_slot[division.slot], division)).members
-            run = self._run_around(body)
-        template = {at for at in body if self._sharing[at] >= template_pages}
+        if self._divisions:
+            heaviest = max(self._divisions, key=lambda division: (own_text_by_slot[division.slot], division))
+            enough = _MIN_PEER_SHARE * own_text_by_slot[heaviest.slot]
+            peers = [at for each in self._divisions if own_text_by_slot[each.slot] >= enough for at in each.members]
+            body, run = heaviest.members, self._run_around(heaviest.members, peers)
+        template = {at for at in body if 100 * self.sharing[at] > _TEMPLATE_PERCENT * (n_streams + _UNSEEN_PAGES)}
         # If most of the article is on most pages, these are versions of one article.
         if 2 * self._length(template) >= self._length(body):
             template = set()
-        spared = {at for at in body if at not in template and (self._sharing[at] == 1 or self._is_prose(at))}
+        trusted = (at for at in body if at not in template and self._blocks[at].marks != DOUBTFUL)
+        spared = {at for at in trusted if self.sharing[at] == 1 or self._is_prose(at)}
         return "\n".join(self._blocks[at].text for at in run if at in spared or self._is_unique_prose(at))
 
     def _likeliest_zone(self) -> tuple[int, list[int]]:
         """The narrowest zone that the markup credibly claims for the article, and the blocks within it."""
-        zones = (ARTICLE, MAIN, UNMARKED, ENCLOSED)
+        zones = (ARTICLE, MAIN, UNMARKED)
         regions = {zone: [at for at, block in enumerate(self._blocks) if block.zone >= zone] for zone in zones}
+        enclosed = [at for at, block in enumerate(self._blocks) if block.zone == ENCLOSED]
+        if enclosed and not regions[MAIN] and not any(map(self._is_unique_prose, regions[UNMARKED])):
+            return ENCLOSED, enclosed
         enough = _MIN_ZONE_SHARE * self._weight(regions[UNMARKED])
         credible = ((zone, region) for zone, region in regions.items() if region and self._weight(region) >= enough)
         return next(credible, (UNMARKED, []))
 
-    def _run_around(self, body: list[int]) -> list[int]:
-        """From the unique blocks that lead up to the body, such as its headline, to the last one marked up like it."""
-        slots = {self._blocks[at].slot for at in body}
-        alike = body + [at for at in self._region if self._blocks[at].slot in slots and self._is_unique_prose(at)]
-        first, last = min(alike), max(alike)
-        while first and self._blocks[first - 1].zone >= self._zone and self._is_unique_prose(first - 1):
+    def _list_divisions(self) -> list[_Division]:
+        """The divisions that could be the article's body, which does not lie before the page's title."""
+        title = next((at for at in self._region if self._blocks[at].marks & TITLE), -1)
+        containers = defaultdict(list)
+        for at in self._region:
+            if self._own[at]:
+                containers[self._blocks[at].container].append(at)
+        candidates = [members for members in containers.values() if members[-1] > title] or containers.values()
+        return [
+            _Division(self._weight(members), self._blocks[max(members, key=self._own.__getitem__)].slot, members)
+            for members in candidates
+        ]
+
+    def _run_around(self, body: list[int], peers: list[int]) -> list[int]:
+        """The body with all that is nested in it, and out to the furthest unique blocks that are its peers or are
+        marked up like it. The unique blocks that lead up to these belong to it too, but none before its headline.
+        """
+        blocks, slots = self._blocks, {self._blocks[at].slot for at in body}
+        alike = chain(peers, (at for at in self._region if blocks[at].slot in slots))
+        anchors = [*body, *filter(self._is_unique_prose, alike)]
+        first, last = min(anchors), max(anchors)
+        while first and blocks[first - 1].zone >= UNMARKED and self._is_unique_prose(first - 1):
             first -= 1
-        return [at for at in self._region if first <= at <= last]
+        headline = max((at for at in self._region if at <= body[0] and blocks[at].marks & (HEADING | TITLE)), default=0)
+        end = body[-1]
+        while end + 1 < len(blocks) and blocks[end + 1].shared_depth >= blocks[body[0]].depth:
+            end += 1
+        return [at for at in self._region if max(first, headline) <= at <= max(last, end)]
 
     def _is_prose(self, at: int) -> bool:
         return 2 * self._blocks[at].link_chars < len(self._blocks[at].text)
 
     def _is_unique_prose(self, at: int) -> bool:
-        return self._sharing[at] == 1 and self._is_prose(at)
+        return self.sharing[at] == 1 and self._is_prose(at)
 
     def _weight(self, places: Iterable[int]) -> float:
         return sum(self._own[at] for at in places)

@@ -13,21 +13,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import GroupedData
 
-from tidebook.llm.arrays import distinct, ranges, row_sums, run_offsets
+from tidebook.llm.arrays import distinct, ranges
+from tidebook.llm.tallies import MIN_KEY_BITS, TALLIES, exchange, find, in_buckets
 from tidebook.llm.words import shingle
 
-# Leading bits for one group. Each doubling of the groups adds one, so that chance agreements stay as rare.
-_PREFIX_BITS = 22
-# One task adds up about as many fingerprints as this many groups have.
-_GROUPS_PER_BUCKET = 4
-_TALLIES = "host long, group long, bucket long, keys binary, counts binary"
-_TALLY_SCHEMA = pa.schema(
-    {"host": pa.int64(), "group": pa.int64(), "bucket": pa.int64(), "keys": pa.binary(), "counts": pa.binary()}
-)
-
 
 class Passages(NamedTuple):
     """Passage ``i`` begins at token ``starts[i]``. Those of stream ``s`` are from ``offsets[s]`` on."""
@@ -55,23 +46,23 @@ def shared_passages(groups: GroupedData, passages_of: Callable[[pa.Table], Passa
     def prefixes(group: pa.Table) -> pa.Table:
         bits = _prefix_bits(group)
         keys = distinct(passages_of(group).fingerprints >> np.uint64(64 - bits))
-        return _in_buckets(group, keys, np.zeros_like(keys), bits)
+        return in_buckets(group, keys, np.zeros_like(keys), bits)
 
     def candidates(group: pa.Table, agreeing: pa.Table) -> pa.Table:
         fingerprints, _, offsets = passages_of(group)
-        once_a_stream = np.concatenate([distinct(fingerprints[start:stop]) for start, stop in pairwise(offsets)])
-        keys, counts = np.unique(once_a_stream, return_counts=True)
-        found, _ = _find(keys >> np.uint64(64 - _prefix_bits(group)), agreeing)
-        return _in_buckets(group, keys[found], counts[found], 64)
+        once_a_stream = (distinct(fingerprints[start:stop]) for start, stop in pairwise(offsets))
+        keys, counts = np.unique(np.concatenate([fingerprints[:0], *once_a_stream]), return_counts=True)
+        found, _ = find(keys >> np.uint64(64 - _prefix_bits(group)), agreeing)
+        return in_buckets(group, keys[found], counts[found], 64)
 
-    agreeing = _exchange(groups.applyInArrow(prefixes, _TALLIES))
-    return _exchange(groups.cogroup(agreeing).applyInArrow(candidates, _TALLIES))
+    agreeing = exchange(groups.applyInArrow(prefixes, TALLIES), min_groups=2)
+    return exchange(groups.cogroup(agreeing).applyInArrow(candidates, TALLIES), min_groups=2)
 
 
 def sharing_between_groups(hashes: np.ndarray, offsets: np.ndarray, width: int, shared: pa.Table) -> np.ndarray:
     """For each token of a group, the most streams that have one of the ``shared`` passages around it, or 1."""
     passages, covering = list_passages(hashes, offsets, width), np.ones(len(hashes), np.int64)
-    found, counts = _find(passages.fingerprints, shared)
+    found, counts = find(passages.fingerprints, shared)
     for distance in range(width):
         places = passages.starts[found] + distance
         covering[places] = np.maximum(covering[places], counts)
@@ -79,69 +70,5 @@ def sharing_between_groups(hashes: np.ndarray, offsets: np.ndarray, width: int,
 
 
 def _prefix_bits(group: pa.Table) -> int:
-    return _PREFIX_BITS + group["groups"][0].as_py().bit_length()
-
-
-def _in_buckets(group: pa.Table, keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.Table:
-    """A group's sorted keys of so many bits and their counts, as one row for each range of keys."""
-    host, number, n_groups = (group[name][0].as_py() for name in ("host", "group", "groups"))
-    leading = (keys >> np.uint64(bits - _PREFIX_BITS)).astype(np.int64)
-    buckets = leading * -(-n_groups // _GROUPS_PER_BUCKET) >> _PREFIX_BITS
-    rows = [
-        {"host": host, "group": number, "bucket": buckets[start], **_pack(keys[start:stop], counts[start:stop])}
-        for start, stop in pairwise(run_offsets(buckets))
-    ]
-    return pa.Table.from_pylist(rows, _TALLY_SCHEMA)
-
-
-def _exchange(tallies: DataFrame) -> GroupedData:
-    return tallies.groupBy("host", "bucket").applyInArrow(_add_up, _TALLIES).groupBy("host", "group")
-
-
-def _add_up(bucket: pa.Table) -> pa.Table:
-    """Each group's row with only the keys that another has too, and with the sums of their counts."""
-    keys, counts, senders = _unpack(bucket)
-    runs = run_offsets(keys)
-    sizes = np.diff(runs)
-    totals, kept = np.repeat(row_sums(counts, runs), sizes), np.flatnonzero(np.repeat(sizes > 1, sizes))
-    kept = kept[np.argsort(senders[kept], kind="stable")]
-    addresses = bucket.select(["host", "group", "bucket"]).to_pylist()
-    answers = (kept[start:stop] for start, stop in pairwise(run_offsets(senders[kept])))
-    rows = [addresses[senders[places[0]]] | _pack(keys[places], totals[places]) for places in answers]
-    return pa.Table.from_pylist(rows, _TALLY_SCHEMA)
-
-
-def _find(keys: np.ndarray, tallies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the keys that the tallies hold, and their counts there."""
-    if not len(tallies):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    known, counts, _ = _unpack(tallies)
-    nearest = np.searchsorted(known[:-1], keys)
-    found = np.flatnonzero(known[nearest] == keys)
-    return found, counts[nearest[found]]
-
-
-def _pack(keys: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
-    return {"keys": _compress(np.diff(keys, prepend=np.uint64(0))), "counts": _compress(counts)}
-
-
-def _unpack(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All keys in order, their counts, and the rows that they come from."""
-    by_row = [np.cumsum(_decompress(gaps)) for gaps in tallies["keys"].to_pylist()]
-    counts = np.concatenate(list(map(_decompress, tallies["counts"].to_pylist()))).astype(np.int64)
-    keys, rows = np.concatenate(by_row), np.repeat(np.arange(len(by_row)), list(map(len, by_row)))
-    order = np.argsort(keys)
-    return keys[order], counts[order], rows[order]
-
-
-def _compress(numbers: np.ndarray) -> bytes:
-    """Byte plane by byte plane, so that the zeros that lead small numbers take no room."""
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    stream = zstandard.ZstdCompressor(level=1).compressobj(planes.size)
-    # In a block of its own, each plane gets the code that suits its bytes.
-    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join([*blocks, stream.flush()])
-
-
-def _decompress(planes: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(planes), np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+    """Each doubling of the groups adds a bit, so that chance agreements stay as rare."""
+    return MIN_KEY_BITS + group["groups"][0].as_py().bit_length()
