@@ -71,6 +71,10 @@ def test_hex_becomes_decimal_digits(spark, length):
     result = hex_to_digits(spark.createDataFrame(texts), "value", length)
     assert [row.value for row in result.collect()] == [*map(str, values), None]
 
+    signed = (value - 16**length * (2 * value >= 16**length) for value in values)
+    result = hex_to_digits(spark.createDataFrame(texts), "value", length, signed=True)
+    assert [row.value for row in result.collect()] == [*map(str, signed), None]
+
 
 def test_sums_of_products_are_exact_at_any_size(spark):
     random = Random(1)

@@ -1,6 +1,7 @@
 """Single logs: recorded ones decode to their known values, and bad ones are rejected for the right reason."""
 
 from dataclasses import replace
+from hashlib import sha3_256
 
 import pyarrow as pa
 import pytest
@@ -10,13 +11,12 @@ from pyspark.sql import functions as F
 from tests.support.chain import address, declaration, delivery, encode_log, pool_key, rollback, word
 from tests.support.rows import Row, frames, rows_of
 from tidebook.config import ZERO_ADDRESS, DEFAULT_CONTRACTS as CONTRACTS
-from tidebook.functions.keccak import hash_batch
+from tidebook.functions.keccak import hash_batch, sponge
 from tidebook.functions.pool_keys import pool_id, pool_key_hash, split_config
 from tidebook.ingest.backlog import Backlog
 from tidebook.ingest.decode import decode
 from tidebook.ingest.logs import checked_logs
 from tidebook.ingest.pools import find_pools, packed_pool_keys
-from tidebook.ingest.routes import EXTENSION_REGISTERED, TRANSFER
 from tidebook.sources.tables import Backup
 
 POOL = pool_key(address(1), address(2), 2**60, 0, CONTRACTS.twamm)
@@ -150,11 +150,16 @@ def test_an_extension_that_two_cores_have_registered_is_an_error(spark):
 
 
 def test_keccak_gives_the_published_digests():
-    digests = hash_batch(pa.array([b"", b"Transfer(address,address,uint256)", b"ExtensionRegistered(address)"]))
-    empty = "0xc5d2460186f7233c927e7db2dcc703c0e500b653ca82273b7bfad8045d85a470"
-    assert ["0x" + digest.hex() for digest in digests.to_pylist()] == [empty, TRANSFER, EXTENSION_REGISTERED]
-    with pytest.raises(ValueError, match="shorter"):
-        hash_batch(pa.array([bytes(136)]))
+    digests = hash_batch(pa.array([b"", b"Transfer(address,address,uint256)"]))
+    assert [digest.hex() for digest in digests.to_pylist()] == [
+        "c5d2460186f7233c927e7db2dcc703c0e500b653ca82273b7bfad8045d85a470",
+        "ddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef",
+    ]
+
+
+def test_with_the_standard_padding_the_sponge_is_sha3_at_any_length():
+    messages = [(bytes(range(256)) * 2)[:length] for length in range(420)]
+    assert sponge(messages, suffix=0x06).to_pylist() == [sha3_256(message).digest() for message in messages]
 
 
 def test_hashing_stored_pool_keys_gives_their_ids(spark, data_root):

@@ -43,22 +43,29 @@ def _digits(limbs: Sequence[str]) -> str:
     return f"concat(trim(LEADING '0' FROM concat({leading})), string({limbs[0]} % 10))"
 
 
-def hex_to_digits(rows: DataFrame, column: str, hex_length: int) -> DataFrame:
-    """Replace a column of ``hex_length`` bare hex digits by the same unsigned number in decimal digits."""
-    words = {}
+def hex_to_digits(rows: DataFrame, column: str, hex_length: int, signed: bool = False) -> DataFrame:
+    """Replace a column of ``hex_length`` bare hex digits by the same number in decimal digits.
+
+    A ``signed`` number is in two's complement: if it is negative, its size is one more than its inverted bits.
+    """
+    words, is_negative = {}, f"substring({column}, 1, 1) >= '8'"
     for place, end in enumerate(range(hex_length, 0, -_HEX_WORD)):
         start = max(end - _HEX_WORD, 0)
-        words[f"_word{place}"] = f"bigint(conv(substring({column}, {start + 1}, {end - start}), 16, 10))"
+        word = f"bigint(conv(substring({column}, {start + 1}, {end - start}), 16, 10))"
+        inverted = f"{16 ** (end - start) - (place > 0)} - {word}"
+        words[f"_word{place}"] = f"IF({is_negative}, {inverted}, {word})" if signed else word
     weights = {word: 16 ** (_HEX_WORD * place) for place, word in enumerate(words)}
     limbs = {}
     while any(weights.values()):
         limbs[f"_limb{len(limbs)}"] = " + ".join(f"{word} * {left % _BASE}" for word, left in weights.items() if left)
         weights = {word: left // _BASE for word, left in weights.items()}
-    others = [name for name in rows.columns if name != column]
+    others, digits = [name for name in rows.columns if name != column], _digits(list(limbs))
+    if signed:
+        digits = f"concat(IF({is_negative}, '-', ''), {digits})"
     return (
-        rows.selectExpr(*others, *_named(words))
-        .selectExpr(*others, *_named(limbs))
-        .selectExpr(*others, f"{_digits(list(limbs))} AS {column}")
+        rows.selectExpr(*rows.columns, *_named(words))
+        .selectExpr(*rows.columns, *_named(limbs))
+        .selectExpr(*others, f"{digits} AS {column}")
     )
 
 

@@ -45,20 +45,30 @@ def _permute(state: np.ndarray) -> np.ndarray:
     return state
 
 
+def sponge(messages: list[bytes], suffix: int) -> pa.Array:
+    """The 32-byte digests of messages whose padding begins with the byte ``suffix``."""
+    lengths = np.array([len(message) for message in messages], dtype=np.int64)
+    rows, last_blocks = np.arange(len(messages)), lengths // _RATE
+    width = _RATE * (last_blocks.max(initial=0) + 1)
+    joined = bytearray().join(message.ljust(width, b"\0") for message in messages)
+    padded = np.frombuffer(joined, dtype=np.uint8).reshape(len(messages), width)
+    padded[rows, lengths] ^= suffix
+    padded[rows, _RATE * (last_blocks + 1) - 1] ^= 0x80
+
+    lanes = np.zeros((25, len(messages)), np.uint64)
+    for number, block in enumerate(np.split(padded.view("<u8").T, width // _RATE)):
+        absorbed = lanes.copy()
+        absorbed[: _RATE // 8] ^= block
+        permuted = _permute(absorbed.reshape(5, 5, len(messages))).reshape(lanes.shape)
+        lanes = np.where(number <= last_blocks, permuted, lanes)
+    digests = pa.py_buffer(lanes[:4].T.astype("<u8").tobytes())
+    return pa.Array.from_buffers(pa.binary(32), len(messages), [None, digests]).cast(pa.binary())
+
+
 def hash_batch(messages: pa.Array) -> pa.Array:
-    """Digests of messages that fit one block of 136 bytes with their padding."""
-    lengths = np.array([len(message) for message in messages.to_pylist()], dtype=np.int64)
-    if (lengths >= _RATE).any():
-        raise ValueError(f"messages must be shorter than {_RATE} bytes")
-    padded = bytearray().join(message.ljust(200, b"\0") for message in messages.to_pylist())
-    blocks = np.frombuffer(padded, dtype=np.uint8).reshape(len(lengths), 200)
-    blocks[np.arange(len(lengths)), lengths] ^= 0x01
-    blocks[:, _RATE - 1] ^= 0x80
-    state = _permute(np.ascontiguousarray(blocks.view("<u8").T).reshape(5, 5, len(lengths)))
-    digests = pa.py_buffer(state[0, :4].T.astype("<u8").tobytes())
-    return pa.Array.from_buffers(pa.binary(32), len(lengths), [None, digests]).cast(pa.binary())
+    return sponge(messages.to_pylist(), suffix=0x01)
 
 
 def keccak256(message: Column) -> Column:
-    """The 32-byte digest of a binary column without nulls, whose values are at most 135 bytes long."""
+    """The 32-byte digest of a binary column of short values without nulls."""
     return F.arrow_udf(hash_batch, "binary")(message)

@@ -10,7 +10,6 @@ from tidebook.functions.binary import SQRT_RATIO_HEX_LENGTH
 from tidebook.functions.digits import hex_to_digits
 from tidebook.ingest.logs import EVENT_ID
 from tidebook.ingest.routes import Route, by_route, routes_named
-from tidebook.sources.schemas import FACTS
 
 # The fact tables that file an order's single value under one of two columns: the field, and the columns' stem.
 _SIDED_VALUES = {
@@ -25,6 +24,8 @@ def read_field(route: Route, name: str) -> str:
     match field_type.reads_as:
         case "identifier":
             return field.identifier()
+        case "boolean":
+            return field.is_nonzero()
         case "int" | "bigint":
             return f"CAST({field.integer(field_type.signed)} AS {field_type.reads_as})"
         case "fee":
@@ -39,31 +40,31 @@ def read_field(route: Route, name: str) -> str:
             return field.sqrt_ratio_hex()
 
 
-def decode(logs: DataFrame, routes: Sequence[str]) -> DataFrame:
+def decode(logs: DataFrame, routes: Sequence[str | Route]) -> DataFrame:
     """Replace the payload of valid logs by ``event_id`` and a column for every field of ``routes``.
 
     Fields that a row's own route does not have are null.
     """
     fields: dict[str, dict[str, str]] = {}
-    hex_lengths: dict[str, int] = {}
+    wide: dict[str, tuple[int, bool]] = {}
     for route in routes_named(routes):
         for name, field_type in route.fields.items():
             fields.setdefault(name, {})[route.name] = read_field(route, name)
             if field_type.reads_as == "digits":
-                hex_lengths[name] = 2 * field_type.size
+                wide[name] = 2 * field_type.size, field_type.signed
             elif field_type.reads_as == "sqrt_ratio":
-                hex_lengths[name] = SQRT_RATIO_HEX_LENGTH
+                wide[name] = SQRT_RATIO_HEX_LENGTH, False
 
     def value(choices: dict[str, str]) -> str:
         same_everywhere = len(choices) == len(routes) and len(set(choices.values())) == 1
-        return choices[routes[0]] if same_everywhere else by_route(choices)
+        return next(iter(choices.values())) if same_everywhere else by_route(choices)
 
     kept = [name for name in logs.columns if name not in {"payload", "data", "reason", *fields}]
     events = logs.selectExpr(
         f"{EVENT_ID} AS event_id", *kept, *(f"{value(choices)} AS {name}" for name, choices in fields.items())
     )
-    for name, hex_length in hex_lengths.items():
-        events = hex_to_digits(events, name, hex_length)
+    for name, (hex_length, signed) in wide.items():
+        events = hex_to_digits(events, name, hex_length, signed)
     return events
 
 
@@ -79,8 +80,6 @@ def on_sell_side(value: str, stem: str) -> list[str]:
 
 
 def fact_rows(logs: DataFrame, table: str) -> DataFrame:
-    """The accepted logs of one route as rows of its fact table."""
+    """The accepted logs of one route with the columns of its fact table, beside those that they have."""
     events = decode(logs, [table])
-    if table in _SIDED_VALUES:
-        events = events.selectExpr("*", *on_sell_side(*_SIDED_VALUES[table]))
-    return events.selectExpr(*FACTS[table].columns)
+    return events.selectExpr("*", *on_sell_side(*_SIDED_VALUES[table])) if table in _SIDED_VALUES else events

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidebook.config import Contracts
 from tidebook.ingest.messages import IS_DELIVERY
-from tidebook.ingest.routes import Route, by_route, routes_named
+from tidebook.ingest.routes import WORD, Route, by_route, routes_named
 
 LOG_KEY = ["seq", "log_position"]
 
@@ -31,10 +31,20 @@ def route_of(log: str, contracts: Contracts, routes: Sequence[str] | None = None
     return f"try_element_at(map({entries}), {signature})"
 
 
+def routed_log_count(contracts: Contracts) -> str:
+    """SQL for how many logs of a message have a route, rejected or not; 0 unless it is a delivery."""
+    routed = f"filter(logs, log -> {route_of('log', contracts)} IS NOT NULL)"
+    return f"bigint(IF({IS_DELIVERY}, coalesce(array_size({routed}), 0), 0))"
+
+
 def without_other_logs(messages: DataFrame, contracts: Contracts, routes: Sequence[str] | None = None) -> DataFrame:
     """Replace the logs outside ``routes`` by nulls, so that the others keep their places."""
-    wanted = F.expr(f"transform(logs, log -> IF({route_of('log', contracts, routes)} IS NULL, NULL, log))")
-    return messages.withColumn("logs", wanted)
+    return only_logs_matching(messages, route_of("log", contracts, routes))
+
+
+def only_logs_matching(messages: DataFrame, route: str) -> DataFrame:
+    """:func:`without_other_logs` for any SQL that gives the ``route`` of the struct ``log``."""
+    return messages.withColumn("logs", F.expr(f"transform(logs, log -> IF({route} IS NULL, NULL, log))"))
 
 
 def distinct_deliveries(messages: DataFrame, contracts: Contracts, routes: Sequence[str] | None = None) -> DataFrame:
@@ -44,6 +54,11 @@ def distinct_deliveries(messages: DataFrame, contracts: Contracts, routes: Seque
 
 def flatten_logs(messages: DataFrame, contracts: Contracts, routes: Sequence[str] | None = None) -> DataFrame:
     """One row for each log of each delivery row, with its ``route``, which is null outside ``routes``."""
+    return split_into_logs(messages, route_of("log", contracts, routes))
+
+
+def split_into_logs(messages: DataFrame, route: str) -> DataFrame:
+    """:func:`flatten_logs` for any SQL that gives the ``route`` of the struct ``log``."""
     return (
         messages.where(IS_DELIVERY)
         .selectExpr("seq", "block_number", "block_time", "posexplode(logs) AS (log_position, log)")
@@ -51,7 +66,7 @@ def flatten_logs(messages: DataFrame, contracts: Contracts, routes: Sequence[str
             *LOG_KEY,
             "block_number",
             "block_time",
-            f"{route_of('log', contracts, routes)} AS route",
+            f"{route} AS route",
             "lower(log.address) AS emitter",
             "log.topics",
             "log.data",
@@ -77,15 +92,12 @@ def _bytes_of(text: str, size: int | str) -> str:
 def _payload(routes: list[Route]) -> str:
     """SQL for the bytes that hold a log's fields; null if the log does not have its route's shape."""
 
-    def from_topics(route: Route) -> str:
-        count = len(route.fields)
-        words = ", ".join(
-            _bytes_of(f"get(topics, {place})", route.payload_size // count) for place in range(1, count + 1)
-        )
-        return f"IF(size(topics) = {count + 1} AND coalesce(data, '0x') IN ('0x', '0X'), concat({words}), NULL)"
+    def with_topics(route: Route) -> str:
+        words = (_bytes_of(f"get(topics, {place + 1})", WORD) for place in range(route.indexed_fields))
+        return f"IF(size(topics) = {route.indexed_fields + 1}, concat({', '.join(words)}, {data}), NULL)"
 
-    from_data = _bytes_of("data", by_route({route.name: str(route.payload_size) for route in routes}))
-    return by_route({route.name: from_topics(route) if route.in_topics else from_data for route in routes})
+    data = _bytes_of("coalesce(data, '0x')", by_route({route.name: str(route.data_size) for route in routes}))
+    return by_route({route.name: with_topics(route) if route.indexed_fields else data for route in routes})
 
 
 def _out_of_range(route: Route) -> str:
@@ -106,7 +118,11 @@ def checked_logs(messages: DataFrame, contracts: Contracts, routes: Sequence[str
     The reason is ``malformed`` or ``out_of_range``. This is a narrow transformation: copies of a
     message still give copies of its logs.
     """
-    chosen = routes_named(routes)
+    return check_shapes(flatten_logs(messages, contracts, routes), routes_named(routes))
+
+
+def check_shapes(logs: DataFrame, chosen: list[Route]) -> DataFrame:
+    """:func:`checked_logs` for logs that are already flat, and whose ``route`` is one of ``chosen`` or null."""
     has_event_key = (
         f"transaction_hash IS NOT NULL AND transaction_index BETWEEN 0 AND {MAX_INDEX}"
         f" AND event_index BETWEEN 0 AND {MAX_INDEX}"
@@ -120,4 +136,4 @@ def checked_logs(messages: DataFrame, contracts: Contracts, routes: Sequence[str
     # Binding the payload in a lambda parses it once, and the one-row generator keeps later filters from
     # undoing that. It also keeps all routes' checks out of one generated method too large to be compiled.
     checked = f"inline(transform(array({_payload(chosen)}), payload -> struct(payload AS payload, {reason} AS reason)))"
-    return flatten_logs(messages, contracts, routes).where("route IS NOT NULL").selectExpr("* EXCEPT (topics)", checked)
+    return logs.where("route IS NOT NULL").selectExpr("* EXCEPT (topics)", checked)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.ingest.backlog import Backlog
-from tidebook.ingest.logs import EVENT_ID, flatten_logs, route_of
+from tidebook.ingest.logs import EVENT_ID, flatten_logs, routed_log_count
 from tidebook.ingest.messages import IS_HEAD, headers
 from tidebook.ingest.reorgs import liveness, resolve_reorgs
 from tidebook.operators.ordered import BY_SEQ, latest, running
@@ -41,11 +41,10 @@ def changelog(backlog: Backlog) -> DataFrame:
 
 def delivery_metrics(backlog: Backlog) -> DataFrame:
     """For each delivery: logs routed, blocks deleted, lag, and which refreshes it calls for."""
-    routed = f"filter(logs, log -> {route_of('log', backlog.contracts)} IS NOT NULL)"
     data_messages = headers(
         backlog.messages.where("msg_type = 'data'"),
         F.expr(f"{IS_HEAD} AS is_head"),
-        F.expr(f"bigint(coalesce(array_size({routed}), 0)) AS events_processed"),
+        F.expr(f"{routed_log_count(backlog.contracts)} AS events_processed"),
         F.expr("unix_micros(received_at) - unix_micros(block_time) AS lag_micros"),
     )
     deletions = (

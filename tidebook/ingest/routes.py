@@ -1,39 +1,57 @@
-"""The sixteen kinds of log that are indexed: who emits them, their topic, and their byte layout."""
+"""The sixteen kinds of log that are indexed: who emits them, their topic, and their byte layout.
+
+Thirteen are declared events, whose topic and layout follow from the declaration. Three are packed by hand.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from tidebook.functions.binary import Bytes
+from tidebook.ingest.abi import SIZES, Event, Field
+from tidebook.sources import schemas
 
 WORD = 32
 
+# What a field can be decoded to, and the type of its column then.
+_COLUMN_TYPES = {
+    "identifier": schemas.HEX,
+    "boolean": "boolean",
+    "int": "int",
+    "bigint": "bigint",
+    "fee": schemas.FEE,
+    "amount": schemas.AMOUNT,
+    "time": "timestamp",
+    "digits": schemas.DIGITS,
+    "sqrt_ratio": schemas.DIGITS,
+}
+
 
 @dataclass(frozen=True)
 class FieldType:
-    """A field's size in bytes and what it is decoded to."""
+    """A field's size in bytes and what it is decoded to. Only a string of bytes ``leads`` its word."""
 
     size: int
-    reads_as: Literal["identifier", "int", "bigint", "fee", "amount", "time", "digits", "sqrt_ratio"]
+    reads_as: str
     signed: bool = False
+    leads: bool = False
 
+    @property
+    def column_type(self) -> str:
+        return _COLUMN_TYPES[self.reads_as]
 
-ADDRESS = FieldType(20, "identifier")
-HASH = FieldType(32, "identifier")
-TICK = FieldType(4, "int", signed=True)
-U32 = FieldType(4, "bigint")
-I64 = FieldType(8, "bigint", signed=True)
-FEE = FieldType(8, "fee")
-U112 = FieldType(14, "amount")
-I112 = FieldType(14, "amount", signed=True)
-U128 = FieldType(16, "amount")
-I128 = FieldType(16, "amount", signed=True)
-U160 = FieldType(20, "digits")
-U256 = FieldType(32, "digits")
-TIME = FieldType(32, "time")
-SQRT_RATIO = FieldType(12, "sqrt_ratio")
+
+def field_type_of(abi_type: str) -> FieldType:
+    """How to decode an elementary type into the narrowest column that holds all its values."""
+    size, signed = SIZES[abi_type], abi_type.startswith("int")
+    if abi_type == "bool":
+        return FieldType(size, "boolean")
+    if "int" not in abi_type:
+        return FieldType(size, "identifier", leads=abi_type != "address")
+    value_bits = {"int": 31, "bigint": 63, "fee": 64, "amount": 126, "digits": 256}
+    return FieldType(size, next(kind for kind, bits in value_bits.items() if 8 * size - signed <= bits), signed)
 
 
 @dataclass(frozen=True)
@@ -42,138 +60,143 @@ class Route:
 
     Attributes:
         contract: the attribute of ``Contracts`` that holds the emitter's address.
-        topic: the log's first topic. Logs without topics are *packed*: their fields follow one
-            another. In all other logs, each field is the low end of its own 32-byte word.
-        in_topics: the fields are the remaining topics, and the data is empty.
+        fields: in the order of the log's *payload*, which is its further topics and then its data.
+        event: its declaration, by which each field has a 32-byte word of its own. A log without one
+            has no topics and is *packed*: its fields follow one another.
         finds_pool_by: how the log names a pool that has to be known already.
     """
 
     name: str
     contract: str
-    topic: str | None
     fields: dict[str, FieldType]
-    in_topics: bool = False
+    event: Event | None = None
     finds_pool_by: Literal["pool_id", "order_key"] | None = None
 
+    @classmethod
+    def of_event(
+        cls, name: str, contract: str, event: Event, column_of: Callable[[Field], tuple[str, str | None]]
+    ) -> Route:
+        """``column_of`` gives a field's name and, unless that is to follow from its type, what it reads as."""
+        fields = {}
+        for field in sorted(event.fields, key=lambda field: not field.is_indexed):
+            (column, reads_as), field_type = column_of(field), field_type_of(field.abi_type)
+            fields[column] = replace(field_type, reads_as=reads_as or field_type.reads_as)
+        return cls(name, contract, fields, event)
+
     @property
-    def payload_size(self) -> int:
-        return sum(self._slot(field_type) for field_type in self.fields.values())
+    def topic(self) -> str | None:
+        return self.event and self.event.topic
+
+    @property
+    def indexed_fields(self) -> int:
+        return sum(field.is_indexed for field in self.event.fields) if self.event else 0
+
+    @property
+    def data_size(self) -> int:
+        return sum(self._slot(field_type) for field_type in self.fields.values()) - WORD * self.indexed_fields
 
     def _slot(self, field_type: FieldType) -> int:
-        return field_type.size if self.topic is None else WORD
+        return WORD if self.event else field_type.size
 
     def locate(self, field: str) -> Bytes:
         """Where a field lies in the ``payload`` column."""
-        end = 0
+        start = 0
         for name, field_type in self.fields.items():
-            end += self._slot(field_type)
+            slot = Bytes("payload", start, self._slot(field_type))
             if name == field:
-                return Bytes("payload", end - field_type.size, field_type.size)
+                return (slot.first if field_type.leads else slot.last)(field_type.size)
+            start += slot.size
         raise KeyError(f"{self.name} has no field {field}")
 
 
-# Event topics: the Keccak-256 of each event's signature.
-POOL_INITIALIZED = "0x5e4688b340694b7c7fd30047fd082117dc46e32acfbf81a44bb1fac0ae65154d"
-POSITION_UPDATED = "0xa2d4008be4187c63684f323788e131e1370dbc2205499befe2834005a00c792c"
-POSITION_FEES_COLLECTED = "0xbb3992d83c721f12a8f32242e0d21c3613949c6a69d2a35deecdf6943a61c8b2"
-PROTOCOL_FEES_WITHDRAWN = "0x8fc241308ffc17817e6a8c6a52a8f7cd4931dfca0c539fd35a630311c7e4c57b"
-FEES_ACCUMULATED = "0xf7e050d866774820d81a86ca676f3afe7bc72603ee893f82e99c08fbde39af6c"
-EXTENSION_REGISTERED = "0xec1256266e470abb868620c851f6bde2a3ff602549dcad318ab9ccfcb2977f14"
-TRANSFER = "0xddf252ad1be2c89b69c2b068fc378daa952ba7f163c4a11628f55a4df523b3ef"
-ORDER_UPDATED = "0x7c8a7287149dd38ccf269c60c4074a91adb99a9df90bff524e1f75d3e99e1b0b"
-ORDER_PROCEEDS_WITHDRAWN = "0x7fce005f86d524b780c41f8bf45b002bef31a9d576e64498b27aedef4ff7220a"
-FUNDED = "0x15cbc3785d6c225df42bdfaec854f81d0afcccdcefaeabef19179ed59d52f3d5"
-REFUNDED = "0xd6206cb67c5fd50198d5d210338167aed7b5ec0c9ada8ca37adb3f74ea03395d"
-TOKEN_WRAPPER_DEPLOYED = "0xd156160e7e47c8bdc4102917387c735d32cac065a445a0389a8952835f77478c"
-
-_BOUNDS = dict(lower_bound=TICK, upper_bound=TICK)
-_TRANSFER = dict(from_address=ADDRESS, to_address=ADDRESS, token_id=HASH)
-_ORDER = dict(owner=ADDRESS, salt=HASH, sell_token=ADDRESS, buy_token=ADDRESS, fee=FEE, start_time=TIME, end_time=TIME)
-_DROP = dict(owner=ADDRESS, token=ADDRESS, root=HASH)
+# What the exchange's fields mean beyond their types, by name or by type.
+_MEANINGS = {
+    "sqrt_ratio": "sqrt_ratio",
+    "sqrt_ratio_after": "sqrt_ratio",
+    "start_time": "time",
+    "end_time": "time",
+    "token_id": "identifier",
+    "int128": "amount",
+    "uint128": "amount",
+}
+
+
+def _declared(name: str, contract: str, declaration: str) -> Route:
+    def column_of(field: Field) -> tuple[str, str | None]:
+        return field.name, _MEANINGS.get(field.name, _MEANINGS.get(field.abi_type))
+
+    route = Route.of_event(name, contract, Event.parse(declaration), column_of)
+    finds_pool_by = "pool_id" if "pool_id" in route.fields else "order_key" if "sell_token" in route.fields else None
+    return replace(route, finds_pool_by=finds_pool_by)
+
+
+def _packed(name: str, contract: str, fields: str) -> Route:
+    return replace(_declared(name, contract, f"Packed({fields})"), event=None)
+
+
+# The events of the exchange's contracts, with their fields named as the columns of the fact tables.
+_BOUNDS = "(int32 lower_bound, int32 upper_bound)"
+_ORDER_KEY = "(address sell_token, address buy_token, uint64 fee, uint256 start_time, uint256 end_time)"
+_DROP = "(address owner, address token, bytes32 root)"
+_TRANSFER = "Transfer(address indexed from_address, address indexed to_address, uint256 indexed token_id)"
 
 _ROUTES = (
-    Route(
+    _packed(
         "swaps",
         "core",
-        None,
-        dict(
-            locker=ADDRESS,
-            pool_id=HASH,
-            delta0=I128,
-            delta1=I128,
-            liquidity_after=U128,
-            sqrt_ratio_after=SQRT_RATIO,
-            tick_after=TICK,
-        ),
-        finds_pool_by="pool_id",
+        "address locker, bytes32 pool_id, int128 delta0, int128 delta1, uint128 liquidity_after,"
+        " uint96 sqrt_ratio_after, int32 tick_after",
     ),
-    Route(
+    _declared(
         "pool_initializations",
         "core",
-        POOL_INITIALIZED,
-        dict(pool_id=HASH, token0=ADDRESS, token1=ADDRESS, config=HASH, tick=TICK, sqrt_ratio=SQRT_RATIO),
-        finds_pool_by="pool_id",
+        "PoolInitialized(bytes32 pool_id, (address token0, address token1, bytes32 config), int32 tick,"
+        " uint96 sqrt_ratio)",
     ),
-    Route(
+    _declared(
         "position_updates",
         "core",
-        POSITION_UPDATED,
-        dict(locker=ADDRESS, pool_id=HASH, salt=HASH, **_BOUNDS, liquidity_delta=I128, delta0=I128, delta1=I128),
-        finds_pool_by="pool_id",
+        f"PositionUpdated(address locker, bytes32 pool_id, (bytes32 salt, {_BOUNDS}, int128 liquidity_delta),"
+        " int128 delta0, int128 delta1)",
     ),
-    Route(
+    _declared(
         "position_fees_collected",
         "core",
-        POSITION_FEES_COLLECTED,
-        dict(pool_id=HASH, salt=HASH, owner=ADDRESS, **_BOUNDS, delta0=U128, delta1=U128),
-        finds_pool_by="pool_id",
-    ),
-    Route(
-        "protocol_fees_withdrawn", "core", PROTOCOL_FEES_WITHDRAWN, dict(recipient=ADDRESS, token=ADDRESS, amount=U256)
+        f"PositionFeesCollected(bytes32 pool_id, (bytes32 salt, address owner, {_BOUNDS}), uint128 delta0,"
+        " uint128 delta1)",
     ),
-    Route(
-        "fees_accumulated",
-        "core",
-        FEES_ACCUMULATED,
-        dict(pool_id=HASH, amount0=U128, amount1=U128),
-        finds_pool_by="pool_id",
+    _declared(
+        "protocol_fees_withdrawn", "core", "ProtocolFeesWithdrawn(address recipient, address token, uint256 amount)"
     ),
-    Route("extension_registrations", "core", EXTENSION_REGISTERED, dict(extension=ADDRESS)),
-    Route("position_transfers", "positions", TRANSFER, _TRANSFER, in_topics=True),
-    Route("order_transfers", "orders", TRANSFER, _TRANSFER, in_topics=True),
-    Route(
+    _declared("fees_accumulated", "core", "FeesAccumulated(bytes32 pool_id, uint128 amount0, uint128 amount1)"),
+    _declared("extension_registrations", "core", "ExtensionRegistered(address extension)"),
+    _declared("position_transfers", "positions", _TRANSFER),
+    _declared("order_transfers", "orders", _TRANSFER),
+    _packed(
         "oracle_snapshots",
         "oracle",
-        None,
-        dict(
-            token=ADDRESS,
-            snapshot_tick_cumulative=I64,
-            snapshot_seconds_per_liquidity_cumulative=U160,
-            snapshot_block_timestamp=U32,
-        ),
+        "address token, int64 snapshot_tick_cumulative, uint160 snapshot_seconds_per_liquidity_cumulative,"
+        " uint32 snapshot_block_timestamp",
+    ),
+    _packed(
+        "twamm_virtual_order_executions", "twamm", "bytes32 pool_id, uint112 token0_sale_rate, uint112 token1_sale_rate"
     ),
-    Route(
-        "twamm_virtual_order_executions",
+    _declared(
+        "twamm_order_updates",
         "twamm",
-        None,
-        dict(pool_id=HASH, token0_sale_rate=U112, token1_sale_rate=U112),
-        finds_pool_by="pool_id",
+        f"OrderUpdated(address owner, bytes32 salt, {_ORDER_KEY}, int112 sale_rate_delta)",
     ),
-    Route("twamm_order_updates", "twamm", ORDER_UPDATED, dict(_ORDER, sale_rate_delta=I112), finds_pool_by="order_key"),
-    Route(
+    _declared(
         "twamm_proceeds_withdrawals",
         "twamm",
-        ORDER_PROCEEDS_WITHDRAWN,
-        dict(_ORDER, proceeds=U128),
-        finds_pool_by="order_key",
+        f"OrderProceedsWithdrawn(address owner, bytes32 salt, {_ORDER_KEY}, uint128 proceeds)",
     ),
-    Route("incentives_funded", "incentives", FUNDED, dict(_DROP, amount_next=U128)),
-    Route("incentives_refunded", "incentives", REFUNDED, dict(_DROP, refund_amount=U128)),
-    Route(
+    _declared("incentives_funded", "incentives", f"Funded({_DROP}, uint128 amount_next)"),
+    _declared("incentives_refunded", "incentives", f"Refunded({_DROP}, uint128 refund_amount)"),
+    _declared(
         "token_wrapper_deployed",
         "wrappers",
-        TOKEN_WRAPPER_DEPLOYED,
-        dict(underlying_token=ADDRESS, unlock_time=U256, token_wrapper=ADDRESS),
+        "TokenWrapperDeployed(address underlying_token, uint256 unlock_time, address token_wrapper)",
     ),
 )
 
@@ -181,9 +204,9 @@ ROUTES = {route.name: route for route in _ROUTES}
 ORDER_ROUTES = ("twamm_order_updates", "twamm_proceeds_withdrawals")
 
 
-def routes_named(names: Iterable[str] | None) -> list[Route]:
-    """The named routes, or all sixteen for ``None``."""
-    return [ROUTES[name] for name in (ROUTES if names is None else names)]
+def routes_named(names: Iterable[str | Route] | None) -> list[Route]:
+    """The named routes, or all sixteen for ``None``. A route that is none of these stands for itself."""
+    return [name if isinstance(name, Route) else ROUTES[name] for name in (ROUTES if names is None else names)]
 
 
 def by_route(choices: dict[str, str]) -> str:
