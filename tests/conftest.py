@@ -11,6 +11,8 @@ from tests.support.rows import RowTables, read_folder, write_folder
 from tests.support.worlds import random_world
 from tidebook.session import build_session
 
+pytest_plugins = ["tests.support.nodes"]
+
 
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption("--thorough", action="store_true", help="also repeat the slow tests on further inputs")

@@ -10,74 +10,24 @@ import pytest
 
 from tests.support import expected_reports, expected_streams
 from tests.support.chain import address, declaration, delivery, encode_log, pool_key, replay, rollback
+from tests.support.nodes import POOL, SWAPS_ONLY, block_numbers, swap
 from tests.support.rows import Row, assert_same, frames, rows_of, write_folder
-from tests.support.worlds import random_world
 from tidebook.analytics.depth import pair_median_tick
 from tidebook.cli import main
 from tidebook.config import DEFAULT_CONTRACTS as CONTRACTS, IndexerConfig
 from tidebook.plans.analytical import refresh_analytical, refresh_rollup
 from tidebook.plans.backups import export, restore, sync
-from tidebook.plans.ingestion import (
-    JOURNAL,
-    SETTLED_BELOW,
-    JournalPrunedError,
-    delete_blocks,
-    load_cursor,
-    merge_pool_keys,
-)
+from tidebook.plans.ingestion import SETTLED_BELOW, delete_blocks, load_cursor, merge_pool_keys
+from tidebook.plans.journal import JOURNAL
 from tidebook.plans.operational import refresh_operational, settle
 from tidebook.plans.validation import IntegrityError
 from tidebook.queries import reports
 from tidebook.sources.schemas import FACTS, OPERATIONAL_SNAPSHOTS, ROLLUPS, TABLES
-from tidebook.sources.store import Store, Transaction
+from tidebook.sources.store import Store
 from tidebook.sources.tables import Backup, head_seconds
 from tidebook.streaming.indexer import Indexer
 from tidebook.streaming.views import AnalyticalTables, HourlyVolume, OperationalSnapshots, TickLiquidity
 
-POOL = pool_key(address(1), address(2), 2**62, 10, CONTRACTS.mev_resist)
-SWAPS_ONLY = IndexerConfig(routes=("swaps",))
-
-
-def swap(paid: int) -> Row:
-    return encode_log("swaps", 1, pool_id=POOL.pool_id, delta0=paid, delta1=-paid, liquidity_after=9, tick_after=paid)
-
-
-@pytest.fixture
-def store(spark, tmp_path):
-    return Store(spark, tmp_path / "store")
-
-
-@pytest.fixture
-def messages(spark):
-    return lambda *rows: frames(spark, stream_messages=rows)["stream_messages"]
-
-
-@pytest.fixture(scope="module")
-def world():
-    return random_world(seed=7, blocks=60, messages=30)
-
-
-@pytest.fixture
-def backup(spark, tmp_path, world):
-    return Backup(spark, write_folder(tmp_path, world))
-
-
-@pytest.fixture
-def writes(monkeypatch):
-    """The label and the rows of everything that transactions write."""
-    written, write = [], Transaction.write
-
-    def recording(tx, label, rows, **options):
-        written.append((label, rows))
-        return write(tx, label, rows, **options)
-
-    monkeypatch.setattr(Transaction, "write", recording)
-    return written
-
-
-def block_numbers(tables) -> list[int]:
-    return sorted(block.block_number for block in tables["blocks"].collect())
-
 
 def test_starting_drops_the_backups_pending_blocks_and_starting_again_changes_nothing(store, backup):
     cursor = block_numbers(backup)[40]
@@ -159,28 +109,6 @@ def test_only_unseen_messages_and_routed_logs_are_journalled(store, messages, wr
     assert (block_numbers(store), store["swaps"].count()) == ([10, 11, 12, 13], 1)
 
 
-def test_a_pruned_journal_knows_old_copies_and_refuses_what_it_cannot_replay(store, messages):
-    indexer = Indexer(store, replace(SWAPS_ONLY, journal_depth=3), views=[])
-    old = [delivery(1, 10, declaration(POOL)), delivery(3, 11, swap(5))]
-    indexer.apply(messages(*old))
-    indexer.apply(messages(delivery(9, 13)))
-    assert [message.seq for message in store[JOURNAL].collect()] == [9]
-
-    indexer.apply(messages(*old, delivery(8, 12, swap(8))))
-    with pytest.raises(JournalPrunedError):
-        indexer.apply(messages(delivery(2, 11), delivery(10, 14)))
-    assert (block_numbers(store), store["swaps"].count()) == ([10, 11, 12, 13], 2)
-
-
-def test_pruning_keeps_the_messages_that_a_restart_replays(store, messages):
-    indexer = Indexer(store, replace(SWAPS_ONLY, journal_depth=0), views=[])
-    for message in (delivery(1, 10), delivery(2, 11, cursor_order_key=None), delivery(3, 12, cursor_order_key=None)):
-        indexer.apply(messages(message))
-    indexer.recover()
-    assert sorted(message.seq for message in store[JOURNAL].collect()) == [2, 3]
-    assert block_numbers(store) == [10, 11, 12]
-
-
 def test_a_batch_writes_only_what_it_changes(store, messages, writes):
     other = pool_key(address(3), address(4), 0, 10, CONTRACTS.oracle)
     indexer = Indexer(store, views=[TickLiquidity(), HourlyVolume(), OperationalSnapshots(IndexerConfig())])

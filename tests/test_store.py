@@ -6,14 +6,15 @@ from random import Random
 
 import pytest
 
-from tests.support.rows import Row, frames, rows_of, write_folder
+from tests.support.rows import Row, rows_of, to_arrow, write_folder
+from tidebook.plans import compaction
+from tidebook.plans.compaction import MERGE_AT, compact
 from tidebook.plans.validation import IntegrityError, require_unique_keys
-from tidebook.sources import store as store_module
-from tidebook.sources.store import MERGE_AT, Store, buckets_of
+from tidebook.sources.store import MIN_BUCKETS, Store
 
 
 def blocks(spark, *numbers):
-    return frames(spark, blocks=[Row(block_number=number) for number in numbers])["blocks"]
+    return spark.createDataFrame(to_arrow("blocks", [Row(block_number=number) for number in numbers]))
 
 
 def numbers_in(tables) -> list[int]:
@@ -22,12 +23,7 @@ def numbers_in(tables) -> list[int]:
 
 def oracle_states(spark, times: dict[str, int]):
     rows = [Row(pool_key_hash=pool, last_snapshot_block_timestamp=time) for pool, time in times.items()]
-    return frames(spark, oracle_pool_states=rows)["oracle_pool_states"]
-
-
-@pytest.fixture
-def store(spark, tmp_path):
-    return Store(spark, tmp_path / "store")
+    return spark.createDataFrame(to_arrow("oracle_pool_states", rows))
 
 
 def test_writes_are_invisible_until_the_commit_and_old_versions_stay_readable(spark, store):
@@ -71,33 +67,36 @@ def test_appending_and_truncating_keep_few_parts_and_the_right_rows(spark, store
             cut = max(held[-1] + random.choice([1, 1, 0, -3]), 1)
             held = [number for number in held if number < cut] + [cut, cut + 1]
             tx.truncate("blocks", cut)
-            tx.append("blocks", blocks(spark, cut, cut + 1), high=random.choice([cut + 1, None]))
+            tx.append("blocks", blocks(spark, cut, cut + 1), *random.choice([(cut, cut + 1), (None, None)]))
+            compact(tx)
     assert numbers_in(Store(spark, store.root)) == held
     assert store.current.read("blocks", start=held[-3]).count() == 3
-    assert len(store.current.parts["blocks"]) == 5
+    assert len(store.current.parts["blocks"]) < MERGE_AT
 
 
 def test_large_parts_are_not_rewritten(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MERGE_AT", 3)
-    monkeypatch.setattr(store_module, "LARGE_PART_BYTES", 20_000)
+    monkeypatch.setattr(compaction, "MERGE_AT", 2)
+    monkeypatch.setattr(compaction, "SMALL_PART_BYTES", 20_000)
     with store.transaction() as tx:
         tx.append("blocks", blocks(spark, *range(10_000)))
         (large,) = tx.paths()
         for number in (10_000, 10_001):
             tx.append("blocks", blocks(spark, number))
+        compact(tx)
     assert large in store.current.paths() and len(store.current.paths()) == 2
     assert numbers_in(store) == list(range(10_002))
 
 
-def test_upserts_replace_and_delete_by_key(spark, store):
+def test_keys_are_replaced_and_deleted_and_each_partition_stays_one_part(spark, store):
     random, table, name = Random(6), {}, "oracle_pool_states"
-    for step in range(MERGE_AT + 3):
+    for step in range(8):
         gone, new = random.sample("abcdefgh", 3), dict.fromkeys(random.sample("abcdefgh", 3), -step)
         table = {**{pool: time for pool, time in table.items() if pool not in gone}, **new}
+        keys = oracle_states(spark, dict.fromkeys([*gone, *new], 0)).select("pool_key_hash")
         with store.transaction() as tx:
-            tx.upsert(name, oracle_states(spark, new), replacing=oracle_states(spark, dict.fromkeys(gone, 0)))
+            tx.replace_keys(name, keys, oracle_states(spark, new))
         assert sorted(tuple(row.values()) for row in rows_of(store[name])) == sorted(table.items())
-    assert len(store.current.parts[name]) == 3
+    assert len(store.current.parts[name]) == len(store.current.partitions_of(name, store[name]))
 
 
 def test_only_the_stores_own_superseded_parts_are_removed(spark, store, tmp_path):
@@ -112,7 +111,7 @@ def test_only_the_stores_own_superseded_parts_are_removed(spark, store, tmp_path
     assert len(list((tmp_path / "store/data/blocks").iterdir())) == 1 + 1
     assert numbers_in(store) == [1, 2]
     assert numbers_in(Store(spark, store.root)) == [8]
-    assert later_run.leftovers() == [f"{store.root}/{store.current.parts['blocks'][1].path}"]
+    assert later_run.leftovers() == [f"{store.root}/{Path(store.current.parts['blocks'][1].path).parent}"]
 
 
 def test_a_reader_outlives_any_number_of_commits_within_the_retention(spark, store):
@@ -127,7 +126,7 @@ def test_a_reader_outlives_any_number_of_commits_within_the_retention(spark, sto
     assert numbers_in(reader) == [1] and store.leftovers() == []
 
     store.retention = timedelta(0)
-    assert store.leftovers() == [f"{store.root}/{path}" for path in reader.current.paths()]
+    assert store.leftovers() == [f"{store.root}/{Path(path).parent}" for path in reader.current.paths()]
     with store.transaction():
         pass
     assert store.leftovers() == [] and numbers_in(Store(spark, store.root)) == [2]
@@ -147,22 +146,38 @@ def test_overlapping_transactions_must_change_different_things(spark, store):
     assert (numbers_in(reopened), reopened["oracle_pool_states"].count()) == ([1, 2], 1)
 
 
-def test_small_upserts_neither_read_nor_rewrite_a_large_table(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MERGE_AT", 3)
-    name, sums = "tick_liquidity", ("1 AS net_liquidity_delta_diff", "1 AS total_liquidity_on_tick")
-    ticks = spark.range(100_000).selectExpr("'pool' AS pool_key_hash", "int(id) AS tick", *sums)
+@pytest.fixture
+def ticks(spark):
+    sums = "1 AS net_liquidity_delta_diff", "1 AS total_liquidity_on_tick"
+    return spark.range(100_000).selectExpr("'pool' AS pool_key_hash", "int(id) AS tick", *sums)
+
+
+def test_a_small_change_reads_and_rewrites_one_partition_of_a_bounded_size(store, tmp_path, ticks, writes, monkeypatch):
+    monkeypatch.setattr(compaction, "MAX_BUCKET_BYTES", 30_000)
+    name, store.retention = "tick_liquidity", timedelta(0)
     with store.transaction() as tx:
         tx.replace(name, ticks)
-        (large,) = tx.paths()
-        for tick in range(4):
-            doubled = ticks.where(f"tick = {tick}").replace(1, 2, "total_liquidity_on_tick")
-            tx.upsert(name, doubled, replacing=ticks.where(f"tick = {10 + tick}"))
-    assert large in store.current.paths() and len(store.current.paths()) == 3
-    assert tuple(store[name].selectExpr("count(*)", "sum(total_liquidity_on_tick)").first()) == (99_996, 100_000)
-
-    nearby = store.current.read(name, buckets=buckets_of(name, ticks.where("tick IN (0, 5, 10)")))
-    assert "In(_bucket" in nearby._jdf.queryExecution().executedPlan().toString() and nearby.count() < 150
-    assert {row.tick: row.total_liquidity_on_tick for row in nearby.where("tick < 20").collect()} == {0: 2, 5: 1}
+        compact(tx)
+    before = set(store.current.parts[name])
+    assert len(before) == store.current.buckets(name) > 2 * MIN_BUCKETS and max(part.size for part in before) < 30_000
+
+    doubled = ticks.where("tick = 5").replace(1, 2, "total_liquidity_on_tick")
+    with store.transaction() as tx:
+        tx.replace_keys(name, doubled.select("pool_key_hash", "tick"), doubled)
+        compact(tx)
+    (replaced,), (_, rewritten) = before - set(store.current.parts[name]), writes[-1]
+    assert len(rewritten.inputFiles()) == 1 and replaced.path in rewritten.inputFiles()[0]
+    assert not (tmp_path / "store" / replaced.path).exists() and store.leftovers() == []
+    assert tuple(store[name].selectExpr("count(*)", "sum(total_liquidity_on_tick)").first()) == (100_000, 100_001)
+
+
+def test_a_partition_that_a_later_run_has_overwritten_is_a_leftover(spark, store, ticks):
+    with store.transaction() as tx:
+        tx.replace("tick_liquidity", ticks)
+    later_run = Store(spark, store.root, retention=timedelta(0))
+    with later_run.transaction() as tx:
+        tx.overwrite("tick_liquidity", {"3"}, ticks.limit(0))
+    assert later_run.leftovers() == [f"{store.root}/{store.current.parts['tick_liquidity'][3].path}"]
 
 
 def test_a_store_can_be_moved(spark, store, tmp_path):

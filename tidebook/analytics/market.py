@@ -31,16 +31,21 @@ def _first_recent_hour(now: int) -> int:
     return math.ceil((now - DAY) / HOUR) * HOUR
 
 
-def pool_stats_from_rollups(pool_keys: DataFrame, volume: DataFrame, tvl: DataFrame, now: int) -> DataFrame:
+def pool_stats_from_rollups(
+    pool_keys: DataFrame, volume: DataFrame, tvl: DataFrame, now: int, tvl_totals: DataFrame | None = None
+) -> DataFrame:
     """Each pool's volume, fees and change of locked value in the hours that began within a day of ``now``.
 
     ``volume`` and ``tvl`` are the hourly rollups, and ``now`` is in Unix seconds. The total locked
-    value covers all hours.
+    value covers all hours. If ``tvl_totals`` has their sums, the rollups need only hold the last day.
     """
     is_recent = F.col("hour") >= time_at(_first_recent_hour(now))
     columns = {"volume": "volume{}_24h", "fees": "fees{}_24h", "delta": "tvl{}_total", "recent": "tvl{}_delta_24h"}
+    locked = tvl.withColumn("recent", F.when(is_recent, F.col("delta")))
+    if tvl_totals is not None:
+        locked = union_all(locked.drop("delta"), tvl_totals)
     by_token = (
-        union_all(volume.where(is_recent), tvl.withColumn("recent", F.when(is_recent, F.col("delta"))))
+        union_all(volume.where(is_recent), locked)
         .groupBy(POOL, "token")
         .agg(*(F.sum(measure).alias(measure) for measure in columns))
     )

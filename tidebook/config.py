@@ -55,8 +55,10 @@ class IndexerConfig:
         routes: the fact tables to fill; ``None`` fills all sixteen.
         usual_reorg_depth: in blocks. Deeper reorganisations are handled just as exactly, but cost a
             pass over all history.
-        journal_depth: how many message numbers back the journal is kept at least; ``None`` keeps all of it.
+        journal_depth: how many block numbers back the journal is kept at least; ``None`` keeps all of it.
             Older copies are still recognised, but a batch that needs pruned messages replayed is an error.
+        journals_all_logs: keep logs without a route too, so that further events can be indexed from the journal.
+        keeps_run_log: record every start, batch and refresh in the tables ``run_log`` and ``delivery_log``.
     """
 
     contracts: Contracts = DEFAULT_CONTRACTS
@@ -65,6 +67,8 @@ class IndexerConfig:
     routes: tuple[str, ...] | None = None
     usual_reorg_depth: int = 1000
     journal_depth: int | None = None
+    journals_all_logs: bool = False
+    keeps_run_log: bool = False
 
     @property
     def refresh_seconds(self) -> int:

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from tidebook.analytics import flows, rollups
 from tidebook.analytics.depth import depth_from_ticks, pair_median_tick
-from tidebook.analytics.market import pool_stats_from_rollups, volatility_from_prices
+from tidebook.analytics.market import VOLATILITY_WINDOW, pool_stats_from_rollups, volatility_from_prices
 from tidebook.analytics.ticks import tick_liquidity
-from tidebook.functions.times import HOUR, time_at
+from tidebook.functions.amounts import negate
+from tidebook.functions.times import DAY, HOUR, time_at
 from tidebook.operators.joins import lookup, union_all
 from tidebook.plans.validation import require_unique_keys
 from tidebook.session import concurrently
-from tidebook.sources.schemas import ANALYTICAL_SNAPSHOTS, PAIR, REFERENCE_PRICES, TABLES
-from tidebook.sources.store import Transaction
-from tidebook.sources.tables import SharedTables, Tables, blocks_since, head_seconds, with_hour
+from tidebook.sources.schemas import PAIR, POOL, REFERENCE_PRICES, TABLES
+from tidebook.sources.store import Transaction, Version
+from tidebook.sources.tables import BlockRange, SharedTables, Tables, first_block_at, head_seconds, with_hour
 
 ROLLUP_QUERIES = {
     "hourly_volume_by_token": rollups.hourly_volume_by_token,
@@ -25,6 +26,7 @@ ROLLUP_QUERIES = {
     "hourly_price_data": rollups.hourly_price_data,
     "hourly_tvl_delta_by_token": rollups.hourly_tvl_delta_by_token,
 }
+_TVL = "hourly_tvl_delta_by_token"
 
 
 def refresh_rollup(tx: Transaction, name: str, since: int | None = None, keep_vanished: bool = False) -> DataFrame:
@@ -36,52 +38,84 @@ def refresh_rollup(tx: Transaction, name: str, since: int | None = None, keep_va
         keep_vanished: a recomputed row always replaces its key's row. With this, keys that are not
             recomputed, because all their events were orphaned, keep their old row instead of losing it.
     """
-    first_hour = _first_hour(tx, since, name)
-    earlier = tx.read(name, start=first_hour)
+    first_hour, before = _first_hour(tx, since, name), tx.frozen()
     recomputed = _replace_hours(tx, name, ROLLUP_QUERIES[name](_chain_from(tx, first_hour)), first_hour)
     if keep_vanished and first_hour is not None:
-        tx.append(name, earlier.join(recomputed, list(TABLES[name].key), "left_anti"))
+        tx.append(name, before.read(name, first_hour).join(recomputed, list(TABLES[name].key), "left_anti"))
+    if name == _TVL:
+        _adjust_tvl_totals(tx, before, first_hour)
     return recomputed
 
 
 def refresh_analytical(
-    tx: Transaction, since: int | None = None, as_of: int | None = None, ticks: DataFrame | None = None
-) -> None:
-    """Refresh the four rollups from ``since`` on and replace the three snapshots, all in one transaction.
+    tx: Transaction,
+    since: int | None = None,
+    as_of: int | None = None,
+    ticks: DataFrame | None = None,
+    until: int | None = None,
+) -> int | None:
+    """Refresh the four rollups from ``since`` on and the three snapshots, and return the first recomputed hour.
+
+    With ``since``, the work follows what has changed. Older events are not read, the locked value is adjusted by
+    the hours that are replaced, and market depth is recomputed only for pools that were active, or whose pair was.
 
     Args:
-        since: Unix seconds; ``None`` recomputes all hours.
+        since: Unix seconds; ``None`` recomputes all hours, as does the first refresh.
         as_of: where the 24-hour statistics end, in Unix seconds; by default at the highest block.
-        ticks: a current table of tick liquidity, which spares summing all position updates again.
+        ticks: a current table of tick liquidity, which spares summing the position updates again.
+        until: leave out the blocks timed after this, as a refresh at that time would have.
     """
-    first_hour = _first_hour(tx, since, *ROLLUP_QUERIES, *REFERENCE_PRICES)
-    chain = SharedTables(_chain_from(tx, first_hour))
-    ticks = tick_liquidity(tx) if ticks is None else ticks
+    first_hour, before = _first_hour(tx, since, *ROLLUP_QUERIES), tx.frozen()
+    end = None if until is None else first_block_at(tx, until + 1)
+    chain, history = SharedTables(_chain_from(tx, first_hour, end)), BlockRange(tx, end=end)
     head, totals = concurrently(
-        tx.spark, partial(head_seconds, tx), lambda: tx.write("swap_totals", flows.swap_totals(chain)).rows
+        tx.spark,
+        lambda: head_seconds(chain) or head_seconds(history),
+        lambda: tx.set_aside("swap_totals", flows.swap_totals(chain)),
     )
+    rewritten: dict[str, DataFrame] = {}
 
     def refresh(name: str, *inputs: DataFrame) -> None:
-        _replace_hours(tx, name, ROLLUP_QUERIES[name](chain, *inputs), first_hour)
+        rewritten[name] = _replace_hours(tx, name, ROLLUP_QUERIES[name](chain, *inputs), first_hour)
+
+    def publish(name: str, rows: DataFrame) -> None:
+        tx.replace(name, rows)
+        rewritten[name] = tx[name]
+
+    def locked_value() -> None:
+        refresh(_TVL, totals)
+        _adjust_tvl_totals(tx, before, first_hour)
 
     def pool_stats() -> None:
-        volume, tvl = "hourly_volume_by_token", "hourly_tvl_delta_by_token"
-        concurrently(tx.spark, *(partial(refresh, name, totals) for name in (volume, tvl)))
+        concurrently(tx.spark, locked_value, partial(refresh, "hourly_volume_by_token", totals))
         now = head if as_of is None else as_of
-        tx.replace("last_24h_pool_stats", pool_stats_from_rollups(tx["pool_keys"], tx[volume], tx[tvl], now))
+        volume, tvl = (tx.read(name, now - DAY) for name in ("hourly_volume_by_token", _TVL))
+        publish("last_24h_pool_stats", pool_stats_from_rollups(tx["pool_keys"], volume, tvl, now, tx["tvl_totals"]))
 
     def volatility() -> None:
         refresh("hourly_price_data", totals)
-        tx.replace("realized_volatility", volatility_from_prices(tx["hourly_price_data"], head))
+        week = tx.read("hourly_price_data", head - VOLATILITY_WINDOW)
+        publish("realized_volatility", volatility_from_prices(week, head))
 
     def depth() -> None:
-        _refresh_reference_ticks(tx, with_hour(totals.where("is_priced"), chain), first_hour)
-        tx.replace("market_depth", depth_from_ticks(tx, ticks, tx["pair_reference_ticks"]))
+        liquidity = tick_liquidity(history) if ticks is None else ticks
+        priced = with_hour(totals.where("is_priced"), chain)
+        if _first_hour(tx, first_hour, *REFERENCE_PRICES, "market_depth") is None:
+            # The rollups may have been built without the reference prices, which then need all history once.
+            whole = priced if first_hour is None else with_hour(flows.swap_totals(history).where("is_priced"), history)
+            medians = _build_reference_ticks(tx, history, whole)
+            publish("market_depth", depth_from_ticks(tx, liquidity, medians))
+            return
+        repriced = _update_reference_ticks(tx, priced, first_hour, end)
+        # An orphaned position update has left its trace in the locked value of the hours that are replaced.
+        active = (repriced, chain["position_updates"], before.read(_TVL, first_hour))
+        pools = tx.set_aside("affected_pools", union_all(*(rows.select(POOL) for rows in active)).distinct())
+        depths = depth_from_ticks(tx, lookup(liquidity, pools, [POOL], "left_semi"), tx["pair_reference_ticks"])
+        rewritten["market_depth"] = tx.replace_keys("market_depth", pools, depths).rows
 
     concurrently(tx.spark, depth, pool_stats, volatility, partial(refresh, "hourly_revenue_by_token"))
-    rewritten = {name: tx.read(name, start=first_hour) for name in ROLLUP_QUERIES}
-    rewritten.update({name: tx[name] for name in ANALYTICAL_SNAPSHOTS})
     require_unique_keys(rewritten, rewritten)
+    return first_hour
 
 
 def _first_hour(tx: Transaction, since: int | None, *tables: str) -> int | None:
@@ -89,8 +123,8 @@ def _first_hour(tx: Transaction, since: int | None, *tables: str) -> int | None:
     return since - since % HOUR if since is not None and all(name in tx for name in tables) else None
 
 
-def _chain_from(tx: Transaction, first_hour: int | None) -> Tables:
-    return tx if first_hour is None else blocks_since(tx, first_hour)
+def _chain_from(tx: Transaction, since: int | None, end: int | None = None) -> Tables:
+    return BlockRange(tx, None if since is None else first_block_at(tx, since), end, since)
 
 
 def _replace_hours(tx: Transaction, name: str, rows: DataFrame, first_hour: int | None) -> DataFrame:
@@ -102,22 +136,47 @@ def _replace_hours(tx: Transaction, name: str, rows: DataFrame, first_hour: int
     return recomputed.rows
 
 
-def _refresh_reference_ticks(tx: Transaction, priced: DataFrame, first_hour: int | None) -> None:
-    """Recompute the reference ticks of the pairs that have, or had, a priced swap from ``first_hour`` on.
+def _adjust_tvl_totals(tx: Transaction, before: Version, first_hour: int | None) -> None:
+    """Keep ``tvl_totals`` the sum of all hours: take back the hours that were replaced, and add their successors."""
+
+    def summed(*deltas: DataFrame) -> DataFrame:
+        return union_all(*deltas).groupBy(POOL, "token").agg(F.sum("delta").alias("delta")).where("delta != 0")
+
+    name = "tvl_totals"
+    if first_hour is None or name not in tx:
+        tx.replace(name, summed(tx[_TVL]))
+        return
+    taken_back = before.read(_TVL, first_hour).withColumn("delta", negate(F.col("delta")))
+    changes = tx.set_aside("tvl_changes", summed(tx.read(_TVL, first_hour), taken_back))
+    buckets = tx.partitions_of(name, changes)
+    tx.overwrite(name, buckets, summed(tx.read_partitions(name, buckets), changes))
+
 
-    Swaps are read from the hour before the earliest of these pairs' last hours of trading. That lies
-    before ``first_hour`` only if a reorganisation has taken all recent swaps from some pair.
+def _build_reference_ticks(tx: Transaction, history: Tables, priced: DataFrame) -> DataFrame:
+    hours, ticks = REFERENCE_PRICES
+    concurrently(
+        tx.spark,
+        lambda: tx.replace(hours, priced.select(*PAIR, "hour").distinct()),
+        lambda: tx.replace(ticks, pair_median_tick(history, priced)),
+    )
+    return tx[ticks]
+
+
+def _update_reference_ticks(tx: Transaction, priced: DataFrame, first_hour: int, end: int | None) -> DataFrame:
+    """Recompute the pairs that have, or had, a priced swap from ``first_hour`` on, and return their pools.
+
+    Swaps are read from the hour before. Only if a reorganisation has taken all recent swaps from some pair
+    is the list of priced hours consulted, and swaps are read from the hour before that pair's last.
     """
     hours, ticks = REFERENCE_PRICES
-    refresh_hours = partial(_replace_hours, tx, hours, priced.select(*PAIR, "hour").distinct(), first_hour)
-    if first_hour is None:
-        concurrently(tx.spark, refresh_hours, lambda: tx.replace(ticks, pair_median_tick(tx, priced)))
-        return
-    outdated = tx[ticks].where(F.col("last_swap_time") >= time_at(first_hour))
-    affected = union_all(refresh_hours(), outdated).select(*PAIR).distinct()
-    last_hours = tx[hours].groupBy(*PAIR).agg(F.max("hour").alias("hour")).join(affected, list(PAIR))
-    earliest = last_hours.agg(F.coalesce(F.unix_seconds(F.min("hour")), F.lit(first_hour))).first()[0]
-    recent = blocks_since(tx, earliest - HOUR)
+    trading = _replace_hours(tx, hours, priced.select(*PAIR, "hour").distinct(), first_hour).select(*PAIR).distinct()
+    bereft = tx[ticks].where(F.col("last_swap_time") >= time_at(first_hour)).select(*PAIR).subtract(trading)
+    earliest = first_hour
+    if not bereft.isEmpty():
+        last_hours = tx[hours].join(bereft, list(PAIR)).groupBy(*PAIR).agg(F.max("hour").alias("hour"))
+        earliest = last_hours.agg(F.coalesce(F.unix_seconds(F.min("hour")), F.lit(first_hour))).first()[0]
+    affected, recent = tx.set_aside("affected_pairs", trading.union(bereft)), _chain_from(tx, earliest - HOUR, end)
     pools = lookup(tx["pool_keys"], affected, PAIR, "left_semi")
     medians = pair_median_tick({"blocks": recent["blocks"], "swaps": recent["swaps"], "pool_keys": pools})
-    tx.upsert(ticks, medians, replacing=outdated)
+    tx.replace_keys(ticks, affected, medians)
+    return pools

@@ -11,13 +11,24 @@ from pyspark.sql import functions as F
 from tidebook.config import DEFAULT_CONTRACTS, Contracts, IndexerConfig
 from tidebook.ingest.pools import mev_resist_pools
 from tidebook.operators.joins import union_all
-from tidebook.plans.ingestion import RESTORED_SEQ, apply_messages, discard_pending, load_cursor, save_cursor
+from tidebook.plans.ingestion import apply_messages, discard_pending, load_cursor, save_cursor
+from tidebook.plans.journal import RESTORED_SEQ
 from tidebook.plans.validation import require_sound_events
 from tidebook.session import concurrently
 from tidebook.sources.files import Folder
 from tidebook.sources.schemas import BACKUP_FACTS, CHAIN_TABLES, FACTS, POOL
-from tidebook.sources.store import Store
-from tidebook.sources.tables import EXPORT_FINISHED, EXPORT_STARTED, Backup, BlockRange, Tables, all_events, with_day
+from tidebook.sources.store import Store, Transaction
+from tidebook.sources.tables import (
+    EXPORT_FINISHED,
+    EXPORT_STARTED,
+    Backup,
+    BlockRange,
+    SharedTables,
+    Tables,
+    all_events,
+    with_block_date,
+    with_day,
+)
 
 REQUIRED_TABLES = ("blocks", "pool_keys", *BACKUP_FACTS)
 EXPORTED_TABLES = (*CHAIN_TABLES, "pool_keys", "mev_resist_pool_keys", "cursor")
@@ -33,8 +44,8 @@ def restore(
     Args:
         tables: by default, the tables that every backup has and whichever others :func:`export` wrote.
         cursor: the last block that was complete when the backup was taken, in place of its own cursor.
-        copy: write the rows into the store. Otherwise the backup's files are read in place, which
-            takes no time at any size, but they then have to stay. They are never changed.
+        copy: write the rows into the store, partitioned by the day of their block. Otherwise the backup's files are
+            read in place, which takes no time at any size, but they then have to stay. They are never changed.
     """
     if store.version:
         return store
@@ -44,7 +55,8 @@ def restore(
         in_place = [] if copy else [name for name in tables if backup.has_files_of(name)]
         for name in in_place:
             tx.attach(name, backup.path(name))
-        concurrently(store.spark, *(partial(tx.replace, name, backup[name]) for name in tables if name not in in_place))
+        source = SharedTables(backup)
+        concurrently(store.spark, *(partial(_copy, tx, source, name) for name in tables if name not in in_place))
         if cursor is not None:
             save_cursor(tx, cursor)
         elif "cursor" in tx and (position := tx["cursor"].agg(F.max("seq")).first()[0]) is not None:
@@ -52,6 +64,11 @@ def restore(
     return store
 
 
+def _copy(tx: Transaction, backup: Tables, name: str) -> None:
+    rows = backup[name]
+    tx.replace(name, with_block_date(rows, backup).hint("rebalance", "block_date") if name in FACTS else rows)
+
+
 def export(store: Store, folder: str, contracts: Contracts = DEFAULT_CONTRACTS) -> Backup:
     """Write one version of a store, up to its cursor, to a new folder as a backup that needs nothing else.
 

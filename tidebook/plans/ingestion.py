@@ -11,22 +11,26 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from tidebook.config import IndexerConfig
+from tidebook.functions.times import day_of
 from tidebook.ingest.decode import decode, fact_rows
-from tidebook.ingest.logs import checked_logs, without_other_logs
-from tidebook.ingest.messages import CUT, IS_DELIVERY, IS_HEAD, block_hash
+from tidebook.ingest.logs import checked_logs
+from tidebook.ingest.messages import block_hash
 from tidebook.ingest.monitoring import rejected_logs
 from tidebook.ingest.pools import find_pools, mev_resist_pools, new_pool_keys, with_key_hash
 from tidebook.ingest.reorgs import liveness
-from tidebook.ingest.routes import ROUTES, routes_named
+from tidebook.ingest.routes import routes_named
 from tidebook.operators.joins import union_all
+from tidebook.plans import journal
+from tidebook.plans.journal import JOURNAL, Arrival
 from tidebook.session import concurrently
 from tidebook.sources.schemas import CHAIN_TABLES, POOL
 from tidebook.sources.store import Transaction, Version
@@ -34,23 +38,14 @@ from tidebook.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
-JOURNAL = "stream_messages"
 # The store property that vouches for summaries of the blocks below it, until one of them is deleted.
 SETTLED_BELOW = "settled_below"
 # The store property that counts changes of the chain, by which a derived table can tell if it has missed one.
 CHAIN_REVISION = "chain_revision"
-# The store property that holds the seq of the last message that the store's backup already reflects.
-RESTORED_SEQ = "restored_seq"
-_LAST_SEQ = "last_seq"
-_PRUNED_SEQ = "pruned_seq"
 _WAS_HEAD = "was_head"
 _BEFORE_ALL_MESSAGES = -(2**63)
 
 
-class JournalPrunedError(RuntimeError):
-    """A batch needs messages that the journal no longer holds."""
-
-
 @dataclass(frozen=True)
 class Change:
     """What one batch did to the chain, for the tables that are derived from it.
@@ -63,6 +58,8 @@ class Change:
         at_head: whether that block came from the chain's head; ``None`` if nothing was delivered.
         reached_head: whether a block from the head followed one that was not, or was the first of all.
         tables: the tables that may have gained or lost rows. All others are certainly as they were.
+        shortened: those of them that may have lost rows.
+        arrival: the messages that were new; ``None`` if the journal was only replayed.
     """
 
     before: Version
@@ -73,9 +70,11 @@ class Change:
     at_head: bool | None
     reached_head: bool
     tables: frozenset[str]
+    shortened: frozenset[str]
     blocks_deleted: int
     events_added: int
     logs_rejected: int
+    arrival: Arrival | None
 
     def __str__(self) -> str:
         counts = f"{self.events_added} events added, {self.logs_rejected} logs rejected"
@@ -124,6 +123,13 @@ def discard_pending(tx: Transaction) -> int | None:
     return first_seq
 
 
+def first_pending_seq(version: Version) -> int | None:
+    """The message that delivered the first block beyond the cursor. A restart replays the journal from there."""
+    if (cursor := load_cursor(version)) is None or not version.may_hold("blocks", cursor + 1):
+        return None
+    return version.read("blocks", start=cursor + 1).agg(F.min("delivered_seq")).first()[0]
+
+
 def merge_pool_keys(tx: Transaction, messages: DataFrame, config: IndexerConfig, last_seq: int | None = None) -> None:
     """Add the pools that ``messages`` declare to the pool keys and, if they are such, to the MEV-resist pools."""
     if "mev_resist_pool_keys" not in tx:
@@ -133,76 +139,26 @@ def merge_pool_keys(tx: Transaction, messages: DataFrame, config: IndexerConfig,
     tx.append("mev_resist_pool_keys", mev_resist_pools(declared.rows, config.contracts), high=last_seq)
 
 
-def after_backup(messages: DataFrame, version: Version) -> DataFrame:
-    """Leave out the messages that the export from which the store was started already reflects."""
-    position = version.properties.get(RESTORED_SEQ)
-    return messages if position is None else messages.where(F.col("seq") > position)
-
-
 def apply_messages(tx: Transaction, messages: DataFrame, config: IndexerConfig) -> Change | None:
     """Apply raw messages, in any order and with copies. Returns ``None`` if none of them is new."""
-    first_seq = _journal(tx, messages, config)
-    if first_seq is None:
+    if not (arrival := journal.record(tx, messages, config)):
         return None
-    change = replay(tx, first_seq, config)
+    change = replay(tx, arrival.summary.first_seq, config, arrival)
     if config.journal_depth is not None:
-        _prune_journal(tx, tx.properties[_LAST_SEQ] - config.journal_depth)
+        journal.prune(tx, config.journal_depth, needed_from=first_pending_seq(tx), whole_parts=True)
     return change
 
 
-def _prune_journal(tx: Transaction, horizon: int) -> None:
-    """Drop the journal's parts that lie wholly below ``horizon``, and keep only the numbers of their messages.
-
-    Messages from the first pending block on stay, because a restart replays them.
-    """
-    if tx.parts_before(JOURNAL, horizon) and (pending_seq := discard_pending(tx)) is not None:
-        horizon = min(horizon, pending_seq)
-    if old := tx.parts_before(JOURNAL, horizon):
-        last = max(part.high for part in old)
-        tx.append("pruned_messages", tx.drop_parts(JOURNAL, old), high=last)
-        tx.properties[_PRUNED_SEQ] = max(last, tx.properties.get(_PRUNED_SEQ, last))
-
-
-def _journal(tx: Transaction, messages: DataFrame, config: IndexerConfig) -> int | None:
-    """Record the messages that have an effect and have not been seen, and return the lowest seq among them.
-
-    Which are new is settled on their numbers alone, so known messages and foreign logs are never written.
-    """
-    fresh = after_backup(messages, tx).where(f"{CUT} IS NOT NULL")
-    first, last = fresh.agg(F.min("seq"), F.max("seq")).first()
-    last_seen = tx.properties.get(_LAST_SEQ, _BEFORE_ALL_MESSAGES)
-    if first is not None and first <= last_seen:
-        seen = union_all(*(tx.read(table, start=first).select("seq") for table in (JOURNAL, "pruned_messages")))
-        fresh = fresh.join(seen, "seq", "left_anti")
-        first, last = fresh.agg(F.min("seq"), F.max("seq")).first()
-    if first is not None:
-        fresh = _within_start_block(fresh.where(F.col("seq") >= first), config.start_block)
-        tx.append(JOURNAL, without_other_logs(fresh, config.contracts).dropDuplicates(["seq"]), high=last)
-        tx.properties[_LAST_SEQ] = max(last, last_seen)
-    return first
-
-
-def _within_start_block(messages: DataFrame, start_block: int) -> DataFrame:
-    """Turn each message that reaches below the start block into a rollback to just before it.
-
-    Such a message orphans every indexed block, but it must leave the lower ones, which nothing would add again.
-    """
-    rollback = {"msg_type": "'invalidate'", "cursor_order_key": start_block - 1, "cursor_unique_key": "NULL"}
-    values = {**rollback, "logs": "NULL"}.items()
-    return messages.withColumns({name: F.expr(f"IF({CUT} < {start_block}, {value}, {name})") for name, value in values})
-
-
-def replay(tx: Transaction, first_seq: int, config: IndexerConfig) -> Change:
+def replay(tx: Transaction, first_seq: int, config: IndexerConfig, arrival: Arrival | None = None) -> Change:
     """Apply the journal from ``first_seq`` on, in place of whatever those messages did before."""
-    if (pruned := tx.properties.get(_PRUNED_SEQ)) is not None and first_seq <= pruned:
-        raise JournalPrunedError(f"messages from {first_seq} on must be replayed, but those up to {pruned} are pruned")
     before = tx.frozen()
-    messages = tx.read(JOURNAL, start=first_seq)
-    batch = _summarize(messages)
+    messages = journal.messages_from(tx, first_seq)
+    is_all_new = arrival and arrival.is_in_order and arrival.summary.first_seq == first_seq
+    batch = arrival.summary if is_all_new else journal.summarize(messages, config.contracts)
     # Orders that relied on a registration that is now deleted turn into rejected logs, so they are replayed too.
     registered_seq = _deleted_registration(before, batch.cut, config)
     if registered_seq is not None and registered_seq < first_seq:
-        return replay(tx, registered_seq, config)
+        return replay(tx, registered_seq, config, arrival)
 
     # The cuts undo the messages' own blocks. Their keys and rejected logs are about to be derived anew.
     delete_blocks(tx, batch.cut)
@@ -212,18 +168,18 @@ def replay(tx: Transaction, first_seq: int, config: IndexerConfig) -> Change:
 
     jobs = [
         partial(_deleted_blocks, before, batch.cut),
-        lambda: tx.append("blocks", _live_blocks(messages), batch.high_block),
+        lambda: tx.append("blocks", _live_blocks(messages), batch.cut, batch.high_block),
     ]
     if batch.has_declarations or "mev_resist_pool_keys" not in tx:
         jobs.append(partial(merge_pool_keys, tx, messages, config, batch.last_seq))
     if batch.cursor:
         jobs.append(partial(save_cursor, tx, *batch.cursor))
     (blocks_deleted, deleted_since), *_ = concurrently(tx.spark, *jobs)
-    written = _write_events(tx, messages, batch, config) if batch.has_logs else {}
+    written = _write_events(tx, messages, batch, config) if batch.routed_logs else {}
 
     was_head = tx.properties.get(_WAS_HEAD, False)
     tx.properties[_WAS_HEAD] = was_head if batch.at_head is None else batch.at_head
-    shortened = (table for table in CHAIN_TABLES if before.may_hold(table, batch.cut))
+    shortened = frozenset(table for table in CHAIN_TABLES if before.may_hold(table, batch.cut))
     change = Change(
         before=before,
         after=tx.frozen(),
@@ -233,33 +189,16 @@ def replay(tx: Transaction, first_seq: int, config: IndexerConfig) -> Change:
         at_head=batch.at_head,
         reached_head=bool(batch.returns_to_head if was_head else batch.touches_head),
         tables=frozenset({"blocks", *written, *shortened, *(["pool_keys"] if batch.has_declarations else [])}),
+        shortened=shortened,
         blocks_deleted=blocks_deleted,
         events_added=sum(count for table, count in written.items() if table != "quarantine"),
         logs_rejected=written.get("quarantine", 0),
+        arrival=arrival,
     )
     logger.info("applied messages %d to %d: %s", first_seq, batch.last_seq, change)
     return change
 
 
-def _summarize(messages: DataFrame) -> Row:
-    delivery_seq = f"IF({IS_DELIVERY}, seq, NULL)"
-    cursor = "struct(cursor_order_key, lower(cursor_unique_key), seq)"
-    declares = f"topics -> lower(get(topics, 0)) = '{ROUTES['pool_initializations'].topic}'"
-    return messages.selectExpr(
-        "max(seq) AS last_seq",
-        f"min({CUT}) AS cut",
-        f"max({CUT}) AS high_block",
-        f"unix_seconds(min(IF({IS_DELIVERY}, block_time, NULL))) AS first_time",
-        f"unix_seconds(max_by(block_time, {delivery_seq})) AS head_time",
-        f"max_by({IS_HEAD}, {delivery_seq}) AS at_head",
-        f"any({IS_DELIVERY} AND {IS_HEAD}) AS touches_head",
-        f"max(IF({IS_HEAD}, {delivery_seq}, NULL)) > min(IF({IS_HEAD}, NULL, {delivery_seq})) AS returns_to_head",
-        f"max_by({cursor}, nvl2(cursor_order_key, seq, NULL)) AS cursor",
-        "any(exists(logs.address, address -> address IS NOT NULL)) AS has_logs",
-        f"any(exists(logs.topics, {declares})) AS has_declarations",
-    ).first()
-
-
 def _deleted_blocks(version: Version, cut: int) -> tuple[int, int | None]:
     """How many blocks ``cut`` deletes, and the time of the first in Unix seconds."""
     if not version.may_hold("blocks", cut):
@@ -305,22 +244,33 @@ def _write_events(tx: Transaction, messages: DataFrame, batch: Row, config: Inde
         find_pools(logs, tx["pool_keys"], registrations, config.contracts, routes)
         .join(live, "seq", "left")
         .where("live OR reason IS NOT NULL")
+        .withColumn("block_date", day_of("block_time"))
         .selectExpr(
             *("seq", "log_position", "block_number", "transaction_index", "event_index", "transaction_hash"),
-            *("emitter", "route", "payload", POOL, "reason"),
+            *("block_date", "emitter", "route", "payload", POOL, "reason"),
             "IF(reason IS NULL, NULL, data) AS data",
             "IF(reason IS NULL, route, 'quarantine') AS destination",
         )
     )
-    filed = tx.write("screened_logs", screened, partition_by="destination").rows
-    counts = dict(filed.groupBy("destination").count().collect())
+    destinations = [*(route.name for route in routes_named(routes)), "quarantine"]
+    filed, counts = file_by_destination(tx, screened, destinations)
 
     def write(table: str) -> None:
         own = filed.where(F.col("destination") == table)
         if table == "quarantine":
-            tx.append(table, rejected_logs(own), high=batch.last_seq)
+            tx.append(table, rejected_logs(own), batch.first_seq, batch.last_seq)
         else:
-            tx.append(table, fact_rows(own, table), high=batch.high_block)
+            tx.append(table, fact_rows(own, table), batch.cut, batch.high_block)
 
     concurrently(tx.spark, *(partial(write, table) for table in counts))
     return counts
+
+
+def file_by_destination(
+    tx: Transaction, logs: DataFrame, destinations: Iterable[str]
+) -> tuple[DataFrame, dict[str, int]]:
+    """Write logs partitioned by their ``destination``. Those that get any are counted on the way."""
+    counted = Observation()
+    counts = (F.expr(f"count_if(destination = '{name}') AS {name}") for name in destinations)
+    filed = tx.set_aside("screened_logs", logs.observe(counted, *counts), partition_by="destination")
+    return filed, {name: count for name, count in counted.get.items() if count}

@@ -20,7 +20,7 @@ from tidebook.operators.joins import lookup, union_all
 from tidebook.plans.ingestion import SETTLED_BELOW
 from tidebook.plans.validation import require_unique_keys
 from tidebook.session import concurrently
-from tidebook.sources.schemas import OPERATIONAL_SNAPSHOTS, POOL, SETTLED
+from tidebook.sources.schemas import OPERATIONAL_SNAPSHOTS, POOL, SETTLED, TABLES
 from tidebook.sources.store import Transaction, Version
 from tidebook.sources.tables import Tables, join_by_pool
 
@@ -36,47 +36,71 @@ INPUTS = {
 ALL_INPUTS = frozenset().union(*INPUTS.values())
 
 
-def refresh_operational(tx: Transaction, changed: Collection[str] = ALL_INPUTS, cut: int | None = None) -> None:
+def refresh_operational(
+    tx: Transaction, changed: Collection[str] = ALL_INPUTS, cut: int | None = None, shortened: Collection[str] = ()
+) -> None:
     """Bring the four snapshots up to date, all from the same version of the events.
 
     Args:
         changed: the tables that differ from those of the last refresh. Snapshots of others are left alone.
-        cut: no block below this has changed. Only the states of pools with events from there on are written.
+        cut: no block below this has changed. Only the pools that later blocks touch, or touched, are recomputed
+            and checked, and only their buckets are overwritten.
+        shortened: the tables that may have lost rows.
     """
-    events = _relevant_events(tx.frozen())
+    events, rewritten = _relevant_events(tx.frozen()), {}
     due = [name for name in OPERATIONAL_SNAPSHOTS if INPUTS[name].intersection(changed)]
-
-    def replace(name: str, query: Callable[[Tables], DataFrame]) -> None:
-        if name in due:
-            tx.replace(name, query(events))
+    # A snapshot with a `last_event_id` shows which pools had events that are now deleted. The others cannot.
+    traceable = (name for name in due if "last_event_id" in TABLES[name].columns or INPUTS[name].isdisjoint(shortened))
+    partly = [] if cut is None else [name for name in traceable if name in tx]
+    affected = tx.set_aside("affected_pools", _affected_pools(tx, changed, cut)) if partly else None
+
+    def publish(name: str, query: Callable[[Tables], DataFrame]) -> None:
+        if name not in partly:
+            if name in due:
+                tx.replace(name, query(events))
+                rewritten[name] = tx[name]
+            return
+        pools = affected.where(F.col("snapshot") == name).select(POOL)
+        theirs = {table: events[table] for table in (*INPUTS[name], "blocks")}
+        by_pool = (table for table in INPUTS[name] if POOL in TABLES[table].columns)
+        theirs |= {table: lookup(theirs[table], pools, [POOL], "left_semi") for table in by_pool}
+        rewritten[name] = tx.replace_keys(name, pools, query(theirs)).rows.join(pools, POOL, "left_semi")
 
     def pools_then_orders() -> None:
-        if cut is not None and "pool_states" in due:
-            _update_pool_states(tx, events, cut)
-        else:
-            replace("pool_states", pool_states)
-        replace("twamm_pool_states", partial(twamm_pool_states, pool_states=tx["pool_states"]))
+        publish("pool_states", pool_states)
+        publish("twamm_pool_states", partial(twamm_pool_states, pool_states=tx["pool_states"]))
 
     if due:
         concurrently(
             tx.spark,
             pools_then_orders,
-            partial(replace, "twamm_future_sale_rate_deltas", future_sale_rate_deltas),
-            partial(replace, "oracle_pool_states", oracle_pool_states),
+            partial(publish, "twamm_future_sale_rate_deltas", future_sale_rate_deltas),
+            partial(publish, "oracle_pool_states", oracle_pool_states),
         )
-        require_unique_keys(tx, due)
-
-
-def _update_pool_states(tx: Transaction, events: Tables, cut: int) -> None:
-    """Upsert the pools that are new, have events from ``cut`` on, or had some there that are now deleted."""
-    affected = (
-        tx["pool_keys"].join(tx["pool_states"], POOL, "left_anti"),
-        *(tx.read(name, start=cut) for name in _STATE_EVENTS),
-        tx["pool_states"].where(F.shiftright("last_event_id", 32) >= cut),
-    )
-    pools = tx.write("affected_pools", union_all(*(rows.select(POOL) for rows in affected)).distinct()).rows
-    theirs = {name: lookup(events[name], pools, [POOL], "left_semi") for name in INPUTS["pool_states"]}
-    tx.upsert("pool_states", pool_states(theirs))
+        require_unique_keys(rewritten, due)
+
+
+def _affected_pools(tx: Transaction, changed: Collection[str], cut: int) -> DataFrame:
+    """For each ``snapshot``, the pools that are new, have events from ``cut`` on, or had some that are now deleted."""
+
+    def pools_of(*tables: DataFrame) -> DataFrame:
+        return union_all(*(rows.select(POOL) for rows in tables)).distinct()
+
+    def outdated(snapshot: str) -> DataFrame:
+        return tx[snapshot].where(F.col("last_event_id") >= min(cut << 32, 2**63 - 1))
+
+    new = tx["pool_keys"].join(tx["pool_states"], POOL, "left_anti").where(F.lit("pool_keys" in changed))
+    moved = pools_of(new, outdated("pool_states"), *(tx.read(name, cut) for name in _STATE_EVENTS))
+    moved_with_orders = moved.join(tx["twamm_pool_states"], POOL)
+    ordered = pools_of(*(tx.read(name, cut) for name in _ORDER_EVENTS))
+    series = tx.read("oracle_snapshots", cut).selectExpr("emitter AS extension", "token AS token1").distinct()
+    pools = {
+        "pool_states": moved,
+        "twamm_pool_states": pools_of(ordered, outdated("twamm_pool_states"), moved_with_orders),
+        "twamm_future_sale_rate_deltas": ordered,
+        "oracle_pool_states": pools_of(new, tx["pool_keys"].join(series, series.columns)),
+    }
+    return union_all(*(rows.withColumn("snapshot", F.lit(name)) for name, rows in pools.items()))
 
 
 def settle(tx: Transaction, below: int) -> None:

@@ -205,8 +205,9 @@ def analytical_overview(tables: Tables) -> DataFrame:
     )
 
 
-def rollup_rows(tables: Tables, since: int) -> DataFrame:
-    """All four rollups in one shape, marking the hours that a refresh from ``since`` recomputes."""
+def rollup_rows(tables: Tables, first_hour: int | None) -> DataFrame:
+    """All four rollups in one shape. ``first_hour`` is the first that a refresh has recomputed; ``None`` for all."""
+    refreshed = "TRUE" if first_hour is None else f"unix_seconds(hour) >= {first_hour}"
     layouts = {
         "volume": ("hourly_volume_by_token", POOL, "token", "volume", "fees", "swap_count"),
         "revenue": ("hourly_revenue_by_token", POOL, "token", "revenue", "NULL", "NULL"),
@@ -223,7 +224,7 @@ def rollup_rows(tables: Tables, since: int) -> DataFrame:
                 f"string({value1}) AS value1",
                 f"string({value2}) AS value2",
                 f"bigint({swap_count}) AS swap_count",
-                f"unix_seconds(hour) > {since - HOUR} AS refreshed",
+                f"{refreshed} AS refreshed",
             )
             for name, (table, subject, token, value1, value2, swap_count) in layouts.items()
         )

@@ -10,9 +10,10 @@ from tidebook.plans.backups import restore
 from tidebook.plans.summaries import by_pool_id
 from tidebook.sources.store import Store
 from tidebook.sources.tables import Backup
+from tidebook.streaming.alerts import track_price_alerts
 from tidebook.streaming.indexer import Indexer
 from tidebook.streaming.pool_states import track_pool_states
-from tidebook.streaming.prices import track_hourly_prices, track_price_alerts
+from tidebook.streaming.prices import track_hourly_prices
 from tidebook.streaming.sessions import track_locker_sessions
 from tidebook.streaming.views import HourlyVolume, PositionOwners, TickLiquidity
 

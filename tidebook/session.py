@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlparse
 
@@ -23,6 +24,13 @@ SESSION_SETTINGS = {
     # Events need no sorting to be joined if every partition of the pools or blocks is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
+    # Indexing and refreshing have a pool each, so a long refresh does not hold up the batches.
+    "spark.scheduler.mode": "FAIR",
+    # No swap is too late for its alert, so that state keeps growing. This store has it on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Unlike the legacy encoding this one has statistics, so filters on an hour skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One batch of the indexer generates more classes than the default cache holds. Without isolation,
@@ -141,6 +149,18 @@ def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
         spark.catalog.dropGlobalTempView(view)
 
 
+@contextmanager
+def scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
+    """Run this thread's jobs in a pool that gets a fair share of the cores, if ``spark.scheduler.mode`` is FAIR."""
+    context = spark.sparkContext
+    before = context.getLocalProperty("spark.scheduler.pool")
+    context.setLocalProperty("spark.scheduler.pool", name)
+    try:
+        yield
+    finally:
+        context.setLocalProperty("spark.scheduler.pool", before)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that small ones do not leave the cluster idle."""
     if len(jobs) <= 1:

@@ -24,9 +24,12 @@ class Folder:
     def _path(self, relative: str):
         return self._path_class(f"{self.root}/{relative}")
 
-    def size(self) -> int:
-        """The bytes of all files in the folder."""
-        return self._system.getContentSummary(self._path_class(self.root)).getLength()
+    def size(self, relative: str = "") -> int:
+        """The bytes of all files in a folder."""
+        return self._system.getContentSummary(self._path(relative)).getLength()
+
+    def create(self, relative: str) -> None:
+        self._system.mkdirs(self._path(relative))
 
     def has(self, relative: str) -> bool:
         return self._system.exists(self._path(relative))

@@ -25,25 +25,50 @@ POSITION_TOKEN = ("emitter", "token_id")
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns, its unique key, and how a part of it is found.
+    """A table's columns, its unique key, and how it is laid out in a store.
 
-    That is either by the column along which it grows and can be cut back, or by a hash of some of its key.
+    Attributes:
+        grows_by: the column along which the table grows and can be cut back.
+        dated_by: the table is partitioned by the UTC day of this time. For events, it is that of their block.
+        hashed_by: or else by a hash of these columns of its key, its ``bucket``.
     """
 
     columns: dict[str, str]
     key: tuple[str, ...]
     grows_by: str | None = None
-    bucketed_by: tuple[str, ...] = ()
+    dated_by: str | None = None
+    hashed_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
-        return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
+        return ", ".join(f"`{name}` {data_type}" for name, data_type in self.columns.items())
+
+    @property
+    def partition_column(self) -> str | None:
+        if self.dated_by:
+            return f"{self.dated_by.removesuffix('_time')}_date"
+        return "bucket" if self.hashed_by else None
+
+    def unpartitioned(self) -> TableSpec:
+        return TableSpec(self.columns, self.key, self.grows_by)
 
 
 def _table(
-    key: dict[str, str], grows_by: str | None = None, bucketed_by: tuple[str, ...] = (), **columns: str
+    key: dict[str, str],
+    grows_by: str | None = None,
+    dated_by: str | None = None,
+    hashed_by: tuple[str, ...] = (),
+    **columns: str,
 ) -> TableSpec:
-    return TableSpec({**key, **columns}, tuple(key), grows_by, bucketed_by)
+    return TableSpec({**key, **columns}, tuple(key), grows_by, dated_by, hashed_by)
+
+
+def _hourly(key: dict[str, str], **columns: str) -> TableSpec:
+    return _table(key, grows_by="hour", dated_by="hour", **columns)
+
+
+def _by_pool(key: dict[str, str] | None = None, **columns: str) -> TableSpec:
+    return _table({POOL: HEX, **(key or {})}, hashed_by=(POOL,), **columns)
 
 
 EVENT_KEY = {
@@ -57,13 +82,18 @@ EVENT_KEY = {
 
 
 def _fact(**columns: str) -> TableSpec:
-    return TableSpec({**EVENT_KEY, **columns}, ("event_id",), "block_number")
+    return event_table(columns)
+
+
+def event_table(columns: dict[str, str]) -> TableSpec:
+    return TableSpec({**EVENT_KEY, **columns}, ("event_id",), grows_by="block_number", dated_by="block_time")
 
 
 _BOUNDS = {"lower_bound": "int", "upper_bound": "int"}
 _ORDER_PERIOD = {"start_time": "timestamp", "end_time": "timestamp"}
 _POOL_HOUR_TOKEN = {POOL: HEX, "hour": "timestamp", "token": HEX}
 _PAIR = {"token0": HEX, "token1": HEX}
+_PAIR_HOUR = {**_PAIR, "hour": "timestamp"}
 
 FACTS = {
     "swaps": _fact(
@@ -123,6 +153,7 @@ BOOKKEEPING = {
     "blocks": _table(
         {"block_number": "bigint"},
         grows_by="block_number",
+        dated_by="block_time",
         block_hash=HEX,
         block_time="timestamp",
         inserted_at="timestamp",
@@ -152,41 +183,26 @@ BOOKKEEPING = {
 }
 
 ROLLUPS = {
-    "hourly_volume_by_token": _table(
-        _POOL_HOUR_TOKEN, grows_by="hour", volume=AMOUNT, fees=AMOUNT, swap_count="bigint"
-    ),
-    "hourly_revenue_by_token": _table(_POOL_HOUR_TOKEN, grows_by="hour", revenue=AMOUNT),
-    "hourly_tvl_delta_by_token": _table(_POOL_HOUR_TOKEN, grows_by="hour", delta=AMOUNT),
-    "hourly_price_data": _table(
-        {**_PAIR, "hour": "timestamp"},
-        grows_by="hour",
-        k_volume=DIGITS,
-        total=DIGITS,
-        swap_count="bigint",
-        price="double",
-    ),
+    "hourly_volume_by_token": _hourly(_POOL_HOUR_TOKEN, volume=AMOUNT, fees=AMOUNT, swap_count="bigint"),
+    "hourly_revenue_by_token": _hourly(_POOL_HOUR_TOKEN, revenue=AMOUNT),
+    "hourly_tvl_delta_by_token": _hourly(_POOL_HOUR_TOKEN, delta=AMOUNT),
+    "hourly_price_data": _hourly(_PAIR_HOUR, k_volume=DIGITS, total=DIGITS, swap_count="bigint", price="double"),
 }
 
 OPERATIONAL_SNAPSHOTS = {
-    "pool_states": _table(
-        {POOL: HEX},
-        sqrt_ratio=DIGITS,
-        tick="int",
-        liquidity=AMOUNT,
-        last_event_id="bigint",
-        last_liquidity_update_event_id="bigint",
+    "pool_states": _by_pool(
+        sqrt_ratio=DIGITS, tick="int", liquidity=AMOUNT, last_event_id="bigint", last_liquidity_update_event_id="bigint"
     ),
-    "twamm_pool_states": _table(
-        {POOL: HEX},
+    "twamm_pool_states": _by_pool(
         token0_sale_rate=AMOUNT,
         token1_sale_rate=AMOUNT,
         last_virtual_execution_time="timestamp",
         last_event_id="bigint",
     ),
-    "twamm_future_sale_rate_deltas": _table(
-        {POOL: HEX, "change_time": "timestamp"}, net_sale_rate_delta0=AMOUNT, net_sale_rate_delta1=AMOUNT
+    "twamm_future_sale_rate_deltas": _by_pool(
+        {"change_time": "timestamp"}, net_sale_rate_delta0=AMOUNT, net_sale_rate_delta1=AMOUNT
     ),
-    "oracle_pool_states": _table({POOL: HEX}, last_snapshot_block_timestamp="bigint"),
+    "oracle_pool_states": _by_pool(last_snapshot_block_timestamp="bigint"),
 }
 
 ANALYTICAL_SNAPSHOTS = {
@@ -204,24 +220,21 @@ ANALYTICAL_SNAPSHOTS = {
     "realized_volatility": _table(
         _PAIR, realized_volatility="double", observation_count="bigint", volatility_in_ticks="int"
     ),
-    "market_depth": _table(
-        {POOL: HEX, "depth_level": "int"},
-        depth_percent="double",
-        depth0="double",
-        depth1="double",
-        has_reference_price="boolean",
+    "market_depth": _by_pool(
+        {"depth_level": "int"}, depth_percent="double", depth0="double", depth1="double", has_reference_price="boolean"
     ),
 }
 
-# What lets a periodic refresh bring the reference prices up to date without reading old swaps.
+# What lets a periodic refresh bring the reference prices and the locked value up to date without reading old hours.
 REFERENCE_PRICES = {
-    "priced_pair_hours": _table({**_PAIR, "hour": "timestamp"}, grows_by="hour"),
-    "pair_reference_ticks": _table(_PAIR, last_swap_time="timestamp", reference_tick="int"),
+    "priced_pair_hours": _table(_PAIR_HOUR, grows_by="hour"),
+    "pair_reference_ticks": _table(_PAIR, hashed_by=PAIR, last_swap_time="timestamp", reference_tick="int"),
 }
+TVL_TOTALS = {"tvl_totals": _by_pool({"token": HEX}, delta=AMOUNT)}
 
 _OWNERS = _table(
     {"emitter": HEX, "token_id": HEX},
-    bucketed_by=POSITION_TOKEN,
+    hashed_by=POSITION_TOKEN,
     holder=HEX,
     last_event_id="bigint",
     transfer_count="bigint",
@@ -231,45 +244,33 @@ _OWNERS = _table(
 LIVE_TABLES = {
     "tick_liquidity": _table(
         {POOL: HEX, "tick": "int"},
-        bucketed_by=(POOL, "tick"),
+        hashed_by=(POOL, "tick"),
         net_liquidity_delta_diff=AMOUNT,
         total_liquidity_on_tick=AMOUNT,
     ),
     "live_hourly_volume": ROLLUPS["hourly_volume_by_token"],
     "position_owners": _OWNERS,
     "burned_positions": _OWNERS,
-    **{f"swaps_waiting_for_{job}": FACTS["swaps"] for job in ("hourly_prices", "price_alerts", "locker_sessions")},
+    **{f"swaps_waiting_for_{job}": FACTS["swaps"].unpartitioned() for job in ("hourly_prices", "locker_sessions")},
+    "swaps_waiting_for_price_alerts": _table(
+        {"event_id": "bigint"}, block_number="bigint", pool_key_hash=HEX, tick_after="int"
+    ),
     "block_pair_deltas": _table(
         {**_PAIR, "block_number": "bigint", "batch_id": "bigint"},
         grows_by="hour",
+        dated_by="hour",
         hour="timestamp",
         delta0=AMOUNT,
         delta1=AMOUNT,
         swap_count="bigint",
     ),
-    "live_pool_states": _table({POOL: HEX}, sqrt_ratio=DIGITS, tick="int", liquidity=AMOUNT, last_event_id="bigint"),
-    "pool_state_events": _table(
-        {POOL: HEX, "event_id": "bigint"},
-        bucketed_by=(POOL,),
-        kind="string",
-        sqrt_ratio=DIGITS,
-        tick="int",
-        liquidity=AMOUNT,
-        **_BOUNDS,
-    ),
-    "quarter_hour_ticks": _table(
-        {POOL: HEX, "quarter": "timestamp", "batch_id": "bigint"},
-        grows_by="quarter",
-        low_tick="int",
-        high_tick="int",
-        first_event_id="bigint",
-        first_tick="int",
-        last_event_id="bigint",
-        last_tick="int",
-        swap_count="bigint",
+    "live_pool_states": _by_pool(sqrt_ratio=DIGITS, tick="int", liquidity=AMOUNT, last_event_id="bigint"),
+    "pool_state_events": _by_pool(
+        {"event_id": "bigint"}, kind="string", sqrt_ratio=DIGITS, tick="int", liquidity=AMOUNT, **_BOUNDS
     ),
     "price_alerts": _table(
         {POOL: HEX, "period_start": "timestamp"},
+        dated_by="period_start",
         low_tick="int",
         high_tick="int",
         net_ticks="bigint",
@@ -290,6 +291,38 @@ LIVE_TABLES = {
     ),
 }
 
+# `chain_revision` counts the changes of the chain. A batch has the one that it made, a refresh the one that it saw.
+RUN_LOG = {
+    "run_log": _table(
+        {"step": "string", "number": "bigint"},
+        chain_revision="bigint",
+        finished_at="timestamp",
+        duration_ms="bigint",
+        error="string",
+        since="timestamp",
+        messages="bigint",
+        routed_logs="bigint",
+        events_added="bigint",
+        logs_rejected="bigint",
+        blocks_deleted="bigint",
+        lag_ms="bigint",
+        first_seq="bigint",
+        last_seq="bigint",
+        queued_ms="bigint",
+        trigger_ms="bigint",
+    ),
+    "delivery_log": _table(
+        {"seq": "bigint"}, block_number="bigint", block_time="timestamp", routed_logs="bigint", chain_revision="bigint"
+    ),
+}
+
+INCENTIVE_DROP = {
+    "drop_claims": _table(
+        {"account": HEX}, claim_index="bigint", amount=AMOUNT, leaf=HEX, proof="array<string>", root=HEX
+    ),
+    "drop_funding": _table({"root": HEX}, total=AMOUNT, claim_count="bigint"),
+}
+
 # The inputs of the operational snapshots, and the tables that keep their still relevant old rows.
 SETTLED = {
     name: f"settled_{name}"
@@ -305,7 +338,8 @@ SETTLED = {
 }
 
 TABLES = {**FACTS, **BOOKKEEPING, **ROLLUPS, **OPERATIONAL_SNAPSHOTS, **ANALYTICAL_SNAPSHOTS, **LIVE_TABLES}
-TABLES |= REFERENCE_PRICES | {table: TABLES[name] for name, table in SETTLED.items()}
+TABLES |= REFERENCE_PRICES | TVL_TOTALS | RUN_LOG | INCENTIVE_DROP
+TABLES |= {table: TABLES[name].unpartitioned() for name, table in SETTLED.items()}
 
 # The tables that lose rows when blocks are orphaned.
 CHAIN_TABLES = ("blocks", *FACTS)

@@ -1,11 +1,12 @@
-"""Parquet tables that change together or not at all.
+"""Partitioned Parquet tables that change together or not at all.
 
-A batch of the indexer touches some twenty tables and the cursor, and a reorganisation deletes the
-newest rows of tables that are far too large to rewrite. Plain Parquet offers neither, so:
+A batch of the indexer touches some twenty tables and the cursor. Spark can overwrite single partitions,
+but not those of several tables at once, and not while others read them. So:
 
-* every write goes to a new folder, a *part*, which is never changed;
-* a numbered JSON manifest lists each table's parts, and publishing the next manifest is the commit;
-* deleting the end of a table records a bound in the manifest, which readers apply as a filter.
+* every write goes to a new folder, in Spark's own layout: ``<table>/write_id=<id>/<day or bucket>=<value>``;
+* a numbered JSON manifest lists each table's partition folders, its *parts*, and publishing the next
+  manifest is the commit. Overwriting a partition lists its new folder in place of its old ones;
+* deleting the end of a table drops the parts beyond it. The one that it cuts through gets a filter.
 
 A store has one writing process at a time and any number of readers.
 """
@@ -16,46 +17,58 @@ import json
 import threading
 import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
-from datetime import timedelta
+from datetime import date, timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidebook.functions.times import DAY, day_of, time_at
 from tidebook.operators.joins import union_all
 from tidebook.session import scratch_folder
 from tidebook.sources.files import Folder, qualified
 from tidebook.sources.schemas import TABLES, TableSpec
 
-# This many parts of one tier, or this many patches, are rewritten as one part.
-MERGE_AT = 16
-# Merging is against small files, so appended parts of this size are never rewritten.
-LARGE_PART_BYTES = 2**30
-# The files of a bucketed table are sorted by a hash of this many values, so that readers can skip to some keys.
-BUCKETS = 4096
+# A table that is partitioned by hash starts with this many buckets. Compaction adds more as it grows.
+MIN_BUCKETS = 8
 DEFAULT_RETENTION = timedelta(days=1)
 
+_FORMAT = 2
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Part:
-    """A folder of Parquet files within a table. ``high`` and ``end`` are values of its ``grows_by`` column.
+    """A folder of Parquet files in a table. ``low``, ``high`` and ``end`` are values of its ``grows_by`` column.
 
     Attributes:
         path: relative to the store, or the absolute URI of files that are read in place.
-        high: no row lies above this, if it is known.
+        partition: the day or bucket of all its rows; ``None`` if it is not divided so.
+        size: in bytes; ``None`` for files that are read in place.
+        low, high: no row lies outside these, where they are known.
         end: rows at or above this have been deleted.
-        tier: how often these rows have been merged; ``None`` if they never should be.
-        is_patch: the rows replace or delete those with the same key in earlier parts.
     """
 
     path: str
+    partition: str | None = None
+    size: int | None = None
+    low: int | None = None
     high: int | None = None
     end: int | None = None
-    tier: int | None = 0
-    is_patch: bool = False
+
+    def within(self, low: int | None, high: int | None) -> Part:
+        """The part, of which it is also known that no row lies outside these bounds."""
+        lows, highs = {self.low, low} - {None}, {self.high, high} - {None}
+        return replace(self, low=max(lows, default=None), high=min(highs, default=None))
+
+    def lies_before(self, start: int) -> bool:
+        return self.high is not None and self.high < start
+
+    def lies_from(self, start: int) -> bool:
+        return self.low is not None and self.low >= start
 
 
 class Version:
@@ -75,70 +88,73 @@ class Version:
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
 
-    def read(self, name: str, start: int | None = None, buckets: Sequence[int] | None = None) -> DataFrame:
-        """A table, or its rows from ``start`` on or in some buckets. A table that was never written is empty."""
-        spec, parts = TABLES[name], self._parts_from(name, start)
-        rows = self._scan(name, [part for part in parts if not part.is_patch], spec.ddl, buckets)
-        if patches := [part for part in parts if part.is_patch]:
-            newest = self._newest_patch_rows(name, patches, buckets)
-            rows = union_all(rows.join(newest, list(spec.key), "left_anti"), newest.where("_present"))
-            rows = rows.select(*spec.columns)
+    def spec(self, name: str) -> TableSpec:
+        declared = self.properties.get(f"spec/{name}")
+        return TableSpec(**declared) if declared else TABLES[name]
+
+    def buckets(self, name: str) -> int:
+        return self.properties.get(f"buckets/{name}", MIN_BUCKETS)
+
+    def read(self, name: str, start: int | None = None, since: int | None = None) -> DataFrame:
+        """A table, or its rows from ``start`` on. A table that was never written is empty.
+
+        ``since``, a Unix time before which no rows are wanted, lets Spark prune the partitions of earlier days.
+        """
+        spec, conditions = self.spec(name), []
+        if spec.dated_by == spec.grows_by and since is None:
+            since = start
+        if spec.dated_by and since is not None:
+            conditions.append(F.col(spec.partition_column) >= day_of(time_at(since)))
+        rows = self.scan(name, self._parts_from(name, start), *conditions).select(*spec.columns)
         return rows if start is None else rows.where(f"{spec.grows_by} >= {_bound(spec, start)}")
 
+    def read_partitions(self, name: str, partitions: Collection[str]) -> DataFrame:
+        """The rows that overwriting these partitions would replace."""
+        return self.scan(name, self._parts_in(name, partitions)).select(*self.spec(name).columns)
+
+    def partitions_of(self, name: str, keys: DataFrame) -> set[str]:
+        """The days or buckets of a table in which ``keys`` belong."""
+        value = F.coalesce(self._partition(name).cast("string"), F.lit(_NULL_PARTITION))
+        return {row[0] for row in keys.select(value).distinct().collect()}
+
     def may_hold(self, name: str, start: int) -> bool:
         """False if the manifest alone shows that a table has no rows from ``start`` on."""
         return bool(self._parts_from(name, start))
 
-    def parts_before(self, name: str, start: int) -> list[Part]:
-        """The parts of a table whose rows are all known to lie below ``start``."""
-        return [part for part in self.parts.get(name, []) if part.high is not None and part.high < start]
-
     def paths(self) -> set[str]:
         return {part.path for parts in self.parts.values() for part in parts}
 
-    def _location(self, part: Part) -> str:
-        return part.path if ":" in part.path else f"{self.root}/{part.path}"
-
-    def _bytes_in(self, parts: list[Part]) -> int:
-        return sum(Folder(self.spark, self._location(part)).size() for part in parts)
-
-    def _parts_from(self, name: str, start: int | None) -> list[Part]:
-        return [part for part in self.parts.get(name, []) if start is None or part.high is None or part.high >= start]
-
-    def _scan(self, name: str, parts: list[Part], ddl: str, buckets: Sequence[int] | None = None) -> DataFrame:
+    def scan(self, name: str, parts: list[Part], *conditions: Column) -> DataFrame:
+        """The rows of some parts, with their partition column where they have one; ``conditions`` are on that."""
+        spec, scans = self.spec(name), []
         if not parts:
-            return self.spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{ddl}>) AS row) WHERE FALSE")
-        if buckets is not None:
-            wanted = f"_bucket IS NULL OR _bucket IN ({', '.join(map(str, buckets)) or 'NULL'})"
-            return self._scan(name, parts, f"{ddl}, _bucket int").where(wanted).drop("_bucket")
-        spec, reader, scans = TABLES[name], self.spark.read.schema(ddl), []
-        for end in dict.fromkeys(part.end for part in parts):
-            scan = reader.parquet(*(self._location(part) for part in parts if part.end == end))
+            return self.spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{spec.ddl}>) AS row) WHERE FALSE")
+        groups: dict[tuple[bool, int | None], list[str]] = {}
+        for part in parts:
+            location = part.path if ":" in part.path else f"{self.root}/{part.path}"
+            groups.setdefault((part.partition is not None, part.end), []).append(location)
+        for (is_partitioned, end), locations in groups.items():
+            if is_partitioned:
+                ddl = f"{spec.ddl}, write_id string, {spec.partition_column} {'date' if spec.dated_by else 'int'}"
+                scan = self.spark.read.schema(ddl).option("basePath", f"{self.root}/data/{name}").parquet(*locations)
+                for condition in conditions:
+                    scan = scan.where(condition)
+            else:
+                scan = self.spark.read.schema(spec.ddl).parquet(*locations)
             if end is not None:
                 scan = scan.where(f"{spec.grows_by} IS NULL OR {spec.grows_by} < {_bound(spec, end)}")
             scans.append(scan)
         return union_all(*scans)
 
-    def _newest_patch_rows(self, name: str, patches: list[Part], buckets: Sequence[int] | None = None) -> DataFrame:
-        """For each key, its last row or deletion. Within one patch, a row outlasts a deletion."""
-        spec = TABLES[name]
-        values = ", ".join(column for column in spec.columns if column not in spec.key)
-        return (
-            self._scan(name, patches, f"{spec.ddl}, _revision int, _present boolean", buckets)
-            .groupBy(*spec.key)
-            .agg(F.expr(f"max(struct(_revision, _present, {values})) AS row"))
-            .selectExpr(*spec.key, "row.*")
-        )
-
-
-def buckets_of(name: str, keys: DataFrame) -> list[int] | None:
-    """The buckets of a table that hold ``keys``; ``None`` if they are so many that it is best read whole."""
-    buckets = [row[0] for row in keys.selectExpr(_bucket(TABLES[name])).distinct().collect()]
-    return buckets if len(buckets) <= BUCKETS // 4 else None
+    def _parts_from(self, name: str, start: int | None) -> list[Part]:
+        return [part for part in self.parts.get(name, []) if start is None or not part.lies_before(start)]
 
+    def _parts_in(self, name: str, partitions: Collection[str]) -> list[Part]:
+        return [part for part in self.parts.get(name, []) if part.partition is None or part.partition in partitions]
 
-def _bucket(spec: TableSpec) -> str:
-    return f"pmod(hash({', '.join(spec.bucketed_by)}), {BUCKETS}) AS _bucket"
+    def _partition(self, name: str) -> Column:
+        spec = self.spec(name)
+        return day_of(spec.dated_by) if spec.dated_by else F.pmod(F.xxhash64(*spec.hashed_by), self.buckets(name))
 
 
 def _bound(spec: TableSpec, value: int) -> str:
@@ -148,10 +164,15 @@ def _bound(spec: TableSpec, value: int) -> str:
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that a transaction has written. They are removed at its end unless they have become part of a table."""
+    """Rows that a transaction has written for a table. They are removed at its end unless they were added to it."""
 
-    path: str
-    rows: DataFrame
+    version: Version
+    name: str
+    parts: list[Part]
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.version.scan(self.name, self.parts).select(*self.version.spec(self.name).columns)
 
 
 class Transaction(Version):
@@ -160,107 +181,108 @@ class Transaction(Version):
     def __init__(self, base: Version) -> None:
         super().__init__(base.spark, base.root, dict(base.parts), dict(base.properties))
         self.written: list[str] = []
+        self._base = base
+        self._folder = Folder(base.spark, base.root)
 
     def frozen(self) -> Version:
         """The tables as they are now, unaffected by later writes of this transaction."""
         return Version(self.spark, self.root, dict(self.parts), dict(self.properties))
 
-    def stage(self, name: str, rows: DataFrame) -> Staged:
-        """Write rows with a table's schema."""
-        staged = self.write(name, _arranged(name, _conform(name, rows)))
-        return replace(staged, rows=staged.rows.drop("_bucket"))
+    def changed_tables(self) -> list[str]:
+        return [name for name, parts in self.parts.items() if parts != self._base.parts.get(name)]
 
-    def write(self, label: str, rows: DataFrame, partition_by: str | None = None) -> Staged:
-        """Write any rows to a new folder."""
-        path = f"data/{label}/{uuid.uuid4().hex}"
+    def write(self, label: str, rows: DataFrame, partition_by: str | None = None) -> str:
+        """Write any rows to a new folder, and return its path within the store."""
+        path = f"data/{label}/write_id={uuid.uuid4().hex}"
         self.written.append(path)
-        rows.write.parquet(f"{self.root}/{path}", partitionBy=partition_by)
-        return Staged(path, self.spark.read.schema(rows.schema).parquet(f"{self.root}/{path}"))
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(f"{self.root}/{path}", partitionBy=partition_by)
+        return path
 
-    def create(self, name: str) -> None:
-        """Make an empty table unless there is one."""
+    def set_aside(self, label: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Write rows that the transaction needs more than once. They are removed at its end."""
+        path = self.write(label, rows, partition_by=partition_by)
+        return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{path}")
+
+    def stage(self, name: str, rows: DataFrame) -> Staged:
+        """Write rows with a table's schema and partitions.
+
+        They are gathered by partition first, so as to make few files, unless they bring the partition column.
+        """
+        spec = self.spec(name)
+        values = [f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in spec.columns.items()]
+        if (column := spec.partition_column) and column not in rows.columns:
+            rows = rows.withColumn(column, self._partition(name)).hint("rebalance", column)
+        rows = rows.selectExpr(*values, *filter(None, [column]))
+        if order := list(filter(None, [column, spec.grows_by])):
+            rows = rows.sortWithinPartitions(*order)
+        path = self.write(name, rows, partition_by=column)
+        if not column:
+            return Staged(self, name, [Part(path, size=self._folder.size(path))])
+        folders = sorted(f"{path}/{folder}" for folder in self._folder.names_in(path) if folder.startswith(column))
+        self.written.extend(folders)
+        return Staged(self, name, [self._describe(spec, folder) for folder in folders])
+
+    def _describe(self, spec: TableSpec, folder: str) -> Part:
+        part = Part(folder, folder.rpartition("=")[2], self._folder.size(folder))
+        if spec.hashed_by or spec.dated_by != spec.grows_by or part.partition == _NULL_PARTITION:
+            return part
+        midnight = (date.fromisoformat(part.partition) - date(1970, 1, 1)).days * DAY
+        return part.within(midnight, midnight + DAY - 1)
+
+    def create(self, name: str, spec: TableSpec | None = None) -> None:
+        """Make an empty table unless there is one. A ``spec`` declares a table that the library does not know."""
         self.parts.setdefault(name, [])
+        if spec:
+            self.properties[f"spec/{name}"] = json.loads(json.dumps(asdict(spec)))
 
     def attach(self, name: str, path: str) -> None:
         """Let a table start from Parquet files elsewhere, which are read in place and never changed."""
-        self.parts[name] = [Part(qualified(self.spark, path), tier=None)]
+        self.parts[name] = [Part(qualified(self.spark, path))]
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        self.parts[name] = [Part(self.stage(name, rows).path, tier=None)]
+        self.parts[name] = self.stage(name, rows).parts
 
-    def append(self, name: str, rows: DataFrame | Staged, high: int | None = None) -> None:
-        """Add rows. Passing their greatest ``grows_by`` value lets later reads and deletions skip them."""
+    def append(self, name: str, rows: DataFrame | Staged, low: int | None = None, high: int | None = None) -> None:
+        """Add rows. Passing bounds of their ``grows_by`` column lets later reads and deletions skip them."""
         staged = rows if isinstance(rows, Staged) else self.stage(name, rows)
-        self.parts[name] = [*self.parts.get(name, []), Part(staged.path, high)]
-        self._merge_small_parts(name, tier=0)
-
-    def _merge_small_parts(self, name: str, tier: int) -> None:
-        peers = [part for part in self.parts[name] if part.tier == tier]
-        if len(peers) < MERGE_AT:
-            return
-        small = [part for part in peers if self._bytes_in([part]) < LARGE_PART_BYTES]
-        parts = [replace(part, tier=None) if part in peers else part for part in self.parts[name] if part not in small]
-        if small:
-            merged, highs = self.stage(name, self._scan(name, small, TABLES[name].ddl)), [part.high for part in small]
-            parts.append(Part(merged.path, None if None in highs else max(highs), tier=tier + 1))
-        self.parts[name] = parts
-        self._merge_small_parts(name, tier + 1)
+        self.parts[name] = [*self.parts.get(name, []), *(part.within(low, high) for part in staged.parts)]
+
+    def drop_parts(self, name: str, parts: Collection[Part]) -> None:
+        dropped = set(parts)
+        self.parts[name] = [part for part in self.parts.get(name, []) if part not in dropped]
 
     def truncate(self, name: str, start: int) -> None:
         """Delete the rows whose ``grows_by`` column is ``start`` or more, without rewriting a file."""
-        self.parts[name] = [
-            part if part.high is not None and part.high < start else replace(part, end=start, high=start - 1)
-            for part in self.parts.get(name, [])
-        ]
-
-    def drop_parts(self, name: str, parts: list[Part]) -> DataFrame:
-        """Take parts out of a table without rewriting a file, and return their rows."""
-        self.parts[name] = [part for part in self.parts[name] if part not in parts]
-        return self._scan(name, parts, TABLES[name].ddl)
+        kept = (part for part in self.parts.get(name, []) if not part.lies_from(start))
+        cut = {"end": start, "high": start - 1}
+        self.parts[name] = [part if part.lies_before(start) else replace(part, **cut) for part in kept]
 
     def replace_from(self, name: str, start: int, rows: DataFrame | Staged) -> None:
-        """Replace the rows whose ``grows_by`` column is ``start`` or more; earlier ones are left untouched."""
+        """Replace the rows whose ``grows_by`` column is ``start`` or more; earlier ones stay in their files."""
         self.truncate(name, start)
-        self.append(name, rows)
+        self.append(name, rows, low=start)
 
-    def upsert(self, name: str, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Delete the keys found in ``replacing``, then insert ``rows`` or let them replace their key's row.
+    def overwrite(self, name: str, partitions: Collection[str], rows: DataFrame) -> Staged:
+        """Replace some partitions by ``rows``, which belong in them. All other partitions stay as they are."""
+        staged = self.stage(name, rows) if partitions else Staged(self, name, [])
+        self.drop_parts(name, self._parts_in(name, partitions) if partitions else [])
+        self.append(name, staged)
+        return staged
 
-        Only the change is written. Patches that gather are merged with each other, and into the table
-        only once they amount to a quarter of it, so all rewriting is in proportion to the changes.
+    def replace_keys(self, name: str, keys: DataFrame, rows: DataFrame) -> Staged:
+        """Replace the rows that match ``keys`` by ``rows``, which match them too, by overwriting their partitions.
+
+        ``keys`` has only key columns, among them those that decide the partition. It is read twice.
         """
-        if not self.parts.get(name):
-            self.replace(name, rows)
-            return
-        patch = _conform(name, rows).withColumn("_present", F.lit(True))
-        if replacing is not None:
-            patch = union_all(patch, replacing.select(*TABLES[name].key, F.lit(False).alias("_present")))
-        self._add_patch(name, patch)
-        patches = [part for part in self.parts[name] if part.is_patch]
-        if len(patches) < MERGE_AT:
-            return
-        base = [part for part in self.parts[name] if not part.is_patch]
-        if 4 * self._bytes_in(patches) >= self._bytes_in(base):
-            self.replace(name, self.read(name))
-        else:
-            self.parts[name] = base
-            self._add_patch(name, self._newest_patch_rows(name, patches))
-
-    def _add_patch(self, name: str, patch: DataFrame) -> None:
-        staged = self.write(name, _arranged(name, patch.withColumn("_revision", F.lit(len(self.parts[name])))))
-        self.parts[name] = [*self.parts[name], Part(staged.path, tier=None, is_patch=True)]
-
-
-def _arranged(name: str, rows: DataFrame) -> DataFrame:
-    """Rows in the order by which a reader of the newest ones, or of some buckets, can skip the others."""
-    spec = TABLES[name]
-    if spec.bucketed_by:
-        return rows.selectExpr("*", _bucket(spec)).sortWithinPartitions("_bucket")
-    return rows.sortWithinPartitions(spec.grows_by) if spec.grows_by else rows
-
-
-def _conform(name: str, rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in TABLES[name].columns.items()))
+        partitions = self.partitions_of(name, keys)
+        others = self.read_partitions(name, partitions).join(keys, keys.columns, "left_anti")
+        return self.overwrite(name, partitions, union_all(others, rows))
+
+    def rehash(self, name: str, buckets: int) -> None:
+        """Rewrite a table that is partitioned by hash with another number of buckets."""
+        self.properties[f"buckets/{name}"] = buckets
+        self.replace(name, self[name])
 
 
 class Store:
@@ -306,9 +328,13 @@ class Store:
             needed |= self._load(number).paths()
             if self._has_expired(self._folder.modified_at(_manifest_path(number))):
                 break
-        tables = (f"data/{table}" for table in self._folder.names_in("data"))
-        present = {f"{table}/{part}" for table in tables for part in self._folder.names_in(table)}
-        return [f"{self.root}/{path}" for path in sorted(present - needed)]
+
+        def inside(folders: Collection[str]) -> set[str]:
+            return {f"{folder}/{name}" for folder in folders for name in self._folder.names_in(folder)}
+
+        writes, partitioned = inside(inside(["data"])), _with_parents(needed) - needed
+        unneeded = (writes - partitioned | inside(writes & partitioned)) - needed
+        return [f"{self.root}/{path}" for path in sorted(unneeded)]
 
     def _version_numbers(self) -> list[int]:
         return [int(name.removesuffix(".json")) for name in self._folder.names_in("versions") if name.endswith(".json")]
@@ -317,6 +343,8 @@ class Store:
         if not number:
             return Version(self.spark, self.root, {}, {})
         manifest = json.loads(self._folder.read_text(_manifest_path(number)))
+        if manifest.get("format") != _FORMAT:
+            raise ValueError(f"another release wrote {self.root}; export the store with that one, and restore it")
         parts = {name: [Part(**part) for part in listed] for name, listed in manifest["tables"].items()}
         return Version(self.spark, self.root, parts, manifest["properties"])
 
@@ -342,10 +370,10 @@ class Store:
             self._tidy(pending.written)
 
     def _commit(self, version: Version) -> None:
-        tables = {name: [asdict(part) for part in parts] for name, parts in version.parts.items()}
+        content = {"format": _FORMAT, "tables": version.parts, "properties": version.properties}
         manifest = _manifest_path(self.version + 1)
         try:
-            self._folder.publish_text(manifest, json.dumps({"tables": tables, "properties": version.properties}))
+            self._folder.publish_text(manifest, json.dumps(content, default=vars))
         except FileExistsError as conflict:
             raise RuntimeError(f"another writer has committed to {self.root}") from conflict
         self.version += 1
@@ -353,7 +381,7 @@ class Store:
         self._own_files[manifest] = None
 
     def _tidy(self, written: list[str]) -> None:
-        in_use = {*self.current.paths(), _manifest_path(self.version)}
+        in_use = {*_with_parents(self.current.paths()), _manifest_path(self.version)}
         self._remove([path for path in written if path not in in_use])
         self._own_files.update(dict.fromkeys(in_use.intersection(written)))
         superseded = {path: since or time.time() for path, since in self._own_files.items() if path not in in_use}
@@ -371,6 +399,11 @@ class Store:
             self._folder.remove(path)
 
 
+def _with_parents(paths: set[str]) -> set[str]:
+    """A write's folder is in use for as long as one of its partitions is."""
+    return paths | {path.rpartition("/")[0] for path in paths}
+
+
 def _rebased(base: dict[str, Any], changed: dict[str, Any], current: dict[str, Any]) -> dict[str, Any]:
     """``current`` with the changes that lead from ``base`` to ``changed``."""
     names = {name for name in {*base, *changed} if base.get(name) != changed.get(name)}

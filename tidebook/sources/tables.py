@@ -152,17 +152,23 @@ def _once(tables: Tables, subject: str, find: Callable[[], Any]) -> Any:
 class BlockRange:
     """The blocks numbered from ``start`` to just below ``end`` with their events; other tables are whole.
 
-    The bounds are literals, so they reach the Parquet scans and skip the rest of the history.
+    The bounds are literals, so they reach the Parquet scans and skip the rest of the history. If none of these
+    blocks is timed before the Unix time ``since``, a store's partitions of earlier days are not even opened.
     """
 
     tables: Tables
     start: int | None = None
     end: int | None = None
+    since: int | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows = self.tables[name]
-        if name in CHAIN_TABLES and self.start is not None:
-            rows = rows.where(F.col("block_number") >= self.start)
+        tables = self.tables.current if isinstance(self.tables, Store) else self.tables
+        if name in CHAIN_TABLES and isinstance(tables, Version):
+            rows = tables.read(name, self.start, self.since)
+        elif name in CHAIN_TABLES and self.start is not None:
+            rows = tables[name].where(F.col("block_number") >= self.start)
+        else:
+            rows = tables[name]
         if name in CHAIN_TABLES and self.end is not None:
             rows = rows.where(F.col("block_number") < self.end)
         return rows
@@ -173,25 +179,27 @@ def with_time(events: DataFrame, tables: Tables) -> DataFrame:
     return events.join(tables["blocks"].select("block_number", "block_time"), "block_number")
 
 
-def with_hour(events: DataFrame, tables: Tables) -> DataFrame:
+def with_hour(events: DataFrame, tables: Tables, keep_all: bool = False) -> DataFrame:
     """Add the UTC ``hour`` of their block to events, usually without shuffling them.
 
     Blocks are too many to broadcast, but neighbours share their hour. So each run of 64 block
     numbers becomes one row for each of its hours, with a bit for every block that exists. The packed
     table is broadcast if it is counted to be small enough, and joined like any other if not.
+    Events whose block is missing are left out unless ``keep_all`` is set.
     """
+    how = "left" if keep_all else "inner"
     hours = tables["blocks"].select("block_number", hour_of("block_time").alias("hour"))
     if is_broadcastable(hours):
-        return events.join(hours, "block_number")
-    run, bit = F.expr("shiftright(block_number, 6) AS _run"), F.expr("shiftleft(1L, int(block_number & 63))")
+        return events.join(hours, "block_number", how)
+    run, bit = F.expr("shiftright(block_number, 6)"), F.expr("shiftleft(1L, int(block_number & 63))")
 
     def pack() -> DataFrame:
-        packed = materialize(hours.groupBy(run, "hour").agg(F.bit_or(bit).alias("_present")))
+        packed = materialize(hours.groupBy(run.alias("_run"), "hour").agg(F.bit_or(bit).alias("_present")))
         is_small = allows_broadcasts(hours.sparkSession) and packed.count() <= MAX_BROADCAST_RUNS
         return F.broadcast(packed) if is_small else packed
 
-    joined = events.select("*", run).join(_once(tables, "blocks", pack), "_run")
-    return joined.where(bit.bitwiseAND(F.col("_present")) != 0).drop("_run", "_present")
+    is_its_block = (run == F.col("_run")) & (bit.bitwiseAND(F.col("_present")) != 0)
+    return events.join(_once(tables, "blocks", pack), is_its_block, how).drop("_run", "_present")
 
 
 def with_day(events: DataFrame, tables: Tables) -> DataFrame:
@@ -199,6 +207,11 @@ def with_day(events: DataFrame, tables: Tables) -> DataFrame:
     return with_hour(events, tables).withColumn("day", day_of("hour"))
 
 
+def with_block_date(events: DataFrame, tables: Tables) -> DataFrame:
+    """Add ``block_date``, by which a store partitions events. It is null for those whose block is missing."""
+    return with_hour(events, tables, keep_all=True).withColumn("block_date", day_of("hour")).drop("hour")
+
+
 def with_pool(events: DataFrame, tables: Tables, *columns: str) -> DataFrame:
     """Add columns of their pool's key to rows of a fact table, of which one pool may have most."""
     return join_by_pool(events, tables["pool_keys"].select(POOL, *columns))
@@ -240,13 +253,13 @@ def head_seconds(tables: Tables) -> int:
 
 def first_block_at(tables: Tables, seconds: int) -> int:
     """The lowest block number from which all blocks are timed at ``seconds`` or later."""
-    later = tables["blocks"].where(F.col("block_time") >= time_at(seconds))
+    later = BlockRange(tables, since=seconds)["blocks"].where(F.col("block_time") >= time_at(seconds))
     return later.agg(F.coalesce(F.min("block_number"), F.lit(BEYOND_ALL_BLOCKS))).first()[0]
 
 
 def blocks_since(tables: Tables, seconds: int) -> Tables:
     """The chain from a Unix time on."""
-    return BlockRange(tables, start=first_block_at(tables, seconds))
+    return BlockRange(tables, start=first_block_at(tables, seconds), since=seconds)
 
 
 def fact_tables(tables: Tables) -> list[str]:
@@ -268,7 +281,15 @@ def register_views(version: Version) -> None:
     """Make a store's tables, and ``event_keys`` over all its facts, temporary views for Spark SQL.
 
     The views stay at this version, so a statement that joins several of them sees one state of the chain.
+    Blocks and events also have their ``block_date``, and a filter on it prunes partitions.
     """
-    for name in TABLES:
-        version[name].createOrReplaceTempView(name)
+    shared = SharedTables(version)
+    for name in {*TABLES, *version.parts}:
+        spec, parts = version.spec(name), version.parts.get(name, [])
+        if spec.dated_by == "block_time":
+            in_place = with_block_date(version.scan(name, [part for part in parts if not part.partition]), shared)
+            rows = union_all(in_place, version.scan(name, [part for part in parts if part.partition]))
+            rows.select(*spec.columns, "block_date").createOrReplaceTempView(name)
+        else:
+            version[name].createOrReplaceTempView(name)
     all_events(version, FACTS).createOrReplaceTempView("event_keys")

@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.config import IndexerConfig
-from tidebook.plans.ingestion import CHAIN_REVISION, Change, after_backup, apply_messages, discard_pending, replay
-from tidebook.session import concurrently
+from tidebook.plans.compaction import compact
+from tidebook.plans.ingestion import CHAIN_REVISION, Change, apply_messages, discard_pending, replay
+from tidebook.plans.journal import RESTORED_SEQ, after_backup
+from tidebook.session import concurrently, scheduler_pool
+from tidebook.sources.message_log import MessageLog
 from tidebook.sources.schemas import CHAIN_TABLES
 from tidebook.sources.store import Store, Transaction, Version
 from tidebook.streaming import runner
+from tidebook.streaming.run_log import DeliveryLog, RunLog
 from tidebook.streaming.views import AnalyticalTables, OperationalSnapshots, TickLiquidity, View
 
 logger = logging.getLogger(__name__)
@@ -32,12 +36,16 @@ class Indexer:
     """Indexes raw messages into a store. Each batch is committed together with its cursor, or not at all.
 
     Views that may lag are refreshed in the background, from one committed version, while indexing goes on.
+    The two have a scheduler pool each, so with ``spark.scheduler.mode=FAIR`` no batch queues behind a refresh.
     """
 
     def __init__(self, store: Store, config: IndexerConfig | None = None, views: Sequence[View] | None = None) -> None:
         self.store = store
         self.config = config or IndexerConfig()
-        self.views = standard_views(self.config) if views is None else views
+        self.views = standard_views(self.config) if views is None else list(views)
+        if self.config.keeps_run_log:
+            self.views.append(DeliveryLog(self.config.contracts))
+        self._log = RunLog(store, self.config.keeps_run_log)
         self._last_delivery = time.monotonic()
         self._last_change: Change | None = None
         self._refresher = ThreadPoolExecutor(max_workers=1, thread_name_prefix="refresh")
@@ -46,12 +54,12 @@ class Indexer:
 
     def run(
         self,
-        messages: DataFrame,
+        messages: DataFrame | MessageLog,
         interval: timedelta | None = None,
         until_seq: int | None = None,
         idle_timeout: timedelta | None = None,
     ) -> None:
-        """Recover the store and index the stream ``messages``, going on where an earlier run stopped.
+        """Recover the store and index ``messages``, a stream or a log, going on where an earlier run stopped.
 
         Args:
             interval: how often to look for new messages. Without it, the run ends when the stream's
@@ -72,7 +80,7 @@ class Indexer:
 
     def follow(
         self,
-        messages: DataFrame,
+        messages: DataFrame | MessageLog,
         interval: timedelta | None = None,
         until_seq: int | None = None,
         idle_timeout: timedelta | None = None,
@@ -85,20 +93,23 @@ class Indexer:
 
         if interval and until_seq is not None:
             raise ValueError("a run either keeps looking for messages or stops at one")
-        name = "messages"
-        if until_seq is not None:
-            # The stream's checkpoint must not count the messages that this run leaves out as read.
-            messages, name = messages.where(F.col("seq") <= until_seq), f"messages-until-{until_seq}"
+        if by_seq := isinstance(messages, MessageLog):
+            name, restored_seq = "messages-by-seq", self.store.current.properties.get(RESTORED_SEQ)
+            stream = messages.stream(runner.checkpoint_of(self.store, name), restored_seq, until_seq)
+        else:
+            name, stream = "messages", after_backup(messages, self.store.current)
+            if until_seq is not None:
+                # A checkpoint of files must not count the messages that this run leaves out as read.
+                name, stream = f"messages-until-{until_seq}", stream.where(F.col("seq") <= until_seq)
         self._last_delivery = time.monotonic()
-        runner.run(
-            after_backup(messages, self.store.current),
-            self.store,
-            lambda tx, batch, _: self._apply(tx, batch),
-            name,
-            interval,
-            after_commit=self._refresh_if_due,
-            when_idle=check_for_stall,
-        )
+        with self._log.observing(stream, runner.checkpoint_of(self.store, name)) as observed:
+            runner.run(
+                *(observed, self.store, self._apply, name, interval),
+                transaction=self._log.transaction,
+                after_commit=self._refresh_if_due,
+                when_idle=check_for_stall,
+                paces_itself=by_seq,
+            )
 
     def start(self) -> None:
         """:meth:`recover`, and publish the views that must not lag at once."""
@@ -112,7 +123,8 @@ class Indexer:
         liquidity is derived anew in any case. A store that needs none of this gets no new version.
         """
         self.wait_for_refresh()
-        with self.store.transaction() as tx:
+        started = time.monotonic()
+        with self._log.transaction() as tx:
             for table in (*CHAIN_TABLES, "pool_keys", "quarantine", "cursor"):
                 tx.create(table)
             pending_seq = discard_pending(tx)
@@ -121,19 +133,25 @@ class Indexer:
             self._rebuild(tx, outdated)
             if pending_seq is not None:
                 self._propagate(tx, replay(tx, pending_seq, self.config))
+            compact(tx)
+            self._log.add(tx, started, "start")
 
     def apply(self, messages: DataFrame) -> None:
         """Index one batch of messages that did not come from a stream."""
-        with self.store.transaction() as tx:
+        with self._log.transaction() as tx:
             self._apply(tx, messages)
+            compact(tx)
         self._refresh_if_due()
+        self._log.write_notes()
 
     def flush(self, views: Sequence[View] | None = None) -> None:
         """Bring views, by default all, up to date without waiting for the chain's head or their refresh period."""
         self.wait_for_refresh()
-        with self.store.transaction() as tx:
+        with self._log.transaction() as tx:
             self._rebuild(tx, self._out_of_step(tx))
-            concurrently(tx.spark, *(partial(view.flush, tx) for view in (self.views if views is None else views)))
+            self._flush(tx, self.views if views is None else views)
+            compact(tx)
+        self._log.write_notes()
 
     def refresh_in_background(self) -> Future[Version]:
         """Have the views that may lag refreshed for the chain as it is now, unless that is already under way.
@@ -162,27 +180,45 @@ class Indexer:
             self.refresh_in_background()
 
     def _flush_lagging(self, version: Version) -> Version:
+        views, started = [view for view in self.views if view.may_lag], time.monotonic()
         try:
-            with self.store.transaction(version) as tx:
-                concurrently(tx.spark, *(partial(view.flush, tx) for view in self.views if view.may_lag))
-        except Exception:
+            with scheduler_pool(version.spark, "refresh"), self._log.transaction(version) as tx:
+                self._flush(tx, views)
+                compact(tx)
+        except Exception as error:
             logger.exception("a refresh failed; its earlier tables stay, and it is tried again with the next batch")
+            with self._log.transaction(version) as failure:
+                for entry in filter(None, (view.describe_flush(version) for view in views)):
+                    self._log.add(failure, started, **entry, error=repr(error))
             raise
         return tx.frozen()
 
-    def _apply(self, tx: Transaction, messages: DataFrame) -> None:
-        self._rebuild(tx, self._out_of_step(tx))
-        if change := apply_messages(tx, messages, self.config):
+    def _flush(self, tx: Transaction, views: Sequence[View]) -> None:
+        def flush(view: View) -> None:
+            started, entry = time.monotonic(), view.describe_flush(tx)
+            view.flush(tx)
+            if entry:
+                self._log.add(tx, started, **entry)
+
+        concurrently(tx.spark, *(partial(flush, view) for view in views))
+
+    def _apply(self, tx: Transaction, messages: DataFrame, micro_batch: int | None = None) -> None:
+        started = time.monotonic()
+        with scheduler_pool(tx.spark, "indexing"):
+            self._rebuild(tx, self._out_of_step(tx))
+            if not (change := apply_messages(tx, messages, self.config)):
+                return
             self._propagate(tx, change)
-            self._last_change = change
-            if change.head_time is not None:
-                self._last_delivery = time.monotonic()
+        self._log.add_batch(tx, started, change, micro_batch)
+        self._last_change = change
+        if change.head_time is not None:
+            self._last_delivery = time.monotonic()
 
     def _propagate(self, tx: Transaction, change: Change) -> None:
         def keep_up(view: View) -> None:
             view.update(tx, change)
             if not view.may_lag and view.is_due(tx, change):
-                view.flush(tx)
+                self._flush(tx, [view])
 
         concurrently(tx.spark, *(partial(keep_up, view) for view in self.views))
         self._mark_in_step(tx)

@@ -10,21 +10,21 @@ from tidebook.analytics.pools import fold_states, still_relevant
 from tidebook.operators.joins import union_all
 from tidebook.session import concurrently
 from tidebook.sources.schemas import POOL
-from tidebook.sources.store import Store, Transaction, buckets_of
+from tidebook.sources.store import Store, Transaction
 from tidebook.sources.tables import join_by_pool
 from tidebook.streaming import runner
 
 
 def _step(tx: Transaction, batch: DataFrame, batch_id: int) -> None:
-    arrived = tx.stage("pool_state_events", batch).rows
+    arrived = tx.set_aside("state_events", batch)
     touched = arrived.select(POOL).distinct()
-    nearby = tx.read("pool_state_events", buckets=buckets_of("pool_state_events", touched))
+    nearby = tx.read_partitions("pool_state_events", tx.partitions_of("pool_state_events", touched))
     remembered = join_by_pool(nearby, touched, "left_semi")
-    relevant = tx.stage("pool_state_events", still_relevant(union_all(remembered, arrived))).rows
+    relevant = tx.set_aside("state_events", still_relevant(union_all(remembered, arrived)))
     concurrently(
         tx.spark,
-        lambda: tx.upsert("pool_state_events", relevant, replacing=remembered),
-        lambda: tx.upsert("live_pool_states", fold_states(relevant, relevant)),
+        lambda: tx.replace_keys("pool_state_events", touched, relevant),
+        lambda: tx.replace_keys("live_pool_states", touched, fold_states(relevant, relevant)),
     )
 
 

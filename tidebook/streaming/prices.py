@@ -1,106 +1,41 @@
-"""Hourly prices and price alerts, kept current from a stream of swaps.
+"""Hourly prices, kept current from a stream of swaps.
 
-No swap is ever dropped as late, so there is no watermark, and the working state is kept in tables
-rather than in executors' memory: each batch appends its partial aggregates, and the results that
-it touches are recomputed from the partial aggregates of their own hours.
+A price is an aggregate of aggregates, which Spark cannot keep up without a watermark, and no swap is ever dropped
+as late. So each batch appends its sums by block, and the hours that it touches are recomputed from all of theirs.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.analytics.market import priced_swaps
 from tidebook.analytics.rollups import block_pair_deltas, prices_from_block_deltas
-from tidebook.functions.times import HOUR, period_start
-from tidebook.sources.schemas import PAIR, POOL, TABLES
+from tidebook.sources.schemas import PAIR
 from tidebook.sources.store import Store, Transaction
-from tidebook.sources.tables import Tables, with_time
+from tidebook.sources.tables import Tables
 from tidebook.streaming.swaps import follow_swaps
 
-QUARTER_HOUR = HOUR // 4
-# About two percent.
-ALERT_TICKS = 20_000
-
-
-def _append_partials(
-    tx: Transaction, name: str, partials: DataFrame, batch_id: int, reach: int = 0
-) -> tuple[DataFrame, DataFrame]:
-    """Append a batch's partial aggregates. Returns them, and the table from ``reach`` seconds before them on."""
-    staged = tx.stage(name, partials.withColumn("batch_id", F.lit(batch_id)))
-    seconds = F.unix_seconds(TABLES[name].grows_by)
-    first, last = staged.rows.agg(F.min(seconds), F.max(seconds)).first()
-    if first is None:
-        return staged.rows, staged.rows
-    tx.append(name, staged, high=last)
-    return staged.rows, tx.read(name, start=first - reach)
-
 
 def track_hourly_prices(swaps: DataFrame, chain: Tables, store: Store, interval: timedelta | None = None) -> None:
-    """Keep ``hourly_price_data`` current, even if a block's swaps arrive apart. ``chain`` has pools and blocks."""
-    key = [*PAIR, "hour"]
+    """Keep ``hourly_price_data`` current, even if a block's swaps arrive apart. ``chain`` has pools and blocks.
+
+    A batch reads and overwrites only the days of its own swaps.
+    """
+    key, sums = [*PAIR, "hour"], "block_pair_deltas"
 
     def step(tx: Transaction, batch: Tables) -> None:
-        fresh, recent = _append_partials(tx, "block_pair_deltas", block_pair_deltas(batch), store.version)
-        touched = fresh.select(*key).distinct()
+        fresh = tx.stage(sums, block_pair_deltas(batch).withColumn("batch_id", F.lit(store.version)))
+        tx.append(sums, fresh)
+        touched = fresh.rows.select(*key).distinct()
         whole_blocks = (
-            recent.join(touched, key, "left_semi")
+            tx.read_partitions(sums, {part.partition for part in fresh.parts})
+            .join(touched, key, "left_semi")
             .groupBy(*key, "block_number")
             .agg(*(F.sum(name).alias(name) for name in ("delta0", "delta1", "swap_count")))
         )
         # A late swap can net its block to zero and so take away an hour's only price.
-        tx.upsert("hourly_price_data", prices_from_block_deltas(whole_blocks), replacing=touched)
+        tx.replace_keys("hourly_price_data", touched, prices_from_block_deltas(whole_blocks))
 
     follow_swaps(swaps, chain, store, "hourly_prices", step, interval, needs=("blocks", "pool_keys"))
-
-
-def _merged_tick_range() -> list[Column]:
-    return [
-        F.min("low_tick").alias("low_tick"),
-        F.max("high_tick").alias("high_tick"),
-        F.min("first_event_id").alias("first_event_id"),
-        F.min_by("first_tick", "first_event_id").alias("first_tick"),
-        F.max("last_event_id").alias("last_event_id"),
-        F.max_by("last_tick", "last_event_id").alias("last_tick"),
-        F.sum("swap_count").alias("swap_count"),
-    ]
-
-
-def _by_sliding_hour(quarters: DataFrame) -> DataFrame:
-    return quarters.withColumn("period_start", F.window("quarter", "1 hour", "15 minutes").start)
-
-
-def track_price_alerts(
-    swaps: DataFrame, chain: Tables, store: Store, interval: timedelta | None = None, ticks: int = ALERT_TICKS
-) -> None:
-    """Keep ``price_alerts`` current: the sliding hours in which a pool's tick ranges over ``ticks`` or more."""
-    key = [POOL, "period_start"]
-
-    def step(tx: Transaction, batch: Tables) -> None:
-        quarters = (
-            with_time(priced_swaps(batch), batch)
-            .select(
-                POOL,
-                period_start("block_time", QUARTER_HOUR).alias("quarter"),
-                *(F.col("tick_after").alias(f"{which}_tick") for which in ("low", "high", "first", "last")),
-                *(F.col("event_id").alias(f"{which}_event_id") for which in ("first", "last")),
-                F.lit(1).alias("swap_count"),
-            )
-            .groupBy(POOL, "quarter")
-            .agg(*_merged_tick_range())
-        )
-        fresh, recent = _append_partials(tx, "quarter_hour_ticks", quarters, store.version, reach=HOUR - QUARTER_HOUR)
-        # A range only ever widens, so an alert is never taken back.
-        alerts = (
-            _by_sliding_hour(recent)
-            .join(_by_sliding_hour(fresh), key, "left_semi")
-            .groupBy(*key)
-            .agg(*_merged_tick_range())
-            .where(f"bigint(high_tick) - low_tick >= {ticks}")
-            .withColumn("net_ticks", F.expr("bigint(last_tick) - first_tick"))
-        )
-        tx.upsert("price_alerts", alerts)
-
-    follow_swaps(swaps, chain, store, "price_alerts", step, interval)

@@ -3,48 +3,71 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from tidebook.plans.compaction import compact
 from tidebook.sources.store import Store, Transaction
 
 BatchStep = Callable[[Transaction, DataFrame, int], None]
 
 
+def checkpoint_of(store: Store, name: str) -> str:
+    """A stream's checkpoint lies inside its store, so that the two cannot drift apart. It also names the query."""
+    return f"{store.root}/checkpoints/{name}"
+
+
 def run(
     stream: DataFrame,
     store: Store,
     step: BatchStep,
     name: str,
     interval: timedelta | None = None,
+    *,
+    transaction: Callable[[], AbstractContextManager[Transaction]] | None = None,
     after_commit: Callable[[], None] = lambda: None,
     when_idle: Callable[[], None] = lambda: None,
+    is_stateful: bool = False,
+    paces_itself: bool = False,
 ) -> None:
     """Apply ``step`` to each micro-batch exactly once.
 
     Spark repeats a batch if it stops between the store's commit and its own. The batch's id is
     therefore committed along with its writes, and a batch whose id is there already is skipped.
-    The stream's checkpoint, ``name``, lies inside the store so that the two cannot drift apart.
 
     Args:
         interval: how often to look for input. Without it, the run ends after what is there now.
+        transaction: opens each batch's transaction, in place of the store's own method.
         after_commit: called between batches, when the store is free for other transactions.
         when_idle: called about once a second while there is no input; it may raise to end the run.
+        is_stateful: the stream is an aggregation, and a batch has the groups that it has updated.
+        paces_itself: the source limits its own batches, so Spark cannot be told at the start where they end.
     """
-    last_batch = f"last_batch/{name}"
+    last_batch, checkpoint = f"last_batch/{name}", checkpoint_of(store, name)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.current.properties.get(last_batch, -1):
-            with store.transaction() as tx:
+            with (transaction or store.transaction)() as tx:
                 step(tx, batch, batch_id)
+                compact(tx)
                 tx.properties[last_batch] = batch_id
             after_commit()
+        elif is_stateful:
+            # The store has this batch, but Spark's state takes it in only if it is computed.
+            batch.write.format("noop").mode("append").save()
 
-    trigger = {"processingTime": f"{interval.total_seconds()} seconds"} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(commit).trigger(**trigger)
-    query = writer.option("checkpointLocation", f"{store.root}/checkpoints/{name}").start()
+    writer = stream.writeStream.foreachBatch(commit).outputMode("update" if is_stateful else "append")
+    if interval:
+        writer = writer.trigger(processingTime=f"{interval.total_seconds()} seconds")
+    elif not paces_itself:
+        writer = writer.trigger(availableNow=True)
+    query = writer.queryName(checkpoint).option("checkpointLocation", checkpoint).start()
     try:
+        if paces_itself and not interval:
+            query.processAllAvailable()
+            return
         while not query.awaitTermination(1):
             if not query.status["isDataAvailable"]:
                 when_idle()

@@ -54,8 +54,8 @@ def track_locker_sessions(
     state = "locker_session_pools"
 
     def step(tx: Transaction, batch: Tables) -> None:
-        arrived = tx.stage(
-            state,
+        arrived = tx.set_aside(
+            "session_pieces",
             with_time(batch["swaps"], batch)
             .groupBy("locker", POOL, period_number("block_time", gap))
             .agg(
@@ -63,7 +63,7 @@ def track_locker_sessions(
                 F.max("block_time").alias("session_end"),
                 F.count("*").alias("swap_count"),
             ),
-        ).rows
+        )
         if (earliest := arrived.agg(F.unix_seconds(F.min("session_start")) - gap).first()[0]) is None:
             return
         merged = tx.stage(state, merge_sessions(union_all(tx.read(state, start=earliest), arrived), gap))

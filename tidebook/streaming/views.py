@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tidebook.plans.ingestion import SETTLED_BELOW, Change
 from tidebook.plans.operational import ALL_INPUTS, refresh_operational, settle
 from tidebook.session import concurrently
 from tidebook.sources.schemas import POSITION_TOKEN, TABLES
-from tidebook.sources.store import Transaction, Version, buckets_of
+from tidebook.sources.store import Transaction, Version
 
 logger = logging.getLogger(__name__)
 
@@ -52,6 +53,10 @@ class View(ABC):
     def flush(self, tx: Transaction) -> None:
         """Catch up on whatever :meth:`rebuild` and :meth:`update` have put off."""
 
+    def describe_flush(self, version: Version) -> dict[str, Any] | None:
+        """The ``step`` and further columns of the run log's entry for flushing ``version``; ``None`` for no entry."""
+        return None
+
 
 def _balance(name: str, terms: DataFrame) -> DataFrame:
     """Add up rows of a table of sums by its key. Keys whose sums are all zero are left out."""
@@ -64,7 +69,7 @@ def _balance(name: str, terms: DataFrame) -> DataFrame:
 class TickLiquidity(View):
     """``tick_liquidity``: net and total liquidity by pool and tick. A tick stays while either is not zero.
 
-    A batch reads the buckets of the ticks that it changes, and writes only those ticks.
+    A batch reads and overwrites only the buckets of the ticks that it changes.
     """
 
     TABLE = "tick_liquidity"
@@ -74,7 +79,7 @@ class TickLiquidity(View):
         tx.replace(self.TABLE, tick_sums(tx["position_updates"]))
 
     def repair(self, tx: Transaction) -> None:
-        rebuilt, stored = tx.stage(self.TABLE, tick_sums(tx["position_updates"])).rows, tx[self.TABLE]
+        rebuilt, stored = tx.set_aside("tick_sums", tick_sums(tx["position_updates"])), tx[self.TABLE]
         if not rebuilt.exceptAll(stored).union(stored.exceptAll(rebuilt)).isEmpty():
             logger.warning("%s did not match the position updates and has been replaced", self.TABLE)
             tx.replace(self.TABLE, rebuilt)
@@ -83,10 +88,10 @@ class TickLiquidity(View):
         if change.tables.isdisjoint(self.ROUTES):
             return
         undone = change.removed("position_updates").withColumn("liquidity_delta", F.expr("0 - liquidity_delta"))
-        deltas = tx.stage(self.TABLE, tick_sums(union_all(change.added("position_updates"), undone))).rows
-        nearby = tx.read(self.TABLE, buckets=buckets_of(self.TABLE, deltas))
-        stored = nearby.join(deltas, list(TABLES[self.TABLE].key), "left_semi")
-        tx.upsert(self.TABLE, _balance(self.TABLE, union_all(stored, deltas)), replacing=deltas)
+        deltas = tx.set_aside("tick_sums", tick_sums(union_all(change.added("position_updates"), undone)))
+        buckets = tx.partitions_of(self.TABLE, deltas)
+        terms = union_all(tx.read_partitions(self.TABLE, buckets), deltas)
+        tx.overwrite(self.TABLE, buckets, _balance(self.TABLE, terms))
 
 
 class HourlyVolume(View):
@@ -124,7 +129,7 @@ class PositionOwners(View):
     ROUTES = ("position_transfers",)
 
     def rebuild(self, tx: Transaction) -> None:
-        tokens = tx.stage("position_owners", self._combine(self._as_owners(tx["position_transfers"]))).rows
+        tokens = tx.set_aside("position_tokens", self._combine(self._as_owners(tx["position_transfers"])))
         burned = F.col("holder") == ZERO_ADDRESS
         concurrently(
             tx.spark,
@@ -137,19 +142,18 @@ class PositionOwners(View):
             return
         token = list(POSITION_TOKEN)
         added, removed = change.added("position_transfers"), change.removed("position_transfers")
-        touched = union_all(added, removed)
-        buckets = buckets_of("position_owners", touched)
-        known = union_all(*(tx.read(name, buckets=buckets) for name in ("position_owners", "burned_positions")))
+        touched, tables = union_all(added, removed).select(*token).distinct(), ("position_owners", "burned_positions")
+        known = union_all(*(tx.read_partitions(name, tx.partitions_of(name, touched)) for name in tables))
         sources = [self._as_owners(added), known.join(added, token, "left_semi").join(removed, token, "left_anti")]
         if not removed.isEmpty():
             surviving = tx["position_transfers"].where(F.col("block_number") < change.cut)
             sources.append(self._as_owners(surviving.join(removed, token, "left_semi")))
-        tokens = tx.stage("position_owners", self._combine(*sources)).rows
+        tokens = tx.set_aside("position_tokens", self._combine(*sources))
         burned = F.col("holder") == ZERO_ADDRESS
         concurrently(
             tx.spark,
-            lambda: tx.upsert("position_owners", tokens.where(~burned), replacing=touched),
-            lambda: tx.upsert("burned_positions", tokens.where(burned), replacing=touched),
+            lambda: tx.replace_keys("position_owners", touched, tokens.where(~burned)),
+            lambda: tx.replace_keys("burned_positions", touched, tokens.where(burned)),
         )
 
     @staticmethod
@@ -177,20 +181,25 @@ class OperationalSnapshots(View):
     A batch that changes none of their inputs, such as an empty block, rewrites nothing.
     """
 
-    # The inputs that have changed since the last refresh, and the lowest block at which; null for all blocks.
+    # The inputs that have changed since the last refresh; the lowest block at which, or null for all blocks;
+    # and those of the inputs that may have lost rows.
     STALE = "operational/changes"
 
     def __init__(self, config: IndexerConfig) -> None:
         self.margin = config.usual_reorg_depth
 
     def rebuild(self, tx: Transaction) -> None:
-        tx.properties[self.STALE] = [sorted(ALL_INPUTS), None]
+        tx.properties[self.STALE] = [sorted(ALL_INPUTS), None, []]
 
     def update(self, tx: Transaction, change: Change) -> None:
         if change.tables.isdisjoint(ALL_INPUTS):
             return
-        changed, cut = tx.properties.get(self.STALE, [[], change.cut])
-        tx.properties[self.STALE] = [sorted(ALL_INPUTS & change.tables.union(changed)), cut and min(cut, change.cut)]
+        changed, cut, shortened = tx.properties.get(self.STALE, [[], change.cut, []])
+        tx.properties[self.STALE] = [
+            sorted(ALL_INPUTS & change.tables.union(changed)),
+            cut and min(cut, change.cut),
+            sorted(ALL_INPUTS & change.shortened.union(shortened)),
+        ]
         # Settling only pays off for repeated refreshes, so it waits for the second.
         if "pool_states" in tx and self.is_due(tx, change):
             boundary, settled = change.cut - self.margin, tx.properties.get(SETTLED_BELOW)
@@ -204,6 +213,9 @@ class OperationalSnapshots(View):
         if stale := tx.properties.pop(self.STALE, None):
             refresh_operational(tx, *stale)
 
+    def describe_flush(self, version: Version) -> dict[str, Any] | None:
+        return {"step": "operational"} if self.STALE in version.properties else None
+
 
 class AnalyticalTables(View):
     """The four rollups and three analytical snapshots.
@@ -249,6 +261,10 @@ class AnalyticalTables(View):
             tx.properties[self.SERVED] = requests[-1][0]
             tx.properties[self.REFRESHED_AT] = tx.properties.get(self.HEAD_TIME, 0)
 
+    def describe_flush(self, version: Version) -> dict[str, Any] | None:
+        requests = self._open_requests(version)
+        return {"step": "analytical", "since": max(requests[0][1], 0)} if requests else None
+
     def _open_requests(self, version: Version) -> list[list[int]]:
         """Pairs of a number and a first hour, both rising."""
         served = version.properties.get(self.SERVED, 0)
