@@ -7,6 +7,8 @@ backwards from the present, so positions are never paired with swaps.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,22 +58,30 @@ def _stays(tables: Tables, breaks: DataFrame) -> DataFrame:
     )
 
 
+def seconds_in_range_after(turns: DataFrame, tables: Tables, carried: Sequence[str]) -> DataFrame:
+    """Partial rows whose ``seconds`` add up to each row's ``turn`` times its time in range from ``second`` to ``now``.
+
+    ``turns`` has these three columns, a pool and both bounds. It is read twice, and only ``carried`` is passed on.
+    """
+    stays = materialize(_stays(tables, turns.select(POOL, F.explode(F.array("second", "now")).alias("second"))))
+    # A stay that ends at the second of a turn lies before it, so going backwards the turn comes first.
+    backwards = BY_SECOND.then("is_bound").reversed()
+    bounds = turns.select(*carried, "second", "turn", _both_bounds())
+    in_range = sums_across_bounds(bounds, stays, [POOL], backwards, ["seconds"]).where("is_bound")
+    return in_range.selectExpr(*carried, "turn * bound_sign * seconds AS seconds")
+
+
 def time_in_range(tables: Tables) -> DataFrame:
     """For how many seconds each position was open, and for how many of them the price was in its range.
 
     An opening counts all time from then to the highest block, and a closing takes the rest back.
     """
     turns = materialize(_openings_and_closings(tables).withColumn("now", F.unix_seconds(head_time(tables))))
-    real_turns = turns.where("turn != 0")
-    stays = materialize(_stays(tables, real_turns.select(POOL, F.explode(F.array("second", "now")).alias("second"))))
-    # A stay that ends at the second of a turn lies before it, so going backwards the turn comes first.
-    backwards = BY_SECOND.then("is_bound").reversed()
-    bounds = real_turns.select(*POSITION, "second", "turn", _both_bounds())
-    in_range = sums_across_bounds(bounds, stays, [POOL], backwards, ["seconds"]).where("is_bound")
+    in_range = seconds_in_range_after(turns.where("turn != 0"), tables, POSITION)
     return (
         union_all(
             turns.selectExpr(*POSITION, "turn * (now - second) AS seconds_open"),
-            in_range.selectExpr(*POSITION, "turn * bound_sign * seconds AS seconds_in_range"),
+            in_range.withColumnRenamed("seconds", "seconds_in_range"),
         )
         .groupBy(*POSITION)
         .agg(*(or_zero(F.sum(name)).alias(name) for name in ("seconds_open", "seconds_in_range")))
