@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support.chain import address, delivery, encode_log, pool_key
 from tests.support.rows import Row, assert_same, frames
+from tidebook.analytics.pools import latest_swaps
 from tidebook.analytics.rollups import hourly_volume_by_token
 from tidebook.config import DEFAULT_CONTRACTS
 from tidebook.ingest import backlog
@@ -20,6 +21,7 @@ from tidebook.queries import raw, reports
 from tidebook.session import materialize, shared_folder
 from tidebook.sources.store import Store
 from tidebook.sources.tables import Backup, BlockRange, with_hour
+from tidebook.sources.warehouse import PoolWarehouse
 
 ROWS = 120_000
 
@@ -152,6 +154,17 @@ def test_a_periodic_refresh_reads_only_recent_blocks_and_needed_columns(large_cl
     assert "transaction_hash" not in scan and "sqrt_ratio_after" not in scan
 
 
+def test_bucketed_swaps_meet_their_pools_without_a_shuffle_and_the_busiest_lie_apart(large_cluster, sample, tmp_path):
+    tables = Backup(large_cluster, sample)
+    PoolWarehouse.write(tables, f"{tmp_path}/written", ["swaps"], buckets=16)
+    warehouse = PoolWarehouse(large_cluster, (tmp_path / "written").rename(tmp_path / "elsewhere"))
+    assert "Exchange" not in plan_of(latest_swaps(warehouse.ordinary)) and "Exchange" in plan_of(latest_swaps(tables))
+    assert_same(warehouse.by_pool(latest_swaps), latest_swaps(tables))
+
+    busiest = tables["swaps"].groupBy("pool_key_hash").count().orderBy(F.desc("count")).first().pool_key_hash
+    assert busiest in {row.pool_key_hash for row in warehouse.busy["pool_keys"].collect()}
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -98,6 +98,13 @@ def pool_states(tables: Tables) -> DataFrame:
     return fold_states(tables["pool_keys"], state_events(tables))
 
 
+def latest_swaps(tables: Tables) -> DataFrame:
+    """The latest swap of each pool that has had one, with the pool's pair, fee and number of swaps."""
+    swap = F.struct("event_id", "delta0", "delta1", "tick_after", "liquidity_after")
+    latest_swap = tables["swaps"].groupBy(POOL).agg(F.max(swap).alias("swap"), F.count("*").alias("swap_count"))
+    return latest_swap.join(tables["pool_keys"], POOL).select(POOL, "token0", "token1", "fee", "swap.*", "swap_count")
+
+
 def price_ages(tables: Tables) -> DataFrame:
     """The event that each pool's current price comes from, and how many seconds before the highest block it was."""
     return with_time(bases(price_events(tables), "kind", "event_id", "block_number", "tick"), tables).select(

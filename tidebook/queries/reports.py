@@ -25,7 +25,9 @@ from tidebook.models.anomalies import anomaly_scores
 from tidebook.models.locker_segments import segment_lockers
 from tidebook.models.position_closing import closing_probabilities
 from tidebook.models.volatility import forecast_volatility
+from tidebook.session import scratch_folder
 from tidebook.sources.tables import open_tables
+from tidebook.sources.warehouse import PoolWarehouse
 
 
 def pool_states(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,6 +40,12 @@ def pool_state_history(spark: SparkSession, folder: str) -> DataFrame:
     return pools.pool_state_history(open_tables(spark, folder))
 
 
+def latest_pool_swaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the swaps and pool keys bucketed by pool, and read each pool's latest swap from them without a shuffle."""
+    warehouse = PoolWarehouse.write(open_tables(spark, folder), scratch_folder(spark, "warehouse"), ["swaps"])
+    return warehouse.by_pool(pools.latest_swaps)
+
+
 def pool_config_pack(spark: SparkSession, folder: str) -> DataFrame:
     """Every pool's key in the packed form that contract calls take."""
     return packed_pool_keys(open_tables(spark, folder)["pool_keys"])
