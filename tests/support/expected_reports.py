@@ -12,7 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 
-from tests.support.chain import config_of
+from tests.support.chain import config_of, hash_words, word
 from tests.support.rows import Row, RowTables, group, run_sql
 from tidebook.config import DEFAULT_CONTRACTS, ZERO_ADDRESS
 from tidebook.plain_sql import plain_sql
@@ -473,3 +473,41 @@ def twamm_execution_quality(tables: RowTables) -> list[Row]:
                 ratios = dict(price=proceeds / sold, market_price=market, quality=market and proceeds / sold / market)
                 rows.append(last.only(*order, side=side, sold=sold, proceeds=proceeds, **ratios))
     return rows
+
+
+def merkle_tree(nodes: list[str]) -> tuple[str | None, list[list[str]]]:
+    """The root over some leaves, and the proof of each."""
+    proofs, places = [[] for _ in nodes], range(len(nodes))
+    while len(nodes) > 1:
+        for proof, place in zip(proofs, places):
+            proof += nodes[place ^ 1 :][:1]
+        pairs = [sorted(nodes[start : start + 2]) for start in range(0, len(nodes), 2)]
+        nodes, places = [hash_words(*pair) if pair[1:] else pair[0] for pair in pairs], [place // 2 for place in places]
+    return nodes[0] if nodes else None, proofs
+
+
+def build_incentive_drop(tables: RowTables) -> list[Row]:
+    def changes(name: str, column: str, *key: str) -> dict[object, list[Row]]:
+        return group((event.only("event_id", "time", column, *key) for event in events(tables, name)), *key)
+
+    swaps, starts = changes("swaps", "tick_after", POSITION[0]), changes("pool_initializations", "tick", POSITION[0])
+    transfers, end = changes("position_transfers", "to_address", "emitter", "token_id"), Row(time=now(tables))
+    positions, points = changes("position_updates", "liquidity_delta", *POSITION), defaultdict(Counter)
+    for (pool, locker, salt, lower, upper), updates in positions.items():
+        liquidity, tick, account = 0, None, locker
+        timeline = sorted(updates + swaps[pool] + starts[pool] + transfers[locker, salt], key=lambda row: row.event_id)
+        for event, following in pairwise([*timeline, end]):
+            liquidity += event.get("liquidity_delta", 0)
+            tick = event.get("tick_after", event.get("tick", tick))
+            if "to_address" in event:
+                account = locker if event.to_address == ZERO_ADDRESS else event.to_address
+            if liquidity > 0 and tick is not None and lower <= tick < upper and following.time > event.time:
+                points[pool][account] += liquidity * (following.time - event.time)
+
+    amounts = Counter()
+    for earned in points.values():
+        amounts += {account: 10**18 * share // earned.total() for account, share in earned.items()}
+    claims = [Row(account=owner, claim_index=at, amount=amounts[owner]) for at, owner in enumerate(sorted(amounts))]
+    leaves = [hash_words(word(claim.claim_index), claim.account, word(claim.amount)) for claim in claims]
+    root, proofs = merkle_tree(leaves)
+    return [Row(claim, leaf=leaf, proof=proof, root=root) for claim, leaf, proof in zip(claims, leaves, proofs)]

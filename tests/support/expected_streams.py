@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from fractions import Fraction
+from functools import cache
 from itertools import pairwise
 
+import pyarrow as pa
+
 from tests.support import expected_reports as reports
 from tests.support.chain import LAYOUTS, Replay, config_of, cut_of, is_delivery, pool_key, replay, split_config
 from tests.support.expected_reports import DAY, HOUR, stated
 from tests.support.rows import Row, RowTables, group
 from tidebook.config import ZERO_ADDRESS, DEFAULT_CONTRACTS as CONTRACTS
+from tidebook.functions.keccak import hash_batch
 from tidebook.sources.schemas import MERGED_FACTS
 
 _ORDER_ROUTES = ("twamm_order_updates", "twamm_proceeds_withdrawals")
@@ -468,3 +474,90 @@ def protocol_fee_balances(tables: RowTables) -> list[Row]:
         sums = dict(accrued=str(accrued[token]), withdrawn=str(withdrawn), balance=str(accrued[token] - withdrawn))
         rows.append(Row(sums, token=token, withdrawal_count=len(withdrawals[token])))
     return rows
+
+
+def prune_journal(tables: RowTables) -> list[Row]:
+    stream = replay({}, tables["stream_messages"])
+    rows = [
+        message.only(
+            *("seq", "msg_type"),
+            cut=cut_of(message),
+            log_count=len(message.get("logs") or []) * is_delivery(message),
+            live=message.orphaned_by_seq is None if is_delivery(message) else None,
+        )
+        for message in stream.messages
+        if cut_of(message) is not None
+    ]
+    horizon = max((each.block_number - 500_000 for each in stream.deliveries), default=None)
+    first = next((at for at, row in enumerate(rows) if horizon is None or row.cut > horizon), 0)
+    dropped = {"dropped_messages": first, "dropped_logs": sum(row.log_count for row in rows[:first])}
+    return [Row(row, horizon=horizon, **dropped) for row in rows[first:]]
+
+
+# The declarations of each contract's events; a star marks an indexed field. None stands for all other contracts.
+_ORDER_KEY = "(address,address,uint64,uint256,uint256)"
+_DECLARATIONS = {
+    CONTRACTS.core: [
+        "PoolInitialized(bytes32,(address,address,bytes32),int32,uint96)",
+        "PositionUpdated(address,bytes32,(bytes32,(int32,int32),int128),int128,int128)",
+        "PositionFeesCollected(bytes32,(bytes32,address,(int32,int32)),uint128,uint128)",
+        "ProtocolFeesWithdrawn(address,address,uint256)",
+        "FeesAccumulated(bytes32,uint128,uint128)",
+        "ExtensionRegistered(address)",
+    ],
+    CONTRACTS.twamm: [
+        f"OrderUpdated(address,bytes32,{_ORDER_KEY},int112)",
+        f"OrderProceedsWithdrawn(address,bytes32,{_ORDER_KEY},uint128)",
+    ],
+    CONTRACTS.incentives: [f"{name}((address,address,bytes32),uint128)" for name in ("Funded", "Refunded")],
+    CONTRACTS.wrappers: ["TokenWrapperDeployed(address,uint256,address)"],
+    **dict.fromkeys([CONTRACTS.positions, CONTRACTS.orders], ["Transfer(address*,address*,uint256*)"]),
+    **dict.fromkeys([CONTRACTS.oracle, CONTRACTS.mev_resist], []),
+    None: ["Transfer(address*,address*,uint256)"],
+}
+
+
+@cache
+def _topic_of(declaration: str) -> str:
+    return "0x" + hash_batch(pa.array([declaration.replace("*", "").encode()]))[0].as_py().hex()
+
+
+def _declared_fields(log: Row, declaration: str) -> Iterator[Row]:
+    name, *tokens = re.findall(r"[\w*]+|.", declaration)
+    first_topic, *topics = [(topic or "").lower() for topic in log.topics or [None]]
+    data, stars = "0x" if log.data is None else log.data.lower(), declaration.count("*")
+    is_sound = (
+        re.fullmatch(f"0x[0-9a-f]{{{64 * (declaration.count(',') + 1 - stars)}}}", data)
+        and (not stars or re.fullmatch(f"( 0x[0-9a-f]{{64}}){{{stars}}}", " ".join(["", *topics])))
+        and log.transaction_hash is not None
+        and all(index in range(32768) for index in (log.transaction_index, log.log_index))
+    )
+    words, path = re.findall(".{64}", data[2:]), []
+    for token in tokens if is_sound and first_topic == _topic_of(declaration) else []:
+        if token in "(,)":
+            path = {"(": [*path, 0], ",": [*path[:-1], sum(path[-1:]) + 1], ")": path[:-1]}[token]
+            continue
+        kind = token.rstrip("*")
+        bits = {"address": 160, "bytes32": 256}.get(kind) or int(kind.strip("uint"))
+        value = int((words if kind == token else topics).pop(0), 16) % 2**bits
+        value -= 2**bits * (kind.startswith("int") and 2 * value >= 2**bits)
+        yield log.only(
+            "emitter",
+            event_id=log.block_number * 2**32 + log.transaction_index * 2**16 + log.log_index,
+            event_name=name,
+            path=".".join(map(str, path)),
+            field_type=kind,
+            value=str(value) if "int" in kind else f"0x{value:0{bits // 4}x}",
+        )
+
+
+def index_events_from_abi(tables: RowTables) -> list[Row]:
+    logs = (log for log in _streamed(tables).logs if log.live and log.emitter is not None)
+    matches = ((log, each) for log in logs for each in _DECLARATIONS.get(log.emitter, _DECLARATIONS[None]))
+    return [field for log, declaration in matches for field in _declared_fields(log, declaration)]
+
+
+def logged_deliveries(tables: RowTables) -> list[Row]:
+    stream = _streamed(tables)
+    routed = Counter(log.seq for log in stream.logs if log.route)
+    return [each.only("seq", "block_number", "block_time", routed_logs=routed[each.seq]) for each in stream.deliveries]

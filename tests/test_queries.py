@@ -10,7 +10,7 @@ import pytest
 from tests.support import expected_reports, expected_streams
 from tests.support.rows import assert_same, group, rows_of, run_sql
 from tidebook.plain_sql import plain_sql
-from tidebook.queries import catalog, live, raw, reports
+from tidebook.queries import catalog, jobs, live, raw, reports
 
 STATED_IN_SQL = {
     raw.message_route: ("ingest", "classified_messages"),
@@ -24,6 +24,7 @@ STATED_IN_SQL = {
     reports.fees_by_holder: ("analytics", "fees_by_holder"),
     reports.hourly_candles: ("analytics", "hourly_candles"),
     reports.jit_liquidity: ("analytics", "jit_liquidity"),
+    reports.latest_pool_swaps: ("analytics", "latest_swaps"),
     reports.liquidity_reconciliation: ("analytics", "liquidity_reconciliation"),
     reports.liquidity_segments: ("analytics", "liquidity_segments"),
     reports.oracle_pool_states: ("analytics", "oracle_pool_states"),
@@ -59,7 +60,7 @@ ESTIMATES = {
     reports.volatility_forecast,
 }
 
-ROW_BY_ROW = [query for query in catalog().values() if query not in STATED_IN_SQL and query not in ESTIMATES]
+ROW_BY_ROW = [query for query in catalog().values() if query not in {*STATED_IN_SQL, *ESTIMATES, jobs.monitor_indexer}]
 
 SCHEMAS = ConfigParser()
 SCHEMAS.read(Path(__file__).parent / "support" / "result_schemas.ini")
@@ -113,6 +114,21 @@ def test_has_its_declared_columns_and_key(result_of, query):
     assert len(group(rows, *declared["key"].split(", "))) == len(rows)
 
 
+@pytest.mark.parametrize("query", [jobs.monitor_indexer], ids=name_of)
+def test_the_run_log_has_every_delivery_with_consistent_times(result_of, dataset, query):
+    rows = result_of(query)
+    deliveries = [row.only("seq", "block_number", "block_time", "routed_logs") for row in rows]
+    assert_same(deliveries, expected_streams.logged_deliveries(dataset.tables))
+    batches = group(rows, "batch_id", "committed_at", "batch_ms", "operational_ms", "batch_logs")
+    assert len(batches) == len(group(rows, "batch_id")) >= min(len(rows), 2)
+    assert all(key[-1] == sum(row.routed_logs for row in members) for key, members in batches.items())
+    for steps in (batches, group(rows, "refresh_id", "published_at", "refresh_ms")):
+        assert sorted(steps) == sorted(steps, key=lambda step: step[1]) and all(step[2] > 0 for step in steps)
+    for row in rows:
+        assert row.lag_ms == math.floor(1000 * (row.committed_at - row.block_time))
+        assert row.committed_at <= row.published_at and 0 < (row.operational_ms or 1) <= row.batch_ms
+
+
 @pytest.mark.parametrize("query", sorted(ESTIMATES, key=name_of), ids=name_of)
 def test_estimates_are_numbers_on_any_input(result_of, query):
     rows = result_of(query)

@@ -12,13 +12,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.config import DEFAULT_CONTRACTS, Contracts, IndexerConfig
-from tidebook.plans import backups
+from tidebook.ingest.abi import Event
+from tidebook.plans import backups, journal
 from tidebook.plans.analytical import refresh_analytical
+from tidebook.plans.declared_events import Subscription, index_events
+from tidebook.plans.incentive_drop import DEFAULT_BUDGET, publish_drop
+from tidebook.plans.ingestion import first_pending_seq
 from tidebook.plans.operational import refresh_operational
 from tidebook.queries import catalog
 from tidebook.session import build_session
+from tidebook.sources.message_log import MessageLog
 from tidebook.sources.store import DEFAULT_RETENTION, Store
-from tidebook.sources.tables import open_backup, read_stream, read_table, register_views
+from tidebook.sources.tables import open_backup, open_tables, read_stream, read_table, register_views
 from tidebook.streaming.indexer import Indexer
 
 
@@ -27,8 +32,8 @@ def _contracts(options: argparse.Namespace) -> Contracts:
 
 
 def _config(options: argparse.Namespace) -> IndexerConfig:
-    contracts = _contracts(options)
-    return IndexerConfig(contracts, options.start_block, options.refresh_period, journal_depth=options.journal_depth)
+    names = ("start_block", "refresh_period", "journal_depth", "journals_all_logs")
+    return IndexerConfig(_contracts(options), keeps_run_log=True, **{name: getattr(options, name) for name in names})
 
 
 def _index(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -36,7 +41,10 @@ def _index(spark: SparkSession, options: argparse.Namespace) -> None:
     store = Store(spark, options.store, options.retention)
     if options.backup:
         backups.restore(store, open_backup(spark, options.backup), cursor=options.backup_cursor)
-    messages = read_stream(spark, "stream_messages", options.messages, options.files_per_batch, options.format)
+    if options.bytes_per_batch:
+        messages = MessageLog(spark, options.messages, options.bytes_per_batch)
+    else:
+        messages = read_stream(spark, "stream_messages", options.messages, options.files_per_batch, options.format)
     indexer = Indexer(store, _config(options))
     if options.rebuild:
         indexer.recover(rebuild_all=True)
@@ -56,6 +64,30 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
         refresh_analytical(tx, options.since, options.as_of)
 
 
+def _events(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Index further contract events from their declarations, each into a table of its own."""
+
+    def subscription(table: str, event: str | dict, emitters: list[str] | None = None) -> Subscription:
+        return Subscription(table, Event.parse(event) if isinstance(event, str) else Event.from_abi(event), emitters)
+
+    subscriptions = [subscription(**entry) for entry in json.loads(options.declarations.read_text())]
+    messages = read_table(spark, "stream_messages", options.messages, options.format)
+    with Store(spark, options.store).transaction() as tx:
+        index_events(tx, messages, subscriptions, _contracts(options))
+
+
+def _incentives(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish an incentive drop that rewards the liquidity kept in range in a backup or another store."""
+    with Store(spark, options.store).transaction() as tx:
+        publish_drop(tx, open_tables(spark, options.tables), options.budget)
+
+
+def _prune(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Drop the journalled messages of a stopped store that lie deeper than a number of blocks."""
+    with Store.existing(spark, options.store).transaction() as tx:
+        journal.prune(tx, options.depth, needed_from=first_pending_seq(tx))
+
+
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a store's blocks, pool keys, facts and cursor as a backup that another node can start from."""
     backups.export(Store.existing(spark, options.store), options.output, _contracts(options))
@@ -106,34 +138,43 @@ def _parser() -> argparse.ArgumentParser:
 
     listing = "\n".join(f"{name}: {query.__doc__}" for name, query in sorted(catalog().items()))
     index, sync, refresh, export, leftovers, sql = map(command, (_index, _sync, _refresh, _export, _leftovers, _sql))
+    events, incentives, prune = map(command, (_events, _incentives, _prune))
     query = command(_query, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
 
-    for each in (index, sync, refresh, export, leftovers, sql):
+    for each in (index, sync, refresh, export, leftovers, sql, events, incentives, prune):
         each.add_argument("--store", required=True, help="the store's folder")
-    for each in (index, sync, sql, query):
+    for each in (index, sync, sql, query, events):
         each.add_argument("--format", default="parquet", choices=("parquet", "json", "orc"))
-    for each in (index, sync, export):
+    for each in (index, sync, export, events):
         each.add_argument("--contracts", type=Path, help="a JSON file with the eight contract addresses")
     for each in (index, leftovers):
         about = "how long a superseded version stays readable"
         each.add_argument("--retention", type=_seconds, default=DEFAULT_RETENTION, metavar="SECONDS", help=about)
-    for each in (index, sync):
+    for each in (index, sync, events):
         each.add_argument("--messages", required=True, help="the folder of stream messages")
+    for each in (index, sync):
         each.add_argument("--backup", required=each is sync, help="the backup that a new store starts from")
         each.add_argument("--start-block", type=int, default=IndexerConfig.start_block)
         each.add_argument("--refresh-period", type=_seconds, default=IndexerConfig.refresh_period, metavar="SECONDS")
-        each.add_argument("--journal-depth", type=int, metavar="COUNT", help="prune messages that lie further back")
+        each.add_argument("--journal-depth", type=int, metavar="BLOCKS", help="prune messages that lie further back")
+        each.add_argument("--journal-all-logs", dest="journals_all_logs", action="store_true", help="foreign ones too")
     index.add_argument("--backup-cursor", type=int, metavar="BLOCK", help="the backup's last complete block")
     index.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep running, and look for input this often")
     index.add_argument("--idle-timeout", type=_seconds, metavar="SECONDS", help="fail if no block comes for this long")
     index.add_argument("--until-seq", type=int, metavar="SEQ", help="stop after this message")
     index.add_argument("--rebuild", action="store_true", help="first derive all tables anew from the facts")
-    index.add_argument("--files-per-batch", type=int, metavar="COUNT")
+    pace = index.add_mutually_exclusive_group()
+    pace.add_argument("--files-per-batch", type=int, metavar="COUNT")
+    pace.add_argument("--bytes-per-batch", type=int, metavar="COUNT", help="read Parquet by ranges of seq, not by file")
+    events.add_argument("declarations", type=Path, help="a JSON list of objects with table, event and maybe emitters")
+    incentives.add_argument("--budget", type=int, default=DEFAULT_BUDGET, help="what each pool shares out")
+    prune.add_argument("--depth", type=int, required=True, metavar="BLOCKS")
     refresh.add_argument("--since", type=_unix_time, metavar="TIME", help="the first hour to recompute (ISO 8601)")
     refresh.add_argument("--as-of", type=_unix_time, metavar="TIME", help="where the 24-hour statistics end")
     sql.add_argument("statement")
     query.add_argument("name", choices=catalog(), metavar="name")
-    query.add_argument("--tables", required=True, help="a backup folder or, for reports, a store")
+    for each in (query, incentives):
+        each.add_argument("--tables", required=True, help="a backup folder or, for reports and drops, a store")
     for each in (export, sql, query):
         each.add_argument("--output", required=each is export, help="a folder to write to, which must be new")
     return parser

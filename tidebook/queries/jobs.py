@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.config import IndexerConfig
 from tidebook.ingest.messages import IS_DELIVERY, IS_HEAD
 from tidebook.operators.joins import union_all
-from tidebook.plans import summaries
-from tidebook.plans.analytical import ROLLUP_QUERIES, refresh_analytical, refresh_rollup
+from tidebook.plans import journal, summaries
+from tidebook.plans.analytical import refresh_analytical, refresh_rollup
 from tidebook.plans.backups import export, inventory, restore, sync
+from tidebook.plans.declared_events import event_fields, index_events, standard_subscriptions
+from tidebook.plans.incentive_drop import DEFAULT_BUDGET, publish_drop
 from tidebook.plans.ingestion import apply_messages, merge_pool_keys
 from tidebook.plans.operational import refresh_operational
-from tidebook.session import concurrently, scratch_folder
+from tidebook.session import scratch_folder
+from tidebook.sources.message_log import MessageLog
 from tidebook.sources.store import Store
-from tidebook.sources.tables import BEYOND_ALL_BLOCKS, Backup, BlockRange, first_block_at, head_seconds, open_backup
+from tidebook.sources.tables import BEYOND_ALL_BLOCKS, Backup, BlockRange, head_seconds, open_backup, open_tables
 from tidebook.streaming.indexer import Indexer
+from tidebook.streaming.run_log import delivery_timings
 from tidebook.streaming.views import OperationalSnapshots, TickLiquidity
 
 _END_OF_TIME = 2**40
@@ -32,6 +34,10 @@ def _first_head_seq(messages: DataFrame) -> int | None:
     return messages.where(f"{IS_DELIVERY} AND {IS_HEAD}").agg(F.min("seq")).first()[0]
 
 
+def _middle_delivery(messages: DataFrame) -> int | None:
+    return messages.where(IS_DELIVERY).select("seq").distinct().agg(F.percentile_approx("seq", 0.5)).first()[0]
+
+
 def _indexed_and_exported(backup: Backup, messages: DataFrame) -> Backup:
     node = Indexer(restore(Store.scratch(backup.spark, "exporting"), backup), views=[])
     node.recover()
@@ -92,17 +98,55 @@ def index_log_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """Index half of the stream, let a new indexer finish from the saved state, and return the blocks."""
+    """Index half of the stream, let a new indexer finish from the same checkpoint, and return the blocks."""
     backup = Backup(spark, folder)
-    halfway = backup["stream_messages"].agg(F.percentile_approx("seq", 0.5)).first()[0]
+    messages = MessageLog(spark, backup.path("stream_messages"))
     stopped = restore(Store.scratch(spark, "resumed"), backup, ["pool_keys"])
-    Indexer(stopped, views=[]).run(backup.stream("stream_messages"), until_seq=halfway)
+    Indexer(stopped, views=[]).run(messages, until_seq=_middle_delivery(backup["stream_messages"]))
 
     reopened = Store(spark, stopped.root)
-    Indexer(reopened, views=[]).run(backup.stream("stream_messages"))
+    Indexer(reopened, views=[]).run(messages)
     return summaries.indexed_blocks(reopened)
 
 
+def monitor_indexer(spark: SparkSession, folder: str) -> DataFrame:
+    """Index the stream in two halves with a run log, and return when each delivery was indexed and analysed."""
+    backup = Backup(spark, folder)
+    messages = MessageLog(spark, backup.path("stream_messages"))
+    indexer = Indexer(restore(Store.scratch(spark, "monitored"), backup), IndexerConfig(keeps_run_log=True))
+    indexer.recover()
+    indexer.follow(messages, until_seq=_middle_delivery(backup["stream_messages"]))
+    indexer.follow(messages)
+    indexer.flush()
+    return delivery_timings(indexer.store)
+
+
+def index_events_from_abi(spark: SparkSession, folder: str) -> DataFrame:
+    """Index the exchange's events and all token transfers from their declarations, and return every field."""
+    store, subscriptions = Store.scratch(spark, "declared"), standard_subscriptions()
+    with store.transaction() as tx:
+        index_events(tx, Backup(spark, folder)["stream_messages"], subscriptions)
+    return event_fields(store, subscriptions)
+
+
+def build_incentive_drop(spark: SparkSession, folder: str, budget: int = DEFAULT_BUDGET) -> DataFrame:
+    """Share out each pool's budget by liquidity kept in range, and return the published claims with their proofs."""
+    store = Store.scratch(spark, "drop")
+    with store.transaction() as tx:
+        publish_drop(tx, open_tables(spark, folder), budget)
+    return store["drop_claims"]
+
+
+def prune_journal(spark: SparkSession, folder: str, depth: int = 500_000) -> DataFrame:
+    """Journal all messages, drop those that lie deeper than ``depth`` blocks, and return those that are kept."""
+    store = Store.scratch(spark, "journal")
+    with store.transaction() as tx:
+        journal.record(tx, Backup(spark, folder)["stream_messages"], IndexerConfig(journals_all_logs=True))
+    with store.transaction() as tx:
+        journal.prune(tx, depth)
+    return journal.overview(store.current)
+
+
 def sync_from_backup(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the backup, apply all messages in one batch, and return the store's inventory by table and day."""
     backup = Backup(spark, folder)
@@ -151,12 +195,10 @@ def refresh_analytical_since(spark: SparkSession, folder: str) -> DataFrame:
     store = restore(Store.scratch(spark, "periodic"), Backup(spark, folder))
     now, period = head_seconds(store), IndexerConfig().refresh_seconds
     with store.transaction() as tx:
-        earlier = BlockRange(store.current, end=first_block_at(tx, now - period + 1))
-        concurrently(spark, *(partial(tx.replace, name, rollup(earlier)) for name, rollup in ROLLUP_QUERIES.items()))
-    since = now - 2 * period
+        refresh_analytical(tx, until=now - period)
     with store.transaction() as tx:
-        refresh_analytical(tx, since)
-    return summaries.rollup_rows(store, since)
+        first_hour = refresh_analytical(tx, since=now - 2 * period)
+    return summaries.rollup_rows(store, first_hour)
 
 
 def rollup_upsert_after_reorg(spark: SparkSession, folder: str) -> DataFrame:
