@@ -196,7 +196,8 @@ def test_indexing_goes_on_while_a_refresh_works_on_its_own_version(store, messag
 def test_a_periodic_refresh_bounds_every_scan_of_swaps_even_if_a_pairs_last_swap_is_orphaned(store, messages, writes):
     indexer = Indexer(store, SWAPS_ONLY, views=[])
     history = [delivery(block, block, declaration(POOL), swap(block)) for block in (6, 59, 61, 600)]
-    for batch, since in ((history, None), ([delivery(601, 600)], 600 * 600)):
+    unpriced = encode_log("swaps", pool_id=POOL.pool_id, delta0=1)
+    for batch, since in ((history, None), ([delivery(601, 600, unpriced)], 600 * 600)):
         indexer.apply(messages(*batch))
         writes.clear()
         with store.transaction() as tx:

@@ -118,9 +118,9 @@ class RunLog:
     def _as_rows(self, entries: list[dict[str, Any]]) -> DataFrame:
         fields = f"{TABLES['run_log'].ddl}, head_time timestamp, received_at timestamp".replace("timestamp", "double")
         parsed = F.from_json(F.lit(json.dumps(entries)), f"array<struct<{fields}>>")
-        waits = (f"floor(1000 * (finished_at - {since})) AS {name}" for name, since in _WAITS.items())
+        waits = {name: F.expr(f"floor(1000 * (finished_at - {since}))") for name, since in _WAITS.items()}
         rows = self._store.spark.range(1, numPartitions=1).select(F.inline(parsed))
-        return rows.selectExpr("*", *waits)
+        return rows.withColumns(waits)
 
 
 class _ProgressListener(StreamingQueryListener):
