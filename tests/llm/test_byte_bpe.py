@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import gc
 import sys
 import unicodedata
 from functools import cache
@@ -14,7 +15,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import bag, frame, odd_documents, plan_of, write_tables
 from tidebook.llm import queries
-from tidebook.llm.byte_bpe import TreeCodec, decode, encode, read_ranks
+from tidebook.llm.byte_bpe import TreeCodec, WordEncoder, decode, encode, read_ranks
 from tidebook.llm.pieces import SPLIT_PATTERN, vocabulary_file
 
 many_examples = settings(max_examples=400, deadline=None, database=None, derandomize=True)
@@ -56,6 +57,25 @@ def test_encoding_and_decoding_apart(spark):
     assert decode(spark.sql("SELECT CAST(NULL AS array<int>) AS token_ids"), ranks).first().decoded == b""
 
 
+def test_no_codec_outlives_its_task(spark, sample):
+    def count_codecs(batches):
+        for _ in batches:
+            alive = sum(type(each).__name__ in ("TreeCodec", "WordEncoder") for each in gc.get_objects())
+            yield pa.record_batch({"alive": [alive]})
+
+    documents = queries.read_corpus_table(spark, sample, "documents").repartition(8)
+    encode(documents, vocabulary_file(queries.RANKS)).write.format("noop").mode("append").save()
+    assert bag(spark.range(64, numPartitions=64).mapInArrow(count_codecs, "alive long")) == {(0,): 64}
+
+
+@many_examples
+@given(st.lists(st.none() | st.lists(st.integers(0, 50_000), max_size=70), max_size=5))
+def test_decoding_up_the_tree_keeps_every_token_in_its_place(texts):
+    codec, library = codec_and_library()
+    expected = [library.decode_bytes(ids or []) for ids in texts]
+    assert codec.decode(pa.array(texts, pa.list_(pa.int32()))).to_pylist() == expected
+
+
 def test_an_unknown_id_is_an_error():
     with pytest.raises(IndexError):
         codec_and_library()[0].decode(pa.array([[60_000]]))
@@ -91,7 +111,7 @@ def test_bytes_that_are_not_utf8_come_back_unchanged():
 def test_joins_are_exact_for_any_ranks_and_any_seam(merged, word):
     tokens = [bytes([byte]) for byte in range(256)] + [token.encode() for token in merged]
     ranks = {token: rank for rank, token in enumerate(tokens)}
-    codec, data = TreeCodec(ranks, leaf_bytes=1), word.encode()
+    codec, data = WordEncoder(ranks, leaf_bytes=1), word.encode()
     expected = tuple(library_for(ranks).encode_ordinary(word))
     for seam in range(1, len(data)):
         assert codec.join(codec.reduce(data[:seam]), codec.reduce(data[seam:])) == expected

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import zlib
 
 import numpy as np
@@ -8,9 +9,9 @@ import pytest
 
 from tests.llm.corpora import bag, frame, odd_documents, prose, write_tables
 from tidebook.llm import queries
-from tidebook.llm.convolution import Sequences, fit_network
+from tidebook.llm.convolution import FILTER_WIDTHS, FILTERS_PER_WIDTH, Sequences, fit_network
 from tidebook.llm.languages import LANGUAGES, guess_languages
-from tidebook.llm.quality_classifier import fit_quality_model, train_quality_model
+from tidebook.llm.quality_classifier import features_of, fit_quality_model, train_quality_model
 from tidebook.llm.toxicity import calibrate, fit_toxicity_model, train_toxicity_model
 from tidebook.llm.training import labelled_sample
 from tidebook.llm.words import AT_PUNCTUATION, split_words
@@ -102,6 +103,64 @@ def test_wide_filters_learn_the_order_of_words():
     assert (model.scores(pa.array(texts[200:])).to_numpy().round() == np.arange(100) % 2).mean() > 0.95
 
 
+def test_logits_agree_with_a_plain_loop_over_filters_and_positions():
+    texts = [prose(seed, length, 50) for seed, length in enumerate([0, 1, 2, 3, 40, 9000, 5])]
+    sequences, random = Sequences.of(split_words(pa.array(texts), AT_PUNCTUATION)), np.random.default_rng(2)
+    network = fit_network(sequences, np.arange(7) % 2, np.arange(7), steps=0)
+    for layer in (network.table, network.filter_biases, network.output, network.output_bias):
+        layer[:] = random.normal(0, 0.3, layer.shape)
+
+    def vector(word):
+        return network.table[Sequences.of(split_words(pa.array([word]), AT_PUNCTUATION)).probes[0]].sum(axis=0)
+
+    vectors, expected = {word: vector(word) for word in set(" ".join(texts).split())}, []
+    for words in map(str.split, texts):
+        padded = np.array([vectors[word] for word in words] + [np.zeros(network.table.shape[1])] * 3)
+        logit = network.output_bias[0]
+        for number, width in enumerate(np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)):
+            windows = (padded[at : at + width].ravel() for at in range(len(words) + 1))
+            strongest = max(window @ network.filters[number, : len(window)] for window in windows)
+            logit += network.output[number] * max(strongest + network.filter_biases[number], 0)
+        expected.append(logit)
+    assert network.logits(sequences) == pytest.approx(expected, abs=1e-4)
+
+
+def noisy_examples():
+    """Two vocabularies that overlap, and every seventh label wrong."""
+    texts = pa.array([prose(seed, 12, 8 + 8 * (seed % 2)) for seed in range(50)])
+    return texts, np.array([seed % 2 ^ (seed % 7 == 0) for seed in range(50)])
+
+
+def test_ratios_and_weights_agree_with_counting_and_a_plain_solver():
+    (texts, labels), cost = noisy_examples(), 0.5
+    model, held = fit_quality_model(texts, labels, cost), [set(row.tolist()) for row in features_of(texts)]
+
+    def ratio(feature):
+        counts = [sum(feature in row for row, label in zip(held, labels) if label == kind) for kind in (0, 1)]
+        bad, good = (count / (sum(labels == kind) + 1) + 2 / (len(labels) + 2) for kind, count in enumerate(counts))
+        return math.log(good / bad) if sum(counts) > 1 else 0
+
+    ratios = {feature: ratio(feature) for feature in set().union(*held)}
+    assert model.ratios[list(ratios)] == pytest.approx(list(ratios.values()), abs=1e-5)
+
+    scaled = np.array([[value * (feature in row) for feature, value in ratios.items()] for row in held])
+    vectors = np.column_stack([scaled / np.maximum(np.linalg.norm(scaled, axis=1), 1)[:, None], np.ones(len(held))])
+    signed, multipliers = vectors * (2 * labels - 1)[:, None], np.zeros(len(held))
+    gram = signed @ signed.T
+    for _ in range(20_000):
+        multipliers = np.clip(multipliers + (1 - gram @ multipliers) / np.trace(gram), 0, cost)
+    dual_optimum = multipliers.sum() - multipliers @ gram @ multipliers / 2
+    weights = np.append(model.weights[list(ratios)], model.bias)
+    primal = weights @ weights / 2 + cost * np.maximum(1 - signed @ weights, 0).sum()
+    assert model.converged and dual_optimum <= primal <= 1.02 * dual_optimum
+    assert weights == pytest.approx(multipliers @ signed, abs=0.05)
+
+
+def test_a_fit_that_has_not_converged_says_so(caplog):
+    assert not fit_quality_model(*noisy_examples(), cost=4, max_epochs=1).converged
+    assert "not converged" in caplog.text
+
+
 def test_gradients_agree_with_finite_differences():
     texts = Sequences.of(split_words(pa.array([prose(seed, 12) for seed in range(6)]), AT_PUNCTUATION))
     labels, random = np.arange(6) % 2, np.random.default_rng(1)

@@ -35,3 +35,18 @@ def test_odd_and_empty_tables(spark, tmp_path, documents):
     result = corpus_pipeline.run(spark, write_tables(tmp_path, documents=documents))
     expected = [(doc_id, sha256((text or "").encode()).hexdigest(), True) for doc_id, text in set(documents)]
     assert bag(result.selectExpr("doc_id", "decoded_sha256", "n_tokens = size(token_ids)")) == bag(expected)
+
+
+def test_odd_rows_are_judged_by_labels_and_a_benchmark(spark, tmp_path):
+    clean = [(number, prose(number, 40)) for number in range(100, 200)]
+    junk = [(number, prose(number, 40).replace(" ", " ### ")) for number in range(200, 230)]
+    labels = [(doc_id, int(doc_id not in dict(junk)), 0) for doc_id, _ in clean + junk + odd_documents()]
+    items = [(None, " ".join(prose(7, 30_000).split()[-10:])), (1, None), (2, ""), (3, "ANOTHER text"), (3, "")]
+    documents = [*clean, *junk, (None, junk[0][1]), *odd_documents()]
+    folder = write_tables(tmp_path, documents=documents, labels=[*labels, (100, None, None)], benchmark=items)
+
+    good = corpus_pipeline.filter_by_quality(spark, read_corpus_table(spark, folder, "documents"), folder)
+    accepted, leaked = set(bag(good.select("doc_id", "text"))), {odd_documents()[-1], (5, "One id with another text")}
+    assert {*clean, *leaked} <= accepted <= {*clean, *odd_documents()}
+    expected = [(doc_id, sha256((text or "").encode()).hexdigest()) for doc_id, text in accepted - leaked]
+    assert bag(corpus_pipeline.run(spark, folder).select("doc_id", "decoded_sha256")) == bag(expected)

@@ -1,6 +1,6 @@
 """Operators that turn raw text and web pages into training data for language models.
 
-They take a table of documents (``doc_id``, ``text``) or of pages (``page_id``, ``url``, ``html``) and
+Most take a table of documents (``doc_id``, ``text``) or of pages (``page_id``, ``url``, ``html``) and
 share these rules: texts are processed whole, a null text is an empty one, every input row gives one
 output row even if it is repeated or has no id, and an empty table gives an empty result. Other
 columns never influence a result. An operator that adds columns replaces those of the same name.

@@ -60,9 +60,9 @@ def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[slice]:
         yield slice(start, stop)
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
+def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of texts that are small enough to be worked on at once."""
-    return slices(pc.binary_length(texts).fill_null(0).to_numpy())
+    return slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
 def unpack_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -14,9 +14,10 @@ from __future__ import annotations
 import base64
 import heapq
 from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -24,12 +25,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
-from tidebook.llm.arrays import offsets_of, pack_bytes, pack_lists, slices, unpack_bytes
+from tidebook.llm.arrays import offsets_of, pack_lists, slices
 from tidebook.llm.columns import map_texts, with_fields
-from tidebook.llm.pieces import SPLIT_PATTERN, PieceEncoder, per_worker
+from tidebook.llm.pieces import SPLIT_PATTERN, PieceEncoder
+from tidebook.llm.workers import tidily
 
 Tokens = tuple[int, ...]
 
+_SLICE_BYTES = 2**20
+# An entry takes about 170 bytes, so these take 22 MB.
 _MAX_REMEMBERED = 2**17
 _MAX_REMEMBERED_BYTES = 32
 _RUN_BYTES = 64
@@ -57,56 +61,80 @@ def round_trip(documents: DataFrame, ranks_file: Path | str) -> DataFrame:
 
 def decode(encoded: DataFrame, ranks_file: Path | str) -> DataFrame:
     """Add ``decoded``, the bytes of ``token_ids``. Null stands for no bytes, and an unknown id is an error."""
-    codec = per_worker(encoded.sparkSession, read_ranks(ranks_file), TreeCodec)
+    new_codec = _codec_maker(encoded, ranks_file)
+
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = new_codec()
+        for ids in batches:
+            for part in slices(pc.list_value_length(ids).fill_null(0).to_numpy(), _SLICE_BYTES // 4):
+                yield codec.decode(ids[part])
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in batches:
-            for part in slices(pc.list_value_length(ids).fill_null(0).to_numpy()):
-                yield codec().decode(ids[part])
+        return tidily(over_slices)(batches)
 
     return encoded.withColumn("decoded", decoded("token_ids"))
 
 
 def read_ranks(ranks_file: Path | str) -> dict[bytes, int]:
-    lines = (line.split() for line in Path(ranks_file).read_bytes().splitlines() if line)
+    return _parse_ranks(Path(ranks_file).read_bytes())
+
+
+def _parse_ranks(content: bytes) -> dict[bytes, int]:
+    lines = (line.split() for line in content.splitlines() if line)
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+def _codec_maker(rows: DataFrame, ranks_file: Path | str) -> Callable[[], TreeCodec]:
+    """Workers keep only the file's bytes. A codec, with all that it remembers, ends with the task that made it."""
+    shared = rows.sparkSession.sparkContext.broadcast(Path(ranks_file).read_bytes())
+    return lambda: TreeCodec(_parse_ranks(shared.value))
+
+
 def _over_texts(
     documents: DataFrame, ranks_file: Path | str, work: Callable[[TreeCodec, pa.Array], pa.Array], result_type: str
 ) -> Column:
-    codec = per_worker(documents.sparkSession, read_ranks(ranks_file), TreeCodec)
-    return map_texts("text", lambda: partial(work, codec()), result_type)
+    new_codec = _codec_maker(documents, ranks_file)
+    return map_texts("text", lambda: partial(work, new_codec()), result_type, _SLICE_BYTES)
 
 
 class TreeCodec:
     """Encodes and decodes by ``ranks``, in which every single byte has a rank. A token's rank is its id."""
 
-    def __init__(self, ranks: dict[bytes, int], leaf_bytes: int = 4) -> None:
-        self._ranks, self._leaf_bytes = ranks, leaf_bytes
-        self._bytes: list[bytes | None] = [None] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            self._bytes[rank] = token
-        self._leaves = pa.array(self._bytes, pa.large_binary())
-        self._pattern = regex.compile(SPLIT_PATTERN)
-        self._mask_unassigned = normalizers.Replace(Regex(r"\p{Cn}"), "?").normalize_str
-        self._pieces = PieceEncoder(partial(map, self._encode_piece))
-        self._subtree = lru_cache(_MAX_REMEMBERED)(self.reduce)
-        self._short_window = lru_cache(_MAX_REMEMBERED)(self._reencode)
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        words = WordEncoder(ranks)
+        self._leaves = pa.array(words.token_bytes, pa.binary())
+        self._pieces = PieceEncoder(partial(map, words.encode_piece))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         return pack_lists(*self._pieces.encode(texts))
 
     def decode(self, ids: pa.Array) -> pa.Array:
-        """Concatenate up the tree. With the leaves laid end to end, every node is a range, and so is each root."""
+        """Concatenate up the tree: each level joins the nodes of every text in pairs, until only its root is left."""
         flat = pc.list_flatten(ids)
         leaves = self._leaves.take(flat)
         if leaves.null_count > flat.null_count:
             raise IndexError("an id is not in the vocabulary")
-        data, offsets = unpack_bytes(leaves)
-        roots = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
-        return pack_bytes(data, offsets[roots]).cast(pa.binary())
+        nodes, counts = leaves.fill_null(b""), pc.list_value_length(ids).fill_null(0).to_numpy()
+        while (counts != 1).any():
+            parents = np.maximum((counts + 1) // 2, 1)
+            children = np.full(parents.sum(), 2)
+            children[np.cumsum(parents) - 1] = counts - 2 * (parents - 1)
+            nodes, counts = pc.binary_join(pack_lists(nodes, offsets_of(children)), b""), parents
+        return nodes
+
+
+class WordEncoder:
+    """Encodes words by the tree reduction, and remembers a bounded number of small subtrees and windows."""
+
+    def __init__(self, ranks: dict[bytes, int], leaf_bytes: int = 4) -> None:
+        self._ranks, self._leaf_bytes = ranks, leaf_bytes
+        self.token_bytes: list[bytes | None] = [None] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            self.token_bytes[rank] = token
+        self._pattern = regex.compile(SPLIT_PATTERN)
+        self._mask_unassigned = normalizers.Replace(Regex(r"\p{Cn}"), "?").normalize_str
+        self._remembered: dict[bytes | Tokens, Tokens] = {}
 
     def reduce(self, data: bytes) -> Tokens:
         """The encoding of ``data``, from those of its halves."""
@@ -134,8 +162,20 @@ class TreeCodec:
     def _stay_apart(self, *pair: int) -> bool:
         return self._short_window(pair) == pair
 
+    def _subtree(self, data: bytes) -> Tokens:
+        return self._remembered.get(data) or self._remember(data, self.reduce(data))
+
+    def _short_window(self, tokens: Tokens) -> Tokens:
+        return self._remembered.get(tokens) or self._remember(tokens, self._reencode(tokens))
+
+    def _remember(self, question: bytes | Tokens, answer: Tokens) -> Tokens:
+        if len(self._remembered) >= _MAX_REMEMBERED:
+            self._remembered.clear()
+        self._remembered[question] = answer
+        return answer
+
     def _reencode(self, tokens: Tokens) -> Tokens:
-        return self._merge(b"".join([self._bytes[token] for token in tokens]))
+        return self._merge(b"".join([self.token_bytes[token] for token in tokens]))
 
     def _split(self, text: str) -> list[str]:
         if text.isascii():
@@ -144,7 +184,7 @@ class TreeCodec:
         masked = self._mask_unassigned(text.encode(errors="replace").decode())
         return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
 
-    def _encode_piece(self, piece: bytes) -> list[int]:
+    def encode_piece(self, piece: bytes) -> list[int]:
         ids: list[int] = []
         for match in self._split(piece.decode("utf-8", "surrogateescape")):
             word = match.encode("utf-8", "surrogateescape")

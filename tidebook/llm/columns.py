@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.llm.arrays import text_slices
+from tidebook.llm.arrays import SLICE_BYTES, text_slices
+from tidebook.llm.workers import tidily
 from tidebook.operators.joins import unused_name
 
 
@@ -32,17 +33,28 @@ def let_both(first: Column, second: Column, body: Callable[[Column, Column], Col
     return F.zip_with(F.array(first), F.array(second), body)[0]
 
 
-def map_texts(text: Column | str, start: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str) -> Column:
-    """One result for each text. Each task calls ``start`` once, for a function that takes a slice of texts."""
+def map_texts(
+    text: Column | str,
+    start: Callable[[], Callable[[pa.Array], pa.Array]],
+    result_type: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> Column:
+    """One result for each text. Each task calls ``start`` once, for a function that takes a slice of texts.
+
+    That function and all that it holds are freed when the task ends.
+    """
 
-    @F.arrow_udf(result_type)
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         started = cache(start)
         for texts in batches:
-            for part in text_slices(texts):
+            for part in text_slices(texts, slice_bytes):
                 yield started()(texts[part])
 
-    return over_slices(text)
+    @F.arrow_udf(result_type)
+    def in_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return tidily(over_slices)(batches)
+
+    return in_task(text)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

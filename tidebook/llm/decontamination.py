@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tidebook.llm import arrays
 from tidebook.llm.columns import digest_of, map_texts
 from tidebook.llm.words import AT_PUNCTUATION, Words, shingle, split_words
+from tidebook.llm.workers import broadcasting, tidily
 from tidebook.operators.joins import lookup, measured_lookup, unused_name
 from tidebook.session import write_scratch
 
@@ -49,8 +50,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, *, window_wor
     distinct = windows.drop("item_id").dropDuplicates(["window_key"])
     width = F.least(F.size("words"), F.lit(_SHINGLE_WORDS))
     widths = sorted(row[0] for row in windows.select(width).distinct().collect())
-    prefixes = write_scratch(_prefixes(distinct, documents, widths))
-    scanned = write_scratch(_scan(documents, _filter_of(prefixes), widths, window_words))
+    prefixes = _prefixes(distinct, documents, widths)
+    with broadcasting(documents.sparkSession, _filter_of(prefixes)) as cells:
+        scanned = write_scratch(_scan(documents, cells, widths, window_words))
 
     # Copies of a text are verified once.
     places = scanned.where("size(places) > 0").dropDuplicates(["text_digest"])
@@ -109,7 +111,6 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 def _prefixes(windows: DataFrame, documents: DataFrame, widths: Sequence[int]) -> DataFrame:
     """Each window's rarest ``shingle`` and its ``offset``. A window with a shingle that no document has is left out."""
     shingles = windows.select("window_key", F.posexplode("shingles").alias("offset", "shingle"))
-    cells = _filter_of(shingles)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,14 +118,16 @@ def _prefixes(windows: DataFrame, documents: DataFrame, widths: Sequence[int]) -
                 hashes, *_ = _probe(split_words(batch["text"][part], AT_PUNCTUATION), cells.value, widths)
                 yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["shingle", "uses"])
 
-    counted = documents.select("text").mapInArrow(count, "shingle long, uses long")
-    rarest = (
-        lookup(shingles, counted.groupBy("shingle").agg(F.sum("uses").alias("uses")), ["shingle"], "left")
-        .groupBy("window_key")
-        .agg(F.expr("min(struct(coalesce(uses, 0) AS uses, shingle, offset)) AS rarest"))
-        .where("rarest.uses > 0")
-    )
-    return windows.join(rarest, "window_key").select("window_key", "words", "rarest.shingle", "rarest.offset")
+    with broadcasting(documents.sparkSession, _filter_of(shingles)) as cells:
+        counted = documents.select("text").mapInArrow(tidily(count), "shingle long, uses long")
+        rarest = (
+            lookup(shingles, counted.groupBy("shingle").agg(F.sum("uses").alias("uses")), ["shingle"], "left")
+            .groupBy("window_key")
+            .agg(F.expr("min(struct(coalesce(uses, 0) AS uses, shingle, offset)) AS rarest"))
+            .where("rarest.uses > 0")
+            .select("window_key", "rarest.shingle", "rarest.offset")
+        )
+        return write_scratch(windows.select("window_key", "words").join(rarest, "window_key"))
 
 
 def _scan(documents: DataFrame, cells: Broadcast, widths: Sequence[int], window_words: int) -> DataFrame:
@@ -155,14 +158,14 @@ def _spell(words: Words, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return arrays.pack_lists(spelled, arrays.offsets_of(lengths))
 
 
-def _filter_of(shingles: DataFrame) -> Broadcast:
+def _filter_of(shingles: DataFrame) -> np.ndarray:
     """A Bloom filter of the column ``shingle``. At most one row for each of its cells is collected."""
     bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(shingle, {shift}) & 63))" for shift in _BIT_SHIFTS)
     cell = F.shiftrightunsigned("shingle", 64 - _CELL_BITS).alias("cell")
     filled = shingles.groupBy(cell).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
     cells = np.zeros(2**_CELL_BITS, np.int64)
     cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    return shingles.sparkSession.sparkContext.broadcast(cells.view(np.uint64))
+    return cells.view(np.uint64)
 
 
 def _probe(words: Words, cells: np.ndarray, widths: Sequence[int]) -> np.ndarray:

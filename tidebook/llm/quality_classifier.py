@@ -8,6 +8,7 @@ others, 2008). Scoring is one pass without a shuffle; the model has a fixed size
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,11 @@ from tidebook.llm.training import MAX_TRAINING_BYTES, MAX_TRAINING_ROWS, labelle
 from tidebook.llm.words import PUNCTUATION_AS_WORDS, Words, hash_each, scramble, shingle, split_words
 from tidebook.operators.joins import unused_name
 
+logger = logging.getLogger(__name__)
+
 _FEATURE_BITS = 21
+# Finding the features takes about seventy times the bytes of the texts.
+_SLICE_BYTES = 2**19
 _TOKEN_WIDTHS = (1, 2)
 _SHAPE_WIDTHS = (2, 4)
 _FOLDS = 4
@@ -32,19 +37,23 @@ _TOLERANCE = 0.02
 
 
 class QualityModel(NamedTuple):
-    """A log-count ratio and a weight for each feature; ``slope`` and ``shift`` turn a margin into a logit."""
+    """A log-count ratio and a weight for each feature; ``slope`` and ``shift`` turn a margin into a logit.
+
+    ``converged`` is false if the descent was still moving when it ran out of epochs.
+    """
 
     ratios: np.ndarray
     weights: np.ndarray
     bias: float
     slope: float = 1.0
     shift: float = 0.0
+    converged: bool = True
 
     def margins(self, features: list[np.ndarray]) -> np.ndarray:
         return np.array([self.weights[row] @ _vector(self.ratios, row) for row in features], float) + self.bias
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        return pa.array(sigmoid(self.slope * self.margins(_features(texts)) + self.shift))
+        return pa.array(sigmoid(self.slope * self.margins(features_of(texts)) + self.shift))
 
 
 def train_quality_model(
@@ -55,21 +64,24 @@ def train_quality_model(
     max_rows: int = MAX_TRAINING_ROWS,
     max_bytes: int = MAX_TRAINING_BYTES,
     cost: float = 4.0,
+    max_epochs: int = _MAX_EPOCHS,
 ) -> QualityModel:
     """Fit the model to at most ``max_rows`` labelled documents with at most ``max_bytes`` of text.
 
     ``labels`` has ``doc_id`` and the column ``label``, which is 1 for good texts; see ``labelled_sample`` for
     odd rows. ``cost`` weighs the hinge loss against the norm of the weights. With one class only, every text
-    scores about as that class does; without labels, one half.
+    scores about as that class does; without labels, one half. A fit that needs more than ``max_epochs`` passes
+    over the examples is logged, and its model says so.
     """
     texts, classes, weights = labelled_sample(documents, labels, label, max_rows, max_bytes)
-    return fit_quality_model(texts, classes, cost, weights)
+    return fit_quality_model(texts, classes, cost, weights, max_epochs)
 
 
 def score_quality(documents: DataFrame, model: QualityModel, score: str = "score") -> DataFrame:
     """Add ``score``, from 0 to 1: how likely the whole text is good. Null and empty texts get the model's prior."""
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
-    return documents.withColumn(score, map_texts("text", lambda: QualityModel(*shared.value).scores, "double"))
+    scores = map_texts("text", lambda: QualityModel(*shared.value).scores, "double", _SLICE_BYTES)
+    return documents.withColumn(score, scores)
 
 
 def drop_low_quality(documents: DataFrame, model: QualityModel, min_score: float) -> DataFrame:
@@ -79,24 +91,24 @@ def drop_low_quality(documents: DataFrame, model: QualityModel, min_score: float
 
 
 def fit_quality_model(
-    texts: pa.Array, labels: np.ndarray, cost: float, weights: np.ndarray | float = 1.0
+    texts: pa.Array, labels: np.ndarray, cost: float, weights: np.ndarray | float = 1.0, max_epochs: int = _MAX_EPOCHS
 ) -> QualityModel:
     """Fit to all examples, and calibrate on the margins that each gets from a model that has not seen it.
 
     In the calibration, examples count by their ``weights``.
     """
-    features = [row for part in arrays.text_slices(texts) for row in _features(texts[part])]
+    features = [row for part in arrays.text_slices(texts, _SLICE_BYTES) for row in features_of(texts[part])]
     margins, folds = np.zeros(len(labels)), np.arange(len(labels)) % _FOLDS
     for fold in range(_FOLDS):
         seen = np.flatnonzero(folds != fold)
-        partial = _fit([features[row] for row in seen], labels[seen], cost)
+        partial = _fit([features[row] for row in seen], labels[seen], cost, max_epochs)
         margins[fold::_FOLDS] = partial.margins(features[fold::_FOLDS])
     inputs = np.column_stack([margins, np.ones(len(labels))])
     slope, shift = fit_logistic(inputs, smoothed(labels), base=margins, ridge=0.1, counts=weights)
-    return _fit(features, labels, cost)._replace(slope=max(1 + slope, 0.0), shift=shift)
+    return _fit(features, labels, cost, max_epochs)._replace(slope=max(1 + slope, 0.0), shift=shift)
 
 
-def _features(texts: pa.Array) -> list[np.ndarray]:
+def features_of(texts: pa.Array) -> list[np.ndarray]:
     """The distinct features of each text."""
     words = split_words(texts, PUNCTUATION_AS_WORDS, lower_case=False)
     tokens = hash_each(words.vocabulary)
@@ -141,7 +153,7 @@ def _log_count_ratios(features: list[np.ndarray], labels: np.ndarray) -> np.ndar
     return np.where(counts.sum(axis=0) > 1, np.log(rates[1] / rates[0]), 0)
 
 
-def _fit(features: list[np.ndarray], labels: np.ndarray, cost: float) -> QualityModel:
+def _fit(features: list[np.ndarray], labels: np.ndarray, cost: float, max_epochs: int) -> QualityModel:
     """Dual coordinate descent: optimise one example's multiplier at a time, until none would move much."""
     ratios = _log_count_ratios(features, labels)
     features = [row[ratios[row] != 0] for row in features]
@@ -149,7 +161,7 @@ def _fit(features: list[np.ndarray], labels: np.ndarray, cost: float) -> Quality
     weights, bias = np.zeros_like(ratios), 0.0
     multipliers, signs = [0.0] * len(labels), (2.0 * labels - 1).tolist()
     random = np.random.default_rng(0)
-    for _ in range(_MAX_EPOCHS):
+    for _ in range(max_epochs):
         largest_move = 0.0
         for example in random.permutation(len(labels)).tolist():
             row, vector, sign = features[example], vectors[example], signs[example]
@@ -162,5 +174,6 @@ def _fit(features: list[np.ndarray], labels: np.ndarray, cost: float) -> Quality
                 bias += move * sign
                 largest_move = max(largest_move, abs(move))
         if largest_move < _TOLERANCE:
-            break
-    return QualityModel(ratios, weights, bias)
+            return QualityModel(ratios, weights, bias)
+    logger.warning("the quality model has not converged in %d epochs; allow more, or lower the cost", max_epochs)
+    return QualityModel(ratios, weights, bias, converged=False)
