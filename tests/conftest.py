@@ -30,8 +30,8 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Thousands of tiny jobs generate more code than the default code cache holds.
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Thousands of tiny jobs generate more code than the default cache holds, and none of it is worth optimising.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1 -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # Three quarters of an hour off UTC, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

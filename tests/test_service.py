@@ -15,6 +15,7 @@ from tests.support.rows import Row, assert_same, frames, rows_of, write_folder
 from tidebook.analytics.depth import pair_median_tick
 from tidebook.cli import main
 from tidebook.config import DEFAULT_CONTRACTS as CONTRACTS, IndexerConfig
+from tidebook.functions.times import DAY
 from tidebook.plans.analytical import refresh_analytical, refresh_rollup
 from tidebook.plans.backups import export, restore, sync
 from tidebook.plans.ingestion import SETTLED_BELOW, delete_blocks, load_cursor, merge_pool_keys
@@ -325,6 +326,7 @@ def test_a_node_that_starts_from_an_export_ends_like_one_that_saw_everything(spa
 
     assert min(message.seq for message in Store(spark, second)[JOURNAL].collect()) > last
     final = replay(expected_streams.whole_dump(world), world["stream_messages"]).tables
-    orders = [row.only(*TABLES["twamm_order_updates"].columns) for row in final["twamm_order_updates"]]
+    days, name = {block.block_number: block.block_time // DAY for block in final["blocks"]}, "twamm_order_updates"
+    orders = [row.only(*TABLES[name].columns, block_date=days[row.block_number]) for row in final[name]]
     assert_same(spark.read.parquet(str(tmp_path / "orders")), orders)
     assert_same(spark.read.parquet(str(tmp_path / "states")), expected_reports.stated("pool_states", final))

@@ -38,11 +38,10 @@ def last_executions(tables: Tables) -> DataFrame:
     )
 
 
-def twamm_pool_states(tables: Tables, pool_states: DataFrame | None = None) -> DataFrame:
-    """The current sale rates of every pool that has had an execution.
+def sale_rates(tables: Tables) -> DataFrame:
+    """The current sale rates of every pool that has had an execution, and the last event that has set them.
 
-    They are the last execution's, plus those of later order updates that were already in force at
-    its time. ``pool_states``, if at hand, spares reading the swaps for ``last_event_id``.
+    They are the last execution's, plus those of later order updates that were already in force at its time.
     """
     executions = last_executions(tables)
     active_updates = (
@@ -54,19 +53,25 @@ def twamm_pool_states(tables: Tables, pool_states: DataFrame | None = None) -> D
             F.max("event_id").alias("last_update_id"),
         )
     )
-    pool_activity = last_event_ids(tables) if pool_states is None else pool_states.select(POOL, "last_event_id")
-    return (
-        executions.join(active_updates, POOL, "left")
-        .join(pool_activity, POOL, "left")
-        .selectExpr(
-            POOL,
-            *(f"token{side}_sale_rate + coalesce(added{side}, 0) AS token{side}_sale_rate" for side in SIDES),
-            "execution_time AS last_virtual_execution_time",
-            "greatest(execution_id, last_update_id, last_event_id) AS last_event_id",
-        )
+    return executions.join(active_updates, POOL, "left").selectExpr(
+        POOL,
+        *(f"token{side}_sale_rate + coalesce(added{side}, 0) AS token{side}_sale_rate" for side in SIDES),
+        "execution_time AS last_virtual_execution_time",
+        "greatest(execution_id, last_update_id) AS last_event_id",
     )
 
 
+def with_pool_activity(rates: DataFrame, activity: DataFrame) -> DataFrame:
+    """Raise the ``last_event_id`` of :func:`sale_rates` to that of the pool's swaps and positions."""
+    joined = rates.join(activity.selectExpr(POOL, "last_event_id AS activity_id"), POOL, "left")
+    return joined.withColumn("last_event_id", F.greatest("last_event_id", "activity_id")).drop("activity_id")
+
+
+def twamm_pool_states(tables: Tables) -> DataFrame:
+    """The :func:`sale_rates` of pools, with the last event of any kind that has changed their state."""
+    return with_pool_activity(sale_rates(tables), last_event_ids(tables))
+
+
 def _net_rate_changes(tables: Tables) -> DataFrame:
     return (
         tables["twamm_order_updates"]

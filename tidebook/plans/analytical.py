@@ -97,24 +97,13 @@ def refresh_analytical(
         week = tx.read("hourly_price_data", head - VOLATILITY_WINDOW)
         publish("realized_volatility", volatility_from_prices(week, head))
 
-    def depth() -> None:
-        liquidity = tick_liquidity(history) if ticks is None else ticks
-        priced = with_hour(totals.where("is_priced"), chain)
-        if _first_hour(tx, first_hour, *REFERENCE_PRICES, "market_depth") is None:
-            # The rollups may have been built without the reference prices, which then need all history once.
-            whole = priced if first_hour is None else with_hour(flows.swap_totals(history).where("is_priced"), history)
-            medians = _build_reference_ticks(tx, history, whole)
-            publish("market_depth", depth_from_ticks(tx, liquidity, medians))
-            return
-        repriced = _update_reference_ticks(tx, priced, first_hour, end)
-        # An orphaned position update has left its trace in the locked value of the hours that are replaced.
-        active = (repriced, chain["position_updates"], before.read(_TVL, first_hour))
-        pools = tx.set_aside("affected_pools", union_all(*(rows.select(POOL) for rows in active)).distinct())
-        depths = depth_from_ticks(tx, lookup(liquidity, pools, [POOL], "left_semi"), tx["pair_reference_ticks"])
-        rewritten["market_depth"] = tx.replace_keys("market_depth", pools, depths).rows
+    def rollups_and_statistics() -> None:
+        concurrently(tx.spark, pool_stats, volatility, partial(refresh, "hourly_revenue_by_token"))
+        require_unique_keys(rewritten, rewritten)
 
-    concurrently(tx.spark, depth, pool_stats, volatility, partial(refresh, "hourly_revenue_by_token"))
-    require_unique_keys(rewritten, rewritten)
+    priced, liquidity = with_hour(totals.where("is_priced"), chain), tick_liquidity(history) if ticks is None else ticks
+    depth = partial(_refresh_depth, tx, before, liquidity, priced, first_hour, end)
+    concurrently(tx.spark, depth, rollups_and_statistics)
     return first_hour
 
 
@@ -152,6 +141,27 @@ def _adjust_tvl_totals(tx: Transaction, before: Version, first_hour: int | None)
     tx.overwrite(name, buckets, summed(tx.read_partitions(name, buckets), changes))
 
 
+def _refresh_depth(
+    tx: Transaction, before: Version, ticks: DataFrame, priced: DataFrame, first_hour: int | None, end: int | None
+) -> None:
+    """``priced`` has the blocks from ``first_hour`` on in which each pool has a priced swap."""
+    name, history = "market_depth", BlockRange(tx, end=end)
+    if _first_hour(tx, first_hour, *REFERENCE_PRICES, name) is None:
+        if first_hour is not None:
+            # The rollups were built without the reference prices, which now need all history once.
+            priced = with_hour(flows.swap_totals(history).where("is_priced"), history)
+        tx.replace(name, depth_from_ticks(tx, ticks, _build_reference_ticks(tx, history, priced)))
+        rewritten = tx[name]
+    else:
+        repriced = _update_reference_ticks(tx, priced, first_hour, end)
+        # An orphaned position update has left its trace in the locked value of the hours that are replaced.
+        active = (repriced, _chain_from(tx, first_hour, end)["position_updates"], before.read(_TVL, first_hour))
+        pools = tx.set_aside("affected_pools", union_all(*(rows.select(POOL) for rows in active)).distinct())
+        depths = depth_from_ticks(tx, lookup(ticks, pools, [POOL], "left_semi"), tx["pair_reference_ticks"])
+        rewritten = tx.replace_keys(name, pools, depths).rows
+    require_unique_keys({name: rewritten}, [name])
+
+
 def _build_reference_ticks(tx: Transaction, history: Tables, priced: DataFrame) -> DataFrame:
     hours, ticks = REFERENCE_PRICES
     concurrently(

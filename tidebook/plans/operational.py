@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidebook.analytics.oracle import oracle_pool_states
 from tidebook.analytics.pools import pool_states
-from tidebook.analytics.twamm import future_sale_rate_deltas, last_executions, twamm_pool_states
+from tidebook.analytics.twamm import future_sale_rate_deltas, last_executions, sale_rates, with_pool_activity
 from tidebook.operators.joins import lookup, union_all
 from tidebook.plans.ingestion import SETTLED_BELOW
 from tidebook.plans.validation import require_unique_keys
@@ -54,29 +54,32 @@ def refresh_operational(
     partly = [] if cut is None else [name for name in traceable if name in tx]
     affected = tx.set_aside("affected_pools", _affected_pools(tx, changed, cut)) if partly else None
 
+    def pools_for(name: str) -> DataFrame:
+        return affected.where(F.col("snapshot") == name).select(POOL)
+
+    def inputs_of(name: str) -> Tables:
+        inputs = {table: events[table] for table in (*INPUTS[name], "blocks")}
+        by_pool = (table for table in INPUTS[name] if name in partly and POOL in TABLES[table].columns)
+        return inputs | {table: lookup(inputs[table], pools_for(name), [POOL], "left_semi") for table in by_pool}
+
     def publish(name: str, query: Callable[[Tables], DataFrame]) -> None:
-        if name not in partly:
-            if name in due:
-                tx.replace(name, query(events))
-                rewritten[name] = tx[name]
-            return
-        pools = affected.where(F.col("snapshot") == name).select(POOL)
-        theirs = {table: events[table] for table in (*INPUTS[name], "blocks")}
-        by_pool = (table for table in INPUTS[name] if POOL in TABLES[table].columns)
-        theirs |= {table: lookup(theirs[table], pools, [POOL], "left_semi") for table in by_pool}
-        rewritten[name] = tx.replace_keys(name, pools, query(theirs)).rows.join(pools, POOL, "left_semi")
-
-    def pools_then_orders() -> None:
-        publish("pool_states", pool_states)
-        publish("twamm_pool_states", partial(twamm_pool_states, pool_states=tx["pool_states"]))
+        if name in partly:
+            overwritten = tx.replace_keys(name, pools_for(name), query(inputs_of(name)))
+            rewritten[name] = overwritten.rows.join(pools_for(name), POOL, "left_semi")
+        elif name in due:
+            tx.replace(name, query(inputs_of(name)))
+            rewritten[name] = tx[name]
 
     if due:
-        concurrently(
+        orders = "twamm_pool_states"
+        rates, *_ = concurrently(
             tx.spark,
-            pools_then_orders,
+            lambda: tx.set_aside("sale_rates", sale_rates(inputs_of(orders))) if orders in due else None,
+            partial(publish, "pool_states", pool_states),
             partial(publish, "twamm_future_sale_rate_deltas", future_sale_rate_deltas),
             partial(publish, "oracle_pool_states", oracle_pool_states),
         )
+        publish(orders, lambda _: with_pool_activity(rates, tx["pool_states"]))
         require_unique_keys(rewritten, due)
 
 
