@@ -194,16 +194,16 @@ def _compare(group: pa.Table, shared: pa.Table, min_repeat_tokens: int) -> pa.Ta
     totals = {**_own_text_by_slot(_read_pages(variants, sharing)), _STREAMS_KEY: len(sharing)}
     keys, counts = np.array(sorted(totals.items()), np.uint64).T
     note = tallies.note_to_self(group, np.fromiter(chain.from_iterable(sharing.values()), np.int64))
-    return pa.concat_tables([tallies.in_buckets(group, keys, counts, _STREAMS_KEY.bit_length()), note])
+    return pa.concat_tables([tallies.in_buckets(group, keys, counts, keys, _STREAMS_KEY.bit_length()), note])
 
 
 def _extract(group: pa.Table, answers: pa.Table, kind: int) -> pa.Table:
     """The results for a group's rows of one kind, from what has become of the tallies of :func:`_compare`."""
-    rows, is_note = group.filter(pc.equal(group["kind"], kind)), pc.less(answers["bucket"], 0)
+    rows, is_note = group.filter(pc.equal(group["kind"], kind)), answers["bucket"].to_numpy() < 0
     if kind == _MODEL:
         rows = rows.take(np.unique(rows["variant"], return_index=True)[1])
-    keys, counts, _ = tallies.unpack(answers.filter(pc.invert(is_note)))
-    totals, note = dict(zip(keys.tolist(), counts.tolist())), iter(tallies.unpack(answers.filter(is_note))[1].tolist())
+    (keys, counts), (_, numbers) = (tallies.read_answers(answers.filter(mask)) for mask in (~is_note, is_note))
+    totals, note = dict(zip(keys.tolist(), counts.tolist())), iter(numbers.tolist())
     variants = _variants_in(group) if len(rows) else {}
     sizes = {lines: len(blocks) for (lines, _), blocks in variants.items()}
     read = _read_pages(variants, {lines: list(islice(note, size)) for lines, size in sizes.items()})

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import GroupedData
 
 from tidebook.llm.arrays import distinct, ranges
-from tidebook.llm.tallies import MIN_KEY_BITS, TALLIES, exchange, find, in_buckets
+from tidebook.llm.tallies import MIN_KEY_BITS, TALLIES, exchange, in_buckets, read_answers
 from tidebook.llm.words import shingle
 
 
@@ -46,14 +46,14 @@ def shared_passages(groups: GroupedData, passages_of: Callable[[pa.Table], Passa
     def prefixes(group: pa.Table) -> pa.Table:
         bits = _prefix_bits(group)
         keys = distinct(passages_of(group).fingerprints >> np.uint64(64 - bits))
-        return in_buckets(group, keys, np.zeros_like(keys), bits)
+        return in_buckets(group, keys, np.zeros_like(keys), np.arange(len(keys)), bits)
 
     def candidates(group: pa.Table, agreeing: pa.Table) -> pa.Table:
         fingerprints, _, offsets = passages_of(group)
         once_a_stream = (distinct(fingerprints[start:stop]) for start, stop in pairwise(offsets))
         keys, counts = np.unique(np.concatenate([fingerprints[:0], *once_a_stream]), return_counts=True)
-        found, _ = find(keys >> np.uint64(64 - _prefix_bits(group)), agreeing)
-        return in_buckets(group, keys[found], counts[found], 64)
+        found, _ = _find(keys >> np.uint64(64 - _prefix_bits(group)), agreeing)
+        return in_buckets(group, keys[found], counts[found], found, 64)
 
     agreeing = exchange(groups.applyInArrow(prefixes, TALLIES), min_groups=2)
     return exchange(groups.cogroup(agreeing).applyInArrow(candidates, TALLIES), min_groups=2)
@@ -62,7 +62,7 @@ def shared_passages(groups: GroupedData, passages_of: Callable[[pa.Table], Passa
 def sharing_between_groups(hashes: np.ndarray, offsets: np.ndarray, width: int, shared: pa.Table) -> np.ndarray:
     """For each token of a group, the most streams that have one of the ``shared`` passages around it, or 1."""
     passages, covering = list_passages(hashes, offsets, width), np.ones(len(hashes), np.int64)
-    found, counts = find(passages.fingerprints, shared)
+    found, counts = _find(passages.fingerprints, shared)
     for distance in range(width):
         places = passages.starts[found] + distance
         covering[places] = np.maximum(covering[places], counts)
@@ -72,3 +72,14 @@ def sharing_between_groups(hashes: np.ndarray, offsets: np.ndarray, width: int,
 def _prefix_bits(group: pa.Table) -> int:
     """Each doubling of the groups adds a bit, so that chance agreements stay as rare."""
     return MIN_KEY_BITS + group["groups"][0].as_py().bit_length()
+
+
+def _find(keys: np.ndarray, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the keys that have an answer, and their counts. A key is named by its rank among them."""
+    names, counts = read_answers(answers)
+    if not len(names):
+        return names, counts
+    known = distinct(keys)[names]
+    nearest = np.searchsorted(known[:-1], keys)
+    found = np.flatnonzero(known[nearest] == keys)
+    return found, counts[nearest[found]]

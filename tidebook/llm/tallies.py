@@ -2,84 +2,83 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
 
-from tidebook.llm.arrays import row_sums, run_offsets
+from tidebook.llm.arrays import offsets_of, row_sums, run_offsets
 
-TALLIES = "host long, group long, bucket long, keys binary, counts binary"
+TALLIES = "host long, group long, bucket long, keys binary, counts binary, names binary"
 # Keys are dealt to buckets by this many of their leading bits, so they must have at least as many.
 MIN_KEY_BITS = 22
 
 # One task adds up about as many keys as this many groups have.
 _GROUPS_PER_BUCKET = 4
-_SCHEMA = pa.schema(
-    {"host": pa.int64(), "group": pa.int64(), "bucket": pa.int64(), "keys": pa.binary(), "counts": pa.binary()}
-)
+_ADDRESS = ["host", "group", "bucket"]
+_SCHEMA = pa.schema(dict.fromkeys(_ADDRESS, pa.int64()) | dict.fromkeys(["keys", "counts", "names"], pa.binary()))
 
 
-def in_buckets(group: pa.Table, keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.Table:
-    """Sorted keys of so many bits and their counts, from rows that know their ``host``, ``group`` and ``groups``."""
+def in_buckets(group: pa.Table, keys: np.ndarray, counts: np.ndarray, names: np.ndarray, bits: int) -> pa.Table:
+    """Sorted keys of so many bits and their counts, from rows that know their ``host``, ``group`` and ``groups``.
+
+    Answers refer to the keys by their ``names``, which ascend too. Small numbers take a fraction of the room.
+    """
     host, number, n_groups = (group[name][0].as_py() for name in ("host", "group", "groups"))
     leading = (keys >> np.uint64(bits - MIN_KEY_BITS)).astype(np.int64)
     buckets = leading * -(-n_groups // _GROUPS_PER_BUCKET) >> MIN_KEY_BITS
     rows = [
-        {"host": host, "group": number, "bucket": buckets[start], **_pack(keys[start:stop], counts[start:stop])}
-        for start, stop in pairwise(run_offsets(buckets))
+        {"host": host, "group": number, "bucket": buckets[run.start], **_pack(keys[run], counts[run], names[run])}
+        for run in starmap(slice, pairwise(run_offsets(buckets)))
     ]
     return pa.Table.from_pylist(rows, _SCHEMA)
 
 
 def note_to_self(group: pa.Table, numbers: np.ndarray) -> pa.Table:
     """Numbers in a negative bucket that no other group uses, so that an exchange of all keys returns them unchanged."""
-    host, number = (group[name][0].as_py() for name in ("host", "group"))
-    packed = _pack(np.arange(len(numbers), dtype=np.uint64), numbers)
-    return pa.Table.from_pylist([{"host": host, "group": number, "bucket": -1 - number, **packed}], _SCHEMA)
+    (host, number), places = (group[name][0].as_py() for name in ("host", "group")), np.arange(len(numbers))
+    row = {"host": host, "group": number, "bucket": -1 - number, **_pack(places, numbers, places)}
+    return pa.Table.from_pylist([row], _SCHEMA)
 
 
 def exchange(tallies: DataFrame, min_groups: int) -> GroupedData:
-    """Give each group back those of its keys that ``min_groups`` have sent, with the sums of their counts."""
+    """Tell each group the names of those of its keys that ``min_groups`` have sent, and the sums of their counts."""
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        keys, counts, senders = unpack(bucket)
-        runs = run_offsets(keys)
-        sizes = np.diff(runs)
-        totals, kept = np.repeat(row_sums(counts, runs), sizes), np.flatnonzero(np.repeat(sizes >= min_groups, sizes))
-        kept = kept[np.argsort(senders[kept], kind="stable")]
-        addresses = bucket.select(["host", "group", "bucket"]).to_pylist()
-        answers = (kept[start:stop] for start, stop in pairwise(run_offsets(senders[kept])))
-        rows = [addresses[senders[places[0]]] | _pack(keys[places], totals[places]) for places in answers]
-        return pa.Table.from_pylist(rows, _SCHEMA)
+        keys, counts, names = (_unpack(bucket, column) for column in ("keys", "counts", "names"))
+        order = np.argsort(np.concatenate(keys), kind="stable")
+        runs = run_offsets(np.concatenate(keys)[order])
+        sizes, totals = np.empty((2, len(order)), np.int64)
+        sizes[order] = np.repeat(np.diff(runs), np.diff(runs))
+        totals[order] = np.repeat(row_sums(np.concatenate(counts)[order], runs), np.diff(runs))
+
+        answers, senders = [], starmap(slice, pairwise(offsets_of(list(map(len, keys)))))
+        for address, sent, own in zip(bucket.select(_ADDRESS).to_pylist(), names, senders):
+            if (kept := sizes[own] >= min_groups).any():
+                answers.append(address | _pack(sent[:0], totals[own][kept], sent[kept]))
+        return pa.Table.from_pylist(answers, _SCHEMA)
 
     return tallies.groupBy("host", "bucket").applyInArrow(add_up, TALLIES).groupBy("host", "group")
 
 
-def find(keys: np.ndarray, tallies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the keys that the tallies hold, and their counts there."""
-    known, counts, _ = unpack(tallies)
-    if not len(known):
-        return np.zeros(0, np.int64), counts
-    nearest = np.searchsorted(known[:-1], keys)
-    found = np.flatnonzero(known[nearest] == keys)
-    return found, counts[nearest[found]]
+def read_answers(answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The names that an exchange has returned to a group, in order, and their counts."""
+    by_bucket = answers.sort_by("bucket")
+    columns = ([np.zeros(0, np.uint64), *_unpack(by_bucket, column)] for column in ("names", "counts"))
+    names, counts = (np.concatenate(column).astype(np.int64) for column in columns)
+    return names, counts
 
 
-def unpack(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All keys in order, their counts, and the rows that they come from."""
-    nothing = np.zeros(0, np.uint64)
-    by_row = [np.cumsum(_decompress(gaps)) for gaps in tallies["keys"].to_pylist()]
-    counts = np.concatenate([nothing, *map(_decompress, tallies["counts"].to_pylist())]).astype(np.int64)
-    keys, rows = np.concatenate([nothing, *by_row]), np.repeat(np.arange(len(by_row)), list(map(len, by_row)))
-    order = np.argsort(keys)
-    return keys[order], counts[order], rows[order]
+def _pack(keys: np.ndarray, counts: np.ndarray, names: np.ndarray) -> dict[str, bytes]:
+    keys, names = (np.diff(ascending.astype(np.uint64), prepend=np.uint64(0)) for ascending in (keys, names))
+    return {"keys": _compress(keys), "counts": _compress(counts), "names": _compress(names)}
 
 
-def _pack(keys: np.ndarray, counts: np.ndarray) -> dict[str, bytes]:
-    return {"keys": _compress(np.diff(keys, prepend=np.uint64(0))), "counts": _compress(counts)}
+def _unpack(tallies: pa.Table, column: str) -> list[np.ndarray]:
+    stored = map(_decompress, tallies[column].to_pylist())
+    return list(stored if column == "counts" else map(np.cumsum, stored))
 
 
 def _compress(numbers: np.ndarray) -> bytes:
