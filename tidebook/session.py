@@ -131,12 +131,16 @@ class Scratch:
         return table
 
 
-def copy_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session that is configured like ``spark`` but for ``settings``, which no other query then sees."""
-    copy = spark.newSession()
-    for key, value in {**spark.conf.getAll, **settings}.items() - copy.conf.getAll.items():
+def freeing_shuffles(rows: DataFrame) -> DataFrame:
+    """The same rows in a copy of their session, which frees a query's shuffle files as soon as the query ends.
+
+    Spark otherwise keeps them until their garbage happens to be collected. No other query sees the setting.
+    """
+    spark = rows.sparkSession
+    copy, settings = spark.newSession(), {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    for key, value in (spark.conf.getAll | settings).items() - copy.conf.getAll.items():
         copy.conf.set(key, value)
-    return copy
+    return in_session(copy, rows)
 
 
 def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
