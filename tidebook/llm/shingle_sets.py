@@ -24,7 +24,7 @@ from tidebook.llm.columns import map_texts
 from tidebook.llm.words import AT_WHITE_SPACE, shingle, split_words
 from tidebook.llm.workers import tidily
 from tidebook.operators.joins import lookup, union_all
-from tidebook.session import Scratch, copy_session, in_session, shuffle_partitions
+from tidebook.session import Scratch, freeing_shuffles, in_session, shuffle_partitions
 
 EMPTY_SET = 0
 
@@ -33,8 +33,6 @@ _COMMON = 32
 # The empty set holds nothing, so in a posting its id is free to mean: this shingle is common.
 _MANY_SETS = EMPTY_SET
 _POSTINGS_PER_BUCKET = 2_000_000
-# Spark then frees a query's shuffle files as it ends, and not whenever their garbage happens to be collected.
-_DISCARD_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def identify_set(text: Column | str, width: int) -> Column:
@@ -80,7 +78,7 @@ def linkable_sets(texts: DataFrame, sets: DataFrame, width: int, min_percent: in
     owners = sets.select("set_id", "size", "copies", F.pmod("set_id", F.lit(buckets)).cast("int").alias("owner_bucket"))
     schema = "set_id long, size long, copies long, shingles array<long>, prefix int, list_entries long, n_rare int"
     assembled = shared.groupBy("bucket").cogroup(owners.groupBy("owner_bucket")).applyInArrow(assemble, schema)
-    linkable = in_session(spark, scratch.write(in_session(copy_session(spark, _DISCARD_SHUFFLES), assembled)))
+    linkable = in_session(spark, scratch.write(freeing_shuffles(assembled)))
 
     # Signatures are taken from the prefix and one shingle more. Beyond those, the order does not matter.
     needs_order = F.expr("n_rare <= prefix AND n_rare < size(shingles)")
