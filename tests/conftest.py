@@ -7,11 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support.rows import RowTables, read_folder, write_folder
+from tests.support.rows import RowTables, read_folder, to_arrow, write_folder
 from tests.support.worlds import random_world
 from tidebook.session import build_session
-
-pytest_plugins = ["tests.support.nodes"]
+from tidebook.sources.store import Store, Transaction
+from tidebook.sources.tables import Backup
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -30,8 +30,8 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Thousands of tiny jobs generate more code than the default cache holds, and none of it is worth optimising.
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1 -XX:+UseParallelGC",
+        # Thousands of tiny jobs generate more code than the default code cache holds.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # Three quarters of an hour off UTC, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -90,3 +90,36 @@ def dataset(request: pytest.FixtureRequest, data_root: Path, tmp_path_factory: p
 def large_dataset(data_root: Path) -> Dataset:
     """Enough rows to measure the accuracy of models and sketches."""
     return Dataset.at(data_root / "sf0.1")
+
+
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store(spark, tmp_path / "store")
+
+
+@pytest.fixture
+def messages(spark):
+    return lambda *rows: spark.createDataFrame(to_arrow("stream_messages", rows))
+
+
+@pytest.fixture(scope="session")
+def world():
+    return random_world(seed=7, blocks=60, messages=30)
+
+
+@pytest.fixture
+def backup(spark, tmp_path, world):
+    return Backup(spark, write_folder(tmp_path, world))
+
+
+@pytest.fixture
+def writes(monkeypatch):
+    """The label and the rows of everything that transactions write."""
+    written, write = [], Transaction.write
+
+    def recording(tx, label, rows, **options):
+        written.append((label, rows))
+        return write(tx, label, rows, **options)
+
+    monkeypatch.setattr(Transaction, "write", recording)
+    return written

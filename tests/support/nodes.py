@@ -1,13 +1,8 @@
-"""Fixtures and made-up messages for tests that run an indexer on a store."""
-
-import pytest
+"""A made-up pool and its swaps, for tests that run an indexer on a store."""
 
 from tests.support.chain import address, encode_log, pool_key
-from tests.support.rows import Row, to_arrow, write_folder
-from tests.support.worlds import random_world
+from tests.support.rows import Row
 from tidebook.config import DEFAULT_CONTRACTS, IndexerConfig
-from tidebook.sources.store import Store, Transaction
-from tidebook.sources.tables import Backup
 
 POOL = pool_key(address(1), address(2), 2**62, 10, DEFAULT_CONTRACTS.mev_resist)
 SWAPS_ONLY = IndexerConfig(routes=("swaps",))
@@ -20,36 +15,3 @@ def swap(paid: int, pool: Row = POOL, place: int = 1) -> Row:
 
 def block_numbers(tables) -> list[int]:
     return sorted(block.block_number for block in tables["blocks"].collect())
-
-
-@pytest.fixture
-def store(spark, tmp_path):
-    return Store(spark, tmp_path / "store")
-
-
-@pytest.fixture
-def messages(spark):
-    return lambda *rows: spark.createDataFrame(to_arrow("stream_messages", rows))
-
-
-@pytest.fixture(scope="session")
-def world():
-    return random_world(seed=7, blocks=60, messages=30)
-
-
-@pytest.fixture
-def backup(spark, tmp_path, world):
-    return Backup(spark, write_folder(tmp_path, world))
-
-
-@pytest.fixture
-def writes(monkeypatch):
-    """The label and the rows of everything that transactions write."""
-    written, write = [], Transaction.write
-
-    def recording(tx, label, rows, **options):
-        written.append((label, rows))
-        return write(tx, label, rows, **options)
-
-    monkeypatch.setattr(Transaction, "write", recording)
-    return written

@@ -1,6 +1,7 @@
 """The general operators agree with their obvious, unscalable counterparts."""
 
 from collections import Counter
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -13,6 +14,7 @@ from tests.support.rows import Row, assert_same, group, rows_of
 from tidebook.operators.graphs import connected_components, page_rank, shortest_path_tree
 from tidebook.operators.ordered import Order, cumulative, latest, lowest, running, total
 from tidebook.operators.ranges import nodes_around, nodes_covering, sums_across_bounds
+from tidebook.session import Scratch, shared_folder, write_scratch
 
 
 def frame(spark, rows):
@@ -129,3 +131,18 @@ def test_page_rank_converges_on_a_long_cycle_with_a_tail_and_a_dead_end(spark):
     exact = np.linalg.solve(np.eye(size) - 0.85 * moves, np.full(size, 0.15 / size))
     scores = page_rank(frame(spark, (Row(node=node) for node in range(size))), frame(spark, edges), damping=0.85)
     assert_same(scores, [Row(node=node, score=float(score)) for node, score in enumerate(exact)])
+
+
+def test_scratch_tables_go_once_they_are_superseded_and_no_others_do(spark):
+    def folders() -> set[Path]:
+        return set(Path(shared_folder(spark).removeprefix("file:")).glob("iteration-*"))
+
+    given = write_scratch(spark.range(3))
+    before, table = folders(), given
+    with Scratch() as scratch:
+        scratch.write(given)
+        for _ in range(3):
+            table = scratch.advance(table, table.selectExpr("id + 1 AS id"))
+            assert len(folders() - before) == 2
+        scratch.keep(table)
+    assert len(folders() - before) == 1 and sorted(given.union(table).collect()) == [(number,) for number in range(6)]

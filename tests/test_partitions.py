@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.support.chain import address, declaration, delivery, encode_log, pool_key
-from tests.support.nodes import POOL, swap
+from tests.support.nodes import POOL, SWAPS_ONLY, swap
 from tests.support.rows import assert_same, group, rows_of
 from tidebook.config import DEFAULT_CONTRACTS as CONTRACTS, IndexerConfig
 from tidebook.functions.times import DAY, HOUR
@@ -50,11 +50,21 @@ def test_copied_events_lie_in_the_partition_of_their_blocks_day(request, tmp_pat
     assert len(store.current.parts["swaps"]) == len({days[row.block_number] for row in world["swaps"]}) > 1
 
 
+def test_the_small_files_of_many_batches_are_merged_within_their_day(store, messages, monkeypatch):
+    monkeypatch.setattr("tidebook.plans.compaction.MERGE_AT", 2)
+    indexer, history = Indexer(store, SWAPS_ONLY, views=[]), (5, BLOCKS_A_DAY, BLOCKS_A_DAY + 1)
+    indexer.apply(messages(*(delivery(block, block, declaration(POOL), swap(block)) for block in history)))
+    first_day = store.current.parts["swaps"][0].path
+    indexer.apply(messages(delivery(999, history[-1], swap(7))))
+    assert [part.partition for part in store.current.parts["swaps"]] == ["1970-01-01", "1970-01-02"]
+    assert first_day in store.current.paths() and sorted(row.delta0 for row in store["swaps"].collect()) == [5, 7, 144]
+
+
 def test_sql_can_filter_by_block_date_also_where_a_backup_is_read_in_place(spark, store, backup, world, messages):
     last = max(world["swaps"], key=lambda row: row.event_id).block_number
     (time,) = (block.block_time for block in world["blocks"] if block.block_number == last)
     later = (delivery(day, last + 1 + day, declaration(POOL), swap(1), block_time=time + day * DAY) for day in (0, 1))
-    Indexer(restore(store, backup), IndexerConfig(routes=("swaps",)), views=[]).apply(messages(*later))
+    Indexer(restore(store, backup), SWAPS_ONLY, views=[]).apply(messages(*later))
     spoil(store, store.current.parts["swaps"][-1])
 
     register_views(store.current)

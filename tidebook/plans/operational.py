@@ -57,29 +57,33 @@ def refresh_operational(
     def pools_for(name: str) -> DataFrame:
         return affected.where(F.col("snapshot") == name).select(POOL)
 
-    def inputs_of(name: str) -> Tables:
-        inputs = {table: events[table] for table in (*INPUTS[name], "blocks")}
-        by_pool = (table for table in INPUTS[name] if name in partly and POOL in TABLES[table].columns)
+    def inputs_of(name: str, tables: Collection[str]) -> Tables:
+        inputs = {table: events[table] for table in (*tables, "blocks")}
+        by_pool = (table for table in tables if name in partly and POOL in TABLES[table].columns)
         return inputs | {table: lookup(inputs[table], pools_for(name), [POOL], "left_semi") for table in by_pool}
 
-    def publish(name: str, query: Callable[[Tables], DataFrame]) -> None:
+    def publish(name: str, rows: DataFrame) -> None:
         if name in partly:
-            overwritten = tx.replace_keys(name, pools_for(name), query(inputs_of(name)))
-            rewritten[name] = overwritten.rows.join(pools_for(name), POOL, "left_semi")
-        elif name in due:
-            tx.replace(name, query(inputs_of(name)))
+            rewritten[name] = tx.replace_keys(name, pools_for(name), rows).rows.join(pools_for(name), POOL, "left_semi")
+        else:
+            tx.replace(name, rows)
             rewritten[name] = tx[name]
 
+    def refresh(name: str, query: Callable[[Tables], DataFrame]) -> None:
+        if name in due:
+            publish(name, query(inputs_of(name, INPUTS[name])))
+
     if due:
         orders = "twamm_pool_states"
         rates, *_ = concurrently(
             tx.spark,
-            lambda: tx.set_aside("sale_rates", sale_rates(inputs_of(orders))) if orders in due else None,
-            partial(publish, "pool_states", pool_states),
-            partial(publish, "twamm_future_sale_rate_deltas", future_sale_rate_deltas),
-            partial(publish, "oracle_pool_states", oracle_pool_states),
+            lambda: tx.set_aside("sale_rates", sale_rates(inputs_of(orders, _ORDER_EVENTS))) if orders in due else None,
+            partial(refresh, "pool_states", pool_states),
+            partial(refresh, "twamm_future_sale_rate_deltas", future_sale_rate_deltas),
+            partial(refresh, "oracle_pool_states", oracle_pool_states),
         )
-        publish(orders, lambda _: with_pool_activity(rates, tx["pool_states"]))
+        if orders in due:
+            publish(orders, with_pool_activity(rates, tx["pool_states"]))
         require_unique_keys(rewritten, due)
 
 

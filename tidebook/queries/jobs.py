@@ -192,12 +192,14 @@ def refresh_analytical_full(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_analytical_since(spark: SparkSession, folder: str) -> DataFrame:
     """Build the rollups as of one period ago, refresh the last two periods, and return all their rows."""
-    store = restore(Store.scratch(spark, "periodic"), Backup(spark, folder))
+    tables = ("blocks", "pool_keys", "swaps", "position_updates", "position_fees_collected", "fees_accumulated")
+    store = restore(Store.scratch(spark, "periodic"), Backup(spark, folder), tables, copy=True)
     now, period = head_seconds(store), IndexerConfig().refresh_seconds
     with store.transaction() as tx:
         refresh_analytical(tx, until=now - period)
+        TickLiquidity().rebuild(tx)
     with store.transaction() as tx:
-        first_hour = refresh_analytical(tx, since=now - 2 * period)
+        first_hour = refresh_analytical(tx, since=now - 2 * period, ticks=tx["tick_liquidity"])
     return summaries.rollup_rows(store, first_hour)
 
 

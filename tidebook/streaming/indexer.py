@@ -69,6 +69,8 @@ class Indexer:
                 notices a stalled source. Heartbeats do not count.
         """
         if interval:
+            if self.store.spark.sparkContext.getConf().get("spark.scheduler.mode") != "FAIR":
+                logger.warning("spark.scheduler.mode is not FAIR, so batches will queue behind refreshes")
             self.start()
         else:
             self.recover()

@@ -91,7 +91,7 @@ class RunLog:
         metrics = ("min(seq) AS first_seq", "max(seq) AS last_seq", "min(double(received_at)) AS received_at")
         streams = messages.sparkSession.streams
         with ThreadPoolExecutor(max_workers=1, thread_name_prefix="run-log") as writer:
-            listener = _ProgressListener(query_name, lambda report: writer.submit(self.write_notes, report))
+            listener = _ProgressListener(query_name, lambda report: writer.submit(self._take_report, report))
             streams.addListener(listener)
             try:
                 yield messages.observe(_METRICS, *map(F.expr, metrics))
@@ -115,6 +115,12 @@ class RunLog:
                 tx.append("run_log", self._as_rows(entries))
                 compact(tx)
 
+    def _take_report(self, report: dict[str, Any]) -> None:
+        try:
+            self.write_notes(report)
+        except Exception:
+            logger.exception("the run log was not written; its notes stay, and go with those of the next batch")
+
     def _as_rows(self, entries: list[dict[str, Any]]) -> DataFrame:
         fields = f"{TABLES['run_log'].ddl}, head_time timestamp, received_at timestamp".replace("timestamp", "double")
         parsed = F.from_json(F.lit(json.dumps(entries)), f"array<struct<{fields}>>")
