@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tidebook.llm.chat_templates import DEFAULT_TEMPLATE, ChatTemplate
 from tidebook.llm.columns import digest_of, or_empty
 from tidebook.operators.joins import lookup, union_all
-from tidebook.session import Scratch, write_scratch
+from tidebook.session import Scratch, freeing_shuffles, write_scratch
 
 _MESSAGE = ["tree_id", "message_id"]
 _BRANCH = ["branch_rank", "leaf_id", "branch_score"]
@@ -42,7 +42,7 @@ def format_reply_trees(messages: DataFrame, template: ChatTemplate = DEFAULT_TEM
     named = messages.where(F.isnotnull("tree_id") & F.isnotnull("message_id"))
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score")
     with Scratch() as scratch:
-        replies = scratch.write(_least_of_each_message(named.select(*_MESSAGE, "parent_id", score)))
+        replies = scratch.write(freeing_shuffles(_least_of_each_message(named.select(*_MESSAGE, "parent_id", score))))
         passes = _climb(replies, scratch)
         places = write_scratch(_unfold(_best_leaves(replies, passes, branches), passes))
         unchosen = write_scratch(replies.select(*_MESSAGE).join(places, _MESSAGE, "left_anti"))
