@@ -57,11 +57,11 @@ def test_a_declaration_and_its_json_entry_give_the_same_fields():
 @pytest.mark.parametrize(
     "declaration",
     [
-        *("E(string)", "E(bytes)", "E(uint8[])", "E(uint7)", "E((bool, bool) indexed)", "E((bool)", "E(bool))", "E"),
+        *("E(text)", "E(bytes33)", "E(uint8[0])", "E(uint7[])", "E(uint7)", "E(()[])", "E((bool)", "E(bool))", "E"),
         *("E(bool a b)", "E(bool,)", f"E({', '.join(['bool indexed'] * 4)})"),
     ],
 )
-def test_what_has_no_fixed_layout_is_refused(declaration):
+def test_what_is_no_declaration_is_refused(declaration):
     with pytest.raises(ValueError):
         Event.parse(declaration)
 

@@ -13,6 +13,11 @@ _AMOUNT_LIMIT = 10**38
 SQRT_RATIO_HEX_LENGTH = 48
 
 
+def bind(name: str, value: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` stands for ``value``. That is computed once, however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 @dataclass(frozen=True)
 class Bytes:
     """``size`` bytes at the zero-based ``offset`` of the binary SQL expression ``source``."""

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.amounts import exact
+from tidebook.functions.binary import bind
 from tidebook.sources.schemas import AMOUNT
 
 _LIMB_DIGITS = 9
@@ -48,25 +49,38 @@ def hex_to_digits(rows: DataFrame, column: str, hex_length: int, signed: bool =
 
     A ``signed`` number is in two's complement: if it is negative, its size is one more than its inverted bits.
     """
-    words, is_negative = {}, f"substring({column}, 1, 1) >= '8'"
+    words, limbs, digits = _conversion(column, hex_length, signed)
+    others = [name for name in rows.columns if name != column]
+    return (
+        rows.selectExpr(*rows.columns, *_named(words))
+        .selectExpr(*rows.columns, *_named(limbs))
+        .selectExpr(*others, f"{digits} AS {column}")
+    )
+
+
+def digits_of_hex(text: str, hex_length: int, signed: bool = False) -> str:
+    """:func:`hex_to_digits` as one SQL expression, which is slower but also works within an array."""
+    words, limbs, digits = _conversion("bare", hex_length, signed, scope="known.")
+    for step in (limbs, words):
+        digits = bind("known", f"struct({', '.join(_named(step))})", digits)
+    return bind("bare", text, digits)
+
+
+def _conversion(text: str, hex_length: int, signed: bool, scope: str = "") -> tuple[dict, dict, str]:
+    """SQL for the words, the limbs and the digits of a hex number. Each step finds the one before in ``scope``."""
+    words, is_negative = {}, f"substring({text}, 1, 1) >= '8'"
     for place, end in enumerate(range(hex_length, 0, -_HEX_WORD)):
         start = max(end - _HEX_WORD, 0)
-        word = f"bigint(conv(substring({column}, {start + 1}, {end - start}), 16, 10))"
+        word = f"bigint(conv(substring({text}, {start + 1}, {end - start}), 16, 10))"
         inverted = f"{16 ** (end - start) - (place > 0)} - {word}"
         words[f"_word{place}"] = f"IF({is_negative}, {inverted}, {word})" if signed else word
-    weights = {word: 16 ** (_HEX_WORD * place) for place, word in enumerate(words)}
+    weights = {scope + word: 16 ** (_HEX_WORD * place) for place, word in enumerate(words)}
     limbs = {}
     while any(weights.values()):
         limbs[f"_limb{len(limbs)}"] = " + ".join(f"{word} * {left % _BASE}" for word, left in weights.items() if left)
         weights = {word: left // _BASE for word, left in weights.items()}
-    others, digits = [name for name in rows.columns if name != column], _digits(list(limbs))
-    if signed:
-        digits = f"concat(IF({is_negative}, '-', ''), {digits})"
-    return (
-        rows.selectExpr(*rows.columns, *_named(words))
-        .selectExpr(*rows.columns, *_named(limbs))
-        .selectExpr(*others, f"{digits} AS {column}")
-    )
+    digits = _digits([scope + limb for limb in limbs])
+    return words, limbs, f"concat(IF({is_negative}, '-', ''), {digits})" if signed else digits
 
 
 def sum_products(

@@ -1,7 +1,8 @@
 """Event declarations of the Ethereum contract ABI, from which a log's topic and layout follow.
 
 The topic is the Keccak-256 of the event's signature. Indexed fields fill the further topics, and every other field
-one 32-byte word of the data, in order, with tuples and arrays flattened. Only types of a fixed size are supported.
+one 32-byte word of the data, in order, with tuples and arrays of a fixed size flattened. A *dynamic* field, one of
+variable size, stays whole, and its word tells where in the rest of the data it lies.
 """
 
 from __future__ import annotations
@@ -10,31 +11,77 @@ import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 from typing import Any
 
 import pyarrow as pa
 
 from tidebook.functions.keccak import hash_batch
 
-# The size in bytes of each elementary type.
+WORD = 32
+BYTE_STRINGS = ("bytes", "string")
+# The size in bytes of each other elementary type.
 SIZES = {"address": 20, "bool": 1}
 SIZES |= {name: size for size in range(1, 33) for name in (f"bytes{size}", f"int{8 * size}", f"uint{8 * size}")}
 
-_ARRAY = re.compile(r"(.+)\[([1-9][0-9]*)\]")
+_ARRAY = re.compile(r"(.+)\[([1-9][0-9]*)?\]")
 # What follows a tuple's closing bracket, or is all of an elementary parameter.
 _PARAMETER = re.compile(r"\s*(?P<type>[\w\[\]]+)(?P<indexed>\s+indexed)?(?:\s+(?P<name>\w+))?\s*")
 
 Parameter = Mapping[str, Any]
 
 
+@dataclass(frozen=True)
+class Shape:
+    """A parameter's type. A tuple or an array of a fixed length has ``members``, and any other array an ``element``."""
+
+    name: str
+    abi_type: str
+    members: tuple[Shape, ...] = ()
+    element: Shape | None = None
+
+    @classmethod
+    def of(cls, parameter: Parameter) -> Shape:
+        name, kind = parameter.get("name") or "", _canonical(parameter)
+        if array := _ARRAY.fullmatch(parameter["type"]):
+            element = cls.of({**parameter, "type": array[1]})
+            return cls(name, kind, (element,) * int(array[2])) if array[2] else cls(name, kind, element=element)
+        if parameter["type"] == "tuple" and parameter.get("components"):
+            return cls(name, kind, tuple(map(cls.of, parameter["components"])))
+        if kind not in (*SIZES, *BYTE_STRINGS):
+            raise ValueError(f"{kind} is not a type that an event can have")
+        return cls(name, kind)
+
+    @property
+    def is_array(self) -> bool:
+        return self.abi_type.endswith("]")
+
+    @property
+    def is_dynamic(self) -> bool:
+        return self.abi_type in BYTE_STRINGS or bool(self.element) or any(member.is_dynamic for member in self.members)
+
+    @property
+    def head_size(self) -> int:
+        """The bytes that it takes among the members of a tuple or array."""
+        return WORD if self.is_dynamic or not self.members else sum(member.head_size for member in self.members)
+
+    def placed_members(self) -> Iterator[tuple[int, Shape]]:
+        """Each member with the offset of its head."""
+        return zip(accumulate((member.head_size for member in self.members), initial=0), self.members)
+
+
 @dataclass(frozen=True)
 class Field:
-    """An elementary value of an event. ``path`` has its position in each tuple or array, outermost first."""
+    """An elementary value of an event, or a dynamic one with its ``shape``.
+
+    ``path`` has its position in each tuple or array, outermost first.
+    """
 
     path: tuple[int, ...]
     name: str
     abi_type: str
     is_indexed: bool
+    shape: Shape | None = None
 
 
 @dataclass(frozen=True)
@@ -49,7 +96,12 @@ class Event:
         if entry.get("anonymous"):
             raise ValueError(f"{entry['name']} is anonymous, so no topic tells its logs apart")
         whole = {"type": "tuple", "components": entry["inputs"]}
-        event = cls(entry["name"], entry["name"] + _canonical(whole), tuple(_flatten(whole, ())))
+        fields = (
+            field
+            for position, parameter in enumerate(entry["inputs"])
+            for field in _flatten(Shape.of(parameter), (position,), bool(parameter.get("indexed")))
+        )
+        event = cls(entry["name"], entry["name"] + _canonical(whole), tuple(fields))
         if sum(field.is_indexed for field in event.fields) > 3:
             raise ValueError(f"{event.name} has more indexed fields than a log has room for")
         return event
@@ -65,6 +117,16 @@ class Event:
     def topic(self) -> str:
         return "0x" + hash_batch(pa.array([self.signature.encode()]))[0].as_py().hex()
 
+    @property
+    def data(self) -> Shape:
+        """The tuple of the fields that are not indexed."""
+        members = (field.shape or Shape(field.name, field.abi_type) for field in self.fields if not field.is_indexed)
+        return Shape(self.name, "tuple", tuple(members))
+
+
+def snake_case(name: str) -> str:
+    return re.sub("(?<=[a-z0-9])(?=[A-Z])", "_", name).strip("_").lower()
+
 
 def _parameters(listed: str) -> list[Parameter]:
     """A list of parameters as the JSON ABI would give them."""
@@ -89,18 +151,14 @@ def _canonical(parameter: Parameter) -> str:
     return kind.replace("tuple", f"({','.join(map(_canonical, parameter.get('components', ())))})")
 
 
-def _flatten(parameter: Parameter, path: tuple[int, ...]) -> Iterator[Field]:
-    kind = _canonical(parameter)
-    if kind in SIZES:
-        yield Field(path, parameter.get("name") or "", kind, bool(parameter.get("indexed")))
-        return
-    if array := _ARRAY.fullmatch(parameter["type"]):
-        members = [{**parameter, "type": array[1]}] * int(array[2])
-    elif parameter["type"] == "tuple":
-        members = parameter["components"]
+def _flatten(shape: Shape, path: tuple[int, ...], is_indexed: bool = False) -> Iterator[Field]:
+    if shape.abi_type in SIZES:
+        yield Field(path, shape.name, shape.abi_type, is_indexed)
+    elif is_indexed:
+        # Of any other indexed value, a log holds only the hash.
+        yield Field(path, shape.name and f"{shape.name}_hash", "bytes32", is_indexed)
+    elif shape.is_dynamic:
+        yield Field(path, shape.name, shape.abi_type, is_indexed, shape)
     else:
-        raise ValueError(f"{kind} is not a type of a fixed size")
-    if parameter.get("indexed"):
-        raise ValueError(f"a log holds only the hash of an indexed {kind}")
-    for position, member in enumerate(members):
-        yield from _flatten(member, (*path, position))
+        for position, member in enumerate(shape.members):
+            yield from _flatten(member, (*path, position))

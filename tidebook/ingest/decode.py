@@ -6,10 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tidebook.functions.binary import SQRT_RATIO_HEX_LENGTH
-from tidebook.functions.digits import hex_to_digits
+from tidebook.functions.binary import SQRT_RATIO_HEX_LENGTH, Bytes, bind
+from tidebook.functions.digits import digits_of_hex, hex_to_digits
+from tidebook.ingest.abi import BYTE_STRINGS, WORD, Shape
 from tidebook.ingest.logs import EVENT_ID
-from tidebook.ingest.routes import Route, by_route, routes_named
+from tidebook.ingest.offsets import element_heads, number_at, tail_of, word_at
+from tidebook.ingest.routes import FieldType, Route, by_route, field_type_of, routes_named
 
 # The fact tables that file an order's single value under one of two columns: the field, and the columns' stem.
 _SIDED_VALUES = {
@@ -21,6 +23,32 @@ _SIDED_VALUES = {
 def read_field(route: Route, name: str) -> str:
     """SQL for one field of a log. Integers that are wider than an amount are left as bare hex."""
     field_type, field = route.fields[name], route.locate(name)
+    if field_type.shape:
+        return bind("base", f"{route.data_start}L", _read_member(field_type.shape, f"{field.offset}L"))
+    return _read_elementary(field_type, field)
+
+
+def _read_member(shape: Shape, head: str) -> str:
+    return bind("tail", tail_of(head), _read_nested(shape, "tail")) if shape.is_dynamic else _read_nested(shape, head)
+
+
+def _read_nested(shape: Shape, start: str) -> str:
+    """SQL for the value at ``start`` of a valid payload. What is not UTF-8 in a string becomes U+FFFD."""
+    if shape.abi_type in BYTE_STRINGS:
+        raw = f"substring(payload, int({start}) + {WORD + 1}, int({number_at(start)}))"
+        return f"make_valid_utf8(string({raw}))" if shape.abi_type == "string" else f"concat('0x', lower(hex({raw})))"
+    if element := shape.element:
+        elements = f"transform({element_heads(element)}, head -> {_read_member(element, 'head')})"
+        return bind("base", f"{start} + {WORD}", elements)
+    if shape.members:
+        members = ", ".join(_read_member(member, f"base + {offset}") for offset, member in shape.placed_members())
+        return bind("base", start, f"{'array' if shape.is_array else 'struct'}({members})")
+    field_type = field_type_of(shape.abi_type)
+    value = _read_elementary(field_type, field_type.within(word_at(start)))
+    return digits_of_hex(value, 2 * field_type.size, field_type.signed) if field_type.reads_as == "digits" else value
+
+
+def _read_elementary(field_type: FieldType, field: Bytes) -> str:
     match field_type.reads_as:
         case "identifier":
             return field.identifier()

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.config import Contracts
+from tidebook.functions.binary import bind
+from tidebook.ingest.abi import WORD
 from tidebook.ingest.messages import IS_DELIVERY
-from tidebook.ingest.routes import WORD, Route, by_route, routes_named
+from tidebook.ingest.offsets import end_of
+from tidebook.ingest.routes import Route, by_route, routes_named
 
 LOG_KEY = ["seq", "log_position"]
 
@@ -96,8 +99,16 @@ def _payload(routes: list[Route]) -> str:
         words = (_bytes_of(f"get(topics, {place + 1})", WORD) for place in range(route.indexed_fields))
         return f"IF(size(topics) = {route.indexed_fields + 1}, concat({', '.join(words)}, {data}), NULL)"
 
-    data = _bytes_of("coalesce(data, '0x')", by_route({route.name: str(route.data_size) for route in routes}))
-    return by_route({route.name: with_topics(route) if route.indexed_fields else data for route in routes})
+    def payload_of(route: Route) -> str:
+        payload = with_topics(route) if route.indexed_fields else data
+        if not route.is_dynamic:
+            return payload
+        end = end_of(route.event.data, f"{route.data_start}L")
+        return bind("payload", payload, f"IF({end} = length(payload), payload, NULL)")
+
+    sizes = {each.name: "octet_length(data) div 2 - 1" if each.is_dynamic else str(each.data_size) for each in routes}
+    data = _bytes_of("coalesce(data, '0x')", by_route(sizes))
+    return by_route({route.name: payload_of(route) for route in routes})
 
 
 def _out_of_range(route: Route) -> str:

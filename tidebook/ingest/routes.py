@@ -10,11 +10,9 @@ from dataclasses import dataclass, replace
 from typing import Literal
 
 from tidebook.functions.binary import Bytes
-from tidebook.ingest.abi import SIZES, Event, Field
+from tidebook.ingest.abi import BYTE_STRINGS, SIZES, WORD, Event, Field, Shape, snake_case
 from tidebook.sources import schemas
 
-WORD = 32
-
 # What a field can be decoded to, and the type of its column then.
 _COLUMN_TYPES = {
     "identifier": schemas.HEX,
@@ -31,20 +29,40 @@ _COLUMN_TYPES = {
 
 @dataclass(frozen=True)
 class FieldType:
-    """A field's size in bytes and what it is decoded to. Only a string of bytes ``leads`` its word."""
+    """A field's size in bytes and what it is decoded to. Only a string of bytes ``leads`` its word.
+
+    A dynamic field has a ``shape``, and its size is that of its offset.
+    """
 
     size: int
     reads_as: str
     signed: bool = False
     leads: bool = False
+    shape: Shape | None = None
 
     @property
     def column_type(self) -> str:
-        return _COLUMN_TYPES[self.reads_as]
+        return _nested_type(self.shape) if self.shape else _COLUMN_TYPES[self.reads_as]
+
+    def within(self, slot: Bytes) -> Bytes:
+        return (slot.first if self.leads else slot.last)(self.size)
+
 
+def _nested_type(shape: Shape) -> str:
+    """A member of a tuple whose name is missing or repeated is told apart by its position."""
+    if shape.is_array:
+        return f"array<{_nested_type(shape.element or shape.members[0])}>"
+    if not shape.members:
+        return "string" if shape.abi_type in BYTE_STRINGS else field_type_of(shape.abi_type).column_type
+    given = [snake_case(member.name) for member in shape.members]
+    names = (name if name and given.count(name) == 1 else f"{name or 'field'}_{at}" for at, name in enumerate(given))
+    return f"struct<{', '.join(f'`{name}`: {_nested_type(each)}' for name, each in zip(names, shape.members))}>"
 
-def field_type_of(abi_type: str) -> FieldType:
-    """How to decode an elementary type into the narrowest column that holds all its values."""
+
+def field_type_of(abi_type: str, shape: Shape | None = None) -> FieldType:
+    """How to decode an elementary type into the narrowest column that holds all its values, or a dynamic ``shape``."""
+    if shape:
+        return FieldType(WORD, "nested", shape=shape)
     size, signed = SIZES[abi_type], abi_type.startswith("int")
     if abi_type == "bool":
         return FieldType(size, "boolean")
@@ -79,7 +97,7 @@ class Route:
         """``column_of`` gives a field's name and, unless that is to follow from its type, what it reads as."""
         fields = {}
         for field in sorted(event.fields, key=lambda field: not field.is_indexed):
-            (column, reads_as), field_type = column_of(field), field_type_of(field.abi_type)
+            (column, reads_as), field_type = column_of(field), field_type_of(field.abi_type, field.shape)
             fields[column] = replace(field_type, reads_as=reads_as or field_type.reads_as)
         return cls(name, contract, fields, event)
 
@@ -91,9 +109,18 @@ class Route:
     def indexed_fields(self) -> int:
         return sum(field.is_indexed for field in self.event.fields) if self.event else 0
 
+    @property
+    def is_dynamic(self) -> bool:
+        return any(field_type.shape for field_type in self.fields.values())
+
+    @property
+    def data_start(self) -> int:
+        """Where the data begin in the payload."""
+        return WORD * self.indexed_fields
+
     @property
     def data_size(self) -> int:
-        return sum(self._slot(field_type) for field_type in self.fields.values()) - WORD * self.indexed_fields
+        return sum(self._slot(field_type) for field_type in self.fields.values()) - self.data_start
 
     def _slot(self, field_type: FieldType) -> int:
         return WORD if self.event else field_type.size
@@ -104,7 +131,7 @@ class Route:
         for name, field_type in self.fields.items():
             slot = Bytes("payload", start, self._slot(field_type))
             if name == field:
-                return (slot.first if field_type.leads else slot.last)(field_type.size)
+                return field_type.within(slot)
             start += slot.size
         raise KeyError(f"{self.name} has no field {field}")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidebook.config import DEFAULT_CONTRACTS, Contracts
 from tidebook.functions.times import day_of
-from tidebook.ingest.abi import Event, Field
+from tidebook.ingest.abi import Event, Field, snake_case
 from tidebook.ingest.decode import decode
 from tidebook.ingest.logs import check_shapes, only_logs_matching, split_into_logs
 from tidebook.ingest.messages import IS_DELIVERY
@@ -49,13 +49,14 @@ class Subscription:
     @property
     def columns(self) -> dict[Field, str]:
         """Each field's name in snake case, followed by its path if it is missing, repeated or reserved."""
-        names = {field: _snake_case(field.name) for field in self.event.fields}
+        names = {field: snake_case(field.name) for field in self.event.fields}
         taken = Counter([*names.values(), *_RESERVED_COLUMNS, ""])
         return names | {field: _with_path(name or "field", field) for field, name in names.items() if taken[name] > 1}
 
     @property
     def spec(self) -> TableSpec:
-        return event_table({name: field_type_of(field.abi_type).column_type for field, name in self.columns.items()})
+        types = {name: field_type_of(field.abi_type, field.shape) for field, name in self.columns.items()}
+        return event_table({name: field_type.column_type for name, field_type in types.items()})
 
     @property
     def route(self) -> Route:
@@ -69,7 +70,7 @@ def standard_subscriptions(contracts: Contracts = DEFAULT_CONTRACTS) -> list[Sub
     for route in ROUTES.values():
         if route.event:
             emitters[route.event].append(getattr(contracts, route.contract))
-    own = (Subscription(f"{_snake_case(event.name)}_events", event, each) for event, each in emitters.items())
+    own = (Subscription(f"{snake_case(event.name)}_events", event, each) for event, each in emitters.items())
     return [*own, Subscription("token_transfer_events", Event.parse(TOKEN_TRANSFER))]
 
 
@@ -145,9 +146,5 @@ def _matcher(subscriptions: Sequence[Subscription], contracts: Contracts) -> str
     return f"coalesce({by_emitter}, {by_topic})"
 
 
-def _snake_case(name: str) -> str:
-    return re.sub("(?<=[a-z0-9])(?=[A-Z])", "_", name).strip("_").lower()
-
-
 def _with_path(name: str, field: Field) -> str:
     return "_".join([name, *map(str, field.path)])
