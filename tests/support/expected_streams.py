@@ -557,6 +557,15 @@ def index_events_from_abi(tables: RowTables) -> list[Row]:
     return [field for log, declaration in matches for field in _declared_fields(log, declaration)]
 
 
+def stream_token_transfers(tables: RowTables) -> list[Row]:
+    names = {"0": "from_address", "1": "to_address", "2": "value"}
+    foreign = [field for field in index_events_from_abi(tables) if field.emitter not in _DECLARATIONS]
+    return [
+        Row({names[field.path]: field.value for field in fields}, event_id=event_id, token=token)
+        for (event_id, token), fields in group(foreign, "event_id", "emitter").items()
+    ]
+
+
 def logged_deliveries(tables: RowTables) -> list[Row]:
     stream = _streamed(tables)
     routed = Counter(log.seq for log in stream.logs if log.route)

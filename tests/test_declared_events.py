@@ -1,19 +1,27 @@
 """Topics and layouts follow from event declarations, for the exchange's events and for any others."""
 
 import json
+from dataclasses import replace
 from random import Random
 
 import pytest
 
-from tests.support.chain import address, delivery, word
+from tests.support.chain import address, delivery, rollback, word
+from tests.support.nodes import SWAPS_ONLY
 from tests.support.rows import Row, assert_same, rows_of
 from tidebook.cli import main
 from tidebook.config import DEFAULT_CONTRACTS as CONTRACTS
 from tidebook.ingest.abi import Event
 from tidebook.ingest.routes import ROUTES
 from tidebook.plans.declared_events import QUARANTINE, TOKEN_TRANSFER, Subscription, index_events
+from tidebook.plans.journal import JournalPrunedError
 from tidebook.sources.schemas import EVENT_KEY
 from tidebook.sources.store import Store
+from tidebook.streaming.declared_events import DeclaredEvents
+from tidebook.streaming.indexer import Indexer
+
+ALL_LOGS = replace(SWAPS_ONLY, journals_all_logs=True)
+TRANSFERS = Subscription("transfers", Event.parse(TOKEN_TRANSFER))
 
 # How the topics begin under which the chain files these events.
 TOPICS = {
@@ -102,3 +110,59 @@ def test_token_transfers_of_any_other_contract_are_indexed_and_malformed_ones_se
     assert list(transfer.values())[5:] == [token, address(1), address(2), str(2**256 - 1)]
     rejected = store[QUARANTINE].select("seq", "log_position", "route", "reason")
     assert sorted(rejected.collect()) == [(2, place, "transfers", "malformed") for place in (1, 2, 3)]
+
+
+def block_with_transfer(seq: int, block_number: int) -> Row:
+    """Its transfer has the message's number as its value. A second one is corrupted on purpose."""
+    good = log_of(TRANSFERS.event, address(0x70), 0, [1, 2], [seq])
+    return delivery(seq, block_number, good, Row(good, log_index=1, data="0x"))
+
+
+def transferred(store: Store, table: str = "transfers") -> list[int]:
+    values = sorted(int(row.value) for row in store[table].collect())
+    assert sorted(row.seq for row in store[QUARANTINE].collect()) == values
+    return values
+
+
+def test_the_indexer_keeps_declared_events_through_forks_rollbacks_and_late_messages(store, messages):
+    indexer = Indexer(store, ALL_LOGS, [DeclaredEvents([TRANSFERS], ALL_LOGS)])
+    indexer.recover()
+    steps = [
+        ([block_with_transfer(1, 10), block_with_transfer(2, 11), block_with_transfer(3, 12)], [1, 2, 3]),
+        ([block_with_transfer(3, 12), block_with_transfer(5, 12), block_with_transfer(6, 13)], [1, 2, 5, 6]),
+        ([rollback(7, 12)], [1, 2, 5]),
+        ([block_with_transfer(4, 11)], [1, 4, 5]),
+    ]
+    first_files = set()
+    for batch, expected in steps:
+        indexer.apply(messages(*batch))
+        assert transferred(store) == expected
+        first_files.add(store.current.parts["transfers"][0].path)
+    assert len(first_files) == 1
+
+
+def test_a_new_subscription_is_filled_from_the_journal_as_far_as_that_has_all_logs(store, messages):
+    def node(table: str = "transfers", from_seq: int | None = None) -> Indexer:
+        return Indexer(store, ALL_LOGS, [DeclaredEvents([replace(TRANSFERS, table=table)], ALL_LOGS, from_seq)])
+
+    Indexer(store, SWAPS_ONLY, views=[]).apply(messages(block_with_transfer(1, 10)))
+    with pytest.raises(ValueError, match="all logs"):
+        DeclaredEvents([TRANSFERS], SWAPS_ONLY)
+    with pytest.raises(JournalPrunedError, match="up to 1"):
+        node().recover()
+    node(from_seq=2).apply(messages(block_with_transfer(2, 11)))
+    assert transferred(store) == [2]
+
+    node("payments", from_seq=2).recover()
+    version = store.version
+    node("payments", from_seq=2).recover()
+    assert transferred(store, "payments") == [2] and store.version == version
+
+
+def test_the_index_command_follows_declared_events(spark, tmp_path, messages, monkeypatch):
+    monkeypatch.setattr("tidebook.cli.standard_views", lambda config: [])
+    messages(block_with_transfer(1, 10), block_with_transfer(2, 10)).write.parquet(f"{tmp_path}/messages")
+    (tmp_path / "events.json").write_text(json.dumps([{"table": "transfers", "event": TOKEN_TRANSFER}]))
+    folders = ["--store", f"{tmp_path}/store", "--messages", f"{tmp_path}/messages"]
+    main(["index", *folders, "--events", f"{tmp_path}/events.json"], spark)
+    assert transferred(Store(spark, tmp_path / "store")) == [2]

@@ -6,6 +6,7 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -24,7 +25,8 @@ from tidebook.session import build_session
 from tidebook.sources.message_log import MessageLog
 from tidebook.sources.store import DEFAULT_RETENTION, Store
 from tidebook.sources.tables import open_backup, open_tables, read_stream, read_table, register_views
-from tidebook.streaming.indexer import Indexer
+from tidebook.streaming.declared_events import DeclaredEvents
+from tidebook.streaming.indexer import Indexer, standard_views
 
 
 def _contracts(options: argparse.Namespace) -> Contracts:
@@ -36,6 +38,21 @@ def _config(options: argparse.Namespace) -> IndexerConfig:
     return IndexerConfig(_contracts(options), keeps_run_log=True, **{name: getattr(options, name) for name in names})
 
 
+def _subscriptions(declarations: Path) -> list[Subscription]:
+    def subscription(table: str, event: str | dict, emitters: list[str] | None = None) -> Subscription:
+        return Subscription(table, Event.parse(event) if isinstance(event, str) else Event.from_abi(event), emitters)
+
+    return [subscription(**entry) for entry in json.loads(declarations.read_text())]
+
+
+def _indexer(store: Store, options: argparse.Namespace) -> Indexer:
+    if not options.events:
+        return Indexer(store, _config(options))
+    config = replace(_config(options), journals_all_logs=True)
+    events = DeclaredEvents(_subscriptions(options.events), config, options.events_from_seq)
+    return Indexer(store, config, [*standard_views(config), events])
+
+
 def _index(spark: SparkSession, options: argparse.Namespace) -> None:
     """Follow a folder of stream messages, and keep a store's facts, snapshots and rollups current."""
     store = Store(spark, options.store, options.retention)
@@ -45,7 +62,7 @@ def _index(spark: SparkSession, options: argparse.Namespace) -> None:
         messages = MessageLog(spark, options.messages, options.bytes_per_batch)
     else:
         messages = read_stream(spark, "stream_messages", options.messages, options.files_per_batch, options.format)
-    indexer = Indexer(store, _config(options))
+    indexer = _indexer(store, options)
     if options.rebuild:
         indexer.recover(rebuild_all=True)
     indexer.run(messages, options.every, options.until_seq, options.idle_timeout)
@@ -66,14 +83,9 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _events(spark: SparkSession, options: argparse.Namespace) -> None:
     """Index further contract events from their declarations, each into a table of its own."""
-
-    def subscription(table: str, event: str | dict, emitters: list[str] | None = None) -> Subscription:
-        return Subscription(table, Event.parse(event) if isinstance(event, str) else Event.from_abi(event), emitters)
-
-    subscriptions = [subscription(**entry) for entry in json.loads(options.declarations.read_text())]
     messages = read_table(spark, "stream_messages", options.messages, options.format)
     with Store(spark, options.store).transaction() as tx:
-        index_events(tx, messages, subscriptions, _contracts(options))
+        index_events(tx, messages, _subscriptions(options.declarations), _contracts(options))
 
 
 def _incentives(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -163,6 +175,8 @@ def _parser() -> argparse.ArgumentParser:
     index.add_argument("--idle-timeout", type=_seconds, metavar="SECONDS", help="fail if no block comes for this long")
     index.add_argument("--until-seq", type=int, metavar="SEQ", help="stop after this message")
     index.add_argument("--rebuild", action="store_true", help="first derive all tables anew from the facts")
+    index.add_argument("--events", type=Path, metavar="FILE", help="keep further events current; see `events`")
+    index.add_argument("--events-from-seq", type=int, metavar="SEQ", help="take those only from this message on")
     pace = index.add_mutually_exclusive_group()
     pace.add_argument("--files-per-batch", type=int, metavar="COUNT")
     pace.add_argument("--bytes-per-batch", type=int, metavar="COUNT", help="read Parquet by ranges of seq, not by file")

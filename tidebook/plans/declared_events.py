@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -30,6 +30,8 @@ QUARANTINE = "declared_event_quarantine"
 TOKEN_TRANSFER = "Transfer(address indexed from, address indexed to, uint256 value)"
 
 _RESERVED_COLUMNS = {*EVENT_KEY, "block_date", "write_id"}
+# Only live blocks have rows there, so they are deleted by block like the events.
+_QUARANTINE_SPEC = replace(TABLES["quarantine"], grows_by="block_number")
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,13 @@ class Subscription:
         """Its fields go by their paths, which cannot clash with the columns of a log."""
         return Route.of_event(self.table, "", self.event, lambda field: (_with_path("field", field), None))
 
+    @property
+    def definition(self) -> list:
+        """All that decides what its table holds, in a form that a store can keep."""
+        emitters = None if self.emitters is None else sorted({emitter.lower() for emitter in self.emitters})
+        indexed = [field.is_indexed for field in self.event.fields]
+        return [self.table, self.event.signature, indexed, self.spec.ddl, emitters]
+
 
 def standard_subscriptions(contracts: Contracts = DEFAULT_CONTRACTS) -> list[Subscription]:
     """All declared events of the exchange, and the plain token transfers of all other contracts."""
@@ -85,8 +94,35 @@ def index_events(
     Logs match by emitter and first topic. Those that lack their event's shape, or an event key, go to the table
     ``declared_event_quarantine``. The logs are read once and filed by table, so each decoder sees only its own.
     """
-    if len({subscription.table for subscription in subscriptions} - {QUARANTINE}) < max(len(subscriptions), 1):
+    clear_events(tx, subscriptions)
+    append_events(tx, messages, subscriptions, contracts)
+
+
+def clear_events(tx: Transaction, subscriptions: Sequence[Subscription]) -> None:
+    """Give each subscription an empty table, and empty the quarantine."""
+    specs = {QUARANTINE: _QUARANTINE_SPEC} | {subscription.table: subscription.spec for subscription in subscriptions}
+    if len(specs) <= max(len(subscriptions), 1):
         raise ValueError("there must be a subscription, and each needs a table of its own")
+    for table, spec in specs.items():
+        tx.create(table, spec)
+        tx.drop_parts(table, tx.parts[table])
+
+
+def delete_events(tx: Transaction, subscriptions: Sequence[Subscription], start: int) -> None:
+    """Delete the events and the malformed logs of the blocks numbered ``start`` or higher."""
+    for table in (QUARANTINE, *(subscription.table for subscription in subscriptions)):
+        tx.truncate(table, start)
+
+
+def append_events(
+    tx: Transaction,
+    messages: DataFrame,
+    subscriptions: Sequence[Subscription],
+    contracts: Contracts,
+    low: int | None = None,
+    high: int | None = None,
+) -> None:
+    """Add what :func:`index_events` finds in ``messages``, whose blocks lie between ``low`` and ``high``."""
     matcher = _matcher(subscriptions, contracts)
     orphaned = liveness(messages).where("NOT live").select("seq")
     deliveries = only_logs_matching(messages.where(IS_DELIVERY), matcher).dropDuplicates(["seq"])
@@ -98,18 +134,17 @@ def index_events(
             "destination": F.expr(f"IF(reason IS NULL, route, '{QUARANTINE}')"),
         }
     )
-    filed, _ = file_by_destination(tx, screened, [QUARANTINE])
+    by_table = {subscription.table: subscription for subscription in subscriptions}
+    filed = file_by_destination(tx, screened, [*by_table, QUARANTINE])
 
-    def write(table: str, spec: TableSpec, subscription: Subscription | None = None) -> None:
-        rows = filed.where(F.col("destination") == table)
-        if subscription:
+    def write(table: str) -> None:
+        rows = filed[table].logs
+        if subscription := by_table.get(table):
             fields = (F.col(_with_path("field", field)).alias(name) for field, name in subscription.columns.items())
             rows = decode(rows, [subscription.route]).select(*EVENT_KEY, "block_date", *fields)
-        tx.create(table, spec)
-        tx.replace(table, rows)
+        tx.append(table, rows, low, high)
 
-    jobs = (partial(write, subscription.table, subscription.spec, subscription) for subscription in subscriptions)
-    concurrently(tx.spark, partial(write, QUARANTINE, TABLES["quarantine"]), *jobs)
+    concurrently(tx.spark, *(partial(write, table) for table in filed))
 
 
 def event_fields(tables: Tables, subscriptions: Sequence[Subscription]) -> DataFrame:

@@ -10,11 +10,13 @@ If the journal has been pruned beyond that message, the batch fails instead.
 from __future__ import annotations
 
 import logging
+import math
 import time
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
@@ -42,8 +44,10 @@ logger = logging.getLogger(__name__)
 SETTLED_BELOW = "settled_below"
 # The store property that counts changes of the chain, by which a derived table can tell if it has missed one.
 CHAIN_REVISION = "chain_revision"
+BEFORE_ALL_MESSAGES = -(2**63)
 _WAS_HEAD = "was_head"
-_BEFORE_ALL_MESSAGES = -(2**63)
+# A table with fewer logs than this for each task is decoded by fewer tasks, or a rare event would get a file each.
+_MIN_LOGS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -52,7 +56,9 @@ class Change:
 
     Attributes:
         before, after: the store on either side of the batch.
+        first_seq, last_seq: the messages of the journal that were applied.
         cut: the lowest block number that the batch replaced.
+        high_block: no block that it added has a higher number.
         changed_since: the earliest time, in Unix seconds, of a block that was delivered or deleted.
         head_time: the time of the last delivered block, in Unix seconds.
         at_head: whether that block came from the chain's head; ``None`` if nothing was delivered.
@@ -64,7 +70,10 @@ class Change:
 
     before: Version
     after: Version
+    first_seq: int
+    last_seq: int
     cut: int
+    high_block: int
     changed_since: int | None
     head_time: int | None
     at_head: bool | None
@@ -183,7 +192,10 @@ def replay(tx: Transaction, first_seq: int, config: IndexerConfig, arrival: Arri
     change = Change(
         before=before,
         after=tx.frozen(),
+        first_seq=first_seq,
+        last_seq=batch.last_seq,
         cut=batch.cut,
+        high_block=batch.high_block,
         changed_since=min({batch.first_time, deleted_since} - {None}, default=None),
         head_time=batch.head_time,
         at_head=batch.at_head,
@@ -225,7 +237,7 @@ def _registrations(tx: Transaction, messages: DataFrame, live: DataFrame, config
         return None
     route = ["extension_registrations"]
     logs = checked_logs(messages, config.contracts, route).where("reason IS NULL").join(live, "seq", "left_semi")
-    stored = tx["extension_registrations"].withColumn("seq", F.lit(_BEFORE_ALL_MESSAGES))
+    stored = tx["extension_registrations"].withColumn("seq", F.lit(BEFORE_ALL_MESSAGES))
     return union_all(*(each.select("seq", "emitter", "extension") for each in (stored, decode(logs, route))))
 
 
@@ -253,24 +265,30 @@ def _write_events(tx: Transaction, messages: DataFrame, batch: Row, config: Inde
         )
     )
     destinations = [*(route.name for route in routes_named(routes)), "quarantine"]
-    filed, counts = file_by_destination(tx, screened, destinations)
+    filed = file_by_destination(tx, screened, destinations)
 
     def write(table: str) -> None:
-        own = filed.where(F.col("destination") == table)
         if table == "quarantine":
-            tx.append(table, rejected_logs(own), batch.first_seq, batch.last_seq)
+            tx.append(table, rejected_logs(filed[table].logs), batch.first_seq, batch.last_seq)
         else:
-            tx.append(table, fact_rows(own, table), batch.cut, batch.high_block)
+            tx.append(table, fact_rows(filed[table].logs, table), batch.cut, batch.high_block)
 
-    concurrently(tx.spark, *(partial(write, table) for table in counts))
-    return counts
+    concurrently(tx.spark, *(partial(write, table) for table in filed))
+    return {table: own.size for table, own in filed.items()}
 
 
-def file_by_destination(
-    tx: Transaction, logs: DataFrame, destinations: Iterable[str]
-) -> tuple[DataFrame, dict[str, int]]:
-    """Write logs partitioned by their ``destination``. Those that get any are counted on the way."""
+class Filed(NamedTuple):
+    logs: DataFrame
+    size: int
+
+
+def file_by_destination(tx: Transaction, logs: DataFrame, destinations: Iterable[str]) -> dict[str, Filed]:
+    """Write logs partitioned by their ``destination``, counting them on the way, and give those of each that has any."""
     counted = Observation()
-    counts = (F.expr(f"count_if(destination = '{name}') AS {name}") for name in destinations)
+    counts = (F.expr(f"count_if(destination = '{name}') AS `{name}`") for name in destinations)
     filed = tx.set_aside("screened_logs", logs.observe(counted, *counts), partition_by="destination")
-    return filed, {name: count for name, count in counted.get.items() if count}
+    return {
+        name: Filed(filed.where(f"destination = '{name}'").coalesce(math.ceil(size / _MIN_LOGS_PER_TASK)), size)
+        for name, size in counted.get.items()
+        if size
+    }

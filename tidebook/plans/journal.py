@@ -25,6 +25,8 @@ RESTORED_SEQ = "restored_seq"
 
 _LAST_SEQ = "journal/last_seq"
 _HIGHEST_BLOCK = "journal/highest_block"
+# The last message that was journalled without its logs that have no route.
+_LAST_TRIMMED = "journal/last_trimmed_seq"
 # How far the journal is pruned: its `horizon`, the `last_seq` dropped, and all `messages` and `logs` dropped so far.
 _PRUNED = "journal/pruned"
 _NOTHING_PRUNED = {"horizon": None, "last_seq": None, "messages": 0, "logs": 0}
@@ -73,7 +75,9 @@ def record(tx: Transaction, messages: DataFrame, config: IndexerConfig) -> Arriv
     if not summary.messages:
         return None
     tx.append(JOURNAL, staged, summary.first_seq, summary.last_seq)
-    for name, value in ((_LAST_SEQ, summary.last_seq), (_HIGHEST_BLOCK, summary.highest_delivered)):
+    trimmed = None if config.journals_all_logs else summary.last_seq
+    marks = {_LAST_SEQ: summary.last_seq, _HIGHEST_BLOCK: summary.highest_delivered, _LAST_TRIMMED: trimmed}
+    for name, value in marks.items():
         tx.properties[name] = max({tx.properties.get(name), value} - {None}, default=None)
     return Arrival(staged, summary, is_in_order=last_seen is None or summary.first_seq > last_seen)
 
@@ -86,6 +90,13 @@ def messages_from(version: Version, first_seq: int) -> DataFrame:
     return version.read(JOURNAL, start=first_seq)
 
 
+def whole_messages_from(version: Version, first_seq: int) -> DataFrame:
+    """:func:`messages_from`, for readers that also need the logs without a route."""
+    if (trimmed := version.properties.get(_LAST_TRIMMED)) is not None and first_seq <= trimmed:
+        raise JournalPrunedError(f"all logs are needed, but messages up to {trimmed} have only those with a route")
+    return messages_from(version, first_seq)
+
+
 def summarize(messages: DataFrame, contracts: Contracts) -> Row:
     """What has to be known of journalled messages as a whole in order to apply them."""
     return messages.agg(*_summary(contracts)).first()

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.analytics.pools import state_events
 from tidebook.config import IndexerConfig
+from tidebook.ingest.abi import Event
 from tidebook.plans.backups import restore
+from tidebook.plans.declared_events import TOKEN_TRANSFER, Subscription
 from tidebook.plans.summaries import by_pool_id
 from tidebook.sources.store import Store
 from tidebook.sources.tables import Backup
 from tidebook.streaming.alerts import track_price_alerts
+from tidebook.streaming.declared_events import DeclaredEvents
 from tidebook.streaming.indexer import Indexer
 from tidebook.streaming.pool_states import track_pool_states
 from tidebook.streaming.prices import track_hourly_prices
@@ -43,6 +46,16 @@ def stream_position_owners(spark: SparkSession, folder: str) -> DataFrame:
     return store["position_owners"]
 
 
+def stream_token_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """The token transfers of all contracts but the exchange's, indexed from their declaration as blocks arrive."""
+    backup, config = Backup(spark, folder), IndexerConfig(routes=PositionOwners.ROUTES, journals_all_logs=True)
+    store = restore(Store.scratch(spark, "transfers"), backup, ["pool_keys"])
+    transfers = DeclaredEvents([Subscription("token_transfers", Event.parse(TOKEN_TRANSFER))], config)
+    Indexer(store, config, [transfers]).run(backup.stream("stream_messages"))
+    parties = "`from` AS from_address", "`to` AS to_address"
+    return store["token_transfers"].selectExpr("event_id", "emitter AS token", *parties, "value")
+
+
 def stream_hourly_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly pair prices from a stream of swaps."""
     backup, store = Backup(spark, folder), Store.scratch(spark, "prices")
