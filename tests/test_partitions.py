@@ -134,7 +134,7 @@ def test_rollups_that_were_built_alone_are_not_recomputed_for_the_sake_of_the_sn
             assert_same(tx[name], full[name], absolute=float(name == "market_depth"))
 
 
-def test_a_one_block_batch_rewrites_and_checks_only_its_own_pool(store, messages, monkeypatch):
+def node_with_forty_pools(store, messages) -> tuple[Indexer, list]:
     pools = [pool_key(address(1), address(2), fee, 0, CONTRACTS.twamm) for fee in range(40)]
     logs = [encode_log("extension_registrations", 999, extension=CONTRACTS.twamm)]
     for number, pool in enumerate(pools):
@@ -142,7 +142,25 @@ def test_a_one_block_batch_rewrites_and_checks_only_its_own_pool(store, messages
         logs += [declaration(pool, number), execution, deposit(pool, 5, 200 + number)]
     indexer = Indexer(store, views=[TickLiquidity(), OperationalSnapshots(IndexerConfig())])
     indexer.apply(messages(delivery(1, 10, *logs)))
+    return indexer, pools
+
+
+def test_a_batch_that_deletes_nothing_opens_only_the_buckets_of_its_own_pools(spark, store, messages):
+    indexer, pools = node_with_forty_pools(store, messages)
+    keys = spark.createDataFrame([[pool.pool_key_hash] for pool in (pools[7], OTHER)], "pool_key_hash string")
+    own, snapshots = store.current.partitions_of("pool_states", keys), ("pool_states", "twamm_pool_states")
+    others = [part for name in snapshots for part in store.current.parts[name] if part.partition not in own]
+    for part in others:
+        spoil(store, part)
 
+    indexer.apply(messages(delivery(2, 11, swap(3, pools[7]), declaration(OTHER, 2, tick=-4))))
+    states, rates = (store.current.read_keys(name, keys).collect() for name in snapshots)
+    assert len(others) >= 12 and sorted(row.tick for row in states) == [-4, 3]
+    assert [row.last_event_id >> 32 for row in rates] == [11]
+
+
+def test_a_one_block_batch_rewrites_and_checks_only_its_own_pool(store, messages, monkeypatch):
+    indexer, pools = node_with_forty_pools(store, messages)
     before, checked = store.current, {}
     with monkeypatch.context() as patch:
         patch.setattr(

@@ -37,22 +37,29 @@ ALL_INPUTS = frozenset().union(*INPUTS.values())
 
 
 def refresh_operational(
-    tx: Transaction, changed: Collection[str] = ALL_INPUTS, cut: int | None = None, shortened: Collection[str] = ()
+    tx: Transaction,
+    changed: Collection[str] = ALL_INPUTS,
+    cut: int | None = None,
+    shortened: Collection[str] = (),
+    first_seq: int | None = None,
 ) -> None:
     """Bring the four snapshots up to date, all from the same version of the events.
 
     Args:
         changed: the tables that differ from those of the last refresh. Snapshots of others are left alone.
         cut: no block below this has changed. Only the pools that later blocks touch, or touched, are recomputed
-            and checked, and only their buckets are overwritten.
+            and checked, and only their buckets are overwritten. Unless rows were lost, no other is even opened.
         shortened: the tables that may have lost rows.
+        first_seq: no earlier message has declared a pool since the last refresh.
     """
     events, rewritten = _relevant_events(tx.frozen()), {}
     due = [name for name in OPERATIONAL_SNAPSHOTS if INPUTS[name].intersection(changed)]
     # A snapshot with a `last_event_id` shows which pools had events that are now deleted. The others cannot.
     traceable = (name for name in due if "last_event_id" in TABLES[name].columns or INPUTS[name].isdisjoint(shortened))
     partly = [] if cut is None else [name for name in traceable if name in tx]
-    affected = tx.set_aside("affected_pools", _affected_pools(tx, changed, cut)) if partly else None
+    if partly:
+        declared = tx.read("pool_keys", first_seq).where(F.lit("pool_keys" in changed))
+        affected = tx.set_aside("affected_pools", _affected_pools(tx, declared, cut, shortened))
 
     def pools_for(name: str) -> DataFrame:
         return affected.where(F.col("snapshot") == name).select(POOL)
@@ -83,22 +90,23 @@ def refresh_operational(
             partial(refresh, "oracle_pool_states", oracle_pool_states),
         )
         if orders in due:
-            publish(orders, with_pool_activity(rates, tx["pool_states"]))
+            states = tx.read_keys("pool_states", pools_for(orders)) if orders in partly else tx["pool_states"]
+            publish(orders, with_pool_activity(rates, states))
         require_unique_keys(rewritten, due)
 
 
-def _affected_pools(tx: Transaction, changed: Collection[str], cut: int) -> DataFrame:
+def _affected_pools(tx: Transaction, new: DataFrame, cut: int, shortened: Collection[str]) -> DataFrame:
     """For each ``snapshot``, the pools that are new, have events from ``cut`` on, or had some that are now deleted."""
 
     def pools_of(*tables: DataFrame) -> DataFrame:
         return union_all(*(rows.select(POOL) for rows in tables)).distinct()
 
     def outdated(snapshot: str) -> DataFrame:
-        return tx[snapshot].where(F.col("last_event_id") >= min(cut << 32, 2**63 - 1))
+        suspects = tx.scan(snapshot, []) if INPUTS[snapshot].isdisjoint(shortened) else tx[snapshot]
+        return suspects.where(F.col("last_event_id") >= min(cut << 32, 2**63 - 1))
 
-    new = tx["pool_keys"].join(tx["pool_states"], POOL, "left_anti").where(F.lit("pool_keys" in changed))
     moved = pools_of(new, outdated("pool_states"), *(tx.read(name, cut) for name in _STATE_EVENTS))
-    moved_with_orders = moved.join(tx["twamm_pool_states"], POOL)
+    moved_with_orders = tx.read_keys("twamm_pool_states", moved)
     ordered = pools_of(*(tx.read(name, cut) for name in _ORDER_EVENTS))
     series = tx.read("oracle_snapshots", cut).selectExpr("emitter AS extension", "token AS token1").distinct()
     pools = {

@@ -112,6 +112,10 @@ class Version:
         """The rows that overwriting these partitions would replace."""
         return self.scan(name, self._parts_in(name, partitions)).select(*self.spec(name).columns)
 
+    def read_keys(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows that match ``keys``, for which only their partitions are opened. ``keys`` is read twice."""
+        return self.read_partitions(name, self.partitions_of(name, keys)).join(keys, keys.columns, "left_semi")
+
     def partitions_of(self, name: str, keys: DataFrame) -> set[str]:
         """The days or buckets of a table in which ``keys`` belong."""
         value = F.coalesce(self._partition(name).cast("string"), F.lit(_NULL_PARTITION))

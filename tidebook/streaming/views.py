@@ -182,23 +182,24 @@ class OperationalSnapshots(View):
     """
 
     # The inputs that have changed since the last refresh; the lowest block at which, or null for all blocks;
-    # and those of the inputs that may have lost rows.
+    # those of the inputs that may have lost rows; and the first message applied since, or null for any.
     STALE = "operational/changes"
 
     def __init__(self, config: IndexerConfig) -> None:
         self.margin = config.usual_reorg_depth
 
     def rebuild(self, tx: Transaction) -> None:
-        tx.properties[self.STALE] = [sorted(ALL_INPUTS), None, []]
+        tx.properties[self.STALE] = [sorted(ALL_INPUTS), None, [], None]
 
     def update(self, tx: Transaction, change: Change) -> None:
         if change.tables.isdisjoint(ALL_INPUTS):
             return
-        changed, cut, shortened = tx.properties.get(self.STALE, [[], change.cut, []])
+        changed, cut, shortened, first_seq = tx.properties.get(self.STALE, [[], change.cut, [], change.first_seq])
         tx.properties[self.STALE] = [
             sorted(ALL_INPUTS & change.tables.union(changed)),
             cut and min(cut, change.cut),
             sorted(ALL_INPUTS & change.shortened.union(shortened)),
+            None if first_seq is None else min(first_seq, change.first_seq),
         ]
         # Settling only pays off for repeated refreshes, so it waits for the second.
         if "pool_states" in tx and self.is_due(tx, change):
