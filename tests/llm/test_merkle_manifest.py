@@ -114,6 +114,15 @@ def test_a_proof_leads_to_the_root_by_itself_and_lost_and_foreign_rows_are_named
     assert (node, proof) == (checked[77].root, "")
 
 
+def test_a_text_under_another_id_is_not_verified_even_if_leaves_leave_the_id_out(spark, tmp_path):
+    def with_texts(texts):
+        return table(spark, [Document(doc_id, "web", None, None, text) for doc_id, text in enumerate(texts)])
+
+    manifest = write_manifest(with_texts("abc"), f"{tmp_path}/manifest", columns=["text"])
+    checked = verify_documents(with_texts("baca"), manifest, columns=["text"])
+    assert bag(checked.select("doc_id", "verified")) == bag(enumerate([False, False, True, False]))
+
+
 def odd_rows():
     rows = [Document(doc_id, None, None, doc_id, text) for doc_id, text in odd_documents()]
     return rows + [Document(8, "copies", "en", 0, "")] * 9000

@@ -74,12 +74,12 @@ def verify_documents(documents: DataFrame, manifest: DataFrame, columns: Sequenc
     ``proof``, their other children end to end, both from the leaf upward; the ``folded_root`` that the row as it is
     now leads to; and whether that is the root, as ``verified``.
 
-    Where ids repeat or are null, an intact row is checked at the first place that has its leaf, and a changed one
-    at the first that has its id. A row whose id is unknown has nulls, and is not verified.
+    Where ids repeat or are null, an intact row is checked at the first place that has its id and leaf, and a changed
+    one at the first that has its id. A row whose id is unknown has nulls, and is not verified.
     """
     entries, first_place = _entries(manifest), F.min(F.struct(*_TILE, "place"))
     rows = documents.select(_id().alias("key"), leaf_of(columns).alias("node"))
-    rows = lookup(rows, entries.groupBy("node").agg(first_place.alias("intact")), ["node"], "left")
+    rows = lookup(rows, entries.groupBy("key", "node").agg(first_place.alias("intact")), ["key", "node"], "left")
     rows = lookup(rows, entries.groupBy("key").agg(first_place.alias("namesake")), ["key"], "left")
     placed = rows.selectExpr("key.doc_id", "node", "coalesce(intact, namesake) AS at")
     claims = write_scratch(placed.select("doc_id", "node", "at.*", F.monotonically_increasing_id().alias("serial")))
