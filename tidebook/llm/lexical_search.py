@@ -127,7 +127,8 @@ class _Corpus(NamedTuple):
     n_terms: int
 
     def impacts(self, frequencies: np.ndarray, documents: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        norms = 75 + 25 * lengths * self.n_documents // max(self.n_terms, 1)
+        # For a long text among billions, the product is beyond 64 bits, although the quotient is small.
+        norms = (75 + 25 * lengths.astype(object) * self.n_documents // max(self.n_terms, 1)).astype(np.int64)
         return 1000 * MAX_IMPACT * frequencies // (1000 * frequencies + 12 * norms[documents])
 
 
