@@ -21,7 +21,7 @@ OTHER_TEMPLATE = ChatTemplate("«start»", "«sep»", "«end»\n", trained_roles
 
 def expected_digests(turns):
     def order(row):
-        return row[1] is None, row[1], row[2] or "", sha256((row[3] or "").encode()).digest()
+        return row[1] is None, row[1], row[2] or "", row[3] or ""
 
     conversations = defaultdict(list)
     for conv_id, _, role, text in sorted(turns, key=order):

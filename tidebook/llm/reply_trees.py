@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.llm.chat_templates import DEFAULT_TEMPLATE, ChatTemplate
-from tidebook.llm.columns import digest_of, or_empty
+from tidebook.llm.columns import or_empty
 from tidebook.operators.joins import lookup, union_all
 from tidebook.session import Scratch, freeing_shuffles, write_scratch
 
 _MESSAGE = ["tree_id", "message_id"]
+_SAID = ["role", "text"]
 _BRANCH = ["branch_rank", "leaf_id", "branch_score"]
 
 
@@ -41,27 +42,35 @@ def format_reply_trees(messages: DataFrame, template: ChatTemplate = DEFAULT_TEM
     messages = messages.select(*_MESSAGE, "parent_id", "score", "role", "text")
     named = messages.where(F.isnotnull("tree_id") & F.isnotnull("message_id"))
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score")
-    with Scratch() as scratch:
-        replies = scratch.write(freeing_shuffles(_least_of_each_message(named.select(*_MESSAGE, "parent_id", score))))
-        passes = _climb(replies, scratch)
-        places = write_scratch(_unfold(_best_leaves(replies, passes, branches), passes))
-        unchosen = write_scratch(replies.select(*_MESSAGE).join(places, _MESSAGE, "left_anti"))
-    chosen = _least_of_each_message(named.select(*_MESSAGE, "role", "text")).join(unchosen, _MESSAGE, "left_anti")
-    return template.render(_place_texts(chosen, places), ["tree_id", *_BRANCH], "depth")
+    replies = _least_of_each_message(named.select(*_MESSAGE, "parent_id", score))
+    return _format_best(replies, _least_of_each_message(named.select(*_MESSAGE, "role", "text")), template, branches)
 
 
 def format_conversations(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``: trees in which each row replies to the one before.
 
     The result has ``conv_id`` and the columns of ``ChatTemplate.render``. Every row is a turn, even a repeated one.
-    Equal turns go by role and then by the digest of their text, and null turns come last. The rows without an id
-    are one conversation.
+    Equal turns go by role and then by text, and null turns come last. The rows without an id are one conversation.
+    A conversation becomes one row, so it has to fit into a task.
     """
-    rows = turns.select(F.struct("conv_id").alias("tree_id"), "turn", or_empty("role").alias("role"), "text")
-    in_order = Window.partitionBy("tree_id").orderBy(F.asc_nulls_last("turn"), "role", digest_of("text"))
-    numbered = rows.withColumn("message_id", F.row_number().over(in_order))
-    messages = numbered.selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "0D AS score")
-    return format_reply_trees(messages, template).select("tree_id.conv_id", "text", "loss_spans")
+    rows = turns.select(F.struct("conv_id").alias("tree_id"), "turn", *(or_empty(name).alias(name) for name in _SAID))
+    in_order = Window.partitionBy("tree_id").orderBy(F.asc_nulls_last("turn"), *_SAID)
+    contents = rows.select("tree_id", F.row_number().over(in_order).alias("message_id"), *_SAID)
+    # Messages are named by their places, so the replies follow from their number, without reading a text.
+    places = rows.groupBy("tree_id").count().selectExpr("tree_id", "explode(sequence(1, int(count))) AS message_id")
+    replies = places.selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "0D AS score")
+    return _format_best(replies, contents, template, branches=1).select("tree_id.conv_id", "text", "loss_spans")
+
+
+def _format_best(replies: DataFrame, contents: DataFrame, template: ChatTemplate, branches: int) -> DataFrame:
+    """Both tables have each message once: ``replies`` with its parent and score, ``contents`` with role and text."""
+    with Scratch() as scratch:
+        replies = scratch.write(freeing_shuffles(replies))
+        passes = _climb(replies, scratch)
+        places = write_scratch(_unfold(_best_leaves(replies, passes, branches), passes))
+        unchosen = write_scratch(replies.select(*_MESSAGE).join(places, _MESSAGE, "left_anti"))
+    chosen = contents.join(unchosen, _MESSAGE, "left_anti")
+    return template.render(_place_texts(chosen, places), ["tree_id", *_BRANCH], "depth")
 
 
 def _least_of_each_message(rows: DataFrame) -> DataFrame:
