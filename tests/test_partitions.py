@@ -2,12 +2,11 @@
 
 import re
 from datetime import date
-from pathlib import Path
 
 import pytest
 
 from tests.support.chain import address, declaration, delivery, encode_log, pool_key
-from tests.support.nodes import POOL, SWAPS_ONLY, swap
+from tests.support.nodes import BLOCKS_A_DAY, POOL, SWAPS_ONLY, deposit, new_partitions, spoil, swap
 from tests.support.rows import assert_same, group, rows_of
 from tidebook.config import DEFAULT_CONTRACTS as CONTRACTS, IndexerConfig
 from tidebook.functions.times import DAY, HOUR
@@ -21,25 +20,9 @@ from tidebook.sources.tables import Backup, register_views
 from tidebook.streaming.indexer import Indexer
 from tidebook.streaming.views import OperationalSnapshots, TickLiquidity
 
-BLOCKS_A_DAY = 144
 OTHER = pool_key(address(3), address(4), 0, 10, address(0))
 
 
-def deposit(pool, amount: int, place: int):
-    bounds = {"lower_bound": -10_000, "upper_bound": 10_000}
-    return encode_log("position_updates", place, pool_id=pool.pool_id, **bounds, liquidity_delta=amount, delta0=amount)
-
-
-def spoil(store: Store, part) -> None:
-    """Corrupt a part's files on purpose, so that any job that opens them fails."""
-    for file in (Path(store.root.removeprefix("file:")) / part.path).glob("*.parquet"):
-        file.write_bytes(b"not Parquet")
-
-
-def new_partitions(before, after, name: str) -> set[str]:
-    return {part.partition for part in set(before.parts[name]) ^ set(after.parts[name])}
-
-
 @pytest.mark.parametrize("session", ["spark", "without_broadcasts"])
 def test_copied_events_lie_in_the_partition_of_their_blocks_day(request, tmp_path, backup, world, session):
     spark = request.getfixturevalue(session)
@@ -50,6 +33,24 @@ def test_copied_events_lie_in_the_partition_of_their_blocks_day(request, tmp_pat
     assert len(store.current.parts["swaps"]) == len({days[row.block_number] for row in world["swaps"]}) > 1
 
 
+def test_a_read_from_a_recent_block_opens_no_earlier_day_of_a_copied_backup(store, backup, world):
+    restore(store, backup, ["blocks", "swaps"], copy=True)
+    start = max(row.block_number for row in world["swaps"])
+    for part in store.current.parts["swaps"][:-1]:
+        spoil(store, part)
+    expected = [row.only("event_id") for row in world["swaps"] if row.block_number == start]
+    assert_same(store.current.read("swaps", start).select("event_id"), expected)
+
+
+def test_a_reorganisation_after_a_long_backlog_opens_only_the_day_that_it_reaches(store, messages):
+    indexer, blocks = Indexer(store, views=[TickLiquidity()]), [5 + day * BLOCKS_A_DAY for day in range(3)]
+    indexer.apply(messages(*(delivery(block, block, declaration(POOL), deposit(POOL, 100, 2)) for block in blocks)))
+    for part in (part for name in CHAIN_TABLES for part in store.current.parts[name][:-1]):
+        spoil(store, part)
+    indexer.apply(messages(delivery(999, blocks[-1], deposit(POOL, 7, 2))))
+    assert sorted(row.net_liquidity_delta_diff for row in store["tick_liquidity"].collect()) == [-207, 207]
+
+
 def test_the_small_files_of_many_batches_are_merged_within_their_day(store, messages, monkeypatch):
     monkeypatch.setattr("tidebook.plans.compaction.MERGE_AT", 2)
     indexer, history = Indexer(store, SWAPS_ONLY, views=[]), (5, BLOCKS_A_DAY, BLOCKS_A_DAY + 1)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidebook.config import DEFAULT_CONTRACTS, Contracts, IndexerConfig
 from tidebook.ingest.pools import mev_resist_pools
 from tidebook.operators.joins import union_all
-from tidebook.plans.ingestion import apply_messages, discard_pending, load_cursor, save_cursor
+from tidebook.plans.ingestion import apply_messages, bound_days, discard_pending, load_cursor, save_cursor
 from tidebook.plans.journal import RESTORED_SEQ
 from tidebook.plans.validation import require_sound_events
 from tidebook.session import concurrently
@@ -57,6 +57,8 @@ def restore(
             tx.attach(name, backup.path(name))
         source = SharedTables(backup)
         concurrently(store.spark, *(partial(_copy, tx, source, name) for name in tables if name not in in_place))
+        if copy and "blocks" in tx:
+            bound_days(tx)
         if cursor is not None:
             save_cursor(tx, cursor)
         elif "cursor" in tx and (position := tx["cursor"].agg(F.max("seq")).first()[0]) is not None:

@@ -119,6 +119,20 @@ def delete_blocks(tx: Transaction, start: int) -> None:
     tx.properties[CHAIN_REVISION] = tx.properties.get(CHAIN_REVISION, 0) + 1
 
 
+def bound_days(tx: Transaction, start: int | None = None) -> None:
+    """Note each day's block numbers on its partitions, or on those written for the blocks from ``start`` on.
+
+    A later read or deletion from some block on then opens no earlier day, however many were written together.
+    """
+    by_day = tx.read("blocks", start).groupBy(day_of("block_time").cast("string"))
+    days = {day: bounds for day, *bounds in by_day.agg(F.min("block_number"), F.max("block_number")).collect()}
+    for table in tx.parts.keys() & set(CHAIN_TABLES):
+        tx.parts[table] = [
+            part.within(*days.get(part.partition, (None, None))) if start is None or part.lies_from(start) else part
+            for part in tx.parts[table]
+        ]
+
+
 def discard_pending(tx: Transaction) -> int | None:
     """Delete a backup's blocks beyond the cursor, or return the seq of the first such block that was streamed.
 
@@ -185,6 +199,8 @@ def replay(tx: Transaction, first_seq: int, config: IndexerConfig, arrival: Arri
         jobs.append(partial(save_cursor, tx, *batch.cursor))
     (blocks_deleted, deleted_since), *_ = concurrently(tx.spark, *jobs)
     written = _write_events(tx, messages, batch, config) if batch.routed_logs else {}
+    if sum(part.lies_from(batch.cut) for part in tx.parts["blocks"]) > 1:
+        bound_days(tx, batch.cut)
 
     was_head = tx.properties.get(_WAS_HEAD, False)
     tx.properties[_WAS_HEAD] = was_head if batch.at_head is None else batch.at_head
@@ -283,7 +299,7 @@ class Filed(NamedTuple):
 
 
 def file_by_destination(tx: Transaction, logs: DataFrame, destinations: Iterable[str]) -> dict[str, Filed]:
-    """Write logs partitioned by their ``destination``, counting them on the way, and give those of each that has any."""
+    """Write logs partitioned by ``destination``, counting them on the way, and give those of each that has any."""
     counted = Observation()
     counts = (F.expr(f"count_if(destination = '{name}') AS `{name}`") for name in destinations)
     filed = tx.set_aside("screened_logs", logs.observe(counted, *counts), partition_by="destination")
