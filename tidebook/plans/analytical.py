@@ -26,7 +26,7 @@ ROLLUP_QUERIES = {
     "hourly_price_data": rollups.hourly_price_data,
     "hourly_tvl_delta_by_token": rollups.hourly_tvl_delta_by_token,
 }
-_TVL = "hourly_tvl_delta_by_token"
+TVL_ROLLUP = "hourly_tvl_delta_by_token"
 
 
 def refresh_rollup(tx: Transaction, name: str, since: int | None = None, keep_vanished: bool = False) -> DataFrame:
@@ -42,7 +42,7 @@ def refresh_rollup(tx: Transaction, name: str, since: int | None = None, keep_va
     recomputed = _replace_hours(tx, name, ROLLUP_QUERIES[name](_chain_from(tx, first_hour)), first_hour)
     if keep_vanished and first_hour is not None:
         tx.append(name, before.read(name, first_hour).join(recomputed, list(TABLES[name].key), "left_anti"))
-    if name == _TVL:
+    if name == TVL_ROLLUP:
         _adjust_tvl_totals(tx, before, first_hour)
     return recomputed
 
@@ -83,13 +83,13 @@ def refresh_analytical(
         rewritten[name] = tx[name]
 
     def locked_value() -> None:
-        refresh(_TVL, totals)
+        refresh(TVL_ROLLUP, totals)
         _adjust_tvl_totals(tx, before, first_hour)
 
     def pool_stats() -> None:
         concurrently(tx.spark, locked_value, partial(refresh, "hourly_volume_by_token", totals))
         now = head if as_of is None else as_of
-        volume, tvl = (tx.read(name, now - DAY) for name in ("hourly_volume_by_token", _TVL))
+        volume, tvl = (tx.read(name, now - DAY) for name in ("hourly_volume_by_token", TVL_ROLLUP))
         publish("last_24h_pool_stats", pool_stats_from_rollups(tx["pool_keys"], volume, tvl, now, tx["tvl_totals"]))
 
     def volatility() -> None:
@@ -126,19 +126,26 @@ def _replace_hours(tx: Transaction, name: str, rows: DataFrame, first_hour: int
 
 
 def _adjust_tvl_totals(tx: Transaction, before: Version, first_hour: int | None) -> None:
-    """Keep ``tvl_totals`` the sum of all hours: take back the hours that were replaced, and add their successors."""
+    if first_hour is None:
+        tx.replace("tvl_totals", _summed_deltas(tx[TVL_ROLLUP]))
+    else:
+        shift_tvl_totals(tx, before.read(TVL_ROLLUP, first_hour), tx.read(TVL_ROLLUP, first_hour))
 
-    def summed(*deltas: DataFrame) -> DataFrame:
-        return union_all(*deltas).groupBy(POOL, "token").agg(F.sum("delta").alias("delta")).where("delta != 0")
 
+def shift_tvl_totals(tx: Transaction, replaced: DataFrame, successors: DataFrame) -> None:
+    """Keep ``tvl_totals`` the sum of all hours: take back the hours that were replaced, and add their successors."""
     name = "tvl_totals"
-    if first_hour is None or name not in tx:
-        tx.replace(name, summed(tx[_TVL]))
+    if name not in tx:
+        tx.replace(name, _summed_deltas(tx[TVL_ROLLUP]))
         return
-    taken_back = before.read(_TVL, first_hour).withColumn("delta", negate(F.col("delta")))
-    changes = tx.set_aside("tvl_changes", summed(tx.read(_TVL, first_hour), taken_back))
+    taken_back = replaced.withColumn("delta", negate(F.col("delta")))
+    changes = tx.set_aside("tvl_changes", _summed_deltas(successors, taken_back))
     buckets = tx.partitions_of(name, changes)
-    tx.overwrite(name, buckets, summed(tx.read_partitions(name, buckets), changes))
+    tx.overwrite(name, buckets, _summed_deltas(tx.read_partitions(name, buckets), changes))
+
+
+def _summed_deltas(*deltas: DataFrame) -> DataFrame:
+    return union_all(*deltas).groupBy(POOL, "token").agg(F.sum("delta").alias("delta")).where("delta != 0")
 
 
 def _refresh_depth(
@@ -155,7 +162,7 @@ def _refresh_depth(
     else:
         repriced = _update_reference_ticks(tx, priced, first_hour, end)
         # An orphaned position update has left its trace in the locked value of the hours that are replaced.
-        active = (repriced, _chain_from(tx, first_hour, end)["position_updates"], before.read(_TVL, first_hour))
+        active = (repriced, _chain_from(tx, first_hour, end)["position_updates"], before.read(TVL_ROLLUP, first_hour))
         pools = tx.set_aside("affected_pools", union_all(*(rows.select(POOL) for rows in active)).distinct())
         depths = depth_from_ticks(tx, lookup(ticks, pools, [POOL], "left_semi"), tx["pair_reference_ticks"])
         rewritten = tx.replace_keys(name, pools, depths).rows

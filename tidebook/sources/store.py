@@ -267,9 +267,11 @@ class Transaction(Version):
         self.truncate(name, start)
         self.append(name, rows, low=start)
 
-    def overwrite(self, name: str, partitions: Collection[str], rows: DataFrame) -> Staged:
+    def overwrite(self, name: str, partitions: Collection[str], rows: DataFrame | Staged) -> Staged:
         """Replace some partitions by ``rows``, which belong in them. All other partitions stay as they are."""
-        staged = self.stage(name, rows) if partitions else Staged(self, name, [])
+        if not partitions:
+            rows = Staged(self, name, [])
+        staged = rows if isinstance(rows, Staged) else self.stage(name, rows)
         self.drop_parts(name, self._parts_in(name, partitions) if partitions else [])
         self.append(name, staged)
         return staged
