@@ -17,6 +17,8 @@ from tidebook.session import materialize
 from tidebook.sources.schemas import AMOUNT, POOL
 from tidebook.sources.tables import Tables, head_time, join_by_pool, with_time
 
+STATE_FACTS = ("swaps", "pool_initializations", "position_updates")
+
 
 def price_events(tables: Tables) -> DataFrame:
     """Swaps and initializations in one shape: ``kind``, ``sqrt_ratio``, ``tick`` and ``liquidity``."""
@@ -98,6 +100,41 @@ def pool_states(tables: Tables) -> DataFrame:
     return fold_states(tables["pool_keys"], state_events(tables))
 
 
+def colocated_pool_states(tables: Tables) -> DataFrame:
+    """:func:`pool_states` for tables that are bucketed by pool, on which it needs no shuffle.
+
+    A union or a salt would hide the buckets from Spark, so this only joins and aggregates by pool.
+    """
+
+    def newest(name: str, *state: str) -> DataFrame:
+        event = F.struct("event_id", *map(F.expr, state))
+        return tables[name].groupBy(POOL).agg(F.max(event).alias(name))
+
+    swaps = newest("swaps", "sqrt_ratio_after AS sqrt_ratio", "tick_after AS tick", "liquidity_after AS liquidity")
+    initializations = newest("pool_initializations", "sqrt_ratio", "tick", f"CAST(0 AS {AMOUNT}) AS liquidity")
+    counts = (F.col("event_id") > F.col("base.event_id")) & covers(F.col("base.tick"))
+    return (
+        tables["pool_keys"]
+        .join(swaps, POOL, "left")
+        .join(initializations, POOL, "left")
+        .select(POOL, F.coalesce("swaps", "pool_initializations").alias("base"))
+        .join(tables["position_updates"], POOL, "left")
+        .groupBy(POOL, "base")
+        .agg(
+            F.sum(F.when(counts, F.col("liquidity_delta"))).alias("added"),
+            F.max("event_id").alias("last_liquidity_update_event_id"),
+        )
+        .select(
+            POOL,
+            "base.sqrt_ratio",
+            "base.tick",
+            (or_zero("base.liquidity") + or_zero("added")).alias("liquidity"),
+            F.greatest("base.event_id", "last_liquidity_update_event_id").alias("last_event_id"),
+            "last_liquidity_update_event_id",
+        )
+    )
+
+
 def latest_swaps(tables: Tables) -> DataFrame:
     """The latest swap of each pool that has had one, with the pool's pair, fee and number of swaps."""
     swap = F.struct("event_id", "delta0", "delta1", "tick_after", "liquidity_after")

@@ -3,6 +3,9 @@
 Spark knows that a bucket holds all rows of its pools. So it aggregates by pool, and joins such tables to each
 other, bucket by bucket. But one task reads a whole bucket, and one pool can have a third of all events. The
 pools that would overfill a bucket are therefore kept apart as plain Parquet, which any number of tasks can read.
+
+The tables grow by *loads*: Spark partitions that each have the events of a range of blocks. The newest blocks get a
+load of their own, so that a usual reorganisation costs only that one.
 """
 
 from __future__ import annotations
@@ -11,68 +14,190 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidebook.config import IndexerConfig
 from tidebook.operators.joins import union_all
-from tidebook.session import Scratch, concurrently, shuffle_partitions
+from tidebook.session import concurrently, shuffle_partitions
 from tidebook.sources.files import Folder
 from tidebook.sources.schemas import POOL, TABLES
-from tidebook.sources.tables import Tables, read_table
+from tidebook.sources.tables import BlockRange, Tables
+
+Query = Callable[[Tables], DataFrame]
+
+# Deleting a block deletes all later ones. So while a block keeps its stamp, nothing up to it has changed.
+_STAMP = "concat_ws('/', block_number, block_hash, unix_micros(inserted_at))"
+
+
+class Load(NamedTuple):
+    """The events after the load before, up to ``last_block``, and the pool keys that were new by then.
 
-# Written last, so that an unfinished warehouse cannot be opened.
-_LAYOUT = "layout.json"
+    Of its ``rows``, no pool that lies in the buckets has more than ``heaviest``.
+    """
+
+    name: str
+    last_block: int | None
+    stamp: str | None
+    rows: int
+    heaviest: int
 
 
 class PoolWarehouse:
-    """A written warehouse. ``ordinary`` and ``busy`` each have all its tables, for their own pools."""
+    """A warehouse as it was when opened. ``ordinary`` and ``busy`` each have all its tables, for their own pools."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        files = Folder(spark, folder)
-        if not files.has(_LAYOUT):
-            raise FileNotFoundError(f"there is no finished warehouse at {files.root}")
-        layout = json.loads(files.read_text(_LAYOUT))
-        self.busy = {name: read_table(spark, name, f"{files.root}/busy/{name}") for name in layout["tables"]}
-        self.ordinary = {name: _open_buckets(spark, files.root, name, layout["buckets"]) for name in layout["tables"]}
+        self._files = Folder(spark, folder)
+        self._version = _newest_version(self._files)
+        if not self._version:
+            raise FileNotFoundError(f"there is no finished warehouse at {self._files.root}")
+        layout = json.loads(self._files.read_text(f"layouts/{self._version}.json"))
+        self._loader = _Loader(spark, self._files, layout["facts"], layout["buckets"], layout["reorg_depth"])
+        self.loads = [Load(*load) for load in layout["loads"]]
+        self.busy = {name: self._loader.read("busy", name, self.loads) for name in self._loader.names}
+        self.ordinary = {name: self._loader.open_buckets(name, self.loads) for name in self._loader.names}
+
+    @staticmethod
+    def exists(spark: SparkSession, folder: str) -> bool:
+        return _newest_version(Folder(spark, folder)) > 0
 
     @classmethod
-    def write(cls, tables: Tables, folder: str, facts: Sequence[str], buckets: int | None = None) -> PoolWarehouse:
+    def write(
+        cls,
+        tables: Tables,
+        folder: str,
+        facts: Sequence[str],
+        buckets: int | None = None,
+        reorg_depth: int = IndexerConfig.usual_reorg_depth,
+    ) -> PoolWarehouse:
         """Write the pool keys and the named ``facts`` to a new folder, by default in a bucket per shuffle partition."""
-        spark, names = tables["pool_keys"].sparkSession, ["pool_keys", *facts]
-        files, buckets = Folder(spark, folder), buckets or shuffle_partitions(spark)
+        spark = tables["pool_keys"].sparkSession
+        files = Folder(spark, folder)
         if files.names_in(""):
             raise FileExistsError(f"{files.root} is not empty")
+        loader = _Loader(spark, files, list(facts), buckets or shuffle_partitions(spark), reorg_depth)
+        loader.publish(1, loader.extend([], tables))
+        return cls(spark, folder)
 
-        def write_ordinary(name: str) -> None:
-            rows = tables[name].join(busy, POOL, "left_anti").repartition(buckets, POOL)
-            writer = rows.write.format("parquet").bucketBy(buckets, POOL).sortBy(POOL)
-            writer.option("path", f"{files.root}/ordinary/{name}").saveAsTable(_catalog_name(files.root, name))
+    def update(self, tables: Tables) -> PoolWarehouse:
+        """Drop the loads that a reorganisation has reached, add the blocks after the others, and open the result.
 
-        def write_busy(name: str) -> None:
-            tables[name].join(busy, POOL, "left_semi").write.parquet(f"{files.root}/busy/{name}")
+        Older events are neither read nor written, unless a pool may by now fill a whole bucket: then all is written
+        anew, with the pools that are busy now kept apart. No file is removed, so open warehouses stay readable.
+        """
+        tips = [load.last_block for load in self.loads if load.stamp]
+        blocks = BlockRange(tables, start=min(tips, default=None))["blocks"].where(F.col("block_number").isin(tips))
+        stamps = {stamp for (stamp,) in blocks.selectExpr(_STAMP).collect()}
+        loads = self._loader.extend(list(takewhile(lambda load: load.stamp in stamps, self.loads)), tables)
+        if self._loader.buckets * sum(load.heaviest for load in loads) > sum(load.rows for load in loads):
+            loads = self._loader.extend([], tables)
+        self._loader.publish(self._version + 1, loads)
+        return PoolWarehouse(self._loader.spark, self._files.root)
+
+    def by_pool(self, query: Query, for_busy: Query | None = None) -> DataFrame:
+        """The result for all pools of a query in which no pool's rows depend on another's.
+
+        If it joins events by pool, pass ``for_busy``: a form of it that spreads each pool over many tasks.
+        """
+        return union_all(query(self.ordinary), (for_busy or query)(self.busy))
+
+
+def _newest_version(files: Folder) -> int:
+    names = (name for name in files.names_in("layouts") if name.endswith(".json"))
+    return max((int(name.removesuffix(".json")) for name in names), default=0)
 
-        with Scratch() as scratch:
-            counts = union_all(*(tables[name].select(POOL) for name in names)).groupBy(POOL).count()
-            # Each of these would fill over half a bucket, so there are fewer than two for each bucket.
-            is_busy = 2 * buckets * F.col("count") > counts.agg(F.sum("count")).scalar()
-            busy = F.broadcast(scratch.write(counts.where(is_busy).select(POOL)))
-            concurrently(spark, *(partial(write, name) for write in (write_ordinary, write_busy) for name in names))
-        files.publish_text(_LAYOUT, json.dumps({"buckets": buckets, "tables": names}))
-        return cls(spark, folder)
 
-    def by_pool(self, query: Callable[[Tables], DataFrame]) -> DataFrame:
-        """The result for all pools of a query in which no pool's rows depend on another's."""
-        return union_all(query(self.ordinary), query(self.busy))
+def _after(loads: list[Load], tables: Tables, end: int | None = None) -> Tables:
+    return BlockRange(tables, loads[-1].last_block + 1 if loads else None, end)
 
 
-def _catalog_name(root: str, name: str) -> str:
-    return f"{name}_{uuid.uuid5(uuid.NAMESPACE_URL, root).hex}"
+def _rows_by_pool(tables: Sequence[DataFrame]) -> DataFrame:
+    return union_all(*(rows.select(POOL) for rows in tables)).groupBy(POOL).count()
 
 
-def _open_buckets(spark: SparkSession, root: str, name: str, buckets: int) -> DataFrame:
-    """Spark learns of buckets only from its catalog, which need not outlive the session that wrote them."""
-    table, location = _catalog_name(root, name), f"{root}/ordinary/{name}".replace("'", r"\'")
-    layout = f"CLUSTERED BY ({POOL}) SORTED BY ({POOL}) INTO {buckets} BUCKETS"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({TABLES[name].ddl}) USING parquet {layout} LOCATION '{location}'")
-    return spark.table(table).select(*TABLES[name].columns)
+class _Loader(NamedTuple):
+    """Writes and reads the loads of one warehouse."""
+
+    spark: SparkSession
+    files: Folder
+    facts: list[str]
+    buckets: int
+    reorg_depth: int
+
+    @property
+    def names(self) -> list[str]:
+        return ["pool_keys", *self.facts]
+
+    def publish(self, version: int, loads: list[Load]) -> None:
+        """Readers see only the loads of a layout, so an unfinished one does no harm. A version is published once."""
+        layout = {"facts": self.facts, "buckets": self.buckets, "reorg_depth": self.reorg_depth, "loads": loads}
+        self.files.publish_text(f"layouts/{version}.json", json.dumps(layout))
+
+    def extend(self, loads: list[Load], tables: Tables) -> list[Load]:
+        """``loads``, and new ones for the rest of ``tables``. The first of all decides which pools are busy."""
+        name = uuid.uuid4().hex
+        path = self._path("busy", "pools", loads[0].name if loads else name)
+        if not loads:
+            counts = _rows_by_pool([tables[table] for table in self.names])
+            # Each of these would fill over half a bucket, so there are fewer than two for each bucket.
+            is_busy = 2 * self.buckets * F.col("count") > counts.agg(F.sum("count")).scalar()
+            counts.where(is_busy).select(POOL).write.parquet(path)
+        busy = F.broadcast(self.spark.read.schema(f"{POOL} string").parquet(path))
+
+        blocks = _after(loads, tables)["blocks"].selectExpr("block_number", f"{_STAMP} AS stamp")
+        tip = F.max(F.struct("block_number", "stamp"))
+        if not (head := blocks.agg(tip).first()[0]):
+            head = (loads[-1].last_block, loads[-1].stamp) if loads else (None, None)
+        elif settled := blocks.where(F.col("block_number") < head[0] - self.reorg_depth).agg(tip).first()[0]:
+            sizes = self._write(name, self._new_rows(loads, tables, settled[0] + 1), busy)
+            loads, name = [*loads, Load(name, *settled, *sizes)], uuid.uuid4().hex
+        return [*loads, Load(name, *head, *self._write(name, self._new_rows(loads, tables), busy))]
+
+    def read(self, side: str, table: str, loads: list[Load]) -> DataFrame:
+        spec = TABLES[table]
+        paths = (self._path(side, table, load.name) for load in loads)
+        return self.spark.read.schema(spec.ddl).parquet(*paths).select(*spec.columns)
+
+    def open_buckets(self, table: str, loads: list[Load]) -> DataFrame:
+        """Spark learns of buckets only from its catalog, which need not outlive the session that wrote them."""
+        name = f"{table}_{uuid.uuid5(uuid.NAMESPACE_URL, f'{self.files.root}/{loads[-1].name}').hex}"
+        location = f"{self.files.root}/ordinary/{table}".replace("'", r"\'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({TABLES[table].ddl}, load_id string) USING parquet"
+            f" PARTITIONED BY (load_id) CLUSTERED BY ({POOL}) SORTED BY ({POOL}) INTO {self.buckets} BUCKETS"
+            f" LOCATION '{location}'"
+        )
+        partitions = " ".join(f"PARTITION (load_id = '{load.name}')" for load in loads)
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+        return self.spark.table(name).select(*TABLES[table].columns)
+
+    def _path(self, side: str, table: str, load: str) -> str:
+        return f"{self.files.root}/{side}/{table}/load_id={load}"
+
+    def _new_rows(self, loads: list[Load], tables: Tables, end: int | None = None) -> dict[str, DataFrame]:
+        keys, events = tables["pool_keys"], _after(loads, tables, end)
+        if loads:
+            known = union_all(*(self.read(side, "pool_keys", loads) for side in ("ordinary", "busy")))
+            keys = keys.join(known, POOL, "left_anti")
+        return {"pool_keys": keys, **{table: events[table] for table in self.facts}}
+
+    def _write(self, name: str, new: dict[str, DataFrame], busy: DataFrame) -> tuple[int, int]:
+        """Write a load, and return its ``rows`` and ``heaviest``."""
+
+        def write_ordinary(table: str) -> None:
+            rows = new[table].join(busy, POOL, "left_anti").repartition(self.buckets, POOL)
+            writer = rows.write.format("parquet").bucketBy(self.buckets, POOL).sortBy(POOL)
+            # Spark writes buckets only to a table. This one is external, so its files outlive it.
+            writer.option("path", self._path("ordinary", table, name)).saveAsTable(f"{table}_{name}")
+            self.spark.sql(f"DROP TABLE {table}_{name}")
+
+        def write_busy(table: str) -> None:
+            new[table].join(busy, POOL, "left_semi").write.parquet(self._path("busy", table, name))
+
+        counts = _rows_by_pool(list(new.values())).join(busy.withColumn("is_busy", F.lit(True)), POOL, "left")
+        sizes = counts.selectExpr("coalesce(sum(count), 0)", "coalesce(max(IF(is_busy, 0, count)), 0)")
+        writes = (partial(write, table) for write in (write_ordinary, write_busy) for table in new)
+        return concurrently(self.spark, sizes.first, *writes)[0]
