@@ -18,7 +18,7 @@ from tests.support.expected_reports import DAY, HOUR, stated
 from tests.support.rows import Row, RowTables, group
 from tidebook.config import ZERO_ADDRESS, DEFAULT_CONTRACTS as CONTRACTS
 from tidebook.functions.keccak import hash_batch
-from tidebook.sources.schemas import MERGED_FACTS
+from tidebook.sources.schemas import MERGED_FACTS, ROLLUPS
 
 _ORDER_ROUTES = ("twamm_order_updates", "twamm_proceeds_withdrawals")
 _BOUNDS = ("lower_bound", "upper_bound")
@@ -385,6 +385,24 @@ def rollup_upsert_after_reorg(tables: RowTables) -> list[Row]:
     return _by_pool_id(list(table.values()), final)
 
 
+def repair_rollups_after_sync(tables: RowTables) -> list[Row]:
+    final, counts = _synced(tables), defaultdict(Counter)
+    for name, spec in ROLLUPS.items():
+        stored, due = (dict(group(getattr(reports, name)(chain), *spec.key)) for chain in (tables, final))
+        for key, (row,) in (stored | due).items():
+            if key in stored and key in due:
+                finding = "intact_rows" if stored[key] == due[key] else "wrong_rows"
+            else:
+                finding = "stale_rows" if key in stored else "missing_rows"
+            counts[name, row.hour // DAY][finding] += 1
+    nothing = dict.fromkeys(("intact_rows", "missing_rows", "stale_rows", "wrong_rows"), 0)
+    return [Row(nothing | dict(found), rollup_name=name, day=day) for (name, day), found in counts.items()]
+
+
+def warehouse_pool_states(tables: RowTables) -> list[Row]:
+    return stated("pool_states", _synced(tables))
+
+
 def whole_dump(tables: RowTables) -> RowTables:
     """The stored tables and the other seven fact tables, without the blocks beyond the backup's cursor."""
     others = {name: [row for row in tables["backup_other_events"] if row.route == name] for name in MERGED_FACTS}

@@ -7,11 +7,12 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidebook.analytics.pools import STATE_FACTS
 from tidebook.config import DEFAULT_CONTRACTS, Contracts, IndexerConfig
 from tidebook.ingest.abi import Event
 from tidebook.plans import backups, journal
@@ -20,11 +21,14 @@ from tidebook.plans.declared_events import Subscription, index_events
 from tidebook.plans.incentive_drop import DEFAULT_BUDGET, publish_drop
 from tidebook.plans.ingestion import first_pending_seq
 from tidebook.plans.operational import refresh_operational
+from tidebook.plans.repair import HAS_DRIFTED, repair_rollups, rollup_drift
 from tidebook.queries import catalog
 from tidebook.session import build_session
 from tidebook.sources.message_log import MessageLog
+from tidebook.sources.schemas import FACTS, POOL
 from tidebook.sources.store import DEFAULT_RETENTION, Store
 from tidebook.sources.tables import open_backup, open_tables, read_stream, read_table, register_views
+from tidebook.sources.warehouse import PoolWarehouse
 from tidebook.streaming.declared_events import DeclaredEvents
 from tidebook.streaming.indexer import Indexer, standard_views
 
@@ -81,6 +85,27 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
         refresh_analytical(tx, options.since, options.as_of)
 
 
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the days on which a stopped store's rollups disagree with its events, and rewrite only those."""
+    store = Store.existing(spark, options.store)
+    if options.dry_run:
+        found = rollup_drift(store.current, options.days)
+    else:
+        with store.transaction() as tx:
+            found = repair_rollups(tx, options.days)
+    for finding in found.where(HAS_DRIFTED).orderBy("rollup_name", "day").collect():
+        print(json.dumps(finding.asDict(), default=str))
+
+
+def _warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write fact tables bucketed by pool, or bring such a warehouse up to date."""
+    tables = open_tables(spark, options.tables)
+    if PoolWarehouse.exists(spark, options.output):
+        PoolWarehouse(spark, options.output).update(tables)
+    else:
+        PoolWarehouse.write(tables, options.output, options.facts, options.buckets)
+
+
 def _events(spark: SparkSession, options: argparse.Namespace) -> None:
     """Index further contract events from their declarations, each into a table of its own."""
     messages = read_table(spark, "stream_messages", options.messages, options.format)
@@ -150,10 +175,10 @@ def _parser() -> argparse.ArgumentParser:
 
     listing = "\n".join(f"{name}: {query.__doc__}" for name, query in sorted(catalog().items()))
     index, sync, refresh, export, leftovers, sql = map(command, (_index, _sync, _refresh, _export, _leftovers, _sql))
-    events, incentives, prune = map(command, (_events, _incentives, _prune))
+    events, incentives, prune, repair, warehouse = map(command, (_events, _incentives, _prune, _repair, _warehouse))
     query = command(_query, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
 
-    for each in (index, sync, refresh, export, leftovers, sql, events, incentives, prune):
+    for each in (index, sync, refresh, export, leftovers, sql, events, incentives, prune, repair):
         each.add_argument("--store", required=True, help="the store's folder")
     for each in (index, sync, sql, query, events):
         each.add_argument("--format", default="parquet", choices=("parquet", "json", "orc"))
@@ -185,10 +210,16 @@ def _parser() -> argparse.ArgumentParser:
     prune.add_argument("--depth", type=int, required=True, metavar="BLOCKS")
     refresh.add_argument("--since", type=_unix_time, metavar="TIME", help="the first hour to recompute (ISO 8601)")
     refresh.add_argument("--as-of", type=_unix_time, metavar="TIME", help="where the 24-hour statistics end")
+    repair.add_argument("--days", nargs="+", type=date.fromisoformat, metavar="DAY", help="check only these UTC days")
+    repair.add_argument("--dry-run", action="store_true", help="only list them, which a running store allows too")
+    pool_facts = [name for name, spec in FACTS.items() if POOL in spec.columns]
+    warehouse.add_argument("--output", required=True, help="the warehouse's folder")
+    warehouse.add_argument("--facts", nargs="+", default=STATE_FACTS, choices=pool_facts, help="of a new warehouse")
+    warehouse.add_argument("--buckets", type=int, metavar="COUNT", help="of a new warehouse")
     sql.add_argument("statement")
     query.add_argument("name", choices=catalog(), metavar="name")
-    for each in (query, incentives):
-        each.add_argument("--tables", required=True, help="a backup folder or, for reports and drops, a store")
+    for each in (query, incentives, warehouse):
+        each.add_argument("--tables", required=True, help="a backup folder or, unless messages are needed, a store")
     for each in (export, sql, query):
         each.add_argument("--output", required=each is export, help="a folder to write to, which must be new")
     return parser

@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidebook.analytics.pools import STATE_FACTS, colocated_pool_states, pool_states
 from tidebook.config import IndexerConfig
 from tidebook.ingest.messages import IS_DELIVERY, IS_HEAD
 from tidebook.operators.joins import union_all
 from tidebook.plans import journal, summaries
-from tidebook.plans.analytical import refresh_analytical, refresh_rollup
+from tidebook.plans.analytical import ROLLUP_QUERIES, refresh_analytical, refresh_rollup
 from tidebook.plans.backups import export, inventory, restore, sync
 from tidebook.plans.declared_events import event_fields, index_events, standard_subscriptions
 from tidebook.plans.incentive_drop import DEFAULT_BUDGET, publish_drop
 from tidebook.plans.ingestion import apply_messages, merge_pool_keys
 from tidebook.plans.operational import refresh_operational
-from tidebook.session import scratch_folder
+from tidebook.plans.repair import ROLLUP_FACTS, repair_rollups
+from tidebook.session import concurrently, scratch_folder
 from tidebook.sources.message_log import MessageLog
 from tidebook.sources.store import Store
 from tidebook.sources.tables import BEYOND_ALL_BLOCKS, Backup, BlockRange, head_seconds, open_backup, open_tables
+from tidebook.sources.warehouse import PoolWarehouse
 from tidebook.streaming.indexer import Indexer
 from tidebook.streaming.run_log import delivery_timings
 from tidebook.streaming.views import OperationalSnapshots, TickLiquidity
@@ -192,7 +197,7 @@ def refresh_analytical_full(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_analytical_since(spark: SparkSession, folder: str) -> DataFrame:
     """Build the rollups as of one period ago, refresh the last two periods, and return all their rows."""
-    tables = ("blocks", "pool_keys", "swaps", "position_updates", "position_fees_collected", "fees_accumulated")
+    tables = ("blocks", "pool_keys", *ROLLUP_FACTS)
     store = restore(Store.scratch(spark, "periodic"), Backup(spark, folder), tables, copy=True)
     now, period = head_seconds(store), IndexerConfig().refresh_seconds
     with store.transaction() as tx:
@@ -217,3 +222,25 @@ def rollup_upsert_after_reorg(spark: SparkSession, folder: str) -> DataFrame:
         apply_messages(tx, messages, IndexerConfig(routes=routes))
         recomputed = refresh_rollup(tx, rollup, since, keep_vanished=True)
     return summaries.by_pool_id(summaries.upsert_outcomes(rollup, store[rollup], earlier, recomputed, since), store)
+
+
+def repair_rollups_after_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Sync the stream without a refresh, mend the days of the rollups that it left wrong, and return the findings."""
+    backup = Backup(spark, folder)
+    store = restore(Store.scratch(spark, "repaired"), backup, ["blocks", "pool_keys", *ROLLUP_FACTS])
+    with store.transaction() as tx:
+        concurrently(spark, *(partial(refresh_rollup, tx, name) for name in ROLLUP_QUERIES))
+    with store.transaction() as tx:
+        apply_messages(tx, backup["stream_messages"], IndexerConfig(routes=ROLLUP_FACTS))
+    with store.transaction() as tx:
+        return repair_rollups(tx)
+
+
+def warehouse_pool_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Bucket the backup by pool, update that warehouse after the stream, and read every pool's state from it."""
+    backup = Backup(spark, folder)
+    store = restore(Store.scratch(spark, "warehoused"), backup, ["blocks", "pool_keys", *STATE_FACTS])
+    warehouse = PoolWarehouse.write(store.current, scratch_folder(spark, "warehouse"), STATE_FACTS)
+    with store.transaction() as tx:
+        apply_messages(tx, backup["stream_messages"], IndexerConfig(routes=STATE_FACTS))
+    return warehouse.update(store.current).by_pool(colocated_pool_states, for_busy=pool_states)
