@@ -14,6 +14,7 @@ from tests.llm.corpora import bag, frame, odd_documents, plan_of, with_clashes
 from tidebook.llm.chat_templates import DEFAULT_TEMPLATE, ChatTemplate
 from tidebook.llm.queries import chat_read_back, read_corpus_table
 from tidebook.llm.reply_trees import format_conversations, format_reply_trees
+from tidebook.session import Scratch
 
 MESSAGES = "tree_id string, message_id long, parent_id long, score double, role string, text string"
 OTHER_TEMPLATE = ChatTemplate("«start»", "«sep»", "«end»\n", trained_roles=("assistant", "tool"))
@@ -83,6 +84,18 @@ def test_the_best_branches_agree_with_walking_every_path(request, session, branc
     assert branches_of(request.getfixturevalue(session), messages, branches) == best_branches(messages, branches)
 
 
+def test_ids_are_not_broadcast_merely_because_their_files_are_small(spark, monkeypatch):
+    plans, write = [], Scratch.write
+    monkeypatch.setattr(Scratch, "write", lambda scratch, rows: plans.append(plan_of(rows)) or write(scratch, rows))
+    monkeypatch.setattr("tidebook.llm.reply_trees._MAX_BROADCAST_IDS", 0)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    replies = spark.range(1, 4).selectExpr("id div 9 AS tree_id", "id AS message_id", "id div 2 AS parent_id")
+    formatted = format_reply_trees(replies.selectExpr("*", "'user' AS role", "'' AS text", "message_id AS score"))
+    assert plans and not any("Broadcast" in plan for plan in (*plans, plan_of(formatted)))
+    assert [row.leaf_id for row in formatted.collect()] == [3]
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
+
+
 def test_repeated_messages_count_once_and_those_without_ids_not_at_all(spark):
     messages = [("t", 1, None, 0.0, "user", "hi"), ("t", 2, 1, 4.0, "assistant", "hello")]
     others = [("t", 2, 1, 9.0, "assistant", "howdy"), ("t", None, 1, 99.0, "user", "x"), (None, 1, None, 0.0, "", "")]

@@ -24,6 +24,8 @@ from tidebook.session import Scratch, freeing_shuffles, write_scratch
 _MESSAGE = ["tree_id", "message_id"]
 _SAID = ["role", "text"]
 _BRANCH = ["branch_rank", "leaf_id", "branch_score"]
+# Ids compress so well that the size of their files says little about the memory that a broadcast would take.
+_MAX_BROADCAST_IDS = 2**17
 
 
 def format_reply_trees(messages: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, branches: int = 1) -> DataFrame:
@@ -66,9 +68,13 @@ def _format_best(replies: DataFrame, contents: DataFrame, template: ChatTemplate
     """Both tables have each message once: ``replies`` with its parent and score, ``contents`` with role and text."""
     with Scratch() as scratch:
         replies = scratch.write(freeing_shuffles(replies))
+        # The passes now have a session of their own. Each grows with the messages, so none is broadcast.
+        replies.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         passes = _climb(replies, scratch)
         places = write_scratch(_unfold(_best_leaves(replies, passes, branches), passes))
         unchosen = write_scratch(replies.select(*_MESSAGE).join(places, _MESSAGE, "left_anti"))
+    if unchosen.count() > _MAX_BROADCAST_IDS:
+        unchosen = unchosen.hint("merge")
     chosen = contents.join(unchosen, _MESSAGE, "left_anti")
     return template.render(_place_texts(chosen, places), ["tree_id", *_BRANCH], "depth")
 
@@ -137,7 +143,7 @@ def _place_texts(chosen: DataFrame, places: DataFrame) -> DataFrame:
     uses = places.groupBy(*_MESSAGE).agg(F.collect_list(F.struct(*_BRANCH, "depth")).alias("places"))
     return (
         by_tree(chosen, "message")
-        .join(by_tree(uses, "use"), "tree_id")
+        .join(by_tree(uses, "use").hint("merge"), "tree_id")
         .selectExpr("tree_id", "inline(arrays_zip(message, use))")
         .selectExpr("tree_id", "message.role", "message.text", "inline(use.places)")
     )
