@@ -14,6 +14,7 @@ from tidebook.functions.prices import LOG_TICK, token0_per_liquidity, token1_per
 from tidebook.functions.times import HOUR, hour_of, shifted
 from tidebook.operators.joins import allows_broadcasts, is_broadcastable, lookup
 from tidebook.operators.ordered import BY_TICK, cumulative, running, total
+from tidebook.operators.shuffles import SHARD, packed, tasks_for, unpacked
 from tidebook.session import write_scratch
 from tidebook.sources.schemas import PAIR, POOL
 from tidebook.sources.tables import Tables, describe_pools, with_time
@@ -34,10 +35,11 @@ def pair_median_tick(tables: Tables, priced_blocks: DataFrame | None = None) ->
     The median is read off a histogram of ticks, so no task holds a pair's swaps. ``priced_blocks``, the
     blocks in which each pool has a priced swap, spares the first of two passes over the swaps.
     """
+    tables = {name: packed(tables[name]) for name in ("blocks", "pool_keys", "swaps")}
     swaps = priced_swaps(tables)
-    priced_blocks = swaps if priced_blocks is None else priced_blocks
+    priced_blocks = swaps if priced_blocks is None else packed(priced_blocks)
     last_blocks = priced_blocks.groupBy(POOL).agg(F.max("block_number").alias("block_number"))
-    pools = describe_pools(with_time(last_blocks, tables), tables, *PAIR)
+    pools = write_scratch(describe_pools(with_time(last_blocks, tables), tables, *PAIR))
     last_times = pools.groupBy(*PAIR).agg(F.max("block_time").alias("last_swap_time"))
     # The first block of each hour or the one before it rules out most swaps before their time is looked up.
     first_blocks = (
@@ -55,7 +57,7 @@ def pair_median_tick(tables: Tables, priced_blocks: DataFrame | None = None) ->
         .groupBy(*PAIR, "last_swap_time", F.col("tick_after").alias("tick"))
         .agg(F.count("*").alias("swaps"))
     )
-    return (
+    return unpacked(
         running(histogram, PAIR, BY_TICK, through=cumulative("swaps"), swap_count=total("swaps"))
         .where("2 * (through - swaps) <= swap_count AND swap_count <= 2 * through")
         .groupBy(*PAIR, "last_swap_time", "swap_count")
@@ -103,27 +105,34 @@ def _overlaps(reach: str) -> dict[str, Column]:
     }
 
 
-def depth_from_ticks(tables: Tables, ticks: DataFrame, medians: DataFrame) -> DataFrame:
+def depth_from_ticks(tables: Tables, ticks: DataFrame, medians: DataFrame, buckets: int = 1) -> DataFrame:
     """The tokens that each pool offers within each depth level of its pair's reference tick.
 
     Token1 lies below the price and token0 above it. Levels that the pool's fee swallows are left out.
+
+    Segments are shuffled before they are repeated for each level. The pools of a task agree in their
+    ``xxhash64`` modulo ``buckets``, so a table with that many buckets can take the rows as they are.
     """
+    tasks = tasks_for(ticks.sparkSession, tables["pool_keys"].count() * len(DEPTH_PERCENTS))
+    shards = buckets * math.ceil(tasks / buckets)
     fee_ticks = F.ceil(F.log1p(F.col("fee").cast("double") / float(FEE_SCALE)) / LOG_TICK)
-    pools = lookup(tables["pool_keys"], medians, PAIR, "left").select(
+    pools = lookup(packed(tables["pool_keys"]), packed(medians), PAIR, "left").select(
         POOL, fee_ticks.alias("fee_ticks"), F.col("reference_tick").cast("bigint").alias("reference")
     )
     below, above = F.expr("below_start < below_end"), F.expr("above_start < above_end")
     liquidity = F.col("liquidity").cast("double")
     token0 = liquidity * token0_per_liquidity(F.col("above_start"), F.col("above_end"), _LOG_SQRT_STEP)
     token1 = liquidity * token1_per_liquidity(F.col("below_start"), F.col("below_end"), _LOG_SQRT_STEP)
-    return (
-        lookup(liquidity_segments(ticks).where("liquidity != 0"), pools, [POOL])
+    return unpacked(
+        lookup(liquidity_segments(packed(ticks)).where("liquidity != 0"), pools, [POOL])
         .withColumns({"liquidity": liquidity, **_overlaps(str(_reach(DEPTH_PERCENTS[-1])))})
         .where(below | above)
+        .withColumn(SHARD, F.pmod(F.xxhash64(POOL), F.lit(shards)).cast("int"))
+        .repartitionById(shards, SHARD)
         .select("*", _levels())
         .withColumns(_overlaps("reach"))
         .where(F.expr("fee_ticks < reach") & (below | above))
-        .groupBy(POOL, "depth_level", "depth_percent", F.isnotnull("reference").alias("has_reference_price"))
+        .groupBy(SHARD, POOL, "depth_level", "depth_percent", F.isnotnull("reference").alias("has_reference_price"))
         .agg(
             F.sum(F.when(above, token0).otherwise(0.0)).alias("depth0"),
             F.sum(F.when(below, token1).otherwise(0.0)).alias("depth1"),

@@ -5,34 +5,50 @@ Rounding is per event, as on the chain, so it is done here, before anything is s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.amounts import fee_on, fee_withheld
 from tidebook.functions.sides import SIDES, each_side, input_side, on_input_side
-from tidebook.operators.joins import union_all
+from tidebook.operators.joins import SALT, union_all
+from tidebook.operators.shuffles import SHARD
 from tidebook.sources.schemas import PAIR, POOL
-from tidebook.sources.tables import Tables, facts_with_pool
+from tidebook.sources.tables import Tables, describe_pools, facts_with_pool, grouped_by_pool_and_block
+
+
+def _swap_fees() -> Column:
+    return fee_on(on_input_side("delta"), F.col("fee"))
+
+
+def _with_withheld_fee(delta: Column) -> Column:
+    return delta + fee_withheld(delta, F.col("fee"))
 
 
 def swap_inputs(tables: Tables) -> DataFrame:
     """Each swap's input ``side`` and ``token``, the ``volume`` paid in, and the ``fees`` taken from it."""
-    volume = on_input_side("delta")
     return facts_with_pool(tables, "swaps", *PAIR, "fee").select(
         *(POOL, *PAIR, "block_number", "delta0", "delta1", "liquidity_after"),
         input_side().alias("side"),
         on_input_side("token").alias("token"),
-        volume.alias("volume"),
-        fee_on(volume, F.col("fee")).alias("fees"),
+        on_input_side("delta").alias("volume"),
+        _swap_fees().alias("fees"),
         F.lit(1).alias("swap_count"),
     )
 
 
 def swap_totals(tables: Tables) -> DataFrame:
-    """All that the rollups need to know of the swaps, summed by pool, block and input token."""
-    sums = (F.sum(name).alias(name) for name in ("volume", "fees", "swap_count", "delta0", "delta1"))
-    is_priced = F.expr("any(liquidity_after != 0) AS is_priced")
-    return swap_inputs(tables).groupBy(POOL, *PAIR, "block_number", "token").agg(*sums, is_priced)
+    """All that the rollups need to know of the swaps, summed by pool, block and input side, and sorted by pool.
+
+    The sums have the input side of their swaps. ``fees`` is null for a lone swap, as it follows from the rest.
+    """
+    swaps = tables["swaps"].withColumn("is_priced", F.expr("liquidity_after != 0"))
+    totals = grouped_by_pool_and_block(swaps, tables, "swaps", input_side().alias("side")).agg(
+        F.expr("any(is_priced) AS is_priced"),
+        F.count("*").alias("swap_count"),
+        *(F.sum(name).alias(name) for name in ("delta0", "delta1")),
+        F.when(F.count("*") > 1, F.sum(_swap_fees())).alias("fees"),
+    )
+    return totals.drop(SALT, "side").sortWithinPartitions(POOL, "block_number")
 
 
 def donated_fees(tables: Tables) -> DataFrame:
@@ -47,28 +63,32 @@ def donated_fees(tables: Tables) -> DataFrame:
 
 def withdrawal_revenue(tables: Tables) -> DataFrame:
     """The protocol's ``revenue`` by ``token``: the pool's fee on what is withdrawn, rounded up."""
+    return revenue_of(facts_with_pool(tables, "position_updates", *PAIR, "fee"), POOL, "block_number")
+
+
+def revenue_of(updates: DataFrame, *kept: str) -> DataFrame:
+    """:func:`withdrawal_revenue` for rows that have their pool's tokens. Those without a ``fee`` give none."""
     return (
-        facts_with_pool(tables, "position_updates", *PAIR, "fee")
-        .where("delta0 < 0 OR delta1 < 0")
-        .select(POOL, "block_number", "fee", each_side("token", "delta"))
+        updates.where("delta0 < 0 OR delta1 < 0")
+        .select(*kept, "fee", each_side("token", "delta"))
         .where("delta < 0 AND fee != 0")
-        .select(POOL, "block_number", "token", fee_withheld(0 - F.col("delta"), F.col("fee")).alias("revenue"))
+        .select(*kept, "token", fee_withheld(0 - F.col("delta"), F.col("fee")).alias("revenue"))
     )
 
 
-def holding_changes(tables: Tables, swaps: DataFrame | None = None) -> DataFrame:
+def holding_changes(tables: Tables) -> DataFrame:
     """How each event changed the tokens locked in its pool, as ``delta0`` and ``delta1``, and its ``source``.
 
     A withdrawal is recorded net of the fee, which leaves the pool too. Here that fee is rounded
-    toward zero, while :func:`withdrawal_revenue` rounds it up. ``swaps`` may be their :func:`swap_totals`.
+    toward zero, while :func:`withdrawal_revenue` rounds it up.
     """
     key = (POOL, "block_number")
     is_withdrawal = F.col("liquidity_delta") < 0
     deltas = {f"delta{side}": F.col(f"delta{side}") for side in SIDES}
     withdrawals = facts_with_pool(tables, "position_updates", "fee").where(is_withdrawal)
-    withdrawn = ((delta + fee_withheld(delta, F.col("fee"))).alias(name) for name, delta in deltas.items())
+    withdrawn = (_with_withheld_fee(delta).alias(name) for name, delta in deltas.items())
     sources = {
-        "swaps": (tables["swaps"] if swaps is None else swaps).select(*key, *deltas),
+        "swaps": tables["swaps"].select(*key, *deltas),
         "deposits": tables["position_updates"].where(~is_withdrawal).select(*key, *deltas),
         "withdrawals": withdrawals.select(*key, *withdrawn),
         "collections": tables["position_fees_collected"].selectExpr(
@@ -77,3 +97,47 @@ def holding_changes(tables: Tables, swaps: DataFrame | None = None) -> DataFrame
         "donations": tables["fees_accumulated"].selectExpr(*key, "amount0 AS delta0", "amount1 AS delta1"),
     }
     return union_all(*(changes.withColumn("source", F.lit(source)) for source, changes in sources.items()))
+
+
+def ledger_entries(tables: Tables, totals: DataFrame) -> DataFrame:
+    """The :func:`swap_totals` and the other events that move tokens, each with its pair, ``source`` and deltas.
+
+    Swaps and position updates also have their pool's ``fee``, and only swaps have a ``swap_count``.
+    """
+    key = (POOL, *PAIR, "block_number")
+    update = "CASE WHEN liquidity_delta < 0 THEN 'withdrawals' WHEN liquidity_delta >= 0 THEN 'deposits' END AS source"
+    return union_all(
+        totals.withColumn("source", F.lit("swaps")),
+        facts_with_pool(tables, "position_updates", *PAIR, "fee").selectExpr(*key, update, "delta0", "delta1", "fee"),
+        describe_pools(tables["position_fees_collected"], tables, *PAIR).selectExpr(
+            *key, "'collections' AS source", "0 - delta0 AS delta0", "0 - delta1 AS delta1"
+        ),
+        facts_with_pool(tables, "fees_accumulated", *PAIR).selectExpr(
+            *key, "'donations' AS source", "amount0 AS delta0", "amount1 AS delta1"
+        ),
+    )
+
+
+def ledger_volume(ledger: DataFrame) -> DataFrame:
+    """:func:`swap_inputs` and :func:`donated_fees` from a ledger, without a union that would hide its shards."""
+    paid = {
+        "side": F.when(F.col("source") == "swaps", input_side()),
+        "fees": F.when(F.col("swap_count") == 1, _swap_fees()).otherwise(F.col("fees")),
+    }
+    measures = {
+        "volume": "IF(side = {0}, delta{0}, NULL)",
+        "fees": "CASE WHEN side = {0} THEN fees WHEN source = 'donations' AND delta{0} > 0 THEN delta{0} END",
+        "swap_count": "IF(side = {0}, swap_count, NULL)",
+    }
+    by_side = {f"{name}{side}": F.expr(value.format(side)) for name, value in measures.items() for side in SIDES}
+    sides = ledger.withColumns(paid).withColumns(by_side).select(SHARD, POOL, "hour", each_side("token", *measures))
+    return sides.where("swap_count IS NOT NULL OR fees IS NOT NULL")
+
+
+def ledger_holdings(ledger: DataFrame) -> DataFrame:
+    """:func:`holding_changes` from a ledger."""
+
+    def change(name: str) -> Column:
+        return F.when(F.col("source") == "withdrawals", _with_withheld_fee(F.col(name))).otherwise(F.col(name))
+
+    return ledger.where("source IS NOT NULL").withColumns({name: change(name) for name in ("delta0", "delta1")})

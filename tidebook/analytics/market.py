@@ -15,6 +15,7 @@ from tidebook.functions.sides import SIDES, each_side
 from tidebook.functions.times import DAY, HOUR, period_number, time_at
 from tidebook.operators.joins import lookup, union_all
 from tidebook.operators.ranges import nodes_around, nodes_covering
+from tidebook.operators.shuffles import packed, unpacked
 from tidebook.session import materialize
 from tidebook.sources.schemas import PAIR, POOL
 from tidebook.sources.tables import Tables, blocks_since, describe_pools, head_seconds, with_hour
@@ -45,12 +46,13 @@ def pool_stats_from_rollups(
     if tvl_totals is not None:
         locked = union_all(locked.drop("delta"), tvl_totals)
     by_token = (
-        union_all(volume.where(is_recent), locked)
+        packed(union_all(volume.where(is_recent), locked))
         .groupBy(POOL, "token")
         .agg(*(F.sum(measure).alias(measure) for measure in columns))
     )
-    return (
-        pool_keys.join(by_token, POOL, "left")
+    return unpacked(
+        packed(pool_keys)
+        .join(by_token, POOL, "left")
         .groupBy(POOL)
         .agg(
             *(
@@ -79,8 +81,9 @@ def volatility_from_prices(prices: DataFrame, now: int) -> DataFrame:
     counts the remaining prices, which is one more than the returns between them.
     """
     hours = Window.partitionBy(*PAIR).orderBy("hour")
-    return (
-        prices.where(F.col("hour").between(time_at(now - VOLATILITY_WINDOW), time_at(now)))
+    return unpacked(
+        packed(prices)
+        .where(F.col("hour").between(time_at(now - VOLATILITY_WINDOW), time_at(now)))
         .select(
             *PAIR,
             F.row_number().over(hours).alias("place"),

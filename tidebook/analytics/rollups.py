@@ -1,7 +1,7 @@
 """The four hourly rollups, and the daily and trailing series that follow from the same flows.
 
 Windows in this module run over one row for each hour or day of a key, so the calendar bounds them.
-A rollup that is given ``totals``, the result of ``flows.swap_totals``, does not read the swaps itself.
+A rollup that is given the ``ledger`` of its tables (see ``ledger.open_ledger``) is summed from that, without a shuffle.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from tidebook.functions.digits import sum_products
 from tidebook.functions.sides import SIDES, each_side
 from tidebook.functions.times import HOUR, day_of
 from tidebook.operators.joins import union_all
+from tidebook.operators.shuffles import SHARD
 from tidebook.sources.schemas import PAIR, POOL
 from tidebook.sources.tables import Tables, describe_pools, facts_with_pool, head_time, with_day, with_hour
 
@@ -25,28 +26,44 @@ def _sums(*names: str) -> list[Column]:
     return [or_zero(F.sum(name)).alias(name) for name in names]
 
 
-def hourly_volume_by_token(tables: Tables, totals: DataFrame | None = None) -> DataFrame:
+def _shard_of(rows: DataFrame) -> list[str]:
+    return [SHARD] if SHARD in rows.columns else []
+
+
+def _by_token(contributions: DataFrame, *measures: str) -> DataFrame:
+    return contributions.groupBy(*_shard_of(contributions), POOL, "hour", "token").agg(*_sums(*measures)).drop(SHARD)
+
+
+def hourly_volume_by_token(tables: Tables, ledger: DataFrame | None = None) -> DataFrame:
     """Swap volume, fees and swap count by pool, hour and input token. Donated fees count as fees."""
-    swaps = flows.swap_inputs(tables) if totals is None else totals
-    contributions = with_hour(union_all(swaps, flows.donated_fees(tables)), tables)
-    return contributions.groupBy(POOL, "hour", "token").agg(*_sums("volume", "fees", "swap_count"))
+    if ledger is None:
+        contributions = with_hour(union_all(flows.swap_inputs(tables), flows.donated_fees(tables)), tables)
+    else:
+        contributions = flows.ledger_volume(ledger)
+    return _by_token(contributions, "volume", "fees", "swap_count")
 
 
-def hourly_revenue_by_token(tables: Tables) -> DataFrame:
+def hourly_revenue_by_token(tables: Tables, ledger: DataFrame | None = None) -> DataFrame:
     """Protocol revenue from liquidity withdrawals by pool, hour and token."""
-    return with_hour(flows.withdrawal_revenue(tables), tables).groupBy(POOL, "hour", "token").agg(*_sums("revenue"))
+    if ledger is None:
+        return _by_token(with_hour(flows.withdrawal_revenue(tables), tables), "revenue")
+    return _by_token(flows.revenue_of(ledger.where("swap_count IS NULL"), SHARD, POOL, "hour"), "revenue")
 
 
-def tvl_delta_by_token(tables: Tables, period: Column, totals: DataFrame | None = None) -> DataFrame:
+def tvl_delta_by_token(tables: Tables, period: Column) -> DataFrame:
     """The change of both tokens locked in a pool, by ``period``: an expression of ``hour`` that takes its name."""
-    changes = with_hour(flows.holding_changes(tables, totals), tables)
+    changes = with_hour(flows.holding_changes(tables), tables)
     sums = changes.groupBy(POOL, period.alias("hour")).agg(*_sums("delta0", "delta1"))
     return describe_pools(sums, tables, *PAIR).select(POOL, "hour", each_side("token", "delta"))
 
 
-def hourly_tvl_delta_by_token(tables: Tables, totals: DataFrame | None = None) -> DataFrame:
+def hourly_tvl_delta_by_token(tables: Tables, ledger: DataFrame | None = None) -> DataFrame:
     """The change of both tokens locked in a pool, for each hour in which the pool had an event."""
-    return tvl_delta_by_token(tables, F.col("hour"), totals)
+    # A ledger adds up the copies of a repeated pool key. They must show as repeated rows, which a refresh rejects.
+    if ledger is None or not tables["pool_keys"].groupBy(F.xxhash64(POOL)).count().where("count > 1").isEmpty():
+        return tvl_delta_by_token(tables, F.col("hour"))
+    sums = flows.ledger_holdings(ledger).groupBy(SHARD, POOL, *PAIR, "hour").agg(*_sums("delta0", "delta1"))
+    return sums.select(POOL, "hour", each_side("token", "delta"))
 
 
 def hourly_tvl_flows(tables: Tables) -> DataFrame:
@@ -55,11 +72,13 @@ def hourly_tvl_flows(tables: Tables) -> DataFrame:
     return changes.groupBy(POOL, "hour", "source").agg(*_sums("delta0", "delta1"), F.count("*").alias("event_count"))
 
 
-def block_pair_deltas(tables: Tables, totals: DataFrame | None = None) -> DataFrame:
+def block_pair_deltas(tables: Tables, ledger: DataFrame | None = None) -> DataFrame:
     """The net amounts that each block's swaps moved in all pools of a pair."""
-    if totals is None:
-        totals = facts_with_pool(tables, "swaps", *PAIR).withColumn("swap_count", F.lit(1))
-    by_block = with_hour(totals, tables).groupBy(*PAIR, "hour", "block_number")
+    if ledger is None:
+        swaps = with_hour(facts_with_pool(tables, "swaps", *PAIR).withColumn("swap_count", F.lit(1)), tables)
+    else:
+        swaps = ledger.where("source = 'swaps'")
+    by_block = swaps.groupBy(*_shard_of(swaps), *PAIR, "hour", "block_number")
     return by_block.agg(*_sums("delta0", "delta1", "swap_count"))
 
 
@@ -71,11 +90,11 @@ def prices_from_block_deltas(block_deltas: DataFrame) -> DataFrame:
     """
     sums = sum_products(
         block_deltas.where(_HAS_PRICE),
-        by=[*PAIR, "hour"],
+        by=[*_shard_of(block_deltas), *PAIR, "hour"],
         products={"k_volume": ("delta0", "delta1"), "total": ("delta1", "delta1")},
         plain_sums=["swap_count"],
     )
-    return sums.withColumn("price", F.expr("double(total) / double(k_volume)"))
+    return sums.drop(SHARD).withColumn("price", F.expr("double(total) / double(k_volume)"))
 
 
 def rounded_prices(block_deltas: DataFrame) -> DataFrame:
@@ -84,9 +103,9 @@ def rounded_prices(block_deltas: DataFrame) -> DataFrame:
     return block_deltas.where(_HAS_PRICE).groupBy(*PAIR, "hour").agg(F.expr(price))
 
 
-def hourly_price_data(tables: Tables, totals: DataFrame | None = None) -> DataFrame:
+def hourly_price_data(tables: Tables, ledger: DataFrame | None = None) -> DataFrame:
     """The hourly volume-weighted price of every pair."""
-    return prices_from_block_deltas(block_pair_deltas(tables, totals))
+    return prices_from_block_deltas(block_pair_deltas(tables, ledger))
 
 
 def daily_pool_tvl(tables: Tables) -> DataFrame:

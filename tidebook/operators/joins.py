@@ -14,6 +14,7 @@ from tidebook.session import shuffle_partitions
 # The busiest keys are looked for in this share of the rows. The sample only decides how rows are spread.
 _CENSUS_FRACTION = 0.02
 MAX_BROADCAST_BYTES = 16 * 2**20
+SALT = "_salt"
 
 
 def _key_hash(on: Sequence[str]) -> str:
@@ -69,11 +70,22 @@ def spread_lookup(
     """The join of :func:`salted_lookup`, for ``salts`` that are known from :func:`hot_key_salts`."""
     if not salts:
         return lookup(rows, table, on, how)
+    return lookup(*with_salts(rows, table, on, spread_by, salts), [*on, SALT], how).drop(SALT)
+
+
+def with_salts(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], salts: dict[int, int]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of :func:`spread_lookup`: each row with one of its key's salts, and the table with all of them."""
+    count = salt_count(on, salts)
+    salted = rows.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {count}) AS {SALT}")
+    return salted, table.selectExpr("*", f"explode(sequence(0, {count} - 1)) AS {SALT}")
+
+
+def salt_count(on: Sequence[str], salts: dict[int, int]) -> str:
+    """SQL for the number of pieces that :func:`hot_key_salts` has given a row's key."""
     cases = " ".join(f"WHEN {key_hash}L THEN {count}" for key_hash, count in salts.items())
-    salt_count = f"CASE {_key_hash(on)} {cases} ELSE 1 END"
-    salted = rows.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {salt_count}) AS _salt")
-    repeated = table.selectExpr("*", f"explode(sequence(0, {salt_count} - 1)) AS _salt")
-    return lookup(salted, repeated, [*on, "_salt"], how).drop("_salt")
+    return f"CASE {_key_hash(on)} {cases} ELSE 1 END" if salts else "1"
 
 
 def measured_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

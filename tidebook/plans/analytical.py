@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from tidebook.analytics import flows, rollups
 from tidebook.analytics.depth import depth_from_ticks, pair_median_tick
+from tidebook.analytics.ledger import open_ledger
 from tidebook.analytics.market import VOLATILITY_WINDOW, pool_stats_from_rollups, volatility_from_prices
 from tidebook.analytics.ticks import tick_liquidity
 from tidebook.functions.amounts import negate
 from tidebook.functions.times import DAY, HOUR, time_at
 from tidebook.operators.joins import lookup, union_all
+from tidebook.operators.shuffles import SHARD, packed, unpacked
 from tidebook.plans.validation import require_unique_keys
 from tidebook.session import concurrently
 from tidebook.sources.schemas import PAIR, POOL, REFERENCE_PRICES, TABLES
 from tidebook.sources.store import Transaction, Version
-from tidebook.sources.tables import BlockRange, SharedTables, Tables, first_block_at, head_seconds, with_hour
+from tidebook.sources.tables import BlockRange, Tables, first_block_at, head_seconds, with_hour
 
 ROLLUP_QUERIES = {
     "hourly_volume_by_token": rollups.hourly_volume_by_token,
@@ -27,6 +29,12 @@ ROLLUP_QUERIES = {
     "hourly_tvl_delta_by_token": rollups.hourly_tvl_delta_by_token,
 }
 TVL_ROLLUP = "hourly_tvl_delta_by_token"
+_PRICED = (POOL, *PAIR, "block_number", "hour")
+
+
+def rollup_from(version: Version, name: str, chain: Tables, ledger: DataFrame) -> DataFrame:
+    """A rollup from the ledger of ``chain``, whose shards let a store write it without another shuffle."""
+    return version.with_partition(name, ROLLUP_QUERIES[name](chain, ledger))
 
 
 def refresh_rollup(tx: Transaction, name: str, since: int | None = None, keep_vanished: bool = False) -> DataFrame:
@@ -67,33 +75,29 @@ def refresh_analytical(
     """
     first_hour, before = _first_hour(tx, since, *ROLLUP_QUERIES), tx.frozen()
     end = None if until is None else first_block_at(tx, until + 1)
-    chain, history = SharedTables(_chain_from(tx, first_hour, end)), BlockRange(tx, end=end)
-    head, totals = concurrently(
-        tx.spark,
-        lambda: head_seconds(chain) or head_seconds(history),
-        lambda: tx.set_aside("swap_totals", flows.swap_totals(chain)),
-    )
+    chain, history = _chain_from(tx, first_hour, end), BlockRange(tx, end=end)
+    head = head_seconds(chain) or head_seconds(history)
     rewritten: dict[str, DataFrame] = {}
 
-    def refresh(name: str, *inputs: DataFrame) -> None:
-        rewritten[name] = _replace_hours(tx, name, ROLLUP_QUERIES[name](chain, *inputs), first_hour)
+    def refresh(name: str) -> None:
+        rewritten[name] = _replace_hours(tx, name, rollup_from(tx, name, chain, ledger), first_hour)
 
     def publish(name: str, rows: DataFrame) -> None:
         tx.replace(name, rows)
         rewritten[name] = tx[name]
 
     def locked_value() -> None:
-        refresh(TVL_ROLLUP, totals)
+        refresh(TVL_ROLLUP)
         _adjust_tvl_totals(tx, before, first_hour)
 
     def pool_stats() -> None:
-        concurrently(tx.spark, locked_value, partial(refresh, "hourly_volume_by_token", totals))
+        concurrently(tx.spark, locked_value, partial(refresh, "hourly_volume_by_token"))
         now = head if as_of is None else as_of
         volume, tvl = (tx.read(name, now - DAY) for name in ("hourly_volume_by_token", TVL_ROLLUP))
         publish("last_24h_pool_stats", pool_stats_from_rollups(tx["pool_keys"], volume, tvl, now, tx["tvl_totals"]))
 
     def volatility() -> None:
-        refresh("hourly_price_data", totals)
+        refresh("hourly_price_data")
         week = tx.read("hourly_price_data", head - VOLATILITY_WINDOW)
         publish("realized_volatility", volatility_from_prices(week, head))
 
@@ -101,9 +105,11 @@ def refresh_analytical(
         concurrently(tx.spark, pool_stats, volatility, partial(refresh, "hourly_revenue_by_token"))
         require_unique_keys(rewritten, rewritten)
 
-    priced, liquidity = with_hour(totals.where("is_priced"), chain), tick_liquidity(history) if ticks is None else ticks
-    depth = partial(_refresh_depth, tx, before, liquidity, priced, first_hour, end)
-    concurrently(tx.spark, depth, rollups_and_statistics)
+    liquidity = tick_liquidity(history) if ticks is None else ticks
+    with open_ledger(chain, partial(tx.set_aside, "swap_totals")) as ledger:
+        priced = ledger.where("is_priced").select(SHARD, *_PRICED)
+        depth = partial(_refresh_depth, tx, before, liquidity, priced, first_hour, end)
+        concurrently(tx.spark, depth, rollups_and_statistics)
     return first_hour
 
 
@@ -145,7 +151,8 @@ def shift_tvl_totals(tx: Transaction, replaced: DataFrame, successors: DataFrame
 
 
 def _summed_deltas(*deltas: DataFrame) -> DataFrame:
-    return union_all(*deltas).groupBy(POOL, "token").agg(F.sum("delta").alias("delta")).where("delta != 0")
+    sums = packed(union_all(*deltas)).groupBy(POOL, "token").agg(F.sum("delta").alias("delta"))
+    return unpacked(sums.where("delta != 0"))
 
 
 def _refresh_depth(
@@ -156,8 +163,9 @@ def _refresh_depth(
     if _first_hour(tx, first_hour, *REFERENCE_PRICES, name) is None:
         if first_hour is not None:
             # The rollups were built without the reference prices, which now need all history once.
-            priced = with_hour(flows.swap_totals(history).where("is_priced"), history)
-        tx.replace(name, depth_from_ticks(tx, ticks, _build_reference_ticks(tx, history, priced)))
+            priced = with_hour(flows.swap_totals(history).where("is_priced"), history).select(*_PRICED)
+        depths = depth_from_ticks(tx, ticks, _build_reference_ticks(tx, history, priced), tx.buckets(name))
+        tx.replace(name, tx.with_partition(name, depths))
         rewritten = tx[name]
     else:
         repriced = _update_reference_ticks(tx, priced, first_hour, end)
@@ -169,11 +177,15 @@ def _refresh_depth(
     require_unique_keys({name: rewritten}, [name])
 
 
+def _priced_hours(priced: DataFrame) -> DataFrame:
+    return priced.drop(POOL, "block_number").distinct()
+
+
 def _build_reference_ticks(tx: Transaction, history: Tables, priced: DataFrame) -> DataFrame:
     hours, ticks = REFERENCE_PRICES
     concurrently(
         tx.spark,
-        lambda: tx.replace(hours, priced.select(*PAIR, "hour").distinct()),
+        lambda: tx.replace(hours, _priced_hours(priced)),
         lambda: tx.replace(ticks, pair_median_tick(history, priced)),
     )
     return tx[ticks]
@@ -186,7 +198,7 @@ def _update_reference_ticks(tx: Transaction, priced: DataFrame, first_hour: int,
     is the list of priced hours consulted, and swaps are read from the hour before that pair's last.
     """
     hours, ticks = REFERENCE_PRICES
-    trading = _replace_hours(tx, hours, priced.select(*PAIR, "hour").distinct(), first_hour).select(*PAIR).distinct()
+    trading = _replace_hours(tx, hours, _priced_hours(priced), first_hour).select(*PAIR).distinct()
     bereft = tx[ticks].where(F.col("last_swap_time") >= time_at(first_hour)).select(*PAIR).subtract(trading)
     earliest = first_hour
     if not bereft.isEmpty():

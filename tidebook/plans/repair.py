@@ -7,7 +7,8 @@ partitioned by day. So checking some days opens the files of no others, and a re
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -15,14 +16,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.analytics.flows import swap_totals
+from tidebook.analytics.ledger import open_ledger
 from tidebook.functions.times import day_of
 from tidebook.operators.joins import union_all
-from tidebook.plans.analytical import ROLLUP_QUERIES, TVL_ROLLUP, shift_tvl_totals
+from tidebook.plans.analytical import ROLLUP_QUERIES, TVL_ROLLUP, rollup_from, shift_tvl_totals
 from tidebook.session import concurrently, write_scratch
 from tidebook.sources.schemas import ROLLUPS
 from tidebook.sources.store import Transaction, Version
-from tidebook.sources.tables import SharedTables, Tables
+from tidebook.sources.tables import Tables
 
 ROLLUP_FACTS = ("swaps", "position_updates", "position_fees_collected", "fees_accumulated")
 HAS_DRIFTED = "missing_rows + stale_rows + wrong_rows > 0"
@@ -34,8 +35,9 @@ def rollup_drift(version: Version, days: Collection[date] | None = None) -> Data
     For each ``rollup_name`` and ``day``, every key counts once: among the ``intact_rows``, the ``missing_rows`` that
     are not stored, the ``stale_rows`` that no event accounts for, or the ``wrong_rows`` that differ or are repeated.
     """
-    recomputed = _recompute(version, days, write_scratch)
-    return union_all(*(_drift(name, _on_days(version, name, days), rows) for name, rows in recomputed.items()))
+    with _recompute(version, days, write_scratch) as recomputed:
+        drifts = (_drift(name, _on_days(version, name, days), rows) for name, rows in recomputed.items())
+        return write_scratch(union_all(*drifts))
 
 
 def repair_rollups(tx: Transaction, days: Collection[date] | None = None) -> DataFrame:
@@ -46,8 +48,9 @@ def repair_rollups(tx: Transaction, days: Collection[date] | None = None) -> Dat
     """
     if days is not None and (unbuilt := [name for name in ROLLUPS if name not in tx]):
         raise ValueError(f"{', '.join(unbuilt)} must first be built for all days")
-    before, recomputed = tx.frozen(), _recompute(tx, days, partial(tx.set_aside, "swap_totals"))
-    staged = concurrently(tx.spark, *(partial(tx.stage, name, rows) for name, rows in recomputed.items()))
+    before = tx.frozen()
+    with _recompute(tx, days, partial(tx.set_aside, "swap_totals")) as recomputed:
+        staged = concurrently(tx.spark, *(partial(tx.stage, name, rows) for name, rows in recomputed.items()))
     drifts = (_drift(each.name, _on_days(before, each.name, days), each.rows) for each in staged)
     found = write_scratch(union_all(*drifts))
     drifted = found.where(HAS_DRIFTED).selectExpr("rollup_name", "string(day)").collect()
@@ -73,16 +76,14 @@ def _chain_on(version: Version, days: Collection[date]) -> Tables:
     return {"blocks": blocks, "pool_keys": version["pool_keys"], **facts}
 
 
+@contextmanager
 def _recompute(
     version: Version, days: Collection[date] | None, set_aside: Callable[[DataFrame], DataFrame]
-) -> dict[str, DataFrame]:
-    """The rollups as they should be, from one pass over the swaps."""
-    chain = SharedTables(version if days is None else _chain_on(version, days))
-    totals = set_aside(swap_totals(chain))
-    return {
-        name: query(chain) if name == "hourly_revenue_by_token" else query(chain, totals)
-        for name, query in ROLLUP_QUERIES.items()
-    }
+) -> Iterator[dict[str, DataFrame]]:
+    """The rollups as they should be, from one ledger of the events."""
+    chain = version if days is None else _chain_on(version, days)
+    with open_ledger(chain, set_aside) as ledger:
+        yield {name: rollup_from(version, name, chain, ledger) for name in ROLLUP_QUERIES}
 
 
 def _drift(name: str, stored: DataFrame, recomputed: DataFrame) -> DataFrame:

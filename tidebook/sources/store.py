@@ -121,6 +121,10 @@ class Version:
         value = F.coalesce(self._partition(name).cast("string"), F.lit(_NULL_PARTITION))
         return {row[0] for row in keys.select(value).distinct().collect()}
 
+    def with_partition(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add a table's partition column to rows that are already gathered by it, so that they are written as such."""
+        return rows.withColumn(self.spec(name).partition_column, self._partition(name))
+
     def may_hold(self, name: str, start: int) -> bool:
         """False if the manifest alone shows that a table has no rows from ``start`` on."""
         return bool(self._parts_from(name, start))

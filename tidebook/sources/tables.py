@@ -7,11 +7,12 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import Any, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.times import day_of, hour_of, time_at
 from tidebook.operators.joins import (
+    SALT,
     allows_broadcasts,
     hot_key_salts,
     is_broadcastable,
@@ -19,10 +20,22 @@ from tidebook.operators.joins import (
     salted_lookup,
     spread_lookup,
     union_all,
+    with_salts,
 )
+from tidebook.operators.shuffles import side_by_side, tasks_for
 from tidebook.session import materialize
 from tidebook.sources.files import Folder
-from tidebook.sources.schemas import CHAIN_TABLES, DUMP_TABLES, EVENT_KEY, FACTS, MERGED_FACTS, POOL, POSITION, TABLES
+from tidebook.sources.schemas import (
+    CHAIN_TABLES,
+    DUMP_TABLES,
+    EVENT_KEY,
+    FACTS,
+    MERGED_FACTS,
+    PAIR,
+    POOL,
+    POSITION,
+    TABLES,
+)
 from tidebook.sources.store import Store, Version
 
 # Without a limit, a backlog of any size would be a single all-or-nothing batch.
@@ -226,6 +239,18 @@ def facts_with_pool(tables: Tables, name: str, *columns: str) -> DataFrame:
     return spread_lookup(events, pools, [POOL], ["event_id"], salts)
 
 
+def grouped_by_pool_and_block(events: DataFrame, tables: Tables, name: str, *by: Column) -> GroupedData:
+    """Group rows of the fact table ``name`` by pool, with its pair and ``fee``, by block, and by ``by``.
+
+    The join and the grouping share one shuffle, in which the busiest pools are spread by block.
+    """
+    salts = _once(tables, name, lambda: hot_key_salts(tables[name], [POOL]))
+    tasks, on = tasks_for(events.sparkSession, events.count()), [POOL, SALT]
+    events, pools = with_salts(events, tables["pool_keys"].select(POOL, *PAIR, "fee"), [POOL], ["block_number"], salts)
+    gathered = side_by_side(events, POOL, "block_number").repartition(tasks, *on)
+    return gathered.join(pools, on).groupBy(*on, *PAIR, "fee", "block_number", *by)
+
+
 def join_by_pool(events: DataFrame, pools: DataFrame, how: str = "inner") -> DataFrame:
     """Join rows of a fact table to a table that has one row for each pool."""
     return salted_lookup(events, pools, [POOL], spread_by=["event_id"], how=how)
