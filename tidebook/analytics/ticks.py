@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.operators.ordered import BY_TICK, cumulative, latest, running
+from tidebook.operators.shuffles import packed, unpacked
 from tidebook.sources.schemas import POOL
 from tidebook.sources.tables import Tables
 
@@ -20,8 +21,9 @@ TOTAL = "total_liquidity_on_tick"
 
 def tick_sums(updates: DataFrame, pool: str = POOL) -> DataFrame:
     """Net and total liquidity by pool and tick, in one pass, except where both are zero."""
-    return (
-        updates.selectExpr(
+    sums = (
+        packed(updates, [pool])
+        .selectExpr(
             pool,
             "liquidity_delta",
             "stack(2, lower_bound, liquidity_delta, upper_bound, 0 - liquidity_delta) AS (tick, net)",
@@ -30,6 +32,7 @@ def tick_sums(updates: DataFrame, pool: str = POOL) -> DataFrame:
         .agg(F.sum("net").alias(NET), F.sum("liquidity_delta").alias(TOTAL))
         .where(f"{NET} != 0 OR {TOTAL} != 0")
     )
+    return unpacked(sums, [pool])
 
 
 def tick_liquidity(tables: Tables) -> DataFrame:

@@ -17,6 +17,7 @@ from tidebook.analytics.oracle import oracle_pool_states
 from tidebook.analytics.pools import pool_states
 from tidebook.analytics.twamm import future_sale_rate_deltas, last_executions, sale_rates, with_pool_activity
 from tidebook.operators.joins import lookup, union_all
+from tidebook.operators.shuffles import packed, side_by_side, text_columns, unpacked
 from tidebook.plans.ingestion import SETTLED_BELOW
 from tidebook.plans.validation import require_unique_keys
 from tidebook.session import concurrently
@@ -85,7 +86,7 @@ def refresh_operational(
         rates, *_ = concurrently(
             tx.spark,
             lambda: tx.set_aside("sale_rates", sale_rates(inputs_of(orders, _ORDER_EVENTS))) if orders in due else None,
-            partial(refresh, "pool_states", pool_states),
+            partial(refresh, "pool_states", _pool_states),
             partial(refresh, "twamm_future_sale_rate_deltas", future_sale_rate_deltas),
             partial(refresh, "oracle_pool_states", oracle_pool_states),
         )
@@ -95,6 +96,11 @@ def refresh_operational(
         require_unique_keys(rewritten, due)
 
 
+def _pool_states(tables: Tables) -> DataFrame:
+    inputs = {name: packed(tables[name]) for name in INPUTS["pool_states"]}
+    return unpacked(pool_states(inputs | {"position_updates": side_by_side(inputs["position_updates"], POOL)}))
+
+
 def _affected_pools(tx: Transaction, new: DataFrame, cut: int, shortened: Collection[str]) -> DataFrame:
     """For each ``snapshot``, the pools that are new, have events from ``cut`` on, or had some that are now deleted."""
 
@@ -136,10 +142,11 @@ def settle(tx: Transaction, below: int) -> None:
 
     def swaps_and_updates() -> None:
         last_swaps = keep_newest("swaps").selectExpr(POOL, "event_id AS swap_id")
-        updates = join_by_pool(old["position_updates"], last_swaps, "left")
+        texts = text_columns(old["position_updates"])
+        updates = join_by_pool(side_by_side(packed(old["position_updates"], texts), POOL), packed(last_swaps), "left")
         superseded = "(event_id < swap_id) IS TRUE"
         last_superseded = _newest(updates.where(superseded), [POOL], "event_id")
-        keep("position_updates", union_all(last_superseded, updates.where(f"NOT {superseded}")))
+        keep("position_updates", unpacked(union_all(last_superseded, updates.where(f"NOT {superseded}")), texts))
 
     def executions_and_orders() -> None:
         executions = keep_newest("twamm_virtual_order_executions")
@@ -159,7 +166,9 @@ def settle(tx: Transaction, below: int) -> None:
 
 
 def _newest(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame:
-    return rows.groupBy(*by).agg(F.max_by(F.struct(*rows.columns), order).alias("row")).select("row.*")
+    texts = text_columns(rows)
+    newest = packed(rows, texts).groupBy(*by).agg(F.max_by(F.struct(*rows.columns), order).alias("row"))
+    return unpacked(newest.select("row.*"), texts)
 
 
 def _relevant_events(version: Version) -> Tables:

@@ -15,6 +15,7 @@ from tidebook.analytics.ticks import tick_sums
 from tidebook.config import ZERO_ADDRESS, IndexerConfig
 from tidebook.functions.times import HOUR
 from tidebook.operators.joins import union_all
+from tidebook.operators.shuffles import packed, unpacked
 from tidebook.plans.analytical import refresh_analytical
 from tidebook.plans.ingestion import SETTLED_BELOW, Change
 from tidebook.plans.operational import ALL_INPUTS, refresh_operational, settle
@@ -62,8 +63,8 @@ def _balance(name: str, terms: DataFrame) -> DataFrame:
     """Add up rows of a table of sums by its key. Keys whose sums are all zero are left out."""
     key = TABLES[name].key
     sums = [column for column in TABLES[name].columns if column not in key]
-    totals = terms.groupBy(*key).agg(*(F.sum(column).alias(column) for column in sums))
-    return totals.where(" OR ".join(f"{column} != 0" for column in sums))
+    totals = packed(terms).groupBy(*key).agg(*(F.sum(column).alias(column) for column in sums))
+    return unpacked(totals.where(" OR ".join(f"{column} != 0" for column in sums)))
 
 
 class TickLiquidity(View):
