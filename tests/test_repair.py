@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support.chain import declaration, delivery
 from tests.support.nodes import BLOCKS_A_DAY, POOL, deposit, new_partitions, spoil, swap
 from tests.support.rows import assert_same, rows_of
+from tests.support.traffic import shuffled_bytes, trade
 from tidebook.cli import main
 from tidebook.config import IndexerConfig
 from tidebook.functions.times import DAY, day_of
@@ -69,3 +70,11 @@ def test_the_command_mends_repeated_rows_over_a_backup_that_is_read_in_place(spa
 def test_single_days_of_rollups_that_were_never_built_are_refused(store):
     with pytest.raises(ValueError, match="must first be built"), store.transaction() as tx:
         repair_rollups(tx, [date(1970, 1, 1)])
+
+
+def test_a_check_does_not_shuffle_a_pools_key_with_each_of_its_hours(spark, store):
+    with store.transaction() as tx:
+        swaps, found = trade(tx, pools=1000, hours=24), {}
+        repair_rollups(tx)
+    assert shuffled_bytes(spark, lambda: found.update(findings(rollup_drift(store.current)))) / swaps < 550
+    assert found == {0: (swaps, 0, 0, 0)}

@@ -37,7 +37,9 @@ def rollup_from(version: Version, name: str, chain: Tables, ledger: DataFrame) -
     return version.with_partition(name, ROLLUP_QUERIES[name](chain, ledger))
 
 
-def refresh_rollup(tx: Transaction, name: str, since: int | None = None, keep_vanished: bool = False) -> DataFrame:
+def refresh_rollup(
+    tx: Transaction, name: str, since: int | None = None, keep_vanished: bool = False, ledger: DataFrame | None = None
+) -> DataFrame:
     """Recompute a rollup for the whole hours from the one that holds ``since``, and return the recomputed rows.
 
     Args:
@@ -45,9 +47,12 @@ def refresh_rollup(tx: Transaction, name: str, since: int | None = None, keep_va
             rollup was never built, all hours are computed.
         keep_vanished: a recomputed row always replaces its key's row. With this, keys that are not
             recomputed, because all their events were orphaned, keep their old row instead of losing it.
+        ledger: an open ledger of at least those hours, which several rollups can share.
     """
     first_hour, before = _first_hour(tx, since, name), tx.frozen()
-    recomputed = _replace_hours(tx, name, ROLLUP_QUERIES[name](_chain_from(tx, first_hour)), first_hour)
+    chain = _chain_from(tx, first_hour)
+    rows = ROLLUP_QUERIES[name](chain) if ledger is None else rollup_from(tx, name, chain, ledger)
+    recomputed = _replace_hours(tx, name, rows, first_hour)
     if keep_vanished and first_hour is not None:
         tx.append(name, before.read(name, first_hour).join(recomputed, list(TABLES[name].key), "left_anti"))
     if name == TVL_ROLLUP:
@@ -55,6 +60,12 @@ def refresh_rollup(tx: Transaction, name: str, since: int | None = None, keep_va
     return recomputed
 
 
+def build_rollups(tx: Transaction) -> None:
+    """Compute all hours of the four rollups from one ledger, and leave the snapshots as they are."""
+    with open_ledger(tx, partial(tx.set_aside, "swap_totals")) as ledger:
+        concurrently(tx.spark, *(partial(refresh_rollup, tx, name, ledger=ledger) for name in ROLLUP_QUERIES))
+
+
 def refresh_analytical(
     tx: Transaction,
     since: int | None = None,

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from tidebook.analytics.ledger import open_ledger
 from tidebook.functions.times import day_of
 from tidebook.operators.joins import union_all
+from tidebook.operators.shuffles import packed, tasks_for
 from tidebook.plans.analytical import ROLLUP_QUERIES, TVL_ROLLUP, rollup_from, shift_tvl_totals
 from tidebook.session import concurrently, write_scratch
-from tidebook.sources.schemas import ROLLUPS
+from tidebook.sources.schemas import PAIR, POOL, ROLLUPS
 from tidebook.sources.store import Transaction, Version
 from tidebook.sources.tables import Tables
 
@@ -90,11 +91,16 @@ def _drift(name: str, stored: DataFrame, recomputed: DataFrame) -> DataFrame:
     spec = ROLLUPS[name]
     measures = {column: kind for column, kind in spec.columns.items() if column not in spec.key}
     values = F.struct(*(F.col(column).cast(kind).alias(column) for column, kind in measures.items()))
+    sides = {"stored": stored, "due": recomputed}
+    both = union_all(*(rows.select(*spec.key, values.alias(side)) for side, rows in sides.items()))
+    # The hours of one pool or pair and day are neighbours in their files. Sent to one task, they share their key.
+    together = ("day", *([POOL] if POOL in spec.key else PAIR))
     return (
-        union_all(stored.select(*spec.key, values.alias("stored")), recomputed.select(*spec.key, values.alias("due")))
-        .groupBy(*spec.key)
+        packed(both.withColumn("day", day_of("hour")))
+        .repartition(tasks_for(both.sparkSession, both.count()), *together)
+        .groupBy("day", *spec.key)
         .agg(F.count("stored").alias("copies"), F.max("stored").alias("stored"), F.max("due").alias("due"))
-        .groupBy(F.lit(name).alias("rollup_name"), day_of("hour").alias("day"))
+        .groupBy(F.lit(name).alias("rollup_name"), "day")
         .agg(
             F.expr("count_if(copies = 1 AND stored = due) AS intact_rows"),
             F.expr("count_if(copies = 0) AS missing_rows"),

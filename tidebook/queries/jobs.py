@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +10,14 @@ from tidebook.config import IndexerConfig
 from tidebook.ingest.messages import IS_DELIVERY, IS_HEAD
 from tidebook.operators.joins import union_all
 from tidebook.plans import journal, summaries
-from tidebook.plans.analytical import ROLLUP_QUERIES, refresh_analytical, refresh_rollup
+from tidebook.plans.analytical import build_rollups, refresh_analytical, refresh_rollup
 from tidebook.plans.backups import export, inventory, restore, sync
 from tidebook.plans.declared_events import event_fields, index_events, standard_subscriptions
 from tidebook.plans.incentive_drop import DEFAULT_BUDGET, publish_drop
 from tidebook.plans.ingestion import apply_messages, merge_pool_keys
 from tidebook.plans.operational import refresh_operational
 from tidebook.plans.repair import ROLLUP_FACTS, repair_rollups
-from tidebook.session import concurrently, scratch_folder
+from tidebook.session import scratch_folder
 from tidebook.sources.message_log import MessageLog
 from tidebook.sources.store import Store
 from tidebook.sources.tables import BEYOND_ALL_BLOCKS, Backup, BlockRange, head_seconds, open_backup, open_tables
@@ -229,7 +227,7 @@ def repair_rollups_after_sync(spark: SparkSession, folder: str) -> DataFrame:
     backup = Backup(spark, folder)
     store = restore(Store.scratch(spark, "repaired"), backup, ["blocks", "pool_keys", *ROLLUP_FACTS])
     with store.transaction() as tx:
-        concurrently(spark, *(partial(refresh_rollup, tx, name) for name in ROLLUP_QUERIES))
+        build_rollups(tx)
     with store.transaction() as tx:
         apply_messages(tx, backup["stream_messages"], IndexerConfig(routes=ROLLUP_FACTS))
     with store.transaction() as tx:
