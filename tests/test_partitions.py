@@ -8,6 +8,7 @@ import pytest
 from tests.support.chain import address, declaration, delivery, encode_log, pool_key
 from tests.support.nodes import BLOCKS_A_DAY, POOL, SWAPS_ONLY, deposit, new_partitions, spoil, swap
 from tests.support.rows import assert_same, group, rows_of
+from tests.support.traffic import made_up, shuffled_bytes
 from tidebook.config import DEFAULT_CONTRACTS as CONTRACTS, IndexerConfig
 from tidebook.functions.times import DAY, HOUR
 from tidebook.plans.analytical import refresh_analytical
@@ -179,3 +180,12 @@ def test_a_one_block_batch_rewrites_and_checks_only_its_own_pool(store, messages
         refresh_operational(tx)
         for name in OPERATIONAL_SNAPSHOTS:
             assert_same(store[name], tx[name])
+
+
+def test_rows_reach_their_partitions_without_paying_for_a_repeated_key_each_time(spark, store):
+    name = "hourly_tvl_delta_by_token"
+    rows = made_up(spark, name, pools=500, hours=24).drop("block_time")
+    with store.transaction() as tx:
+        shuffled = shuffled_bytes(spark, lambda: tx.replace(name, rows))
+    assert (shuffled + sum(part.size for part in store.current.parts[name])) / (500 * 24) < 60
+    assert_same(store[name], rows)

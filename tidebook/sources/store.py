@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.times import DAY, day_of, time_at
 from tidebook.operators.joins import union_all
+from tidebook.operators.shuffles import packed, side_by_side, text_columns, unpacked
 from tidebook.session import scratch_folder
 from tidebook.sources.files import Folder, qualified
 from tidebook.sources.schemas import TABLES, TableSpec
@@ -170,6 +171,22 @@ def _bound(spec: TableSpec, value: int) -> str:
     return f"timestamp_seconds({value})" if spec.columns[spec.grows_by] == "timestamp" else str(value)
 
 
+def _gathered(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    texts = text_columns(rows)
+    compact = packed(rows, texts)
+    if len(spec.key) > 1:
+        compact = side_by_side(compact, *spec.key)
+    return unpacked(compact.hint("rebalance", spec.partition_column), texts)
+
+
+def _file_order(spec: TableSpec) -> list[str]:
+    """Events lie in the order of their blocks. Other rows go by key, so that a pool's or pair's compress together."""
+    if not spec.partition_column and not spec.grows_by:
+        return []
+    within = spec.key if spec.grows_by in (None, *spec.key) else [spec.grows_by]
+    return list(filter(None, [spec.partition_column, *within]))
+
+
 @dataclass(frozen=True)
 class Staged:
     """Rows that a transaction has written for a table. They are removed at its end unless they were added to it."""
@@ -204,7 +221,8 @@ class Transaction(Version):
         path = f"data/{label}/write_id={uuid.uuid4().hex}"
         self.written.append(path)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.parquet(f"{self.root}/{path}", partitionBy=partition_by)
+        # Snappy only finds repeats, so it leaves hex and decimal digits at twice their size.
+        writer.parquet(f"{self.root}/{path}", partitionBy=partition_by, compression="zstd")
         return path
 
     def set_aside(self, label: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -220,9 +238,10 @@ class Transaction(Version):
         spec = self.spec(name)
         values = [f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in spec.columns.items()]
         if (column := spec.partition_column) and column not in rows.columns:
-            rows = rows.withColumn(column, self._partition(name)).hint("rebalance", column)
-        rows = rows.selectExpr(*values, *filter(None, [column]))
-        if order := list(filter(None, [column, spec.grows_by])):
+            rows = _gathered(self.with_partition(name, rows).selectExpr(*values, column), spec)
+        else:
+            rows = rows.selectExpr(*values, *filter(None, [column]))
+        if order := _file_order(spec):
             rows = rows.sortWithinPartitions(*order)
         path = self.write(name, rows, partition_by=column)
         if not column:
