@@ -17,6 +17,7 @@ from tidebook.ingest.decode import read_field
 from tidebook.ingest.logs import LOG_KEY, checked_logs
 from tidebook.ingest.routes import ORDER_ROUTES, ROUTES, Route, by_route, routes_named
 from tidebook.operators.joins import is_broadcastable, salted_lookup, union_all
+from tidebook.operators.shuffles import as_hex, packed, unpacked
 from tidebook.sources.schemas import PAIR, POOL
 
 POOL_OF_CORE = ["core_address", "pool_id"]
@@ -131,7 +132,7 @@ def find_pools(
     if is_broadcastable(names):
         found = named.join(names, on, "left")
     else:
-        looked_up = salted_lookup(named.where("pool_name IS NOT NULL"), names, on, spread_by=LOG_KEY, how="left")
+        looked_up = _shuffled_lookup(named.where("pool_name IS NOT NULL"), names, on)
         found = union_all(looked_up, named.where("pool_name IS NULL"))
     unknown = "pool_name IS NOT NULL AND (pool_id IS NULL OR declared_seq > seq)"
     return found.selectExpr(
@@ -139,6 +140,14 @@ def find_pools(
     )
 
 
+def _shuffled_lookup(logs: DataFrame, names: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left join in which hex travels as bytes, and ``data`` only where it is not just the payload spelled out."""
+    spelled, texts = as_hex("payload"), (*on, "pool_id", POOL, *PAIR, "emitter", "transaction_hash")
+    lean = logs.withColumn("_spelled", F.expr(f"data = {spelled}")).withColumn("data", F.expr("IF(_spelled, '', data)"))
+    found = salted_lookup(packed(lean, texts), packed(names, texts), on, spread_by=LOG_KEY, how="left")
+    return unpacked(found, texts).withColumn("data", F.expr(f"IF(_spelled, {spelled}, data)")).drop("_spelled")
+
+
 def order_pool_hashes(messages: DataFrame, stored: DataFrame, contracts: Contracts) -> DataFrame:
     """The pool id and key hash of every pool that an order names, and whether that pool is known."""
     parts = (f"{sql} AS {name}" for name, sql in _order_pool(ROUTES[ORDER_ROUTES[0]]).items())

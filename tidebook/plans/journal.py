@@ -6,6 +6,7 @@ arrival may reach. Their numbers are kept, so a copy that is sent again is still
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, Row
@@ -17,6 +18,7 @@ from tidebook.ingest.messages import CUT, IS_DELIVERY, IS_HEAD
 from tidebook.ingest.reorgs import liveness
 from tidebook.ingest.routes import ROUTES
 from tidebook.operators.joins import union_all
+from tidebook.operators.shuffles import pack, unpack
 from tidebook.sources.store import Staged, Transaction, Version
 
 JOURNAL = "stream_messages"
@@ -70,7 +72,7 @@ def record(tx: Transaction, messages: DataFrame, config: IndexerConfig) -> Arriv
         fresh = without_other_logs(fresh, config.contracts)
 
     observed = Observation()
-    staged = tx.stage(JOURNAL, fresh.dropDuplicates(["seq"]).observe(observed, *_summary(config.contracts)))
+    staged = tx.stage(JOURNAL, _without_copies(fresh).observe(observed, *_summary(config.contracts)))
     summary = Row(**observed.get)
     if not summary.messages:
         return None
@@ -144,6 +146,21 @@ def overview(version: Version) -> DataFrame:
     return with_fates.withColumns({name: F.lit(value).cast("bigint") for name, value in figures.items()})
 
 
+def _without_copies(messages: DataFrame) -> DataFrame:
+    """One row for each seq. The logs are nearly all hex, and go through the shuffle as bytes."""
+
+    def logs(recode: Callable[[str], str]) -> Column:
+        return F.expr(f"""transform(logs, log -> IF(log IS NULL, NULL, struct(
+            {recode("log.address")} AS address,
+            transform(log.topics, topic -> {recode("topic")}) AS topics,
+            {recode("log.data")} AS data,
+            log.transaction_index AS transaction_index,
+            log.log_index AS log_index,
+            {recode("log.transaction_hash")} AS transaction_hash)))""")
+
+    return messages.withColumn("logs", logs(pack)).dropDuplicates(["seq"]).withColumn("logs", logs(unpack))
+
+
 def _within_start_block(messages: DataFrame, start_block: int) -> DataFrame:
     """Turn each message that reaches below the start block into a rollback to just before it.
 
