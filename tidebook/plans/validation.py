@@ -2,34 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.analytics.audits import key_checks
+from tidebook.functions.times import HOUR
 from tidebook.operators.joins import union_all
 from tidebook.sources.schemas import TABLES
 from tidebook.sources.tables import Tables
 
+# Key columns whose values follow one another closely, and SQL that numbers them.
+_STEPS = {"hour": f"unix_seconds(hour) div {HOUR}", "depth_level": "depth_level"}
+
 
 class IntegrityError(ValueError):
     """Written tables break a rule that their readers rely on."""
 
 
 def require_unique_keys(tables: Tables, names: Iterable[str]) -> None:
-    """Fail if any of the named tables has two rows with the same key."""
+    """Fail if any of the named tables has two rows with the same key.
+
+    Keys with different fingerprints differ, so they are themselves shuffled only for a table in which two agree.
+    """
+    clashes = (_clashes(tables[name], TABLES[name].key).select(F.lit(name).alias("table")) for name in names)
+    if not (suspects := [name for (name,) in union_all(*clashes).distinct().collect()]):
+        return
     repeats = (
         tables[name]
         .groupBy(*TABLES[name].key)
         .count()
         .where("count > 1")
         .selectExpr(f"'{name}' AS table", f"string(struct({', '.join(TABLES[name].key)})) AS key")
-        for name in names
+        for name in suspects
     )
     if example := union_all(*repeats).agg(F.min(F.struct("table", "key"))).first()[0]:
         raise IntegrityError(f"{example.table} has several rows for the key {example.key}")
 
 
+def _clashes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A fingerprint is a hash and a bit. Up to 64 successive hours or levels share the hash, and one shuffled row."""
+    stepping = next((column for column in key if column in _STEPS), None)
+    step = f"bigint(coalesce({_STEPS.get(stepping, 0)}, 0))"
+    return (
+        rows.groupBy(F.xxhash64(*(column for column in key if column != stepping), F.expr(f"shiftright({step}, 6)")))
+        .agg(F.expr(f"count(*) > bit_count(bit_or(shiftleft(1L, int({step} & 63)))) AS clash"))
+        .where("clash")
+    )
+
+
 def require_sound_events(tables: Tables) -> None:
     """Fail unless event ids are unique over all fact tables and every event has its block and its pool."""
     if failed := key_checks(tables).where("violations > 0").collect():
